@@ -1,0 +1,107 @@
+"""A Parquet table that takes inserts, replacements and deletions without being rewritten."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from newsflow.runtime import splittable
+from newsflow.sources import files
+
+
+class _Version(NamedTuple):
+    number: int
+    kind: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:010d}-{self.kind}"
+
+
+class KeyedTable:
+    """A folder of numbered versions, each holding either the ``whole`` table or only some ``changes``.
+
+    A version counts once its marker is in ``_commits``. A writer that stops midway therefore leaves the
+    table as it was, and can simply be run again. Writing costs only as much as the change; reading takes
+    the newest version of every key. Call :meth:`compact` when changes have piled up. Old versions are never
+    deleted here, so running readers stay valid. There must be one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str | None = None):
+        """Without a ``schema``, the table must exist already."""
+        self._spark = spark
+        self.path = path
+        self._keys = list(keys)
+        if schema is None:
+            if not self.exists():
+                raise FileNotFoundError(f"There is no table in {path}.")
+            schema = spark.read.parquet(f"{path}/{self._versions()[-1].name}").drop("_removed", "_version").schema
+        self._fields = list(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+        self._columns = [f"`{field.name}`" for field in self._fields]
+
+    def exists(self) -> bool:
+        """Whether any version has been committed."""
+        return bool(self._versions())
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were ``before`` the version of that number."""
+        versions = [version for version in self._versions() if before is None or version.number < before]
+        if not versions:
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self._fields)
+            return self._spark.range(1).where("false").selectExpr(*nulls)
+
+        start = max((index for index, version in enumerate(versions) if version.kind == "whole"), default=0)
+        rows = self._scan(versions[start:])
+        if later := versions[start + 1 :]:
+            newest = self._scan(later).groupBy(*self._keys).agg(F.expr("max(_version) AS _newest"))
+            rows = rows.join(splittable(newest), self._keys, "left").where("_newest IS NULL OR _version = _newest")
+        return rows.where("NOT _removed").selectExpr(*self._columns)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._commit(self._live(rows), "whole", None)
+
+    def merge(self, rows: DataFrame, remove: DataFrame | None = None, version: int | None = None) -> bool:
+        """Put ``rows`` in place of all stored rows with the same keys, and delete the other keys in ``remove``.
+
+        A stream passes its batch number as ``version``; a batch that is delivered again is then skipped,
+        and the result is ``False``.
+        """
+        changes = self._live(rows)
+        if remove is not None:
+            removals = remove.selectExpr(*self._keys, "true AS _removed")
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        return self._commit(changes, "changes", version)
+
+    def compact(self) -> None:
+        """Fold all changes into one whole version. It takes no new number, so a stream can carry on."""
+        versions = self._versions()
+        if versions and versions[-1].kind != "whole":
+            self._commit(self._live(self.read()), "whole", versions[-1].number)
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self._columns, "false AS _removed")
+
+    def _commit(self, rows: DataFrame, kind: str, number: int | None) -> bool:
+        committed = self._versions()
+        if number is None:
+            number = committed[-1].number + 1 if committed else 0
+        version = _Version(number, kind)
+        if version in committed:
+            return False
+        stamped = rows.selectExpr("*", f"{number}L AS _version")
+        stamped.write.parquet(f"{self.path}/{version.name}", mode="overwrite")
+        files.write_bytes(self._spark, f"{self.path}/_commits/{version.name}")
+        return True
+
+    def _versions(self) -> list[_Version]:
+        markers = (name.split("-") for name in files.list_names(self._spark, f"{self.path}/_commits"))
+        return [_Version(int(number), kind) for number, kind in markers]
+
+    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
+        schema = StructType(list(self._fields)).add("_removed", "boolean").add("_version", "long")
+        return self._spark.read.schema(schema).parquet(*(f"{self.path}/{version.name}" for version in versions))
