@@ -262,7 +262,8 @@ def map_small_groups(
 def gathered(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group rows for costly work, keeping enough tasks even if the rows are few."""
     ship_package(rows.sparkSession)
-    return rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
+    # Renaming gives the columns new identities, without which Spark refuses to cogroup two related frames.
+    return rows.toDF(*rows.columns).repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
 
 
 def cogrouped(

@@ -91,12 +91,12 @@ def _log_likelihoods(counts: DataFrame, labels: Sequence[str]) -> DataFrame:
 def _best_temperature(held_out: DataFrame, weights: DataFrame) -> float:
     texts = held_out.selectExpr("news_id", "label AS truth", "text")
     scored = ranked_labels(texts, ["news_id", "truth"], lookup_side(weights))
-    shortfall = "filter(labels, item -> item.label = truth)[0].cost - labels[0].cost"
-    rivals = "aggregate(labels, 0D, (total, item) -> total + exp((labels[0].cost - item.cost) / temperature))"
-    losses = (
+    # The squared error is bounded, so unlike the log loss it is not ruled by a few very long texts.
+    odds = "aggregate(labels, 0D, (total, item) -> total + exp((labels[0].cost - item.cost) / temperature))"
+    errors = (
         scored.withColumn("temperature", F.explode(F.lit(list(_TEMPERATURES))))
         .groupBy("temperature")
-        .agg(F.expr(f"round(avg(({shortfall}) / temperature + ln({rivals})), 9) AS log_loss"))
+        .agg(F.expr(f"round(avg(pow(1 / {odds} - int(labels[0].label = truth), 2)), 9) AS error"))
     )
-    best = losses.orderBy("log_loss", "temperature").first()
+    best = errors.orderBy("error", "temperature").first()
     return best["temperature"] if best else 1.0

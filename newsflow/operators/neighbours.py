@@ -285,7 +285,7 @@ def _useful_copies(vectors: np.ndarray, stamps: np.ndarray, search: Search) -> n
         return rows
     _, family = distinct_rows(vectors)
     useful = np.bincount(family)[family] <= search.k + 1
-    directions = [1]
+    directions = [1] if search.lag else [0]
     if search.lag and search.lag.most is not None:
         # An admissible range covers the end of one such period and the start of the next.
         periods = stamps // (search.lag.most - search.lag.least + 1)

@@ -63,19 +63,26 @@ def calendar_gaps(sessions: DataFrame, benchmark: str) -> DataFrame:
     ``missing`` counts the benchmark's sessions that the ticker lacks between its own first and last one,
     ``longest_gap`` is the longest run of them, and ``extra`` counts sessions that only the ticker has.
     """
-    traded = sessions.groupBy("date").agg(F.max(F.col("ticker") == benchmark).alias("shared"))
-    calendar = traded.selectExpr("*", "count_if(shared) OVER (ORDER BY date) AS elapsed")
-    skipped = sessions.join(F.broadcast(calendar), "date").selectExpr(
-        "ticker",
-        "date",
-        "shared",
-        "coalesce(elapsed - int(shared) - lag(elapsed) OVER (PARTITION BY ticker ORDER BY date), 0) AS gap",
+    calendar = F.broadcast(number_sessions(sessions_of(sessions, benchmark)).select("date", "session_number"))
+    spans = (
+        sessions.join(calendar, "date", "left")
+        .groupBy("ticker")
+        .agg(
+            F.expr("int(count(*)) AS sessions"),
+            F.expr("min(date) AS first_session"),
+            F.expr("max(date) AS last_session"),
+            F.expr("int(count_if(session_number IS NULL)) AS extra"),
+        )
     )
-    return skipped.groupBy("ticker").agg(
-        F.expr("int(count(*)) AS sessions"),
-        F.expr("min(date) AS first_session"),
-        F.expr("max(date) AS last_session"),
-        F.expr("int(sum(gap)) AS missing"),
-        F.expr("int(max(gap)) AS longest_gap"),
-        F.expr("int(count_if(NOT shared)) AS extra"),
+    # Within a run of missed sessions, the benchmark's numbering and the misses' own rise in step.
+    gaps = (
+        spans.selectExpr("ticker", "explode(sequence(first_session, last_session)) AS date")
+        .join(calendar, "date")
+        .join(sessions, ["ticker", "date"], "anti")
+        .selectExpr("ticker", "session_number - row_number() OVER (PARTITION BY ticker ORDER BY date) AS run")
+        .groupBy("ticker", "run")
+        .count()
+        .groupBy("ticker")
+        .agg(F.expr("int(sum(count)) AS missing"), F.expr("int(max(count)) AS longest_gap"))
     )
+    return spans.join(gaps, "ticker", "left").selectExpr("* EXCEPT (extra)", "extra").fillna(0)

@@ -33,8 +33,15 @@ MISSING_TEXTS = (
     "null",
 )
 
-# Quotes are doubled as in RFC 4180, and outer spaces are kept.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Quotes are doubled as in RFC 4180, and outer spaces are kept. Left to its default, the character that
+# escapes the escape would be NUL, which would then vanish from texts.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX"
 _NESTED = (ArrayType, MapType, StructType)
 _INFERRED_TYPES = ("bigint", "double", "timestamp")
@@ -95,15 +102,11 @@ def write_matrices(vectors: DataFrame, path: str) -> None:
 
 def read_matrices(spark: SparkSession, path: str, width: int) -> DataFrame:
     """Read :func:`write_matrices` back. A line without exactly ``width`` numbers after its id fails the job."""
-    cells = spark.read.schema("line string, field string").text(path).selectExpr("field", "split(line, ',') AS cells")
-    complaint = f"concat('The vector of ', cells[0], ' has ', size(cells) - 1, ' values instead of {width:d}.')"
-    return cells.selectExpr(
-        "bigint(cells[0]) AS news_id",
-        "field",
-        f"""if(size(cells) = {width + 1:d},
-               CAST(slice(cells, 2, {width:d}) AS array<float>),
-               raise_error({complaint})) AS embedding""",
-    )
+    values = [f"value_{dimension}" for dimension in range(width)]
+    schema = ", ".join(["news_id bigint", *(f"{name} float" for name in values), "field string"])
+    # The reader checks a line's length only if it parses every column.
+    lines = spark.read.option("columnPruning", False).csv(path, schema, mode="FAILFAST")
+    return lines.selectExpr("news_id", "field", f"array({', '.join(values)}) AS embedding")
 
 
 def _without_placeholders(frame: DataFrame, columns: Sequence[str] | None) -> DataFrame:
