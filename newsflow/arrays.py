@@ -10,19 +10,36 @@ from newsflow.functions.vectors import MIN_NORM
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A list column as a matrix with one row per vector."""
+    """A list column, or one made by :func:`to_packed`, as a matrix with one row per vector."""
     if len(vectors) == 0:
         return np.empty((0, 0))
-    widths = pc.min_max(pc.list_value_length(vectors)).as_py()
+    is_packed = pa.types.is_binary(vectors.type) or pa.types.is_large_binary(vectors.type)
+    widths = pc.min_max(pc.binary_length(vectors) if is_packed else pc.list_value_length(vectors)).as_py()
     if vectors.null_count or widths["min"] != widths["max"]:
         raise ValueError("Vectors that are fitted or compared together must be non-null and equally long.")
-    return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(len(vectors), widths["max"])
+    if not is_packed:
+        return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(len(vectors), widths["max"])
+    whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    fixed = whole.cast(pa.binary(widths["max"]))
+    content = fixed.buffers()[1].slice(fixed.offset * widths["max"], len(fixed) * widths["max"])
+    return np.frombuffer(content, np.float32).reshape(len(fixed), -1)
+
+
+def to_packed(matrix: np.ndarray) -> pa.Array:
+    """The rows of a single-precision matrix as a binary column, in which equal vectors are equal bytes."""
+    content = np.ascontiguousarray(matrix + 0.0, np.float32)
+    offsets = np.arange(len(content) + 1, dtype=np.int32) * (content.shape[1] * content.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(content), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
 
 
 def to_vectors(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a list column."""
-    rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+    return to_lists(np.full(*matrix.shape), matrix.ravel())
+
+
+def to_lists(sizes: np.ndarray, items: np.ndarray | pa.Array) -> pa.Array:
+    """Cut ``items`` into consecutive lists of the given ``sizes``."""
+    return pa.ListArray.from_arrays(np.cumulative_sum(sizes, dtype=np.int32, include_initial=True), items)
 
 
 def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

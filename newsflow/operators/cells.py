@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from newsflow.arrays import distinct_rows, squared_distances, squared_lengths, to_matrix, to_vectors
+from newsflow.arrays import distinct_rows, squared_distances, squared_lengths, to_lists, to_matrix, to_vectors
 from newsflow.operators.groups import Columns, Groups, columns_of, map_small_groups, output_schema
 from newsflow.operators.kmeans import block_centres
 from newsflow.runtime import materialize
@@ -81,13 +81,21 @@ class CellIndex:
         return cls(members, cells, levels)
 
     def nearest_cells(self, queries: DataFrame, probes: int) -> DataFrame:
-        """Repeat each query for the ``probes`` cells nearest to it, and a few more if there are several levels."""
+        """Repeat each query for every cell that it can reach with a ``detour`` of at most ``probes``.
 
-        def choose(block: pa.Table, pivots: pa.Table) -> np.ndarray:
-            places = _to_pivots(block, pivots).argsort(axis=1, kind="stable").argsort(axis=1)
-            return block["probes"].to_numpy()[:, None] // (places + 1)
+        The detour is 1 for the query's own cell, 2 for the next nearest and so on; over several levels, those
+        numbers multiply.
+        """
 
-        return self._visits(queries, probes, choose)
+        def detours(block: pa.Table, pivots: pa.Table) -> np.ndarray:
+            squares = _to_pivots(block, pivots)
+            nearest = squares.argsort(axis=1)[:, :probes]
+            total = block["detour"].to_numpy()[:, None] * np.arange(1, nearest.shape[1] + 1)
+            chosen = np.zeros(squares.shape, np.int64)
+            np.put_along_axis(chosen, nearest, total * (total <= probes), axis=1)
+            return chosen
+
+        return self._visits(queries, detours)
 
     def reachable_cells(self, queries: DataFrame) -> DataFrame:
         """Repeat each query for every cell that could hold a vector within its ``reach``.
@@ -104,27 +112,26 @@ class CellIndex:
             to_plane = np.divide(beyond, 2 * spacing, out=np.zeros_like(beyond), where=beyond > 0)
             return to_plane <= block["reach"].to_numpy()[:, None]
 
-        return self._visits(queries, 1, choose)
+        return self._visits(queries, choose)
 
-    def _visits(self, queries: DataFrame, probes: int, choose: Callable) -> DataFrame:
-        """Walk down the levels. ``choose`` gives, per query and pivot, the probes left to spend below it."""
+    def _visits(self, queries: DataFrame, choose: Callable) -> DataFrame:
+        """Walk down the levels. ``choose`` gives each query's detour to each pivot, or 0 to leave it out."""
 
         def branch(block: pa.Table, pivots: pa.Table | None) -> Columns:
             if pivots is None:
-                rows, cells, left = np.arange(len(block)), block["cell"].to_numpy(), block["probes"].to_numpy()
+                rows, cells, detours = np.arange(len(block)), block["cell"].to_numpy(), block["detour"].to_numpy()
             else:
-                budgets = choose(block, pivots)
-                rows, chosen = np.nonzero(budgets)
-                cells, left = pivots["child"].to_numpy()[chosen], budgets[rows, chosen]
-            steps = pa.StructArray.from_arrays([cells, left.astype(np.int32)], ["cell", "probes"])
-            offsets = np.searchsorted(rows, np.arange(len(block) + 1)).astype(np.int32)
-            return columns_of(block, steps=pa.ListArray.from_arrays(offsets, steps))
-
-        visits = queries.drop("cell").selectExpr("*", "0L AS cell", f"{probes:d} AS probes")
+                choices = choose(block, pivots)
+                rows, chosen = np.nonzero(choices)
+                cells, detours = pivots["child"].to_numpy()[chosen], choices[rows, chosen]
+            steps = pa.StructArray.from_arrays([cells, detours.astype(np.int32)], ["cell", "detour"])
+            return columns_of(block, steps=to_lists(np.bincount(rows, minlength=len(block)), steps))
+
+        visits = queries.drop("cell").selectExpr("*", "0L AS cell", "1 AS detour")
         for level in self.levels:
-            branched = level.apply(visits, branch, "steps array<struct<cell: bigint, probes: int>>")
-            visits = branched.selectExpr("* EXCEPT (cell, probes, steps)", "inline(steps)")
-        return visits.drop("probes")
+            branched = level.apply(visits, branch, "steps array<struct<cell: bigint, detour: int>>")
+            visits = branched.selectExpr("* EXCEPT (cell, detour, steps)", "inline(steps)")
+        return visits
 
 
 def _choose_pivots(members: DataFrame, parents: Groups, target_rows: int, branches: int) -> DataFrame:

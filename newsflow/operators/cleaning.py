@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.text import TEXT_FIELDS
 from newsflow.functions.times import minute_stamp
-from newsflow.runtime import splittable
+from newsflow.runtime import lookup_side
 
 REQUIRED_FIELDS = ("time", "title", "body")
 
@@ -74,7 +74,7 @@ def dataset_name(first_time: str, last_time: str) -> Column:
 def with_dataset_name(articles: DataFrame) -> DataFrame:
     """Add ``dataset_name``, which names a ticker's articles by the time range that they cover."""
     names = articles.groupBy("ticker").agg(dataset_name("min(time)", "max(time)").alias("dataset_name"))
-    return articles.join(splittable(names), "ticker").select(*articles.columns, "dataset_name")
+    return articles.join(lookup_side(names), "ticker").select(*articles.columns, "dataset_name")
 
 
 def _missing_tests(rows: DataFrame, required: Sequence[str]) -> dict[str, str]:

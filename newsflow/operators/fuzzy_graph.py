@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsflow.arrays import to_lists
 from newsflow.runtime import ship_package
 
 # UMAP's usual 15 neighbours, less the point itself.
@@ -76,8 +77,8 @@ def both_ways(heads: np.ndarray, tails: np.ndarray, strengths: np.ndarray) -> tu
 
 def _list_strengths(distances: pa.Array) -> pa.Array:
     sizes, flat = pc.list_value_length(distances).to_numpy(), pc.list_flatten(distances).to_numpy()
-    offsets, strengths = np.hstack([0, sizes.cumsum()]).astype(np.int32), np.empty(len(flat))
+    starts, strengths = sizes.cumsum() - sizes, np.empty(len(flat))
     for size in np.unique(sizes):
-        cells = offsets[:-1][sizes == size, None] + np.arange(size)
+        cells = starts[sizes == size, None] + np.arange(size)
         strengths[cells] = link_strengths(flat[cells])
-    return pa.ListArray.from_arrays(offsets, strengths)
+    return to_lists(sizes, strengths)

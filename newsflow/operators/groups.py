@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from newsflow.arrays import to_matrix, to_packed
 from newsflow.runtime import broadcast_if_small, materialize, ship_package, task_count
 from newsflow.session import block_rows
 
@@ -138,7 +139,7 @@ class Groups:
                 f"pmod(xxhash64({self.row_id}), {own}s) AS {own}" if self.row_id in side.columns else f"0L AS {own}",
                 f"explode(sequence(0L, {other}s - 1)) AS {other}",
             )
-            return gathered(placed, [*self.keys, "block", "shard"])
+            return gathered(placed, [*self.keys, "block", "shard"], self.count)
 
         return cogrouped(tiles(rows, "block", "shard"), tiles(partners, "shard", "block"), kernel, schema)
 
@@ -259,11 +260,25 @@ def map_small_groups(
     return rows.repartition(task_count(spark), *keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
-def gathered(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """Group rows for costly work, keeping enough tasks even if the rows are few."""
+def packed(vectors: DataFrame) -> DataFrame:
+    """Store rows for several passes, with a single-precision ``embedding`` turned into raw bytes.
+
+    Spark copies an array item by item whenever it changes format, and bytes in one piece. That makes every
+    later pass and shuffle several times cheaper.
+    """
+    if dict(vectors.dtypes)["embedding"] == "array<float>":
+        ship_package(vectors.sparkSession)
+        pack = F.arrow_udf(lambda column: to_packed(to_matrix(column)), "binary")
+        vectors = vectors.withColumn("embedding", pack("embedding"))
+    return materialize(vectors)
+
+
+def gathered(rows: DataFrame, keys: Sequence[str], expected_groups: int = 0) -> GroupedData:
+    """Group rows for costly work. With many groups there are more tasks than usual, to even out their sizes."""
     ship_package(rows.sparkSession)
+    usual = task_count(rows.sparkSession)
     # Renaming gives the columns new identities, without which Spark refuses to cogroup two related frames.
-    return rows.toDF(*rows.columns).repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
+    return rows.toDF(*rows.columns).repartition(min(max(expected_groups // 4, usual), 4 * usual), *keys).groupBy(*keys)
 
 
 def cogrouped(

@@ -3,15 +3,15 @@
 Pairs never become rows: a task compares one block of queries with one block of candidates by a matrix
 product and returns only the matches. Small groups are a single block. Large groups are cut into
 :mod:`cells <newsflow.operators.cells>`. An exact search then looks in each query's own cell to bound its
-distance, and afterwards in every cell within that bound; an approximate one looks in the nearest few cells.
-Returned distances are always exact.
+distance, and afterwards in every cell within that bound; an approximate one looks in the nearest few cells,
+as many as a trial shows to be needed. Returned distances are always exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,43 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsflow.arrays import distinct_rows, squared_lengths, to_matrix
+from newsflow.arrays import to_lists, to_matrix
+from newsflow.operators.block_search import Matches, Search, Side, match_blocks, useful_copies
 from newsflow.operators.cells import CellIndex
-from newsflow.operators.groups import Columns, Groups, by_size, columns_of, map_small_groups, output_schema
+from newsflow.operators.groups import Columns, Groups, by_size, columns_of, map_small_groups, output_schema, packed
+from newsflow.runtime import materialize
 from newsflow.session import block_rows
 
-DEFAULT_PROBES = 4
-
-# Sizes, in array cells, that keep the arithmetic within the processor's caches.
-_PRODUCT_CELLS = 1 << 21
-_DIFFERENCE_CELLS = 1 << 16
-
-
-@dataclass(frozen=True)
-class Lag:
-    """Admits only candidates whose ``stamp`` is lower than the query's by ``least`` to ``most``, inclusive."""
-
-    least: int
-    most: int | None = None
-
-
-@dataclass(frozen=True)
-class Search:
-    """What to look for: the ``k`` nearest others, or all others within ``radius``.
-
-    With ``probes``, large groups are searched approximately, in about that many cells per query. Ties go to
-    the smaller id. For unit vectors, ``cosine_decimals`` counts cosines that round alike as tied.
-    """
-
-    k: int | None = None
-    radius: float | None = None
-    lag: Lag | None = None
-    probes: int | None = None
-    cosine_decimals: int | None = None
-
-    def __post_init__(self) -> None:
-        if (self.k is None) == (self.radius is None):
-            raise ValueError("Give either k or a radius.")
+# About this many queries per group take part in the trial; beyond the most probes, the search is exact.
+_TRIAL_QUERIES = 256
+_MOST_PROBES = 512
+_OUTPUT_ROWS = 1 << 16
 
 
 def find_neighbours(points: DataFrame, keys: Sequence[str], search: Search) -> DataFrame:
@@ -80,20 +54,22 @@ def find_neighbours(points: DataFrame, keys: Sequence[str], search: Search) -> D
 def build_index(candidates: DataFrame, groups: Groups, search: Search) -> CellIndex:
     """Cells of a size that suits ``search``. Comparing a few blocks outright is cheaper than pruning exactly."""
     rows = block_rows(candidates.sparkSession)
-    split_above, target = (rows, rows // 4) if search.probes else (4 * rows, rows // 2)
+    split_above, target = (rows, rows // 8) if search.probes or search.recall else (4 * rows, rows // 2)
 
     def thin(block: pa.Table) -> pa.Table:
         block = block.sort_by("id")
-        return block.take(_useful_copies(to_matrix(block["embedding"]), block["stamp"].to_numpy(), search))
+        return block.take(useful_copies(to_matrix(block["embedding"]), block["stamp"].to_numpy(), search))
 
     return CellIndex.build(candidates, groups, split_above, max(target, 1), thin if search.k else None)
 
 
 def search_index(index: CellIndex, queries: DataFrame, search: Search) -> DataFrame:
-    """:func:`find_neighbours` for ``queries`` among the members of ``index``; both have a ``stamp``."""
+    """:func:`find_neighbours` for ``queries`` among the members of ``index``, with each neighbour's ``cell``."""
     query_keys = [*index.cells.keys[:-1], "id"]
     limit = float("inf") if search.radius is None else float(search.radius)
     queries = queries.select(*query_keys, "embedding", "stamp", F.lit(limit).alias("reach"))
+    if search.recall and not search.probes:
+        search = replace(search, probes=_probes_needed(index, queries, search))
     if search.probes:
         return _search_cells(index, index.nearest_cells(queries, search.probes), search)
     if search.k and index.levels:
@@ -108,37 +84,36 @@ def search_index(index: CellIndex, queries: DataFrame, search: Search) -> DataFr
     return _search_cells(index, index.reachable_cells(queries), search)
 
 
-def block_neighbours(vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """For a group that is one block: each row's ``k`` nearest others, or all if fewer, and their distances."""
-    rows = np.arange(len(vectors))
-    side = _Side(vectors, rows, np.zeros_like(rows))
-    found = _Matches.joined(list(_match(side, side, np.full(len(rows), np.inf), Search(k=k))))
-    return found.candidates.reshape(len(rows), -1), found.distances.reshape(len(rows), -1)
-
-
 def _search_small(points: DataFrame, keys: list[str], search: Search) -> DataFrame:
     reach = np.inf if search.radius is None else search.radius
 
     def within_groups(table: pa.Table, spans: list[slice]) -> Iterator[Columns]:
-        rows = np.arange(len(table))
-        everyone = _Side(to_matrix(table["embedding"]), rows, table["stamp"].to_numpy())
+        rows, labels = np.arange(len(table)), table.select([*keys, "id"])
+        everyone = Side(to_matrix(table["embedding"]), rows, table["stamp"].to_numpy())
         seeks, offered = table["seeks"].to_numpy(), table["offered"].to_numpy()
+
+        def as_columns(parts: list[Matches]) -> Columns:
+            found = Matches.joined(parts)
+            others = labels["id"].take(found.candidates)
+            return columns_of(labels.take(found.queries), neighbour=others, distance=found.distances, rank=found.ranks)
+
         waiting, size = [], 0
         for span in spans:
             queries, candidates = everyone.take(rows[span][seeks[span]]), everyone.take(rows[span][offered[span]])
-            for found in _match(queries, candidates, np.full(len(queries.ids), reach), search):
-                waiting.append(found)
-                size += len(found.queries)
-                if size > _DIFFERENCE_CELLS:
-                    yield _Matches.joined(waiting).columns(table.select([*keys, "id"]))
+            for part in match_blocks(queries, candidates, np.full(len(queries.ids), reach), search):
+                waiting.append(part._replace(queries=queries.ids[part.queries]))
+                size += len(part.queries)
+                if size > _OUTPUT_ROWS:
+                    yield as_columns(waiting)
                     waiting, size = [], 0
-        yield _Matches.joined(waiting).columns(table.select([*keys, "id"]))
+        yield as_columns(waiting)
 
-    found = map_small_groups(points, keys, within_groups, _match_schema(points, keys), order=["id"])
-    return found.drop("closeness") if search.k else found.drop("closeness", "rank")
+    added = f"neighbour {_id_type(points)}, distance double" + (", rank int" if search.k else "")
+    return map_small_groups(points, keys, within_groups, output_schema(points, [*keys, "id"], added), order=["id"])
 
 
 def _search_large(points: DataFrame, groups: Groups, search: Search) -> DataFrame:
+    points = packed(points)
     if search.lag and search.lag.most:
         # All admissible candidates lie in the query's own period or in the one before.
         period = f"(stamp - pmod(stamp, {search.lag.most})) DIV {search.lag.most}"
@@ -146,158 +121,77 @@ def _search_large(points: DataFrame, groups: Groups, search: Search) -> DataFram
         points = points.withColumn("seeks", F.expr(f"seeks AND period = {period}"))
         groups = Groups.of(points, [*groups.keys, "period"], "id")
     index = build_index(points.where("offered").drop("seeks", "offered"), groups, search)
-    return search_index(index, points.where("seeks"), search).drop("period")
+    return search_index(index, points.where("seeks"), search).drop("period", "cell")
 
 
 def _search_cells(index: CellIndex, visits: DataFrame, search: Search) -> DataFrame:
     keys = index.cells.keys[:-1]
-
-    def within_tile(visitors: pa.Table, members: pa.Table) -> Columns:
-        members = members.sort_by("id")
-        labels = pa.concat_tables([members.select([*keys, "id"]), visitors.select([*keys, "id"])], promote_options="default")
-        # A visitor that is also a member goes by its row among the members, so it cannot match itself.
-        known_as = pc.index_in(visitors["id"], labels["id"]).to_numpy()
-        queries = _Side(to_matrix(visitors["embedding"]), known_as, visitors["stamp"].to_numpy())
-        candidates = _Side(to_matrix(members["embedding"]), np.arange(len(members)), members["stamp"].to_numpy())
-        return _Matches.joined(list(_match(queries, candidates, visitors["reach"].to_numpy(), search))).columns(labels)
-
     # Every pair of a tile may lie within a radius, so those tiles are smaller.
     tile_rows = None if search.k else max(block_rows(visits.sparkSession) // 4, 1)
-    visitors = Groups.of(visits, index.cells.keys, "id") if index.levels else index.cells
+    visitors = Groups.of(visits, index.cells.keys, "id")
     members = index.members.select(*index.cells.keys, "id", "embedding", "stamp")
-    found = visitors.meet(visits, members, within_tile, _match_schema(visits, keys), index.cells, tile_rows)
-    if not search.k:
-        return found.drop("closeness", "rank")
-    rank = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)}, id ORDER BY closeness, neighbour)")
-    return found.withColumn("rank", rank).where(f"rank <= {search.k}").drop("closeness")
+    compare = partial(_compare_blocks, search=search)
+    lists = visitors.meet(visits, members, compare, _list_schema(visits, keys), index.cells, tile_rows)
+    return _best_matches(lists, keys, search)
 
 
-def _match_schema(points: DataFrame, keys: list[str]) -> StructType:
-    id_type = points.schema["id"].dataType.simpleString()
-    return output_schema(points, [*keys, "id"], f"neighbour {id_type}, distance double, closeness double, rank int")
-
-
-class _Side(NamedTuple):
-    """Queries or candidates. ``ids`` are row numbers; those of candidates rise with their real ids."""
-
-    vectors: np.ndarray
-    ids: np.ndarray
-    stamps: np.ndarray
-
-    def take(self, rows: np.ndarray | slice) -> _Side:
-        return _Side(self.vectors[rows], self.ids[rows], self.stamps[rows])
-
-
-class _Matches(NamedTuple):
-    queries: np.ndarray
-    candidates: np.ndarray
-    distances: np.ndarray
-    closeness: np.ndarray
-    ranks: np.ndarray
-
-    @classmethod
-    def joined(cls, parts: list[_Matches]) -> _Matches:
-        nothing = cls(*(np.empty(0, kind) for kind in (int, int, float, float, int)))
-        return cls(*map(np.concatenate, zip(nothing, *parts)))
+def _probes_needed(index: CellIndex, queries: DataFrame, search: Search) -> int | None:
+    """Find the true neighbours of some queries in one pass, and see how far afield enough of them lie."""
+    keys = index.cells.keys[:-1]
+    askers = Groups.of(queries, keys, "id")
+    drawn = askers.attach(queries, askers.sizes).where(f"pmod(xxhash64(id, 'trial'), group_rows) < {_TRIAL_QUERIES}")
+    trial = materialize(drawn.drop("group_rows"))
 
-    def columns(self, labels: pa.Table) -> Columns:
-        return columns_of(
-            labels.take(self.queries),
-            neighbour=labels["id"].take(self.candidates),
-            distance=self.distances,
-            closeness=self.closeness,
-            rank=self.ranks,
-        )
+    members = askers.attach(index.members, trial.select(*keys).distinct(), "semi")
+    lists = (askers if askers.few else Groups.of(members, keys, "id")).map(
+        members, trial, lambda block, visitors: _compare_blocks(visitors, block, search), _list_schema(trial, keys)
+    )
+    routes = index.nearest_cells(trial, _MOST_PROBES).select(*keys, "id", "cell", "detour")
+    needed = (
+        _best_matches(lists, keys, search)
+        .join(routes, [*keys, "id", "cell"], "left")
+        .groupBy(*keys)
+        .agg(F.expr(f"percentile_approx(coalesce(detour, {_MOST_PROBES + 1}), {search.recall}) AS probes"))
+    )
+    probes = needed.agg(F.max("probes")).first()[0]
+    return probes if probes and probes <= _MOST_PROBES else None
+
+
+def _compare_blocks(visitors: pa.Table, members: pa.Table, search: Search) -> Columns:
+    """The visitors that have any ``matches`` among the members, each with the list of them."""
+    members = members.sort_by("id")
+    # A visitor that is also a member goes by its row among the members, so it cannot match itself.
+    known_as = pc.index_in(visitors["id"], members["id"]).fill_null(-1).to_numpy()
+    queries = Side(to_matrix(visitors["embedding"]), known_as, visitors["stamp"].to_numpy())
+    candidates = Side(to_matrix(members["embedding"]), np.arange(len(members)), members["stamp"].to_numpy())
+    found = Matches.joined(list(match_blocks(queries, candidates, visitors["reach"].to_numpy(), search)))
+
+    neighbour, cell = (members[name].take(found.candidates).combine_chunks() for name in ("id", "cell"))
+    names = ["closeness", "neighbour", "distance", "cell"]
+    matches = pa.StructArray.from_arrays([found.closeness, neighbour, found.distances, cell], names)
+    matched, counts = np.unique(found.queries, return_counts=True)
+    return columns_of(visitors.drop_columns("embedding").take(matched), matches=to_lists(counts, matches))
+
+
+def _best_matches(lists: DataFrame, keys: list[str], search: Search) -> DataFrame:
+    """Unite what each query found in its several blocks."""
+    if search.k and search.probes:
+        # Few probes give few lists, and merging them whole is far cheaper than sorting their rows.
+        best = f"slice(sort_array(flatten(collect_list(matches))), 1, {search.k})"
+        merged = lists.groupBy(*keys, "id").agg(F.expr(f"{best} AS matches"))
+        placed = merged.selectExpr(*keys, "id", "posexplode(matches) AS (place, item)")
+        return placed.selectExpr(*keys, "id", "item.*", "place + 1 AS rank").drop("closeness")
+    found = lists.selectExpr(*keys, "id", "inline(matches)")
+    if search.k:
+        rank = f"row_number() OVER (PARTITION BY {', '.join(keys)}, id ORDER BY closeness, neighbour)"
+        found = found.selectExpr("*", f"{rank} AS rank").where(f"rank <= {search.k}")
+    return found.drop("closeness")
 
 
-def _match(queries: _Side, candidates: _Side, reach: np.ndarray, search: Search) -> Iterator[_Matches]:
-    """Compare two blocks, a stripe of queries at a time."""
-    if len(queries.ids) == 0 or len(candidates.ids) == 0:
-        return
-    if search.k:
-        candidates = candidates.take(_useful_copies(candidates.vectors, candidates.stamps, search))
-    scaled = -2 * candidates.vectors.astype(np.float32)
-    lengths = squared_lengths(candidates.vectors).astype(np.float32)
-
-    stripe = max(_PRODUCT_CELLS // len(lengths), 1)
-    for start in range(0, len(queries.ids), stripe):
-        some, limits = queries.take(slice(start, start + stripe)), reach[start : start + stripe]
-        rows, columns = _shortlist(some, candidates, scaled, lengths, limits, search)
-        squares = _pair_squares(some.vectors, rows, candidates.vectors, columns)
-        distances = np.sqrt(squares)
-        closeness = distances if search.cosine_decimals is None else np.round(squares / 2, search.cosine_decimals)
-
-        chosen = np.flatnonzero(distances <= limits[rows])
-        ranks = np.zeros_like(chosen)
-        if search.k:
-            chosen = chosen[np.lexsort((closeness[chosen], rows[chosen]))]
-            ranks = np.arange(len(chosen)) - np.searchsorted(rows[chosen], rows[chosen]) + 1
-            chosen, ranks = chosen[ranks <= search.k], ranks[ranks <= search.k]
-        yield _Matches(
-            some.ids[rows[chosen]], candidates.ids[columns[chosen]], distances[chosen], closeness[chosen], ranks
-        )
+def _list_schema(points: DataFrame, keys: list[str]) -> StructType:
+    match = f"closeness: double, neighbour: {_id_type(points)}, distance: double, cell: bigint"
+    return output_schema(points, [*keys, "id"], f"matches array<struct<{match}>>")
 
 
-def _shortlist(
-    queries: _Side, candidates: _Side, scaled: np.ndarray, lengths: np.ndarray, reach: np.ndarray, search: Search
-) -> tuple[np.ndarray, np.ndarray]:
-    """The admissible pairs that may match, by a single-precision product whose worst error is allowed for."""
-    rough = queries.vectors.astype(np.float32, copy=False) @ scaled.T
-    rough += lengths
-
-    own = np.minimum(np.searchsorted(candidates.ids, queries.ids), len(lengths) - 1)
-    present = np.flatnonzero(candidates.ids[own] == queries.ids)
-    rough[present, own[present]] = np.inf
-    if search.lag:
-        np.putmask(rough, candidates.stamps > (queries.stamps - search.lag.least)[:, None], np.inf)
-        if search.lag.most is not None:
-            np.putmask(rough, candidates.stamps < (queries.stamps - search.lag.most)[:, None], np.inf)
-
-    own_lengths = squared_lengths(queries.vectors)
-    limits = reach**2 - own_lengths
-    if search.k and search.k <= len(lengths):
-        limits = np.minimum(limits, np.partition(rough, search.k - 1, axis=1)[:, search.k - 1])
-    error = 2 * (scaled.shape[1] + 8) * np.finfo(np.float32).eps * (own_lengths + lengths.max())
-    if search.cosine_decimals is not None:
-        error += 2 * 10.0**-search.cosine_decimals
-    limits = np.minimum(limits + error, np.finfo(np.float32).max).astype(np.float32)
-    return np.divmod(np.flatnonzero(rough <= limits[:, None]), len(lengths))
-
-
-def _pair_squares(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """Squared distances from the differences themselves: the same in every task, and 0 for equal vectors."""
-    squares, step = np.empty(len(rows)), max(_DIFFERENCE_CELLS // left.shape[1], 1)
-    for start in range(0, len(rows), step):
-        part = slice(start, start + step)
-        squares[part] = squared_lengths(np.subtract(left[rows[part]], right[columns[part]], dtype=np.float64))
-    return squares
-
-
-def _useful_copies(vectors: np.ndarray, stamps: np.ndarray, search: Search) -> np.ndarray:
-    """Of candidates in id order, those that can be among anyone's ``k`` nearest.
-
-    Copies of a vector tie, so a copy can never win if ``k + 1`` copies with smaller ids are admissible
-    whenever it is. Leaving those out changes no result, and keeps a story that was published a million times
-    from being compared a million times.
-    """
-    rows = np.arange(len(vectors))
-    if len(rows) <= 8 * search.k:
-        return rows
-    _, family = distinct_rows(vectors)
-    useful = np.bincount(family)[family] <= search.k + 1
-    directions = [1] if search.lag else [0]
-    if search.lag and search.lag.most is not None:
-        # An admissible range covers the end of one such period and the start of the next.
-        periods = stamps // (search.lag.most - search.lag.least + 1)
-        family = np.unique(np.stack([family, periods], axis=1), axis=0, return_inverse=True)[1].ravel()
-        directions = [1, -1]
-
-    crowded = rows[~useful]
-    for direction in directions:
-        left = crowded[np.lexsort((direction * stamps[crowded], family[crowded]))]
-        for _ in range(search.k + 1):
-            marks = left - family[left] * len(rows)
-            smallest_so_far = marks == np.minimum.accumulate(marks)
-            useful[left[smallest_so_far]] = True
-            left = left[~smallest_so_far]
-    return rows[useful]
+def _id_type(points: DataFrame) -> str:
+    return points.schema["id"].dataType.simpleString()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from newsflow.operators.groups import (
     group_setting,
     map_small_groups,
     output_schema,
+    packed,
 )
 from newsflow.runtime import materialize, run_together
 
@@ -51,6 +53,12 @@ class Reduction:
         """The coordinate columns that get clusters."""
         return [] if self.n_clusters is None else self.projections
 
+    @property
+    def outputs(self) -> dict[str, str]:
+        """The names and types of all fitted columns."""
+        clusters = {f"cluster_{name}": "int" for name in self.clustered}
+        return dict.fromkeys(self.projections, "array<double>") | clusters | {"explained": "double"}
+
 
 def reduce_vectors(vectors: DataFrame, keys: Sequence[str], fit: Reduction, least_distinct: int | str = 1) -> DataFrame:
     """Replace ``embedding`` by the arrays ``pc`` and ``umap``, and by ``cluster_pc`` and ``cluster_umap``.
@@ -59,79 +67,95 @@ def reduce_vectors(vectors: DataFrame, keys: Sequence[str], fit: Reduction, leas
     ``points``, and ``explained``, the share of its variance that ``pc`` holds. A group with fewer distinct
     vectors than ``least_distinct``, a number or SQL over the keys, keeps its rows but gets nulls.
 
-    The many small groups take one shuffle in all; large ones are fitted across the cluster. Those read
-    ``vectors`` several times, so it should be cheap to compute.
+    The many small groups take one shuffle in all; large ones are fitted across the cluster.
     """
-    fitted = {name: "array<double>" for name in fit.projections}
-    fitted |= {f"cluster_{name}": "int" for name in fit.clustered} | {"explained": "double"}
-    added = ", ".join(f"{name} {kind}" for name, kind in fitted.items()) + ", points bigint, distinct_vectors bigint"
-    schema = output_schema(vectors, [name for name in vectors.columns if name != "embedding"], added)
-    reduced = by_size(
+    vectors = vectors.selectExpr("*", f"bigint({least_distinct}) AS least_distinct")
+    added = ", ".join(f"{name} {kind}" for name, kind in fit.outputs.items()) + ", points bigint"
+    schema = output_schema(vectors, vectors.drop("embedding", "least_distinct").columns, added)
+    return by_size(
         vectors,
         Groups.of(vectors, keys),
         lambda rows: map_small_groups(rows, keys, partial(_reduce_blocks, fit=fit), schema, order=["news_id"]),
         lambda rows, groups: _reduce_large(rows, groups, fit).select(*schema.names),
     )
-    if least_distinct != 1:
-        enough = f"distinct_vectors >= {least_distinct}"
-        reduced = reduced.withColumns({name: F.expr(f"if({enough}, {name}, NULL)") for name in fitted})
-    return reduced.drop("distinct_vectors")
 
 
 def _reduce_large(vectors: DataFrame, groups: Groups, fit: Reduction) -> DataFrame:
-    keys = groups.keys
-    vectors = vectors.selectExpr("*", "xxhash64(embedding) AS id")
-    scores, models = pca.principal_scores(vectors, groups, fit.n_components)
+    keys, centres = groups.keys, {}
+    vectors = packed(vectors).selectExpr("*", "xxhash64(embedding) AS id")
+
+    def fit_centres(points: DataFrame, name: str) -> None:
+        if name in fit.clustered:
+            centres[name] = kmeans.fit_kmeans(points, groups, name, fit.n_clusters, fit.seed)
 
+    def fit_components() -> pca.Projection:
+        projection = pca.principal_scores(vectors, groups, fit.n_components)
+        fit_centres(projection.scores, "pc")
+        return projection
+
+    distinct = vectors.select(*keys, "id", "embedding").dropDuplicates([*keys, "id"])
+    (scores, models), linked = run_together(
+        vectors.sparkSession, fit_components, lambda: umap.link_points(distinct, groups) if fit.with_umap else None
+    )
     rows = scores
     if fit.with_umap:
-        distinct = vectors.select(*keys, "id", "embedding").dropDuplicates([*keys, "id"])
         starts = scores.groupBy(*keys, "id").agg(F.expr("count(*) AS copies"), F.expr("first(pc) AS pc"))
-        positions = umap.lay_out(distinct, groups.attach(starts, models.select(*keys, "variances")), groups, fit.seed)
+        positions = umap.lay_out(linked, groups.attach(starts, models.select(*keys, "variances")), groups, fit.seed)
         rows = materialize(scores.join(positions.withColumnRenamed("position", "umap"), [*keys, "id"]))
+        fit_centres(rows, "umap")
 
-    fits = [partial(kmeans.fit_kmeans, rows, groups, name, fit.n_clusters, fit.seed) for name in fit.clustered]
-    for name, centres in zip(fit.clustered, run_together(vectors.sparkSession, *fits)):
-        assigned = kmeans.assign_clusters(rows, groups, centres, name)
-        rows = assigned.selectExpr(*rows.columns, f"cluster AS cluster_{name}")
+    for name, model in centres.items():
+        rows = kmeans.assign_clusters(rows, groups, model, name).selectExpr(*rows.columns, f"cluster AS cluster_{name}")
 
     counts = scores.groupBy(*keys).agg(F.expr("count(*) AS points"), F.expr("count(DISTINCT id) AS distinct_vectors"))
     held = "aggregate(variances, 0D, (total, variance) -> total + variance)"
     shares = models.selectExpr(*keys, f"if(total_variance > 0, least({held} / total_variance, 1D), NULL) AS explained")
-    return groups.attach(groups.attach(rows, shares), counts, "left")
+    only_if_enough = {name: F.expr(f"if(distinct_vectors >= least_distinct, {name}, NULL)") for name in fit.outputs}
+    return groups.attach(groups.attach(rows, shares), counts).withColumns(only_if_enough)
+
+
+class _Block(NamedTuple):
+    """A small group: its ``rows`` in a table, and the result of ``distinct_rows`` for their vectors."""
+
+    rows: np.ndarray
+    first: np.ndarray
+    which: np.ndarray
 
 
 def _reduce_blocks(table: pa.Table, spans: list[slice], fit: Reduction) -> Iterator[Columns]:
-    vectors, others = to_matrix(table["embedding"]), table.drop_columns("embedding")
-    by_width: dict[int, list[slice]] = {}
+    vectors, least_distinct = to_matrix(table["embedding"]), table["least_distinct"].to_numpy()
+    by_width: dict[int | None, list[_Block]] = {}
     for span in spans:
-        by_width.setdefault(group_setting(fit.n_components, table, span.start), []).append(span)
-
-    for width, alike in by_width.items():
-        scores, maps, members, explained = [], [], [], []
-        for span in alike:
-            first, which = distinct_rows(vectors[span])
-            coordinates, variances, total = pca.block_scores(vectors[span], width)
-            scores.append(coordinates)
-            maps.append(umap.SmallMap(vectors[span][first], np.bincount(which), coordinates[first], variances))
-            members.append(which)
-            explained.append(min(variances.sum() / total, 1.0) if total > 0 else None)
-
-        projections = {"pc": scores}
-        if fit.with_umap:
-            projections["umap"] = [layout[which] for layout, which in zip(umap.lay_out_blocks(maps, fit.seed), members)]
-        columns = {name: to_vectors(np.vstack(parts)) for name, parts in projections.items()}
-        for name in fit.clustered:
-            counts = [group_setting(fit.n_clusters, table, span.start) for span in alike]
-            labels = [kmeans.block_clusters(points, k, fit.seed) for points, k in zip(projections[name], counts)]
-            columns[f"cluster_{name}"] = np.hstack(labels)
-
-        sizes = np.array([len(which) for which in members])
-        group_of_row = np.arange(len(alike)).repeat(sizes)
-        yield columns_of(
-            others.take(np.r_[tuple(alike)]),
-            **columns,
-            explained=pa.array(explained, pa.float64()).take(group_of_row),
-            points=sizes[group_of_row],
-            distinct_vectors=np.array([len(item.vectors) for item in maps])[group_of_row],
-        )
+        block = _Block(np.arange(span.start, span.stop), *distinct_rows(vectors[span]))
+        enough = len(block.first) >= least_distinct[span.start]
+        by_width.setdefault(group_setting(fit.n_components, table, span.start) if enough else None, []).append(block)
+
+    for width, blocks in by_width.items():
+        rows, sizes = np.hstack([block.rows for block in blocks]), [len(block.rows) for block in blocks]
+        if width is None:
+            fitted = dict.fromkeys(fit.outputs, pa.nulls(len(rows)))
+        else:
+            counts = [group_setting(fit.n_clusters, table, block.rows[0]) for block in blocks]
+            fitted = _fit_blocks(vectors, blocks, width, counts, fit)
+        yield columns_of(table.drop_columns("embedding").take(rows), **fitted, points=np.repeat(sizes, sizes))
+
+
+def _fit_blocks(vectors: np.ndarray, blocks: list[_Block], width: int, counts: list[int], fit: Reduction) -> Columns:
+    scores, variances, totals = zip(*(pca.block_scores(vectors[block.rows], width) for block in blocks))
+    points = {"pc": [values[block.first] for values, block in zip(scores, blocks)]}
+    if fit.with_umap:
+        maps = [
+            umap.SmallMap(vectors[block.rows[block.first]], np.bincount(block.which), start, spread)
+            for block, start, spread in zip(blocks, points["pc"], variances)
+        ]
+        points["umap"] = umap.lay_out_blocks(maps, fit.seed)
+
+    shares = pa.array([min(held.sum() / total, 1.0) if total > 0 else None for held, total in zip(variances, totals)])
+    fitted = {"explained": shares.take(np.arange(len(blocks)).repeat([len(block.rows) for block in blocks]))}
+    for name, distinct in points.items():
+        per_row = [values[block.which] for values, block in zip(distinct, blocks)]
+        fitted[name] = to_vectors(np.vstack(per_row))
+        if name in fit.clustered:
+            labels = [kmeans.block_clusters(values, count, fit.seed) for values, count in zip(per_row, counts)]
+            fitted[f"cluster_{name}"] = np.hstack(labels)
+    return fitted

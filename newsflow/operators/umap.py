@@ -21,16 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.arrays import to_matrix, to_vectors
+from newsflow.operators.block_search import Search, block_neighbours
 from newsflow.operators.fuzzy_graph import NEIGHBOURS, both_ways, link_strengths, weighted_links
 from newsflow.operators.groups import Columns, Groups, cogrouped, columns_of, gathered, output_schema
-from newsflow.operators.neighbours import (
-    DEFAULT_PROBES,
-    Search,
-    block_neighbours,
-    build_index,
-    find_neighbours,
-    search_index,
-)
+from newsflow.operators.neighbours import build_index, find_neighbours, search_index
 from newsflow.runtime import materialize
 from newsflow.session import block_rows
 
@@ -48,7 +42,8 @@ _REPULSION = 5 / 2
 _REPELLERS_PER_EPOCH = 8
 _MAX_PUSH = 4
 _PLACEMENT_EPOCHS = 30
-_SEARCH = Search(k=NEIGHBOURS, probes=DEFAULT_PROBES)
+# A map barely changes if some neighbours are only nearly the nearest, so a few cells per point are enough.
+_SEARCH = Search(k=NEIGHBOURS, probes=3)
 
 
 class SmallMap(NamedTuple):
@@ -60,32 +55,42 @@ class SmallMap(NamedTuple):
     variances: np.ndarray
 
 
-def lay_out(vectors: DataFrame, starts: DataFrame, groups: Groups, seed: int) -> DataFrame:
-    """The ``position`` of every ``id``, for groups that need not fit in a task.
+def link_points(vectors: DataFrame, groups: Groups) -> DataFrame:
+    """Give every ``id`` its ``patch`` and its links: the lists ``neighbour`` and ``strength``.
 
-    ``vectors`` has one ``id`` per distinct ``embedding`` of a group. ``starts`` has each id's number of
-    ``copies``, its scores ``pc`` and their ``variances``.
+    ``vectors`` has one ``id`` per distinct ``embedding`` of a group. ``abroad`` lists the neighbours that may
+    lie in another patch.
     """
-    keys, patch = groups.keys, [*groups.keys, "patch"]
+    keys = groups.keys
     index = build_index(vectors.selectExpr("*", "0L AS stamp"), groups, _SEARCH)
-    links = weighted_links(search_index(index, index.members, _SEARCH), keys).drop("distance")
-    placed = index.cells.attach(index.members, index.cells.block_counts("blocks")).selectExpr(
-        *keys, "id", "xxhash64(cell, pmod(xxhash64(id), blocks)) AS patch"
-    )
-    start = f"zip_with(pc, variances, (x, variance) -> coalesce(try_divide({_START_SPREAD}D * x, sqrt(variance)), 0D))"
-    points = materialize(
-        groups.attach(placed, groups.sizes)
-        .join(starts.selectExpr(*keys, "id", "copies", f"{start} AS position"), [*keys, "id"])
-        .join(links, [*keys, "id"], "left")
+    found = search_index(index, index.members, _SEARCH).withColumnRenamed("cell", "their_cell")
+    # A cell that is still too large for a task becomes several patches.
+    homes = index.cells.attach(index.members.select(*index.cells.keys, "id"), index.cells.block_counts("blocks"))
+    linked = homes.join(weighted_links(found, keys, carry=["their_cell"]), [*keys, "id"], "left").selectExpr(
+        *keys,
+        "id",
+        "xxhash64(cell, pmod(xxhash64(id), blocks)) AS patch",
+        "neighbour",
+        "strength",
+        "filter(neighbour, (other, place) -> blocks > 1 OR their_cell[place] != cell) AS abroad",
     )
+    return materialize(groups.attach(linked, groups.sizes))
+
 
-    watched = materialize(_watched_points(points, keys))
-    schema = output_schema(points, points.columns)
+def lay_out(points: DataFrame, starts: DataFrame, groups: Groups, seed: int) -> DataFrame:
+    """The ``position`` of every ``id`` of :func:`link_points`, for groups that need not fit in a task.
+
+    ``starts`` has each id's number of ``copies``, its scores ``pc`` and their ``variances``.
+    """
+    keys, patch = groups.keys, [*groups.keys, "patch"]
+    start = f"zip_with(pc, variances, (x, variance) -> coalesce(try_divide({_START_SPREAD}D * x, sqrt(variance)), 0D))"
+    positions = starts.selectExpr(*keys, "id", "copies", f"{start} AS position")
+    watched, schema = materialize(_watched_points(points, keys)), output_schema(positions, positions.columns)
     for epochs in _PASSES:
-        outside = watched.join(points.select(*keys, "id", "copies", "position"), [*keys, "id"])
+        in_sight = gathered(watched.join(positions, [*keys, "id"]), patch)
         move = partial(_move_patch, epochs=epochs, seed=seed)
-        points = materialize(cogrouped(gathered(points, patch), gathered(outside, patch), move, schema))
-    return points.select(*keys, "id", "position")
+        positions = materialize(cogrouped(gathered(points.drop("abroad"), patch), in_sight, move, schema))
+    return positions.drop("copies")
 
 
 def lay_out_blocks(maps: Sequence[SmallMap], seed: int) -> list[np.ndarray]:
@@ -136,46 +141,46 @@ def place_on_map(newcomers: DataFrame, mapped: DataFrame, keys: Sequence[str]) -
 
 
 def _watched_points(points: DataFrame, keys: list[str]) -> DataFrame:
-    """Which outside points each patch sees: those it links to, and as many random ones (``repels``) as it has.
+    """The points that each patch sees: its own, those it links to, and as many ``drawn`` at random as it has.
 
     The random ones come from shuffling the group into buckets and showing each point to the next one's patch.
     """
     bucket = f"pmod(xxhash64(id, 1), ceil(group_rows / {block_rows(points.sparkSession)}))"
     shuffled = f"OVER (PARTITION BY {', '.join(keys)}, {bucket} ORDER BY xxhash64(id, 2))"
-    drawn = points.selectExpr(*keys, f"lead(patch) {shuffled} AS patch", "id", "true AS repels")
-    linked = points.selectExpr(*keys, "patch", "explode(neighbour) AS id", "false AS repels")
-    wanted = drawn.union(linked).groupBy(*keys, "patch", "id").agg(F.expr("max(repels) AS repels"))
-    homes = points.selectExpr(*keys, "id", "patch AS home")
-    return wanted.join(homes, [*keys, "id"]).where("patch != home").drop("home")
+    drawn = points.selectExpr(*keys, f"coalesce(lead(patch) {shuffled}, patch) AS patch", "id", "true AS drawn")
+    linked = points.selectExpr(*keys, "patch", "explode(array_append(coalesce(abroad, array()), id))", "false")
+    return drawn.union(linked).groupBy(*keys, "patch", "id").agg(F.expr("max(drawn) AS drawn"))
 
 
-def _move_patch(own: pa.Table, outside: pa.Table, epochs: range, seed: int) -> Columns:
+def _move_patch(own: pa.Table, in_sight: pa.Table, epochs: range, seed: int) -> Columns:
     """Run some epochs for one patch. A link that leaves it pulls only on the point that chose the link."""
-    own, outside = own.sort_by("id"), outside.sort_by("id")
+    own, movers = own.sort_by("id"), len(own)
+    in_sight = in_sight.append_column("is_own", pc.is_in(in_sight["id"], own["id"]))
+    in_sight = in_sight.sort_by([("is_own", "descending"), ("id", "ascending")])
     random = np.random.default_rng([seed, epochs.start, abs(own["patch"][0].as_py())])
-    ids = pa.chunked_array([*own["id"].chunks, *outside["id"].chunks])
-    positions = to_matrix(own["position"])
+    positions = to_matrix(in_sight["position"])
     if epochs.start == 0:
         positions = _jittered(positions, random)
-    positions = np.vstack([positions, to_matrix(outside["position"]).reshape(len(outside), positions.shape[1])])
 
     heads, tails, weights = both_ways(
         pc.list_parent_indices(own["neighbour"]).to_numpy(),
-        pc.index_in(pc.list_flatten(own["neighbour"]), ids).to_numpy().astype(np.intp),
+        pc.index_in(pc.list_flatten(own["neighbour"]), in_sight["id"]).to_numpy().astype(np.intp),
         pc.list_flatten(own["strength"]).to_numpy(),
     )
-    movable = heads < len(own)
+    movable = heads < movers
 
-    own_mass, outside_mass = own["copies"].to_numpy(), outside["copies"].to_numpy() * outside["repels"].to_numpy()
-    stands_for = (own["group_rows"][0].as_py() - own_mass.sum()) / max(outside_mass.sum(), 1)
-    mass = np.hstack([own_mass, outside_mass * stands_for])
-    pool = random.choice(len(mass), 32 * len(mass), p=mass / mass.sum())
+    # The drawn points stand for all rows outside the patch.
+    copies = in_sight["copies"].to_numpy()
+    own_mass, drawn_mass = copies[:movers], (copies * in_sight["drawn"].to_numpy())[movers:]
+    stands_for = (own["group_rows"][0].as_py() - own_mass.sum()) / max(drawn_mass.sum(), 1)
+    mass = np.hstack([own_mass, drawn_mass * stands_for])
+    pool = np.arange(len(mass)).repeat(random.multinomial(32 * len(mass), mass / mass.sum()))
 
     def draw_repellers() -> np.ndarray:
-        return pool.take(random.integers(len(pool), size=(_REPELLERS_PER_EPOCH, len(own))))
+        return pool.take(random.integers(len(pool), size=(_REPELLERS_PER_EPOCH, movers)))
 
-    moved = _optimise(positions, len(own), (heads[movable], tails[movable], weights[movable]), draw_repellers, epochs)
-    return columns_of(own, position=to_vectors(moved))
+    moved = _optimise(positions, movers, (heads[movable], tails[movable], weights[movable]), draw_repellers, epochs)
+    return columns_of(in_sight[:movers], position=to_vectors(moved))
 
 
 def _optimise(

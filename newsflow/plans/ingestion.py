@@ -20,51 +20,57 @@ from newsflow.operators.prices import (
 from newsflow.plans.inputs import read_sessions
 from newsflow.runtime import materialize, output_folder, run_together
 from newsflow.sources.tables import read_articles, read_table, save_closes, save_table
-from newsflow.sources.ticker_folders import land_documents, read_documents, read_snapshots, write_snapshots
+from newsflow.sources.ticker_folders import (
+    OWN_FOLDER_FROM,
+    land_documents,
+    read_collections,
+    read_documents,
+    read_snapshots,
+    write_snapshots,
+)
 
 
 def ingest_news_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the feed's schemaless documents into typed articles: one row per delivery, with its ``status``.
 
-    The documents are landed in per-ticker folders under ``documents``, and then read by
-    :func:`ingest_document_folders`.
+    The documents are landed by ticker under ``documents`` and read from there; redeliveries count once.
+    Malformed ones go to ``quarantine`` with their raw text. The others go to ``articles``, which is sorted by
+    ticker so that a filter on one skips the rest.
     """
     out_dir = output_folder(spark, out_dir)
     land_documents(read_table(spark, data_dir, "news_feed").where("kind != 'removed'"), f"{out_dir}/documents")
-    return ingest_document_folders(spark, f"{out_dir}/documents", out_dir)
+    documents = read_documents(spark, f"{out_dir}/documents").distinct()
+    articles, quarantine = _parse_and_save(documents, f"{out_dir}/articles", f"{out_dir}/quarantine")
+    return articles.unionByName(quarantine.drop("document"), allowMissingColumns=True)
 
 
 def ingest_document_folders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tickers: Sequence[str] | None = None
 ) -> DataFrame:
-    """Parse documents that already lie in per-ticker folders under ``data_dir``; redeliveries count once.
+    """Turn an export of the document store, ``{data_dir}/{ticker}/raw_data/{id}.json``, into the table ``news``.
 
-    Malformed documents go to ``quarantine`` with their raw text, and the others to ``articles``, which is
-    sorted by ticker so that a filter on one skips the rest.
+    ``out_dir`` can then serve as the other jobs' ``data_dir``. Malformed documents go to ``quarantine``.
     """
     out_dir = output_folder(spark, out_dir)
-    parsed = parse_documents(read_documents(spark, data_dir, tickers).distinct())
-    parsed = materialize(parsed.withColumn("document", F.expr("if(status = 'malformed', document, NULL)")))
-    ids = ["delivery_id", "news_id", "ticker"]
-    readable = parsed.where("status != 'malformed'").select(*ids, *REQUIRED_FIELDS, "status")
-    malformed = parsed.where("status = 'malformed'").select(*ids, "status", "document")
-    articles, quarantine = run_together(
-        spark,
-        lambda: save_table(readable.orderBy("ticker", "delivery_id"), f"{out_dir}/articles"),
-        lambda: save_table(malformed, f"{out_dir}/quarantine"),
-    )
-    return articles.unionByName(quarantine.drop("document"), allowMissingColumns=True)
+    documents = read_collections(spark, data_dir, tickers)
+    return _parse_and_save(documents, f"{out_dir}/news.parquet", f"{out_dir}/quarantine")[0]
 
 
 def snapshot_raw_news(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tickers: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    tickers: Sequence[str] | None = None,
+    own_folder_from: int = OWN_FOLDER_FROM,
 ) -> DataFrame:
     """Save each ticker's articles as a named CSV snapshot under ``raw``, and return all snapshots as read back.
 
-    Text survives unchanged, except that empty texts and placeholders such as ``NA`` come back null.
+    Text survives unchanged, except that empty texts and placeholders such as ``NA`` come back null. Snapshots
+    with fewer articles than ``own_folder_from`` share their files.
     """
     path = f"{output_folder(spark, out_dir)}/raw"
-    write_snapshots(read_articles(spark, data_dir, tickers), path)
+    write_snapshots(read_articles(spark, data_dir, tickers), path, own_folder_from)
     return read_snapshots(spark, path).select("news_id", "ticker", "dataset_name", *REQUIRED_FIELDS)
 
 
@@ -112,3 +118,14 @@ def price_gap_audit(spark: SparkSession, data_dir: str, *, benchmark: str = DEFA
     priced = read_table(spark, data_dir, "prices").select("ticker")
     tickers = mentioned.union(priced).where(F.col("ticker") != benchmark).distinct()
     return tickers.join(calendar_gaps(read_sessions(spark, data_dir), benchmark), "ticker", "left").fillna(0)
+
+
+def _parse_and_save(documents: DataFrame, articles_path: str, quarantine_path: str) -> list[DataFrame]:
+    parsed = parse_documents(documents).withColumn("document", F.expr("if(status = 'malformed', document, NULL)"))
+    parsed = materialize(parsed)
+    readable = parsed.where("status != 'malformed'").drop("document").orderBy("ticker", documents.columns[0])
+    return run_together(
+        documents.sparkSession,
+        lambda: save_table(readable, articles_path),
+        lambda: save_table(parsed.where("status = 'malformed'").drop(*REQUIRED_FIELDS), quarantine_path),
+    )

@@ -50,8 +50,7 @@ _INFERRED_TYPES = ("bigint", "double", "timestamp")
 def write_csv(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a folder of headed CSV files in place of earlier output; nested columns become JSON.
 
-    An empty frame still leaves its header. With ``partition_by``, each value of that column gets a
-    sub-folder, and the sub-folders of other values stay as they are.
+    An empty frame still leaves its header. With ``partition_by``, each value of that column gets a sub-folder.
     """
     flat = frame.selectExpr(
         *(
@@ -59,7 +58,7 @@ def write_csv(frame: DataFrame, path: str, partition_by: str | None = None) -> N
             for field in frame.schema
         )
     )
-    writer = flat.write.options(**_DIALECT, timestampFormat=_TIMESTAMP_FORMAT, partitionOverwriteMode="dynamic")
+    writer = flat.write.options(**_DIALECT, timestampFormat=_TIMESTAMP_FORMAT, partitionOverwriteMode="static")
     (writer.partitionBy(partition_by) if partition_by else writer).csv(path, mode="overwrite", lineSep="\n")
 
 
@@ -97,7 +96,7 @@ def write_matrices(vectors: DataFrame, path: str) -> None:
     The id leads because the lines of a distributed file have no order that could tie them to their articles.
     """
     lines = vectors.selectExpr("field", "concat_ws(',', string(news_id), CAST(embedding AS array<string>)) AS line")
-    lines.write.mode("overwrite").partitionBy("field").text(path)
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("field").text(path)
 
 
 def read_matrices(spark: SparkSession, path: str, width: int) -> DataFrame:

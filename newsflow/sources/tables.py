@@ -42,7 +42,8 @@ def read_articles(spark: SparkSession, data_dir: str, tickers: Sequence[str] | N
 
 def save_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``frame`` as Parquet in place of earlier output, and return the table as stored."""
-    frame.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = frame.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).selectExpr(*_quoted(frame))
 
 

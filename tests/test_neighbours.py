@@ -5,9 +5,10 @@ import pandas as pd
 import pytest
 
 from newsflow import plans
+from newsflow.operators.block_search import Lag, Search
 from newsflow.operators.fuzzy_graph import link_strengths
 from newsflow.operators.groups import Groups
-from newsflow.operators.neighbours import Lag, Search, build_index, find_neighbours
+from newsflow.operators.neighbours import build_index, find_neighbours
 from tests.support import all_distances, as_pandas, assert_same_rows, matrix, rows_of, saved_vectors, stated
 
 

@@ -12,7 +12,7 @@ from newsflow import plans
 from newsflow.sources.csv import MISSING_TEXTS, read_csv, read_matrices, write_csv, write_matrices
 from newsflow.sources.keyed_table import KeyedTable
 from newsflow.sources.tables import read_closes
-from newsflow.sources.ticker_folders import read_snapshots
+from newsflow.sources.ticker_folders import read_documents, read_snapshots
 from tests.awkward_tables import ODD_TEXTS
 from tests.support import bar, rows_of, run_sql, utc
 
@@ -64,10 +64,12 @@ def test_a_matrix_line_of_the_wrong_width_fails(spark, tables, width):
         plans.embedding_matrix_round_trip(spark, folder, width=width).collect()
 
 
-def test_a_snapshot_replaces_only_its_namesake(spark, tables, out_dir):
+@pytest.mark.parametrize("own_folder_from", [1, 1000])
+def test_a_snapshot_replaces_only_its_namesake(spark, tables, out_dir, own_folder_from):
     early, late = utc("2023-10-16 06:59:59"), utc("2024-01-02 18:11:00")
     plans.snapshot_raw_news(spark, tables(news=[(1, "X", late, "old"), (2, "X", early), (3, "Y", None, "y")]), out_dir)
-    result = plans.snapshot_raw_news(spark, tables(news=[(1, "X", late, "new"), (4, "X", early)]), out_dir)
+    again = tables(news=[(1, "X", late, "new"), (4, "X", early)])
+    result = plans.snapshot_raw_news(spark, again, out_dir, own_folder_from=own_folder_from)
     name = "X_2023-10-16-06-59_2024-01-02-18-11_"
     assert rows_of(result, "news_id", "dataset_name", "title") == [(1, name, "new"), (3, "Y_", "y"), (4, name, None)]
     assert rows_of(read_snapshots(spark, f"{out_dir}/raw", ["Y_"]), "news_id") == [(3,)]
@@ -78,8 +80,23 @@ def test_documents_are_quarantined_raw_and_readable_by_ticker(spark, awkward_dir
     raw = dict(zip(*run_sql(awkward_dir, "SELECT delivery_id, document FROM news_feed").to_pydict().values()))
     malformed = [(number, raw[number]) for (number,) in rows_of(ingested.where("status = 'malformed'"), "delivery_id")]
     assert rows_of(spark.read.parquet(f"{out_dir}/quarantine"), "delivery_id", "document") == malformed
-    one_ticker = rows_of(plans.ingest_document_folders(spark, f"{out_dir}/documents", tickers=["HOT"]))
-    assert one_ticker and one_ticker == rows_of(ingested.where("ticker = 'HOT'"))
+    landed = rows_of(read_documents(spark, f"{out_dir}/documents", ["HOT"]).distinct(), "delivery_id")
+    assert landed and landed == rows_of(ingested.where("ticker = 'HOT'"), "delivery_id")
+
+
+def test_an_export_of_the_document_store_becomes_the_news_table(spark, tmp_path, out_dir):
+    # Made-up documents; the last one is cut off.
+    documents = {
+        "A+B C/raw_data/1.json": '{\n "time": "2024-01-02",\n "title": "a",\n "body": "b"\n}',
+        "X/raw_data/1.json": '{"title": "c"}',
+        "X/raw_data/2.json": '{"title": "d',
+    }
+    for name, content in documents.items():
+        (tmp_path / "news" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "news" / name).write_text(content)
+    plans.ingest_document_folders(spark, str(tmp_path / "news"), out_dir)
+    assert rows_of(plans.dataset_catalog(spark, out_dir), "ticker", "articles", "kept") == [("A+B C", 1, 1), ("X", 1, 0)]
+    assert rows_of(plans.ingest_document_folders(spark, str(tmp_path / "news"), tickers=["X"]), "title") == [("c",)]
 
 
 def test_loaded_prices_account_for_every_bar_and_are_readable_by_range(spark, awkward_dir, out_dir):
