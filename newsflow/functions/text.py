@@ -1,14 +1,18 @@
-"""The text fields of an article, and words within them."""
+"""The text fields of an article, the words within them, and filters by name."""
 
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TEXT_FIELDS = ("title", "body")
 
+# A choice of tickers, models or datasets: one, several, or None for all.
+Names = str | Sequence[str] | None
+
 
 def tokens(text: Column | str) -> Column:
     """The maximal runs of ASCII letters and digits in ``text``, in lower case.
@@ -19,6 +23,16 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(lowered, F.lit("[a-z0-9]+"), 0)
 
 
+def is_among(column: str, names: Names) -> Column:
+    """Whether ``column`` is the given name or one of several. ``None`` stands for all names."""
+    return F.lit(True) if names is None else F.col(column).isin(as_list(names))
+
+
+def as_list(names: str | Sequence[str]) -> list[str]:
+    """One name or several, as a list."""
+    return [names] if isinstance(names, str) else list(names)
+
+
 def per_field(**templates: str) -> Column:
     """A generator of one row per text field: ``field``, and a column for each SQL template.
 

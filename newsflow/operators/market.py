@@ -218,7 +218,7 @@ def touched_by(dated: DataFrame, changed_sessions: DataFrame, window: MarketWind
 
 
 def _priced(sessions: DataFrame, benchmark: str) -> DataFrame:
-    return number_sessions(with_benchmark_close(sessions, benchmark, "left"))
+    return with_benchmark_close(number_sessions(sessions), benchmark, "left")
 
 
 def _back(lookback: int) -> str:

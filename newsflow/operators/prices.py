@@ -1,7 +1,7 @@
 """Turning downloaded daily bars into trading sessions.
 
 Once its copies are removed, a ticker has at most one row per calendar day however often it was downloaded.
-That bound is why windows per ticker are safe here, and why one symbol's sessions may be broadcast.
+That bound is why lists and windows per ticker are safe here, and why one symbol's sessions may be broadcast.
 """
 
 from __future__ import annotations
@@ -31,7 +31,11 @@ def trading_sessions(bars: DataFrame, *extra: str) -> DataFrame:
 
 def number_sessions(sessions: DataFrame) -> DataFrame:
     """Add ``session_number``, from 0 by date within a ticker, so that weekends and holidays leave no gap."""
-    return sessions.selectExpr("*", "row_number() OVER (PARTITION BY ticker ORDER BY date) - 1 AS session_number")
+    # Unlike a window, a set lets Spark drop a preceding distinct, which saves one shuffle of all prices.
+    details = ", ".join(["date", *sessions.drop("ticker", "date").columns])
+    histories = sessions.groupBy("ticker").agg(F.expr(f"sort_array(collect_set(struct({details}))) AS history"))
+    numbered = histories.selectExpr("ticker", "posexplode(history) AS (session_number, session)")
+    return numbered.selectExpr("ticker", "session.*", "session_number")
 
 
 def sessions_of(sessions: DataFrame, ticker: str) -> DataFrame:

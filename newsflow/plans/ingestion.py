@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsflow.functions.text import Names
 from newsflow.operators.changes import parse_documents
 from newsflow.operators.cleaning import REQUIRED_FIELDS, LengthCap, dataset_name, route
 from newsflow.operators.prices import (
@@ -45,7 +44,7 @@ def ingest_news_documents(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def ingest_document_folders(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tickers: Sequence[str] | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tickers: Names = None
 ) -> DataFrame:
     """Turn an export of the document store, ``{data_dir}/{ticker}/raw_data/{id}.json``, into the table ``news``.
 
@@ -61,7 +60,7 @@ def snapshot_raw_news(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    tickers: Sequence[str] | None = None,
+    tickers: Names = None,
     own_folder_from: int = OWN_FOLDER_FROM,
 ) -> DataFrame:
     """Save each ticker's articles as a named CSV snapshot under ``raw``, and return all snapshots as read back.

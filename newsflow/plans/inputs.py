@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsflow.functions.text import Names, is_among
 from newsflow.models import Classifier, Encoder
 from newsflow.models.checkpoints import CheckpointClassifier, CheckpointEncoder
 from newsflow.models.token_tables import TokenClassifier, TokenEncoder
@@ -54,12 +53,9 @@ def read_labelled_vectors(
     return read_vectors(spark, data_dir).join(labels, "news_id")
 
 
-def read_saved_predictions(spark: SparkSession, data_dir: str, models: str | Sequence[str] | None = None) -> DataFrame:
+def read_saved_predictions(spark: SparkSession, data_dir: str, models: Names = None) -> DataFrame:
     """The unparsed predictions of all models, of one or of several."""
-    saved = read_table(spark, data_dir, "saved_predictions")
-    if models is None:
-        return saved
-    return saved.where(F.col("model").isin([models] if isinstance(models, str) else list(models)))
+    return read_table(spark, data_dir, "saved_predictions").where(is_among("model", models))
 
 
 def load_classifier(spark: SparkSession, data_dir: str, model: str | Classifier) -> Classifier:

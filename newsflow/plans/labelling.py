@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsflow.functions.text import Names
 from newsflow.functions.times import exchange_date, utc_date
 from newsflow.operators import market
 from newsflow.operators.cleaning import LengthCap, missing_values
@@ -24,7 +25,7 @@ def label_news(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    tickers: Sequence[str] | None = None,
+    tickers: Names = None,
     window: MarketWindow = MarketWindow(),
     cap: LengthCap = LengthCap(),
 ) -> DataFrame:

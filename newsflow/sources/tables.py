@@ -7,6 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsflow.functions.text import Names, is_among
+
 _BAR = "ticker string, date date, open double, high double, low double, close double, adj_close double, volume bigint"
 
 SCHEMAS = {
@@ -34,10 +36,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_articles(spark: SparkSession, data_dir: str, tickers: Sequence[str] | None = None) -> DataFrame:
+def read_articles(spark: SparkSession, data_dir: str, tickers: Names = None) -> DataFrame:
     """``news_id``, ``ticker``, ``time``, ``title`` and ``body`` of all tickers, or of the chosen ones."""
-    articles = read_table(spark, data_dir, "news").drop("stored_at")
-    return articles if tickers is None else articles.where(articles["ticker"].isin(list(tickers)))
+    return read_table(spark, data_dir, "news").drop("stored_at").where(is_among("ticker", tickers))
 
 
 def save_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -60,11 +61,11 @@ def save_closes(sessions: DataFrame, path: str) -> DataFrame:
     return save_table(by_year, path, ["year"]).drop("year")
 
 
-def read_closes(spark: SparkSession, path: str, tickers: Sequence[str], start: date, end: date) -> DataFrame:
+def read_closes(spark: SparkSession, path: str, tickers: Names, start: date, end: date) -> DataFrame:
     """The stored sessions of ``tickers`` from ``start`` up to, but not including, ``end``."""
     closes = spark.read.schema("ticker string, date date, close double, year int").parquet(path)
     in_range = closes["year"].between(start.year, end.year) & (closes["date"] >= start) & (closes["date"] < end)
-    return closes.where(in_range & closes["ticker"].isin(list(tickers))).drop("year")
+    return closes.where(in_range & is_among("ticker", tickers)).drop("year")
 
 
 def _quoted(frame: DataFrame) -> list[str]:
