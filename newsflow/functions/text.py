@@ -44,3 +44,12 @@ def per_field(**templates: str) -> Column:
         return f"named_struct('field', '{field}', {values})"
 
     return F.expr(f"inline(array({', '.join(row(field) for field in TEXT_FIELDS)}))")
+
+
+def side_by_side(**values: str) -> list[Column]:
+    """Aggregates that undo :func:`per_field`: for each SQL value, the columns ``{name}_title`` and ``{name}_body``."""
+    return [
+        F.expr(f"first({value}) FILTER (WHERE field = '{field}') AS {name}_{field}")
+        for field in TEXT_FIELDS
+        for name, value in values.items()
+    ]

@@ -10,12 +10,15 @@ picture. A density is scaled by its group's share of that picture's points.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsflow.runtime import lookup_side, task_count
+from newsflow.runtime import lookup_side, ship_package, task_count
 
 GRID_POINTS = 200
 
@@ -24,6 +27,9 @@ GRID_POINTS = 200
 _BORDER = 3
 _CELL = 1 / 8
 _REACH = 5
+_STRIPS_PER_TASK = 32
+# Smaller powers of e change no sum, and processors are slow on numbers that close to 0.
+_LEAST_EXPONENT = -60
 # Points whose squared correlation is this close to 1 lie on a line.
 _COLLINEAR = 1e-12
 
@@ -46,21 +52,29 @@ def joint_density(points: DataFrame, keys: Sequence[str], grid: int = GRID_POINT
         .selectExpr("kernel", "u", "((y - y_start) / y_width - tilt * u) / girth AS v")
         .groupBy("kernel", F.expr(f"floor(u / {_CELL}D) AS strip"), F.expr(f"floor(v / {_CELL}D)"))
         .agg(F.expr("count(*) AS mass"), F.expr("avg(u) AS u"), F.expr("avg(v) AS v"))
-        .repartition(task_count(points.sparkSession), "kernel", "strip")
     )
-    heights = (
-        cells.join(kernels, "kernel")
-        .selectExpr("*", "x_step / x_width AS u_step", "y_step / y_width / girth AS v_step")
-        .selectExpr("*", f"explode({_indices_near('u', 'u_step', str(_REACH), grid)}) AS x_index")
-        .selectExpr("*", "x_index * u_step - u AS du", "v + tilt * x_index * u_step / girth AS ridge")
-        .selectExpr("*", f"sqrt(greatest({_REACH**2} - du * du, 0D)) AS chord")
-        .selectExpr("*", f"explode({_indices_near('ridge', 'v_step', 'chord', grid)}) AS y_index")
-        .selectExpr("*", "y_index * v_step - ridge AS dv")
-        .selectExpr("kernel", "x_index", "y_index", "mass * exp(-(du * du + dv * dv) / 2) AS height")
+    placed = cells.repartition(task_count(points.sparkSession), "kernel", F.expr(f"strip DIV {_STRIPS_PER_TASK}"))
+    ship_package(points.sparkSession)
+    lines = (
+        placed.join(kernels, "kernel")
+        .selectExpr(
+            "kernel",
+            "mass",
+            "u",
+            "v",
+            "x_step / x_width AS u_step",
+            "y_step / y_width / girth AS v_step",
+            "tilt / girth AS shear",
+        )
+        .mapInPandas(partial(_sum_kernels, grid=grid), "kernel bigint, x_index int, heights array<float>")
+    )
+    zeros = kernels.selectExpr("kernel", f"explode(sequence(0, {grid - 1}))", f"array_repeat(0F, {grid})")
+    sums = (
+        lines.union(zeros)
+        .selectExpr("kernel", "x_index", "posexplode(heights) AS (y_index, height)")
+        .groupBy("kernel", "x_index", "y_index")
+        .agg(F.expr("sum(height) AS height"))
     )
-    every_index = f"explode(sequence(0, {grid - 1}))"
-    zeros = kernels.selectExpr("kernel", f"{every_index} AS x_index").selectExpr("*", every_index, "0D")
-    sums = heights.union(zeros).groupBy("kernel", "x_index", "y_index").agg(F.expr("sum(height) AS height"))
     return sums.join(kernels, "kernel").selectExpr(
         *keys,
         "x_index",
@@ -111,8 +125,18 @@ def _spreads(
     return groups.withColumn("picture_points", F.sum("n").over(Window.partitionBy(*keys[:-1])))
 
 
-def _indices_near(centre: str, step: str, reach: str, grid: int) -> str:
-    """SQL for the grid indices within ``reach`` of ``centre``, or just around it if there are none."""
-    first = f"int(greatest(floor(({centre} - {reach}) / {step}), 0))"
-    last = f"int(least(ceil(({centre} + {reach}) / {step}), {grid - 1}))"
-    return f"if({first} <= {last}, sequence({first}, {last}), NULL)"
+def _sum_kernels(batches: Iterator[pd.DataFrame], grid: int) -> Iterator[pd.DataFrame]:
+    """What each batch of cells adds to the grid lines near it."""
+    for batch in batches:
+        for kernel, cells in batch.sort_values("u").groupby("kernel"):
+            u, v, mass = (cells[name].to_numpy() for name in ("u", "v", "mass"))
+            u_step, v_step, shear = cells[["u_step", "v_step", "shear"]].iloc[0]
+            lines = {}
+            for x_index, line in enumerate(np.arange(grid) * u_step):
+                near = slice(*np.searchsorted(u, [line - _REACH, line + _REACH]))
+                if near.start < near.stop:
+                    along = (np.arange(grid) * v_step - shear * line - v[near, None]).astype(np.float32)
+                    weights = mass[near] * np.exp(-((u[near] - line) ** 2) / 2)
+                    lines[x_index] = weights.astype(np.float32) @ np.exp(np.maximum(along * along / -2, _LEAST_EXPONENT))
+            if lines:
+                yield pd.DataFrame({"kernel": kernel, "x_index": list(lines), "heights": list(lines.values())})

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from newsflow.arrays import distinct_rows, squared_distances, squared_lengths, to_matrix, to_vectors
+from newsflow.arrays import distinct_rows, squared_distances, squared_lengths, to_matrix
 from newsflow.operators.groups import Columns, Groups, columns_of, group_setting, output_schema
 from newsflow.runtime import materialize
 from newsflow.session import block_rows
@@ -58,29 +58,33 @@ def fit_kmeans(points: DataFrame, groups: Groups, column: str, n_clusters: int |
     return fitted.drop("settled")
 
 
-def assign_clusters(
-    points: DataFrame, groups: Groups, models: DataFrame, column: str, keep_vectors: bool = True
-) -> DataFrame:
+def assign_clusters(points: DataFrame, groups: Groups, models: DataFrame, column: str) -> DataFrame:
     """Add the nearest ``cluster`` (ties to the lower number), its ``centre`` and the ``distance`` to that.
 
-    ``next_distance`` is the distance to the nearest other centre; it is infinite if there is none. Without
-    ``keep_vectors``, the result has neither ``column`` nor ``centre``, which saves much for wide vectors.
+    ``next_distance`` is the distance to the nearest other centre, if there is one.
     """
-
-    def assign(block: pa.Table, model: pa.Table | None) -> Columns:
-        if model is None:
-            unknown = pa.nulls(len(block))
-            return columns_of(block, cluster=unknown, centre=unknown, distance=unknown, next_distance=unknown)
-        coordinates, centres = to_matrix(block[column]), to_matrix(model["centres"][0].values)
-        squares = [squared_lengths(coordinates - centre) for centre in centres] + [np.full(len(block), np.inf)]
-        nearest = np.argmin(squares, axis=0)
-        first, second = np.sqrt(np.partition(squares, 1, axis=0)[:2])
-        centre = to_vectors(centres[nearest]) if keep_vectors else None
-        return columns_of(block, cluster=nearest, centre=centre, distance=first, next_distance=second)
-
-    kept = [name for name in points.columns if keep_vectors or name != column]
-    added = "cluster int, distance double, next_distance double" + (", centre array<double>" if keep_vectors else "")
-    return groups.map(points, models, assign, output_schema(points, kept, added))
+    square = f"aggregate(zip_with({column}, centre, (x, y) -> (x - y) * (x - y)), 0D, (total, x) -> total + x)"
+    ranking = f"sort_array(transform(centres, (centre, cluster) -> struct(sqrt({square}) AS distance, cluster)))"
+    ranked = groups.attach(points, models, "left").selectExpr("*", f"{ranking} AS ranking")
+    return ranked.selectExpr(
+        *points.columns,
+        "ranking[0].cluster AS cluster",
+        "centres[ranking[0].cluster] AS centre",
+        "ranking[0].distance AS distance",
+        "get(ranking, 1).distance AS next_distance",
+    )
+
+
+def assign_embeddings(vectors: DataFrame, groups: Groups, models: DataFrame) -> DataFrame:
+    """Replace ``embedding`` by its ``cluster`` and ``distance``. For wide vectors, numpy beats array functions."""
+
+    def assign(block: pa.Table, model: pa.Table) -> Columns:
+        coordinates = to_matrix(block["embedding"])
+        squares = np.stack([squared_lengths(coordinates - centre) for centre in to_matrix(model["centres"][0].values)])
+        return columns_of(block, cluster=squares.argmin(axis=0), distance=np.sqrt(squares.min(axis=0)))
+
+    schema = output_schema(vectors, vectors.drop("embedding").columns, "cluster int, distance double")
+    return groups.map(vectors, models, assign, schema)
 
 
 def cluster(points: DataFrame, groups: Groups, column: str, n_clusters: int | str, seed: int = 0) -> DataFrame:

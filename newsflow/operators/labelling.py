@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from newsflow.operators.cleaning import LengthCap, complete, missing_values, over_cap, with_lengths, within_cap
-from newsflow.operators.market import MarketWindow, with_market_change
+from newsflow.operators.market import look_up
 
 
 class Labelled(NamedTuple):
@@ -18,8 +18,11 @@ class Labelled(NamedTuple):
     missing: DataFrame
 
 
-def label_articles(articles: DataFrame, sessions: DataFrame, window: MarketWindow, cap: LengthCap) -> Labelled:
-    """Sort out unusable articles. Complete ones get ``market_change``, ``sign`` and their two lengths."""
-    # Cleaning is stated after the join so that finding the news days reads no text; Spark still filters first.
-    labelled = with_lengths(complete(with_market_change(articles, sessions, window)))
+def label_articles(articles: DataFrame, changes: DataFrame, cap: LengthCap) -> Labelled:
+    """Sort out unusable articles. Complete ones get their two lengths and their day's row of ``changes``.
+
+    ``changes`` is a :func:`~newsflow.operators.market.day_lookup`. It is best made from the articles before
+    cleaning, because it then reads no text.
+    """
+    labelled = with_lengths(look_up(complete(articles), changes))
     return Labelled(within_cap(labelled, cap), over_cap(labelled, cap), missing_values(articles))

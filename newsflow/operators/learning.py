@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.text import tokens
 from newsflow.models.token_tables import BIAS_TOKEN, ranked_labels
-from newsflow.runtime import broadcast_if_small, lookup_side, materialize
+from newsflow.runtime import lookup_side, materialize
 
 # One text in this many is set aside to calibrate the classifier's probabilities.
 _CALIBRATION_SHARE = 5
@@ -34,12 +34,18 @@ def fit_text_classifier(examples: DataFrame, labels: Sequence[str], name: str) -
     """
     examples = examples.selectExpr("*", f"pmod(xxhash64(text), {_CALIBRATION_SHARE}) = 0 AS held_out")
     words = examples.select("label", "held_out", F.explode(F.array_append(tokens("text"), BIAS_TOKEN)).alias("token"))
+    is_label = [F.col("label") == label for label in labels]
+    # One bias token without a label makes sure that there are priors even if there are no examples.
     counts = materialize(
-        words.groupBy("token", "label").agg(F.expr("count(*) AS seen"), F.expr("count_if(NOT held_out) AS in_trial"))
+        words.union(examples.sparkSession.range(1).select(F.lit(None), F.lit(False), F.lit(BIAS_TOKEN)))
+        .groupBy("token")
+        .agg(
+            F.array([F.count_if(match) for match in is_label]).alias("overall"),
+            F.array([F.count_if(match & ~F.col("held_out")) for match in is_label]).alias("trial"),
+        )
     )
-    trial = _log_likelihoods(counts.select("token", "label", "in_trial"), labels)
-    temperature = _best_temperature(examples.where("held_out"), trial)
-    return _log_likelihoods(counts.select("token", "label", "seen"), labels).select(
+    temperature = _best_temperature(examples.where("held_out"), _log_likelihoods(counts, "trial", labels))
+    return _log_likelihoods(counts, "overall", labels).select(
         F.lit(name).alias("model"), "label", "token", F.expr(f"weight / {temperature}D AS weight")
     )
 
@@ -69,22 +75,16 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.col("embedding")))
 
 
-def _log_likelihoods(counts: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """The Laplace-smoothed log probability of every known token under every label, and the log priors."""
-    every_label = F.explode(F.lit(list(labels))).alias("label")
-    no_examples = counts.sparkSession.range(1).select(F.lit(BIAS_TOKEN), every_label, F.lit(0))
-    smoothed = (
-        counts.toDF("token", "label", "seen")
-        .union(no_examples)
-        .groupBy("token")
-        .agg(F.expr("collect_list(struct(label, seen)) AS tallies"), F.expr("sum(seen) AS total"))
-        .where(f"total >= {_LEAST_OCCURRENCES} OR token = '{BIAS_TOKEN}'")
-        .select("token", "tallies", every_label)
-        .selectExpr("label", "token", "aggregate(tallies, 1L, (n, t) -> n + if(t.label = label, t.seen, 0)) AS seen")
-    )
-    totals = smoothed.groupBy("label").agg(F.expr(f"sum(seen) FILTER (WHERE token != '{BIAS_TOKEN}') AS total"))
-    return smoothed.join(broadcast_if_small(totals, len(labels)), "label").selectExpr(
-        "label", "token", f"ln(seen / if(token = '{BIAS_TOKEN}', 1, total)) AS weight"
+def _log_likelihoods(counts: DataFrame, tally: str, labels: Sequence[str]) -> DataFrame:
+    """From each token's ``tally`` per label: its Laplace-smoothed log probabilities, and the log priors."""
+    is_bias = f"token = '{BIAS_TOKEN}'"
+    known = counts.where(f"{is_bias} OR aggregate({tally}, 0L, (total, n) -> total + n) >= {_LEAST_OCCURRENCES}")
+    sums = ", ".join(f"sum({tally}[{number}] + 1)" for number in range(len(labels)))
+    totals = known.where(f"NOT {is_bias}").selectExpr(f"array({sums})").scalar()
+    return (
+        known.withColumns({"labels": F.lit(list(labels)), "totals": totals})
+        .selectExpr("*", f"posexplode({tally}) AS (number, seen)")
+        .selectExpr("labels[number] AS label", "token", f"ln((seen + 1) / if({is_bias}, 1, totals[number])) AS weight")
     )
 
 

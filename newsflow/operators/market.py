@@ -138,20 +138,27 @@ def changes_by_window(
     )
 
 
-def with_day_figures(dated: DataFrame, sessions: DataFrame, window: MarketWindow, *figures: str) -> DataFrame:
-    """Add the chosen :func:`day_figures` to every row, however many share a day; null where there are none."""
-    columns = dated.columns
-    keys = ["ticker", "news_date", *({"horizon_days"} & set(columns))]
-    days = dated.where("news_date IS NOT NULL").selectExpr(*keys).distinct()
-    lookup = day_figures(days, sessions, window, "inner").selectExpr(*keys, *figures)
-    return dated.join(splittable(lookup), keys, "left").selectExpr(*(f"`{name}`" for name in columns), *figures)
+def day_lookup(rows: DataFrame, sessions: DataFrame, window: MarketWindow, *more_figures: str) -> DataFrame:
+    """``market_change`` and ``sign``, and any other :func:`day_figures`, for each day that ``rows`` fall on.
+
+    A row's day is its ``news_date`` if it has one, and else the UTC date of its ``time``.
+    """
+    keys = _day_keys(rows)
+    days = _dated(rows).where("news_date IS NOT NULL").selectExpr(*keys).distinct()
+    figures = day_figures(days, sessions, window, "inner").selectExpr(*keys, *more_figures, "market_change")
+    return figures.withColumn("sign", market_sign())
+
+
+def look_up(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add the figures of a :func:`day_lookup` to every row; null where it has none."""
+    keys = _day_keys(rows)
+    columns = [*rows.columns, *lookup.drop(*keys).columns]
+    return _dated(rows).join(lookup, keys, "left").selectExpr(*(f"`{name}`" for name in columns))
 
 
-def with_market_change(articles: DataFrame, sessions: DataFrame, window: MarketWindow) -> DataFrame:
-    """Add ``market_change`` and ``sign``, for ``news_date`` if there is one, else for the UTC date of ``time``."""
-    if "news_date" not in articles.columns:
-        return with_market_change(with_news_date(articles), sessions, window).drop("news_date")
-    return with_day_figures(articles, sessions, window, "market_change").withColumn("sign", market_sign())
+def with_market_change(rows: DataFrame, sessions: DataFrame, window: MarketWindow, *more_figures: str) -> DataFrame:
+    """:func:`day_lookup` and :func:`look_up` in one step."""
+    return look_up(rows, splittable(day_lookup(rows, sessions, window, *more_figures)))
 
 
 def lookback_trend(days: DataFrame, sessions: DataFrame, window: MarketWindow) -> DataFrame:
@@ -217,6 +224,14 @@ def touched_by(dated: DataFrame, changed_sessions: DataFrame, window: MarketWind
     )
 
 
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows if "news_date" in rows.columns else with_news_date(rows)
+
+
+def _day_keys(rows: DataFrame) -> list[str]:
+    return ["ticker", "news_date", "horizon_days"] if "horizon_days" in rows.columns else ["ticker", "news_date"]
+
+
 def _priced(sessions: DataFrame, benchmark: str) -> DataFrame:
     return with_benchmark_close(number_sessions(sessions), benchmark, "left")
 

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.functions.text import TEXT_FIELDS
+from newsflow.functions.text import TEXT_FIELDS, side_by_side
 from newsflow.models import Encoder
 from newsflow.models.token_tables import TokenClassifier
 from newsflow.operators import cleaning, inference
@@ -23,7 +23,7 @@ from newsflow.runtime import distinct_values, lookup_side, materialize, output_f
 from newsflow.sources.keyed_table import KeyedTable
 from newsflow.sources.tables import read_articles, read_table
 
-_FITTED = {"pc": "pc", "umap": "umap", "cluster_pc": "cluster_labels_pc", "cluster_umap": "cluster_labels_umap"}
+_FITTED = {"pc": "pc", "umap": "umap", "cluster_labels_pc": "cluster_pc", "cluster_labels_umap": "cluster_umap"}
 
 
 def run_settings_audit(spark: SparkSession, data_dir: str, *, max_components: int = 384) -> DataFrame:
@@ -92,7 +92,7 @@ def enrich_configured_runs(
     )
     results = kept.join(sentiments, ["news_id", "model_name"]).join(coordinates, ["run_id", "news_id"])
     processed = publish("processed", results.join(needed_texts.drop("models"), "news_id"))
-    fitted = (f"{name}_{field}" for field in TEXT_FIELDS for name in _FITTED.values())
+    fitted = (f"{name}_{field}" for field in TEXT_FIELDS for name in _FITTED)
     return processed.select("run_id", "news_id", "market_change", "label_title", "label_body", *fitted)
 
 
@@ -133,10 +133,4 @@ def _coordinates_per_run(embeddings: DataFrame, runs: DataFrame, seed: int) -> D
         Reduction(n_components="nb_comp", n_clusters="nb_clust", seed=seed),
         least_distinct="greatest(nb_comp, nb_clust) + 1L",
     )
-    return reduced.groupBy("run_id", "news_id").agg(
-        *(
-            F.expr(f"first({source}) FILTER (WHERE field = '{field}') AS {name}_{field}")
-            for field in TEXT_FIELDS
-            for source, name in _FITTED.items()
-        )
-    )
+    return reduced.groupBy("run_id", "news_id").agg(*side_by_side(**_FITTED))

@@ -12,10 +12,10 @@ from newsflow.functions.text import Names
 from newsflow.functions.times import exchange_date, utc_date
 from newsflow.operators import market
 from newsflow.operators.cleaning import LengthCap, missing_values
-from newsflow.operators.labelling import label_articles
+from newsflow.operators.labelling import Labelled, label_articles
 from newsflow.operators.market import MarketWindow
 from newsflow.plans.inputs import read_dated, read_sessions
-from newsflow.runtime import materialize, output_folder, run_together
+from newsflow.runtime import lookup_side, output_folder, run_together
 from newsflow.sources.csv import write_csv
 from newsflow.sources.tables import read_articles, replace_partitions, save_table
 
@@ -34,7 +34,7 @@ def label_news(
     Writes ``labelled``, which includes the text, and the CSV logs ``null_log`` and ``long_text_log``.
     """
     out_dir = output_folder(spark, out_dir)
-    articles = label_articles(read_articles(spark, data_dir, tickers), read_sessions(spark, data_dir), window, cap)
+    articles = _labelled(spark, data_dir, tickers, window, cap)
     labelled, *_ = run_together(
         spark,
         lambda: save_table(articles.kept, f"{out_dir}/labelled"),
@@ -60,8 +60,7 @@ def long_text_log(
     cap: LengthCap = LengthCap(),
 ) -> DataFrame:
     """The complete articles dropped for their length, with the labels they would have had. Also written as CSV."""
-    articles = label_articles(read_articles(spark, data_dir), read_sessions(spark, data_dir), window, cap)
-    log = materialize(articles.too_long)
+    log = _labelled(spark, data_dir, None, window, cap).too_long
     write_csv(log, f"{output_folder(spark, out_dir)}/long_text_log")
     return log
 
@@ -70,8 +69,8 @@ def article_market_change(spark: SparkSession, data_dir: str, *, window: MarketW
     """Every article's market change, with the numbers of sessions behind and ahead that it rests on."""
     dated = market.with_news_date(read_articles(spark, data_dir)).select("news_id", "ticker", "news_date")
     counts = ["n_lookback", "n_forward"]
-    figures = market.with_day_figures(dated, read_sessions(spark, data_dir), window, *counts, "market_change")
-    return figures.fillna(0, counts)
+    figures = market.with_market_change(dated, read_sessions(spark, data_dir), window, *counts)
+    return figures.fillna(0, counts).drop("sign")
 
 
 def trend_slopes(spark: SparkSession, data_dir: str, *, window: MarketWindow = MarketWindow()) -> DataFrame:
@@ -183,5 +182,12 @@ def window_sweep(
     return changes.selectExpr(f"array({summaries}) AS summaries").selectExpr("inline(summaries)")
 
 
+def _labelled(spark: SparkSession, data_dir: str, tickers: Names, window: MarketWindow, cap: LengthCap) -> Labelled:
+    """For jobs that write text: the figures are computed once, and if they are few the text is not shuffled."""
+    articles = read_articles(spark, data_dir, tickers)
+    changes = lookup_side(market.day_lookup(articles, read_sessions(spark, data_dir), window))
+    return label_articles(articles, changes, cap)
+
+
 def _news_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.news_days(read_dated(spark, data_dir))

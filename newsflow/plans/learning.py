@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 from newsflow.models.token_tables import TokenClassifier
 from newsflow.operators import learning, ranking, sentiment
 from newsflow.operators.cleaning import LengthCap
-from newsflow.operators.labelling import label_articles
 from newsflow.operators.market import MarketWindow, with_news_date
 from newsflow.plans.inputs import (
     DEFAULT_SAVED_MODEL,
     read_dated,
+    read_labelled,
     read_labelled_vectors,
     read_saved_predictions,
-    read_sessions,
 )
 from newsflow.runtime import distinct_values, materialize, output_folder, spread
 from newsflow.sources.tables import read_table, save_table
@@ -40,8 +39,7 @@ def learn_sign_from_text(
 ) -> DataFrame:
     """Learn the market sign from title and body, and give later articles ``p_fall``. The metric is the AUC."""
     out_dir = output_folder(spark, out_dir)
-    articles = spread(read_dated(spark, data_dir), "news_id")
-    labelled = label_articles(articles, read_sessions(spark, data_dir), window, cap).kept
+    labelled = with_news_date(read_labelled(spark, data_dir, window, cap))
     texts = materialize(labelled.selectExpr("news_id", "news_date", "sign", "concat_ws(' ', title, body) AS text"))
     earlier, later = _split(texts, score_from, window.horizon_days)
     examples = earlier.where("sign IS NOT NULL").selectExpr("news_id", "string(sign) AS label", "text")

@@ -11,12 +11,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a glob ``pattern``."""
-    system, location = _locate(spark, pattern)
-    return bool(system.globStatus(location))
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of ``folder``; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -35,6 +29,16 @@ def describe_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int
     return sorted(found)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create a small file. Fails if ``path`` is taken."""
     system, location = _locate(spark, path)

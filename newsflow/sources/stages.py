@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from newsflow.sources import files
+from newsflow.sources.csv import read_csv, write_csv
+from newsflow.sources.tables import save_table
 
 _log = logging.getLogger(__name__)
 
-_MARKER = "_FINISHED_"
+_MARKER = "_FINISHED"
 
 
 class Stages:
     """One sub-folder per stage. A stage is finished once its folder holds a marker, which is written last.
 
-    The marker's name is a digest of everything that the stage depends on. So a stage is redone if it was cut
-    short, or if any of its inputs or settings differ, and in no other case.
+    The marker holds the stage's schema and a digest of the ``repr`` of everything that it depends on. So a
+    stage is redone if it was cut short, or if any of its inputs or settings differ, and in no other case.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stop_during: str | None = None) -> None:
@@ -28,24 +33,43 @@ class Stages:
         self._folder = folder
         self._stop_during = stop_during
 
-    def run(self, name: str, depends_on: object, write: Callable[[str], object]) -> None:
-        """Call ``write(path)``, which must replace the whole folder, unless the stage is already finished.
+    def table(
+        self, name: str, depends_on: object, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Save ``build()`` as Parquet unless the stage is up to date, and return the stored table."""
+        self._run(name, depends_on, build, partial(save_table, partition_by=partition_by))
+        return self._spark.read.schema(self._schema(name)).parquet(f"{self._folder}/{name}")
 
-        ``depends_on`` is compared by its ``repr``.
-        """
-        marker = f"{self._folder}/{name}/{_MARKER}{hashlib.sha256(repr(depends_on).encode()).hexdigest()}"
-        if files.exists(self._spark, marker):
+    def csv(self, name: str, depends_on: object, build: Callable[[], DataFrame]) -> None:
+        """Save ``build()`` as CSV unless the stage is up to date."""
+        self._run(name, depends_on, build, write_csv)
+
+    def read_csv(self, name: str, missing_in: Sequence[str] = ()) -> DataFrame:
+        """Read a finished CSV stage. Raises ``FileNotFoundError`` rather than expose half-written files."""
+        return read_csv(self._spark, f"{self._folder}/{name}", self._schema(name), missing_in)
+
+    def _run(self, name: str, depends_on: object, build: Callable[[], DataFrame], write: Callable) -> None:
+        digest = hashlib.sha256(repr(depends_on).encode()).hexdigest()
+        if self._marker(name).get("digest") == digest:
             _log.info("Stage %s is up to date.", name)
             return
         _log.info("Running stage %s.", name)
-        write(f"{self._folder}/{name}")
+        rows = build()
+        write(rows, f"{self._folder}/{name}")
         if name == self._stop_during:
             raise InterruptedError(f"Stopped during stage {name}, as requested.")
-        files.write_bytes(self._spark, marker)
-
-    def path(self, name: str) -> str:
-        """The folder of a finished stage. Raises ``FileNotFoundError`` rather than expose half-written files."""
-        folder = f"{self._folder}/{name}"
-        if not files.any_match(self._spark, f"{folder}/{_MARKER}*"):
-            raise FileNotFoundError(f"The stage in {folder} has not been finished.")
-        return folder
+        marker = json.dumps({"digest": digest, "schema": rows.schema.jsonValue()})
+        files.write_bytes(self._spark, f"{self._folder}/{name}/{_MARKER}", marker.encode())
+
+    def _schema(self, name: str) -> StructType:
+        if not (marker := self._marker(name)):
+            raise FileNotFoundError(f"The stage in {self._folder}/{name} has not been finished.")
+        return StructType.fromJson(marker["schema"])
+
+    def _marker(self, name: str) -> dict:
+        """The marker's content; nothing if it is absent or was itself cut short."""
+        path = f"{self._folder}/{name}/{_MARKER}"
+        try:
+            return json.loads(files.read_bytes(self._spark, path)) if files.exists(self._spark, path) else {}
+        except json.JSONDecodeError:
+            return {}

@@ -71,7 +71,7 @@ def test_a_rerun_with_other_settings_replaces_the_output_and_can_be_reported_on(
     assert set(rows["label_body"]) == {"Up", "down"}
     assert set(rows["cluster_labels_umap_body"]) == {0, 1} and "pc2_title" in rows
 
-    report = plans.report_on_enrichment(spark, out_dir, f"{out_dir}/reports", fit=fit)
+    report = plans.report_on_enrichment(spark, out_dir, f"{out_dir}/reports")
     bodies = rows_of(report.where("field = 'body' AND method = 'UMAP'"), "news_id", "y", "cluster")
     assert bodies == sorted(zip(rows["news_id"], rows["umap1_body"], rows["cluster_labels_umap_body"]))
     sizes = {"histograms": 92, "timeline": len(rows), "labelling_report": 2 * len(rows)}
@@ -120,7 +120,7 @@ def test_changed_input_redoes_just_the_stages_that_depend_on_it(spark, tiny_dir,
 
     before, dearer = file_times(out_dir), sessions.withColumn("close", F.expr("close + 1"))
     job.run(articles.repartition(3), dearer, Stages(spark, out_dir))
-    assert rewritten_stages(out_dir, before) == {"labelled", "long_text_log", "processed"}
+    assert rewritten_stages(out_dir, before) == {"market_changes", "labelled", "long_text_log", "processed"}
 
     before = file_times(out_dir)
     job.run(articles.withColumn("body", F.expr("body || '.'")), dearer, Stages(spark, out_dir))
