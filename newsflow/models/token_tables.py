@@ -57,9 +57,9 @@ class TokenClassifier:
 
         # A zero bias for every label makes sure that each one takes part in every softmax.
         biases = self._weights.select("label").distinct().select("label", F.lit(BIAS_TOKEN), F.lit(0.0))
-        ranked = ranked_labels(_distinct_texts(rows, text), ["digest"], self._weights.union(biases))
+        ranked = ranked_labels(_distinct_texts(rows, text), ["_digest"], self._weights.union(biases))
         score = "1 / aggregate(labels, 0D, (total, other) -> total + exp(labels[0].cost - other.cost))"
-        results = ranked.selectExpr("digest", f"struct(labels[0].label AS label, {score} AS score) AS `{output}`")
+        results = ranked.selectExpr("_digest", f"struct(labels[0].label AS label, {score} AS score) AS `{output}`")
         return _join_by_text(rows, text, results)
 
     def fingerprint(self) -> str:
@@ -77,7 +77,11 @@ class TokenEncoder:
         self._vocabulary = vocabulary.select("token", "vector")
         self._max_tokens = max_tokens
         self._batch_encoder = None
-        table = collect_if_small(self._vocabulary)
+        fallback = self._vocabulary.where(F.col("token") == UNKNOWN_TOKEN).first()
+        if fallback is None:
+            raise ValueError(f"The encoder's vocabulary lacks the token {UNKNOWN_TOKEN}.")
+        self._unknown = np.array(fallback["vector"], np.float32)
+        table = collect_if_small(self._vocabulary, row_weight=1 + len(self._unknown) // 100)
         if table is not None:
             ship_package(vocabulary.sparkSession)
             shared = vocabulary.sparkSession.sparkContext.broadcast(_Vocabulary.from_table(table))
@@ -89,19 +93,17 @@ class TokenEncoder:
             encoded = rows.withColumn("encoding", self._batch_encoder(text))
             return encoded.selectExpr("* EXCEPT (encoding)", "encoding.*")
 
-        fallback = self._vocabulary.where(F.col("token") == UNKNOWN_TOKEN).limit(1)
-        unknown = _Vocabulary.from_table(fallback.toArrow()).vectors[0]
-        vector = F.when(F.isnotnull("token"), F.coalesce("vector", F.lit(unknown.astype(np.float32))))
+        vector = F.when(F.isnotnull("token"), F.coalesce("vector", F.lit(self._unknown)))
         results = (
             _distinct_texts(rows, text)
-            .select("digest", F.explode_outer(F.slice(tokens("text"), 1, self._max_tokens)).alias("token"))
+            .select("_digest", F.explode_outer(F.slice(tokens("text"), 1, self._max_tokens)).alias("token"))
             .join(self._vocabulary, "token", "left")
-            .groupBy("digest")
+            .groupBy("_digest")
             .agg(F.sort_array(F.collect_list(vector)).alias("vectors"))
-            .withColumn("mean", mean_pool("vectors", "array_repeat(1, size(vectors))", len(unknown)))
+            .withColumn("mean", mean_pool("vectors", "array_repeat(1, size(vectors))", len(self._unknown)))
             .withColumn("length", norm("mean"))
             .select(
-                "digest",
+                "_digest",
                 F.size("vectors").alias("n_tokens"),
                 unit_vector("mean", "length").cast("array<float>").alias("embedding"),
             )
@@ -158,8 +160,6 @@ class _Vocabulary(NamedTuple):
     def from_table(cls, table: pa.Table) -> _Vocabulary:
         table = table.sort_by("token")
         unknown = pc.index(table["token"], UNKNOWN_TOKEN).as_py()
-        if unknown < 0:
-            raise ValueError(f"The encoder's vocabulary lacks the token {UNKNOWN_TOKEN}.")
         return cls(table["token"].combine_chunks(), to_matrix(table["vector"]).astype(np.float64), unknown)
 
     def encode(self, texts: pa.Array, max_tokens: int) -> pa.Array:
@@ -198,8 +198,9 @@ def _count(rows: np.ndarray, ids: np.ndarray, vocabulary_size: int) -> tuple[np.
 
 def _distinct_texts(rows: DataFrame, text: str) -> DataFrame:
     texts = rows.select(F.col(text).alias("text")).where("text IS NOT NULL").distinct()
-    return texts.withColumn("digest", F.sha2("text", 256))
+    return texts.withColumn("_digest", F.sha2("text", 256))
 
 
 def _join_by_text(rows: DataFrame, text: str, results: DataFrame) -> DataFrame:
-    return rows.withColumn("digest", F.sha2(text, 256)).join(splittable(results), "digest", "left").drop("digest")
+    marked = rows.withColumn("_digest", F.sha2(text, 256))
+    return marked.join(splittable(results, ["_digest"]), "_digest", "left").drop("_digest")

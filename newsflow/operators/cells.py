@@ -25,16 +25,54 @@ from newsflow.session import block_rows
 _MAX_BRANCHES = 256
 _SAMPLE_PER_PIVOT = 32
 _PIVOT_ITERATIONS = 8
-_ROUNDING_ALLOWANCE = 1e-9
 
 
 class _Level(NamedTuple):
+    """One step of splitting: the ``members`` before it, the ``parents`` that it splits, and their ``pivots``."""
+
+    members: DataFrame
     parents: Groups
     pivots: DataFrame
 
     def apply(self, rows: DataFrame, kernel: Callable, added: str = "") -> DataFrame:
         groups = self.parents if self.parents.few else Groups.of(rows, self.parents.keys, "id")
-        return materialize(groups.map(rows, self.pivots, kernel, output_schema(rows, rows.columns, added)))
+
+        def in_order(block: pa.Table, pivots: pa.Table | None) -> Columns:
+            return kernel(block, pivots and pivots.sort_by("child"))
+
+        return materialize(groups.map(rows, self.pivots, in_order, output_schema(rows, rows.columns, added)))
+
+    def with_leads(self) -> _Level:
+        """Add ``leads`` to the pivots, in one pass over the members."""
+        split = self.parents.attach(self.members, self.parents.sizes, "semi")
+        found = self.parents.aggregate(split, _Leads.of, "child array<bigint>, leads array<array<double>>", self.pivots)
+        per_child = found.selectExpr(*self.parents.keys, "inline(arrays_zip(child, leads))")
+        return self._replace(pivots=materialize(self.pivots.join(per_child, [*self.parents.keys, "child"])))
+
+
+class _Leads(NamedTuple):
+    """For each child and each pivot: the least by which a member's squared distance to its own is smaller."""
+
+    children: np.ndarray
+    least: np.ndarray
+
+    @classmethod
+    def of(cls, block: pa.Table, pivots: pa.Table) -> _Leads:
+        pivots = pivots.sort_by("child")
+        squares = _to_pivots(block, pivots)
+        # A vector that is as near to two pivots may have gone to either, so it counts for both.
+        belongs = squares <= squares.min(axis=1, keepdims=True) + _rounding_allowance(squares, pivots)
+        least = [
+            (squares[members] - squares[members, child, None]).min(axis=0, initial=np.inf)
+            for child, members in enumerate(belongs.T)
+        ]
+        return cls(pivots["child"].to_numpy(), np.array(least))
+
+    def merge(self, other: _Leads) -> _Leads:
+        return _Leads(self.children, np.minimum(self.least, other.least))
+
+    def result(self) -> Columns:
+        return {"child": self.children, "leads": self.least.tolist()}
 
 
 @dataclass(frozen=True)
@@ -75,7 +113,7 @@ class CellIndex:
             if cells.largest <= split_above:
                 break
             parents = cells.larger_than(split_above)
-            levels.append(_Level(parents, _choose_pivots(members, parents, target_rows, branches)))
+            levels.append(_Level(members, parents, _choose_pivots(members, parents, target_rows, branches)))
             members = levels[-1].apply(members, descend)
             cells = Groups.of(members, keys, "id")
         return cls(members, cells, levels)
@@ -100,19 +138,19 @@ class CellIndex:
     def reachable_cells(self, queries: DataFrame) -> DataFrame:
         """Repeat each query for every cell that could hold a vector within its ``reach``.
 
-        A cell's vectors are nearer to its pivot than to the query's own, so they all lie beyond the plane
-        halfway between the two. If that plane is out of reach, the cell is too.
+        Seen along the line from the query's own pivot to another cell's, there is a gap between the query and
+        the first vector of that cell. No vector of the cell is nearer than that gap.
         """
 
         def choose(block: pa.Table, pivots: pa.Table) -> np.ndarray:
             squares, points = _to_pivots(block, pivots), to_matrix(pivots["pivot"])
-            allowance = _ROUNDING_ALLOWANCE * (squared_lengths(points).max() + squares.max())
-            spacing = np.sqrt(squared_distances(points, points) + allowance)[squares.argmin(axis=1)]
-            beyond = squares - squares.min(axis=1, keepdims=True) - allowance
-            to_plane = np.divide(beyond, 2 * spacing, out=np.zeros_like(beyond), where=beyond > 0)
-            return to_plane <= block["reach"].to_numpy()[:, None]
+            own, allowance = squares.argmin(axis=1), _rounding_allowance(squares, pivots)
+            ahead = to_matrix(pivots["leads"]).T[own] + squares - squares.min(axis=1, keepdims=True) - allowance
+            spacing = np.sqrt(squared_distances(points, points) + allowance)[own]
+            gaps = np.divide(ahead, 2 * spacing, out=np.zeros_like(ahead), where=ahead > 0)
+            return gaps <= block["reach"].to_numpy()[:, None]
 
-        return self._visits(queries, choose)
+        return replace(self, levels=[level.with_leads() for level in self.levels])._visits(queries, choose)
 
     def _visits(self, queries: DataFrame, choose: Callable) -> DataFrame:
         """Walk down the levels. ``choose`` gives each query's detour to each pivot, or 0 to leave it out."""
@@ -159,3 +197,8 @@ def _choose_pivots(members: DataFrame, parents: Groups, target_rows: int, branch
 
 def _to_pivots(block: pa.Table, pivots: pa.Table) -> np.ndarray:
     return squared_distances(to_matrix(block["embedding"]).astype(np.float64), to_matrix(pivots["pivot"]))
+
+
+def _rounding_allowance(squares: np.ndarray, pivots: pa.Table) -> float:
+    """Far more than the rounding error of any of the ``squares`` that :func:`_to_pivots` returned."""
+    return 1e-9 * (squared_lengths(to_matrix(pivots["pivot"])).max() + squares.max())

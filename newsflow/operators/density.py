@@ -137,6 +137,7 @@ def _sum_kernels(batches: Iterator[pd.DataFrame], grid: int) -> Iterator[pd.Data
                 if near.start < near.stop:
                     along = (np.arange(grid) * v_step - shear * line - v[near, None]).astype(np.float32)
                     weights = mass[near] * np.exp(-((u[near] - line) ** 2) / 2)
-                    lines[x_index] = weights.astype(np.float32) @ np.exp(np.maximum(along * along / -2, _LEAST_EXPONENT))
+                    shapes = np.exp(np.maximum(along * along / -2, _LEAST_EXPONENT))
+                    lines[x_index] = weights.astype(np.float32) @ shapes
             if lines:
                 yield pd.DataFrame({"kernel": kernel, "x_index": list(lines), "heights": list(lines.values())})

@@ -105,12 +105,14 @@ class Groups:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                blocks = _split_by_key(pa.table(batch), keys)
-                work = [(block, shared.value[key]) for key, block in blocks.items() if key in shared.value]
-                if rest := [block for key, block in blocks.items() if key not in shared.value]:
-                    work.append((pa.concat_tables(rest).combine_chunks(), None))
-                for block, model in work:
-                    yield from _as_table(kernel(block, model), layout).to_batches()
+                rest = pa.table(batch)
+                for key, model in shared.value.items():
+                    belongs = reduce(pc.and_, (pc.equal(rest[name], value) for name, value in zip(keys, key)))
+                    if pc.any(belongs).as_py():
+                        yield from _as_table(kernel(rest.filter(belongs), model), layout).to_batches()
+                        rest = rest.filter(pc.invert(belongs))
+                if len(rest):
+                    yield from _as_table(kernel(rest, None), layout).to_batches()
 
         return rows.mapInArrow(run, schema)
 

@@ -54,7 +54,7 @@ def fit_kmeans(points: DataFrame, groups: Groups, column: str, n_clusters: int |
         if moving.isEmpty():
             break
         members = groups.attach(points, moving.select(*groups.keys), "semi")
-        fitted = materialize(fitted.where("settled").union(improve(members, moving)).hint("rebalance"))
+        fitted = materialize(fitted.where("settled").union(improve(members, moving)).repartition(*groups.keys))
     return fitted.drop("settled")
 
 

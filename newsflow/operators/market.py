@@ -146,7 +146,7 @@ def day_lookup(rows: DataFrame, sessions: DataFrame, window: MarketWindow, *more
     keys = _day_keys(rows)
     days = _dated(rows).where("news_date IS NOT NULL").selectExpr(*keys).distinct()
     figures = day_figures(days, sessions, window, "inner").selectExpr(*keys, *more_figures, "market_change")
-    return figures.withColumn("sign", market_sign())
+    return splittable(figures.withColumn("sign", market_sign()), keys)
 
 
 def look_up(rows: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -158,7 +158,7 @@ def look_up(rows: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def with_market_change(rows: DataFrame, sessions: DataFrame, window: MarketWindow, *more_figures: str) -> DataFrame:
     """:func:`day_lookup` and :func:`look_up` in one step."""
-    return look_up(rows, splittable(day_lookup(rows, sessions, window, *more_figures)))
+    return look_up(rows, day_lookup(rows, sessions, window, *more_figures))
 
 
 def lookback_trend(days: DataFrame, sessions: DataFrame, window: MarketWindow) -> DataFrame:
@@ -207,18 +207,20 @@ def weighted_changes(days: DataFrame, sessions: DataFrame, window: MarketWindow)
 
 
 def touched_by(dated: DataFrame, changed_sessions: DataFrame, window: MarketWindow) -> DataFrame:
-    """Add ``touched``: whether any of ``changed_sessions`` (``ticker``, ``date``) enters the row's figure."""
+    """Add ``touched``: whether the row's figure uses one of the distinct tickers and dates in ``changed_sessions``."""
     earliest = f"date_sub(date, {window.horizon_days - 1})"
-    own_days = changed_sessions.selectExpr(
-        "ticker",
-        f"explode(sequence({earliest}, date_add(date, {window.lookback_days}))) AS news_date",
-        "true AS by_own_price",
+    # Each change adds only the days that the one before it has not reached, so no day is listed twice.
+    reached = f"date_add(lag(date) OVER (PARTITION BY ticker ORDER BY date), {window.lookback_days})"
+    own_days = (
+        changed_sessions.selectExpr("*", f"greatest({earliest}, date_add({reached}, 1)) AS first_day")
+        .selectExpr("ticker", f"explode(sequence(first_day, date_add(date, {window.lookback_days}))) AS news_date")
+        .selectExpr("*", "true AS by_own_price")
     )
     benchmark_days = sessions_of(changed_sessions, window.benchmark).selectExpr(
         f"explode(sequence({earliest}, date)) AS news_date", "true AS by_benchmark"
     )
     return (
-        dated.join(splittable(own_days.distinct()), ["ticker", "news_date"], "left")
+        dated.join(own_days, ["ticker", "news_date"], "left")
         .join(F.broadcast(benchmark_days.distinct()), "news_date", "left")
         .selectExpr("* EXCEPT (by_own_price, by_benchmark)", "coalesce(by_own_price, by_benchmark, false) AS touched")
     )

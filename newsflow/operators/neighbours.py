@@ -27,6 +27,8 @@ from newsflow.operators.groups import Columns, Groups, by_size, columns_of, map_
 from newsflow.runtime import materialize
 from newsflow.session import block_rows
 
+DEFAULT_RECALL = 0.96
+
 # About this many queries per group take part in the trial; beyond the most probes, the search is exact.
 _TRIAL_QUERIES = 256
 _MOST_PROBES = 512

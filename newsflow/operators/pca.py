@@ -131,5 +131,5 @@ def _leading_axes(symmetric: np.ndarray, count: int) -> tuple[np.ndarray, np.nda
 
 
 def _scores(centred: np.ndarray, components: np.ndarray) -> np.ndarray:
-    # Unlike a BLAS product, einsum rounds every row the same way, so equal vectors get equal scores.
+    # Unlike a BLAS product, einsum sums every row in the same order, so equal vectors get equal scores.
     return np.einsum("ij,kj->ik", centred, components)

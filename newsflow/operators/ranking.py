@@ -90,7 +90,7 @@ def rank_correlation(rows: DataFrame, left: str, right: str, row_id: str = "news
     placed = numbered(values, ["side"], ["value", row_id])
     mid_ranks = placed.groupBy("side", "value").agg(F.expr("(min(position) + max(position)) / 2 AS mid_rank"))
     pairs = (
-        placed.join(splittable(mid_ranks), ["side", "value"])
+        placed.join(splittable(mid_ranks, ["side", "value"]), ["side", "value"])
         .groupBy(row_id)
         .agg(F.expr("min_by(mid_rank, side) AS x"), F.expr("max_by(mid_rank, side) AS y"))
     )

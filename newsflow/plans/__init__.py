@@ -6,8 +6,10 @@ Jobs that write also take ``out_dir``. Without one they write to a new folder un
 from newsflow.plans.clustering import (
     cluster_agreement,
     cluster_count_sweep,
+    cluster_exemplars,
     cluster_keywords,
     cluster_market_profile,
+    cluster_timeline,
     export_chosen_clusters,
     kmeans_full_embeddings,
     kmeans_per_ticker,
@@ -15,7 +17,7 @@ from newsflow.plans.clustering import (
 )
 from newsflow.plans.configured_runs import enrich_configured_runs, run_settings_audit
 from newsflow.plans.embeddings import embed_news, embed_with_checkpoint, embedding_matrix_round_trip, pool_token_states
-from newsflow.plans.enrichment import enrich_news, report_on_enrichment, resume_enrichment
+from newsflow.plans.enrichment import enrich_and_report, enrich_news, report_on_enrichment, resume_enrichment
 from newsflow.plans.ingestion import (
     dataset_catalog,
     ingest_document_folders,
@@ -51,6 +53,7 @@ from newsflow.plans.projections import (
     pca_explained_variance,
     pca_per_ticker,
     pca_projection,
+    projection_fidelity,
     umap_per_ticker,
     umap_place_new_articles,
 )
@@ -105,8 +108,10 @@ __all__ = [
     "classify_with_checkpoint",
     "cluster_agreement",
     "cluster_count_sweep",
+    "cluster_exemplars",
     "cluster_keywords",
     "cluster_market_profile",
+    "cluster_timeline",
     "clustering_report",
     "confidence_calibration",
     "daily_sentiment_index",
@@ -117,6 +122,7 @@ __all__ = [
     "embed_news",
     "embed_with_checkpoint",
     "embedding_matrix_round_trip",
+    "enrich_and_report",
     "enrich_configured_runs",
     "enrich_news",
     "export_chosen_clusters",
@@ -150,6 +156,7 @@ __all__ = [
     "pool_token_states",
     "price_gap_audit",
     "projection_change_grid",
+    "projection_fidelity",
     "ramp_weighted_change",
     "reclassify_changed_news",
     "reduce_and_cluster",

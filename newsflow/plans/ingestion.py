@@ -44,14 +44,15 @@ def ingest_news_documents(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def ingest_document_folders(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tickers: Names = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tickers: Names = None, whole_files: bool = False
 ) -> DataFrame:
-    """Turn an export of the document store, ``{data_dir}/{ticker}/raw_data/{id}.json``, into the table ``news``.
+    """Turn the JSON documents in ``{data_dir}/{ticker}/raw_data`` into the table ``news``, with new ids.
 
-    ``out_dir`` can then serve as the other jobs' ``data_dir``. Malformed documents go to ``quarantine``.
+    A document is a line, or with ``whole_files`` a file. Malformed ones go to ``quarantine``. ``out_dir`` can
+    then serve as the other jobs' ``data_dir``.
     """
     out_dir = output_folder(spark, out_dir)
-    documents = read_collections(spark, data_dir, tickers)
+    documents = read_collections(spark, data_dir, tickers, whole_files)
     return _parse_and_save(documents, f"{out_dir}/news.parquet", f"{out_dir}/quarantine")[0]
 
 

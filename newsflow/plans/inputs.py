@@ -13,7 +13,7 @@ from newsflow.operators.cleaning import LengthCap
 from newsflow.operators.labelling import label_articles
 from newsflow.operators.market import MarketWindow, day_lookup, with_news_date
 from newsflow.operators.prices import trading_sessions
-from newsflow.runtime import lookup_side, splittable
+from newsflow.runtime import lookup_side
 from newsflow.sources.tables import read_articles, read_table
 
 DEFAULT_MODEL = "local/fin-base"
@@ -36,7 +36,7 @@ def read_dated(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_labelled(spark: SparkSession, data_dir: str, window: MarketWindow, cap: LengthCap) -> DataFrame:
     """The usable articles with their market change, sign and lengths."""
     articles = read_articles(spark, data_dir)
-    return label_articles(articles, splittable(day_lookup(articles, read_sessions(spark, data_dir), window)), cap).kept
+    return label_articles(articles, day_lookup(articles, read_sessions(spark, data_dir), window), cap).kept
 
 
 def read_vectors(spark: SparkSession, data_dir: str, field: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that learn from earlier articles and are judged on later ones.
+"""Jobs that learn from earlier articles and are assessed on later ones.
 
 Each saves its ``model``, scores with the saved copy, and writes its ``predictions`` and one row of
 ``metrics``. Dates are UTC. Where the target is a market figure, training stops one horizon before

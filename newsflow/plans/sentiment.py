@@ -1,4 +1,4 @@
-"""Jobs that classify articles, and that judge the predictions of several models."""
+"""Jobs that classify articles, and that assess the predictions of several models."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 from pathlib import Path
@@ -52,9 +52,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def collect_if_small(frame: DataFrame) -> pa.Table | None:
-    """All rows of ``frame`` if they are few enough to broadcast, else ``None``."""
-    limit = broadcast_rows(frame.sparkSession)
+def collect_if_small(frame: DataFrame, row_weight: int = 1) -> pa.Table | None:
+    """All rows of ``frame`` if they are few enough to broadcast, else ``None``. Wide rows count as several."""
+    limit = broadcast_rows(frame.sparkSession) // row_weight
     table = frame.limit(limit + 1).toArrow()
     return table if table.num_rows <= limit else None
 
@@ -78,13 +78,13 @@ def lookup_side(frame: DataFrame) -> DataFrame:
     return broadcast_if_small(frame, frame.count())
 
 
-def splittable(aggregate: DataFrame) -> DataFrame:
-    """Prepare an aggregate for being joined back to its rows, where one key may hold very many.
+def splittable(aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Prepare an aggregate for being joined back to its rows, where one value of ``keys`` may hold very many.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle, and an aggregate is already
-    partitioned by its key. This makes Spark forget that.
+    Spark splits a skewed join only if it shuffles both sides itself, and an aggregate is already partitioned
+    by its keys. This makes Spark forget that.
     """
-    return aggregate.hint("rebalance")
+    return aggregate.repartition(F.xxhash64(*keys))
 
 
 def content_digest(frame: DataFrame) -> str:

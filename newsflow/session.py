@@ -15,6 +15,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when that costs a later shuffle: one ticker can hold a third of the rows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark clear away its checkpoints once no DataFrame refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs share most of their stages, so their generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operation doubles the time to build a plan.

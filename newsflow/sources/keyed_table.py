@@ -18,9 +18,14 @@ class _Version(NamedTuple):
     kind: str
 
     @property
-    def name(self) -> str:
+    def folder(self) -> str:
         return f"{self.number:010d}-{self.kind}"
 
+    @property
+    def marker(self) -> str:
+        # Markers are filed by the hundred, so finding the latest stays quick for a long-running stream.
+        return f"_commits/{self.number // 100:08d}/{self.folder}"
+
 
 class KeyedTable:
     """A folder of numbered versions, each holding either the ``whole`` table or only some ``changes``.
@@ -33,37 +38,36 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str | None = None):
         """Without a ``schema``, the table must exist already."""
-        self._spark = spark
         self.path = path
+        self._spark = spark
         self._keys = list(keys)
         if schema is None:
             if not self.exists():
                 raise FileNotFoundError(f"There is no table in {path}.")
-            schema = spark.read.parquet(f"{path}/{self._versions()[-1].name}").drop("_removed", "_version").schema
+            schema = spark.read.parquet(f"{path}/{self._current()[0].folder}").drop("_removed", "_version").schema
         self._fields = list(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
         self._columns = [f"`{field.name}`" for field in self._fields]
 
     def exists(self) -> bool:
         """Whether any version has been committed."""
-        return bool(self._versions())
+        return bool(self._current())
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` the version of that number."""
-        versions = [version for version in self._versions() if before is None or version.number < before]
+        versions = self._current(before)
         if not versions:
-            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self._fields)
-            return self._spark.range(1).where("false").selectExpr(*nulls)
-
-        start = max((index for index, version in enumerate(versions) if version.kind == "whole"), default=0)
-        rows = self._scan(versions[start:])
-        if later := versions[start + 1 :]:
-            newest = self._scan(later).groupBy(*self._keys).agg(F.expr("max(_version) AS _newest"))
-            rows = rows.join(splittable(newest), self._keys, "left").where("_newest IS NULL OR _version = _newest")
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields]
+            return self._spark.range(1).where("false").select(nulls)
+        rows = self._scan(versions)
+        if len(versions) > 1:
+            newest = self._scan(versions[:-1]).groupBy(*self._keys).agg(F.expr("max(_version) AS _newest"))
+            rows = rows.join(splittable(newest, self._keys), self._keys, "left")
+            rows = rows.where("_newest IS NULL OR _version = _newest")
         return rows.where("NOT _removed").selectExpr(*self._columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(self._live(rows), "whole", None)
+        self._commit(self._live(rows), _Version(self._next_number(), "whole"))
 
     def merge(self, rows: DataFrame, remove: DataFrame | None = None, version: int | None = None) -> bool:
         """Put ``rows`` in place of all stored rows with the same keys, and delete the other keys in ``remove``.
@@ -75,33 +79,44 @@ class KeyedTable:
         if remove is not None:
             removals = remove.selectExpr(*self._keys, "true AS _removed")
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        return self._commit(changes, "changes", version)
+        return self._commit(changes, _Version(self._next_number() if version is None else version, "changes"))
 
-    def compact(self) -> None:
-        """Fold all changes into one whole version. It takes no new number, so a stream can carry on."""
-        versions = self._versions()
-        if versions and versions[-1].kind != "whole":
-            self._commit(self._live(self.read()), "whole", versions[-1].number)
+    def compact(self, tolerated: int = 0) -> None:
+        """Fold the current versions into one, if more than ``tolerated`` lie on top of the oldest.
+
+        The result takes no new number, so a stream that numbers its versions can carry on.
+        """
+        versions = self._current()
+        if len(versions) > 1 + tolerated:
+            self._commit(self._live(self.read()), _Version(versions[0].number, "whole"))
 
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self._columns, "false AS _removed")
 
-    def _commit(self, rows: DataFrame, kind: str, number: int | None) -> bool:
-        committed = self._versions()
-        if number is None:
-            number = committed[-1].number + 1 if committed else 0
-        version = _Version(number, kind)
-        if version in committed:
+    def _next_number(self) -> int:
+        return max((version.number + 1 for version in self._current()), default=0)
+
+    def _commit(self, rows: DataFrame, version: _Version) -> bool:
+        marker = f"{self.path}/{version.marker}"
+        if files.exists(self._spark, marker):
             return False
-        stamped = rows.selectExpr("*", f"{number}L AS _version")
-        stamped.write.parquet(f"{self.path}/{version.name}", mode="overwrite")
-        files.write_bytes(self._spark, f"{self.path}/_commits/{version.name}")
+        stamped = rows.selectExpr("*", f"{version.number}L AS _version")
+        stamped.write.parquet(f"{self.path}/{version.folder}", mode="overwrite")
+        files.write_bytes(self._spark, marker)
         return True
 
-    def _versions(self) -> list[_Version]:
-        markers = (name.split("-") for name in files.list_names(self._spark, f"{self.path}/_commits"))
-        return [_Version(int(number), kind) for number, kind in markers]
+    def _current(self, before: int | None = None) -> list[_Version]:
+        """The versions that make up the table, from the newest back to the last whole one."""
+        versions = []
+        for hundred in reversed(files.list_names(self._spark, f"{self.path}/_commits")):
+            for name in reversed(files.list_names(self._spark, f"{self.path}/_commits/{hundred}")):
+                number, kind = name.split("-")
+                if before is None or int(number) < before:
+                    versions.append(_Version(int(number), kind))
+                    if kind == "whole":
+                        return versions
+        return versions
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
         schema = StructType(list(self._fields)).add("_removed", "boolean").add("_version", "long")
-        return self._spark.read.schema(schema).parquet(*(f"{self.path}/{version.name}" for version in versions))
+        return self._spark.read.schema(schema).parquet(*(f"{self.path}/{version.folder}" for version in versions))

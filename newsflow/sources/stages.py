@@ -6,7 +6,6 @@ import hashlib
 import json
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -33,11 +32,9 @@ class Stages:
         self._folder = folder
         self._stop_during = stop_during
 
-    def table(
-        self, name: str, depends_on: object, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def table(self, name: str, depends_on: object, build: Callable[[], DataFrame]) -> DataFrame:
         """Save ``build()`` as Parquet unless the stage is up to date, and return the stored table."""
-        self._run(name, depends_on, build, partial(save_table, partition_by=partition_by))
+        self._run(name, depends_on, build, save_table)
         return self._spark.read.schema(self._schema(name)).parquet(f"{self._folder}/{name}")
 
     def csv(self, name: str, depends_on: object, build: Callable[[], DataFrame]) -> None:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsflow.operators.bursts import BURST_SCHEMA, burst_pieces, join_pieces
 from newsflow.runtime import materialize, output_folder
 from newsflow.sources.keyed_table import KeyedTable
-from newsflow.streaming.flows import DEFAULT_BATCHES, Flow, for_each_batch, replay
+from newsflow.streaming.flows import DEFAULT_BATCHES, Flow, maintain, replay
 
 
 def news_bursts(news: DataFrame, out_dir: str, gap_minutes: int = 60, least_articles: int = 2) -> Flow:
@@ -20,12 +21,14 @@ def news_bursts(news: DataFrame, out_dir: str, gap_minutes: int = 60, least_arti
 
     def revise(batch: DataFrame, number: int) -> None:
         pieces = materialize(burst_pieces(batch, gap_minutes))
-        earlier = materialize(table.read(before=number).join(pieces, "ticker", "semi"))
+        limits = pieces.groupBy("ticker").agg(F.expr(f"min(first_time) - INTERVAL {gap_minutes:d} MINUTES AS reach"))
+        stored = table.read(before=number).join(limits, "ticker")
+        earlier = materialize(stored.where("last_time >= reach").drop("reach"))
         current = materialize(join_pieces(earlier.unionByName(pieces), gap_minutes))
         superseded = earlier.join(current, ["ticker", "first_time"], "anti")
         table.merge(current.join(earlier, current.columns, "anti"), remove=superseded, version=number)
 
-    return Flow([for_each_batch(news, table.path, revise)], lambda: table.read().where(f"articles >= {least_articles}"))
+    return Flow([maintain(table, news, revise)], lambda: table.read().where(f"articles >= {least_articles}"))
 
 
 def stream_news_bursts(

@@ -16,6 +16,8 @@ from newsflow.sources.keyed_table import KeyedTable
 from newsflow.sources.tables import SCHEMAS, read_table
 
 DEFAULT_BATCHES = 3
+# A stream's table is compacted after this many batches, so that reading it does not get slower for ever.
+COMPACT_AFTER = 50
 
 # The order in which the rows of a stored table once arrived.
 _ARRIVAL = {"news": "unix_seconds(stored_at)", "news_feed": "delivery_id", "prices": "unix_date(date)"}
@@ -86,12 +88,17 @@ def upsert_into(updates: DataFrame, table: KeyedTable) -> DataStreamWriter:
             # The table had this batch before the restart, but the aggregate's state has yet to see it.
             batch.write.format("noop").mode("overwrite").save()
 
-    return for_each_batch(updates, table.path, merge).outputMode("update")
+    return maintain(table, updates, merge).outputMode("update")
 
 
-def for_each_batch(rows: DataFrame, path: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Call ``handle`` for each batch that goes to ``path``. After a restart it may see the last one again."""
-    return _checkpointed(rows, path).foreachBatch(handle)
+def maintain(table: KeyedTable, rows: DataFrame, revise: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Let ``revise`` merge each batch into ``table``. After a restart it may be given the last one again."""
+
+    def handle(batch: DataFrame, number: int) -> None:
+        revise(batch, number)
+        table.compact(COMPACT_AFTER)
+
+    return _checkpointed(rows, table.path).foreachBatch(handle)
 
 
 def _checkpointed(rows: DataFrame, path: str) -> DataStreamWriter:

@@ -10,7 +10,7 @@ from newsflow.operators.market import MarketWindow
 from newsflow.operators.prices import sessions_of, usable_bars
 from newsflow.runtime import materialize, output_folder
 from newsflow.sources.keyed_table import KeyedTable
-from newsflow.streaming.flows import DEFAULT_BATCHES, Flow, append_to, for_each_batch, replay
+from newsflow.streaming.flows import COMPACT_AFTER, DEFAULT_BATCHES, Flow, append_to, maintain, replay
 
 _DAY = ["ticker", "news_date"]
 _LABEL_SCHEMA = "ticker string, news_date date, status string, market_change double, sign int"
@@ -32,8 +32,9 @@ def market_labels(news: DataFrame, prices: DataFrame, out_dir: str, window: Mark
         new_sessions = arrived.where("close IS NOT NULL")
         new_days = arrived.where("close IS NULL").selectExpr("ticker", "date AS news_date")
         closes.merge(new_sessions, version=number)
+        closes.compact(COMPACT_AFTER)
         known = market.touched_by(labels.read(before=number), new_sessions, window)
-        labels.merge(_revised_labels(known, new_days, materialize(closes.read()), window), version=number)
+        labels.merge(_revised_labels(known, new_days, closes.read(), window), version=number)
 
     def result() -> DataFrame:
         stored = spark.read.schema(articles.schema).parquet(articles_path)
@@ -42,7 +43,7 @@ def market_labels(news: DataFrame, prices: DataFrame, out_dir: str, window: Mark
         )
 
     arrivals = usable_bars(prices).select("ticker", "date", "close").union(articles.selectExpr(*_DAY, "NULL"))
-    return Flow([append_to(articles, articles_path), for_each_batch(arrivals, labels.path, revise)], result)
+    return Flow([append_to(articles, articles_path), maintain(labels, arrivals, revise)], result)
 
 
 def stream_market_change(
@@ -67,7 +68,9 @@ def _revised_labels(known: DataFrame, new_days: DataFrame, sessions: DataFrame,
     latest = sessions_of(sessions, window.benchmark).agg(F.expr("unix_date(max(date))")).first()[0]
     ready = "false" if latest is None else f"unix_date(news_date) <= {latest - window.horizon_days}"
     outdated = known.where(f"{ready} AND (touched OR status = 'pending')").select(*_DAY)
-    figures = market.day_figures(outdated.union(new_days).distinct(), sessions, window)
+    days = materialize(outdated.union(new_days).distinct())
+    earliest = days.agg(F.date_sub(F.min("news_date"), window.lookback_days)).scalar()
+    figures = market.day_figures(days, sessions.where(F.col("date") >= earliest), window)
     return figures.selectExpr(
         *_DAY, f"if({ready}, 'ready', 'pending') AS status", f"if({ready}, market_change, NULL) AS market_change"
     ).withColumn("sign", market.market_sign())

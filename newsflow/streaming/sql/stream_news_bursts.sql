@@ -1,6 +1,6 @@
 WITH marked AS (
-    SELECT *, CAST(epoch_us(time) - lag(epoch_us(time)) OVER (PARTITION BY ticker ORDER BY time, news_id) > 3600e6 AS INT)
-                  AS opens
+    SELECT *, lag(time) OVER (PARTITION BY ticker ORDER BY time, news_id) AS previous,
+           CAST(epoch_us(time) - epoch_us(previous) > 3600e6 AS INT) AS opens
     FROM news WHERE time IS NOT NULL
 )
 SELECT ticker, min(time) AS first_time, max(time) AS last_time, count(*) AS articles,

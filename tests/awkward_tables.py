@@ -106,7 +106,8 @@ def _feed(random, news: list[tuple]) -> list[tuple]:
     rows = []
     for delivery_id in range(120):
         news_id, ticker, _, title, body, _ = news[0] if delivery_id % 3 == 0 else _pick(random, news[:25])
-        document = json.dumps({"time": _pick(random, times), "title": title, "body": _pick(random, [body, _text(random)])})
+        content = {"time": _pick(random, times), "title": title, "body": _pick(random, [body, _text(random)])}
+        document = json.dumps(content)
         kind = _pick(random, ["added", "modified", "modified", "removed"])
         if kind == "removed" or random.random() < 0.3:
             document = None if kind == "removed" else _pick(random, ODD_DOCUMENTS)

@@ -56,7 +56,8 @@ def test_full_embeddings_report_the_distance_to_their_cluster_mean(spark, any_bl
     for _, rows in with_vectors(plans.kmeans_full_embeddings(spark, folder), folder).groupby("field"):
         vectors = matrix(rows["embedding"])
         means = assert_converged_clusters(vectors, rows["cluster"], 4, ordered=False)
-        np.testing.assert_allclose(rows["distance"], np.linalg.norm(vectors - means[rows["cluster"]], axis=1), atol=1e-9)
+        distances = np.linalg.norm(vectors - means[rows["cluster"]], axis=1)
+        np.testing.assert_allclose(rows["distance"], distances, atol=1e-9)
         assert (np.diff(np.bincount(rows["cluster"])) <= 0).all()
 
 
@@ -95,23 +96,31 @@ def test_sweep_stops_at_the_number_of_distinct_points(spark, tables):
     assert [k for (k,) in rows_of(plans.cluster_count_sweep(spark, folder), "k")] == [2, 2, 3, 3, 3]
 
 
-def test_market_profile_sums_up_each_cluster(spark, folder):
+def test_market_profile_and_timeline_sum_up_each_cluster(spark, folder):
     profile = as_pandas(plans.cluster_market_profile(spark, folder)).sort_values("cluster")
+    timeline = as_pandas(plans.cluster_timeline(spark, folder)).sort_values(["week_start", "cluster"])
     points = saved_vectors(folder).merge(stated(folder, "label_news").to_pandas(), on="news_id")
+    outcomes = ["size", "count", lambda x: (x < 0).sum(), lambda x: (x.abs() > 200).sum(), "mean"]
     for field, rows in points.groupby("field"):
         clusters = profile[profile["field"] == field]
-        changes = rows["market_change"].groupby(members_of(clusters, svd_scores(matrix(rows["embedding"]))))
-        expected = changes.agg(["size", "count", lambda x: (x < 0).sum(), lambda x: (x.abs() > 200).sum(), "mean"])
-        np.testing.assert_allclose(clusters.iloc[:, 4:], expected)
+        labels = members_of(clusters, svd_scores(matrix(rows["embedding"])))
+        np.testing.assert_allclose(clusters.iloc[:, 4:], rows["market_change"].groupby(labels).agg(outcomes))
 
+        mondays = rows["time"].dt.floor("D") - pd.to_timedelta(rows["time"].dt.weekday, "D")
+        weekly = rows["market_change"].groupby([mondays, labels]).agg(outcomes)
+        weekly["share"] = weekly["size"] / weekly.groupby(level=0)["size"].transform("sum")
+        np.testing.assert_allclose(timeline[timeline["field"] == field].iloc[:, 3:], weekly)
 
-def test_keywords_have_the_highest_lift(spark, folder):
+
+def test_keywords_have_the_highest_lift_and_exemplars_are_the_most_central(spark, folder):
     sql = "SELECT title, embedding FROM news JOIN saved_embeddings USING (news_id) WHERE field = 'title'"
     titles = run_sql(folder, sql).to_pandas().dropna()
     words = [{word.lower() for word in re.findall("[A-Za-z0-9]+", title)} for title in titles["title"]]
     overall = Counter(word for title in words for word in title)
     keywords = as_pandas(plans.cluster_keywords(spark, folder)).sort_values("rank")
-    labels = members_of(keywords, svd_scores(matrix(titles["embedding"])))
+    exemplars = as_pandas(plans.cluster_exemplars(spark, folder)).sort_values("rank")
+    points = svd_scores(matrix(titles["embedding"]))
+    labels = members_of(keywords, points)
     for cluster, rows in keywords.groupby("cluster"):
         members = [title for title, label in zip(words, labels) if label == cluster]
         counts = Counter(word for title in members for word in title)
@@ -120,6 +129,12 @@ def test_keywords_have_the_highest_lift(spark, folder):
         assert rows["token"].tolist() == best
         np.testing.assert_allclose(rows[["titles", "lift"]], [(counts[word], float(lifts[word])) for word in best])
 
+        distances = np.linalg.norm(points - points[labels == cluster].mean(axis=0), axis=1)
+        nearest = titles.assign(distance=distances)[labels == cluster].groupby("title")["distance"].min()
+        listed = exemplars[exemplars["cluster"] == cluster]
+        np.testing.assert_allclose(listed["distance"], nearest.nsmallest(5), atol=1e-9)
+        np.testing.assert_allclose(listed["distance"], nearest[listed["title"]], atol=1e-9)
+
 
 def test_adjusted_rand_index_matches_counting_pairs(spark):
     random = np.random.default_rng(0)
@@ -137,7 +152,8 @@ def test_adjusted_rand_index_matches_counting_pairs(spark):
 
 def test_agreement_tables_cover_the_articles_that_both_clusterings_have(spark, awkward_dir):
     has_field = saved_vectors(awkward_dir).groupby("field")["news_id"].agg(set)
-    totals = as_pandas(plans.cluster_agreement(spark, awkward_dir)).groupby(["clustering_a", "clustering_b"])["articles"]
+    cells = as_pandas(plans.cluster_agreement(spark, awkward_dir))
+    totals = cells.groupby(["clustering_a", "clustering_b"])["articles"]
     assert totals.ngroups == 6
     for (a, b), total in totals.sum().items():
         assert total == len(has_field[a.split("_")[1]] & has_field[b.split("_")[1]])
@@ -150,4 +166,5 @@ def test_export_holds_exactly_the_chosen_clusters(spark, awkward_dir, out_dir):
     assert_converged_clusters(rows[["umap0", "umap1"]], rows["cluster"], 4)
     assert rows["chosen"].equals(rows["cluster"].isin([0, 3]))
     exported = spark.read.parquet(f"{out_dir}/chosen_articles")
-    assert rows_of(exported, "news_id", "title", "cluster") == rows_of(result.where("chosen"), "news_id", "title", "cluster")
+    columns = ("news_id", "title", "cluster")
+    assert rows_of(exported, *columns) == rows_of(result.where("chosen"), *columns)

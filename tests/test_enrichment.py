@@ -59,7 +59,7 @@ def test_the_processed_table_agrees_with_the_single_steps(spark, request, folder
         assert not realistic or trustworthiness(vectors, layout) >= 0.93
         assert_converged_clusters(plane, rows[f"cluster_labels_pc_{field}"], 4)
         assert_converged_clusters(layout, rows[f"cluster_labels_umap_{field}"], 4)
-        assert pq.read_table(f"{out_dir}/embeddings/field={field}").num_rows == len(rows)
+        assert pq.read_table(f"{out_dir}/{field}_embeddings").num_rows == len(rows)
 
 
 def test_a_rerun_with_other_settings_replaces_the_output_and_can_be_reported_on(spark, awkward_dir, out_dir):
@@ -78,6 +78,11 @@ def test_a_rerun_with_other_settings_replaces_the_output_and_can_be_reported_on(
     assert {name: spark.read.parquet(f"{out_dir}/reports/{name}").count() for name in sizes} == sizes
 
 
+def test_the_report_in_one_go_has_four_points_per_processed_article(spark, tiny_dir, out_dir):
+    points = rows_of(plans.enrich_and_report(spark, tiny_dir, out_dir), "news_id", "market_change")
+    assert points[::4] == rows_of(read_processed(spark, out_dir), "news_id", "market_change")
+
+
 class FailsOnSomeBodies:
     """An encoder whose tasks die while the embeddings are being written."""
 
@@ -86,7 +91,7 @@ class FailsOnSomeBodies:
         self.fingerprint = encoder.fingerprint
 
     def embed(self, rows, text):
-        failing = F.expr("if(field = 'body' AND news_id % 7 = 0, raise_error('lost'), embedding)")
+        failing = F.expr(f"if({text == 'body'} AND news_id % 7 = 0, raise_error('lost'), embedding)")
         return self._encoder.embed(rows, text).withColumn("embedding", failing)
 
 
@@ -98,7 +103,7 @@ def test_a_failed_attempt_publishes_nothing_and_only_its_unfinished_stages_are_r
 
     after_failure = file_times(out_dir)
     resumed = plans.enrich_news(spark, tiny_dir, out_dir).toArrow()
-    assert rewritten_stages(out_dir, after_failure) == {"embeddings", "coordinates", "processed"}
+    assert rewritten_stages(out_dir, after_failure) == {"body_embeddings", "coordinates", "processed"}
     assert_same_rows(resumed, plans.enrich_news(spark, tiny_dir))
 
     finished = file_times(out_dir)
@@ -108,7 +113,7 @@ def test_a_failed_attempt_publishes_nothing_and_only_its_unfinished_stages_are_r
 
 def test_the_recovery_drill_gives_the_same_table_wherever_it_stops(spark, tiny_dir):
     unbroken = plans.enrich_news(spark, tiny_dir)
-    for stage in ("raw", "embeddings", "processed"):
+    for stage in ("raw", "body_embeddings", "processed"):
         resumed = plans.resume_enrichment(spark, tiny_dir, stop_during=stage)
         assert_same_rows(resumed, unbroken.select(*resumed.columns))
 
@@ -138,13 +143,16 @@ def test_each_configured_run_follows_its_own_settings(spark, any_blocks, awkward
         # The prices span less than 200 days, so a longer horizon only changes the factor.
         horizon = min(run["period"], 200)
         cap = LengthCap(run["max_length"], run["length_col"].removesuffix("_Length"))
-        labelled = plans.label_news(spark, awkward_dir, tickers=[run["ticker"]], window=MarketWindow(30, horizon), cap=cap)
-        expected = labelled.join(plans.classify_news(spark, awkward_dir, model=run["model_name"]), "news_id").selectExpr(
-            "news_id", f"market_change * {(run['period'] + 1) / (horizon + 1)}D AS market_change", "label_title", "label_body"
+        window, factor = MarketWindow(horizon_days=horizon), (run["period"] + 1) / (horizon + 1)
+        expected = (
+            plans.label_news(spark, awkward_dir, tickers=run["ticker"], window=window, cap=cap)
+            .join(plans.classify_news(spark, awkward_dir, model=run["model_name"]), "news_id")
+            .selectExpr("news_id", f"market_change * {factor}D AS market_change", "label_title", "label_body")
         )
         assert_same_rows(own.select(*expected.columns), expected)
 
-        outputs = (read_run_output(spark, out_dir, name, run["run_id"]) for name in ("embeddings", "null_log", "long_text_log"))
+        names = ("embeddings", "null_log", "long_text_log")
+        outputs = (read_run_output(spark, out_dir, name, run["run_id"]) for name in names)
         accounted = sorted(row for output in outputs for row in set(rows_of(output, "news_id")))
         assert accounted == rows_of(read_articles(spark, awkward_dir, [run["ticker"]]), "news_id")
 
@@ -163,7 +171,8 @@ def test_each_configured_run_follows_its_own_settings(spark, any_blocks, awkward
 def test_rerunning_one_run_replaces_only_its_own_output(spark, tables, out_dir):
     def with_cap(cap):
         news = [(n, "X", utc("2025-01-01 00:00:00"), "gain", "loss" * n) for n in (1, 2)]
-        return tables(news=news, run_settings=[(run, "X", 7, cap, "body_Length", 2, 2, DEFAULT_MODEL) for run in (1, 2)])
+        runs = [(run, "X", 7, cap, "body_Length", 2, 2, DEFAULT_MODEL) for run in (1, 2)]
+        return tables(news=news, run_settings=runs)
 
     def counts(name):
         return [read_run_output(spark, out_dir, name, run).count() for run in (1, 2)]

@@ -15,7 +15,8 @@ from tests.support import all_distances, as_pandas, assert_same_rows, matrix, ro
 def scattered_points(groups: int = 3, size: int = 900, offset: float = 0.0) -> pd.DataFrame:
     """Blobs on a coarse grid, so that distances tie. Group 0 is by far the largest, and a third are copies."""
     random = np.random.default_rng(1)
-    vectors = np.round(4 * (random.normal(size=(size, 6)) + 6 * random.normal(size=(9, 6))[random.integers(9, size=size)]))
+    noise, blobs = random.normal(size=(size, 6)), 6 * random.normal(size=(9, 6))
+    vectors = np.round(4 * (noise + blobs[random.integers(9, size=size)]))
     vectors[::3] = vectors[0]
     return pd.DataFrame(
         {

@@ -52,7 +52,7 @@ def test_relational_jobs_use_only_keyed_operators_in_the_jvm(spark, no_broadcast
 
 def test_the_market_change_reads_no_text_and_broadcasts_only_the_benchmark(spark, no_broadcasts, tiny_dir, plan_of):
     plan = plan_of(plans.article_market_change(spark, tiny_dir))
-    read = {column for schema in re.findall("ReadSchema: struct<(.*)>", plan) for column in re.findall(r"(\w+):", schema)}
+    read = set(re.findall(r"(\w+):", ",".join(re.findall("ReadSchema: struct<(.*)>", plan))))
     assert read == {"news_id", "ticker", "time", "date", "close"}
     assert "EqualTo(ticker,SPY)" in plan
     assert len(re.findall(r"\) BroadcastExchange", plan)) == 1

@@ -51,10 +51,12 @@ def test_area_under_the_curve_equals_the_share_of_won_pairs(spark, values):
     assert areas.pop("alone") is None
     for family, area in areas.items():
         rows = values[values["family"] == family]
-        margins = np.subtract.outer(*(rows["value"][side].to_numpy() for side in (rows["noisy"] > 4, rows["noisy"] <= 4)))
+        scores, positive = rows["value"].to_numpy(), rows["noisy"] > 4
+        margins = np.subtract.outer(scores[positive], scores[~positive])
         assert area == pytest.approx((np.sign(margins).mean() + 1) / 2)
 
 
 def test_rank_correlation(spark, values):
     expected = np.corrcoef(values["value"].rank(), values["noisy"].rank())[0, 1]
-    assert ranking.rank_correlation(spark.createDataFrame(values), "value", "noisy").first()[0] == pytest.approx(expected)
+    correlation = ranking.rank_correlation(spark.createDataFrame(values), "value", "noisy")
+    assert correlation.first()["spearman"] == pytest.approx(expected)

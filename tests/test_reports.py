@@ -91,7 +91,8 @@ def test_each_view_of_the_density_report_integrates_to_one(spark, data_dir):
     assert set(report["view"]) == {"by_cluster", "by_sign", "by_sign_in_cluster_1"}
     for (_, kind), view in report.groupby(["view", "kind"]):
         axes = ["x", "y"] if kind == "joint" else [kind]
-        masses = (rows["density"].sum() * np.prod(np.ptp(rows[axes], axis=0) / 199) for _, rows in view.groupby("category"))
+        grids = (grid for _, grid in view.groupby("category"))
+        masses = (grid["density"].sum() * np.prod(np.ptp(grid[axes], axis=0) / 199) for grid in grids)
         assert sum(masses) == pytest.approx(1, abs=0.01)
 
 
@@ -144,7 +145,8 @@ def test_percentiles_are_within_half_a_percent_in_rank(spark, folder):
 
 def test_coverage_estimates_are_close(spark, folder):
     periods = """
-        SELECT grain, if(grain = 'all', min(time), period)::DATE, count(*), count(DISTINCT ticker), count(DISTINCT title)
+        SELECT grain, if(grain = 'all', min(time), period)::DATE,
+               count(*), count(DISTINCT ticker), count(DISTINCT title)
         FROM (SELECT *, unnest(['day', 'week', 'all']) AS grain,
                      unnest([date_trunc('day', time), date_trunc('week', time), NULL]) AS period FROM news)
         WHERE time IS NOT NULL GROUP BY grain, period"""

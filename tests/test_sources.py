@@ -87,16 +87,17 @@ def test_documents_are_quarantined_raw_and_readable_by_ticker(spark, awkward_dir
 def test_an_export_of_the_document_store_becomes_the_news_table(spark, tmp_path, out_dir):
     # Made-up documents; the last one is cut off.
     documents = {
-        "A+B C/raw_data/1.json": '{\n "time": "2024-01-02",\n "title": "a",\n "body": "b"\n}',
-        "X/raw_data/1.json": '{"title": "c"}',
+        "A+B C/raw_data/1.json": '{"time": "2024-01-02", "title": "a", "body": "b"}\n' * 2,
+        "X/raw_data/1.json": '{\n "title": "c"\n}',
         "X/raw_data/2.json": '{"title": "d',
     }
     for name, content in documents.items():
         (tmp_path / "news" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "news" / name).write_text(content)
     plans.ingest_document_folders(spark, str(tmp_path / "news"), out_dir)
-    assert rows_of(plans.dataset_catalog(spark, out_dir), "ticker", "articles", "kept") == [("A+B C", 1, 1), ("X", 1, 0)]
-    assert rows_of(plans.ingest_document_folders(spark, str(tmp_path / "news"), tickers=["X"]), "title") == [("c",)]
+    assert rows_of(plans.dataset_catalog(spark, out_dir), "ticker", "articles", "kept") == [("A+B C", 2, 2)]
+    whole = plans.ingest_document_folders(spark, str(tmp_path / "news"), tickers="X", whole_files=True)
+    assert rows_of(whole, "ticker", "title") == [("X", "c")]
 
 
 def test_loaded_prices_account_for_every_bar_and_are_readable_by_range(spark, awkward_dir, out_dir):

@@ -49,7 +49,8 @@ def inbox(spark, tmp_path):
 
 @pytest.fixture
 def flows(spark, awkward_dir, inbox, out_dir):
-    classifier, labels = load_classifier(spark, awkward_dir, DEFAULT_MODEL), read_table(spark, awkward_dir, "model_labels")
+    classifier = load_classifier(spark, awkward_dir, DEFAULT_MODEL)
+    labels = read_table(spark, awkward_dir, "model_labels")
     return {
         "stream_current_documents": lambda: current_documents(inbox.stream("news_feed"), out_dir),
         "stream_sentiment_windows": lambda: sentiment_windows(inbox.stream("news"), classifier, labels, out_dir),
@@ -76,6 +77,7 @@ def crash_after_the_last_write(flow, monkeypatch) -> None:
 
 @pytest.mark.parametrize("job", sorted(set(streaming.__all__) - {"stream_assign_clusters"}))
 def test_rows_in_random_order_with_a_crash(awkward_dir, flows, inbox, monkeypatch, job):
+    monkeypatch.setattr("newsflow.streaming.flows.COMPACT_AFTER", 0)
     flow = flows[job]()
     for part in range(3):
         for table in inbox.tables:
@@ -103,7 +105,8 @@ def test_an_article_waits_for_its_prices_and_is_revised_by_late_ones(flows, inbo
     flow = flows["stream_market_change"]()
 
     def after(*bars, news=()):
-        inbox.deliver_all(tables(news=news, prices=[bar(ticker, date(2024, 1, day), close) for ticker, day, close in bars]))
+        prices = [bar(ticker, date(2024, 1, day), close) for ticker, day, close in bars]
+        inbox.deliver_all(tables(news=news, prices=prices))
         flow.catch_up()
         return rows_of(flow.result(), "status", "market_change", "sign")
 
@@ -125,7 +128,8 @@ def test_arriving_headlines_are_placed_by_the_model_of_the_stored_ones(spark, aw
         return vectors["news_id"].tolist(), matrix(vectors["embedding"])
 
     documents = stated(awkward_dir, "ingest_news_documents").to_pylist()
-    deliveries, arriving = title_vectors(tables(news=[(row["delivery_id"], "X", None, row["title"]) for row in documents]))
+    headlines = [(row["delivery_id"], "X", None, row["title"]) for row in documents]
+    deliveries, arriving = title_vectors(tables(news=headlines))
     _, stored = title_vectors(awkward_dir)
     components = np.linalg.lstsq(stored - stored.mean(axis=0), svd_scores(stored), rcond=1e-5)[0]
     scores = (arriving - stored.mean(axis=0)) @ components
@@ -135,5 +139,6 @@ def test_arriving_headlines_are_placed_by_the_model_of_the_stored_ones(spark, aw
     fitted = all_distances(centres, svd_scores(stored)).argmin(axis=0)
     assert rows["delivery_id"].tolist() == deliveries
     assert rows["cluster"].tolist() == all_distances(centres, scores).argmin(axis=0).tolist()
-    np.testing.assert_allclose(rows[["pc0", "pc1", "centre0", "centre1"]], np.c_[scores, centres[rows["cluster"]]], atol=1e-6)
+    np.testing.assert_allclose(rows[["pc0", "pc1"]], scores, atol=1e-6)
+    np.testing.assert_allclose(rows[["centre0", "centre1"]], centres[rows["cluster"]])
     np.testing.assert_allclose(centres, [svd_scores(stored)[fitted == n].mean(axis=0) for n in range(4)], atol=1e-6)

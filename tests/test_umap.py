@@ -9,6 +9,7 @@ from newsflow.operators.reduction import Reduction, reduce_vectors
 from newsflow.session import BLOCK_ROWS, session_settings
 from newsflow.sources.tables import read_table
 from tests.support import (
+    all_distances,
     as_pandas,
     assert_converged_clusters,
     matrix,
@@ -52,8 +53,8 @@ def test_a_large_group_of_few_different_vectors(spark, any_blocks, tables, disti
 def test_planted_clusters_become_islands_in_each_groups_own_number_of_dimensions(spark, any_blocks):
     planted = np.arange(400) % 4
     vectors = (np.eye(16)[planted] + np.random.default_rng(42).normal(0, 0.05, (400, 16))).astype(np.float32)
-    points = spark.createDataFrame(pd.DataFrame({"news_id": range(400), "planted": planted, "embedding": list(vectors)}))
-    trials = points.selectExpr("*", "explode(array(2, 3)) AS width")
+    points = pd.DataFrame({"news_id": range(400), "planted": planted, "embedding": list(vectors)})
+    trials = spark.createDataFrame(points).selectExpr("*", "explode(array(2, 3)) AS width")
     for width, rows in as_pandas(reduce_vectors(trials, ["width"], Reduction(n_components="width"))).groupby("width"):
         assert matrix(rows["pc"]).shape == matrix(rows["umap"]).shape == (400, width)
         assert pd.crosstab(rows["planted"], rows["cluster_umap"]).max().sum() / 400 >= 0.95
@@ -89,7 +90,8 @@ def test_a_map_depends_on_its_seed_but_not_on_other_groups_or_batching(spark, ti
 @pytest.mark.parametrize("rows_per_block", [8192, 256])
 def test_new_articles_are_placed_among_their_neighbours(spark, data_dir, rows_per_block):
     with session_settings(spark, {BLOCK_ROWS: rows_per_block}):
-        result = with_vectors(plans.umap_place_new_articles(spark, data_dir).selectExpr("*", "'body' AS field"), data_dir)
+        placed = plans.umap_place_new_articles(spark, data_dir)
+    result = with_vectors(placed.selectExpr("*", "'body' AS field"), data_dir)
     assert 0 < result["is_new"].mean() < 0.5
     assert trustworthiness(matrix(result["embedding"]), result[["umap0", "umap1"]].to_numpy()) > 0.96
 
@@ -107,3 +109,18 @@ def test_new_articles_never_move_older_ones(spark, tables):
     assert everyone[:30] == placed(range(30))
     assert everyone[39] == (39, True, *everyone[0][2:])
     assert placed(range(27, 32)) == [(n, n >= 30, None, None) for n in range(27, 32)]
+
+
+def test_fidelity_counts_the_neighbours_that_each_picture_keeps(spark, awkward_dir):
+    def neighbours(points):
+        distances = all_distances(points) + np.diag(np.full(len(points), np.inf))
+        return map(set, distances.argsort(axis=1, kind="stable")[:, :14])
+
+    expected = []
+    reduced = with_vectors(plans.reduce_and_cluster(spark, awkward_dir), awkward_dir).sort_values("news_id")
+    for field, rows in reduced.groupby("field"):
+        for name in ("pc", "umap"):
+            both = zip(neighbours(matrix(rows["embedding"])), neighbours(rows[[f"{name}0", f"{name}1"]].to_numpy()))
+            kept = np.mean([len(true & drawn) / 14 for true, drawn in both])
+            expected.append(pytest.approx((field, name.upper(), len(rows), kept)))
+    assert rows_of(plans.projection_fidelity(spark, awkward_dir)) == expected
