@@ -1,6 +1,6 @@
 """Running numpy on groups of rows, when most groups are tiny and one may hold a third of the table.
 
-``groupBy().applyInArrow()`` loads a whole group into one task. The vector operators use it only for groups
+``groupBy().applyInArrow()`` loads a whole group into one task. The vector operators do that only with groups
 that have been counted and found small. Larger groups are worked on in blocks of about
 ``spark.newsflow.blockRows`` rows, so no task's input grows with the data.
 """
@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from newsflow.arrays import to_matrix, to_packed
 from newsflow.runtime import broadcast_if_small, materialize, ship_package, task_count
@@ -79,8 +79,13 @@ class Groups:
         return self._from_sizes(self.keys, self.row_id, self.sizes.where(f"group_rows > {limit}"))
 
     def attach(self, rows: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to a narrow frame that has at most one row for each of these groups."""
-        return rows.join(broadcast_if_small(per_group, self.count), self.keys, how)
+        """Join ``rows`` to a frame that has at most one row for each of these groups.
+
+        A count of rows says little about the size of arrays, so those are broadcast only for few groups.
+        """
+        if self.few or not any(isinstance(field.dataType, ArrayType) for field in per_group.schema):
+            per_group = broadcast_if_small(per_group, self.count)
+        return rows.join(per_group, self.keys, how)
 
     def block_counts(self, name: str, rows_per_block: int | None = None) -> DataFrame:
         """The keys, and under ``name`` the number of blocks that each group is cut into."""
@@ -135,15 +140,17 @@ class Groups:
         else:
             grid = partner_groups.attach(grid, partner_groups.block_counts("shards", rows_per_block))
 
-        def tiles(side: DataFrame, own: str, other: str) -> GroupedData:
+        def tiles(side: DataFrame, own: str, other: str, salt: str) -> GroupedData:
             placed = self.attach(side, grid).selectExpr(
                 "* EXCEPT (blocks, shards)",
-                f"pmod(xxhash64({self.row_id}), {own}s) AS {own}" if self.row_id in side.columns else f"0L AS {own}",
+                f"pmod(xxhash64({salt}), {own}s) AS {own}",
                 f"explode(sequence(0L, {other}s - 1)) AS {other}",
             )
             return gathered(placed, [*self.keys, "block", "shard"], self.count)
 
-        return cogrouped(tiles(rows, "block", "shard"), tiles(partners, "shard", "block"), kernel, schema)
+        left = tiles(rows, "block", "shard", self.row_id)
+        right = tiles(partners, "shard", "block", partner_groups.row_id if partner_groups else "0")
+        return cogrouped(left, right, kernel, schema)
 
     def aggregate(
         self,
@@ -177,7 +184,7 @@ class Groups:
     def _summaries(
         self, rows: DataFrame, summarise: Callable, models: DataFrame | None, schema: StructType
     ) -> DataFrame:
-        keys, layout = self.keys, to_arrow_schema(schema)
+        keys, layout, has_models = self.keys, to_arrow_schema(schema), models is not None
 
         def as_row(key: Iterable, part: int, summary: Summary) -> Columns:
             values = dict(zip(keys, key), part=part, summary=pickle.dumps(summary))
@@ -189,7 +196,6 @@ class Groups:
                 key = (block[name][0] for name in keys)
                 return as_row(key, block["block"][0], summarise(block, model if has_models else None))
 
-            has_models = models is not None
             return self.meet(rows, models if has_models else self.sizes, of_block, schema)
 
         shared = self._broadcast(models)

@@ -32,6 +32,8 @@ def fit_text_classifier(examples: DataFrame, labels: Sequence[str], name: str) -
     that suited a trial fit best on held-out ones. That changes no label but makes scores usable as
     probabilities.
     """
+    if not labels:
+        raise ValueError("A classifier needs at least one label to choose from.")
     examples = examples.selectExpr("*", f"pmod(xxhash64(text), {_CALIBRATION_SHARE}) = 0 AS held_out")
     words = examples.select("label", "held_out", F.explode(F.array_append(tokens("text"), BIAS_TOKEN)).alias("token"))
     is_label = [F.col("label") == label for label in labels]

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.arrays import squared_distances, squared_lengths, to_matrix
-from newsflow.operators.groups import Columns, Groups, columns_of, map_small_groups, output_schema
+from newsflow.arrays import squared_distances, squared_lengths, to_matrix, to_vectors
+from newsflow.operators.groups import Columns, Groups, by_size, columns_of, map_small_groups, output_schema
 
 # A group of up to this many vectors has all its distances measured; a larger one is dealt into random hands.
 _WHOLE_GROUP_ROWS = 2048
@@ -20,12 +21,18 @@ _MARKS_PER_HAND = 2000
 
 def mean_vectors(vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``mean`` of each group's ``embedding``."""
-    return (
-        vectors.selectExpr(*keys, "posexplode(embedding) AS (dimension, value)")
-        .groupBy(*keys, "dimension")
-        .agg(F.expr("avg(value) AS value"))
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(struct(dimension, value))).value AS mean"))
+    vectors = vectors.select(*keys, "news_id", "embedding")
+
+    def of_small_groups(table: pa.Table, spans: list[slice]) -> Iterator[Columns]:
+        values = to_matrix(table["embedding"])
+        means = np.stack([values[span].mean(axis=0, dtype=np.float64) for span in spans])
+        yield columns_of(table.select(keys).take([span.start for span in spans]), mean=to_vectors(means))
+
+    return by_size(
+        vectors,
+        Groups.of(vectors, keys),
+        lambda rows: map_small_groups(rows, keys, of_small_groups, output_schema(rows, keys, "mean array<double>")),
+        lambda rows, groups: groups.aggregate(rows, _Total.of, "mean array<double>"),
     )
 
 
@@ -76,6 +83,21 @@ def distance_percentiles(vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+class _Total(NamedTuple):
+    rows: int
+    total: np.ndarray
+
+    @classmethod
+    def of(cls, block: pa.Table, _: None) -> _Total:
+        return cls(len(block), to_matrix(block["embedding"]).sum(axis=0, dtype=np.float64))
+
+    def merge(self, other: _Total) -> _Total:
+        return _Total(self.rows + other.rows, self.total + other.total)
+
+    def result(self) -> Columns:
+        return {"mean": self.total / self.rows}
+
+
 def _distance_marks(table: pa.Table, spans: list[slice]) -> Iterator[Columns]:
     """Evenly spaced order statistics of the distances within each hand."""
     vectors = to_matrix(table["embedding"])

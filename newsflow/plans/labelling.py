@@ -17,7 +17,7 @@ from newsflow.operators.market import MarketWindow
 from newsflow.plans.inputs import read_dated, read_sessions
 from newsflow.runtime import lookup_side, output_folder, run_together
 from newsflow.sources.csv import write_csv
-from newsflow.sources.tables import read_articles, replace_partitions, save_table
+from newsflow.sources.tables import read_articles, save_table
 
 
 def label_news(
@@ -142,7 +142,7 @@ def market_change_backfill(
         "ticker", "news_date AS date", "slope", "market_change"
     )
     path = f"{output_folder(spark, out_dir)}/market_changes"
-    return replace_partitions(figures.hint("rebalance", "date"), path, ["date"])
+    return save_table(figures.hint("rebalance", "date"), path, ["date"], only_own_partitions=True)
 
 
 def window_sweep(

@@ -10,16 +10,15 @@ import weakref
 import zipfile
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager
 from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.session import broadcast_rows, session_settings
+from newsflow.session import broadcast_rows
 from newsflow.sources import files
 
 _setup_lock = threading.RLock()
@@ -35,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and not context.master.startswith("local"):
+            if not configured and not _on_one_machine(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="newsflow-"))
         return context.getCheckpointDir()
@@ -105,11 +104,6 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """A block in which many small folders are listed by a few tasks, and not by one task each."""
-    return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)})
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
@@ -128,7 +122,12 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in package.rglob("*.py"):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        target = f"{shared_folder(spark)}/newsflow-{uuid.uuid4().hex}.zip"
+        folder = f"file:{SparkFiles.getRootDirectory()}" if _on_one_machine(spark) else shared_folder(spark)
+        target = f"{folder}/package/newsflow-{uuid.uuid4().hex}.zip"
         files.write_bytes(spark, target, content.getvalue())
         spark.sparkContext.addPyFile(target)
         _contexts_with_package.add(spark.sparkContext)
+
+
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from newsflow.functions.times import parse_time
-from newsflow.runtime import quick_listing
+from newsflow.sources import files
 
 # The texts that pandas reads as a missing value, besides the empty one.
 MISSING_TEXTS = (
@@ -58,7 +58,7 @@ def write_csv(frame: DataFrame, path: str, partition_by: str | None = None) -> N
             for field in frame.schema
         )
     )
-    writer = flat.write.options(**_DIALECT, timestampFormat=_TIMESTAMP_FORMAT, partitionOverwriteMode="static")
+    writer = files.replacing(flat, path).options(**_DIALECT, timestampFormat=_TIMESTAMP_FORMAT)
     (writer.partitionBy(partition_by) if partition_by else writer).csv(path, mode="overwrite", lineSep="\n")
 
 
@@ -84,8 +84,7 @@ def read_csv(
     stored = StructType()
     for field in fields:
         stored.add(field.name, StringType() if field.name in nested else field.dataType)
-    with quick_listing(spark):
-        frame = reader.csv(path, stored, lineSep=line_end, mode="FAILFAST")
+    frame = reader.csv(path, stored, lineSep=line_end, mode="FAILFAST")
     frame = _without_placeholders(frame, missing_in)
     return frame.withColumns({name: F.from_json(f"`{name}`", kind) for name, kind in nested.items()})
 
@@ -96,7 +95,7 @@ def write_matrices(vectors: DataFrame, path: str) -> None:
     The id leads because the lines of a distributed file have no order that could tie them to their articles.
     """
     lines = vectors.selectExpr("field", "concat_ws(',', string(news_id), CAST(embedding AS array<string>)) AS line")
-    lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("field").text(path)
+    files.replacing(lines, path).partitionBy("field").text(path)
 
 
 def read_matrices(spark: SparkSession, path: str, width: int) -> DataFrame:

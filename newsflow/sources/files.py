@@ -1,8 +1,12 @@
-"""Marker files on any file system that Spark can write to. Nothing here deletes."""
+"""Small files and folder listings on any file system that Spark can write to."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+_WRITTEN_BY_SPARK = re.compile(r"part-|_|\.spark-staging|\w+=")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -49,6 +53,20 @@ def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.close()
 
 
+def replacing(frame: DataFrame, path: str, only_own_partitions: bool = False) -> DataFrameWriter:
+    """A writer that takes the place of an earlier table at ``path``, or of the partitions that it writes.
+
+    Anything else at ``path`` raises ``FileExistsError``, so that a mistyped folder cannot cost its content.
+    """
+    spark = frame.sparkSession
+    if not exists(spark, f"{path}/_SUCCESS"):
+        foreign = [name for name in list_names(spark, path) if not _WRITTEN_BY_SPARK.match(name)]
+        if foreign:
+            raise FileExistsError(f"{path} holds {foreign[0]!r}, so it is not a table that may be replaced.")
+    scope = "dynamic" if only_own_partitions else "static"
+    return frame.write.mode("overwrite").option("partitionOverwriteMode", scope)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from newsflow.functions.text import Names, is_among
+from newsflow.sources import files
 
 _BAR = "ticker string, date date, open double, high double, low double, close double, adj_close double, volume bigint"
 
@@ -41,18 +42,16 @@ def read_articles(spark: SparkSession, data_dir: str, tickers: Names = None) ->
     return read_table(spark, data_dir, "news").drop("stored_at").where(is_among("ticker", tickers))
 
 
-def save_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``frame`` as Parquet in place of earlier output, and return the table as stored."""
-    writer = frame.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).selectExpr(*_quoted(frame))
+def save_table(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), only_own_partitions: bool = False
+) -> DataFrame:
+    """Write ``frame`` as Parquet in place of earlier output, and return the whole table as stored.
 
-
-def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Replace only the partitions that ``frame`` has rows for, and return the whole stored table."""
-    writer = frame.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).selectExpr(*_quoted(frame))
+    With ``only_own_partitions``, the partitions for which ``frame`` has no rows stay as they are.
+    """
+    files.replacing(frame, path, only_own_partitions).parquet(path, partitionBy=list(partition_by) or None)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return stored.selectExpr(*(f"`{name}`" for name in frame.columns))
 
 
 def save_closes(sessions: DataFrame, path: str) -> DataFrame:
@@ -66,7 +65,3 @@ def read_closes(spark: SparkSession, path: str, tickers: Names, start: date, end
     closes = spark.read.schema("ticker string, date date, close double, year int").parquet(path)
     in_range = closes["year"].between(start.year, end.year) & (closes["date"] >= start) & (closes["date"] < end)
     return closes.where(in_range & is_among("ticker", tickers)).drop("year")
-
-
-def _quoted(frame: DataFrame) -> list[str]:
-    return [f"`{name}`" for name in frame.columns]

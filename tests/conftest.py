@@ -4,19 +4,24 @@ import os
 
 import pytest
 
-from newsflow.session import BLOCK_ROWS, BROADCAST_ROWS, build_session, session_settings
+from newsflow.session import BLOCK_ROWS, BROADCAST_ROWS, build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.support import write_tables
+from tests.support import session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "4g",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # The tables are tiny, so time goes to starting tasks and compiling code.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "3g",
+        "spark.python.unix.domain.socket.enabled": "true",
+        "spark.sql.artifact.isolation.enabled": "false",
         # Not UTC, so that any result that depended on the session's zone would fail its test.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

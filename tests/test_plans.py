@@ -12,8 +12,7 @@ import pytest
 from newsflow import plans, runtime
 from newsflow.operators.groups import Groups, by_size, map_small_groups, output_schema
 from newsflow.operators.market import MarketWindow, with_market_change
-from newsflow.session import session_settings
-from tests.support import rows_of
+from tests.support import rows_of, session_settings
 
 RELATIONAL_JOBS = [
     "abnormal_news_volume",

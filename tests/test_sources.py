@@ -42,6 +42,13 @@ def test_an_empty_log_has_a_header_and_replaces_the_old_one(spark, out_dir):
     assert [path.read_text() for path in Path(out_dir).glob("*.csv")] == ["id\n"]
 
 
+def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_types_are_inferred_after_placeholders_are_removed(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_bytes(b'n,x.y,time,text\r\n1,NA,2024-01-02 18:11:00+00:00,"a\r\nb"\r\nnull,2.5,N/A,7\r\n')

@@ -6,7 +6,7 @@ import pytest
 
 from newsflow import plans
 from newsflow.operators.reduction import Reduction, reduce_vectors
-from newsflow.session import BLOCK_ROWS, session_settings
+from newsflow.session import BLOCK_ROWS
 from newsflow.sources.tables import read_table
 from tests.support import (
     all_distances,
@@ -15,6 +15,7 @@ from tests.support import (
     matrix,
     rows_of,
     saved_vectors,
+    session_settings,
     svd_scores,
     trustworthiness,
     utc,
