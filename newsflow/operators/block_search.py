@@ -13,6 +13,8 @@ from newsflow.arrays import distinct_rows, squared_lengths
 # Sizes, in array cells, that keep the arithmetic within the processor's caches.
 _PRODUCT_CELLS = 1 << 21
 _DIFFERENCE_CELLS = 1 << 16
+# Copies of a vector are worth sorting out once they are this many times k.
+_MANY_COPIES = 8
 
 
 @dataclass(frozen=True)
@@ -72,15 +74,20 @@ def match_blocks(queries: Side, candidates: Side, reach: np.ndarray, search: Sea
     """Compare two blocks, a stripe of queries at a time."""
     if len(queries.ids) == 0 or len(candidates.ids) == 0:
         return
+    crowds = []
     if search.k:
         candidates = candidates.take(useful_copies(candidates.vectors, candidates.stamps, search))
+        crowds = _crowds(candidates.vectors, search.k) if search.lag else []
     scaled = -2 * candidates.vectors.astype(np.float32)
     lengths = squared_lengths(candidates.vectors).astype(np.float32)
 
     stripe = max(_PRODUCT_CELLS // len(lengths), 1)
     for start in range(0, len(queries.ids), stripe):
         some, limits = queries.take(slice(start, start + stripe)), reach[start : start + stripe]
-        rows, columns = _shortlist(some, candidates, scaled, lengths, limits, search)
+        shortlist = _shortlist(some, candidates, scaled, lengths, limits, search)
+        for copies in crowds:
+            shortlist[:, copies] &= shortlist[:, copies].cumsum(axis=1, dtype=np.int32) <= search.k
+        rows, columns = np.divmod(np.flatnonzero(shortlist), len(lengths))
         squares = _pair_squares(some.vectors, rows, candidates.vectors, columns)
         distances = np.sqrt(squares)
         closeness = distances if search.cosine_decimals is None else np.round(squares / 2, search.cosine_decimals)
@@ -111,7 +118,7 @@ def useful_copies(vectors: np.ndarray, stamps: np.ndarray, search: Search) -> np
     from being compared a million times.
     """
     rows = np.arange(len(vectors))
-    if len(rows) <= 8 * search.k:
+    if len(rows) <= _MANY_COPIES * search.k:
         return rows
     _, family = distinct_rows(vectors)
     useful = np.bincount(family)[family] <= search.k + 1
@@ -133,10 +140,18 @@ def useful_copies(vectors: np.ndarray, stamps: np.ndarray, search: Search) -> np
     return rows[useful]
 
 
+def _crowds(vectors: np.ndarray, k: int) -> list[np.ndarray]:
+    """The rows of each vector that still has many copies. Any one query needs only the first ``k`` it admits."""
+    if len(vectors) <= _MANY_COPIES * k:
+        return []
+    _, family = distinct_rows(vectors)
+    return [np.flatnonzero(family == crowded) for crowded in np.flatnonzero(np.bincount(family) > _MANY_COPIES * k)]
+
+
 def _shortlist(
     queries: Side, candidates: Side, scaled: np.ndarray, lengths: np.ndarray, reach: np.ndarray, search: Search
-) -> tuple[np.ndarray, np.ndarray]:
-    """The admissible pairs that may match, by a single-precision product whose worst error is allowed for."""
+) -> np.ndarray:
+    """Mark the admissible pairs that may match, by a single-precision product whose worst error is allowed for."""
     rough = queries.vectors.astype(np.float32, copy=False) @ scaled.T
     rough += lengths
 
@@ -156,7 +171,7 @@ def _shortlist(
     if search.cosine_decimals is not None:
         error += 2 * 10.0**-search.cosine_decimals
     limits = np.minimum(limits + error, np.finfo(np.float32).max).astype(np.float32)
-    return np.divmod(np.flatnonzero(rough <= limits[:, None]), len(lengths))
+    return rough <= limits[:, None]
 
 
 def _pair_squares(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray) -> np.ndarray:

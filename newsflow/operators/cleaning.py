@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.text import TEXT_FIELDS
-from newsflow.functions.times import minute_stamp
+from newsflow.functions.times import dataset_name
 from newsflow.runtime import lookup_side
 
 REQUIRED_FIELDS = ("time", "title", "body")
@@ -66,11 +66,6 @@ def with_lengths(articles: DataFrame) -> DataFrame:
     return articles.selectExpr("*", "length(body) AS body_length", "length(title) AS title_length")
 
 
-def dataset_name(first_time: str, last_time: str) -> Column:
-    """``{ticker}_{first}_{last}_`` with both times to the minute, or ``{ticker}_`` without times."""
-    return F.concat_ws("_", "ticker", minute_stamp(first_time), minute_stamp(last_time), F.lit(""))
-
-
 def with_dataset_name(articles: DataFrame) -> DataFrame:
     """Add ``dataset_name``, which names a ticker's articles by the time range that they cover."""
     names = articles.groupBy("ticker").agg(dataset_name("min(time)", "max(time)").alias("dataset_name"))

@@ -6,8 +6,9 @@ For news date ``d``, a look-back of ``L`` and a horizon of ``T`` calendar days::
     residual      = close - slope * benchmark close, for each shared session in [d, d + T)
     market_change = (T + 1) / 2 * sum of the residuals
 
-``(T + 1) / 2`` is the sum of the weights ``1/T, 2/T, ..., 1``. The figure is made of price levels, so it
-is not a return; :mod:`newsflow.operators.returns` has one that is.
+That is the ``flat`` weighting, in which every session gets the sum of the weights ``1/T, 2/T, ..., 1``.
+Under ``ramp`` the i-th session gets ``i / T``, and ``ramp_mean`` scales those weights to add up to 1. The
+figure is made of price levels, so it is not a return; :mod:`newsflow.operators.returns` has one that is.
 
 Figures are computed once per ticker and day, and only then joined to the articles. Their cost therefore
 grows with tickers times days, however many articles a busy ticker has.
@@ -15,9 +16,8 @@ grows with tickers times days, however many articles a busy ticker has.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,21 +28,25 @@ from newsflow.runtime import splittable
 
 # Market changes beyond this size, in either direction, are marked as strong moves in the reports.
 STRONG_MOVE = 200
+WEIGHTINGS = ("flat", "ramp", "ramp_mean")
 
 _BUCKET_DAYS = 32
 
 
 @dataclass(frozen=True)
 class MarketWindow:
-    """How far the market change looks back and ahead, in calendar days, and against which symbol."""
+    """How far the market change looks back and ahead, in calendar days, against which symbol and how weighted."""
 
     lookback_days: int = 30
     horizon_days: int = 7
     benchmark: str = DEFAULT_BENCHMARK
+    weighting: str = "flat"
 
     def __post_init__(self) -> None:
         if self.lookback_days < 1 or self.horizon_days < 1:
             raise ValueError("The look-back and the horizon must be at least one day.")
+        if self.weighting not in WEIGHTINGS:
+            raise ValueError(f"The weighting must be one of {WEIGHTINGS}, not {self.weighting!r}.")
 
 
 def market_sign(change: str = "market_change") -> Column:
@@ -121,21 +125,21 @@ def day_figures(days: DataFrame, sessions: DataFrame, window: MarketWindow, how:
         F.expr(f"{_slope(lookback)} AS slope"),
         F.expr(f"avg(close) {back} - {_slope(lookback)} * (count(*) {back} - 1) / 2 AS intercept"),
         F.expr(f"int(count(*) {_ahead(horizon)}) AS n_forward"),
-        F.expr(f"{_change(lookback, horizon)} AS market_change"),
+        F.expr(f"{_change(lookback, horizon, window.weighting)} AS market_change"),
     )
 
 
-def changes_by_window(
-    days: DataFrame, sessions: DataFrame, lookbacks: Collection[int], horizons: Collection[int], benchmark: str
-) -> DataFrame:
-    """Add ``change_{L}_{T}``, the market change for every look-back and horizon, from a single join."""
-    nearby = sessions_around(days, _priced(sessions, benchmark), -max(lookbacks), max(horizons))
-    return nearby.groupBy(*days.columns).agg(
-        *(
-            F.expr(f"{_change(lookback, horizon)} AS change_{lookback}_{horizon}")
-            for lookback, horizon in product(lookbacks, horizons)
-        )
+def changes_by_window(days: DataFrame, sessions: DataFrame, windows: Mapping[str, MarketWindow]) -> DataFrame:
+    """Add the market change under each of several named ``windows`` with one benchmark, from a single join."""
+    (benchmark,) = {window.benchmark for window in windows.values()}
+    lookback = max(window.lookback_days for window in windows.values())
+    horizon = max(window.horizon_days for window in windows.values())
+    changes = (
+        F.expr(f"{_change(window.lookback_days, window.horizon_days, window.weighting)} AS {name}")
+        for name, window in windows.items()
     )
+    nearby = sessions_around(days, _priced(sessions, benchmark), -lookback, horizon, "left")
+    return nearby.groupBy(*days.columns).agg(*changes)
 
 
 def day_lookup(rows: DataFrame, sessions: DataFrame, window: MarketWindow, *more_figures: str) -> DataFrame:
@@ -188,24 +192,6 @@ def residuals(days: DataFrame, sessions: DataFrame, window: MarketWindow) -> Dat
     )
 
 
-def weighted_changes(days: DataFrame, sessions: DataFrame, window: MarketWindow) -> DataFrame:
-    """Each day's residuals under three weightings.
-
-    ``flat`` is the market change, ``ramp`` weighs the i-th session by ``i / T``, and ``ramp_mean`` scales
-    those weights to add up to 1.
-    """
-    weighted = (
-        residuals(days, sessions, window)
-        .groupBy("ticker", "news_date")
-        .agg(
-            F.expr(f"({window.horizon_days} + 1D) / 2 * sum(residual) AS flat"),
-            F.expr(f"sum(step * residual) / {window.horizon_days} AS ramp"),
-            F.expr("sum(step * residual) / sum(step) AS ramp_mean"),
-        )
-    )
-    return days.join(weighted, ["ticker", "news_date"], "left")
-
-
 def touched_by(dated: DataFrame, changed_sessions: DataFrame, window: MarketWindow) -> DataFrame:
     """Add ``touched``: whether the row's figure uses one of the distinct tickers and dates in ``changed_sessions``."""
     earliest = f"date_sub(date, {window.horizon_days - 1})"
@@ -235,7 +221,8 @@ def _day_keys(rows: DataFrame) -> list[str]:
 
 
 def _priced(sessions: DataFrame, benchmark: str) -> DataFrame:
-    return with_benchmark_close(number_sessions(sessions), benchmark, "left")
+    priced = with_benchmark_close(number_sessions(sessions), benchmark, "left")
+    return priced.selectExpr("*", "count(benchmark_close) OVER (PARTITION BY ticker ORDER BY date) AS shared_number")
 
 
 def _back(lookback: int) -> str:
@@ -250,6 +237,16 @@ def _slope(lookback: int) -> str:
     return f"if(count(*) {_back(lookback)} = 1, 0D, regr_slope(close, session_number) {_back(lookback)})"
 
 
-def _change(lookback: int, horizon: int | str) -> str:
+def _change(lookback: int, horizon: int | str, weighting: str) -> str:
     ahead = _ahead(horizon)
-    return f"({horizon} + 1D) / 2 * (sum(close) {ahead} - {_slope(lookback)} * sum(benchmark_close) {ahead})"
+
+    def total(value: str) -> str:
+        if weighting == "flat":
+            return f"sum({value}) {ahead}"
+        # A session's step is its number less that of the last session before the news date.
+        return f"(sum(shared_number * {value}) {ahead} - (min(shared_number) {ahead} - 1) * sum({value}) {ahead})"
+
+    adjusted = f"({total('close')} - {_slope(lookback)} * {total('benchmark_close')})"
+    if weighting == "flat":
+        return f"({horizon} + 1D) / 2 * {adjusted}"
+    return f"{adjusted} / {horizon if weighting == 'ramp' else total('1')}"

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.functions.text import Names
+from newsflow.functions.times import dataset_name
 from newsflow.operators.changes import parse_documents
-from newsflow.operators.cleaning import REQUIRED_FIELDS, LengthCap, dataset_name, route
+from newsflow.operators.cleaning import REQUIRED_FIELDS, LengthCap, route
 from newsflow.operators.prices import (
     DEFAULT_BENCHMARK,
     calendar_gaps,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,7 +94,8 @@ def forward_residuals(spark: SparkSession, data_dir: str, *, window: MarketWindo
 
 def ramp_weighted_change(spark: SparkSession, data_dir: str, *, window: MarketWindow = MarketWindow()) -> DataFrame:
     """Each news day's market change beside two variants in which later sessions weigh more."""
-    return market.weighted_changes(_news_days(spark, data_dir), read_sessions(spark, data_dir), window)
+    variants = {weighting: replace(window, weighting=weighting) for weighting in market.WEIGHTINGS}
+    return market.changes_by_window(_news_days(spark, data_dir), read_sessions(spark, data_dir), variants)
 
 
 def market_change_exchange_day(
@@ -158,27 +160,25 @@ def window_sweep(
     ``flipped`` counts the articles whose sign differs from the one that they have under ``window``.
     """
     days = read_dated(spark, data_dir).groupBy("ticker", "news_date").agg(F.expr("count(*) AS articles"))
-    changes = market.changes_by_window(
-        days,
-        read_sessions(spark, data_dir),
-        {*lookbacks, window.lookback_days},
-        {*horizons, window.horizon_days},
-        window.benchmark,
-    )
-    usual = f"change_{window.lookback_days}_{window.horizon_days}"
+    trials = {
+        f"change_{lookback}_{horizon}": replace(window, lookback_days=lookback, horizon_days=horizon)
+        for lookback in lookbacks
+        for horizon in horizons
+    }
+    changes = market.changes_by_window(days, read_sessions(spark, data_dir), {"usual": window, **trials})
 
     def articles_with(condition: str) -> str:
         return f"coalesce(sum(articles) FILTER (WHERE {condition}), 0)"
 
-    def summary(lookback: int, horizon: int) -> str:
-        change = f"change_{lookback}_{horizon}"
+    def summary(change: str, trial: MarketWindow) -> str:
         labelled, falls = articles_with(f"{change} IS NOT NULL"), articles_with(f"{change} < 0")
-        flipped = articles_with(f"({change} < 0) != ({usual} < 0)")
-        return f"""struct({lookback} AS lookback_days, {horizon} AS horizon_days, {labelled} AS labelled,
-                          {falls} AS falls, try_divide(sum(articles * abs({change})), {labelled}) AS mean_abs_change,
+        flipped = articles_with(f"({change} < 0) != (usual < 0)")
+        return f"""struct({trial.lookback_days} AS lookback_days, {trial.horizon_days} AS horizon_days,
+                          {labelled} AS labelled, {falls} AS falls,
+                          try_divide(sum(articles * abs({change})), {labelled}) AS mean_abs_change,
                           {flipped} AS flipped)"""
 
-    summaries = ", ".join(summary(lookback, horizon) for lookback in lookbacks for horizon in horizons)
+    summaries = ", ".join(summary(change, trial) for change, trial in trials.items())
     return changes.selectExpr(f"array({summaries}) AS summaries").selectExpr("inline(summaries)")
 
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsflow.functions.vectors import plane
 from newsflow.models import Encoder
 from newsflow.operators import changes, kmeans, pca
-from newsflow.operators.groups import Groups
-from newsflow.operators.report_tables import plane
+from newsflow.operators.groups import Groups, packed
 from newsflow.plans.inputs import load_encoder
-from newsflow.runtime import materialize, output_folder, run_together, spread
+from newsflow.runtime import output_folder, run_together, spread
 from newsflow.sources.keyed_table import KeyedTable
 from newsflow.sources.tables import read_articles, save_table
 from newsflow.streaming.flows import DEFAULT_BATCHES, Flow, append_to, replay, upsert_into
@@ -30,7 +30,7 @@ def current_documents(feed: DataFrame, out_dir: str) -> Flow:
 
 def fit_headline_clusters(articles: DataFrame, encoder: Encoder, model_dir: str, n_clusters: int, seed: int) -> None:
     """Save the principal plane of the headlines' vectors, and k-means centres on it, under ``model_dir``."""
-    vectors = materialize(_headline_vectors(articles, encoder, "news_id"))
+    vectors = packed(_headline_vectors(articles, encoder, "news_id"))
     groups = Groups.of(vectors, ["field"])
     scores, planes = pca.principal_scores(vectors, groups)
     run_together(

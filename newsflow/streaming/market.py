@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsflow.operators import market
 from newsflow.operators.market import MarketWindow
 from newsflow.operators.prices import sessions_of, usable_bars
-from newsflow.runtime import materialize, output_folder
+from newsflow.runtime import materialize, output_folder, splittable
 from newsflow.sources.keyed_table import KeyedTable
 from newsflow.streaming.flows import COMPACT_AFTER, DEFAULT_BATCHES, Flow, append_to, maintain, replay
 
@@ -38,7 +38,7 @@ def market_labels(news: DataFrame, prices: DataFrame, out_dir: str, window: Mark
 
     def result() -> DataFrame:
         stored = spark.read.schema(articles.schema).parquet(articles_path)
-        return stored.join(labels.read(), _DAY, "left").selectExpr(
+        return stored.join(splittable(labels.read(), _DAY), _DAY, "left").selectExpr(
             "news_id", "ticker", "coalesce(status, 'pending') AS status", "market_change", "sign"
         )
 

@@ -47,9 +47,12 @@ def test_the_windows_and_the_benchmark_are_parameters(spark, tables):
     assert rows_of(figures, "n_lookback", "n_forward", "market_change") == [(2, 2, 1.5 * (21 + 22 - 4 * 60))]
 
 
-def test_ramp_weightings(spark, tables):
-    weighted = plans.ramp_weighted_change(spark, tables(prices=PRICES, news=[article(1, "X", 8)]))
-    assert rows_of(weighted, "flat", "ramp", "ramp_mean") == [pytest.approx((208, 156 / 7, 10.4))]
+@pytest.mark.parametrize(("weighting", "expected"), [("flat", 208), ("ramp", 156 / 7), ("ramp_mean", 10.4)])
+def test_weightings(spark, tables, weighting, expected):
+    folder = tables(prices=PRICES, news=[article(1, "X", 8)])
+    labelled = plans.article_market_change(spark, folder, window=MarketWindow(weighting=weighting))
+    assert labelled.first()["market_change"] == pytest.approx(expected)
+    assert plans.ramp_weighted_change(spark, folder).first()[weighting] == pytest.approx(expected)
 
 
 def test_sign_and_band_at_their_borders(spark):

@@ -62,6 +62,13 @@ def test_search_is_exact_despite_ties_and_copies(spark, any_blocks, search):
     assert rows_of(found, "id", "distance", "neighbour") == brute_force(points, search)
 
 
+def test_search_is_exact_when_the_ids_of_copies_rise_with_time(spark, any_blocks):
+    points = scattered_points(groups=1, size=600).assign(stamp=lambda frame: frame["id"])
+    search = Search(k=2, lag=Lag(least=1, most=250))
+    found = find_neighbours(spark.createDataFrame(points), ["family"], search)
+    assert rows_of(found, "id", "distance", "neighbour") == brute_force(points, search)
+
+
 def test_search_is_exact_where_single_precision_cannot_tell_neighbours_apart(spark, any_blocks):
     points = scattered_points(size=400, offset=50_000.0)
     found = find_neighbours(spark.createDataFrame(points), ["family"], Search(k=4))
