@@ -159,7 +159,7 @@ def _shortlist(
     present = np.flatnonzero(candidates.ids[own] == queries.ids)
     rough[present, own[present]] = np.inf
     if search.lag:
-        np.putmask(rough, candidates.stamps > (queries.stamps - search.lag.least)[:, None], np.inf)
+        np.putmask(rough, candidates.stamps >= (queries.stamps - (search.lag.least - 1))[:, None], np.inf)
         if search.lag.most is not None:
             np.putmask(rough, candidates.stamps < (queries.stamps - search.lag.most)[:, None], np.inf)
 

@@ -13,33 +13,36 @@ from pyspark.sql import functions as F
 
 from newsflow.runtime import lookup_side, materialize, splittable
 
+# A window over one summary row per slice, of which there are as many as shuffle partitions.
+_AMOUNT_BEFORE = "sum(amount) OVER (PARTITION BY _group ORDER BY slice) - amount"
+
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add ``position``, from 1 in ``order`` within each group of non-null ``keys``, and ``group_size``.
+    """Add ``position``, from 1 in ``order`` within each group of ``keys``, and ``group_size``.
 
     ``order`` must end in a unique column, so that ties can be spread over slices too.
     """
     sliced = _ordered_slices(rows, keys, order)
-    slices = sliced.groupBy("slice", *keys).agg(F.expr("count(*) AS amount"), F.expr("min(serial) AS first_serial"))
+    slices = sliced.groupBy("_group", "slice").agg(F.expr("count(*) AS amount"), F.expr("min(serial) AS first_serial"))
     offsets = slices.selectExpr(
+        "_group",
         "slice",
-        *keys,
-        f"{_amount_before(keys)} + 1 - first_serial AS shift",
-        f"sum(amount) OVER ({_partition_by(keys)}) AS group_size",
+        f"{_AMOUNT_BEFORE} + 1 - first_serial AS shift",
+        "sum(amount) OVER (PARTITION BY _group) AS group_size",
     )
-    return sliced.join(lookup_side(offsets), ["slice", *keys]).selectExpr(
-        "* EXCEPT (slice, serial, shift)", "serial + shift AS position"
+    return sliced.join(lookup_side(offsets), ["_group", "slice"]).selectExpr(
+        "* EXCEPT (_group, slice, serial, shift)", "serial + shift AS position"
     )
 
 
 def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amount: str) -> DataFrame:
     """Add ``running_total``: the sum of ``amount`` over the group's rows up to and including this one."""
     sliced = _ordered_slices(rows, keys, order)
-    slices = sliced.groupBy("slice", *keys).agg(F.expr(f"sum({amount}) AS amount"))
-    offsets = slices.selectExpr("slice", *keys, f"{_amount_before(keys)} AS shift")
-    within_slice = f"sum({amount}) OVER ({_partition_by(['slice', *keys])} ORDER BY serial)"
-    return sliced.join(offsets, ["slice", *keys]).selectExpr(
-        "* EXCEPT (slice, serial, shift)", f"shift + {within_slice} AS running_total"
+    slices = sliced.groupBy("_group", "slice").agg(F.expr(f"sum({amount}) AS amount"))
+    offsets = slices.selectExpr("_group", "slice", f"{_AMOUNT_BEFORE} AS shift")
+    return sliced.join(offsets, ["_group", "slice"]).selectExpr(
+        "* EXCEPT (_group, slice, serial, shift)",
+        f"shift + sum({amount}) OVER (PARTITION BY _group, slice ORDER BY serial) AS running_total",
     )
 
 
@@ -99,15 +102,7 @@ def rank_correlation(rows: DataFrame, left: str, right: str, row_id: str = "news
 
 def _ordered_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     # Range boundaries are sampled, so the slices are stored: a recomputation could draw them differently.
-    ordered = rows.orderBy(*keys, *order)
+    ordered = rows.orderBy(*keys, *order).withColumn("_group", F.struct(*keys) if keys else F.lit(0))
     return materialize(
         ordered.selectExpr("*", "spark_partition_id() AS slice", "monotonically_increasing_id() AS serial")
     )
-
-
-def _partition_by(keys: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(keys)}" if keys else ""
-
-
-def _amount_before(keys: Sequence[str]) -> str:
-    return f"sum(amount) OVER ({_partition_by(keys)} ORDER BY slice) - amount"

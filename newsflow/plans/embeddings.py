@@ -10,7 +10,7 @@ from newsflow.models import Encoder
 from newsflow.models.checkpoints import CheckpointEncoder
 from newsflow.operators.inference import embed_articles
 from newsflow.plans.inputs import load_encoder, read_vectors
-from newsflow.runtime import output_folder, spread
+from newsflow.runtime import content_digest, materialize, output_folder, run_together, spread
 from newsflow.sources.csv import read_matrices, write_matrices
 from newsflow.sources.tables import read_articles, read_table, save_table
 
@@ -46,14 +46,26 @@ def embedding_matrix_round_trip(
 ) -> DataFrame:
     """Export the saved vectors as numeric CSV under ``matrices``, and describe each one as read back.
 
-    ``checksum`` weighs every value by its position, so it also shows values that changed places.
+    The job fails if a line is not ``width`` numbers wide or if any value has changed. ``checksum`` weighs every
+    value by its position, so that other tools can check their own reading of the files.
     """
-    path = f"{output_folder(spark, out_dir)}/matrices"
-    write_matrices(spread(read_vectors(spark, data_dir), "news_id"), path)
-    return read_matrices(spark, path, width).select(
-        "news_id",
-        "field",
-        F.size("embedding").alias("width"),
-        norm("embedding").alias("norm"),
-        dot("embedding", f"sequence(1, {width:d})").alias("checksum"),
+    path, vectors = f"{output_folder(spark, out_dir)}/matrices", read_vectors(spark, data_dir)
+    row_digest = F.xxhash64(*vectors.columns).alias("digest")
+    original, _ = run_together(
+        spark,
+        lambda: content_digest(vectors.select(row_digest)),
+        lambda: write_matrices(spread(vectors, "news_id"), path),
+    )
+    described = materialize(
+        read_matrices(spark, path, width).select(
+            "news_id",
+            "field",
+            F.size("embedding").alias("width"),
+            norm("embedding").alias("norm"),
+            dot("embedding", f"sequence(1, {width:d})").alias("checksum"),
+            row_digest,
+        )
     )
+    if content_digest(described.select("digest")) != original:
+        raise ValueError(f"The matrices in {path} differ from the vectors that were written.")
+    return described.drop("digest")

@@ -84,7 +84,7 @@ def read_csv(
     stored = StructType()
     for field in fields:
         stored.add(field.name, StringType() if field.name in nested else field.dataType)
-    frame = reader.csv(path, stored, lineSep=line_end, mode="FAILFAST")
+    frame = reader.csv(path, stored, lineSep=line_end, mode="FAILFAST", enforceSchema=False)
     frame = _without_placeholders(frame, missing_in)
     return frame.withColumns({name: F.from_json(f"`{name}`", kind) for name, kind in nested.items()})
 

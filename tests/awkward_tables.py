@@ -53,8 +53,8 @@ _ARTICLES = 330
 _DAYS = [day for day in (date(2024, 10, 1) + timedelta(n) for n in range(105)) if day.weekday() < 5]
 
 
-def write_awkward_tables(folder: Path) -> str:
-    random = np.random.default_rng(5)
+def write_awkward_tables(folder: Path, seed: int = 5) -> str:
+    random = np.random.default_rng(seed)
     news = _news(random)
     return write_tables(
         folder,

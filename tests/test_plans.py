@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import time
 from datetime import date, timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
 import pandas as pd
@@ -12,7 +14,7 @@ import pytest
 from newsflow import plans, runtime
 from newsflow.operators.groups import Groups, by_size, map_small_groups, output_schema
 from newsflow.operators.market import MarketWindow, with_market_change
-from tests.support import rows_of, session_settings
+from tests.support import assert_same_rows, rows_of, session_settings, stated
 
 RELATIONAL_JOBS = [
     "abnormal_news_volume",
@@ -92,6 +94,27 @@ def test_no_task_gets_much_more_than_a_block_of_any_group(spark, small_blocks):
     assert sum(sizes) == len(families) and max(sizes) < 1.5 * 48
 
 
+@pytest.mark.parametrize("job", ["market_timeline", "model_leaderboard", "news_novelty"])
+def test_results_survive_the_loss_of_shuffle_output(spark, small_blocks, no_broadcasts, awkward_dir, job):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def lose_executor():
+        # Three losses, because Spark gives a stage four attempts.
+        for _ in range(3):
+            time.sleep(0.4)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    result, _ = runtime.run_together(spark, lambda: getattr(plans, job)(spark, awkward_dir).toArrow(), lose_executor)
+    assert_same_rows(result, stated(awkward_dir, job))
+
+
+def test_the_timeline_is_stored_in_order_across_several_files(spark, tiny_dir, out_dir):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        plans.market_timeline(spark, tiny_dir, out_dir)
+    parts = [pd.read_parquet(path) for path in sorted(Path(out_dir, "timeline").glob("*.parquet"))]
+    assert len(parts) > 1 and pd.concat(parts)["position"].is_monotonic_increasing
+
+
 def test_a_join_side_is_broadcast_only_within_the_limit(spark, no_broadcasts, plan_of):
     def plan_with(rows):
         return plan_of(spark.range(100).join(runtime.lookup_side(spark.range(rows)), "id"))
