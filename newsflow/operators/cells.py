@@ -192,7 +192,7 @@ def _choose_pivots(members: DataFrame, parents: Groups, target_rows: int, branch
             yield columns_of(block[: len(pivots)], child=children, pivot=to_vectors(pivots))
 
     schema = output_schema(members, keys, "child bigint, pivot array<double>")
-    return materialize(map_small_groups(sample, keys, fit, schema))
+    return materialize(map_small_groups(sample, keys, fit, schema, parents.rows * _SAMPLE_PER_PIVOT // target_rows))
 
 
 def _to_pivots(block: pa.Table, pivots: pa.Table) -> np.ndarray:

@@ -53,6 +53,7 @@ class Groups:
     row_id: str
     sizes: DataFrame
     count: int
+    rows: int
     smallest: int
     largest: int
 
@@ -64,8 +65,8 @@ class Groups:
 
     @classmethod
     def _from_sizes(cls, keys: list[str], row_id: str, sizes: DataFrame) -> Groups:
-        count, smallest, largest = sizes.selectExpr("count(*)", "min(group_rows)", "max(group_rows)").first()
-        return cls(keys, row_id, sizes, count, smallest or 0, largest or 0)
+        figures = sizes.selectExpr("count(*)", "sum(group_rows)", "min(group_rows)", "max(group_rows)").first()
+        return cls(keys, row_id, sizes, *(figure or 0 for figure in figures))
 
     @property
     def few(self) -> bool:
@@ -134,11 +135,13 @@ class Groups:
 
         Without ``partner_groups``, a group's partners are taken to be a single block.
         """
-        grid = self.block_counts("blocks", rows_per_block)
+        size = rows_per_block or block_rows(rows.sparkSession)
+        grid, meetings = self.block_counts("blocks", size), max(self.count, math.ceil(self.rows / size))
         if partner_groups is None:
             grid = grid.selectExpr("*", "1L AS shards")
         else:
-            grid = partner_groups.attach(grid, partner_groups.block_counts("shards", rows_per_block))
+            grid = partner_groups.attach(grid, partner_groups.block_counts("shards", size))
+            meetings *= math.ceil(partner_groups.rows / max(partner_groups.count, 1) / size)
 
         def tiles(side: DataFrame, own: str, other: str, salt: str) -> GroupedData:
             placed = self.attach(side, grid).selectExpr(
@@ -146,7 +149,7 @@ class Groups:
                 f"pmod(xxhash64({salt}), {own}s) AS {own}",
                 f"explode(sequence(0L, {other}s - 1)) AS {other}",
             )
-            return gathered(placed, [*self.keys, "block", "shard"], self.count)
+            return gathered(placed, [*self.keys, "block", "shard"], meetings)
 
         left = tiles(rows, "block", "shard", self.row_id)
         right = tiles(partners, "shard", "block", partner_groups.row_id if partner_groups else "0")
@@ -172,7 +175,7 @@ class Groups:
                 values = dict(zip(grouping, key)) | finish(reduce(lambda left, right: left.merge(right), parts))
                 yield from _as_table({name: [value] for name, value in values.items()}, layout).to_batches()
 
-            return gathered(level, grouping).applyInArrow(merge, schema)
+            return gathered(level, grouping, self.count).applyInArrow(merge, schema)
 
         parts = math.ceil(self.largest / block_rows(rows.sparkSession))
         while parts > _FAN_IN:
@@ -220,17 +223,18 @@ class Groups:
 def by_size(
     rows: DataFrame,
     groups: Groups,
-    small: Callable[[DataFrame], DataFrame],
+    small: Callable[[DataFrame, Groups], DataFrame],
     large: Callable[[DataFrame, Groups], DataFrame],
 ) -> DataFrame:
     """Apply ``small`` to the rows of the groups that fit in one block, and ``large`` to all others."""
     limit = block_rows(rows.sparkSession)
     if groups.largest <= limit:
-        return small(rows)
+        return small(rows, groups)
     if groups.smallest > limit:
         return large(rows, groups)
     big = groups.larger_than(limit)
-    return small(big.attach(rows, big.sizes, "anti")).unionByName(large(big.attach(rows, big.sizes, "semi"), big))
+    small_rows, large_rows = (big.attach(rows, big.sizes, how) for how in ("anti", "semi"))
+    return small(small_rows, groups).unionByName(large(large_rows, big))
 
 
 def map_small_groups(
@@ -238,12 +242,13 @@ def map_small_groups(
     keys: Sequence[str],
     kernel: Callable[[pa.Table, list[slice]], Iterable[Columns]],
     schema: StructType,
+    expected_rows: int,
     order: Sequence[str] = (),
 ) -> DataFrame:
     """Call ``kernel(table, spans)`` for tables of several whole groups, each sorted by ``order``.
 
     Every group must fit in one block. Taking many at a time saves the fixed cost per group, which is most of
-    the work when the typical group has a handful of rows.
+    the work when the typical group has a handful of rows. ``expected_rows`` only sets the number of tasks.
     """
     spark, keys, layout = rows.sparkSession, list(keys), to_arrow_schema(schema)
     ship_package(spark)
@@ -265,7 +270,8 @@ def map_small_groups(
             for columns in kernel(table.combine_chunks(), spans):
                 yield from _as_table(columns, layout).to_batches()
 
-    return rows.repartition(task_count(spark), *keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    tasks = task_count(spark, expected_rows // block_rows(spark))
+    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
 def packed(vectors: DataFrame) -> DataFrame:
@@ -281,12 +287,11 @@ def packed(vectors: DataFrame) -> DataFrame:
     return materialize(vectors)
 
 
-def gathered(rows: DataFrame, keys: Sequence[str], expected_groups: int = 0) -> GroupedData:
-    """Group rows for costly work. With many groups there are more tasks than usual, to even out their sizes."""
+def gathered(rows: DataFrame, keys: Sequence[str], blocks: int = 0) -> GroupedData:
+    """Group rows for costly work, of which there are about ``blocks`` pieces."""
     ship_package(rows.sparkSession)
-    usual = task_count(rows.sparkSession)
     # Renaming gives the columns new identities, without which Spark refuses to cogroup two related frames.
-    return rows.toDF(*rows.columns).repartition(min(max(expected_groups // 4, usual), 4 * usual), *keys).groupBy(*keys)
+    return rows.toDF(*rows.columns).repartition(task_count(rows.sparkSession, blocks), *keys).groupBy(*keys)
 
 
 def cogrouped(

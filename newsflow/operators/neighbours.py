@@ -45,12 +45,8 @@ def find_neighbours(points: DataFrame, keys: Sequence[str], search: Search) -> D
     defaults = {"seeks": "true", "offered": "true", "stamp": "0L"}
     optional = (name if name in points.columns else f"{value} AS {name}" for name, value in defaults.items())
     points = points.selectExpr(*keys, "id", "embedding", *optional)
-    return by_size(
-        points,
-        Groups.of(points, keys, "id"),
-        lambda rows: _search_small(rows, list(keys), search),
-        lambda rows, groups: _search_large(rows, groups, search),
-    )
+    groups = Groups.of(points, keys, "id")
+    return by_size(points, groups, partial(_search_small, search=search), partial(_search_large, search=search))
 
 
 def build_index(candidates: DataFrame, groups: Groups, search: Search) -> CellIndex:
@@ -86,7 +82,8 @@ def search_index(index: CellIndex, queries: DataFrame, search: Search) -> DataFr
     return _search_cells(index, index.reachable_cells(queries), search)
 
 
-def _search_small(points: DataFrame, keys: list[str], search: Search) -> DataFrame:
+def _search_small(points: DataFrame, groups: Groups, search: Search) -> DataFrame:
+    keys = groups.keys
     reach = np.inf if search.radius is None else search.radius
 
     def within_groups(table: pa.Table, spans: list[slice]) -> Iterator[Columns]:
@@ -111,7 +108,8 @@ def _search_small(points: DataFrame, keys: list[str], search: Search) -> DataFra
         yield as_columns(waiting)
 
     added = f"neighbour {_id_type(points)}, distance double" + (", rank int" if search.k else "")
-    return map_small_groups(points, keys, within_groups, output_schema(points, [*keys, "id"], added), order=["id"])
+    schema = output_schema(points, [*keys, "id"], added)
+    return map_small_groups(points, keys, within_groups, schema, groups.rows, order=["id"])
 
 
 def _search_large(points: DataFrame, groups: Groups, search: Search) -> DataFrame:

@@ -72,15 +72,17 @@ def reduce_vectors(vectors: DataFrame, keys: Sequence[str], fit: Reduction, leas
     vectors = vectors.selectExpr("*", f"bigint({least_distinct}) AS least_distinct")
     added = ", ".join(f"{name} {kind}" for name, kind in fit.outputs.items()) + ", points bigint"
     schema = output_schema(vectors, vectors.drop("embedding", "least_distinct").columns, added)
+    kernel = partial(_reduce_blocks, fit=fit)
     return by_size(
         vectors,
         Groups.of(vectors, keys),
-        lambda rows: map_small_groups(rows, keys, partial(_reduce_blocks, fit=fit), schema, order=["news_id"]),
+        lambda rows, groups: map_small_groups(rows, keys, kernel, schema, groups.rows, order=["news_id"]),
         lambda rows, groups: _reduce_large(rows, groups, fit).select(*schema.names),
     )
 
 
 def _reduce_large(vectors: DataFrame, groups: Groups, fit: Reduction) -> DataFrame:
+    """Components and their clusters are fitted while the neighbours are found; the layout then needs both."""
     keys, centres = groups.keys, {}
     vectors = packed(vectors).selectExpr("*", "xxhash64(embedding) AS id")
 

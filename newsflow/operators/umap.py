@@ -86,10 +86,11 @@ def lay_out(points: DataFrame, starts: DataFrame, groups: Groups, seed: int) ->
     start = f"zip_with(pc, variances, (x, variance) -> coalesce(try_divide({_START_SPREAD}D * x, sqrt(variance)), 0D))"
     positions = starts.selectExpr(*keys, "id", "copies", f"{start} AS position")
     watched, schema = materialize(_watched_points(points, keys)), output_schema(positions, positions.columns)
+    blocks = groups.rows // block_rows(points.sparkSession)
     for epochs in _PASSES:
-        in_sight = gathered(watched.join(positions, [*keys, "id"]), patch)
-        move = partial(_move_patch, epochs=epochs, seed=seed)
-        positions = materialize(cogrouped(gathered(points.drop("abroad"), patch), in_sight, move, schema))
+        own = gathered(points.drop("abroad"), patch, blocks)
+        in_sight = gathered(watched.join(positions, [*keys, "id"]), patch, blocks)
+        positions = materialize(cogrouped(own, in_sight, partial(_move_patch, epochs=epochs, seed=seed), schema))
     return positions.drop("copies")
 
 

@@ -22,6 +22,7 @@ _MARKS_PER_HAND = 2000
 def mean_vectors(vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``mean`` of each group's ``embedding``."""
     vectors = vectors.select(*keys, "news_id", "embedding")
+    schema = output_schema(vectors, keys, "mean array<double>")
 
     def of_small_groups(table: pa.Table, spans: list[slice]) -> Iterator[Columns]:
         values = to_matrix(table["embedding"])
@@ -31,7 +32,7 @@ def mean_vectors(vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
     return by_size(
         vectors,
         Groups.of(vectors, keys),
-        lambda rows: map_small_groups(rows, keys, of_small_groups, output_schema(rows, keys, "mean array<double>")),
+        lambda rows, groups: map_small_groups(rows, keys, of_small_groups, schema, groups.rows),
         lambda rows, groups: groups.aggregate(rows, _Total.of, "mean array<double>"),
     )
 
@@ -73,7 +74,8 @@ def distance_percentiles(vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
     dealt = groups.attach(vectors, groups.sizes).selectExpr(
         *keys, f"pmod(xxhash64(news_id), {hands}) AS hand", "embedding"
     )
-    marks = map_small_groups(dealt, [*keys, "hand"], _distance_marks, output_schema(dealt, keys, "distance double"))
+    schema = output_schema(dealt, keys, "distance double")
+    marks = map_small_groups(dealt, [*keys, "hand"], _distance_marks, schema, groups.rows)
     shares = ", ".join(f"{percent / 100}D" for percent in range(1, 100))
     estimates = marks.groupBy(*keys).agg(F.expr(f"percentile_approx(distance, array({shares})) AS distances"))
     return (

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from newsflow.session import broadcast_rows
 from newsflow.sources import files
 
+_BLOCKS_PER_TASK = 32
+
 _setup_lock = threading.RLock()
 _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -99,9 +101,13 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores else scan
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage whose cost is arithmetic, which Spark would merge if it went by bytes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(spark: SparkSession, blocks: int = 0) -> int:
+    """Partitions for a stage whose cost is arithmetic, which Spark would merge if it went by bytes.
+
+    With many ``blocks`` of work there are more: first to even out their sizes, then to keep each task short.
+    """
+    usual = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(usual, min(blocks // 2, 4 * usual), blocks // _BLOCKS_PER_TASK)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -87,7 +87,7 @@ def test_no_task_gets_much_more_than_a_block_of_any_group(spark, small_blocks):
     sizes = by_size(
         rows,
         Groups.of(rows, ["family"]),
-        lambda small: map_small_groups(small, ["family"], of_groups, schema),
+        lambda small, groups: map_small_groups(small, ["family"], of_groups, schema, groups.rows),
         lambda large, groups: groups.meet(large, groups.sizes, lambda block, _: {"size": [len(block)]}, schema),
     )
     sizes = [size for (size,) in rows_of(sizes)]
