@@ -15,6 +15,8 @@ _PRODUCT_CELLS = 1 << 21
 _DIFFERENCE_CELLS = 1 << 16
 # Copies of a vector are worth sorting out once they are this many times k.
 _MANY_COPIES = 8
+# More pairs per vector than this mostly come from copies, whose distances are then computed only once.
+_MANY_PAIRS = 32
 
 
 @dataclass(frozen=True)
@@ -176,6 +178,18 @@ def _shortlist(
 
 def _pair_squares(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Squared distances from the differences themselves: the same in every task, and 0 for equal vectors."""
+    if len(rows) <= _MANY_PAIRS * (len(left) + len(right)):
+        return _difference_squares(left, rows, right, columns)
+    (left_first, left_which), (right_first, right_which) = distinct_rows(left), distinct_rows(right)
+    cells = left_which[rows], right_which[columns]
+    wanted = np.zeros((len(left_first), len(right_first)), bool)
+    wanted[cells] = True
+    table, (some, others) = np.empty(wanted.shape), np.nonzero(wanted)
+    table[wanted] = _difference_squares(left, left_first[some], right, right_first[others])
+    return table[cells]
+
+
+def _difference_squares(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray) -> np.ndarray:
     squares, step = np.empty(len(rows)), max(_DIFFERENCE_CELLS // left.shape[1], 1)
     for start in range(0, len(rows), step):
         part = slice(start, start + step)

@@ -41,6 +41,10 @@ class Stages:
         """Save ``build()`` as CSV unless the stage is up to date."""
         self._run(name, depends_on, build, write_csv)
 
+    def finished(self, name: str) -> bool:
+        """Whether the stage has been completed, for whatever input."""
+        return bool(self._marker(name))
+
     def read_csv(self, name: str, missing_in: Sequence[str] = ()) -> DataFrame:
         """Read a finished CSV stage. Raises ``FileNotFoundError`` rather than expose half-written files."""
         return read_csv(self._spark, f"{self._folder}/{name}", self._schema(name), missing_in)

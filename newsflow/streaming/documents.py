@@ -9,9 +9,10 @@ from newsflow.models import Encoder
 from newsflow.operators import changes, kmeans, pca
 from newsflow.operators.groups import Groups, packed
 from newsflow.plans.inputs import load_encoder
-from newsflow.runtime import output_folder, run_together, spread
+from newsflow.runtime import output_folder, spread
 from newsflow.sources.keyed_table import KeyedTable
-from newsflow.sources.tables import read_articles, save_table
+from newsflow.sources.stages import Stages
+from newsflow.sources.tables import read_articles
 from newsflow.streaming.flows import DEFAULT_BATCHES, Flow, append_to, replay, upsert_into
 
 
@@ -28,26 +29,21 @@ def current_documents(feed: DataFrame, out_dir: str) -> Flow:
     return Flow([upsert_into(states, table), quarantine], table.read)
 
 
-def fit_headline_clusters(articles: DataFrame, encoder: Encoder, model_dir: str, n_clusters: int, seed: int) -> None:
-    """Save the principal plane of the headlines' vectors, and k-means centres on it, under ``model_dir``."""
+def fit_headline_clusters(articles: DataFrame, encoder: Encoder, n_clusters: int = 4, seed: int = 0) -> DataFrame:
+    """A model of one row: the principal plane of the headlines' vectors, and k-means centres on it."""
     vectors = packed(_headline_vectors(articles, encoder, "news_id"))
     groups = Groups.of(vectors, ["field"])
     scores, planes = pca.principal_scores(vectors, groups)
-    run_together(
-        articles.sparkSession,
-        lambda: save_table(planes, f"{model_dir}/plane"),
-        lambda: save_table(kmeans.fit_kmeans(scores, groups, "pc", n_clusters, seed), f"{model_dir}/centres"),
-    )
+    return groups.attach(planes, kmeans.fit_kmeans(scores, groups, "pc", n_clusters, seed))
 
 
-def cluster_assignments(feed: DataFrame, encoder: Encoder, model_dir: str, out_dir: str) -> Flow:
-    """Append each delivered headline's scores and nearest centre to ``assignments``; the model stays fixed."""
+def cluster_assignments(feed: DataFrame, encoder: Encoder, model: DataFrame, out_dir: str) -> Flow:
+    """Append each delivered headline's scores and nearest centre to ``assignments``; ``model`` stays fixed."""
     spark, path = feed.sparkSession, f"{out_dir}/assignments"
-    planes, centres = spark.read.parquet(f"{model_dir}/plane"), spark.read.parquet(f"{model_dir}/centres")
-    groups = Groups.of(planes, ["field"])
+    groups = Groups.of(model, ["field"])
     documents = changes.parse_documents(feed.where("kind != 'removed'").dropDuplicates(["delivery_id"]))
-    scores = pca.project(_headline_vectors(documents, encoder, "delivery_id", "news_id"), groups, planes)
-    assigned = kmeans.assign_clusters(scores, groups, centres, "pc").selectExpr(
+    scores = pca.project(_headline_vectors(documents, encoder, "delivery_id", "news_id"), groups, model)
+    assigned = kmeans.assign_clusters(scores, groups, model.select("field", "centres"), "pc").selectExpr(
         "delivery_id", "news_id", *plane("pc"), "cluster", *plane("centre")
     )
     return Flow([append_to(assigned, path)], lambda: spark.read.schema(assigned.schema).parquet(path))
@@ -71,13 +67,16 @@ def stream_assign_clusters(
     seed: int = 0,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Fit clusters on the stored headlines, then replay the feed through :func:`cluster_assignments`."""
-    out_dir = output_folder(spark, out_dir)
-    encoder, model_dir = load_encoder(spark, data_dir, encoder), f"{out_dir}/model"
-    fit_headline_clusters(spread(read_articles(spark, data_dir), "news_id"), encoder, model_dir, n_clusters, seed)
+    """Fit clusters on the stored headlines, then replay the feed through :func:`cluster_assignments`.
+
+    The fit is saved as ``model``, and a later attempt on the same folder keeps it.
+    """
+    out_dir, encoder = output_folder(spark, out_dir), load_encoder(spark, data_dir, encoder)
+    stored = spread(read_articles(spark, data_dir), "news_id")
+    model = Stages(spark, out_dir).table("model", (), lambda: fit_headline_clusters(stored, encoder, n_clusters, seed))
 
     def build(feed: DataFrame) -> Flow:
-        return cluster_assignments(feed, encoder, model_dir, out_dir)
+        return cluster_assignments(feed, encoder, model, out_dir)
 
     return replay(spark, data_dir, out_dir, ["news_feed"], build, batches)
 

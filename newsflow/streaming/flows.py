@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from newsflow.runtime import run_together
-from newsflow.sources import files
 from newsflow.sources.keyed_table import KeyedTable
+from newsflow.sources.stages import Stages
 from newsflow.sources.tables import SCHEMAS, read_table
 
 DEFAULT_BATCHES = 3
@@ -62,15 +62,17 @@ def replay(
 
     The rows are delivered unchanged to ``{out_dir}/inbox`` in ``batches`` parts, in their order of arrival.
     After each part the flow is started from its checkpoint, catches up and stops, as it would on a schedule.
+    A backfill that was stopped carries on from the first part that it had not delivered.
     """
-    if files.exists(spark, f"{out_dir}/inbox"):
-        raise FileExistsError(f"{out_dir} has been backfilled already; replaying would deliver every row twice.")
-    inboxes = [f"{out_dir}/inbox/{table}" for table in tables]
-    parts = run_together(spark, *(partial(_in_parts, spark, data_dir, table, batches) for table in tables))
-    flow = None
-    for delivery in zip(*parts):
-        run_together(spark, *(partial(rows.write.parquet, inbox, "append") for rows, inbox in zip(delivery, inboxes)))
-        flow = flow or build(*(read_stream(spark, inbox, table) for inbox, table in zip(inboxes, tables)))
+    inboxes = {table: Stages(spark, f"{out_dir}/inbox/{table}") for table in tables}
+    parts = run_together(spark, *(partial(_in_parts, spark, data_dir, out_dir, table, batches) for table in tables))
+    last, flow = len(parts[0]) - 1, None
+    for number, delivery in enumerate(zip(*parts)):
+        name = f"{number:05d}"
+        if number < last and all(inbox.finished(name) for inbox in inboxes.values()):
+            continue
+        run_together(spark, *(partial(inbox.table, name, (), rows) for inbox, rows in zip(inboxes.values(), delivery)))
+        flow = flow or build(*(read_stream(spark, f"{out_dir}/inbox/{table}/*", table) for table in tables))
         flow.catch_up()
     return flow.result()
 
@@ -105,9 +107,13 @@ def _checkpointed(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", f"{path}.checkpoint")
 
 
-def _in_parts(spark: SparkSession, data_dir: str, table: str, count: int) -> list[DataFrame]:
+def _in_parts(
+    spark: SparkSession, data_dir: str, out_dir: str, table: str, count: int
+) -> list[Callable[[], DataFrame]]:
+    """Cut a table into parts of similar size. The cuts are saved, so that every attempt uses the same ones."""
     rows, arrival = read_table(spark, data_dir, table), _ARRIVAL[table]
     shares = [number / count for number in range(1, count + 1)]
-    ends = rows.agg(F.percentile_approx(F.expr(arrival), shares)).first()[0] or [0] * count
-    part = " + ".join(["0", *(f"int({arrival} > {end})" for end in ends[:-1])])
-    return [rows.where(f"{part} = {number}") for number in range(count)]
+    ends = F.coalesce(F.percentile_approx(F.expr(arrival), shares), F.array_repeat(F.lit(0), count)).alias("ends")
+    cuts = Stages(spark, f"{out_dir}/inbox").table(f"{table}_cuts", (), lambda: rows.agg(ends)).first()["ends"][:-1]
+    part = " + ".join(["0", *(f"int({arrival} > {cut})" for cut in cuts)])
+    return [partial(rows.where, f"{part} = {number}") for number in range(len(cuts) + 1)]

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from newsflow import streaming
 from newsflow.plans.inputs import DEFAULT_MODEL, load_classifier
+from newsflow.sources import files
 from newsflow.sources.keyed_table import KeyedTable
 from newsflow.sources.tables import read_table
 from newsflow.streaming.bursts import news_bursts
@@ -116,10 +117,20 @@ def test_an_article_waits_for_its_prices_and_is_revised_by_late_ones(flows, inbo
     assert after(("X", 4, 4)) == [("ready", 4 * (20 - 6 * 5), 1)]
 
 
-def test_a_backfill_cannot_be_replayed_into_the_same_folder(spark, empty_dir, out_dir):
-    streaming.stream_classify_news(spark, empty_dir, out_dir, batches=1)
-    with pytest.raises(FileExistsError):
-        streaming.stream_classify_news(spark, empty_dir, out_dir)
+def test_a_stopped_backfill_carries_on_and_a_finished_one_adds_nothing(spark, awkward_dir, out_dir, monkeypatch):
+    write_bytes = files.write_bytes
+
+    def fail_on_the_second_part(spark, path, content=b""):
+        if "/00001/" in path:
+            raise ConnectionError("made-up failure")
+        write_bytes(spark, path, content)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "write_bytes", fail_on_the_second_part)
+        streaming.stream_classify_news(spark, awkward_dir, out_dir)
+    expected = stated(awkward_dir, "stream_classify_news")
+    assert_same_rows(streaming.stream_classify_news(spark, awkward_dir, out_dir), expected)
+    assert_same_rows(streaming.stream_classify_news(spark, awkward_dir, out_dir, batches=5), expected)
 
 
 def test_arriving_headlines_are_placed_by_the_model_of_the_stored_ones(spark, awkward_dir, tables, out_dir):
@@ -135,7 +146,7 @@ def test_arriving_headlines_are_placed_by_the_model_of_the_stored_ones(spark, aw
     scores = (arriving - stored.mean(axis=0)) @ components
 
     rows = as_pandas(streaming.stream_assign_clusters(spark, awkward_dir, out_dir)).sort_values("delivery_id")
-    centres = np.array(spark.read.parquet(f"{out_dir}/model/centres").first()["centres"])
+    centres = np.array(spark.read.parquet(f"{out_dir}/model").first()["centres"])
     fitted = all_distances(centres, svd_scores(stored)).argmin(axis=0)
     assert rows["delivery_id"].tolist() == deliveries
     assert rows["cluster"].tolist() == all_distances(centres, scores).argmin(axis=0).tolist()
