@@ -150,7 +150,7 @@ def test_adjusted_rand_index_matches_counting_pairs(spark):
     assert indices == pytest.approx({("a", "b"): expected, ("a", "renamed"): 1.0, ("b", "renamed"): expected})
 
 
-def test_agreement_tables_cover_the_articles_that_both_clusterings_have(spark, awkward_dir):
+def test_agreement_tables_cover_the_articles_that_both_clusterings_have(spark, any_blocks, awkward_dir):
     has_field = saved_vectors(awkward_dir).groupby("field")["news_id"].agg(set)
     cells = as_pandas(plans.cluster_agreement(spark, awkward_dir))
     totals = cells.groupby(["clustering_a", "clustering_b"])["articles"]

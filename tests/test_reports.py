@@ -86,7 +86,7 @@ def test_density_by_sign(spark, folder, out_dir):
     assert spark.read.parquet(f"{out_dir}/marginals").count() == 2 * 2 * 200
 
 
-def test_each_view_of_the_density_report_integrates_to_one(spark, data_dir):
+def test_each_view_of_the_density_report_integrates_to_one(spark, any_blocks, data_dir):
     report = as_pandas(plans.density_report(spark, data_dir, chosen=[1]))
     assert set(report["view"]) == {"by_cluster", "by_sign", "by_sign_in_cluster_1"}
     for (_, kind), view in report.groupby(["view", "kind"]):
