@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from newsflow.cli import JOBS
 from newsflow.session import BLOCK_ROWS, BROADCAST_ROWS, build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.support import session_settings, write_tables
@@ -20,7 +22,6 @@ def spark(tmp_path_factory):
         "spark.buffer.pageSize": "1m",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "3g",
-        "spark.python.unix.domain.socket.enabled": "true",
         "spark.sql.artifact.isolation.enabled": "false",
         # Not UTC, so that any result that depended on the session's zone would fail its test.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -51,6 +52,23 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """The rows for a test's ``job`` and ``folder``. Tiny jobs mostly wait, so a module's are run side by side."""
+
+    def run(job, folder):
+        return JOBS[job](spark, folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    started = {
+        (case["job"], case["folder"]): pool.submit(run, case["job"], request.getfixturevalue(case["folder"]))
+        for case in cases
+    }
+    yield lambda job, folder: started[job, folder].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def tables(tmp_path_factory):
     """Writes the given rows as input tables and returns their folder."""

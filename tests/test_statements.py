@@ -2,15 +2,13 @@
 
 import pytest
 
-from newsflow.cli import JOBS
 from newsflow.statements import sql_statements
 from tests.support import assert_same_rows, stated
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 @pytest.mark.parametrize("job", sql_statements())
-def test_job_matches_its_statement(spark, request, job, folder):
-    folder = request.getfixturevalue(folder)
-    expected = stated(folder, job)
+def test_job_matches_its_statement(result_of, request, job, folder):
+    expected = stated(request.getfixturevalue(folder), job)
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[job](spark, folder), expected)
+    assert_same_rows(result_of(job, folder), expected)
