@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from newsflow.runtime import lookup_side, materialize, splittable
 
 # A window over one summary row per slice, of which there are as many as shuffle partitions.
-_AMOUNT_BEFORE = "sum(amount) OVER (PARTITION BY _group ORDER BY slice) - amount"
+_EARLIER_SLICES = "OVER (PARTITION BY _group ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -27,7 +27,7 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     offsets = slices.selectExpr(
         "_group",
         "slice",
-        f"{_AMOUNT_BEFORE} + 1 - first_serial AS shift",
+        f"coalesce(sum(amount) {_EARLIER_SLICES}, 0) + 1 - first_serial AS shift",
         "sum(amount) OVER (PARTITION BY _group) AS group_size",
     )
     return sliced.join(lookup_side(offsets), ["_group", "slice"]).selectExpr(
@@ -37,13 +37,14 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 
 def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amount: str) -> DataFrame:
     """Add ``running_total``: the sum of ``amount`` over the group's rows up to and including this one."""
-    sliced = _ordered_slices(rows, keys, order)
-    slices = sliced.groupBy("_group", "slice").agg(F.expr(f"sum({amount}) AS amount"))
-    offsets = slices.selectExpr("_group", "slice", f"{_AMOUNT_BEFORE} AS shift")
-    return sliced.join(offsets, ["_group", "slice"]).selectExpr(
-        "* EXCEPT (_group, slice, serial, shift)",
-        f"shift + sum({amount}) OVER (PARTITION BY _group, slice ORDER BY serial) AS running_total",
-    )
+    partial = _running(rows, keys, order, "sum", amount)
+    return partial.selectExpr(*rows.columns, "coalesce(earlier_slices, 0) + own_slice AS running_total")
+
+
+def running_minimum(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str) -> DataFrame:
+    """Add ``running_minimum``: the least non-null ``value`` of the group's rows up to and including this one."""
+    partial = _running(rows, keys, order, "min", value)
+    return partial.selectExpr(*rows.columns, "least(earlier_slices, own_slice) AS running_minimum")
 
 
 def systematic_sample(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int) -> DataFrame:
@@ -100,6 +101,16 @@ def rank_correlation(rows: DataFrame, left: str, right: str, row_id: str = "news
     return pairs.selectExpr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS spearman")
 
 
+def _running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], how: str, value: str) -> DataFrame:
+    """Aggregate ``value`` over the group's ``earlier_slices``, and over its ``own_slice`` up to each row."""
+    sliced = _ordered_slices(rows, keys, order)
+    slices = sliced.groupBy("_group", "slice").agg(F.expr(f"{how}({value}) AS amount"))
+    offsets = slices.selectExpr("_group", "slice", f"{how}(amount) {_EARLIER_SLICES} AS earlier_slices")
+    return sliced.join(offsets, ["_group", "slice"]).selectExpr(
+        "*", f"{how}({value}) OVER (PARTITION BY _group, slice ORDER BY serial) AS own_slice"
+    )
+
+
 def _ordered_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     # Range boundaries are sampled, so the slices are stored: a recomputation could draw them differently.
     ordered = rows.orderBy(*keys, *order).withColumn("_group", F.struct(*keys) if keys else F.lit(0))

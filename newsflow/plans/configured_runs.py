@@ -79,7 +79,7 @@ def enrich_configured_runs(
 
     def fit_runs() -> DataFrame:
         vectors = inference.embed_articles(needed_texts, load_encoder(spark, data_dir, encoder))
-        embeddings = publish("embeddings", vectors.join(kept.select("run_id", "news_id"), "news_id"))
+        embeddings = publish("embeddings", vectors.join(lookup_side(kept.select("run_id", "news_id")), "news_id"))
         return materialize(_coordinates_per_run(embeddings, runs, seed))
 
     coordinates, sentiments, *_ = run_together(

@@ -45,13 +45,20 @@ def read_vectors(spark: SparkSession, data_dir: str, field: str | None = None) -
     return vectors if field is None else vectors.where(F.col("field") == field)
 
 
+def read_vectors_of(articles: DataFrame, data_dir: str, field: str | None = None) -> DataFrame:
+    """The saved vectors of ``articles``, a frame of a few narrow columns, beside those columns.
+
+    The articles are stored first, because fits read their input several times. Counting them also settles which
+    side to broadcast; left to its estimates, Spark takes a vector for one number and picks the wrong one.
+    """
+    return read_vectors(articles.sparkSession, data_dir, field).join(lookup_side(articles), "news_id")
+
+
 def read_labelled_vectors(
     spark: SparkSession, data_dir: str, window: MarketWindow, cap: LengthCap, *columns: str
 ) -> DataFrame:
     """The saved vectors of the usable articles, with the chosen ``columns`` of :func:`read_labelled`."""
-    # Fits read their input several times, and should not label the articles anew each time.
-    labels = lookup_side(read_labelled(spark, data_dir, window, cap).select("news_id", *columns))
-    return read_vectors(spark, data_dir).join(labels, "news_id")
+    return read_vectors_of(read_labelled(spark, data_dir, window, cap).select("news_id", *columns), data_dir)
 
 
 def read_saved_predictions(spark: SparkSession, data_dir: str, models: Names = None) -> DataFrame:

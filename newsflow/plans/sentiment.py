@@ -124,7 +124,9 @@ def title_body_consistency(spark: SparkSession, data_dir: str, *, model: str = D
     """Whether a headline fits its story: the cosine of their vectors, and whether their sentiments conflict."""
     titles = read_vectors(spark, data_dir, "title").selectExpr("news_id", "embedding AS title")
     bodies = read_vectors(spark, data_dir, "body").selectExpr("news_id", "embedding AS body")
-    subjects = titles.join(bodies, "news_id").select("news_id", cosine("title", "body").alias("similarity"))
+    # Spark underestimates the size of vectors, and would broadcast one side.
+    both = titles.join(bodies.hint("merge"), "news_id")
+    subjects = both.select("news_id", cosine("title", "body").alias("similarity"))
     by_field = (F.expr(f"max(polarity) FILTER (WHERE field = '{field}') AS {field}_polarity") for field in TEXT_FIELDS)
     tones = _polarities(spark, data_dir, model).groupBy("news_id").agg(*by_field)
     return subjects.join(tones, "news_id", "left").selectExpr("*", "title_polarity * body_polarity = -1 AS conflict")

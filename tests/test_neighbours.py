@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from datetime import timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,7 +11,7 @@ from newsflow.operators.block_search import Lag, Search
 from newsflow.operators.fuzzy_graph import link_strengths
 from newsflow.operators.groups import Groups
 from newsflow.operators.neighbours import build_index, find_neighbours
-from tests.support import all_distances, as_pandas, assert_same_rows, matrix, rows_of, saved_vectors, stated
+from tests.support import all_distances, as_pandas, assert_same_rows, matrix, rows_of, saved_vectors, stated, utc
 
 
 def scattered_points(groups: int = 3, size: int = 900, offset: float = 0.0) -> pd.DataFrame:
@@ -99,6 +101,18 @@ def test_jobs_do_not_depend_on_the_block_size(spark, small_blocks, awkward_dir,
     assert_same_rows(getattr(plans, job)(spark, awkward_dir), stated(awkward_dir, job))
 
 
+@pytest.mark.parametrize("direction", [1, -1], ids=["rising_ids", "falling_ids"])
+def test_novelty_of_a_story_that_is_repeated_for_months(spark, small_blocks, no_broadcasts, tables, direction):
+    vectors = matrix(scattered_points(size=600)["embedding"])
+    # Six stories share each time, so many are exactly 720 hours apart; one pause is longer than that.
+    times = [utc("2024-09-01 00:00:00") + timedelta(days=n // 6 + 31 * (n > 450)) for n in range(600)]
+    folder = tables(
+        news=[(direction * n, "X", time) for n, time in enumerate(times)],
+        saved_embeddings=[(direction * n, "X", "body", vector) for n, vector in enumerate(vectors)],
+    )
+    assert_same_rows(plans.news_novelty(spark, folder), stated(folder, "news_novelty"))
+
+
 def test_peers_of_more_tickers_than_fit_in_a_block(spark, small_blocks, tables):
     profiles = matrix(scattered_points(size=300)["embedding"])
     rows = [(n, "a\u00c9B"[n % 3] + str(n), "body", profile * (1 + n % 4)) for n, profile in enumerate(profiles)]

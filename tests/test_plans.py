@@ -59,6 +59,13 @@ def test_the_market_change_reads_no_text_and_broadcasts_only_the_benchmark(spark
     assert len(re.findall(r"\) BroadcastExchange", plan)) == 1
 
 
+@pytest.mark.parametrize("job", ["weekly_embedding_drift", "title_body_consistency", "news_novelty"])
+def test_vectors_are_not_broadcast_even_when_their_file_is_small(spark, tiny_dir, plan_of, job):
+    plan = plan_of(getattr(plans, job)(spark, tiny_dir))
+    broadcast_columns = re.findall(r"\) BroadcastExchange\nInput (.*)", plan)
+    assert broadcast_columns and not re.search(r"\b(embedding|title|body)#", " ".join(broadcast_columns))
+
+
 def test_a_day_with_a_third_of_all_articles_is_split_over_tasks(spark, no_broadcasts, plan_of):
     days = [date(2024, 1, 1) + timedelta(n) for n in range(20)]
     sessions = spark.createDataFrame([(t, day, 1.0) for t in ("0", "SPY") for day in days], ["ticker", "date", "close"])

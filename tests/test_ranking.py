@@ -29,6 +29,8 @@ def test_positions_and_running_totals(spark, values):
     assert positions == sorted(zip(values["news_id"], groups.cumcount() + 1, groups.transform("size")))
     totals = rows_of(ranking.running_total(frame, ["family"], order, "noisy"), "news_id", "running_total")
     assert totals == sorted(zip(values["news_id"], groups.cumsum()))
+    minima = rows_of(ranking.running_minimum(frame, ["family"], order, "noisy"), "news_id", "running_minimum")
+    assert minima == sorted(zip(values["news_id"], groups.cummin()))
 
 
 def test_medians(spark, values):
