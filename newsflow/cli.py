@@ -18,11 +18,11 @@ from newsflow.sources.tables import save_table
 JOBS: dict[str, Callable] = {name: getattr(package, name) for package in (plans, streaming) for name in package.__all__}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. A job without output files of its own gets its result saved under its name."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    """Run one of ``jobs``. A job without output files of its own gets its result saved under its name."""
+    parser = _parser(jobs)
     request = parser.parse_args(arguments)
-    job = JOBS[request.job]
+    job = jobs[request.job]
     settings = json.loads(Path(request.settings).read_text(encoding="utf-8")) if request.settings else {}
     try:
         options = job_options(job, settings | dict(request.set))
@@ -58,12 +58,12 @@ def job_options(job: Callable, settings: Mapping[str, Any]) -> dict[str, Any]:
     return options
 
 
-def _parser() -> argparse.ArgumentParser:
-    listing = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    listing = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="newsflow", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB")
+    parser.add_argument("job", choices=jobs, metavar="JOB")
     parser.add_argument("--data", required=True, help="folder of the input tables")
     parser.add_argument("--out", required=True, help="folder in which the job's tables are written")
     parser.add_argument("--settings", help="JSON file of options")
