@@ -1,0 +1,39 @@
+"""Connected components by alternating large and small stars (Kiveris et al., SoCC 2014)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from newsflow.operators.joins import salted_join
+from newsflow.runtime import materialize
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """From ``links(node, other)``: each ``node`` with its component's smallest node, ``root``, unless it is that.
+
+    The number of links never grows, and the number of rounds grows with the logarithm of a component's size.
+    """
+    edges = links.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
+    edges = materialize(edges.distinct())
+    while not _are_stars(edges):
+        edges = _small_stars(_large_stars(edges))
+    return edges
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    ends = edges.selectExpr("inline(array(struct(node AS id, 1 AS down), struct(root AS id, 0 AS down)))")
+    return ends.groupBy("id").agg(F.expr("max(down) = 1 AND count(*) > 1 AS is_inner")).where("is_inner").count() == 0
+
+
+def _large_stars(edges: DataFrame) -> DataFrame:
+    """Every node hands its larger neighbours to its smallest one."""
+    lowest = edges.groupBy(F.col("node").alias("via")).agg(F.expr("min(root) AS lowest"))
+    handed = salted_join(edges.withColumnRenamed("root", "via"), lowest, "via", "node")
+    return materialize(handed.selectExpr("node", "coalesce(lowest, via) AS root"))
+
+
+def _small_stars(edges: DataFrame) -> DataFrame:
+    """Every node hands itself and its smaller neighbours to its smallest one."""
+    handed = salted_join(edges, edges.groupBy("node").agg(F.expr("min(root) AS lowest")), "node", "root")
+    return materialize(handed.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct())
