@@ -45,7 +45,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     direct = materialize(neighbours(responses.selectExpr("record_id AS capture_id", "record_id")))
     requests = direct.join(others.where("record_type = 'request'"), "record_id", "semi")
     indirect = neighbours(requests).join(others.where("record_type = 'metadata'"), "record_id", "semi")
-    attached = others.join(direct.union(indirect).distinct(), "record_id", "left").withColumn(
+    attached = others.join(direct.unionByName(indirect).distinct(), "record_id", "left").withColumn(
         "capture_id", F.expr("coalesce(capture_id, array_min(concurrent_to), record_id)")
     )
     by_id = "(a, b) -> CASE WHEN a.record_id < b.record_id THEN -1 WHEN a.record_id > b.record_id THEN 1 ELSE 0 END"
