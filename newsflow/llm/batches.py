@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 _SLICE_BYTES = 4 << 20
-_MEMO_BYTES = 8 << 20
+_MEMO_BYTES = 96 << 20
+_BYTES_PER_ENTRY = 120
 
 
 def slices(sizes: np.ndarray) -> Iterator[slice]:
@@ -57,17 +58,22 @@ def expand(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Memo:
-    """Applies a costly function of arrays once per distinct key, and remembers the first megabytes of keys."""
+    """Applies a costly function of binary columns once per distinct value, and remembers as many as it has room for."""
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array]):
-        self._compute = compute
-        self._keys: list[pa.Array] = []
-        self._values: list[pa.Array] = []
-
-    def __call__(self, keys: pa.Array) -> pa.Array:
-        known = sum(map(len, self._keys))
-        coded = pc.dictionary_encode(pa.concat_arrays([*self._keys, keys]))
-        values = pa.concat_arrays([*self._values, self._compute(coded.dictionary[known:])])
-        if coded.dictionary.nbytes <= _MEMO_BYTES:
-            self._keys, self._values = [coded.dictionary], [values]
-        return values.take(coded.indices[known:])
+        self._compute, self._room = compute, _MEMO_BYTES
+        self._rows: dict[bytes, int] = {}
+        self._results: list[pa.Array] = []
+
+    def __call__(self, values: pa.Array) -> pa.Array:
+        coded = pc.dictionary_encode(values)
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        rows = np.fromiter(map(self._rows.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(self._rows) + np.arange(len(new))
+        results = pa.concat_arrays([*self._results, self._compute(unseen := coded.dictionary.take(new))])
+        if self._room > 0:
+            self._room -= unseen.nbytes + _BYTES_PER_ENTRY * len(new)
+            self._rows.update(zip(distinct[new], rows[new].tolist()))
+            self._results = [results]
+        return results.take(rows).take(coded.indices)

@@ -1,8 +1,9 @@
 """Pretrained tokenizers, applied once per distinct pre-token instead of once per occurrence.
 
-A pre-token is a stretch of text from one space that follows a visible character up to the next. No piece of the
-usual vocabularies reaches across such a space, so a text's ids are those of its pre-tokens in a row. That is
-checked when a tokenizer is loaded; if it does not hold, each whole text is one pre-token.
+Texts are cut into pre-tokens before each space that follows a visible character, and if possible also before
+such a line break and before the full stop or comma after a word. No piece of the usual vocabularies reaches across
+these places, so a text's ids are those of its pre-tokens in a row. That is checked when a tokenizer is loaded,
+against its vocabulary and a trial text; cuts for which it does not hold are not made.
 """
 
 from __future__ import annotations
@@ -23,9 +24,12 @@ import tokenizers
 from newsflow.arrays import to_lists
 from newsflow.llm.batches import Memo, bytes_of, cut_bytes
 
-_PROBE = "Two  words,\n then\tmore … x \n y ▁ z  é ́ 12 34's in the   end "
-_SPANS_WORDS = re.compile("[^ ▁Ā-Ġ][ ▁Ġ]")
-_TEXTS_PER_CALL = 8192
+_WHOLE_TEXTS, _AT_SPACES, _AT_STOPS = range(3)
+# The pieces that rule out each kind of cut. Byte-level vocabularies spell the bytes up to the space as Ā to Ġ.
+_SPANNING = {_AT_SPACES: re.compile("[^ ▁Ā-Ġ][ ▁Ġ]"), _AT_STOPS: re.compile("[^ ▁Ā-Ġ][\nĊ]|[a-z][.,]")}
+_PROBE = "Two  words,\n then\tmore … x \n y ▁ z\u00a0 é \u0301 12 34's in the end.\nNext,'s a.b\n\nc...d,  e\n f "
+_TEXTS_PER_CALL = 256
+_WORDS_PER_TEXT = 64
 
 
 class Tokenizer:
@@ -45,7 +49,7 @@ class Tokenizer:
 
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pre-tokens of non-null texts as one binary column, and the bounds of each text's run in it."""
-        return self._split(texts, self._is_separable)
+        return self._split(texts, self._finest_cuts)
 
     def count_pieces(self, pre_tokens: pa.Array) -> pa.Array:
         """How many ids each pre-token has."""
@@ -69,34 +73,63 @@ class Tokenizer:
         return model
 
     @cached_property
-    def _is_separable(self) -> bool:
+    def _finest_cuts(self) -> int:
+        def probed(how: int) -> list[int]:
+            return list(chain(*self._encode(self._split(pa.array([_PROBE]), how)[0])))
+
         model = self._model
-        pieces = map(model.id_to_piece, range(len(model))) if self._is_sentencepiece else model.get_vocab()
+        vocabulary = map(model.id_to_piece, range(len(model))) if self._is_sentencepiece else model.get_vocab()
         # Byte-level vocabularies spell a no-break space with these two characters.
-        if any(_SPANS_WORDS.search(piece.replace("Âł", " ")) for piece in pieces):
-            return False
-        whole, cut = (list(chain(*self._encode(self._split(pa.array([_PROBE]), how)[0]))) for how in (False, True))
-        return whole == cut
+        pieces = [piece.replace("Âł", " ") for piece in vocabulary]
+        for how, spanning in _SPANNING.items():
+            if any(map(spanning.search, pieces)) or probed(how) != probed(_WHOLE_TEXTS):
+                return how - 1
+        return _AT_STOPS
 
     @cached_property
     def _remembered(self) -> Memo:
-        def id_lists(pre_tokens: pa.Array) -> pa.Array:
-            sizes, ids = [], []
-            for encoded in self._encode(pre_tokens):
-                sizes.append(len(encoded))
-                ids += encoded
-            return to_lists(np.array(sizes, np.int32), np.array(ids, "<u4"))
-
-        return Memo(id_lists)
+        return Memo(self._id_lists)
 
-    def _split(self, texts: pa.Array, at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
+    @cached_property
+    def _word_ends(self) -> np.ndarray | None:
+        """The ids that end a word, if the vocabulary marks them and has no use for white space."""
+        suffix = not self._is_sentencepiece and getattr(self._model.model, "end_of_word_suffix", None)
+        if not suffix or self._finest_cuts == _WHOLE_TEXTS or any(self._encode(pa.array([b" ", b"\n"]))):
+            return None
+        return np.array([number for piece, number in self._model.get_vocab().items() if piece.endswith(suffix)])
+
+    def _id_lists(self, pre_tokens: pa.Array) -> pa.Array:
+        """A call to the library costs more than a word does, so plain words go many to a call where that is safe."""
+        if self._word_ends is not None:
+            is_word = pc.match_substring_regex(pre_tokens.view(pa.string()), r"\A[ \n]*\pL+\z")
+            words = pre_tokens.filter(is_word)
+            calls = np.append(np.arange(0, len(words), _WORDS_PER_TEXT), len(words)).astype(np.int32)
+            ids = self._each(pc.binary_join(pa.ListArray.from_arrays(calls, words), b" ")).values.to_numpy()
+            ends = np.flatnonzero(np.isin(ids, self._word_ends, kind="table")) + 1
+            if len(ends) == len(words):
+                lists = [self._each(pre_tokens.filter(pc.invert(is_word))), to_lists(np.diff(ends, prepend=0), ids)]
+                return pa.concat_arrays(lists).take(np.argsort(pc.sort_indices(is_word)))
+        return self._each(pre_tokens)
+
+    def _each(self, pre_tokens: pa.Array) -> pa.Array:
+        sizes, ids = [], []
+        for encoded in self._encode(pre_tokens):
+            sizes.append(len(encoded))
+            ids += encoded
+        return to_lists(np.array(sizes, np.int32), np.array(ids, "<u4"))
+
+    def _split(self, texts: pa.Array, how: int) -> tuple[pa.Array, np.ndarray]:
         # SentencePiece puts a space before its input. Every pre-token gets one here and loses it in _encode.
         prefix = b" " if self._is_sentencepiece else b""
         content, text_bounds = bytes_of(pc.binary_join_element_wise(prefix, texts.cast(pa.binary()), b""))
-        if not at_spaces:
+        if how == _WHOLE_TEXTS:
             return cut_bytes(content, text_bounds), np.arange(len(text_bounds))
         is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[1:-1] = (content[1:] == ord(" ")) & (content[:-1] > ord(" "))
+        before, after = content[:-1], content[1:]
+        is_cut[1:-1] = (before > ord(" ")) & (after == ord(" "))
+        if how == _AT_STOPS:
+            is_cut[1:-1] |= (before > ord(" ")) & (after == ord("\n"))
+            is_cut[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(".")) | (after == ord(",")))
         # No cut follows a character from the ranges that hold Unicode's other spaces, or precedes a last byte.
         is_cut[2:] &= content[:-1] != 0xC2
         is_cut[3:] &= (content[:-2] < 0xE1) | (content[:-2] > 0xE3)

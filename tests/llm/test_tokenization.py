@@ -12,7 +12,7 @@ from tests.llm.support import ODD_DOCUMENTS, ODD_TEXTS, library_ids, run_sql, ta
 from tests.support import rows_of
 
 PIECES = "piece_bpe_32k.model"
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\r", "the", "a", "'s", "é", "́", "▁", " ", "　", "1", ".", "<s>"]
+FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\r", "the", "a", "'s", "é", "́", "▁", " ", "　", *"1.,İ", "<s>"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json", PIECES])
@@ -48,9 +48,9 @@ def test_a_full_memo_still_answers(monkeypatch):
     monkeypatch.setattr(batches, "_MEMO_BYTES", 20)
     asked = []
     memo = batches.Memo(lambda keys: asked.append(keys.to_pylist()) or keys.cast(pa.string()))
-    answers = [memo(pa.array(keys)).to_pylist() for keys in ([1, 2, 1], [3, 2, 3], [3, 1])]
+    answers = [memo(pa.array(keys.split())).to_pylist() for keys in (b"1 2 1", b"3 2 3", b"3 1")]
     assert answers == [["1", "2", "1"], ["3", "2", "3"], ["3", "1"]]
-    assert asked == [[1, 2], [3], [3]]
+    assert asked == [[b"1", b"2"], [b"3"], [b"3"]]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 8 << 20])
