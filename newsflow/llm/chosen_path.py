@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from newsflow.llm.shingles import TOKEN_BYTES, TOKENS
 from newsflow.operators.joins import lookup
-from newsflow.runtime import materialize
+from newsflow.runtime import materialize, measured
 
 # A long text counts as several sets towards a bucket's limit, which thereby bounds a task's memory too.
 _SHINGLES_PER_LOAD = 2_000
@@ -56,8 +56,8 @@ class JaccardJoin:
 def leaf_buckets(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """Where each of the stored ``sets(set_id, size, tokens)`` ends in every run that it needs.
 
-    Returns ``set_id``, ``bucket``, ``earlier`` (its buckets in the runs before) and ``blocks``. That is 1, unless
-    the bucket is still crowded at the greatest depth and has to be compared in so many blocks.
+    Returns ``set_id``, its ``load``, ``bucket``, ``earlier`` (its buckets in the runs before) and ``blocks``. That
+    is 1, unless the bucket is still crowded at the greatest depth and has to be compared in so many blocks.
     """
     pending = sets.selectExpr("set_id", "tokens", f"ceil(size / {_SHINGLES_PER_LOAD}) AS load")
     crowd = max((pending.selectExpr("sum(load)").first()[0] or 0) / join.bucket_limit, 1)
@@ -72,18 +72,24 @@ def leaf_buckets(sets: DataFrame, join: JaccardJoin) -> DataFrame:
         if covered_depth >= max_depth:
             break
         unsure = leaves.groupBy("set_id").agg(F.expr(f"sum({log_miss}) > {log_allowed} AS unsure")).where("unsure")
-        pending, covered_depth = materialize(pending.join(unsure, "set_id", "semi")), 3 * covered_depth
-        if pending.count() == 0:
+        pending, [left] = measured(pending.join(unsure, "set_id", "semi"), "count(*)")
+        if not left:
             break
+        covered_depth *= 3
 
     before = "OVER (PARTITION BY set_id ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
         leaves.selectExpr("*", f"sum({log_miss}) {before} AS missed", f"collect_list(bucket) {before} AS earlier")
         .where(f"coalesce(missed, 0) > {log_allowed}")
-        .select("set_id", "bucket", "earlier", "blocks")
+        .select("set_id", "load", "bucket", "earlier", "blocks")
     )
 
 
+def blocks_needed(join: JaccardJoin) -> Column:
+    """An aggregate: into how many blocks within the limit a group of sets falls."""
+    return F.expr(f"int(least(ceil(sum(load) / {join.bucket_limit:d}), count(*)))")
+
+
 def _leaves(sets: DataFrame, runs: range, max_depth: int, join: JaccardJoin) -> DataFrame:
     """Each set's first bucket that is not crowded, or else its last, in each of ``runs``.
 
@@ -104,7 +110,7 @@ def _leaves(sets: DataFrame, runs: range, max_depth: int, join: JaccardJoin) ->
     return (
         _with_blocks(steps, join)
         .where(f"blocks IS NULL OR above = {max_depth - 1}")
-        .groupBy("set_id", "run")
+        .groupBy("set_id", "load", "run")
         .agg(
             F.expr("min(above) + 1 AS depth"),
             F.expr("min_by(bucket, above) AS bucket"),
@@ -114,6 +120,6 @@ def _leaves(sets: DataFrame, runs: range, max_depth: int, join: JaccardJoin) ->
 
 
 def _with_blocks(steps: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Add ``blocks``: into how many blocks within the limit a crowded bucket falls, and null for the others."""
-    blocks = F.expr(f"int(least(ceil(sum(load) / {join.bucket_limit:d}), count(*))) AS blocks")
-    return lookup(steps, steps.groupBy("bucket").agg(blocks).where("blocks > 1"), "bucket", "set_id")
+    """Add ``blocks`` for the crowded buckets, and null for the others."""
+    crowded = steps.groupBy("bucket").agg(blocks_needed(join).alias("blocks")).where("blocks > 1")
+    return lookup(steps, crowded, "bucket", "set_id")

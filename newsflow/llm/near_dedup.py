@@ -3,6 +3,7 @@
 Documents with equal shingle sets become one weighted set. Chosen paths sort the sets into buckets, which are
 compared by brute force: first by sketches, and then, for the sets that have a candidate, exactly from their texts.
 A pair belongs to the first run in which it shares a bucket, so it counts once although pairs never become rows.
+Buckets that stay crowded are compared in blocks, all but their :mod:`cores <newsflow.llm.crowds>`, which need not be.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 from newsflow.arrays import to_lists
 from newsflow.llm import shingles
 from newsflow.llm.batches import bounds_of
-from newsflow.llm.chosen_path import JaccardJoin, leaf_buckets
+from newsflow.llm.chosen_path import JaccardJoin, blocks_needed, leaf_buckets
 from newsflow.llm.components import component_roots
+from newsflow.llm.crowds import core_links, crowd_cores
 from newsflow.llm.rows import document_key, first_of_each, for_tasks, unwrap, wrap
-from newsflow.operators.joins import salted_join
+from newsflow.operators.joins import lookup, salted_join
 from newsflow.runtime import lookup_side, materialize, task_count
 
 # A tile is the unit of brute force: a small bucket, or two blocks of a large one.
@@ -70,11 +72,16 @@ def _classes(documents: DataFrame, join: JaccardJoin) -> DataFrame:
         .select("fingerprint", "first.*", "copies", "least_id")
     )
 
-    buckets = leaf_buckets(sets.where("size > 0"), join)
-    candidates = materialize(_screened(buckets.join(sets.select("set_id", "size", "sketch"), "set_id"), join))
-    wanted = sets.join(candidates.select("set_id").distinct(), "set_id").select("document", "set_id", "copies")
-    full_sets = texts.join(lookup_side(wanted), "document").drop("document").dropDuplicates(["set_id"])
-    links = materialize(_verified(candidates.join(full_sets, "set_id"), join))
+    def with_texts(chosen: DataFrame) -> DataFrame:
+        wanted = lookup_side(sets.select("set_id", "document", "copies").join(chosen, "set_id"))
+        return texts.join(wanted, "document").drop("document").dropDuplicates(["set_id"])
+
+    buckets = materialize(leaf_buckets(sets.where("size > 0"), join))
+    cores = crowd_cores(buckets, with_texts, join)
+    sketches = sets.select("set_id", "size", "sketch").join(cores.drop("copies"), "set_id", "left")
+    candidates = materialize(_screened(_dealt(buckets, sketches, join), join))
+    compared = _verified(candidates.join(with_texts(candidates.select("set_id").distinct()), "set_id"), join)
+    links = materialize(compared.unionByName(core_links(cores)))
 
     placed = materialize(
         sets.select("set_id", "fingerprint", "copies", "least_id")
@@ -94,6 +101,28 @@ def _classes(documents: DataFrame, join: JaccardJoin) -> DataFrame:
     )
 
 
+def _dealt(buckets: DataFrame, sketches: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Every member once for each of its tiles, with the ``side`` that it is on where a tile joins two blocks.
+
+    A crowded bucket's members outside the core fill its first blocks. Those meet all blocks, and the core's only those.
+    """
+    members = buckets.join(sketches, "set_id").selectExpr("*", "blocks > 1 AND core IS NOT NULL AS in_core")
+    parts = members.where("blocks > 1").groupBy("bucket", "in_core").agg(blocks_needed(join).alias("needed"))
+    counts = ("max(if(in_core, 0, needed)) AS fringe_blocks", "max(if(in_core, needed, 0)) AS core_blocks")
+    block = "if(in_core, fringe_blocks + pmod(xxhash64(set_id), core_blocks), pmod(xxhash64(set_id), fringe_blocks))"
+    return (
+        lookup(members, parts.groupBy("bucket").agg(*map(F.expr, counts)), "bucket", "set_id")
+        .fillna({"fringe_blocks": 1, "core_blocks": 0})
+        .where("fringe_blocks > 0")
+        .selectExpr("*", f"int({block}) AS block")
+        .selectExpr("*", "explode(sequence(0, fringe_blocks + if(in_core, 0, core_blocks) - 1)) AS partner")
+        .selectExpr(
+            *("bucket", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block"),
+            *("tinyint(sign(block - partner)) AS side", "set_id", "core", "earlier", "size", "sketch"),
+        )
+    )
+
+
 def _tiles(members: DataFrame) -> DataFrame:
     """One row per tile that can hold a pair, with the list of its ``members``."""
     fields = [name for name in members.columns if name not in _TILE]
@@ -116,16 +145,8 @@ def _screened(members: DataFrame, join: JaccardJoin) -> DataFrame:
             found[tile][np.concatenate(batch.own_pairs(tile, close))] = True
         return to_lists(batch.counts, found)
 
-    blocked = members.selectExpr(
-        "*", "int(pmod(xxhash64(set_id), blocks)) AS block", "explode(sequence(0, blocks - 1)) AS partner"
-    ).selectExpr(
-        "* EXCEPT (blocks, block, partner)",
-        "least(block, partner) AS low_block",
-        "greatest(block, partner) AS high_block",
-        "tinyint(sign(block - partner)) AS side",
-    )
     return (
-        _tiles(blocked)
+        _tiles(members)
         .withColumn("found", have_candidates("members"))
         .selectExpr(*_TILE, "inline(filter(members, (member, place) -> found[place]))")
         .drop("size", "sketch")
@@ -162,15 +183,16 @@ class _TileBatch:
         earlier = self.members.field("earlier")
         self._earlier, self._earlier_bounds = earlier.values.to_numpy(), earlier.offsets.to_numpy()
         self._sides = self.column("side")
+        self._cores = pc.dictionary_encode(self.members.field("core")).indices.fill_null(-1).to_numpy()
 
     def column(self, name: str) -> np.ndarray:
         return self.members.field(name).to_numpy()
 
     def own_pairs(self, tile: slice, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Those of the ``chosen`` pairs for which neither another tile nor an earlier run is responsible."""
-        sides = self._sides[tile]
+        """Those of the ``chosen`` pairs for which no other tile, no earlier run and no core is responsible."""
+        sides, cores = self._sides[tile], self._cores[tile]
         order = sides if sides[0] else np.arange(len(sides))
-        left, right = np.nonzero(chosen & (order[:, None] < order))
+        left, right = np.nonzero(chosen & (order[:, None] < order) & ((cores[:, None] != cores) | (cores < 0)))
         earlier = self._earlier[self._earlier_bounds[tile.start] : self._earlier_bounds[tile.stop]]
         for buckets in earlier.reshape(len(sides), -1).T:
             if not len(left):

@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 
-from newsflow.llm import jobs
+from newsflow.llm import jobs, near_dedup
 from newsflow.llm.chosen_path import JaccardJoin
 from newsflow.llm.components import component_roots
 from newsflow.llm.near_dedup import drop_near_copies, near_copy_classes
@@ -78,6 +78,15 @@ def test_crowds_are_split_and_compared_in_blocks_without_losing_or_doubling_a_li
     assert rows_of(classes.drop("class_size")) == brute_force(rows)
 
 
+def test_a_third_of_all_rows_as_near_copies_is_linked_without_comparing_them(spark, monkeypatch):
+    story, dealt, sizes = prose(5, 120), near_dedup._dealt, []
+    rows = [(n, " ".join(prose(n + 10, 20)) if n % 3 else edited(story, n, 1)) for n in range(9000)]
+    monkeypatch.setattr(near_dedup, "_dealt", lambda *inputs: sizes.append(dealt(*inputs).count()) or dealt(*inputs))
+    classes = rows_of(near_copy_classes(table(spark, rows), JaccardJoin(bucket_limit=64)))
+    assert classes == [(n, n, 1, 0) if n % 3 else (n, 0, 3000, 2999) for n in range(9000)]
+    assert sizes[0] < 8 * len(rows)
+
+
 @pytest.mark.parametrize("recall", [0.9, 0.999])
 def test_pairs_right_at_the_threshold_are_found_with_the_promised_recall(spark, recall):
     rows = []
