@@ -53,6 +53,13 @@ def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, which
 
 
+def first_occurrences(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`distinct_rows`, with the distinct rows in the order in which they first occur."""
+    first, which = distinct_rows(matrix)
+    order = first.argsort()
+    return first[order], order.argsort()[which]
+
+
 def squared_lengths(matrix: np.ndarray) -> np.ndarray:
     """The squared Euclidean length of each row."""
     return np.einsum("ij,ij->i", matrix, matrix)

@@ -48,3 +48,8 @@ def mean_pool(token_vectors: str, mask: str, width: int) -> Column:
                     'weight', pool.weight + token.weight),
                 pool -> transform(pool.total, x -> x / greatest(pool.weight, {MIN_TOKEN_COUNT})))"""
     )
+
+
+def vector_digest(vector: str) -> Column:
+    """A 128-bit digest that stands for a vector where equal ones are grouped or joined."""
+    return F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(seed), vector)) for seed in range(2)))

@@ -47,6 +47,11 @@ class Search:
         if (self.k is None) == (self.radius is None):
             raise ValueError("Give either k or a radius.")
 
+    @property
+    def is_exact(self) -> bool:
+        """Whether no true match may be missed, as with a ``recall`` of 1."""
+        return not self.probes and self.recall in (None, 1)
+
 
 class Side(NamedTuple):
     """Queries or candidates. ``ids`` are row numbers; those of candidates rise with their real ids."""

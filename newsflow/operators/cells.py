@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from newsflow.arrays import distinct_rows, squared_distances, squared_lengths, to_lists, to_matrix, to_vectors
+from newsflow.operators.block_search import Lag
 from newsflow.operators.groups import Columns, Groups, columns_of, map_small_groups, output_schema
 from newsflow.operators.kmeans import block_centres
 from newsflow.runtime import materialize
@@ -25,6 +26,10 @@ from newsflow.session import block_rows
 _MAX_BRANCHES = 256
 _SAMPLE_PER_PIVOT = 32
 _PIVOT_ITERATIONS = 8
+_EXTENTS = (
+    "child array<bigint>, leads array<array<double>>, radius array<double>, "
+    "earliest array<bigint>, latest array<bigint>"
+)
 
 
 class _Level(NamedTuple):
@@ -42,37 +47,50 @@ class _Level(NamedTuple):
 
         return materialize(groups.map(rows, self.pivots, in_order, output_schema(rows, rows.columns, added)))
 
-    def with_leads(self) -> _Level:
-        """Add ``leads`` to the pivots, in one pass over the members."""
+    def with_extents(self) -> _Level:
+        """Add each child's :class:`_Extents` to its pivot, in one pass over the members."""
         split = self.parents.attach(self.members, self.parents.sizes, "semi")
-        found = self.parents.aggregate(split, _Leads.of, "child array<bigint>, leads array<array<double>>", self.pivots)
-        per_child = found.selectExpr(*self.parents.keys, "inline(arrays_zip(child, leads))")
+        found = self.parents.aggregate(split, _Extents.of, _EXTENTS, self.pivots)
+        per_child = found.selectExpr(*self.parents.keys, f"inline(arrays_zip({', '.join(_Extents._fields)}))")
         return self._replace(pivots=materialize(self.pivots.join(per_child, [*self.parents.keys, "child"])))
 
 
-class _Leads(NamedTuple):
-    """For each child and each pivot: the least by which a member's squared distance to its own is smaller."""
+class _Extents(NamedTuple):
+    """How far each child's members reach: in distance from its pivot, in time, and towards every other pivot.
 
-    children: np.ndarray
-    least: np.ndarray
+    ``leads`` is, per other pivot, the least by which a member's squared distance to its own is smaller.
+    """
+
+    child: np.ndarray
+    leads: np.ndarray
+    radius: np.ndarray
+    earliest: np.ndarray
+    latest: np.ndarray
 
     @classmethod
-    def of(cls, block: pa.Table, pivots: pa.Table) -> _Leads:
+    def of(cls, block: pa.Table, pivots: pa.Table) -> _Extents:
         pivots = pivots.sort_by("child")
-        squares = _to_pivots(block, pivots)
+        squares, stamps = _to_pivots(block, pivots), block["stamp"].to_numpy()
+        allowance, limits = _rounding_allowance(squares, pivots), np.iinfo(stamps.dtype)
         # A vector that is as near to two pivots may have gone to either, so it counts for both.
-        belongs = squares <= squares.min(axis=1, keepdims=True) + _rounding_allowance(squares, pivots)
-        least = [
-            (squares[members] - squares[members, child, None]).min(axis=0, initial=np.inf)
+        belongs = squares <= squares.min(axis=1, keepdims=True) + allowance
+        extents = [
+            (
+                (squares[members] - squares[members, child, None]).min(axis=0, initial=np.inf),
+                np.sqrt(squares[members, child].max(initial=0) + allowance),
+                stamps[members].min(initial=limits.max),
+                stamps[members].max(initial=limits.min),
+            )
             for child, members in enumerate(belongs.T)
         ]
-        return cls(pivots["child"].to_numpy(), np.array(least))
+        return cls(pivots["child"].to_numpy(), *map(np.array, zip(*extents)))
 
-    def merge(self, other: _Leads) -> _Leads:
-        return _Leads(self.children, np.minimum(self.least, other.least))
+    def merge(self, other: _Extents) -> _Extents:
+        widest = (np.minimum, np.maximum, np.minimum, np.maximum)
+        return _Extents(self.child, *(pick(own, theirs) for pick, own, theirs in zip(widest, self[1:], other[1:])))
 
     def result(self) -> Columns:
-        return {"child": self.children, "leads": self.least.tolist()}
+        return {name: values.tolist() for name, values in self._asdict().items()}
 
 
 @dataclass(frozen=True)
@@ -135,11 +153,16 @@ class CellIndex:
 
         return self._visits(queries, detours)
 
-    def reachable_cells(self, queries: DataFrame) -> DataFrame:
-        """Repeat each query for every cell that could hold a vector within its ``reach``.
+    @property
+    def longest_detour(self) -> int:
+        """With this many probes, :meth:`nearest_cells` gives all cells."""
+        return _MAX_BRANCHES ** len(self.levels)
+
+    def reachable_cells(self, queries: DataFrame, lag: Lag | None = None) -> DataFrame:
+        """Repeat each query for every cell that could hold a vector within its ``reach``, and within ``lag``.
 
         Seen along the line from the query's own pivot to another cell's, there is a gap between the query and
-        the first vector of that cell. No vector of the cell is nearer than that gap.
+        the first vector of that cell. No vector of the cell is nearer than that gap, or than the cell's rim.
         """
 
         def choose(block: pa.Table, pivots: pa.Table) -> np.ndarray:
@@ -148,9 +171,16 @@ class CellIndex:
             ahead = to_matrix(pivots["leads"]).T[own] + squares - squares.min(axis=1, keepdims=True) - allowance
             spacing = np.sqrt(squared_distances(points, points) + allowance)[own]
             gaps = np.divide(ahead, 2 * spacing, out=np.zeros_like(ahead), where=ahead > 0)
-            return gaps <= block["reach"].to_numpy()[:, None]
+            to_rim = np.sqrt(np.maximum(squares - allowance, 0)) - pivots["radius"].to_numpy()
+            reachable = np.maximum(gaps, to_rim) <= block["reach"].to_numpy()[:, None]
+            if lag:
+                stamps = block["stamp"].to_numpy()[:, None]
+                reachable &= pivots["earliest"].to_numpy() < stamps - (lag.least - 1)
+                if lag.most is not None:
+                    reachable &= pivots["latest"].to_numpy() >= stamps - lag.most
+            return reachable
 
-        return replace(self, levels=[level.with_leads() for level in self.levels])._visits(queries, choose)
+        return replace(self, levels=[level.with_extents() for level in self.levels])._visits(queries, choose)
 
     def _visits(self, queries: DataFrame, choose: Callable) -> DataFrame:
         """Walk down the levels. ``choose`` gives each query's detour to each pivot, or 0 to leave it out."""
@@ -162,12 +192,12 @@ class CellIndex:
                 choices = choose(block, pivots)
                 rows, chosen = np.nonzero(choices)
                 cells, detours = pivots["child"].to_numpy()[chosen], choices[rows, chosen]
-            steps = pa.StructArray.from_arrays([cells, detours.astype(np.int32)], ["cell", "detour"])
+            steps = pa.StructArray.from_arrays([cells, detours.astype(np.int64)], ["cell", "detour"])
             return columns_of(block, steps=to_lists(np.bincount(rows, minlength=len(block)), steps))
 
-        visits = queries.drop("cell").selectExpr("*", "0L AS cell", "1 AS detour")
+        visits = queries.drop("cell").selectExpr("*", "0L AS cell", "1L AS detour")
         for level in self.levels:
-            branched = level.apply(visits, branch, "steps array<struct<cell: bigint, detour: int>>")
+            branched = level.apply(visits, branch, "steps array<struct<cell: bigint, detour: bigint>>")
             visits = branched.selectExpr("* EXCEPT (cell, detour, steps)", "inline(steps)")
         return visits
 

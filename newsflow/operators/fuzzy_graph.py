@@ -66,19 +66,39 @@ def link_strengths(distances: np.ndarray) -> np.ndarray:
     return np.exp(-excess / low)
 
 
-def both_ways(heads: np.ndarray, tails: np.ndarray, strengths: np.ndarray) -> tuple[np.ndarray, ...]:
-    """:func:`fuzzy_graph` for links within one block, with every pair listed in both directions."""
-    base = max(heads.max(initial=0), tails.max(initial=0)) + 1
-    pairs, which = np.unique(np.hstack([heads * base + tails, tails * base + heads]), return_inverse=True)
-    neither = np.ones(len(pairs))
-    np.multiply.at(neither, which, np.tile(1 - strengths, 2))
-    return *np.divmod(pairs, base), 1 - neither
+def links_with_copies(
+    copies: np.ndarray, heads: np.ndarray, their_copies: np.ndarray, distances: np.ndarray
+) -> np.ndarray:
+    """For links between distinct vectors: the strength with which one row of the head chooses all rows of the other.
+
+    ``heads`` indexes ``copies``, in ascending order, and each head's links are in the order of their distance.
+    A row's own copies take its first neighbour slots, and each other vector then takes one slot per copy.
+    """
+    own_slots = np.minimum(copies - 1, NEIGHBOURS)
+    offered = np.cumsum(their_copies) - their_copies
+    taken_before = own_slots[heads] + offered - offered[np.searchsorted(heads, heads)]
+    link = np.repeat(np.arange(len(heads)), np.clip(NEIGHBOURS - taken_before, 0, their_copies))
+
+    sizes = own_slots + np.bincount(heads[link], minlength=len(copies))
+    places, filled = np.arange(len(link)) + np.cumsum(own_slots)[heads[link]], np.zeros(sizes.sum())
+    filled[places] = distances[link]
+    return np.bincount(link, _ragged_strengths(sizes, filled)[places], len(heads)).astype(np.float64)
+
+
+def weight_among_copies(copies: np.ndarray) -> np.ndarray:
+    """The mean weight of the links between a row and the other copies of its vector."""
+    slots = np.minimum(copies - 1, NEIGHBOURS)
+    return 2 * slots - slots * (slots + 1) / copies
 
 
 def _list_strengths(distances: pa.Array) -> pa.Array:
-    sizes, flat = pc.list_value_length(distances).to_numpy(), pc.list_flatten(distances).to_numpy()
-    starts, strengths = sizes.cumsum() - sizes, np.empty(len(flat))
-    for size in np.unique(sizes):
+    sizes = pc.list_value_length(distances).to_numpy()
+    return to_lists(sizes, _ragged_strengths(sizes, pc.list_flatten(distances).to_numpy()))
+
+
+def _ragged_strengths(sizes: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    starts, strengths = sizes.cumsum() - sizes, np.empty(len(distances))
+    for size in np.unique(sizes[sizes > 0]):
         cells = starts[sizes == size, None] + np.arange(size)
-        strengths[cells] = link_strengths(flat[cells])
-    return to_lists(sizes, strengths)
+        strengths[cells] = link_strengths(distances[cells])
+    return strengths

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from newsflow.arrays import to_matrix, to_packed
-from newsflow.runtime import broadcast_if_small, materialize, ship_package, task_count
+from newsflow.runtime import broadcast_if_small, materialize, measured, ship_package, task_count
 from newsflow.session import block_rows
 
 # Up to this many groups, their models are broadcast and the rows are not shuffled at all.
@@ -61,12 +61,12 @@ class Groups:
     def of(cls, rows: DataFrame, keys: Sequence[str], row_id: str = "news_id") -> Groups:
         """Count the rows of each group."""
         sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS group_rows"))
-        return cls._from_sizes(list(keys), row_id, materialize(sizes))
+        return cls._from_sizes(list(keys), row_id, sizes)
 
     @classmethod
     def _from_sizes(cls, keys: list[str], row_id: str, sizes: DataFrame) -> Groups:
-        figures = sizes.selectExpr("count(*)", "sum(group_rows)", "min(group_rows)", "max(group_rows)").first()
-        return cls(keys, row_id, sizes, *(figure or 0 for figure in figures))
+        stored, figures = measured(sizes, "count(*)", "sum(group_rows)", "min(group_rows)", "max(group_rows)")
+        return cls(keys, row_id, stored, *figures)
 
     @property
     def few(self) -> bool:

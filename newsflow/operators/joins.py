@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.runtime import materialize, task_count
+from newsflow.runtime import measured, task_count
 from newsflow.session import broadcast_rows
 
 _ROWS_PER_SALT = 200
@@ -19,8 +19,8 @@ def lookup(
 
     ``row_weight`` is an expression for how many ordinary rows a wide row of ``table`` counts as.
     """
-    table = materialize(table)
-    if (table.selectExpr(f"sum({row_weight})").first()[0] or 0) <= broadcast_rows(rows.sparkSession):
+    table, [size] = measured(table, f"sum({row_weight})")
+    if size <= broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(table), key, how)
     return salted_join(rows, table, key, spread_by, how)
 

@@ -3,25 +3,28 @@
 One Spark job per Lloyd iteration would read everything up to 300 times. Here a pass condenses each group to
 a bounded, weighted sketch, and the iterations run on that:
 
-1. The first sketch merges points that lie close together, and gives the starting centres.
-2. Later sketches keep the points nearest to a cluster border as they are, and sum up the others per cluster.
-   If the centres then move less than half the smallest margin of a summed point, no such point can have
-   changed sides, and the result is a fixed point of Lloyd's algorithm on all rows.
+1. The first pass draws a sample by a hash of the row ids. The best of several fits to it gives the start.
+2. Later passes keep the points nearest to a cluster border as they are, and sum up the others per cluster.
+   While the centres have moved less than half the smallest margin of a summed point, no such point can have
+   changed sides. So the iterations up to there are exactly those of Lloyd's algorithm on all rows.
 
-A group with few distinct points is its own sketch, and is done after one pass.
+The partitioning therefore decides only how many passes a fit takes, and not its result. A group that is its own
+sample is done after one pass.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from newsflow.arrays import distinct_rows, squared_distances, squared_lengths, to_matrix
+from newsflow.arrays import distinct_rows, first_occurrences, squared_distances, squared_lengths, to_matrix
 from newsflow.operators.groups import Columns, Groups, columns_of, group_setting, output_schema
-from newsflow.runtime import materialize
+from newsflow.runtime import measured
 from newsflow.session import block_rows
 
 MAX_ITERATIONS = 300
@@ -29,6 +32,10 @@ MAX_ITERATIONS = 300
 _STARTS = 4
 # A fit has also converged when no centre moves by more than this share of the points' spread.
 _TOLERANCE = 1e-4
+# The start is fitted to at most this many rows, and to fewer if they would hold more than this many numbers.
+_SAMPLE_ROWS = 16_384
+_SAMPLE_VALUES = 1 << 20
+_PROGRESS = "centres array<array<double>>, tolerance double, iterations int, settled boolean"
 
 
 def fit_kmeans(points: DataFrame, groups: Groups, column: str, n_clusters: int | str, seed: int = 0) -> DataFrame:
@@ -38,24 +45,27 @@ def fit_kmeans(points: DataFrame, groups: Groups, column: str, n_clusters: int |
     """
     rows = block_rows(points.sparkSession)
 
-    def summarise(block: pa.Table, model: pa.Table | None) -> _Sketch:
+    def summarise(block: pa.Table, model: pa.Table | None) -> _Sample | _Sketch:
         coordinates, k = to_matrix(block[column]).astype(np.float64), group_setting(n_clusters, block)
+        if model is None:
+            return _Sample(coordinates, block["draw"].to_numpy(), len(block), k, seed).thinned()
+        centres, *others = (model[name][0].as_py() for name in _Progress._fields)
         capacity = max(min(2 * rows, 128 * rows // coordinates.shape[1]), 16 * k)
-        centres = None if model is None else to_matrix(model["centres"][0].values)
-        return _Sketch(coordinates, np.ones(len(block)), capacity, k, seed, centres).condensed()
+        return _Sketch(coordinates, np.ones(len(block)), capacity, _Progress(np.array(centres), *others)).condensed()
 
-    def improve(members: DataFrame, models: DataFrame | None) -> DataFrame:
-        return groups.aggregate(members, summarise, "centres array<array<double>>, settled boolean", models)
-
-    points = points.select(*groups.keys, groups.row_id, column)
-    fitted = materialize(improve(points, None))
-    for _ in range(MAX_ITERATIONS):
+    points = points.select(*groups.keys, groups.row_id, column, draw_of(groups.row_id, seed))
+    fitted, [unsettled] = measured(groups.aggregate(points, summarise, _PROGRESS), "count_if(NOT settled)")
+    while unsettled:
         moving = fitted.where("NOT settled")
-        if moving.isEmpty():
-            break
         members = groups.attach(points, moving.select(*groups.keys), "semi")
-        fitted = materialize(fitted.where("settled").union(improve(members, moving)).repartition(*groups.keys))
-    return fitted.drop("settled")
+        improved = fitted.where("settled").union(groups.aggregate(members, summarise, _PROGRESS, moving))
+        fitted, [unsettled] = measured(improved.repartition(*groups.keys), "count_if(NOT settled)")
+    return fitted.select(*groups.keys, "centres")
+
+
+def draw_of(row_id: str, seed: int) -> Column:
+    """``draw``: the rows with the lowest draws are the sample that a fit starts from."""
+    return F.xxhash64(row_id, F.lit(seed)).alias("draw")
 
 
 def assign_clusters(points: DataFrame, groups: Groups, models: DataFrame, column: str) -> DataFrame:
@@ -92,10 +102,11 @@ def cluster(points: DataFrame, groups: Groups, column: str, n_clusters: int | st
     return assign_clusters(points, groups, fit_kmeans(points, groups, column, n_clusters, seed), column)
 
 
-def block_clusters(points: np.ndarray, n_clusters: int, seed: int) -> np.ndarray:
+def block_clusters(points: np.ndarray, draws: np.ndarray, n_clusters: int, seed: int) -> np.ndarray:
     """:func:`cluster` for a group that is one block: each point's cluster number."""
-    first, which = distinct_rows(points)
-    return block_centres(points[first], np.bincount(which), n_clusters, seed)[1][which]
+    start = _Sample(points, draws, len(points), n_clusters, seed).thinned().start()
+    centres = start.advanced(points, np.ones(len(points)), np.inf).centres
+    return np.argmin([squared_lengths(points - centre) for centre in centres], axis=0)
 
 
 def block_centres(
@@ -113,14 +124,63 @@ def block_centres(
     return _in_order(*min(fits, key=lambda fit: weights @ squared_lengths(points - fit[0][fit[1]])))
 
 
+class _Progress(NamedTuple):
+    centres: np.ndarray
+    tolerance: float
+    iterations: int
+    settled: bool
+
+    def advanced(self, points: np.ndarray, weights: np.ndarray, margin: float) -> _Progress:
+        """Iterate until the fit settles, or a centre is half of ``margin`` away from where it is now."""
+        centres, tolerance, iterations, settled = self
+        while not settled:
+            previous, (centres, _) = centres, _lloyd(points, weights, centres, 1)
+            iterations += 1
+            settled = bool(squared_lengths(centres - previous).max() <= tolerance**2) or iterations == MAX_ITERATIONS
+            if 4 * squared_lengths(centres - self.centres).max() >= margin**2:
+                break
+        return _Progress(centres[np.lexsort(centres.T[::-1])] if settled else centres, tolerance, iterations, settled)
+
+    def columns(self) -> Columns:
+        return self._replace(centres=self.centres.tolist())._asdict()
+
+
+@dataclass(frozen=True)
+class _Sample:
+    points: np.ndarray
+    draws: np.ndarray
+    rows_seen: int
+    n_clusters: int
+    seed: int
+
+    def thinned(self) -> _Sample:
+        """The rows with the lowest draws, and besides them enough different points to start every cluster."""
+        order = self.draws.argsort()
+        size = max(min(_SAMPLE_ROWS, _SAMPLE_VALUES // self.points.shape[1]), 16 * self.n_clusters)
+        if len(order) > size:
+            order = order[np.union1d(np.arange(size), first_occurrences(self.points[order])[0][: self.n_clusters])]
+        return replace(self, points=self.points[order], draws=self.draws[order])
+
+    def merge(self, other: _Sample) -> _Sample:
+        points, draws = np.vstack([self.points, other.points]), np.hstack([self.draws, other.draws])
+        return replace(self, points=points, draws=draws, rows_seen=self.rows_seen + other.rows_seen).thinned()
+
+    def start(self) -> _Progress:
+        first, which = first_occurrences(self.points)
+        centres, _ = block_centres(self.points[first], np.bincount(which), self.n_clusters, self.seed)
+        tolerance = _TOLERANCE * float(np.sqrt(self.points.var(axis=0).sum()))
+        return _Progress(centres, tolerance, 0, self.rows_seen == len(self.points))
+
+    def result(self) -> Columns:
+        return self.start().columns()
+
+
 @dataclass(frozen=True)
 class _Sketch:
     points: np.ndarray
     weights: np.ndarray
     capacity: int
-    n_clusters: int
-    seed: int
-    centres: np.ndarray | None
+    so_far: _Progress
     # The smallest lead of its own centre over the next one that a summed point had; infinite if none was summed.
     margin: float = np.inf
 
@@ -130,35 +190,21 @@ class _Sketch:
         if len(points) <= self.capacity:
             return replace(self, points=points, weights=weights)
 
-        if self.centres is None:
-            count = max(min(256, self.capacity // 2), 8 * self.n_clusters)
-            anchors = np.random.default_rng(self.seed).choice(points, count, replace=False)
-            pools, margin = squared_distances(points, anchors).argmin(axis=1), 0.0
-        else:
-            distances = np.sqrt(squared_distances(points, self.centres))
-            pools = distances.argmin(axis=1)
-            leads = np.ptp(np.sort(distances, axis=1)[:, :2], axis=1)
-            by_lead = np.argsort(leads, kind="stable")
-            kept = self.capacity // 2
-            pools[by_lead[:kept]] = len(self.centres) + np.arange(kept)
-            margin = min(self.margin, leads[by_lead[kept]])
+        distances = np.sqrt(squared_distances(points, self.so_far.centres))
+        pools = distances.argmin(axis=1)
+        leads = np.ptp(np.sort(distances, axis=1)[:, :2], axis=1)
+        by_lead = np.argsort(leads, kind="stable")
+        kept = self.capacity // 2
+        pools[by_lead[:kept]] = distances.shape[1] + np.arange(kept)
         points, weights = _means(points, weights, np.unique(pools, return_inverse=True)[1])
-        return replace(self, points=points, weights=weights, margin=margin)
+        return replace(self, points=points, weights=weights, margin=min(self.margin, leads[by_lead[kept]]))
 
     def merge(self, other: _Sketch) -> _Sketch:
         points, weights = np.vstack([self.points, other.points]), np.hstack([self.weights, other.weights])
         return replace(self, points=points, weights=weights, margin=min(self.margin, other.margin)).condensed()
 
     def result(self) -> Columns:
-        if self.centres is None:
-            centres, _ = block_centres(self.points, self.weights, self.n_clusters, self.seed)
-            return {"centres": centres.tolist(), "settled": self.margin == np.inf or len(centres) == 1}
-        centres, labels = _lloyd(self.points, self.weights, self.centres, MAX_ITERATIONS)
-        moved = np.sqrt(squared_lengths(centres - self.centres).max())
-        offsets = self.points - np.average(self.points, axis=0, weights=self.weights)
-        spread = np.sqrt(np.average(squared_lengths(offsets), weights=self.weights))
-        settled = 2 * moved < self.margin or moved <= _TOLERANCE * spread
-        return {"centres": _in_order(centres, labels)[0].tolist(), "settled": bool(settled)}
+        return self.so_far.advanced(self.points, self.weights, self.margin).columns()
 
 
 def _spread_seeds(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:

@@ -4,13 +4,12 @@ Pairs never become rows: a task compares one block of queries with one block of
 product and returns only the matches. Small groups are a single block. Large groups are cut into
 :mod:`cells <newsflow.operators.cells>`. An exact search then looks in each query's own cell to bound its
 distance, and afterwards in every cell within that bound; an approximate one looks in the nearest few cells,
-as many as a trial shows to be needed. Returned distances are always exact.
+as many as a trial shows to be needed. Lists are always complete, and distances always exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -24,14 +23,14 @@ from newsflow.arrays import to_lists, to_matrix
 from newsflow.operators.block_search import Matches, Search, Side, match_blocks, useful_copies
 from newsflow.operators.cells import CellIndex
 from newsflow.operators.groups import Columns, Groups, by_size, columns_of, map_small_groups, output_schema, packed
-from newsflow.runtime import materialize
+from newsflow.runtime import materialize, measured
 from newsflow.session import block_rows
 
 DEFAULT_RECALL = 0.96
 
-# About this many queries per group take part in the trial; beyond the most probes, the search is exact.
+# About this many queries per group take part in the trial.
 _TRIAL_QUERIES = 256
-_MOST_PROBES = 512
+_WIDENING = 16
 _OUTPUT_ROWS = 1 << 16
 
 
@@ -52,7 +51,7 @@ def find_neighbours(points: DataFrame, keys: Sequence[str], search: Search) -> D
 def build_index(candidates: DataFrame, groups: Groups, search: Search) -> CellIndex:
     """Cells of a size that suits ``search``. Comparing a few blocks outright is cheaper than pruning exactly."""
     rows = block_rows(candidates.sparkSession)
-    split_above, target = (rows, rows // 8) if search.probes or search.recall else (4 * rows, rows // 2)
+    split_above, target = (2 * rows, rows // 4) if search.is_exact else (rows, rows // 8)
 
     def thin(block: pa.Table) -> pa.Table:
         block = block.sort_by("id")
@@ -61,25 +60,44 @@ def build_index(candidates: DataFrame, groups: Groups, search: Search) -> CellIn
     return CellIndex.build(candidates, groups, split_above, max(target, 1), thin if search.k else None)
 
 
-def search_index(index: CellIndex, queries: DataFrame, search: Search) -> DataFrame:
-    """:func:`find_neighbours` for ``queries`` among the members of ``index``, with each neighbour's ``cell``."""
-    query_keys = [*index.cells.keys[:-1], "id"]
+def search_index(index: CellIndex, queries: DataFrame, askers: Groups, search: Search) -> DataFrame:
+    """:func:`find_neighbours` for the ``queries`` of the groups ``askers``, among the members of ``index``."""
+    keys = askers.keys
     limit = float("inf") if search.radius is None else float(search.radius)
-    queries = queries.select(*query_keys, "embedding", "stamp", F.lit(limit).alias("reach"))
-    if search.recall and not search.probes:
-        search = replace(search, probes=_probes_needed(index, queries, search))
-    if search.probes:
-        return _search_cells(index, index.nearest_cells(queries, search.probes), search)
-    if search.k and index.levels:
-        at_home = _search_cells(index, index.nearest_cells(queries, 1), search)
-        slack = 0 if search.cosine_decimals is None else 4 * 10.0**-search.cosine_decimals
-        bounds = at_home.where(f"rank = {search.k}").selectExpr(
-            *query_keys, f"greatest(distance, sqrt(distance * distance + {slack})) AS bound"
-        )
-        queries = queries.join(bounds, query_keys, "left").selectExpr(
-            "* EXCEPT (reach, bound)", "coalesce(bound, reach) AS reach"
-        )
-    return _search_cells(index, index.reachable_cells(queries), search)
+    queries = queries.select(*keys, "id", "embedding", "stamp", F.lit(limit).alias("reach"))
+    if not (search.k and index.levels):
+        return _best_matches(_search_cells(index, index.reachable_cells(queries, search.lag), search), keys, search)
+    if search.is_exact:
+        return _search_exactly(index, queries, search)
+    return _search_nearby(index, queries, search, search.probes or _probes_needed(index, queries, askers, search))
+
+
+def _search_exactly(index: CellIndex, queries: DataFrame, search: Search) -> DataFrame:
+    """The matches in a query's own cell bound its distance; only other cells within that bound are visited."""
+    keys = index.cells.keys[:-1]
+    homes = index.nearest_cells(queries, 1)
+    at_home = materialize(_search_cells(index, homes, search))
+    slack = 0 if search.cosine_decimals is None else 4 * 10.0**-search.cosine_decimals
+    last_matches = _best_matches(at_home, keys, search).where(f"rank = {search.k}")
+    bounds = last_matches.selectExpr(*keys, "id", f"greatest(distance, sqrt(distance * distance + {slack})) AS bound")
+    bounded = homes.join(bounds, [*keys, "id"], "left").selectExpr(
+        "* EXCEPT (reach, bound, cell, detour)", "coalesce(bound, reach) AS reach", "cell AS home"
+    )
+    abroad = _search_cells(index, index.reachable_cells(bounded, search.lag).where("cell != home"), search)
+    return _best_matches(at_home.unionByName(abroad), keys, search)
+
+
+def _search_nearby(index: CellIndex, queries: DataFrame, search: Search, probes: int) -> DataFrame:
+    """Look in the nearest cells. Queries that find fewer than ``k`` matches there look again, further afield."""
+    keys = index.cells.keys[:-1]
+    lists = _search_cells(index, index.nearest_cells(queries, probes), search)
+    everyone = lists.unionByName(queries.select(*keys, "id"), allowMissingColumns=True)
+    merged, [short] = measured(_merged_lists(everyone, keys, search), f"count_if(size(matches) < {search.k})")
+    if not short or probes >= index.longest_detour:
+        return _numbered_matches(merged, keys)
+    complete = merged.where(f"size(matches) = {search.k}")
+    further = _search_nearby(index, queries.join(complete, [*keys, "id"], "anti"), search, _WIDENING * probes)
+    return _numbered_matches(complete, keys).unionByName(further)
 
 
 def _search_small(points: DataFrame, groups: Groups, search: Search) -> DataFrame:
@@ -121,40 +139,41 @@ def _search_large(points: DataFrame, groups: Groups, search: Search) -> DataFram
         points = points.withColumn("seeks", F.expr(f"seeks AND period = {period}"))
         groups = Groups.of(points, [*groups.keys, "period"], "id")
     index = build_index(points.where("offered").drop("seeks", "offered"), groups, search)
-    return search_index(index, points.where("seeks"), search).drop("period", "cell")
+    queries = points.where("seeks")
+    askers = groups if search.is_exact else Groups.of(queries, groups.keys, "id")
+    return search_index(index, queries, askers, search).drop("period", "cell")
 
 
 def _search_cells(index: CellIndex, visits: DataFrame, search: Search) -> DataFrame:
+    """One list of ``matches`` for each visit, and block of the visited cell, that has any."""
     keys = index.cells.keys[:-1]
     # Every pair of a tile may lie within a radius, so those tiles are smaller.
     tile_rows = None if search.k else max(block_rows(visits.sparkSession) // 4, 1)
     visitors = Groups.of(visits, index.cells.keys, "id")
     members = index.members.select(*index.cells.keys, "id", "embedding", "stamp")
     compare = partial(_compare_blocks, search=search)
-    lists = visitors.meet(visits, members, compare, _list_schema(visits, keys), index.cells, tile_rows)
-    return _best_matches(lists, keys, search)
+    return visitors.meet(visits, members, compare, _list_schema(visits, keys), index.cells, tile_rows)
 
 
-def _probes_needed(index: CellIndex, queries: DataFrame, search: Search) -> int | None:
+def _probes_needed(index: CellIndex, queries: DataFrame, askers: Groups, search: Search) -> int:
     """Find the true neighbours of some queries in one pass, and see how far afield enough of them lie."""
-    keys = index.cells.keys[:-1]
-    askers = Groups.of(queries, keys, "id")
+    keys = askers.keys
     drawn = askers.attach(queries, askers.sizes).where(f"pmod(xxhash64(id, 'trial'), group_rows) < {_TRIAL_QUERIES}")
     trial = materialize(drawn.drop("group_rows"))
 
-    members = askers.attach(index.members, trial.select(*keys).distinct(), "semi")
-    lists = (askers if askers.few else Groups.of(members, keys, "id")).map(
-        members, trial, lambda block, visitors: _compare_blocks(visitors, block, search), _list_schema(trial, keys)
-    )
-    routes = index.nearest_cells(trial, _MOST_PROBES).select(*keys, "id", "cell", "detour")
+    def compare(block: pa.Table, visitors: pa.Table | None) -> Columns:
+        return _compare_blocks(visitors, block, search) if visitors else dict.fromkeys([*keys, "id", "matches"], [])
+
+    groups = askers if askers.few else Groups.of(index.members, keys, "id")
+    lists = groups.map(index.members, trial, compare, _list_schema(trial, keys))
+    routes = index.nearest_cells(trial, index.longest_detour).select(*keys, "id", "cell", "detour")
     needed = (
         _best_matches(lists, keys, search)
-        .join(routes, [*keys, "id", "cell"], "left")
+        .join(routes, [*keys, "id", "cell"])
         .groupBy(*keys)
-        .agg(F.expr(f"percentile_approx(coalesce(detour, {_MOST_PROBES + 1}), {search.recall}) AS probes"))
+        .agg(F.expr(f"percentile_approx(detour, {search.recall}) AS probes"))
     )
-    probes = needed.agg(F.max("probes")).first()[0]
-    return probes if probes and probes <= _MOST_PROBES else None
+    return measured(needed, "max(probes)")[1][0] or 1
 
 
 def _compare_blocks(visitors: pa.Table, members: pa.Table, search: Search) -> Columns:
@@ -173,14 +192,19 @@ def _compare_blocks(visitors: pa.Table, members: pa.Table, search: Search) -> Co
     return columns_of(visitors.drop_columns("embedding").take(matched), matches=to_lists(counts, matches))
 
 
+def _merged_lists(lists: DataFrame, keys: list[str], search: Search) -> DataFrame:
+    """Each query's best ``matches``. With few lists, merging them whole is far cheaper than sorting their rows."""
+    best = f"slice(sort_array(flatten(collect_list(matches))), 1, {search.k})"
+    return lists.groupBy(*keys, "id").agg(F.expr(f"{best} AS matches"))
+
+
+def _numbered_matches(merged: DataFrame, keys: list[str]) -> DataFrame:
+    placed = merged.selectExpr(*keys, "id", "posexplode(matches) AS (place, item)")
+    return placed.selectExpr(*keys, "id", "item.*", "place + 1 AS rank").drop("closeness")
+
+
 def _best_matches(lists: DataFrame, keys: list[str], search: Search) -> DataFrame:
-    """Unite what each query found in its several blocks."""
-    if search.k and search.probes:
-        # Few probes give few lists, and merging them whole is far cheaper than sorting their rows.
-        best = f"slice(sort_array(flatten(collect_list(matches))), 1, {search.k})"
-        merged = lists.groupBy(*keys, "id").agg(F.expr(f"{best} AS matches"))
-        placed = merged.selectExpr(*keys, "id", "posexplode(matches) AS (place, item)")
-        return placed.selectExpr(*keys, "id", "item.*", "place + 1 AS rank").drop("closeness")
+    """Unite what each query found in any number of blocks."""
     found = lists.selectExpr(*keys, "id", "inline(matches)")
     if search.k:
         rank = f"row_number() OVER (PARTITION BY {', '.join(keys)}, id ORDER BY closeness, neighbour)"

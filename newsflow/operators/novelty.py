@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsflow.functions.vectors import vector_digest
 from newsflow.operators.block_search import Lag, Search
 from newsflow.operators.groups import Groups
 from newsflow.operators.neighbours import find_neighbours
@@ -20,7 +21,7 @@ def novelty(stories: DataFrame, memory: int) -> DataFrame:
     those ``predecessors``, and the nearest one as ``neighbour`` and ``distance``; ties go to the smaller id.
     """
     search = Search(k=1, lag=Lag(least=1, most=memory))
-    stories = stories.selectExpr("*", "xxhash64(embedding) AS story")
+    stories = stories.withColumn("story", vector_digest("embedding"))
     copies, crowd = Groups.of(stories, ["ticker", "story"], "id"), block_rows(stories.sparkSession) // 4
     if copies.largest <= crowd:
         nearest = find_neighbours(stories, ["ticker"], search)

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.arrays import distinct_rows, to_matrix, to_vectors
+from newsflow.arrays import first_occurrences, to_matrix, to_vectors
+from newsflow.functions.vectors import vector_digest
 from newsflow.operators import kmeans, pca, umap
 from newsflow.operators.groups import (
     Columns,
@@ -31,13 +32,15 @@ from newsflow.runtime import materialize, run_together
 class Reduction:
     """What to fit. A count is a number, or the name of a key column that holds each group's own.
 
-    ``n_clusters=None`` leaves out the clusters, and ``with_umap=False`` the layout.
+    ``n_clusters=None`` leaves out the clusters, and ``with_umap=False`` the layout. The layout rests on at least
+    the share ``recall`` of the true neighbours, as measured in a trial; with 1 its graph is exact at every size.
     """
 
     n_components: int | str = 2
     n_clusters: int | str | None = 4
     with_umap: bool = True
     seed: int = 0
+    recall: float = umap.DEFAULT_RECALL
 
     def __post_init__(self) -> None:
         if any(isinstance(count, int) and count < 1 for count in (self.n_components, self.n_clusters)):
@@ -70,13 +73,14 @@ def reduce_vectors(vectors: DataFrame, keys: Sequence[str], fit: Reduction, leas
     The many small groups take one shuffle in all; large ones are fitted across the cluster.
     """
     vectors = vectors.selectExpr("*", f"bigint({least_distinct}) AS least_distinct")
+    draw = kmeans.draw_of("news_id", fit.seed)
     added = ", ".join(f"{name} {kind}" for name, kind in fit.outputs.items()) + ", points bigint"
     schema = output_schema(vectors, vectors.drop("embedding", "least_distinct").columns, added)
     kernel = partial(_reduce_blocks, fit=fit)
     return by_size(
         vectors,
         Groups.of(vectors, keys),
-        lambda rows, groups: map_small_groups(rows, keys, kernel, schema, groups.rows, order=["news_id"]),
+        lambda rows, groups: map_small_groups(rows.select("*", draw), keys, kernel, schema, groups.rows, ["news_id"]),
         lambda rows, groups: _reduce_large(rows, groups, fit).select(*schema.names),
     )
 
@@ -84,7 +88,7 @@ def reduce_vectors(vectors: DataFrame, keys: Sequence[str], fit: Reduction, leas
 def _reduce_large(vectors: DataFrame, groups: Groups, fit: Reduction) -> DataFrame:
     """Components and their clusters are fitted while the neighbours are found; the layout then needs both."""
     keys, centres = groups.keys, {}
-    vectors = packed(vectors).selectExpr("*", "xxhash64(embedding) AS id")
+    vectors = packed(vectors).withColumn("story", vector_digest("embedding"))
 
     def fit_centres(points: DataFrame, name: str) -> None:
         if name in fit.clustered:
@@ -95,29 +99,36 @@ def _reduce_large(vectors: DataFrame, groups: Groups, fit: Reduction) -> DataFra
         fit_centres(projection.scores, "pc")
         return projection
 
-    distinct = vectors.select(*keys, "id", "embedding").dropDuplicates([*keys, "id"])
-    (scores, models), linked = run_together(
-        vectors.sparkSession, fit_components, lambda: umap.link_points(distinct, groups) if fit.with_umap else None
-    )
+    def link_stories() -> tuple[DataFrame, DataFrame] | None:
+        if not fit.with_umap:
+            return None
+        figures = ("min(news_id) AS id", "count(*) AS copies", "first(embedding) AS embedding")
+        distinct = materialize(vectors.groupBy(*keys, "story").agg(*map(F.expr, figures)))
+        graph = umap.link_points(distinct, keys, fit.recall)
+        return graph.homes, umap.patch_plans(graph, groups)
+
+    (scores, models), linked = run_together(vectors.sparkSession, fit_components, link_stories)
     rows = scores
-    if fit.with_umap:
-        starts = scores.groupBy(*keys, "id").agg(F.expr("count(*) AS copies"), F.expr("first(pc) AS pc"))
-        positions = umap.lay_out(linked, groups.attach(starts, models.select(*keys, "variances")), groups, fit.seed)
-        rows = materialize(scores.join(positions.withColumnRenamed("position", "umap"), [*keys, "id"]))
+    if linked:
+        homes, plans = linked
+        firsts = homes.join(scores.selectExpr(*keys, "news_id AS id", "story", "pc"), [*keys, "id"])
+        starts = materialize(groups.attach(firsts, models.select(*keys, "variances")))
+        positions = umap.lay_out(plans, starts, groups, fit.seed).join(starts, [*keys, "id"])
+        rows = materialize(scores.join(positions.selectExpr(*keys, "story", "position AS umap"), [*keys, "story"]))
         fit_centres(rows, "umap")
 
     for name, model in centres.items():
         rows = kmeans.assign_clusters(rows, groups, model, name).selectExpr(*rows.columns, f"cluster AS cluster_{name}")
 
-    counts = scores.groupBy(*keys).agg(F.expr("count(*) AS points"), F.expr("count(DISTINCT id) AS distinct_vectors"))
+    counts = scores.groupBy(*keys).agg(F.expr("count(*) AS points"), F.expr("count(DISTINCT story) AS stories"))
     held = "aggregate(variances, 0D, (total, variance) -> total + variance)"
     shares = models.selectExpr(*keys, f"if(total_variance > 0, least({held} / total_variance, 1D), NULL) AS explained")
-    only_if_enough = {name: F.expr(f"if(distinct_vectors >= least_distinct, {name}, NULL)") for name in fit.outputs}
+    only_if_enough = {name: F.expr(f"if(stories >= least_distinct, {name}, NULL)") for name in fit.outputs}
     return groups.attach(groups.attach(rows, shares), counts).withColumns(only_if_enough)
 
 
 class _Block(NamedTuple):
-    """A small group: its ``rows`` in a table, and the result of ``distinct_rows`` for their vectors."""
+    """A small group: its ``rows`` in a table, and the result of ``first_occurrences`` for their vectors."""
 
     rows: np.ndarray
     first: np.ndarray
@@ -128,7 +139,7 @@ def _reduce_blocks(table: pa.Table, spans: list[slice], fit: Reduction) -> Itera
     vectors, least_distinct = to_matrix(table["embedding"]), table["least_distinct"].to_numpy()
     by_width: dict[int | None, list[_Block]] = {}
     for span in spans:
-        block = _Block(np.arange(span.start, span.stop), *distinct_rows(vectors[span]))
+        block = _Block(np.arange(span.start, span.stop), *first_occurrences(vectors[span]))
         enough = len(block.first) >= least_distinct[span.start]
         by_width.setdefault(group_setting(fit.n_components, table, span.start) if enough else None, []).append(block)
 
@@ -138,11 +149,13 @@ def _reduce_blocks(table: pa.Table, spans: list[slice], fit: Reduction) -> Itera
             fitted = dict.fromkeys(fit.outputs, pa.nulls(len(rows)))
         else:
             counts = [group_setting(fit.n_clusters, table, block.rows[0]) for block in blocks]
-            fitted = _fit_blocks(vectors, blocks, width, counts, fit)
+            fitted = _fit_blocks(vectors, table["draw"].to_numpy(), blocks, width, counts, fit)
         yield columns_of(table.drop_columns("embedding").take(rows), **fitted, points=np.repeat(sizes, sizes))
 
 
-def _fit_blocks(vectors: np.ndarray, blocks: list[_Block], width: int, counts: list[int], fit: Reduction) -> Columns:
+def _fit_blocks(
+    vectors: np.ndarray, draws: np.ndarray, blocks: list[_Block], width: int, counts: list[int], fit: Reduction
+) -> Columns:
     scores, variances, totals = zip(*(pca.block_scores(vectors[block.rows], width) for block in blocks))
     points = {"pc": [values[block.first] for values, block in zip(scores, blocks)]}
     if fit.with_umap:
@@ -158,6 +171,9 @@ def _fit_blocks(vectors: np.ndarray, blocks: list[_Block], width: int, counts: l
         per_row = [values[block.which] for values, block in zip(distinct, blocks)]
         fitted[name] = to_vectors(np.vstack(per_row))
         if name in fit.clustered:
-            labels = [kmeans.block_clusters(values, count, fit.seed) for values, count in zip(per_row, counts)]
+            labels = [
+                kmeans.block_clusters(values, draws[block.rows], count, fit.seed)
+                for values, block, count in zip(per_row, blocks, counts)
+            ]
             fitted[f"cluster_{name}"] = np.hstack(labels)
     return fitted

@@ -1,11 +1,11 @@
 """UMAP layouts (McInnes, Healy and Melville, arXiv:1802.03426, section 3.2) for groups of any size.
 
-Linked points attract and random points repel each other, starting from the principal components. A large
-group is laid out in patches, which are the cells of its neighbour search, so most links stay within a task.
-A patch moves its own points for many epochs while it sees the outside points that it links to, and a random
-share of all others, where the last pass left them. A few passes thus replace hundreds of shuffles.
+Linked points attract and random points repel each other, starting from the principal components. The graph is
+the fuzzy graph of all rows: copies fill each other's neighbour slots, and every link pulls on both its ends.
+Equal vectors move as one point, under the mean of the forces on them, and repel as strongly as all together.
 
-Equal vectors are one point of the map, which repels as strongly as all its copies together.
+A large group is laid out in patches, which are the cells of its neighbour search, so most links stay within a
+task. Every few epochs, the patches tell each other where the far ends of their links now are.
 """
 
 from __future__ import annotations
@@ -20,21 +20,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.arrays import to_matrix, to_vectors
+from newsflow.arrays import to_lists, to_matrix, to_vectors
 from newsflow.operators.block_search import Search, block_neighbours
-from newsflow.operators.fuzzy_graph import NEIGHBOURS, both_ways, link_strengths, weighted_links
+from newsflow.operators.fuzzy_graph import NEIGHBOURS, links_with_copies, weight_among_copies, weighted_links
 from newsflow.operators.groups import Columns, Groups, cogrouped, columns_of, gathered, output_schema
 from newsflow.operators.neighbours import build_index, find_neighbours, search_index
 from newsflow.runtime import materialize
 from newsflow.session import block_rows
 
+# The share of the true neighbours that a large group's search must find in a trial; 1 asks for an exact search.
+DEFAULT_RECALL = 0.99
+
 # Similarity on the map is 1 / (1 + a * distance^(2b)); these a and b give a minimum distance of 0.1.
 _CURVE_A = np.float32(1.577)
 _CURVE_B = np.float32(0.895)
 
 _EPOCHS = 200
-# Points move most at first, so patches exchange positions early.
-_PASSES = (range(0, 20), range(20, 60), range(60, _EPOCHS))
+_EPOCHS_PER_EXCHANGE = 25
 # The standard deviation of the starting positions along each axis.
 _START_SPREAD = 2.5
 # UMAP repels one end of a link five times whenever it attracts both ends.
@@ -42,8 +44,9 @@ _REPULSION = 5 / 2
 _REPELLERS_PER_EPOCH = 8
 _MAX_PUSH = 4
 _PLACEMENT_EPOCHS = 30
-# A map barely changes if some neighbours are only nearly the nearest, so a few cells per point are enough.
-_SEARCH = Search(k=NEIGHBOURS, probes=3)
+# What a message is to its patch: one of its own points, a point that it links to, a random point, or the mean
+# position of the points of one other patch that link to one of its own.
+_OWN, _LINKED, _DRAWN, _PULL = range(4)
 
 
 class SmallMap(NamedTuple):
@@ -55,43 +58,110 @@ class SmallMap(NamedTuple):
     variances: np.ndarray
 
 
-def link_points(vectors: DataFrame, groups: Groups) -> DataFrame:
-    """Give every ``id`` its ``patch`` and its links: the lists ``neighbour`` and ``strength``.
+class Links(NamedTuple):
+    """The links that ``heads`` chose, each with the total weight between the rows of its two ends.
 
-    ``vectors`` has one ``id`` per distinct ``embedding`` of a group. ``abroad`` lists the neighbours that may
-    lie in another patch.
+    A ``mutual`` link was chosen by its tail too, and is listed for that as well.
     """
-    keys = groups.keys
-    index = build_index(vectors.selectExpr("*", "0L AS stamp"), groups, _SEARCH)
-    found = search_index(index, index.members, _SEARCH).withColumnRenamed("cell", "their_cell")
+
+    heads: np.ndarray
+    tails: np.ndarray
+    weights: np.ndarray
+    mutual: np.ndarray
+
+
+class LargeGraph(NamedTuple):
+    """The ``patch`` of every ``id``, and its :class:`Links` as rows with the ``neighbour`` and ``their_patch``."""
+
+    homes: DataFrame
+    links: DataFrame
+
+
+def link_block(vectors: np.ndarray, copies: np.ndarray) -> Links:
+    """The graph of a group that is one block; its distinct vectors are in the order of their smallest ids."""
+    neighbours, distances = block_neighbours(vectors, NEIGHBOURS)
+    heads, tails = np.arange(len(vectors)).repeat(neighbours.shape[1]), neighbours.ravel()
+    chosen = links_with_copies(copies, heads, copies[tails], distances.ravel())
+    heads, tails, chosen = heads[chosen > 0], tails[chosen > 0], chosen[chosen > 0]
+    _, there, back = np.intersect1d(heads * len(copies) + tails, tails * len(copies) + heads, True, True)
+    returned = np.zeros(len(chosen))
+    returned[there] = chosen[back]
+    return Links(heads, tails, copies[heads] * chosen + copies[tails] * returned - chosen * returned, returned > 0)
+
+
+def link_points(vectors: DataFrame, keys: Sequence[str], recall: float) -> LargeGraph:
+    """:func:`link_block` for groups of any size.
+
+    ``vectors`` is stored, with each distinct ``embedding`` of a group once, its smallest ``id`` and its ``copies``.
+    """
+
+    @F.arrow_udf("array<double>")
+    def choose(copies: pa.Array, their_copies: pa.Array, distances: pa.Array) -> pa.Array:
+        theirs, lengths = (pc.list_flatten(column).to_numpy() for column in (their_copies, distances))
+        chosen = links_with_copies(copies.to_numpy(), pc.list_parent_indices(distances).to_numpy(), theirs, lengths)
+        return to_lists(pc.list_value_length(distances).to_numpy(), chosen)
+
+    groups, search = Groups.of(vectors, keys, "id"), Search(k=NEIGHBOURS, recall=recall)
+    index = build_index(vectors.selectExpr("*", "0L AS stamp"), groups, search)
     # A cell that is still too large for a task becomes several patches.
-    homes = index.cells.attach(index.members.select(*index.cells.keys, "id"), index.cells.block_counts("blocks"))
-    linked = homes.join(weighted_links(found, keys, carry=["their_cell"]), [*keys, "id"], "left").selectExpr(
-        *keys,
-        "id",
-        "xxhash64(cell, pmod(xxhash64(id), blocks)) AS patch",
-        "neighbour",
-        "strength",
-        "filter(neighbour, (other, place) -> blocks > 1 OR their_cell[place] != cell) AS abroad",
+    homes = index.cells.attach(index.members, index.cells.block_counts("blocks"))
+    homes = materialize(homes.selectExpr(*keys, "id", "copies", "xxhash64(cell, pmod(xxhash64(id), blocks)) AS patch"))
+    others = homes.selectExpr(*keys, "id AS neighbour", "copies AS their_copies", "patch AS their_patch")
+    pair = f"OVER (PARTITION BY {', '.join(keys)}, least(id, neighbour), greatest(id, neighbour))"
+    links = (
+        search_index(index, index.members, groups, search)
+        .join(others, [*keys, "neighbour"])
+        .groupBy(*keys, "id")
+        .agg(F.expr("sort_array(collect_list(struct(rank, neighbour, their_patch, their_copies, distance))) AS near"))
+        .join(homes, [*keys, "id"])
+        .withColumn("chosen", choose("copies", "near.their_copies", "near.distance"))
+        .selectExpr(*keys, "patch", "id", "copies", "inline(arrays_zip(near, chosen))")
+        .where("chosen > 0")
+        .select("*", "near.neighbour", "near.their_patch")
+        .selectExpr("*", f"count(*) {pair} = 2 AS mutual", f"min(chosen) {pair} * max(chosen) {pair} AS twice")
+        .withColumn("weight", F.expr(f"sum(copies * chosen) {pair} - if(mutual, twice, 0)"))
+        .select(*keys, "patch", "id", "neighbour", "their_patch", "weight", "mutual")
     )
-    return materialize(groups.attach(linked, groups.sizes))
+    return LargeGraph(homes, links)
+
+
+def patch_plans(graph: LargeGraph, groups: Groups) -> DataFrame:
+    """One stored row per patch: its ``links``, and the ``audience`` of other patches that watch its points.
+
+    A patch watches the points that it links to, and as many ``drawn`` at random as it has, which stand for the
+    rest of the map. Those come from shuffling the group into buckets and showing each point to the next one's patch.
+    """
+    keys, (homes, links) = groups.keys, graph
+    bucket = f"pmod(xxhash64(id, 1), ceil(group_rows / {block_rows(homes.sparkSession)}))"
+    next_patch = f"lead(patch) OVER (PARTITION BY {', '.join(keys)}, {bucket} ORDER BY xxhash64(id, 2))"
+    drawn = groups.attach(homes, groups.sizes).selectExpr(
+        *keys, "patch", "group_rows", f"struct(id, coalesce({next_patch}, patch) AS watcher, true AS drawn) AS sight"
+    )
+    sight = "struct(neighbour AS id, patch AS watcher, false AS drawn)"
+    both_ends = links.selectExpr(
+        *keys,
+        f"""stack(2, patch, struct(id, neighbour, their_patch, weight, mutual), NULL,
+                     their_patch, NULL, if(patch != their_patch, {sight}, NULL)) AS (patch, link, sight)""",
+    ).where("link IS NOT NULL OR sight IS NOT NULL")
+    entries = both_ends.unionByName(drawn, allowMissingColumns=True).groupBy(*keys, "patch")
+    lists = ("collect_list(link) AS links", "collect_set(sight) AS audience", "max(group_rows) AS group_rows")
+    return materialize(entries.agg(*map(F.expr, lists)))
 
 
-def lay_out(points: DataFrame, starts: DataFrame, groups: Groups, seed: int) -> DataFrame:
-    """The ``position`` of every ``id`` of :func:`link_points`, for groups that need not fit in a task.
+def lay_out(plans: DataFrame, starts: DataFrame, groups: Groups, seed: int) -> DataFrame:
+    """The ``position`` of every ``id`` in :func:`patch_plans`, for groups that need not fit in a task.
 
-    ``starts`` has each id's number of ``copies``, its scores ``pc`` and their ``variances``.
+    ``starts`` has each id's ``patch``, its number of ``copies``, its scores ``pc`` and their ``variances``. Each
+    exchange is one shuffle of messages, which hold a position and the patch that they are for.
     """
-    keys, patch = groups.keys, [*groups.keys, "patch"]
+    patch, blocks = [*groups.keys, "patch"], groups.rows // block_rows(plans.sparkSession)
     start = f"zip_with(pc, variances, (x, variance) -> coalesce(try_divide({_START_SPREAD}D * x, sqrt(variance)), 0D))"
-    positions = starts.selectExpr(*keys, "id", "copies", f"{start} AS position")
-    watched, schema = materialize(_watched_points(points, keys)), output_schema(positions, positions.columns)
-    blocks = groups.rows // block_rows(points.sparkSession)
-    for epochs in _PASSES:
-        own = gathered(points.drop("abroad"), patch, blocks)
-        in_sight = gathered(watched.join(positions, [*keys, "id"]), patch, blocks)
-        positions = materialize(cogrouped(own, in_sight, partial(_move_patch, epochs=epochs, seed=seed), schema))
-    return positions.drop("copies")
+    messages = starts.selectExpr(*patch, f"{_OWN} AS role", "id", "double(copies) AS weight", f"{start} AS position")
+    schema = output_schema(messages, messages.columns)
+    for end in range(0, _EPOCHS + 1, _EPOCHS_PER_EXCHANGE):
+        move = partial(_move_patch, epochs=range(max(end - _EPOCHS_PER_EXCHANGE, 0), end), seed=seed)
+        messages = cogrouped(gathered(plans, patch, blocks), gathered(messages, patch, blocks), move, schema)
+    return messages.where(f"role = {_OWN}").select(*groups.keys, "id", "position")
 
 
 def lay_out_blocks(maps: Sequence[SmallMap], seed: int) -> list[np.ndarray]:
@@ -107,11 +177,11 @@ def lay_out_blocks(maps: Sequence[SmallMap], seed: int) -> list[np.ndarray]:
         scale = _START_SPREAD / np.sqrt(np.where(item.variances > 0, item.variances, np.inf))
         starts.append(_jittered(item.scores * scale, random))
         phases.append(random.random(len(item.vectors)))
-        neighbours, distances = block_neighbours(item.vectors, NEIGHBOURS)
-        heads = np.arange(len(neighbours)).repeat(neighbours.shape[1])
-        links.append((first + heads, first + neighbours.ravel(), link_strengths(distances).ravel()))
+        own = link_block(item.vectors, item.copies)
+        links.append(own._replace(heads=first + own.heads, tails=first + own.tails))
 
-    pool = np.arange(sizes.sum()).repeat(np.hstack([item.copies for item in maps]))
+    copies = np.hstack([item.copies for item in maps])
+    pool = np.arange(sizes.sum()).repeat(copies)
     pool_sizes = np.array([item.copies.sum() for item in maps])
     pool_start, pool_size = (pool_sizes.cumsum() - pool_sizes).repeat(sizes), pool_sizes.repeat(sizes)
     phase, turns = np.hstack(phases), np.random.default_rng([seed, 1])
@@ -120,11 +190,13 @@ def lay_out_blocks(maps: Sequence[SmallMap], seed: int) -> list[np.ndarray]:
         draws = phase + turns.random((_REPELLERS_PER_EPOCH, 1))
         return pool.take(pool_start + ((draws - np.floor(draws)) * pool_size).astype(np.intp))
 
-    edges = both_ways(*map(np.hstack, zip(*links)))
+    edges = _pulls(Links(*map(np.hstack, zip(*links))), copies)
     return np.split(_optimise(np.vstack(starts), len(phase), edges, draw_repellers, range(_EPOCHS)), firsts[1:])
 
 
-def place_on_map(newcomers: DataFrame, mapped: DataFrame, keys: Sequence[str]) -> DataFrame:
+def place_on_map(
+    newcomers: DataFrame, mapped: DataFrame, keys: Sequence[str], recall: float = DEFAULT_RECALL
+) -> DataFrame:
     """The ``position`` of each newcomer's ``id`` on the map of its group, which stays as it is.
 
     Both frames have the ``keys``, ``id`` and ``embedding``, and ``mapped`` also has ``position``. A newcomer
@@ -135,53 +207,62 @@ def place_on_map(newcomers: DataFrame, mapped: DataFrame, keys: Sequence[str]) -
         mapped.selectExpr(*keys, "id", "embedding", "false", "true")
     )
     anchors = mapped.selectExpr(*keys, "id AS neighbour", "position AS anchor")
-    neighbours = find_neighbours(roles, keys, _SEARCH).join(anchors, [*keys, "neighbour"])
+    neighbours = find_neighbours(roles, keys, Search(k=NEIGHBOURS, recall=recall)).join(anchors, [*keys, "neighbour"])
     settle = F.arrow_udf(lambda points, strengths: _settle(points, strengths), "array<double>")
     position = F.when(F.expr("distance[0] = 0"), F.expr("anchor[0]")).otherwise(settle("anchor", "strength"))
     return weighted_links(neighbours, keys, carry=["anchor"]).select(*keys, "id", position.alias("position"))
 
 
-def _watched_points(points: DataFrame, keys: list[str]) -> DataFrame:
-    """The points that each patch sees: its own, those it links to, and as many ``drawn`` at random as it has.
-
-    The random ones come from shuffling the group into buckets and showing each point to the next one's patch.
-    """
-    bucket = f"pmod(xxhash64(id, 1), ceil(group_rows / {block_rows(points.sparkSession)}))"
-    shuffled = f"OVER (PARTITION BY {', '.join(keys)}, {bucket} ORDER BY xxhash64(id, 2))"
-    drawn = points.selectExpr(*keys, f"coalesce(lead(patch) {shuffled}, patch) AS patch", "id", "true AS drawn")
-    linked = points.selectExpr(*keys, "patch", "explode(array_append(coalesce(abroad, array()), id))", "false")
-    return drawn.union(linked).groupBy(*keys, "patch", "id").agg(F.expr("max(drawn) AS drawn"))
-
-
-def _move_patch(own: pa.Table, in_sight: pa.Table, epochs: range, seed: int) -> Columns:
-    """Run some epochs for one patch. A link that leaves it pulls only on the point that chose the link."""
-    own, movers = own.sort_by("id"), len(own)
-    in_sight = in_sight.append_column("is_own", pc.is_in(in_sight["id"], own["id"]))
-    in_sight = in_sight.sort_by([("is_own", "descending"), ("id", "ascending")])
-    random = np.random.default_rng([seed, epochs.start, abs(own["patch"][0].as_py())])
-    positions = to_matrix(in_sight["position"])
-    if epochs.start == 0:
-        positions = _jittered(positions, random)
-
-    heads, tails, weights = both_ways(
-        pc.list_parent_indices(own["neighbour"]).to_numpy(),
-        pc.index_in(pc.list_flatten(own["neighbour"]), in_sight["id"]).to_numpy().astype(np.intp),
-        pc.list_flatten(own["strength"]).to_numpy(),
+def _pulls(links: Links, copies: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``(pulled, towards, weight per row)`` for the first points, whose ``copies`` are given."""
+    back, repeated = ~links.mutual & (links.tails < len(copies)), np.flatnonzero(copies > 1)
+    pulled, towards = np.append(links.heads, links.tails[back]), np.append(links.tails, links.heads[back])
+    weights = np.append(links.weights, links.weights[back]) / copies[pulled]
+    inner = weight_among_copies(copies[repeated])
+    return np.append(pulled, repeated), np.append(towards, repeated), np.append(weights, inner)
+
+
+def _move_patch(plan: pa.Table, messages: pa.Table, epochs: range, seed: int) -> Columns:
+    """Run some epochs for one patch, and write the messages for the next ones. Without epochs, only do that."""
+    positions = to_matrix(messages["position"])
+    order = np.lexsort((*positions.T, messages["weight"], messages["id"], messages["role"]))
+    roles, ids, weights = (messages[name].to_numpy()[order] for name in ("role", "id", "weight"))
+    positions, movers = positions[order], np.count_nonzero(roles == _OWN)
+    random = np.random.default_rng([seed, epochs.stop, abs(plan["patch"][0].as_py())])
+
+    def places(wanted: pa.Array | np.ndarray) -> np.ndarray:
+        return pc.index_in(wanted, pa.array(ids)).fill_null(len(ids)).to_numpy().astype(np.intp)
+
+    listed = pa.table(plan["links"][0].values).sort_by([("id", "ascending"), ("neighbour", "ascending")])
+    links = Links(*map(places, listed.select(["id", "neighbour"])), *map(np.array, listed.select(["weight", "mutual"])))
+    if epochs:
+        pulls = np.flatnonzero(roles == _PULL)
+        incoming = Links(places(ids[pulls]), pulls, weights[pulls], np.ones(len(pulls), bool))
+        edges = _pulls(Links(*map(np.hstack, zip(links, incoming))), weights[:movers])
+        # The drawn points stand for all rows outside the patch.
+        own_mass, drawn_mass = weights * (roles == _OWN), weights * (roles == _DRAWN)
+        mass = own_mass + drawn_mass * (plan["group_rows"][0].as_py() - own_mass.sum()) / max(drawn_mass.sum(), 1)
+        pool = np.arange(len(mass)).repeat(random.multinomial(32 * len(mass), mass / mass.sum()))
+        moved = _optimise(positions, movers, edges, lambda: random.choice(pool, (_REPELLERS_PER_EPOCH, movers)), epochs)
+    else:
+        moved = _jittered(positions, random)
+
+    audience = plan["audience"][0].values
+    watched, is_drawn = places(audience.field("id")), audience.field("drawn").to_numpy(zero_copy_only=False)
+    shown = np.append(np.arange(movers), watched)
+    outgoing = ~links.mutual & (links.tails >= movers)
+    far, first, which = np.unique(listed["neighbour"].to_numpy()[outgoing], return_index=True, return_inverse=True)
+    totals, centres = np.bincount(which, links.weights[outgoing]), np.zeros((len(far), moved.shape[1]))
+    np.add.at(centres, which, moved[links.heads[outgoing]] * (links.weights[outgoing] / totals[which])[:, None])
+    own_patch, far_patches = plan["patch"].to_numpy().repeat(movers), listed["their_patch"].to_numpy()[outgoing][first]
+    return columns_of(
+        plan.drop_columns(["links", "audience"]).take(np.zeros(len(shown) + len(far), np.intp)),
+        patch=np.hstack([own_patch, audience.field("watcher"), far_patches]),
+        role=np.hstack([np.full(movers, _OWN), np.where(is_drawn, _DRAWN, _LINKED), np.full(len(far), _PULL)]),
+        id=np.append(ids[shown], far),
+        weight=np.append(weights[shown], totals),
+        position=to_vectors(np.vstack([moved[shown], centres])),
     )
-    movable = heads < movers
-
-    # The drawn points stand for all rows outside the patch.
-    copies = in_sight["copies"].to_numpy()
-    own_mass, drawn_mass = copies[:movers], (copies * in_sight["drawn"].to_numpy())[movers:]
-    stands_for = (own["group_rows"][0].as_py() - own_mass.sum()) / max(drawn_mass.sum(), 1)
-    mass = np.hstack([own_mass, drawn_mass * stands_for])
-    pool = np.arange(len(mass)).repeat(random.multinomial(32 * len(mass), mass / mass.sum()))
-
-    def draw_repellers() -> np.ndarray:
-        return pool.take(random.integers(len(pool), size=(_REPELLERS_PER_EPOCH, movers)))
-
-    moved = _optimise(positions, movers, (heads[movable], tails[movable], weights[movable]), draw_repellers, epochs)
-    return columns_of(in_sight[:movers], position=to_vectors(moved))
 
 
 def _optimise(
@@ -193,7 +274,7 @@ def _optimise(
 ) -> np.ndarray:
     """Gradient descent for the first ``movers`` positions, all at once; the others stay fixed.
 
-    A link pulls in the share of epochs that its weight gives. Each step is divided by the point's total link
+    A link pulls as often per epoch as its weight says. Each step is divided by the point's total link
     weight, since many pulls applied together would otherwise overshoot.
     """
     heads, tails, weights = edges
@@ -207,9 +288,10 @@ def _optimise(
     for epoch in epochs:
         credit += weights
         due = np.flatnonzero(credit >= 1)
-        credit[due] -= 1
+        times = np.floor(credit.take(due))
+        credit[due] -= times
         pulled = heads.take(due)
-        pulls = _attraction(axes.take(pulled, axis=1) - axes.take(tails.take(due), axis=1))
+        pulls = times * _attraction(axes.take(pulled, axis=1) - axes.take(tails.take(due), axis=1))
         pushes = _repulsion(axes[:, None, :movers] - axes.take(draw_repellers(), axis=1))
         step = np.stack([np.bincount(pulled, pull, movers) for pull in pulls]) * pull_share
         axes[:, :movers] += (1 - epoch / _EPOCHS) * (step + pushes.sum(axis=1) * push_share)

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from newsflow.arrays import squared_distances, squared_lengths, to_matrix, to_vectors
 from newsflow.operators.groups import Columns, Groups, by_size, columns_of, map_small_groups, output_schema
 
-# A group of up to this many vectors has all its distances measured; a larger one is dealt into random hands.
-_WHOLE_GROUP_ROWS = 2048
-_HAND_ROWS = 512
+# Every group is dealt into random hands of up to about this many vectors.
+_HAND_ROWS = 2048
 _MARKS_PER_HAND = 2000
 
 
@@ -70,9 +69,8 @@ def distance_percentiles(vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
     and the work is linear. Each estimate is the distance of a real pair.
     """
     groups = Groups.of(vectors, keys)
-    hands = f"if(group_rows <= {_WHOLE_GROUP_ROWS}, 1, ceil(group_rows / {_HAND_ROWS}))"
     dealt = groups.attach(vectors, groups.sizes).selectExpr(
-        *keys, f"pmod(xxhash64(news_id), {hands}) AS hand", "embedding"
+        *keys, f"pmod(xxhash64(news_id), ceil(group_rows / {_HAND_ROWS})) AS hand", "embedding"
     )
     schema = output_schema(dealt, keys, "distance double")
     marks = map_small_groups(dealt, [*keys, "hand"], _distance_marks, schema, groups.rows)

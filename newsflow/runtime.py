@@ -15,7 +15,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import SparkContext, SparkFiles, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.session import broadcast_rows
@@ -53,6 +53,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def measured(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, list[int]]:
+    """:func:`materialize`, and whole-number SQL ``aggregates`` that are taken on the way; 0 without rows."""
+    figures = Observation()
+    named = (F.expr(f"bigint(coalesce({sql}, 0)) AS figure_{number}") for number, sql in enumerate(aggregates))
+    stored = materialize(frame.observe(figures, *named))
+    return stored, list(figures.get.values())
+
+
 def collect_if_small(frame: DataFrame, row_weight: int = 1) -> pa.Table | None:
     """All rows of ``frame`` if they are few enough to broadcast, else ``None``. Wide rows count as several."""
     limit = broadcast_rows(frame.sparkSession) // row_weight
@@ -75,8 +83,8 @@ def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
 
 def lookup_side(frame: DataFrame) -> DataFrame:
     """Compute and count a join side, so that the other side is not shuffled when this one is small."""
-    frame = materialize(frame)
-    return broadcast_if_small(frame, frame.count())
+    stored, [rows] = measured(frame, "count(*)")
+    return broadcast_if_small(stored, rows)
 
 
 def splittable(aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -24,7 +24,7 @@ _SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings. Results are the same on any other session."""
+    """Return a session with the recommended settings; the jobs also run on any other session."""
     builder = SparkSession.builder.appName("newsflow").config(map={**_SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -45,6 +45,25 @@ def test_sketched_passes_end_at_a_fixed_point_for_all_rows(spark, small_blocks,
         np.testing.assert_allclose(matrix(rows["centre"]), means[rows["cluster"]], atol=1e-9)
 
 
+def test_groups_beyond_the_sample_get_the_same_clusters_in_any_partitioning(spark):
+    points = np.random.default_rng(5).normal(size=(60_000, 2)) * [2.0, 1.0]
+    frame = spark.createDataFrame(pd.DataFrame({"family": 0, "news_id": range(60_000), "point": list(points)}))
+    draws = np.array(rows_of(frame.select("news_id", kmeans.draw_of("news_id", 0))))[:, 1]
+    expected = kmeans.block_clusters(points, draws, 4, 0)
+    for partitions in (3, 7):
+        dealt = frame.repartition(partitions).checkpoint()
+        labels = rows_of(kmeans.cluster(dealt, Groups.of(dealt, ["family"]), "point", 4), "news_id", "cluster")
+        assert labels == list(enumerate(expected))
+    means = np.array([points[expected == label].mean(axis=0) for label in range(4)])
+    assert (all_distances(means, points).argmin(axis=0) == expected).mean() > 0.999
+
+
+def test_rare_points_among_a_crowd_of_copies_each_get_a_cluster(spark):
+    frame = spark.range(200_000).selectExpr("0 AS family", "id AS news_id", "array(double(least(id, 3))) AS point")
+    clustered = kmeans.cluster(frame, Groups.of(frame, ["family"]), "point", 4)
+    assert rows_of(clustered.groupBy("cluster").count()) == [(0, 1), (1, 1), (2, 1), (3, 199_997)]
+
+
 def test_planted_clusters_are_found_and_numbered_by_size(spark, any_blocks, tables):
     planted = np.repeat([2, 0, 3, 1], [50, 200, 50, 100])
     vectors = np.eye(16)[planted] + np.random.default_rng(42).normal(0, 0.05, (400, 16))

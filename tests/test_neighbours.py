@@ -141,6 +141,22 @@ def test_approximate_neighbours_are_mostly_the_true_ones(spark, any_blocks, requ
         assert (reported <= np.sort(distances)[:, [14]] + 1e-12).mean() >= 0.9
 
 
+def test_an_approximate_search_widens_until_every_list_is_full(spark, tables):
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(106, 24)).astype(np.float32).repeat([1500] * 6 + [1] * 100, axis=0)
+    folder = tables(saved_embeddings=[(n, "X", "body", vector) for n, vector in enumerate(vectors)])
+    found = as_pandas(plans.approx_neighbours(spark, folder)).sort_values(["news_id", "rank"])
+    assert found["rank"].tolist() == list(range(1, 15)) * len(vectors)
+    limits = np.append(np.zeros(9000), np.sort(all_distances(matrix(vectors[9000:]), matrix(vectors)))[:, 14])
+    assert (found["distance"] <= limits.repeat(14) + 1e-9).mean() >= 0.9
+
+
+def test_one_probe_of_small_cells_still_gives_all_the_candidates_there_are(spark, small_blocks):
+    points = scattered_points(groups=1, size=120)
+    found = find_neighbours(spark.createDataFrame(points), ["family"], Search(k=200, probes=1))
+    assert rows_of(found, "id", "distance", "neighbour") == brute_force(points, Search(k=200))
+
+
 def slow_strengths(distances: np.ndarray) -> np.ndarray:
     """Searches a fine ladder of scales instead of bisecting."""
     excess = np.maximum(distances - min(distances[distances > 0], default=0), 0)

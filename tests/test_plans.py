@@ -13,6 +13,7 @@ import pytest
 
 from newsflow import plans, runtime
 from newsflow.operators.groups import Groups, by_size, map_small_groups, output_schema
+from newsflow.operators.joins import lookup
 from newsflow.operators.market import MarketWindow, with_market_change
 from tests.support import assert_same_rows, rows_of, session_settings, stated
 
@@ -83,6 +84,15 @@ def test_a_day_with_a_third_of_all_articles_is_split_over_tasks(spark, no_broadc
     assert "skew=true" in plan_of(labelled)
 
 
+def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark, no_broadcasts):
+    rows = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id % 997, 5)) AS key")
+    table = spark.range(900).selectExpr("id AS key", "2 * id AS value")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.skewJoin.enabled": False}):
+        joined = lookup(rows, table, "key", "id").selectExpr("*", "spark_partition_id() AS task").checkpoint()
+    assert_same_rows(joined.drop("task"), rows.join(table, "key", "left"))
+    assert max(rows_of(joined.groupBy("task").count(), "count")) < (6000,)
+
+
 def test_no_task_gets_much_more_than_a_block_of_any_group(spark, small_blocks):
     families = [0] * 2000 + [family for family in range(1, 100) for _ in range(family)]
     rows = spark.createDataFrame(pd.DataFrame({"family": families, "news_id": range(len(families))}))

@@ -5,6 +5,8 @@ import pandas as pd
 import pytest
 
 from newsflow import plans
+from newsflow.arrays import first_occurrences
+from newsflow.operators import umap
 from newsflow.operators.reduction import Reduction, reduce_vectors
 from newsflow.session import BLOCK_ROWS
 from newsflow.sources.tables import read_table
@@ -34,6 +36,20 @@ def test_maps_keep_neighbours_better_than_principal_components(spark, any_blocks
         assert_converged_clusters(layout, rows["cluster_umap"], 4)
 
 
+@pytest.mark.parametrize(
+    ("job", "bodies", "axes"),
+    [
+        (plans.export_chosen_clusters, "true", ["umap0", "umap1"]),
+        (plans.clustering_report, "field = 'body' AND method = 'UMAP'", ["x", "y"]),
+        (plans.labelling_report, "field = 'body' AND umap0 IS NOT NULL", ["umap0", "umap1"]),
+    ],
+)
+def test_the_maps_in_exports_and_reports_are_trustworthy(spark, data_dir, job, bodies, axes):
+    points = job(spark, data_dir).where(bodies).selectExpr("news_id", "'body' AS field", *axes).distinct()
+    rows = with_vectors(points, data_dir)
+    assert len(rows) > 100 and trustworthiness(matrix(rows["embedding"]), rows[axes].to_numpy()) >= 0.93
+
+
 def test_copies_of_a_story_share_their_place_and_clusters(spark, any_blocks, awkward_dir):
     result = with_vectors(plans.reduce_and_cluster(spark, awkward_dir), awkward_dir)
     assert len(result) == len(saved_vectors(awkward_dir))
@@ -42,6 +58,39 @@ def test_copies_of_a_story_share_their_place_and_clusters(spark, any_blocks, awk
     assert (fitted.groupby([result["field"], result["embedding"].map(tuple)]).nunique() == 1).all(axis=None)
 
 
+def stories_with_copies() -> np.ndarray:
+    """400 stories on eight subjects. One has 200 copies, and thirty others have a few."""
+    random = np.random.default_rng(7)
+    stories = 4 * np.eye(8)[np.arange(400) % 8] + random.normal(size=(400, 8)) * 0.7 ** np.arange(8)
+    return random.permutation(stories.astype(np.float32).repeat([200, *(2 + np.arange(30) % 15), *[1] * 369], axis=0))
+
+
+def test_the_graph_is_that_of_all_rows_at_every_block_size(spark, tables):
+    vectors = stories_with_copies()
+    first, which = first_occurrences(vectors)
+    folder = tables(saved_embeddings=[(n, "X", "body", vector) for n, vector in enumerate(vectors)])
+    expected: dict[frozenset, float] = {}
+    for one, other, weight in rows_of(plans.umap_fuzzy_graph(spark, folder), "news_id_a", "news_id_b", "weight"):
+        if len(pair := frozenset(first[which[[one, other]]])) == 2 and weight > 0:
+            expected[pair] = expected.get(pair, 0) + weight
+
+    heads, tails, weights, _ = umap.link_block(vectors[first], np.bincount(which))
+    assert dict(zip(map(frozenset, zip(first[heads], first[tails])), weights)) == pytest.approx(expected)
+    distinct = {"field": "body", "id": first, "copies": np.bincount(which), "embedding": list(vectors[first])}
+    for rows_per_block in (8192, 48):
+        with session_settings(spark, {BLOCK_ROWS: rows_per_block}):
+            graph = umap.link_points(spark.createDataFrame(pd.DataFrame(distinct)), ["field"], recall=1)
+            links = rows_of(graph.links, "id", "neighbour", "weight")
+        assert {frozenset(pair): weight for *pair, weight in links} == pytest.approx(expected)
+
+
+def test_a_map_of_many_copies_is_trustworthy(spark, any_blocks, tables):
+    vectors = stories_with_copies()
+    folder = tables(saved_embeddings=[(n, "X", "body", vector) for n, vector in enumerate(vectors)])
+    layout = np.array(rows_of(plans.reduce_and_cluster(spark, folder), "news_id", "umap0", "umap1"))[:, 1:]
+    assert trustworthiness(matrix(vectors), layout) >= 0.93
+
+
 @pytest.mark.parametrize("distinct", [1, 2, 5])
 def test_a_large_group_of_few_different_vectors(spark, any_blocks, tables, distinct):
     folder = tables(saved_embeddings=[(n, "X", "body", [n % distinct, (n % distinct) ** 2, 1]) for n in range(120)])
