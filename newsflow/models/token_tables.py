@@ -1,7 +1,7 @@
 """Models that are tables keyed by token: linear sentiment classifiers and a mean-of-vectors encoder.
 
 A table within the broadcast limit is copied to the executors and applied to Arrow batches, which needs no
-shuffle and also works on streams. A larger table is joined to the exploded tokens instead.
+shuffle. A larger table is joined to the exploded tokens instead, with the frequent ones salted.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from newsflow.arrays import to_matrix, to_vectors, unit_rows
 from newsflow.functions.predictions import PREDICTION_TYPE
 from newsflow.functions.text import tokens
 from newsflow.functions.vectors import ENCODING_TYPE, mean_pool, norm, unit_vector
+from newsflow.operators.joins import lookup, salted_join
 from newsflow.runtime import collect_if_small, content_digest, ship_package, splittable
 
 # Every text holds this token once, so its weight is a label's bias.
@@ -94,10 +95,9 @@ class TokenEncoder:
             return encoded.selectExpr("* EXCEPT (encoding)", "encoding.*")
 
         vector = F.when(F.isnotnull("token"), F.coalesce("vector", F.lit(self._unknown)))
+        context = F.explode_outer(F.slice(tokens("text"), 1, self._max_tokens)).alias("token")
         results = (
-            _distinct_texts(rows, text)
-            .select("_digest", F.explode_outer(F.slice(tokens("text"), 1, self._max_tokens)).alias("token"))
-            .join(self._vocabulary, "token", "left")
+            salted_join(_distinct_texts(rows, text).select("_digest", context), self._vocabulary, "token", "_digest")
             .groupBy("_digest")
             .agg(F.sort_array(F.collect_list(vector)).alias("vectors"))
             .withColumn("mean", mean_pool("vectors", "array_repeat(1, size(vectors))", len(self._unknown)))
@@ -117,9 +117,9 @@ class TokenEncoder:
 
 def ranked_labels(texts: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:
     """Score each ``text`` by a join: its ``keys`` and ``labels``, best first, with the negated logit as ``cost``."""
+    words = texts.select(*keys, F.explode(F.array_append(tokens("text"), BIAS_TOKEN)).alias("token"))
     return (
-        texts.select(*keys, F.explode(F.array_append(tokens("text"), BIAS_TOKEN)).alias("token"))
-        .join(weights, "token")
+        lookup(words, weights, "token", keys[0], "inner")
         .groupBy(*keys, "label")
         .agg(F.expr("-sum(weight) AS cost"))
         .groupBy(*keys)

@@ -11,26 +11,27 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.text import tokens
 from newsflow.models.token_tables import BIAS_TOKEN, ranked_labels
-from newsflow.runtime import lookup_side, materialize
+from newsflow.runtime import materialize
 
 # One text in this many is set aside to calibrate the classifier's probabilities.
 _CALIBRATION_SHARE = 5
 _TEMPERATURES = tuple(2 ** (step / 2) for step in range(13))
-# Tokens seen less often than this carry no usable evidence.
-_LEAST_OCCURRENCES = 2
-
-# The ridge penalty on standardised features, and the share of targets clipped at either end.
+# The ridge penalty on standardised features.
 _RIDGE_PENALTY = 1.5
-_CLIPPED_SHARE = 0.2
+
+LEAST_OCCURRENCES = 2
+CLIPPED_SHARE = 0.2
 
 
-def fit_text_classifier(examples: DataFrame, labels: Sequence[str], name: str) -> DataFrame:
+def fit_text_classifier(
+    examples: DataFrame, labels: Sequence[str], name: str, least_occurrences: int = LEAST_OCCURRENCES
+) -> DataFrame:
     """Learn ``label`` from ``text``, as a weights table that a ``TokenClassifier`` can apply.
 
     The model is multinomial naive Bayes, so training is one counting aggregate. Naive Bayes is far too sure
     of itself on long texts. The weights, fitted on all examples, are therefore divided by the temperature
     that suited a trial fit best on held-out ones. That changes no label but makes scores usable as
-    probabilities.
+    probabilities. Tokens seen fewer than ``least_occurrences`` times get no weight; 1 keeps them all.
     """
     if not labels:
         raise ValueError("A classifier needs at least one label to choose from.")
@@ -46,19 +47,20 @@ def fit_text_classifier(examples: DataFrame, labels: Sequence[str], name: str) -
             F.array([F.count_if(match & ~F.col("held_out")) for match in is_label]).alias("trial"),
         )
     )
-    temperature = _best_temperature(examples.where("held_out"), _log_likelihoods(counts, "trial", labels))
-    return _log_likelihoods(counts, "overall", labels).select(
-        F.lit(name).alias("model"), "label", "token", F.expr(f"weight / {temperature}D AS weight")
-    )
+    trial, overall = (_log_likelihoods(counts, tally, labels, least_occurrences) for tally in ("trial", "overall"))
+    temperature = _best_temperature(examples.where("held_out"), trial)
+    return overall.select(F.lit(name).alias("model"), "label", "token", F.expr(f"weight / {temperature}D AS weight"))
 
 
-def fit_vector_regression(examples: DataFrame, target: str) -> LinearRegressionModel | None:
+def fit_vector_regression(
+    examples: DataFrame, target: str, clipped_share: float = CLIPPED_SHARE
+) -> LinearRegressionModel | None:
     """Ridge regression of ``target`` on ``embedding``, in one pass over the vectors; ``None`` without examples.
 
-    The target is clipped to its central values first. Market changes scale with the share price, so a few
-    dear stocks would otherwise decide the whole fit.
+    The ``clipped_share`` of the targets at either end is moved in to the nearest other value; 0 clips none.
+    Market changes scale with the share price, so a few dear stocks would otherwise decide the whole fit.
     """
-    limits = examples.agg(F.percentile_approx(target, [_CLIPPED_SHARE, 1 - _CLIPPED_SHARE])).first()[0]
+    limits = examples.agg(F.percentile_approx(target, [float(clipped_share), 1.0 - clipped_share])).first()[0]
     if limits is None:
         return None
     low, high = map(F.lit, limits)
@@ -77,10 +79,10 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.col("embedding")))
 
 
-def _log_likelihoods(counts: DataFrame, tally: str, labels: Sequence[str]) -> DataFrame:
+def _log_likelihoods(counts: DataFrame, tally: str, labels: Sequence[str], least: int) -> DataFrame:
     """From each token's ``tally`` per label: its Laplace-smoothed log probabilities, and the log priors."""
     is_bias = f"token = '{BIAS_TOKEN}'"
-    known = counts.where(f"{is_bias} OR aggregate({tally}, 0L, (total, n) -> total + n) >= {_LEAST_OCCURRENCES}")
+    known = counts.where(f"{is_bias} OR aggregate({tally}, 0L, (total, n) -> total + n) >= {least:d}")
     sums = ", ".join(f"sum({tally}[{number}] + 1)" for number in range(len(labels)))
     totals = known.where(f"NOT {is_bias}").selectExpr(f"array({sums})").scalar()
     return (
@@ -92,7 +94,7 @@ def _log_likelihoods(counts: DataFrame, tally: str, labels: Sequence[str]) -> Da
 
 def _best_temperature(held_out: DataFrame, weights: DataFrame) -> float:
     texts = held_out.selectExpr("news_id", "label AS truth", "text")
-    scored = ranked_labels(texts, ["news_id", "truth"], lookup_side(weights))
+    scored = ranked_labels(texts, ["news_id", "truth"], weights)
     # The squared error is bounded, so unlike the log loss it is not ruled by a few very long texts.
     odds = "aggregate(labels, 0D, (total, item) -> total + exp((labels[0].cost - item.cost) / temperature))"
     errors = (

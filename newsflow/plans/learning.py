@@ -2,7 +2,8 @@
 
 Each saves its ``model``, scores with the saved copy, and writes its ``predictions`` and one row of
 ``metrics``. Dates are UTC. Where the target is a market figure, training stops one horizon before
-``score_from``, so that no training label depends on a price of the scored period.
+``score_from``, so that no training label depends on a price of the scored period. The options
+``least_occurrences`` and ``clipped_share`` are explained in :mod:`newsflow.operators.learning`.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ def learn_sign_from_text(
     score_from: str = "2025-01-01",
     window: MarketWindow = MarketWindow(),
     cap: LengthCap = LengthCap(),
+    least_occurrences: int = learning.LEAST_OCCURRENCES,
 ) -> DataFrame:
     """Learn the market sign from title and body, and give later articles ``p_fall``. The metric is the AUC."""
     out_dir = output_folder(spark, out_dir)
@@ -45,7 +47,7 @@ def learn_sign_from_text(
     examples = earlier.where("sign IS NOT NULL").selectExpr("news_id", "string(sign) AS label", "text")
 
     p_fall = "if(prediction.label = '1', prediction.score, 1 - prediction.score)"
-    scored = _learn_and_classify(examples, ["0", "1"], later, out_dir).selectExpr(
+    scored = _learn_and_classify(examples, ["0", "1"], least_occurrences, later, out_dir).selectExpr(
         "news_id", "sign", f"{p_fall} AS p_fall", "int(p_fall >= 0.5) AS predicted_sign"
     )
     predictions = save_table(scored, f"{out_dir}/predictions")
@@ -61,6 +63,7 @@ def learn_sentiment_classifier(
     *,
     score_from: str = "2025-01-01",
     teacher: str = DEFAULT_SAVED_MODEL,
+    least_occurrences: int = learning.LEAST_OCCURRENCES,
 ) -> DataFrame:
     """Train a cheap classifier on a costly ``teacher``'s saved body labels. The metric is their agreement."""
     out_dir = output_folder(spark, out_dir)
@@ -71,7 +74,7 @@ def learn_sentiment_classifier(
     earlier, later = _split(materialize(spread(bodies, "news_id").join(taught, "news_id", "left")), score_from, 0)
     examples = earlier.where("teacher_label IS NOT NULL").selectExpr("news_id", "teacher_label AS label", "text")
 
-    scored = _learn_and_classify(examples, distinct_values(listed, "label"), later, out_dir)
+    scored = _learn_and_classify(examples, distinct_values(listed, "label"), least_occurrences, later, out_dir)
     predictions = save_table(scored.select("news_id", "teacher_label", "prediction.*"), f"{out_dir}/predictions")
     save_table(predictions.selectExpr("avg(int(label = teacher_label)) AS agreement"), f"{out_dir}/metrics")
     return predictions
@@ -85,6 +88,7 @@ def learn_change_from_embeddings(
     score_from: str = "2025-01-01",
     window: MarketWindow = MarketWindow(),
     cap: LengthCap = LengthCap(),
+    clipped_share: float = learning.CLIPPED_SHARE,
 ) -> DataFrame:
     """Predict later articles' market change from their body vectors. The metric is the rank correlation.
 
@@ -93,7 +97,7 @@ def learn_change_from_embeddings(
     out_dir = output_folder(spark, out_dir)
     vectors = read_labelled_vectors(spark, data_dir, window, cap, "time", "market_change").where("field = 'body'")
     earlier, later = _split(with_news_date(vectors), score_from, window.horizon_days)
-    model = learning.fit_vector_regression(earlier.where("market_change IS NOT NULL"), "market_change")
+    model = learning.fit_vector_regression(earlier.where("market_change IS NOT NULL"), "market_change", clipped_share)
     if model is None:
         scored = later.withColumn("prediction", F.lit(0.0))
     else:
@@ -112,6 +116,8 @@ def _split(dated: DataFrame, score_from: str, gap_days: int) -> tuple[DataFrame,
     return dated.where(day < first_scored - timedelta(days=gap_days)), dated.where(day >= first_scored)
 
 
-def _learn_and_classify(examples: DataFrame, labels: list[str], later: DataFrame, out_dir: str) -> DataFrame:
-    weights = save_table(learning.fit_text_classifier(examples, labels, "learned"), f"{out_dir}/model")
+def _learn_and_classify(
+    examples: DataFrame, labels: list[str], least: int, later: DataFrame, out_dir: str
+) -> DataFrame:
+    weights = save_table(learning.fit_text_classifier(examples, labels, "learned", least), f"{out_dir}/model")
     return TokenClassifier(weights, "learned").classify(later, "text", "prediction")
