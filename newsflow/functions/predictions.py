@@ -11,41 +11,56 @@ PREDICTION_TYPE = "struct<label: string, score: double>"
 UNREADABLE_LABEL = "error"
 UNREADABLE_SCORE = 1.0
 
-_MAX_NESTING = 8
 _QUOTED = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_ATOM = rf"""(?:{_QUOTED}|[^'"\[\]{{}}(),:\s]++)"""
+_LABEL = rf"""(?:'label'|"label")\s*+:\s*+({_QUOTED})"""
+_SCORE = rf"""(?:'score'|"score")\s*+:\s*+({_NUMBER})"""
+# A whole record without nesting, in JSON or Python notation; group 1 is its quoted label and group 2 its score.
+_RECORD = rf"(?s)\A\s*+\{{\s*+(?:(?:{_LABEL}|{_SCORE}|{_ATOM}\s*+:\s*+{_ATOM})\s*+(?:,\s*+|(?=\}})))*+\}}\s*+\z"
+_TOKEN = rf"""(?s){_QUOTED}|[^'"\[\]{{}}()]++|."""
+_LABEL_PIECE = r"(?s)\\x\p{XDigit}{2}|\\U00(?:0\p{XDigit}|10)\p{XDigit}{4}|\\[0-7]{1,3}|\\.|[^\\]++"
 
 
-def _record_pattern() -> str:
-    """A whole record in JSON or Python notation; group 1 is its quoted label and group 2 its score."""
-    nested = "(?!)"
-    for _ in range(_MAX_NESTING):
-        nested = rf"""[\[{{(](?:{_QUOTED}|[^'"\[\]{{}}()]++|{nested})*+[\]}})]"""
-    atom = rf"""{_QUOTED}|[^'"\[\]{{}}(),:\s]++"""
-    label = rf"""(?:'label'|"label")\s*+:\s*+({_QUOTED})"""
-    score = rf"""(?:'score'|"score")\s*+:\s*+({_NUMBER})"""
-    other = rf"(?:{atom})\s*+:\s*+(?:{atom}|{nested})"
-    return rf"(?s)\A\s*+\{{\s*+(?:(?:{label}|{score}|{other})\s*+(?:,\s*+|(?=\}})))*+\}}\s*+\z"
-
-
-_RECORD = _record_pattern()
-
-
-def prediction_parts(cell: Column | str) -> Column:
-    """The still quoted ``label`` and the ``score`` that a cell holds; empty and null where it has none."""
+def prediction_parts(cell: str) -> Column:
+    """The still quoted ``label`` and the ``score`` that a flat cell holds; empty and null where it has none."""
     return F.struct(
         F.regexp_extract(cell, _RECORD, 1).alias("label"),
         F.regexp_extract(cell, _RECORD, 2).try_cast("double").alias("score"),
     )
 
 
+def flattened(cell: str) -> Column:
+    """The cell with a dash in place of every list, tuple or record inside it, however deeply those are nested."""
+
+    def read(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin(*"[{(").cast("int") - token.isin(*"]})").cast("int")
+        kept = F.when(state["depth"] > 1, "").when(depth > 1, " - ").otherwise(token)
+        return F.struct(depth.alias("depth"), F.concat(state["text"], kept).alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    folded = F.aggregate(F.regexp_extract_all(cell, F.lit(_TOKEN), 0), start, read)["text"]
+    is_nested = (F.locate("{", cell, 2) > 0) | F.col(cell).contains("[") | F.col(cell).contains("(")
+    return F.when(is_nested, folded).otherwise(F.col(cell))
+
+
 def prediction_from_parts(parts: str) -> Column:
     """Turn a column of :func:`prediction_parts` into a prediction, or into the stand-in for an unreadable one."""
-    bare = f"substring({parts}.label, 2, length({parts}.label) - 2)"
-    unescaped = f"get_json_object(concat('[', {parts}.label, ']'), '$[0]')"
-    label = rf"coalesce(CASE WHEN contains({parts}.label, '\\') THEN {unescaped} END, {bare})"
-    return F.expr(
-        f"""CASE WHEN {parts}.label != '' AND abs({parts}.score) < double('inf')
-                 THEN named_struct('label', {label}, 'score', {parts}.score)
-                 ELSE named_struct('label', '{UNREADABLE_LABEL}', 'score', {UNREADABLE_SCORE}D) END"""
+    quoted, score = F.col(parts)["label"], F.col(parts)["score"]
+    as_json = F.array_join(F.transform(F.regexp_extract_all(quoted, F.lit(_LABEL_PIECE), 0), _json_escape), "")
+    unescaped = F.when(quoted.contains("\\"), F.get_json_object(F.concat(F.lit("["), as_json, F.lit("]")), "$[0]"))
+    label = F.coalesce(unescaped, F.substring(quoted, 2, F.length(quoted) - 2))
+    unreadable = F.struct(F.lit(UNREADABLE_LABEL).alias("label"), F.lit(UNREADABLE_SCORE).alias("score"))
+    is_readable = (quoted != "") & (F.abs(score) < float("inf"))
+    return F.when(is_readable, F.struct(label.alias("label"), score.alias("score"))).otherwise(unreadable)
+
+
+def _json_escape(piece: Column) -> Column:
+    """JSON's spelling of an escape that only Python knows; any other piece of a label stays as it is."""
+    code = (
+        F.when(piece.rlike(r"\A\\[xU]."), F.conv(F.substring(piece, 3, 8), 16, 10))
+        .when(piece.rlike(r"\A\\[0-7]"), F.conv(F.substring(piece, 2, 3), 8, 10))
+        .cast("int")
     )
+    pair = F.format_string(r"\u%04x\u%04x", F.shiftright(code - 0x10000, 10) + 0xD800, code % 0x400 + 0xDC00)
+    return F.when(code > 0xFFFF, pair).when(code >= 0, F.format_string(r"\u%04x", code)).otherwise(piece)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.text import TEXT_FIELDS
 from newsflow.functions.times import dataset_name
-from newsflow.runtime import lookup_side
+from newsflow.operators.joins import lookup
 
 REQUIRED_FIELDS = ("time", "title", "body")
 
@@ -68,8 +68,12 @@ def with_lengths(articles: DataFrame) -> DataFrame:
 
 def with_dataset_name(articles: DataFrame) -> DataFrame:
     """Add ``dataset_name``, which names a ticker's articles by the time range that they cover."""
-    names = articles.groupBy("ticker").agg(dataset_name("min(time)", "max(time)").alias("dataset_name"))
-    return articles.join(lookup_side(names), "ticker").select(*articles.columns, "dataset_name")
+    return lookup(articles, dataset_names(articles), "ticker", "news_id").select(*articles.columns, "dataset_name")
+
+
+def dataset_names(articles: DataFrame) -> DataFrame:
+    """Each ``ticker`` with its ``dataset_name``."""
+    return articles.groupBy("ticker").agg(dataset_name("min(time)", "max(time)").alias("dataset_name"))
 
 
 def _missing_tests(rows: DataFrame, required: Sequence[str]) -> dict[str, str]:

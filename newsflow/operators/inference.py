@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.functions.predictions import prediction_from_parts, prediction_parts
+from newsflow.functions.predictions import flattened, prediction_from_parts, prediction_parts
 from newsflow.functions.text import TEXT_FIELDS, per_field
 from newsflow.models import Classifier, Encoder
 
@@ -40,8 +40,9 @@ def split_predictions(rows: DataFrame, suffix: str = "") -> DataFrame:
     sources = {field: f"prediction_{field}{suffix}" for field in TEXT_FIELDS}
     as_text = {field: f"parsed_{field}" for field in TEXT_FIELDS if kinds[sources[field]] == "string"}
     if as_text:
-        rows = rows.withColumns({name: prediction_parts(sources[field]) for field, name in as_text.items()})
-        rows = rows.withColumns({name: prediction_from_parts(name) for name in as_text.values()})
+        rows = rows.withColumns({name: flattened(sources[field]) for field, name in as_text.items()})
+        for step in (prediction_parts, prediction_from_parts):
+            rows = rows.withColumns({name: step(name) for name in as_text.values()})
     columns = [
         f"{source}.{part} AS {part}_{field}{suffix}"
         for field, source in (sources | as_text).items()
@@ -63,19 +64,19 @@ def classify_with_all(articles: DataFrame, classifiers: Sequence[Classifier]) ->
     return articles
 
 
-def one_row_per_model(wide: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Unpivot :func:`classify_with_all` into ``news_id``, ``model``, ``field``, ``label`` and ``score``."""
+def one_row_per_model(wide: DataFrame, suffixes: Mapping[str, str], keep: Sequence[str] = ("news_id",)) -> DataFrame:
+    """Unpivot each model's columns, known by their suffix, into ``model``, ``field``, ``label`` and ``score``."""
     cells = [
         F.struct(
             F.lit(name).alias("model"),
             F.lit(field).alias("field"),
-            F.col(f"label_{field}{model_suffix(name)}").alias("label"),
-            F.col(f"score_{field}{model_suffix(name)}").alias("score"),
+            F.col(f"label_{field}{suffix}").alias("label"),
+            F.col(f"score_{field}{suffix}").alias("score"),
         )
-        for name in names
+        for name, suffix in suffixes.items()
         for field in TEXT_FIELDS
     ]
-    return wide.select("news_id", F.inline(F.array(cells)))
+    return wide.select(*keep, F.inline(F.array(cells)))
 
 
 def field_texts(articles: DataFrame, keep: Sequence[str] = ("news_id",)) -> DataFrame:

@@ -17,7 +17,14 @@ from newsflow.plans.clustering import (
 )
 from newsflow.plans.configured_runs import enrich_configured_runs, run_settings_audit
 from newsflow.plans.embeddings import embed_news, embed_with_checkpoint, embedding_matrix_round_trip, pool_token_states
-from newsflow.plans.enrichment import enrich_and_report, enrich_news, report_on_enrichment, resume_enrichment
+from newsflow.plans.enrichment import (
+    enrich_and_report,
+    enrich_from_csv,
+    enrich_multi_model,
+    enrich_news,
+    report_on_enrichment,
+    resume_enrichment,
+)
 from newsflow.plans.ingestion import (
     dataset_catalog,
     ingest_document_folders,
@@ -44,6 +51,7 @@ from newsflow.plans.market_studies import (
     abnormal_news_volume,
     beta_abnormal_return,
     daily_sentiment_index,
+    sentiment_backtest,
     sentiment_event_study,
     sentiment_return_lags,
     title_word_market_link,
@@ -57,6 +65,7 @@ from newsflow.plans.projections import (
     umap_per_ticker,
     umap_place_new_articles,
 )
+from newsflow.plans.refresh import refresh_enrichment
 from newsflow.plans.reports import (
     approx_news_coverage,
     approx_report_quantiles,
@@ -124,6 +133,8 @@ __all__ = [
     "embedding_matrix_round_trip",
     "enrich_and_report",
     "enrich_configured_runs",
+    "enrich_from_csv",
+    "enrich_multi_model",
     "enrich_news",
     "export_chosen_clusters",
     "forward_residuals",
@@ -160,11 +171,13 @@ __all__ = [
     "ramp_weighted_change",
     "reclassify_changed_news",
     "reduce_and_cluster",
+    "refresh_enrichment",
     "relabel_after_price_updates",
     "report_on_enrichment",
     "resume_enrichment",
     "run_settings_audit",
     "scatter_sample",
+    "sentiment_backtest",
     "sentiment_event_study",
     "sentiment_return_lags",
     "similar_news_outcomes",

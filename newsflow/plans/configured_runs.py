@@ -1,7 +1,7 @@
 """Many enrichments at once, each with its own ticker and settings from the table ``run_settings``.
 
 The runs are rows, not jobs: they are joined to their articles and fitted as groups, so ten thousand runs take
-as many Spark stages as one. A text is scored once per model and embedded once, however many runs keep it.
+as many Spark stages as one. A text is scored once per model, and embedded and stored once, however many runs keep it.
 """
 
 from __future__ import annotations
@@ -16,14 +16,17 @@ from newsflow.functions.text import TEXT_FIELDS, side_by_side
 from newsflow.models import Encoder
 from newsflow.models.token_tables import TokenClassifier
 from newsflow.operators import cleaning, inference
+from newsflow.operators.joins import lookup
 from newsflow.operators.market import MarketWindow, with_market_change
 from newsflow.operators.reduction import Reduction, reduce_vectors
 from newsflow.plans.inputs import load_encoder, read_sessions
+from newsflow.plans.updates import merge_into
 from newsflow.runtime import distinct_values, lookup_side, materialize, output_folder, run_together, spread
 from newsflow.sources.keyed_table import KeyedTable
 from newsflow.sources.tables import read_articles, read_table
 
 _FITTED = {"pc": "pc", "umap": "umap", "cluster_labels_pc": "cluster_pc", "cluster_labels_umap": "cluster_umap"}
+_SHARED_TABLES = {"processed": "texts", "null_log": "texts", "long_text_log": "texts", "embeddings": "vectors"}
 
 
 def run_settings_audit(spark: SparkSession, data_dir: str, *, max_components: int = 384) -> DataFrame:
@@ -59,7 +62,8 @@ def enrich_configured_runs(
 
     A field's coordinates and clusters are null unless its distinct vectors outnumber both the components and
     the clusters. Writes the tables ``processed``, ``embeddings``, ``null_log``, ``long_text_log`` and
-    ``invalid_runs``, which :func:`read_run_output` reads. With ``run_ids``, only those runs are replaced.
+    ``invalid_runs``, which :func:`read_run_output` reads. They refer by ``content`` to the shared tables ``texts``
+    and ``vectors``. With ``run_ids``, only those runs are replaced.
     """
     out_dir = output_folder(spark, out_dir)
     requested = run_settings_audit(spark, data_dir)
@@ -68,43 +72,58 @@ def enrich_configured_runs(
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
         table = KeyedTable(spark, f"{out_dir}/{name}", ["run_id"], rows.schema)
-        table.merge(rows.sortWithinPartitions("run_id"), remove=requested if table.exists() else None)
+        merge_into(table, rows.sortWithinPartitions("run_id"), remove=requested if table.exists() else None)
         return table.read().join(requested, "run_id", "semi")
 
-    articles = spread(read_articles(spark, data_dir), "news_id")
+    def share(name: str, rows: DataFrame) -> DataFrame:
+        table = KeyedTable(spark, f"{out_dir}/{name}", ["content"], rows.schema)
+        merge_into(table, rows)
+        return table.read()
+
+    # Changed text or another encoder gives another key, so a rerun cannot alter what other runs refer to.
+    encoder = load_encoder(spark, data_dir, encoder)
+    content = F.unhex(F.md5(F.to_json(F.struct("news_id", *TEXT_FIELDS, F.lit(encoder.fingerprint())))))
+    tickers = runs.select("ticker").distinct()
+    articles = lookup(spread(read_articles(spark, data_dir), "news_id"), tickers, "ticker", "news_id", "inner")
+    articles = materialize(articles.withColumn("content", content))
     labels = materialize(_labels_per_run(articles, runs, read_sessions(spark, data_dir), window))
-    texts, kept = articles.select("news_id", *TEXT_FIELDS), labels.where("NOT too_long").drop("too_long")
-    needed = kept.groupBy("news_id").agg(F.collect_set("model_name").alias("models"))
-    needed_texts = materialize(texts.join(needed, "news_id"))
+    kept = labels.where("NOT too_long").drop("too_long")
+    needed = kept.groupBy("content").agg(F.collect_set("model_name").alias("models"))
+    needed_texts = articles.select("news_id", "content", *TEXT_FIELDS).join(lookup_side(needed), "content")
+    incomplete = cleaning.missing_values(articles).drop(*TEXT_FIELDS)
 
     def fit_runs() -> DataFrame:
-        vectors = inference.embed_articles(needed_texts, load_encoder(spark, data_dir, encoder))
-        embeddings = publish("embeddings", vectors.join(lookup_side(kept.select("run_id", "news_id")), "news_id"))
-        return materialize(_coordinates_per_run(embeddings, runs, seed))
+        vectors = share("vectors", inference.embed_articles(needed_texts, encoder, ["content"]))
+        members = publish("embeddings", kept.select("run_id", "news_id", "content"))
+        return materialize(_coordinates_per_run(vectors.join(lookup_side(members), "content"), runs, seed))
 
     coordinates, sentiments, *_ = run_together(
         spark,
         fit_runs,
         lambda: materialize(_sentiments_per_model(needed_texts, read_table(spark, data_dir, "classifier_weights"))),
+        lambda: share("texts", articles.select("content", *TEXT_FIELDS)),
         lambda: publish("invalid_runs", requested.where("problems IS NOT NULL")),
-        lambda: publish("null_log", cleaning.missing_values(articles).join(runs.select("run_id", "ticker"), "ticker")),
-        lambda: publish("long_text_log", labels.where("too_long").drop("too_long").join(texts, "news_id")),
+        lambda: publish("null_log", lookup(incomplete, runs.select("run_id", "ticker"), "ticker", "news_id", "inner")),
+        lambda: publish("long_text_log", labels.where("too_long").drop("too_long")),
     )
-    results = kept.join(sentiments, ["news_id", "model_name"]).join(coordinates, ["run_id", "news_id"])
-    processed = publish("processed", results.join(needed_texts.drop("models"), "news_id"))
-    fitted = (f"{name}_{field}" for field in TEXT_FIELDS for name in _FITTED)
+    results = kept.join(sentiments.drop("content"), ["news_id", "model_name"]).join(coordinates, ["run_id", "news_id"])
+    processed, fitted = publish("processed", results), (f"{name}_{field}" for field in TEXT_FIELDS for name in _FITTED)
     return processed.select("run_id", "news_id", "market_change", "label_title", "label_body", *fitted)
 
 
 def read_run_output(spark: SparkSession, out_dir: str, name: str, run_id: int) -> DataFrame:
-    """One run's rows of a table that :func:`enrich_configured_runs` wrote."""
-    return KeyedTable(spark, f"{out_dir}/{name}", ["run_id"]).read().where(F.col("run_id") == run_id)
+    """One run's rows of a table that :func:`enrich_configured_runs` wrote, with their texts or vectors."""
+    rows = KeyedTable(spark, f"{out_dir}/{name}", ["run_id"]).read().where(F.col("run_id") == run_id)
+    if name not in _SHARED_TABLES:
+        return rows
+    shared = KeyedTable(spark, f"{out_dir}/{_SHARED_TABLES[name]}", ["content"]).read()
+    return lookup_side(rows).join(shared, "content").drop("content")
 
 
 def _labels_per_run(articles: DataFrame, runs: DataFrame, sessions: DataFrame, window: MarketWindow) -> DataFrame:
     """Each run's complete articles, without their text, labelled over its horizon and marked if ``too_long``."""
     measured = materialize(cleaning.with_lengths(cleaning.complete(articles)).drop(*TEXT_FIELDS))
-    members = measured.join(runs, "ticker").selectExpr(
+    members = lookup(measured, runs, "ticker", "news_id", "inner").selectExpr(
         "run_id",
         *measured.columns,
         "horizon_days",
@@ -126,7 +145,7 @@ def _sentiments_per_model(texts: DataFrame, weights: DataFrame) -> DataFrame:
 
 def _coordinates_per_run(embeddings: DataFrame, runs: DataFrame, seed: int) -> DataFrame:
     """Fit each run and field on its own, and put the two fields of an article side by side."""
-    vectors = embeddings.drop("n_tokens").join(runs.select("run_id", "nb_comp", "nb_clust"), "run_id")
+    vectors = embeddings.drop("n_tokens", "content").join(runs.select("run_id", "nb_comp", "nb_clust"), "run_id")
     reduced = reduce_vectors(
         vectors,
         ["run_id", "nb_comp", "nb_clust", "field"],

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from newsflow.functions.text import Names
 from newsflow.functions.times import dataset_name
 from newsflow.operators.changes import parse_documents
-from newsflow.operators.cleaning import REQUIRED_FIELDS, LengthCap, route
+from newsflow.operators.cleaning import REQUIRED_FIELDS, LengthCap, dataset_names, route, with_dataset_name
+from newsflow.operators.identity import with_stable_ids
 from newsflow.operators.prices import (
     DEFAULT_BENCHMARK,
     calendar_gaps,
@@ -18,10 +19,9 @@ from newsflow.operators.prices import (
     validate_sessions,
 )
 from newsflow.plans.inputs import read_sessions
-from newsflow.runtime import materialize, output_folder, run_together
+from newsflow.runtime import lookup_side, materialize, output_folder, run_together
 from newsflow.sources.tables import read_articles, read_table, save_closes, save_table
 from newsflow.sources.ticker_folders import (
-    OWN_FOLDER_FROM,
     land_documents,
     read_collections,
     read_documents,
@@ -40,39 +40,49 @@ def ingest_news_documents(spark: SparkSession, data_dir: str, out_dir: str | Non
     out_dir = output_folder(spark, out_dir)
     land_documents(read_table(spark, data_dir, "news_feed").where("kind != 'removed'"), f"{out_dir}/documents")
     documents = read_documents(spark, f"{out_dir}/documents").distinct()
-    articles, quarantine = _parse_and_save(documents, f"{out_dir}/articles", f"{out_dir}/quarantine")
+    readable, malformed = _parsed(documents)
+    articles, quarantine = run_together(
+        spark,
+        lambda: save_table(readable.orderBy("ticker", "delivery_id"), f"{out_dir}/articles"),
+        lambda: save_table(malformed, f"{out_dir}/quarantine"),
+    )
     return articles.unionByName(quarantine.drop("document"), allowMissingColumns=True)
 
 
 def ingest_document_folders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tickers: Names = None, whole_files: bool = False
 ) -> DataFrame:
-    """Turn the JSON documents in ``{data_dir}/{ticker}/raw_data`` into the table ``news``, with new ids.
+    """Load the JSON documents in ``{data_dir}/{ticker}/raw_data`` as articles with stable ids.
 
-    A document is a line, or with ``whole_files`` a file. Malformed ones go to ``quarantine``. ``out_dir`` can
-    then serve as the other jobs' ``data_dir``.
+    A document is a line, or with ``whole_files`` a file. Malformed ones go to ``quarantine``. The articles are
+    saved as named CSV snapshots under ``raw``, and as the table ``news``, so that ``out_dir`` can serve as the
+    other jobs' ``data_dir``. Equal articles all stay, and differ in their ``copy_number``.
     """
     out_dir = output_folder(spark, out_dir)
-    documents = read_collections(spark, data_dir, tickers, whole_files)
-    return _parse_and_save(documents, f"{out_dir}/news.parquet", f"{out_dir}/quarantine")[0]
+    readable, malformed = _parsed(read_collections(spark, data_dir, tickers, whole_files))
+    named = with_dataset_name(with_stable_ids(readable))
+    articles, *_ = run_together(
+        spark,
+        lambda: save_table(named.orderBy("ticker", "news_id"), f"{out_dir}/news.parquet"),
+        lambda: write_snapshots(named, f"{out_dir}/raw"),
+        lambda: save_table(malformed, f"{out_dir}/quarantine"),
+    )
+    return articles.select("news_id", "ticker", "dataset_name", *REQUIRED_FIELDS, "copy_number", "status")
 
 
 def snapshot_raw_news(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    tickers: Names = None,
-    own_folder_from: int = OWN_FOLDER_FROM,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tickers: Names = None
 ) -> DataFrame:
-    """Save each ticker's articles as a named CSV snapshot under ``raw``, and return all snapshots as read back.
+    """Save each ticker's articles as a named CSV snapshot under ``raw``, and return them as read back.
 
-    Text survives unchanged, except that empty texts and placeholders such as ``NA`` come back null. Snapshots
-    with fewer articles than ``own_folder_from`` share their files.
+    Text survives unchanged, except that empty texts and placeholders such as ``NA`` come back null. Earlier
+    snapshots of other names stay in the folder, but are not returned.
     """
     path = f"{output_folder(spark, out_dir)}/raw"
-    write_snapshots(read_articles(spark, data_dir, tickers), path, own_folder_from)
-    return read_snapshots(spark, path).select("news_id", "ticker", "dataset_name", *REQUIRED_FIELDS)
+    articles = read_articles(spark, data_dir, tickers)
+    write_snapshots(with_dataset_name(articles), path)
+    written = read_snapshots(spark, path).join(lookup_side(dataset_names(articles)), "dataset_name", "semi")
+    return written.select("news_id", "ticker", "dataset_name", *REQUIRED_FIELDS)
 
 
 def dataset_catalog(spark: SparkSession, data_dir: str, *, cap: LengthCap = LengthCap()) -> DataFrame:
@@ -121,12 +131,9 @@ def price_gap_audit(spark: SparkSession, data_dir: str, *, benchmark: str = DEFA
     return tickers.join(calendar_gaps(read_sessions(spark, data_dir), benchmark), "ticker", "left").fillna(0)
 
 
-def _parse_and_save(documents: DataFrame, articles_path: str, quarantine_path: str) -> list[DataFrame]:
+def _parsed(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The readable documents as articles, and the malformed ones with their raw text."""
     parsed = parse_documents(documents).withColumn("document", F.expr("if(status = 'malformed', document, NULL)"))
     parsed = materialize(parsed)
-    readable = parsed.where("status != 'malformed'").drop("document").orderBy("ticker", documents.columns[0])
-    return run_together(
-        documents.sparkSession,
-        lambda: save_table(readable, articles_path),
-        lambda: save_table(parsed.where("status = 'malformed'").drop(*REQUIRED_FIELDS), quarantine_path),
-    )
+    malformed = parsed.where("status = 'malformed'").drop(*REQUIRED_FIELDS)
+    return parsed.where("status != 'malformed'").drop("document"), malformed

@@ -16,7 +16,8 @@ from newsflow.operators.cleaning import LengthCap, missing_values
 from newsflow.operators.labelling import Labelled, label_articles
 from newsflow.operators.market import MarketWindow
 from newsflow.plans.inputs import read_dated, read_sessions
-from newsflow.runtime import lookup_side, output_folder, run_together
+from newsflow.runtime import distinct_values, lookup_side, output_folder, run_together
+from newsflow.sources import files
 from newsflow.sources.csv import write_csv
 from newsflow.sources.tables import read_articles, save_table
 
@@ -130,7 +131,7 @@ def market_change_backfill(
     """Store the slope and market change of every ticker and calendar day in ``market_changes``, by date.
 
     A ticker's days run from the one after its first session to its last session. With ``start`` or ``end``
-    (exclusive), only those dates are computed and replaced. Returns the whole stored table.
+    (exclusive), only that range is computed and replaced, dates without figures included. Returns the whole table.
     """
     sessions = read_sessions(spark, data_dir)
     spans = sessions.groupBy("ticker").agg(
@@ -144,6 +145,10 @@ def market_change_backfill(
         "ticker", "news_date AS date", "slope", "market_change"
     )
     path = f"{output_folder(spark, out_dir)}/market_changes"
+    stored = (name.removeprefix("date=") for name in files.list_names(spark, path) if name.startswith("date="))
+    if in_range := {day for day in stored if str(start or date.min) <= day < str(end or date.max)}:
+        for emptied in in_range - set(map(str, distinct_values(days, "news_date"))):
+            save_table(figures.drop("date").limit(0), f"{path}/date={emptied}")
     return save_table(figures.hint("rebalance", "date"), path, ["date"], only_own_partitions=True)
 
 

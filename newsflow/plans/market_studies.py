@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.text import tokens
 from newsflow.operators import returns, sentiment
+from newsflow.operators.backtest import backtest
 from newsflow.operators.cleaning import LengthCap, complete, within_cap
 from newsflow.operators.market import MarketWindow, day_figures, news_days, with_market_change
 from newsflow.operators.prices import DEFAULT_BENCHMARK
@@ -130,6 +131,11 @@ def sentiment_return_lags(
     return returns.lagged_correlations(tones, read_sessions(spark, data_dir), benchmark, sessions_each_way)
 
 
+def sentiment_backtest(spark: SparkSession, data_dir: str, *, benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
+    """What trading on each model's body sentiment would have earned, session by session, beside the benchmark."""
+    return backtest(_dated_polarities(spark, data_dir), read_sessions(spark, data_dir), benchmark)
+
+
 def _dated_polarities(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     bodies = sentiment.body_predictions(read_saved_predictions(spark, data_dir, model))
     dates = read_dated(spark, data_dir).select("news_id", "ticker", "news_date")

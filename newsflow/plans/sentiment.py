@@ -70,7 +70,7 @@ def classify_multi_model(
     usable = within_cap(complete(read_articles(spark, data_dir)), cap)
     wide = inference.classify_with_all(spread(usable.select("news_id", *TEXT_FIELDS), "news_id"), classifiers)
     stored = save_table(wide.drop(*TEXT_FIELDS), f"{output_folder(spark, out_dir)}/predictions")
-    return inference.one_row_per_model(stored, [classifier.name for classifier in classifiers])
+    return inference.one_row_per_model(stored, {item.name: inference.model_suffix(item.name) for item in classifiers})
 
 
 def split_saved_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +52,8 @@ _INFERRED_TYPES = ("bigint", "double", "timestamp")
 def write_csv(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a folder of headed CSV files in place of earlier output; nested columns become JSON.
 
-    An empty frame still leaves its header. With ``partition_by``, each value of that column gets a sub-folder.
+    An empty frame still leaves its header. With ``partition_by``, each value of that column gets a sub-folder,
+    and those of other values stay.
     """
     flat = frame.selectExpr(
         *(
@@ -58,7 +61,7 @@ def write_csv(frame: DataFrame, path: str, partition_by: str | None = None) -> N
             for field in frame.schema
         )
     )
-    writer = files.replacing(flat, path).options(**_DIALECT, timestampFormat=_TIMESTAMP_FORMAT)
+    writer = files.replacing(flat, path, bool(partition_by)).options(**_DIALECT, timestampFormat=_TIMESTAMP_FORMAT)
     (writer.partitionBy(partition_by) if partition_by else writer).csv(path, mode="overwrite", lineSep="\n")
 
 
@@ -77,7 +80,7 @@ def read_csv(
     """
     reader = spark.read.options(**_DIALECT, multiLine=True)
     if schema is None:
-        return _with_inferred_types(_without_placeholders(reader.csv(path, lineSep=line_end), missing_in))
+        return _with_inferred_types(without_placeholders(reader.csv(path, lineSep=line_end), missing_in))
 
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     nested = {field.name: field.dataType for field in fields if isinstance(field.dataType, _NESTED)}
@@ -85,10 +88,33 @@ def read_csv(
     for field in fields:
         stored.add(field.name, StringType() if field.name in nested else field.dataType)
     frame = reader.csv(path, stored, lineSep=line_end, mode="FAILFAST", enforceSchema=False)
-    frame = _without_placeholders(frame, missing_in)
+    frame = without_placeholders(frame, missing_in)
     return frame.withColumns({name: F.from_json(f"`{name}`", kind) for name, kind in nested.items()})
 
 
+def read_by_header(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The named ``columns`` as text, and the ``file`` of each row, from CSV files with any columns in any order.
+
+    Values are read as by :func:`read_csv`. A file whose header lacks one of the columns raises ``ValueError``.
+    """
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    numbered = lines.selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS serial")
+    headers = numbered.groupBy("file").agg(F.expr("min_by(value, serial) AS header"))
+    layouts = headers.groupBy("header").agg(F.collect_list("file")).collect()
+
+    parts = [spark.createDataFrame([], ", ".join(f"`{name}` string" for name in [*columns, "file"]))]
+    for header, own_files in layouts:
+        names = next(csv.reader([header.lstrip("\ufeff")]), [])
+        if lacking := [name for name in columns if name not in names]:
+            raise ValueError(f"{min(own_files)} lacks the column {lacking[0]!r}.")
+        reader = spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True, mode="FAILFAST")
+        schema = ", ".join(f"field_{place} string" for place in range(len(names)))
+        rows = reader.csv(path, schema, lineSep=None if header.endswith("\r") else "\n")
+        rows = rows.where(F.col("_metadata.file_path").isin(own_files)) if len(layouts) > 1 else rows
+        parts.append(rows.select(*(f"field_{names.index(name)}" for name in columns), "_metadata.file_path"))
+    return without_placeholders(reduce(DataFrame.union, parts), columns)
+
+
 def write_matrices(vectors: DataFrame, path: str) -> None:
     """Write one headerless CSV matrix per ``field``: each line is a ``news_id`` and then its ``embedding``.
 
@@ -107,7 +133,8 @@ def read_matrices(spark: SparkSession, path: str, width: int) -> DataFrame:
     return lines.selectExpr("news_id", "field", f"array({', '.join(values)}) AS embedding")
 
 
-def _without_placeholders(frame: DataFrame, columns: Sequence[str] | None) -> DataFrame:
+def without_placeholders(frame: DataFrame, columns: Sequence[str] | None) -> DataFrame:
+    """Turn empty texts and the :data:`MISSING_TEXTS` into null, in the given ``columns`` or in all text columns."""
     if columns is None:
         columns = [name for name, kind in frame.dtypes if kind == "string"]
     listed = ", ".join(f"'{text}'" for text in ("", *MISSING_TEXTS))

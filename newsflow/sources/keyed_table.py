@@ -84,11 +84,12 @@ class KeyedTable:
     def compact(self, tolerated: int = 0) -> None:
         """Fold the current versions into one, if more than ``tolerated`` lie on top of the oldest.
 
-        The result takes no new number, so a stream that numbers its versions can carry on.
+        The result takes no new number, so a stream that numbers its versions can carry on. It is sorted by
+        the keys, so a reader that filters on the first key skips most of it.
         """
         versions = self._current()
         if len(versions) > 1 + tolerated:
-            self._commit(self._live(self.read()), _Version(versions[0].number, "whole"))
+            self._commit(self._live(self.read().orderBy(*self._keys)), _Version(versions[0].number, "whole"))
 
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self._columns, "false AS _removed")

@@ -6,17 +6,22 @@ import hashlib
 import json
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from newsflow.sources import files
-from newsflow.sources.csv import read_csv, write_csv
+from newsflow.sources.csv import read_csv, write_csv, write_matrices
 from newsflow.sources.tables import save_table
 
 _log = logging.getLogger(__name__)
 
 _MARKER = "_FINISHED"
+_DRILL = "Stopped for a recovery drill"
 
 
 class Stages:
@@ -27,19 +32,37 @@ class Stages:
     """
 
     def __init__(self, spark: SparkSession, folder: str, stop_during: str | None = None) -> None:
-        """For recovery drills, the stage ``stop_during`` raises ``InterruptedError`` instead of finishing."""
+        """For recovery drills, the stage ``stop_during`` fails in mid-write, which raises ``InterruptedError``."""
         self._spark = spark
         self._folder = folder
         self._stop_during = stop_during
 
-    def table(self, name: str, depends_on: object, build: Callable[[], DataFrame]) -> DataFrame:
+    def table(
+        self, name: str, depends_on: object, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Save ``build()`` as Parquet unless the stage is up to date, and return the stored table."""
-        self._run(name, depends_on, build, save_table)
-        return self._spark.read.schema(self._schema(name)).parquet(f"{self._folder}/{name}")
+        self._run(name, depends_on, build, partial(save_table, partition_by=partition_by))
+        return self.read_table(name)
+
+    def csv(self, name: str, depends_on: object, build: Callable[[], DataFrame], notes: object = None) -> None:
+        """Save ``build()`` as CSV unless the stage is up to date. ``notes`` are kept with it, as JSON."""
+        self._run(name, depends_on, build, write_csv, notes)
+
+    def matrices(self, name: str, depends_on: object, build: Callable[[], DataFrame]) -> None:
+        """Save ``build()`` as one numeric CSV matrix per field unless the stage is up to date."""
+        self._run(name, depends_on, build, write_matrices)
 
-    def csv(self, name: str, depends_on: object, build: Callable[[], DataFrame]) -> None:
-        """Save ``build()`` as CSV unless the stage is up to date."""
-        self._run(name, depends_on, build, write_csv)
+    def notes(self, name: str) -> Any:
+        """The notes of a finished stage."""
+        return self._finished_marker(name)["notes"]
+
+    def version(self, name: str) -> str:
+        """A text that changes whenever anything does that a finished stage depends on."""
+        return self._finished_marker(name)["digest"]
+
+    def read_table(self, name: str) -> DataFrame:
+        """Read a finished Parquet stage."""
+        return self._spark.read.schema(self._schema(name)).parquet(f"{self._folder}/{name}")
 
     def finished(self, name: str) -> bool:
         """Whether the stage has been completed, for whatever input."""
@@ -49,23 +72,26 @@ class Stages:
         """Read a finished CSV stage. Raises ``FileNotFoundError`` rather than expose half-written files."""
         return read_csv(self._spark, f"{self._folder}/{name}", self._schema(name), missing_in)
 
-    def _run(self, name: str, depends_on: object, build: Callable[[], DataFrame], write: Callable) -> None:
+    def _run(self, name: str, depends_on: object, build: Callable, write: Callable, notes: object = None) -> None:
         digest = hashlib.sha256(repr(depends_on).encode()).hexdigest()
         if self._marker(name).get("digest") == digest:
             _log.info("Stage %s is up to date.", name)
             return
         _log.info("Running stage %s.", name)
         rows = build()
-        write(rows, f"{self._folder}/{name}")
         if name == self._stop_during:
-            raise InterruptedError(f"Stopped during stage {name}, as requested.")
-        marker = json.dumps({"digest": digest, "schema": rows.schema.jsonValue()})
+            _fail_in_mid_write(rows, f"{self._folder}/{name}", write)
+        write(rows, f"{self._folder}/{name}")
+        marker = json.dumps({"digest": digest, "schema": rows.schema.jsonValue(), "notes": notes})
         files.write_bytes(self._spark, f"{self._folder}/{name}/{_MARKER}", marker.encode())
 
     def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._finished_marker(name)["schema"])
+
+    def _finished_marker(self, name: str) -> dict:
         if not (marker := self._marker(name)):
             raise FileNotFoundError(f"The stage in {self._folder}/{name} has not been finished.")
-        return StructType.fromJson(marker["schema"])
+        return marker
 
     def _marker(self, name: str) -> dict:
         """The marker's content; nothing if it is absent or was itself cut short."""
@@ -74,3 +100,13 @@ class Stages:
             return json.loads(files.read_bytes(self._spark, path)) if files.exists(self._spark, path) else {}
         except json.JSONDecodeError:
             return {}
+
+
+def _fail_in_mid_write(rows: DataFrame, path: str, write: Callable) -> None:
+    """Let every task write its first row and then fail."""
+    try:
+        write(rows.where(f"if(monotonically_increasing_id() % 2 = 0, true, raise_error('{_DRILL}'))"), path)
+    except (Py4JJavaError, PySparkException) as error:
+        if _DRILL not in str(error):
+            raise
+    raise InterruptedError(f"{_DRILL} while writing {path}.")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsflow.operators.bursts import BURST_SCHEMA, burst_pieces, join_pieces
 from newsflow.runtime import materialize, output_folder
 from newsflow.sources.keyed_table import KeyedTable
-from newsflow.streaming.flows import DEFAULT_BATCHES, Flow, maintain, replay
+from newsflow.streaming.flows import DEFAULT_BATCHES, Flow, earliest, maintain, replay
 
 
 def news_bursts(news: DataFrame, out_dir: str, gap_minutes: int = 60, least_articles: int = 2) -> Flow:
@@ -17,12 +17,12 @@ def news_bursts(news: DataFrame, out_dir: str, gap_minutes: int = 60, least_arti
     Spark's session windows cannot do this without a watermark, so the table itself is the state. It also
     holds the bursts below ``least_articles``, which may yet grow; the result leaves them out.
     """
-    table = KeyedTable(news.sparkSession, f"{out_dir}/bursts", ["ticker", "first_time"], BURST_SCHEMA)
+    table = KeyedTable(news.sparkSession, f"{out_dir}/bursts", ["first_time", "ticker"], BURST_SCHEMA)
 
     def revise(batch: DataFrame, number: int) -> None:
         pieces = materialize(burst_pieces(batch, gap_minutes))
         limits = pieces.groupBy("ticker").agg(F.expr(f"min(first_time) - INTERVAL {gap_minutes:d} MINUTES AS reach"))
-        stored = table.read(before=number).join(limits, "ticker")
+        stored = table.read(before=number).where(F.col("last_time") >= earliest(limits, "reach")).join(limits, "ticker")
         earlier = materialize(stored.where("last_time >= reach").drop("reach"))
         current = materialize(join_pieces(earlier.unionByName(pieces), gap_minutes))
         superseded = earlier.join(current, ["ticker", "first_time"], "anti")
@@ -41,4 +41,8 @@ def stream_news_bursts(
 ) -> DataFrame:
     """Replay the news through :func:`news_bursts`: each ticker's bursts of at least two articles."""
     out_dir = output_folder(spark, out_dir)
-    return replay(spark, data_dir, out_dir, ["news"], lambda news: news_bursts(news, out_dir, gap_minutes), batches)
+
+    def build(news: DataFrame) -> Flow:
+        return news_bursts(news, out_dir, gap_minutes)
+
+    return replay(spark, data_dir, out_dir, ["news"], build, batches, gap_minutes)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsflow.functions.vectors import plane
 from newsflow.models import Encoder
@@ -13,20 +14,29 @@ from newsflow.runtime import output_folder, spread
 from newsflow.sources.keyed_table import KeyedTable
 from newsflow.sources.stages import Stages
 from newsflow.sources.tables import read_articles
-from newsflow.streaming.flows import DEFAULT_BATCHES, Flow, append_to, replay, upsert_into
+from newsflow.streaming.flows import DEFAULT_BATCHES, Flow, append_batches, append_to, replay, upsert_into
 
 
 def current_documents(feed: DataFrame, out_dir: str) -> Flow:
-    """Keep the table ``documents`` at the latest state of each article; malformed ones go to ``quarantine``.
+    """Keep the latest state of each article; malformed deliveries go to ``quarantine``.
 
-    There is no watermark, because a redelivery or an old version may come at any time. State therefore grows
-    with the feed, and belongs in the RocksDB state store.
+    Each version is appended once to ``versions``, and the table ``documents`` points at the one that counts, so
+    the stream's state holds no text. There is no watermark, because a redelivery or an old version may come at
+    any time. State therefore grows with the feed, and belongs in the RocksDB state store.
     """
+    spark, path = feed.sparkSession, f"{out_dir}/versions"
     deliveries = changes.readable_deliveries(feed).dropDuplicates(["delivery_id"])
-    states = changes.document_states(changes.latest_deliveries(deliveries))
-    table = KeyedTable(feed.sparkSession, f"{out_dir}/documents", ["news_id"], states.schema)
+    versions = changes.document_states(deliveries)
+    latest = deliveries.groupBy("news_id").agg(
+        F.expr("max(struct(changed_at, delivery_id)).delivery_id AS delivery_id"), F.expr("count(*) AS versions")
+    )
+    table = KeyedTable(spark, f"{out_dir}/documents", ["news_id"], latest.schema)
+
+    def result() -> DataFrame:
+        return spark.read.schema(versions.schema).parquet(path).join(table.read(), ["news_id", "delivery_id"])
+
     quarantine = append_to(changes.malformed_deliveries(feed), f"{out_dir}/quarantine")
-    return Flow([upsert_into(states, table), quarantine], table.read)
+    return Flow([append_to(versions, path), upsert_into(latest, table), quarantine], result)
 
 
 def fit_headline_clusters(articles: DataFrame, encoder: Encoder, n_clusters: int = 4, seed: int = 0) -> DataFrame:
@@ -39,14 +49,17 @@ def fit_headline_clusters(articles: DataFrame, encoder: Encoder, n_clusters: int
 
 def cluster_assignments(feed: DataFrame, encoder: Encoder, model: DataFrame, out_dir: str) -> Flow:
     """Append each delivered headline's scores and nearest centre to ``assignments``; ``model`` stays fixed."""
-    spark, path = feed.sparkSession, f"{out_dir}/assignments"
     groups = Groups.of(model, ["field"])
-    documents = changes.parse_documents(feed.where("kind != 'removed'").dropDuplicates(["delivery_id"]))
-    scores = pca.project(_headline_vectors(documents, encoder, "delivery_id", "news_id"), groups, model)
-    assigned = kmeans.assign_clusters(scores, groups, model.select("field", "centres"), "pc").selectExpr(
-        "delivery_id", "news_id", *plane("pc"), "cluster", *plane("centre")
-    )
-    return Flow([append_to(assigned, path)], lambda: spark.read.schema(assigned.schema).parquet(path))
+
+    def assigned(batch: DataFrame) -> DataFrame:
+        vectors = _headline_vectors(changes.parse_documents(batch), encoder, "delivery_id", "news_id")
+        scores = pca.project(vectors, groups, model)
+        return kmeans.assign_clusters(scores, groups, model.select("field", "centres"), "pc").selectExpr(
+            "delivery_id", "news_id", *plane("pc"), "cluster", *plane("centre")
+        )
+
+    deliveries = feed.where("kind != 'removed'").dropDuplicates(["delivery_id"])
+    return append_batches(deliveries, f"{out_dir}/assignments", assigned)
 
 
 def stream_current_documents(
@@ -69,16 +82,18 @@ def stream_assign_clusters(
 ) -> DataFrame:
     """Fit clusters on the stored headlines, then replay the feed through :func:`cluster_assignments`.
 
-    The fit is saved as ``model``, and a later attempt on the same folder keeps it.
+    The fit is saved as ``model``, and a later attempt on the same folder keeps it; one with another encoder or
+    other settings is refused.
     """
     out_dir, encoder = output_folder(spark, out_dir), load_encoder(spark, data_dir, encoder)
     stored = spread(read_articles(spark, data_dir), "news_id")
-    model = Stages(spark, out_dir).table("model", (), lambda: fit_headline_clusters(stored, encoder, n_clusters, seed))
+    stages, settings = Stages(spark, out_dir), {"encoder": encoder.fingerprint(), "clusters": n_clusters, "seed": seed}
 
     def build(feed: DataFrame) -> Flow:
+        model = stages.table("model", settings, lambda: fit_headline_clusters(stored, encoder, n_clusters, seed))
         return cluster_assignments(feed, encoder, model, out_dir)
 
-    return replay(spark, data_dir, out_dir, ["news_feed"], build, batches)
+    return replay(spark, data_dir, out_dir, ["news_feed"], build, batches, settings)
 
 
 def _headline_vectors(articles: DataFrame, encoder: Encoder, *ids: str) -> DataFrame:

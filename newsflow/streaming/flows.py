@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from newsflow.runtime import run_together
+from newsflow.runtime import materialize, run_together
+from newsflow.sources import files
 from newsflow.sources.keyed_table import KeyedTable
 from newsflow.sources.stages import Stages
 from newsflow.sources.tables import SCHEMAS, read_table
@@ -57,21 +59,20 @@ def replay(
     tables: Sequence[str],
     build: Callable[..., Flow],
     batches: int = DEFAULT_BATCHES,
+    settings: object = None,
 ) -> DataFrame:
     """Backfill a flow from stored ``tables``, and return its result. ``build`` takes one stream per table.
 
     The rows are delivered unchanged to ``{out_dir}/inbox`` in ``batches`` parts, in their order of arrival.
     After each part the flow is started from its checkpoint, catches up and stops, as it would on a schedule.
-    A backfill that was stopped carries on from the first part that it had not delivered.
+    A later attempt delivers the rows that earlier ones have not. A stream cannot take anything back, so that
+    attempt raises ``ValueError`` if a delivered row has changed or gone, or if the ``settings`` differ.
     """
-    inboxes = {table: Stages(spark, f"{out_dir}/inbox/{table}") for table in tables}
-    parts = run_together(spark, *(partial(_in_parts, spark, data_dir, out_dir, table, batches) for table in tables))
-    last, flow = len(parts[0]) - 1, None
-    for number, delivery in enumerate(zip(*parts)):
-        name = f"{number:05d}"
-        if number < last and all(inbox.finished(name) for inbox in inboxes.values()):
-            continue
-        run_together(spark, *(partial(inbox.table, name, (), rows) for inbox, rows in zip(inboxes.values(), delivery)))
+    _pin_settings(spark, f"{out_dir}/inbox/_SETTINGS", settings)
+    plans = run_together(spark, *(partial(_deliveries, spark, data_dir, out_dir, table, batches) for table in tables))
+    flow = None
+    for deliveries in zip_longest(*plans):
+        run_together(spark, *filter(None, deliveries))
         flow = flow or build(*(read_stream(spark, f"{out_dir}/inbox/{table}/*", table) for table in tables))
         flow.catch_up()
     return flow.result()
@@ -82,6 +83,32 @@ def append_to(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return _checkpointed(rows, path).format("parquet").option("path", path).partitionBy(*partition_by)
 
 
+def append_batches(
+    rows: DataFrame, path: str, transform: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = ()
+) -> Flow:
+    """Append ``transform(batch)`` to a Parquet table, exactly once. It may use any operator of a batch job.
+
+    Every batch has a sub-folder, which counts once it is complete.
+    """
+    spark = rows.sparkSession
+    batches = Stages(spark, path)
+
+    def save(batch: DataFrame, number: int) -> None:
+        # The stream's state must see the batch exactly once, also if its folder was finished before a restart.
+        stored = materialize(batch)
+        batches.table(f"batch={number}", (), lambda: transform(stored), partition_by)
+
+    def result() -> DataFrame:
+        finished = [name for name in files.list_names(spark, path) if batches.finished(name)]
+        if not finished:
+            return transform(spark.createDataFrame([], rows.schema))
+        schema = batches.read_table(finished[0]).schema
+        stored = spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/{name}" for name in finished))
+        return stored.drop("batch")
+
+    return Flow([_checkpointed(rows, path).foreachBatch(save)], result)
+
+
 def upsert_into(updates: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep ``table`` equal to a streaming aggregate, writing only the rows that each batch changes."""
 
@@ -103,17 +130,36 @@ def maintain(table: KeyedTable, rows: DataFrame, revise: Callable[[DataFrame, in
     return _checkpointed(rows, table.path).foreachBatch(handle)
 
 
+def earliest(batch: DataFrame, time: str) -> Column:
+    """The least value of a timestamp column as a constant, so that a filter on it lets a scan skip old rows."""
+    return F.timestamp_micros(F.lit(batch.agg(F.unix_micros(F.min(time))).first()[0]).cast("bigint"))
+
+
 def _checkpointed(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", f"{path}.checkpoint")
 
 
-def _in_parts(
-    spark: SparkSession, data_dir: str, out_dir: str, table: str, count: int
-) -> list[Callable[[], DataFrame]]:
-    """Cut a table into parts of similar size. The cuts are saved, so that every attempt uses the same ones."""
-    rows, arrival = read_table(spark, data_dir, table), _ARRIVAL[table]
+def _pin_settings(spark: SparkSession, path: str, settings: object) -> None:
+    if not files.exists(spark, path):
+        files.write_bytes(spark, path, repr(settings).encode())
+    elif (pinned := files.read_bytes(spark, path).decode()) != repr(settings):
+        raise ValueError(f"This stream was started with the settings {pinned}; use a new folder for {settings!r}.")
+
+
+def _deliveries(spark: SparkSession, data_dir: str, out_dir: str, table: str, count: int) -> list[Callable]:
+    """Actions that each deliver a part of the rows not delivered so far; one, of no rows, if there are none."""
+    folder, arrival = f"{out_dir}/inbox/{table}", _ARRIVAL[table]
+    inbox, rows = Stages(spark, folder), read_table(spark, data_dir, table)
+    done = [name for name in files.list_names(spark, folder) if inbox.finished(name)]
+    if done:
+        delivered = spark.read.schema(rows.schema).parquet(*(f"{folder}/{name}" for name in done))
+        if delivered.exceptAll(rows).count():
+            raise ValueError(f"Rows of {table} that were delivered to {folder} have changed or gone.")
+        rows = materialize(rows.exceptAll(delivered))
     shares = [number / count for number in range(1, count + 1)]
-    ends = F.coalesce(F.percentile_approx(F.expr(arrival), shares), F.array_repeat(F.lit(0), count)).alias("ends")
-    cuts = Stages(spark, f"{out_dir}/inbox").table(f"{table}_cuts", (), lambda: rows.agg(ends)).first()["ends"][:-1]
+    cuts = (rows.agg(F.percentile_approx(F.expr(arrival), shares)).first()[0] or [])[:-1]
     part = " + ".join(["0", *(f"int({arrival} > {cut})" for cut in cuts)])
-    return [partial(rows.where, f"{part} = {number}") for number in range(len(cuts) + 1)]
+    return [
+        partial(inbox.table, f"{len(done) + number:05d}", (), partial(rows.where, f"{part} = {number}"))
+        for number in range(len(cuts) + 1)
+    ]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.operators import market
@@ -20,11 +20,12 @@ def market_labels(news: DataFrame, prices: DataFrame, out_dir: str, window: Mark
     """Keep each article ``pending`` until the benchmark has traded past its horizon, then ``ready`` with a label.
 
     Articles are only appended, to ``articles``. The label is kept once per ticker and day in ``day_labels``,
-    so a late price revises a few rows there and never the articles, however many share the day.
+    so a late price revises a few rows there and never the articles, however many share the day. Both tables
+    are compacted in date order, and a batch skips the dates before those that it concerns.
     """
     spark, articles_path = news.sparkSession, f"{out_dir}/articles"
-    closes = KeyedTable(spark, f"{out_dir}/closes", ["ticker", "date"], "ticker string, date date, close double")
-    labels = KeyedTable(spark, f"{out_dir}/day_labels", _DAY, _LABEL_SCHEMA)
+    closes = KeyedTable(spark, f"{out_dir}/closes", ["date", "ticker"], "ticker string, date date, close double")
+    labels = KeyedTable(spark, f"{out_dir}/day_labels", _DAY[::-1], _LABEL_SCHEMA)
     articles = market.with_news_date(news.where("time IS NOT NULL")).select("news_id", *_DAY)
 
     def revise(batch: DataFrame, number: int) -> None:
@@ -33,7 +34,9 @@ def market_labels(news: DataFrame, prices: DataFrame, out_dir: str, window: Mark
         new_days = arrived.where("close IS NULL").selectExpr("ticker", "date AS news_date")
         closes.merge(new_sessions, version=number)
         closes.compact(COMPACT_AFTER)
-        known = market.touched_by(labels.read(before=number), new_sessions, window)
+        reached = F.date_sub(_first_date(new_sessions, "date"), window.horizon_days)
+        open_days = labels.read(before=number).where((F.col("status") == "pending") | (F.col("news_date") >= reached))
+        known = market.touched_by(open_days, new_sessions, window)
         labels.merge(_revised_labels(known, new_days, closes.read(), window), version=number)
 
     def result() -> DataFrame:
@@ -60,7 +63,7 @@ def stream_market_change(
     def build(news: DataFrame, prices: DataFrame) -> Flow:
         return market_labels(news, prices, out_dir, window)
 
-    return replay(spark, data_dir, out_dir, ["news", "prices"], build, batches)
+    return replay(spark, data_dir, out_dir, ["news", "prices"], build, batches, window)
 
 
 def _revised_labels(known: DataFrame, new_days: DataFrame, sessions: DataFrame, window: MarketWindow) -> DataFrame:
@@ -69,8 +72,12 @@ def _revised_labels(known: DataFrame, new_days: DataFrame, sessions: DataFrame,
     ready = "false" if latest is None else f"unix_date(news_date) <= {latest - window.horizon_days}"
     outdated = known.where(f"{ready} AND (touched OR status = 'pending')").select(*_DAY)
     days = materialize(outdated.union(new_days).distinct())
-    earliest = days.agg(F.date_sub(F.min("news_date"), window.lookback_days)).scalar()
+    earliest = F.date_sub(_first_date(days, "news_date"), window.lookback_days)
     figures = market.day_figures(days, sessions.where(F.col("date") >= earliest), window)
     return figures.selectExpr(
         *_DAY, f"if({ready}, 'ready', 'pending') AS status", f"if({ready}, market_change, NULL) AS market_change"
     ).withColumn("sign", market.market_sign())
+
+
+def _first_date(rows: DataFrame, column: str) -> Column:
+    return F.lit(rows.agg(F.min(column)).first()[0]).cast("date")

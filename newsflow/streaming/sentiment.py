@@ -10,10 +10,14 @@ from newsflow.models import Classifier
 from newsflow.operators.cleaning import LengthCap, route
 from newsflow.operators.inference import split_predictions
 from newsflow.plans.inputs import DEFAULT_MODEL, load_classifier
-from newsflow.runtime import output_folder
+from newsflow.runtime import materialize, output_folder
 from newsflow.sources.keyed_table import KeyedTable
 from newsflow.sources.tables import read_table
-from newsflow.streaming.flows import DEFAULT_BATCHES, Flow, append_to, replay, upsert_into
+from newsflow.streaming.flows import DEFAULT_BATCHES, Flow, append_batches, earliest, maintain, replay
+
+_WINDOW_SCHEMA = (
+    "ticker string, window_start timestamp, articles bigint, positive bigint, negative bigint, total_score double"
+)
 
 
 def routed_articles(news: DataFrame, classifier: Classifier, out_dir: str, cap: LengthCap = LengthCap()) -> Flow:
@@ -22,13 +26,15 @@ def routed_articles(news: DataFrame, classifier: Classifier, out_dir: str, cap:
     The logs are ``route=missing`` and ``route=long``. One sink serves all three, so a batch reaches all of
     them or none.
     """
-    routed, path = news.withColumn("route", route(cap)), f"{out_dir}/articles"
-    for field in TEXT_FIELDS:
-        kept_text = routed.withColumn("text", F.expr(f"if(route = 'kept', {field}, NULL)"))
-        routed = classifier.classify(kept_text, "text", f"prediction_{field}")
-    routed = split_predictions(routed).drop("text", *(f"prediction_{field}" for field in TEXT_FIELDS))
-    reader = news.sparkSession.read.schema(routed.schema)
-    return Flow([append_to(routed, path, ["route"])], lambda: reader.parquet(path).select(*routed.columns))
+
+    def classified(batch: DataFrame) -> DataFrame:
+        routed = batch.withColumn("route", route(cap))
+        for field in TEXT_FIELDS:
+            kept_text = routed.withColumn("text", F.expr(f"if(route = 'kept', {field}, NULL)"))
+            routed = classifier.classify(kept_text, "text", f"prediction_{field}")
+        return split_predictions(routed).drop("text", *(f"prediction_{field}" for field in TEXT_FIELDS))
+
+    return append_batches(news, f"{out_dir}/articles", classified, ["route"])
 
 
 def sentiment_windows(
@@ -41,26 +47,35 @@ def sentiment_windows(
 ) -> Flow:
     """Keep the table ``windows``: each ticker's headline sentiment over sliding windows of publication time.
 
-    There is no watermark, so an article that is months late still revises its windows. The state is one small
-    row per ticker and window, however many articles arrive.
+    There is no watermark, so an article that is months late still revises its windows. The table itself is the
+    state: one small row per ticker and window, of which a batch reads those from its earliest window on.
     """
     polarities = model_labels.where(F.col("model") == classifier.name).select("label", "polarity")
-    titles = news.where("time IS NOT NULL AND title IS NOT NULL").select("ticker", "time", "title")
-    windows = (
-        classifier.classify(titles, "title", "prediction")
-        .select("ticker", "time", "prediction.*")
-        .join(polarities, "label", "left")
-        .groupBy("ticker", F.window("time", length, slide))
-        .agg(
-            F.expr("count(*) AS articles"),
-            F.expr("count_if(polarity = 1) AS positive"),
-            F.expr("count_if(polarity = -1) AS negative"),
-            F.expr("avg(score) AS mean_score"),
+    keys, sums = ["window_start", "ticker"], ["articles", "positive", "negative", "total_score"]
+    table = KeyedTable(news.sparkSession, f"{out_dir}/windows", keys, _WINDOW_SCHEMA)
+
+    def revise(batch: DataFrame, number: int) -> None:
+        titles = batch.where("time IS NOT NULL AND title IS NOT NULL").select("ticker", "time", "title")
+        added = materialize(
+            classifier.classify(titles, "title", "prediction")
+            .select("ticker", F.window("time", length, slide)["start"].alias("window_start"), "prediction.*")
+            .join(polarities, "label", "left")
+            .groupBy(*keys)
+            .agg(
+                F.expr("count(*) AS articles"),
+                F.expr("count_if(polarity = 1) AS positive"),
+                F.expr("count_if(polarity = -1) AS negative"),
+                F.expr("sum(score) AS total_score"),
+            )
         )
-        .selectExpr("ticker", "window.start AS window_start", "* EXCEPT (ticker, window)")
-    )
-    table = KeyedTable(news.sparkSession, f"{out_dir}/windows", ["ticker", "window_start"], windows.schema)
-    return Flow([upsert_into(windows, table)], table.read)
+        earlier = table.read(before=number).where(F.col("window_start") >= earliest(added, "window_start"))
+        both = earlier.join(added, keys, "semi").unionByName(added)
+        table.merge(both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums)), version=number)
+
+    def result() -> DataFrame:
+        return table.read().selectExpr("* EXCEPT (total_score)", "total_score / articles AS mean_score")
+
+    return Flow([maintain(table, news, revise)], result)
 
 
 def stream_classify_news(
@@ -78,7 +93,8 @@ def stream_classify_news(
     def build(news: DataFrame) -> Flow:
         return routed_articles(news, classifier, out_dir, cap)
 
-    return replay(spark, data_dir, out_dir, ["news"], build, batches).drop("time", "stored_at", *TEXT_FIELDS)
+    routed = replay(spark, data_dir, out_dir, ["news"], build, batches, (classifier.fingerprint(), cap))
+    return routed.select("news_id", "ticker", "route", "label_title", "score_title", "label_body", "score_body")
 
 
 def stream_sentiment_windows(
@@ -95,4 +111,4 @@ def stream_sentiment_windows(
     def build(news: DataFrame) -> Flow:
         return sentiment_windows(news, classifier, read_table(spark, data_dir, "model_labels"), out_dir)
 
-    return replay(spark, data_dir, out_dir, ["news"], build, batches)
+    return replay(spark, data_dir, out_dir, ["news"], build, batches, (classifier.name, classifier.fingerprint()))

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from newsflow import plans
 from newsflow.operators.cleaning import LengthCap
+from newsflow.operators.inference import model_suffix
 from newsflow.operators.market import MarketWindow
 from newsflow.operators.reduction import Reduction
 from newsflow.plans.configured_runs import read_run_output
 from newsflow.plans.enrichment import Enrichment, read_processed
 from newsflow.plans.inputs import DEFAULT_MODEL, load_classifier, load_encoder, read_sessions
-from newsflow.sources.csv import read_csv
+from newsflow.sources.csv import read_csv, read_matrices, write_csv
+from newsflow.sources.keyed_table import KeyedTable
 from newsflow.sources.stages import Stages
 from newsflow.sources.tables import read_articles
 from tests.support import (
@@ -76,6 +78,35 @@ def test_a_rerun_with_other_settings_replaces_the_output_and_can_be_reported_on(
     assert bodies == sorted(zip(rows["news_id"], rows["umap1_body"], rows["cluster_labels_umap_body"]))
     sizes = {"histograms": 92, "timeline": len(rows), "labelling_report": 2 * len(rows)}
     assert {name: spark.read.parquet(f"{out_dir}/reports/{name}").count() for name in sizes} == sizes
+    assert set(rows_of(spark.read.parquet(f"{out_dir}/reports/labelling_report"), "model")) == {("local/fin.base",)}
+
+
+def test_several_models_share_one_table_and_one_fit(spark, awkward_dir, out_dir):
+    names, keys = ["local/fin-base", "local/fin.base"], ["news_id", "model", "field"]
+    alone = plans.enrich_multi_model(spark, awkward_dir, out_dir, models=names[1]).toArrow()
+    before = file_times(out_dir)
+    together = plans.enrich_multi_model(spark, awkward_dir, out_dir)
+    redone = {f"predictions{model_suffix(names[0])}", "processed", "labelling_report"}
+    assert rewritten_stages(out_dir, before) == redone
+    assert_same_rows(together.where(F.col("model") == names[1]), alone)
+
+    rows = as_pandas(together).sort_values(["time", "news_id"])
+    expected = rows[keys].merge(stated(awkward_dir, "classify_multi_model").to_pandas())
+    assert rows["label"].tolist() == expected["label"].tolist() and np.allclose(rows["score"], expected["score"])
+    for _, own in rows.groupby(["model", "field"]):
+        assert own["label_code"].tolist() == own["label"].factorize()[0].tolist()
+    assert len(rows) == 4 * read_processed(spark, out_dir).count()
+    with pytest.raises(ValueError, match="no model named"):
+        plans.enrich_multi_model(spark, awkward_dir, models=[*names, "unknown"])
+
+
+def test_own_csv_files_are_enriched_like_the_news_table(spark, awkward_dir, tmp_path, out_dir):
+    write_csv(read_articles(spark, awkward_dir, "HOT").select("body", "time", "title"), str(tmp_path / "export"))
+    from_files = plans.enrich_from_csv(spark, awkward_dir, out_dir, csv_files={"HOT": str(tmp_path / "export")})
+    shared = ["ticker", "time", "title", "body", "market_change", "label_body", "score_body", "pc0_title", "pc1_body"]
+    assert_same_rows(from_files.select(shared), plans.enrich_news(spark, awkward_dir, tickers="HOT").select(shared))
+    bodies = read_matrices(spark, f"{out_dir}/matrices", 384).where("field = 'body'")
+    assert rows_of(bodies, "news_id") == rows_of(from_files, "news_id")
 
 
 def test_the_report_in_one_go_has_four_points_per_processed_article(spark, tiny_dir, out_dir):
@@ -118,6 +149,12 @@ def test_the_recovery_drill_gives_the_same_table_wherever_it_stops(spark, tiny_d
         assert_same_rows(resumed, unbroken.select(*resumed.columns))
 
 
+def test_the_drill_stops_before_the_write_has_committed(spark, out_dir):
+    with pytest.raises(InterruptedError):
+        Stages(spark, out_dir, stop_during="rows").table("rows", (), lambda: spark.range(100))
+    assert not Path(out_dir, "rows", "_SUCCESS").exists() and not Stages(spark, out_dir).finished("rows")
+
+
 def test_changed_input_redoes_just_the_stages_that_depend_on_it(spark, tiny_dir, out_dir):
     job = Enrichment(load_classifier(spark, tiny_dir, DEFAULT_MODEL), load_encoder(spark, tiny_dir, None))
     articles, sessions = read_articles(spark, tiny_dir), read_sessions(spark, tiny_dir)
@@ -181,3 +218,4 @@ def test_rerunning_one_run_replaces_only_its_own_output(spark, tables, out_dir):
     rerun = plans.enrich_configured_runs(spark, with_cap(8), out_dir, run_ids=[2])
     assert rows_of(rerun, "run_id", "news_id") == [(2, 1), (2, 2)]
     assert (counts("processed"), counts("long_text_log"), counts("embeddings")) == ([1, 2], [1, 0], [2, 4])
+    assert KeyedTable(spark, f"{out_dir}/vectors", ["content"]).read().count() == 4

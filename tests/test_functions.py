@@ -85,6 +85,8 @@ def test_prediction_cells(spark):
         r"{'label': 'a\'b\u00e9', 'score': 2.}": ("a'b\u00e9", 2.0),
         "{'ok': True, 'top': [{'label': 'x', 'score': 9}], 'label': 'y', 'id': None, 'score': 0}": ("y", 0.0),
         """{'note': "'label': 'x'", 'label': 'y', 'score': 0.5}""": ("y", 0.5),
+        "{'deep': " + "[{'a': (" * 50 + "'])'" + ",)}]" * 50 + ", 'label': 'y', 'score': 0.5}": ("y", 0.5),
+        r"{'label': 'a\xa0b\\xa0\101\U0001f600', 'score': 0.5}": ("a\xa0b\\xa0A\U0001f600", 0.5),
         "{'pad': '" + "\\n" * 100_000 + "', 'label': 'y', 'score': 0.5}": ("y", 0.5),
     }
     unreadable = [
@@ -94,6 +96,7 @@ def test_prediction_cells(spark):
         *("{'Label': 'x', 'score': 0.5}", "{'label': 'x', 'score': 0.5} !", "[{'label': 'x', 'score': 0.5}]"),
         *("{'label': 'x', 'score': 0.5f}", "{'label': 'x' 'score': 0.5}", "{'top': {'label': 'x', 'score': 0.5}}"),
         *("__import__('os').getpid()", "{" * 50_000),
+        *("{'label': 'x', 'score': [1]}", "{'label': 'x', 'score': 1, 2: [}"),
     ]
     cells = spark.createDataFrame([(cell,) for cell in [*readable, *unreadable]], "prediction_title string")
     parsed = split_predictions(cells.withColumn("prediction_body", F.col("prediction_title")))

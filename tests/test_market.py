@@ -96,3 +96,6 @@ def test_a_backfill_for_a_range_replaces_only_that_range(spark, tables, out_dir)
     after = rows_of(plans.market_change_backfill(spark, doubled, out_dir, start="2024-01-08", end=date(2024, 1, 10)))
     assert len(after) == len(before) == 3 * 13
     assert {new[1] for old, new in zip(before, after) if old != new} == {date(2024, 1, 8), date(2024, 1, 9)}
+
+    emptied = rows_of(plans.market_change_backfill(spark, tables(), out_dir, start="2024-01-08", end="2024-01-10"))
+    assert emptied == [row for row in before if row[1] not in (date(2024, 1, 8), date(2024, 1, 9))]

@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 
 from newsflow import plans
+from newsflow.operators.identity import with_stable_ids
 from newsflow.sources.csv import MISSING_TEXTS, read_csv, read_matrices, write_csv, write_matrices
 from newsflow.sources.keyed_table import KeyedTable
 from newsflow.sources.tables import read_closes
-from newsflow.sources.ticker_folders import read_documents, read_snapshots
+from newsflow.sources.ticker_folders import read_article_files, read_documents, read_snapshots
 from tests.awkward_tables import ODD_TEXTS
 from tests.support import bar, rows_of, run_sql, utc
 
@@ -71,15 +72,52 @@ def test_a_matrix_line_of_the_wrong_width_fails(spark, tables, width):
         plans.embedding_matrix_round_trip(spark, folder, width=width).collect()
 
 
-@pytest.mark.parametrize("own_folder_from", [1, 1000])
-def test_a_snapshot_replaces_only_its_namesake(spark, tables, out_dir, own_folder_from):
+def test_a_snapshot_replaces_only_its_namesake(spark, tables, out_dir):
     early, late = utc("2023-10-16 06:59:59"), utc("2024-01-02 18:11:00")
     plans.snapshot_raw_news(spark, tables(news=[(1, "X", late, "old"), (2, "X", early), (3, "Y", None, "y")]), out_dir)
-    again = tables(news=[(1, "X", late, "new"), (4, "X", early)])
-    result = plans.snapshot_raw_news(spark, again, out_dir, own_folder_from=own_folder_from)
-    name = "X_2023-10-16-06-59_2024-01-02-18-11_"
-    assert rows_of(result, "news_id", "dataset_name", "title") == [(1, name, "new"), (3, "Y_", "y"), (4, name, None)]
+    plans.snapshot_raw_news(spark, tables(news=[(1, "X", late, "new"), (4, "X", early)]), out_dir)
+    name, stored = "X_2023-10-16-06-59_2024-01-02-18-11_", read_snapshots(spark, f"{out_dir}/raw")
+    assert rows_of(stored, "news_id", "dataset_name", "title") == [(1, name, "new"), (3, "Y_", "y"), (4, name, None)]
     assert rows_of(read_snapshots(spark, f"{out_dir}/raw", ["Y_"]), "news_id") == [(3,)]
+    parts = Path(out_dir, "raw", f"dataset_name={name}").glob("*.csv")
+    plain_rows = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+    assert sorted(row["news_id"] for row in plain_rows) == ["1", "4"]
+
+
+def test_a_snapshot_with_a_later_article_returns_each_article_once(spark, tables, out_dir):
+    news = [(day, "X", utc(f"2024-01-0{day} 00:00:00")) for day in (1, 2, 3)]
+    plans.snapshot_raw_news(spark, tables(news=news[:2]), out_dir)
+    assert rows_of(plans.snapshot_raw_news(spark, tables(news=news), out_dir), "news_id") == [(1,), (2,), (3,)]
+
+
+def test_ids_depend_only_on_content_and_copy_number(spark):
+    def ids(rows, partitions):
+        articles = spark.createDataFrame(rows, "ticker string, time timestamp, title string, body string")
+        numbered = with_stable_ids(articles.repartition(partitions))
+        return set(rows_of(numbered, "title", "body", "copy_number", "news_id"))
+
+    rows = [("X", None, "a", None), ("X", None, None, "a"), *[("X", None, "hot", "story")] * 9000]
+    alone, among_others = ids(rows, 1), ids([("Y", None, "a", None), *rows[::-1]], 5)
+    assert alone < among_others and len({row[-1] for row in among_others}) == len(rows) + 1
+    assert sorted(row[2] for row in alone if row[0] == "hot") == list(range(1, 9001))
+
+
+def test_article_files_are_read_by_header_name_and_refused_without_one(spark, tmp_path):
+    contents = {
+        "A+B %/one.csv": b'time,title,body\n2024-01-02 18:11:00.5+01:00,"a\r\n""b""",NA\n',
+        "ticker=C%2FD/two.csv": b"\xef\xbb\xbfbody,views,time,title\r\n c ,7,junk,\r\n",
+        "ticker=C%2FD/none.csv": b"time,title,body",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    first = (utc("2024-01-02 17:11:00.5"), 'a\r\n"b"', None)
+    assert rows_of(read_article_files(spark, str(tmp_path))) == [("A+B %", *first), ("C/D", None, None, " c ")]
+    assert rows_of(read_article_files(spark, {"X": str(tmp_path / "A+B %/one.csv")})) == [("X", *first)]
+
+    (tmp_path / "A+B %/bad.csv").write_text("time,Title,body\n")
+    with pytest.raises(ValueError, match="bad.csv lacks the column 'title'"):
+        read_article_files(spark, str(tmp_path))
 
 
 def test_documents_are_quarantined_raw_and_readable_by_ticker(spark, awkward_dir, out_dir):
@@ -103,6 +141,11 @@ def test_an_export_of_the_document_store_becomes_the_news_table(spark, tmp_path,
         (tmp_path / "news" / name).write_text(content)
     plans.ingest_document_folders(spark, str(tmp_path / "news"), out_dir)
     assert rows_of(plans.dataset_catalog(spark, out_dir), "ticker", "articles", "kept") == [("A+B C", 2, 2)]
+    again = plans.ingest_document_folders(spark, str(tmp_path / "news"), out_dir)
+    assert rows_of(again, "copy_number", "status") == [(1, "ok"), (2, "ok")]
+    named = ("news_id", "dataset_name")
+    assert rows_of(read_snapshots(spark, f"{out_dir}/raw"), *named) == rows_of(again, *named)
+    assert spark.read.parquet(f"{out_dir}/quarantine").where("ticker = 'X'").count() == 4
     whole = plans.ingest_document_folders(spark, str(tmp_path / "news"), tickers="X", whole_files=True)
     assert rows_of(whole, "ticker", "title") == [("X", "c")]
 

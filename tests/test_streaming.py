@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from newsflow import streaming
 from newsflow.plans.inputs import DEFAULT_MODEL, load_classifier
+from newsflow.session import BROADCAST_ROWS
 from newsflow.sources import files
 from newsflow.sources.keyed_table import KeyedTable
 from newsflow.sources.tables import read_table
@@ -20,7 +21,18 @@ from newsflow.streaming.documents import current_documents
 from newsflow.streaming.flows import read_stream
 from newsflow.streaming.market import market_labels
 from newsflow.streaming.sentiment import routed_articles, sentiment_windows
-from tests.support import all_distances, as_pandas, assert_same_rows, bar, matrix, rows_of, stated, svd_scores, utc
+from tests.support import (
+    all_distances,
+    as_pandas,
+    assert_same_rows,
+    bar,
+    matrix,
+    rows_of,
+    session_settings,
+    stated,
+    svd_scores,
+    utc,
+)
 
 
 class Inbox:
@@ -133,6 +145,22 @@ def test_a_stopped_backfill_carries_on_and_a_finished_one_adds_nothing(spark, aw
     assert_same_rows(streaming.stream_classify_news(spark, awkward_dir, out_dir, batches=5), expected)
 
 
+def test_a_rerun_delivers_new_rows_and_refuses_changed_ones(spark, tables, out_dir):
+    news = [(n, "X", utc("2025-01-01 00:00:00"), "gain", "loss", utc(f"2025-01-0{9 - n} 00:00:00")) for n in range(9)]
+    streaming.stream_classify_news(spark, tables(news=news[:6]), out_dir, batches=1)
+    rerun = streaming.stream_classify_news(spark, tables(news=news), out_dir, batches=1)
+    assert rows_of(rerun, "news_id") == [(n,) for n in range(9)]
+    with pytest.raises(ValueError, match="changed or gone"):
+        streaming.stream_classify_news(spark, tables(news=news[1:]), out_dir)
+
+
+@pytest.mark.parametrize("job", ["stream_classify_news", "stream_sentiment_windows", "stream_assign_clusters"])
+def test_streams_take_models_that_are_too_large_to_broadcast(spark, awkward_dir, job):
+    expected = getattr(streaming, job)(spark, awkward_dir, batches=1).toArrow()
+    with session_settings(spark, {BROADCAST_ROWS: 5}):
+        assert_same_rows(getattr(streaming, job)(spark, awkward_dir, batches=2), expected, tolerance=1e-6)
+
+
 def test_arriving_headlines_are_placed_by_the_model_of_the_stored_ones(spark, awkward_dir, tables, out_dir):
     def title_vectors(folder):
         vectors = stated(folder, "embed_news").to_pandas().query("field == 'title'").sort_values("news_id")
@@ -153,3 +181,5 @@ def test_arriving_headlines_are_placed_by_the_model_of_the_stored_ones(spark, aw
     np.testing.assert_allclose(rows[["pc0", "pc1"]], scores, atol=1e-6)
     np.testing.assert_allclose(rows[["centre0", "centre1"]], centres[rows["cluster"]])
     np.testing.assert_allclose(centres, [svd_scores(stored)[fitted == n].mean(axis=0) for n in range(4)], atol=1e-6)
+    with pytest.raises(ValueError, match="was started with the settings"):
+        streaming.stream_assign_clusters(spark, awkward_dir, out_dir, n_clusters=2)
