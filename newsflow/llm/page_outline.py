@@ -29,8 +29,11 @@ _CUES = frozenset(
     "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice popup promo "
     "related share sidebar social sponsor sponsored subscribe widget".split()
 )
-_CUE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "has-sidebar" or "tag-social" describe the article, and give no words.
+_CUE_WORD = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
+# A menu is mostly links, and has at most a caption of other text.
 _LINK_SHARE_OF_MENUS = 0.8
+_CAPTION_SIZE = 40
 
 
 @dataclass(slots=True)
@@ -73,22 +76,27 @@ class Outline(HTMLParser):
         subtrees are deleted, and none if they make up most of it: then the page is a near copy of the others.
         """
         sizes = [0, *accumulate(len(run.strip()) for run in self.runs)]
-        links = [0, *accumulate(self._link_sizes.get(run, 0) for run in range(len(self.runs)))]
         kept = self._without([True] * len(self.runs), self._furniture(sizes))
-        for role in ("article", "main"):
-            marked = [tree for tree in self.subtrees if tree.role == role and kept[tree.first]]
-            if marked:
-                inside = [keep and not outside for keep, outside in zip(kept, self._without(kept, marked))]
-                own = self._text(self._without(inside, (tree for tree in self.subtrees if tree.digest in fixed)))
-                whole = self._text(inside) if fixed else own
-                return own if 2 * len(own) > len(whole) else whole
-
-        def is_menu(tree: Subtree) -> bool:
+        articles, mains, headlines = (
+            [tree for tree in self.subtrees if kind in (tree.role, tree.tag) and kept[tree.first]]
+            for kind in ("article", "main", "h1")
+        )
+        if articles:
+            titled = [tree for tree in articles if any(map(tree.holds, headlines[:2]))]
+            kept = self._within(kept, titled or articles)
+            own = self._text(self._without(kept, (tree for tree in self.subtrees if tree.digest in fixed)))
+            whole = self._text(kept) if fixed else own
+            return own if 2 * len(own) > len(whole) else whole
+
+        links = [0, *accumulate(self._link_sizes.get(run, 0) for run in range(len(self.runs)))]
+
+        def is_dropped(tree: Subtree) -> bool:
             linked, size = links[tree.end] - links[tree.first], sizes[tree.end] - sizes[tree.first]
-            return tree.tag not in _PROSE and linked >= _LINK_SHARE_OF_MENUS * size and size - linked < 40
+            is_menu = tree.tag not in _PROSE and linked >= _LINK_SHARE_OF_MENUS * size and size - linked < _CAPTION_SIZE
+            return is_menu or tree.digest in template or tree.role == "header" and not mains
 
-        dropped = (tree for tree in self.subtrees if tree.digest in template or tree.role == "header" or is_menu(tree))
-        return self._text(self._without(kept, dropped))
+        kept = self._within(kept, mains) if mains else kept
+        return self._text(self._without(kept, filter(is_dropped, self.subtrees)))
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in _EMPTY:
@@ -152,6 +160,10 @@ class Outline(HTMLParser):
             changes[tree.end] -= 1
         return [keep and not depth for keep, depth in zip(kept, accumulate(changes))]
 
+    def _within(self, kept: list[bool], trees: Iterable[Subtree]) -> list[bool]:
+        outside = self._without(kept, trees)
+        return [keep and (not out or run == " ") for keep, out, run in zip(kept, outside, self.runs)]
+
     def _text(self, kept: list[bool]) -> str:
         return " ".join("".join(compress(self.runs, kept)).split())
 

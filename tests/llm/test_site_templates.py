@@ -31,7 +31,9 @@ def texts_of(spark, markup: list[str], host: str = "a.test") -> list[str]:
         ('<div class="cookieNotice">c</div><p class="shadow">a</p><div id="comments"><p>c</div>', "a"),
         ("<p>out</p><article><header><h1 id='ads'>T</h1></header><p>a<div class=ad>x</div>b</article>", "T a b"),
         ("<aside><article>teaser</article></aside><main><p>a</p></main><p>out</p>", "a"),
-        ("<form class='with-sidebar'><h1>Title</h1><p>a long text</p><aside>s</aside></form>", "Title a long text"),
+        ("<article class='has-comments tag-ads'>a</article>out<article>b</article>", "a b"),
+        ("<article><h1>T</h1>a</article><article>a reader's reply</article>", "T a"),
+        ("<form class='sidebar-left'><h1>Title</h1><p>a long text</p><aside>s</aside></form>", "Title a long text"),
         ("<ul><li><a>Home</a><li><a>News</a></ul><p>see <a>this</a></p><ul><li>x<li>y</ul>", "see this x y"),
         ('<p hidden>h</p><p style="display: none">h</p><![odd]><p title="a>b">a < b</p>', "a < b"),
         ("<div>" * 20_000 + "deep", "deep"),
