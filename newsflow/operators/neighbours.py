@@ -51,7 +51,7 @@ def find_neighbours(points: DataFrame, keys: Sequence[str], search: Search) -> D
 def build_index(candidates: DataFrame, groups: Groups, search: Search) -> CellIndex:
     """Cells of a size that suits ``search``. Comparing a few blocks outright is cheaper than pruning exactly."""
     rows = block_rows(candidates.sparkSession)
-    split_above, target = (2 * rows, rows // 4) if search.is_exact else (rows, rows // 8)
+    split_above, target = (4 * rows, rows // 2) if search.is_exact else (rows, rows // 8)
 
     def thin(block: pa.Table) -> pa.Table:
         block = block.sort_by("id")
