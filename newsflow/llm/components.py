@@ -12,7 +12,7 @@ from newsflow.runtime import materialize
 def component_roots(links: DataFrame) -> DataFrame:
     """From ``links(node, other)``: each ``node`` with its component's smallest node, ``root``, unless it is that.
 
-    The number of links never grows, and the number of rounds grows with the logarithm of a component's size.
+    The number of links never grows, and the number of passes grows with the logarithm of a component's size.
     """
     edges = links.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
     edges = materialize(edges.distinct())

@@ -23,7 +23,7 @@ from newsflow.llm.batches import bounds_of
 from newsflow.llm.chosen_path import JaccardJoin, blocks_needed, leaf_buckets
 from newsflow.llm.components import component_roots
 from newsflow.llm.crowds import core_links, crowd_cores
-from newsflow.llm.rows import document_key, first_of_each, for_tasks, unwrap, wrap
+from newsflow.llm.rows import document_key, first_of_each, for_tasks, unwrap, whole_text, wrap
 from newsflow.operators.joins import lookup, salted_join
 from newsflow.runtime import lookup_side, materialize, task_count
 
@@ -60,7 +60,7 @@ def _classes(documents: DataFrame, join: JaccardJoin) -> DataFrame:
     def describe(batch: pa.Array) -> pa.Array:
         return shingles.describe(batch, join.shingle_words)
 
-    described = texts.select("document", describe("text").alias("set"))
+    described = texts.select("document", describe(whole_text()).alias("set"))
     described = materialize(described.selectExpr("document", "monotonically_increasing_id() AS serial", "set.*"))
     sets = materialize(
         described.groupBy("fingerprint")

@@ -82,11 +82,10 @@ def test_odd_rows(spark):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
 
 
-def test_the_job_returns_the_articles_of_the_sample_pages(spark, data_dir):
-    larger = data_dir.replace("sf0.01", "sf0.1")
-    extracted = jobs.main_texts(spark, larger).checkpoint()
+def test_the_job_returns_the_articles_of_the_sample_pages(spark, larger_dir):
+    extracted = jobs.main_texts(spark, larger_dir).checkpoint()
     expected = []
-    for page in run_sql(larger, "SELECT * FROM pages ORDER BY page_id").to_pylist():
+    for page in run_sql(larger_dir, "SELECT * FROM pages ORDER BY page_id").to_pylist():
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page["page_id"], page["url"], text, len(text)))

@@ -85,10 +85,9 @@ def test_held_out_labels_do_not_reach_the_model(spark, data_dir, tmp_path):
     assert jobs.toxicity_model(documents, str(tmp_path)) == jobs.toxicity_model(documents, data_dir)
 
 
-def test_the_job_is_accurate_on_held_out_documents(spark, data_dir):
-    larger = data_dir.replace("sf0.01", "sf0.1")
-    scores = as_pandas(jobs.toxicity_scores(spark, larger))
+def test_the_job_is_accurate_on_held_out_documents(spark, larger_dir):
+    scores = as_pandas(jobs.toxicity_scores(spark, larger_dir))
     assert scores["held_out"].tolist() == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in scores["doc_id"]]
-    unseen = scores[scores["held_out"]].merge(run_sql(larger, "SELECT * FROM labels").to_pandas())
+    unseen = scores[scores["held_out"]].merge(run_sql(larger_dir, "SELECT * FROM labels").to_pandas())
     flagged = unseen.groupby("toxic")["predicted"].mean()
     assert flagged[1] > 0.85 and flagged[0] < 0.01
