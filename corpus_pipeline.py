@@ -18,7 +18,6 @@ from newsflow.llm.tables import read_table
 from newsflow.llm.tokenization import Tokenizer
 from newsflow.llm.toxicity import drop_toxic
 from newsflow.runtime import output_folder
-from newsflow.sources import files
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +57,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is saved as Parquet under its stage's name and read again."""
+    """Apply the stages to ``documents``. Each result is saved as Parquet under its stage's name and read again.
+
+    Nothing is replaced: the run fails if ``out_dir`` holds the result of a stage already.
+    """
     folder, docs = output_folder(spark, out_dir), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        files.replacing(stage(spark, docs, sf_dir), f"{folder}/{name}").parquet(f"{folder}/{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
