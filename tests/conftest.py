@@ -20,7 +20,9 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # The tables are tiny, so time goes to starting tasks and compiling code.
         "spark.buffer.pageSize": "1m",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
+        ),
         "spark.driver.memory": "3g",
         "spark.sql.artifact.isolation.enabled": "false",
         # Not UTC, so that any result that depended on the session's zone would fail its test.
