@@ -9,15 +9,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SLICE_BYTES = 4 << 20
-_MEMO_BYTES = 96 << 20
+_SLICE_BYTES = 2 << 20
+_MEMO_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 120
 
 
 def slices(sizes: np.ndarray) -> Iterator[slice]:
     """Cut items of the given ``sizes`` in bytes into consecutive runs of a few megabytes."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // _SLICE_BYTES)) + 1
-    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(sizes)]))
+    yield from (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(sizes)]))
+    # A worker outlives its task, and Arrow would keep its peak of memory for good.
+    pa.default_memory_pool().release_unused()
 
 
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:

@@ -7,7 +7,8 @@ document is ordinary text but for a few words.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from newsflow.llm.batches import Memo, bounds_of, expand, text_slices
 from newsflow.llm.rows import for_tasks, whole_text
 from newsflow.llm.words import ALPHANUMERIC, Words
-from newsflow.runtime import materialize
+from newsflow.runtime import materialize, ship_package
 
 # Put around every window, so that even a short one is worth a match, and the best match is a whole one.
 _MARGIN = bytes(range(1, 9))
@@ -31,6 +32,7 @@ _LEAST_TRAINING_WINDOWS = 4_000
 _WINDOWS_PER_SAMPLE = 64
 _LONGEST_TRAINING_WINDOW = 512
 _STRONGEST_WINDOWS = 2
+_MODEL = "toxic binary, ordinary binary, window_words bigint, ceiling bigint, threshold double, slope double"
 
 
 @dataclass(frozen=True)
@@ -100,9 +102,18 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
         if room[is_toxic] >= 0:
             last_draw[is_toxic] = draw
     fitting = F.col("draw") <= F.when(F.col("toxic"), last_draw.get(True)).otherwise(last_draw.get(False))
-    sample = drawn.where(fitting & (F.octet_length("text") <= training.max_bytes)).toArrow().sort_by("draw")
-    sample = sample.group_by(["text", "toxic"], use_threads=False).aggregate([])
-    return _fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), totals, training.window_words)
+
+    def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((row["draw"], row["text"], row["toxic"]) for batch in batches for row in batch.to_pylist())
+        if examples := dict.fromkeys(row[1:] for row in rows):
+            texts, is_toxic = zip(*examples)
+            model = _fit(pa.array(texts), np.array(is_toxic), totals, training.window_words)
+            yield pa.RecordBatch.from_pylist([asdict(model)])
+
+    ship_package(documents.sparkSession)
+    sample = drawn.where(fitting & (F.octet_length("text") <= training.max_bytes))
+    fitted = sample.coalesce(1).mapInArrow(fit_in_task, _MODEL).toArrow().to_pylist()
+    return ToxicityModel(**fitted[0]) if fitted else ToxicityModel()
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -117,7 +128,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([shared.value.scores(part) for part in text_slices(texts)]))
 
-    return for_tasks(documents, "doc_id").withColumn("score", score("text"))
+    return for_tasks(documents, "doc_id").withColumn("score", score(whole_text()))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -154,11 +165,7 @@ def _evidence(savings: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _fit(texts: pa.Array, is_toxic: np.ndarray, totals: dict[bool, int], window_words: int) -> ToxicityModel:
     if is_toxic.all() or not is_toxic.any():
         return ToxicityModel()
-    parts = [_windows(part, window_words) for part in text_slices(texts)]
-    coded = pc.dictionary_encode(pa.concat_arrays([windows for windows, _ in parts]))
-    sizes = np.concatenate([np.diff(bounds) for _, bounds in parts])
-    distinct, codes = coded.dictionary, coded.indices.to_numpy()
-
+    distinct, codes, sizes = _coded_windows(texts, window_words)
     held = [np.unique(own) for own in np.split(codes, bounds_of(sizes)[1:-1])]
     in_ordinary = np.concatenate([own for own, toxic in zip(held, is_toxic) if not toxic])
     ordinary_counts = np.bincount(in_ordinary, minlength=len(distinct))
@@ -184,12 +191,19 @@ def _fit(texts: pa.Array, is_toxic: np.ndarray, totals: dict[bool, int], window_
     return replace(model, ceiling=ceiling, threshold=threshold, slope=slope)
 
 
+def _coded_windows(texts: pa.Array, size: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct windows, the number of each window of each text in a row, and how many each text has."""
+    windows, bounds = zip(*(_windows(part, size) for part in text_slices(texts)))
+    coded = pc.dictionary_encode(pa.chunked_array(windows)).combine_chunks()
+    return coded.dictionary, coded.indices.to_numpy(), np.concatenate(list(map(np.diff, bounds)))
+
+
 def _blame(toxic_texts: list[np.ndarray], ordinary_counts: np.ndarray) -> np.ndarray:
     """For each window, how many of the toxic texts it is expected to have made toxic.
 
     Labels belong to whole texts, so this fits a noisy OR: each window has its own chance to make a text toxic.
-    Windows that merely stand beside the telling ones are explained away. Only a few rounds are run, as further
-    ones would start to blame rare windows for the texts that are left over.
+    Windows that merely stand beside the telling ones are explained away. Only a few iterations are run, as
+    more would start to blame rare windows for the texts that are left over.
     """
     text, _ = expand(np.fromiter(map(len, toxic_texts), np.int64))
     window = np.concatenate(toxic_texts)
