@@ -171,7 +171,7 @@ def _fit(texts: pa.Array, is_toxic: np.ndarray, totals: dict[bool, int], window_
     ordinary_counts = np.bincount(in_ordinary, minlength=len(distinct))
     blame = _blame([own for own, toxic in zip(held, is_toxic) if toxic], ordinary_counts)
     usable = pc.binary_length(distinct).to_numpy() <= _LONGEST_TRAINING_WINDOW
-    telling = usable & (blame > 1)
+    telling = usable & (blame > 0)
     if not telling.any():
         return ToxicityModel()
     model = ToxicityModel(
@@ -199,11 +199,12 @@ def _coded_windows(texts: pa.Array, size: int) -> tuple[pa.Array, np.ndarray, np
 
 
 def _blame(toxic_texts: list[np.ndarray], ordinary_counts: np.ndarray) -> np.ndarray:
-    """For each window, how many of the toxic texts it is expected to have made toxic.
+    """For each window, how many of the toxic texts it is expected to have made toxic; 0 unless it is telling.
 
     Labels belong to whole texts, so this fits a noisy OR: each window has its own chance to make a text toxic.
     Windows that merely stand beside the telling ones are explained away. Only a few iterations are run, as
-    more would start to blame rare windows for the texts that are left over.
+    more would start to blame rare windows for the texts that are left over. Last, a window that may owe its blame
+    to luck is cleared if all its texts have enough evidence without it.
     """
     text, _ = expand(np.fromiter(map(len, toxic_texts), np.int64))
     window = np.concatenate(toxic_texts)
@@ -213,7 +214,23 @@ def _blame(toxic_texts: list[np.ndarray], ordinary_counts: np.ndarray) -> np.nda
         explained = 1 - 0.98 * np.exp(np.bincount(text, np.log1p(-chance[window])))
         credit = np.bincount(window, 1 / explained[text], len(chance))
         chance = chance * credit / (toxic_counts + 2 * ordinary_counts + 1)
-    return chance * toxic_counts
+
+    blame = np.where(chance * toxic_counts > 1, chance * toxic_counts, 0)
+    text, window = text[blame[window] > 0], window[blame[window] > 0]
+    suspects, doubtful = np.bincount(text), np.flatnonzero((blame > 0) & _may_be_luck(toxic_counts, ordinary_counts))
+    for weakest in sorted(doubtful, key=blame.__getitem__):
+        if (suspects[own := text[window == weakest]] > _STRONGEST_WINDOWS).all():
+            suspects[own] -= 1
+            blame[weakest] = 0
+    return blame
+
+
+def _may_be_luck(toxic_counts: np.ndarray, ordinary_counts: np.ndarray) -> np.ndarray:
+    """Whether, by a likelihood-ratio test, one of so many windows could lean this far to one class by chance."""
+    counts = np.array([toxic_counts, ordinary_counts], np.float64)
+    expected = np.outer(counts.sum(axis=1), counts.sum(axis=0)) / max(counts.sum(), 1)
+    ratios = np.divide(counts, expected, out=np.ones_like(counts), where=counts > 0)
+    return (counts * np.log(ratios)).sum(axis=0) < np.log1p(len(toxic_counts))
 
 
 def _train_dictionary(windows: pa.Array, weights: np.ndarray) -> bytes:
@@ -232,14 +249,14 @@ def _train_dictionary(windows: pa.Array, weights: np.ndarray) -> bytes:
 
 
 def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float, float, float]:
-    """``(errors, log loss, threshold, slope)`` of the fit with the fewest errors, and then the least loss."""
-    levels = np.arange(evidence.max() + 1)
+    """``(errors, log loss, threshold, slope)`` at the highest of the thresholds with the fewest errors.
+
+    The highest, because new ordinary texts hold telling windows more often than those that they were told from.
+    """
     toxic, ordinary = (np.bincount(evidence.astype(int), weights * side) for side in (is_toxic, ~is_toxic))
-    fits = []
-    for threshold in (levels + 0.5).tolist():
-        errors = round(toxic[levels < threshold].sum() + ordinary[levels > threshold].sum(), 6)
-        for slope in np.geomspace(0.1, 3, 12).tolist():
-            logits = slope * (levels - threshold)
-            loss = toxic @ np.logaddexp(0, -logits) + ordinary @ np.logaddexp(0, logits)
-            fits.append((errors, loss, threshold, slope))
-    return min(fits)
+    errors = np.round(toxic.cumsum() + ordinary.sum() - ordinary.cumsum(), 6)
+    threshold = np.flatnonzero(errors == errors.min())[-1] + 0.5
+    slopes = np.geomspace(0.1, 6, 15)
+    logits = np.outer(slopes, np.arange(len(errors)) - threshold)
+    losses = np.logaddexp(0, -logits) @ toxic + np.logaddexp(0, logits) @ ordinary
+    return float(errors.min()), float(losses.min()), float(threshold), float(slopes[losses.argmin()])
