@@ -15,7 +15,7 @@ from newsflow.arrays import to_lists
 from newsflow.llm.batches import bounds_of, text_slices
 from newsflow.llm.rows import for_tasks, whole_text
 from newsflow.llm.tokenization import Tokenizer
-from newsflow.runtime import materialize, task_count
+from newsflow.runtime import materialize, output_folder, task_count
 
 _FREQUENCIES = "common_pieces bigint, rare array<struct<pre_token: binary, frequency: int>>"
 
@@ -29,7 +29,7 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer, broadcast_bytes: in
     Null and empty texts count 0, and no text is cut. Repeated rows and null ids each keep their own row, other
     columns are ignored, and an empty table stays empty.
     """
-    context = documents.sparkSession.sparkContext
+    spark, context = documents.sparkSession, documents.sparkSession.sparkContext
     texts, shared = for_tasks(documents.select("doc_id", whole_text()), "doc_id"), context.broadcast(tokenizer)
 
     @F.arrow_udf("int")
@@ -42,10 +42,11 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer, broadcast_bytes: in
     def frequencies(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([_frequencies(part, shared.value, common.value) for part in text_slices(batch)])
 
-    counted = materialize(
-        texts.select("doc_id", F.expr("bigint(octet_length(text)) AS n_bytes"), frequencies("text").alias("found"))
-        .selectExpr("monotonically_increasing_id() AS serial", "doc_id", "n_bytes", "found.*")
-    )
+    found = texts.select("doc_id", F.expr("bigint(octet_length(text)) AS n_bytes"), frequencies("text").alias("found"))
+    # A table and not a checkpoint: each of its three readers needs other columns.
+    path, numbered = output_folder(spark, None), found.withColumn("serial", F.monotonically_increasing_id())
+    numbered.select("serial", "doc_id", "n_bytes", "found.*").write.parquet(path, compression="zstd")
+    counted = spark.read.parquet(path)
     rare = counted.selectExpr("serial", "inline(rare)")
     rare_pieces = (
         rare.join(rare.select("pre_token").distinct().withColumn("pieces", pieces("pre_token")), "pre_token")
