@@ -3,14 +3,26 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Container, Iterable
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from functools import lru_cache
+from html import unescape
 from itertools import accumulate, compress
 
 import xxhash
 
+# A comment, an element of raw text, a tag (its slash, name and attributes are groups 2 to 4), or a declaration.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (script|style|textarea|title)(?=[\s>])(?![^>]*/>).*?(?:</\1\s*>|\Z)
+           | (/?)([a-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)>?
+           | [!?][^>]*+>? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_SELF_CLOSING = (" /", '"/', "'/")
+
 # HTML elements by what they mean for the text.
 _BLOCKS = frozenset(
     "address article blockquote caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
@@ -55,17 +67,23 @@ class Subtree:
         return self.first <= other.first and other.end <= self.end
 
 
-class Outline(HTMLParser):
+class Outline:
     """A parsed page. In broken markup, elements end with their parent and stray end tags are ignored."""
 
     def __init__(self, html: str | None):
-        super().__init__()
         self.runs: list[str] = []
         self.subtrees: list[Subtree] = []
-        self._open, self._open_tags = [Subtree("", None, 0, 0)], Counter()
+        self._open, self._open_tags = [Subtree("", None, 0, 0)], defaultdict(int)
         self._invisible, self._link_sizes = 0, {}
-        self.feed((html or "").replace("<![", "<!-["))
-        self.close()
+        pieces = iter(_MARKUP.split(html or ""))
+        self._add_text(unescape(next(pieces)))
+        for _, is_end, tag, attributes, text in zip(*[pieces] * 5):
+            if tag and not is_end:
+                self._start(tag.lower(), attributes)
+            if tag and (is_end or attributes.endswith(_SELF_CLOSING) or attributes == "/"):
+                self._end(tag.lower())
+            if text:
+                self._add_text(unescape(text))
         while len(self._open) > 1:
             self._close()
 
@@ -98,30 +116,29 @@ class Outline(HTMLParser):
         kept = self._within(kept, mains) if mains else kept
         return self._text(self._without(kept, filter(is_dropped, self.subtrees)))
 
-    def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in _EMPTY:
-            self.handle_data(" " if tag in ("br", "hr") else "")
+            self._add_text(" " if tag in ("br", "hr") else "")
         elif tag not in ("html", "head", "body"):
             if tag in _BLOCKS or tag in _FURNITURE and tag not in ("button", "select"):
                 if not self._invisible:
-                    self.handle_endtag("p")
+                    self._end("p")
                 while self._open[-1].tag in _ENDS.get(tag, ()):
                     self._close()
-            values = {name: value or "" for name, value in attributes}
-            cues = _cue_words(tag, values)
-            slot = xxhash.xxh32_intdigest(" ".join([tag, *cues]).encode(errors="replace"), self._open[-1].slot) >> 1
-            self._open.append(Subtree(tag, _role(tag, values, cues), slot, len(self.runs)))
+            role, signature = _described(tag, attributes)
+            slot = xxhash.xxh32_intdigest(signature, self._open[-1].slot) >> 1
+            self._open.append(Subtree(tag, role, slot, len(self.runs)))
             self._open_tags[tag] += 1
-            self._invisible += self._open[-1].role == "invisible"
+            self._invisible += role == "invisible"
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if self._open_tags[tag]:
             while self._close() != tag:
                 pass
         elif tag == "p":
-            self.handle_data(" ")
+            self._add_text(" ")
 
-    def handle_data(self, text: str) -> None:
+    def _add_text(self, text: str) -> None:
         if not self._invisible:
             if self._open_tags["a"]:
                 self._link_sizes[len(self.runs)] = len(text.strip())
@@ -140,7 +157,7 @@ class Outline(HTMLParser):
             self.subtrees.append(tree)
             self._open[-1].parts.append(f"<{tree.digest}>")
         if tree.tag in _BLOCKS:
-            self.handle_data(" ")
+            self._add_text(" ")
         return tree.tag
 
     def _furniture(self, sizes: list[int]) -> Iterable[Subtree]:
@@ -168,10 +185,13 @@ class Outline(HTMLParser):
         return " ".join("".join(compress(self.runs, kept)).split())
 
 
-def _cue_words(tag: str, attributes: dict[str, str]) -> list[str]:
-    """The words of an element's class, role and id. A heading's id only repeats its text."""
+@lru_cache(maxsize=1024)
+def _described(tag: str, written: str) -> tuple[str | None, bytes]:
+    """An element's role, and its tag with the words of its class, role and id. A heading's id only repeats its text."""
+    attributes = {name.lower(): value.strip("'\"") for name, value in _ATTRIBUTE.findall(written)}
     names = ("class", "role") if tag in _PROSE else ("class", "role", "id")
-    return [word.lower() for name in names if name in attributes for word in _CUE_WORD.findall(attributes[name])]
+    cues = [word.lower() for name in names for word in _CUE_WORD.findall(attributes.get(name, "")) if word]
+    return _role(tag, attributes, cues), " ".join([tag, *cues]).encode(errors="replace")
 
 
 def _role(tag: str, attributes: dict[str, str], cues: list[str]) -> str | None:
