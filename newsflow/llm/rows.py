@@ -7,10 +7,19 @@ from pyspark.sql import functions as F
 
 from newsflow.runtime import ship_package, spread
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def for_tasks(scan: DataFrame, key: str) -> DataFrame:
-    """Make a scan ready for this package's Python functions: every core gets a share, and the code."""
-    ship_package(scan.sparkSession)
+    """Make a scan ready for this package's Python functions: every core gets a share, and the code.
+
+    Unless the session sets a limit of its own, Arrow batches are limited to 8 MB from here on. A task holds several
+    copies of a batch outside the heap, and Spark's default suits far shorter rows than documents.
+    """
+    spark = scan.sparkSession
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+    ship_package(spark)
     return spread(scan, key)
 
 
