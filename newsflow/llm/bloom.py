@@ -1,13 +1,17 @@
-"""A Bloom filter of the hashes that occur more than once.
+"""Bloom filters of the hashes that occur in a table, or that occur more than once.
 
 Each hash sets three bits in one segment of the filter. A bit that is set a second time goes from ``seen`` to
 ``repeated``, and only the repeated bits are kept. A hash that occurs twice has all its bits there; at 16 bits per
 row, so does one in 200 of the others.
+
+The bits are counted across the cluster, in as much room as the rows need. Only the kept ones are then folded into
+the size that may be broadcast, so it is the repeats that fill the filter, and not the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import islice
 
 import numpy as np
@@ -18,54 +22,83 @@ from pyspark.sql import functions as F
 from newsflow.llm.batches import bytes_of, cut_bytes
 from newsflow.runtime import ship_package
 
+MAX_FILTER_BYTES = 256 << 20
+
 _SEGMENT_BITS = 1 << 20
 _BITS_PER_ROW = 16
 _PROBES = 3
 _BATCHES_PER_SUMMARY = 100
+# Segments that will be folded are counted in up to this many times their room, so that few bits repeat by chance.
+_MOST_WIDENING = 16
+_SEGMENT = "segment bigint, bits binary"
 
 
-def repeat_filter(hashes: DataFrame, max_bytes: int) -> Callable[[Column | str], Column]:
+def repeat_filter(hashes: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Callable[[Column | str], Column]:
     """Build the filter from a table of one column of SHA-256 digests; returns the test "may this one repeat?".
 
     Tasks summarise their own rows, and the summaries are merged segment by segment. The filter is broadcast, and
-    never exceeds ``max_bytes`` (or one segment of 128 KB). More rows than fit only make more false alarms.
+    never exceeds ``max_bytes`` (or one segment of 128 KB). More repeats than fit only make more false alarms.
     """
-    ship_package(hashes.sparkSession)
-    segments = max(1, min(-(-hashes.count() * _BITS_PER_ROW // _SEGMENT_BITS), 8 * max_bytes // _SEGMENT_BITS))
+    return _build(hashes, max_bytes, only_repeats=True)
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while probes := [_probes(batch[0], segments) for batch in islice(batches, _BATCHES_PER_SUMMARY)]:
-            bits, times = np.unique(np.concatenate(probes), return_counts=True)
-            used, starts = np.unique(bits // _SEGMENT_BITS, return_index=True)
-            marks = (bits % _SEGMENT_BITS * 2 + (times > 1)).astype(np.uint32)
-            yield pa.record_batch({"segment": used, "marks": cut_bytes(marks, np.append(starts, len(marks)))})
 
-    summaries = hashes.mapInArrow(summarise, "segment bigint, marks binary")
-    repeated = np.zeros((segments, _SEGMENT_BITS // 8), np.uint8)
-    for segment, bits in summaries.groupBy("segment").applyInArrow(_merge, "segment bigint, bits binary").collect():
-        repeated[segment] = np.frombuffer(bits, np.uint8)
-    shared = hashes.sparkSession.sparkContext.broadcast(repeated.ravel())
+def member_filter(hashes: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Callable[[Column | str], Column]:
+    """Like :func:`repeat_filter`, for the test "may this one be among ``hashes``?"."""
+    return _build(hashes, max_bytes, only_repeats=False)
+
+
+def _build(hashes: DataFrame, max_bytes: int, only_repeats: bool) -> Callable[[Column | str], Column]:
+    ship_package(hashes.sparkSession)
+    needed = max(1, -(-hashes.count() * _BITS_PER_ROW // _SEGMENT_BITS))
+    segments = max(1, min(needed, 8 * max_bytes // _SEGMENT_BITS))
+    kept = np.zeros((segments, _SEGMENT_BITS // 8), np.uint8)
+    for segment, bits in _kept_bits(hashes, segments, -(-needed // segments), only_repeats).collect():
+        kept[segment] = np.frombuffer(bits, np.uint8)
+    shared = hashes.sparkSession.sparkContext.broadcast(kept.ravel())
 
     @F.arrow_udf("boolean")
-    def may_repeat(digests: pa.Array) -> pa.Array:
-        bits = _probes(digests, segments)
+    def may_hold(digests: pa.Array) -> pa.Array:
+        bits = _probes(digests, segments, _SEGMENT_BITS)
         return pa.array((shared.value[bits >> 3] >> (bits & 7) & 1).all(axis=1))
 
-    return may_repeat
+    return may_hold
 
 
-def _probes(digests: pa.Array, segments: int) -> np.ndarray:
+def _kept_bits(hashes: DataFrame, segments: int, layers: int, only_repeats: bool) -> DataFrame:
+    """The ``bits`` of each ``segment``, which are counted in so many ``layers`` that each has room for its rows.
+
+    A summary lists bits once each, as twice the bit's place, plus 1 if its task knows that the bit is kept.
+    """
+    width = _SEGMENT_BITS * min(layers, _MOST_WIDENING)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        located = (_probes(batch[0], segments * layers, width) for batch in batches)
+        while probes := list(islice(located, _BATCHES_PER_SUMMARY)):
+            bits, times = np.unique(np.concatenate(probes), return_counts=True)
+            used, starts = np.unique(bits // width, return_index=True)
+            marks = (bits % width * 2 + (times > 1 if only_repeats else 1)).astype(np.uint32)
+            yield pa.record_batch({"layer": used, "marks": cut_bytes(marks, np.append(starts, len(marks)))})
+
+    def merge(key: tuple[pa.Scalar, ...], summaries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, repeated = np.zeros((2, width), bool)
+        for batch in summaries:
+            for summary in batch["marks"]:
+                marks = np.frombuffer(summary.as_buffer(), np.uint32)
+                bits = marks >> 1
+                repeated[bits] |= seen[bits] | (marks & 1 == 1)
+                seen[bits] = True
+        folded = np.packbits(repeated.reshape(-1, _SEGMENT_BITS).any(axis=0), bitorder="little")
+        yield pa.record_batch({"segment": [key[0].as_py() % segments], "bits": [folded.tobytes()]})
+
+    merged = hashes.mapInArrow(summarise, "layer bigint, marks binary").groupBy("layer").applyInArrow(merge, _SEGMENT)
+    return merged.groupBy("segment").applyInArrow(_unite, _SEGMENT) if layers > 1 else merged
+
+
+def _probes(digests: pa.Array, segments: int, width: int) -> np.ndarray:
     words = np.frombuffer(bytes_of(digests)[0], "<u4").reshape(-1, 8).astype(np.int64)
-    return words[:, :1] % segments * _SEGMENT_BITS + words[:, 1 : 1 + _PROBES] % _SEGMENT_BITS
-
-
-def _merge(key: tuple[pa.Scalar, ...], summaries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A summary lists bits once each, as twice the bit's place, plus 1 if its task saw it repeated."""
-    seen, repeated = np.zeros((2, _SEGMENT_BITS), bool)
-    for batch in summaries:
-        for summary in batch["marks"]:
-            marks = np.frombuffer(summary.as_buffer(), np.uint32)
-            bits = marks >> 1
-            repeated[bits] |= seen[bits] | (marks & 1 == 1)
-            seen[bits] = True
-    yield pa.record_batch({"segment": [key[0].as_py()], "bits": [np.packbits(repeated, bitorder="little").tobytes()]})
+    return words[:, :1] % segments * width + words[:, 1 : 1 + _PROBES] % width
+
+
+def _unite(key: tuple[pa.Scalar, ...], layers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    each = (np.frombuffer(bits.as_buffer(), np.uint8) for batch in layers for bits in batch["bits"])
+    yield pa.record_batch({"segment": [key[0].as_py()], "bits": [reduce(np.bitwise_or, each).tobytes()]})

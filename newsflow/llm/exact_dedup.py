@@ -9,13 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.llm.bloom import repeat_filter
+from newsflow.llm.bloom import MAX_FILTER_BYTES, repeat_filter
 from newsflow.llm.rows import first_of_each, unwrap, whole_text, wrap
 from newsflow.operators.joins import salted_join
 from newsflow.runtime import materialize
 
-MAX_FILTER_BYTES = 256 << 20
-
 # Runs of white space other than a single space, which is by far the most common and needs no replacing.
 _IRREGULAR_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 

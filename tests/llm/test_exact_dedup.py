@@ -64,6 +64,20 @@ def test_false_alarms_and_a_hot_group_change_no_result(spark, no_broadcasts):
     assert rows_of(find_copies(rows, 0).selectExpr("count(*)", f"count_if({wrong})")) == [(90_000, 0)]
 
 
+def test_a_filter_at_thirty_times_its_rows_still_spares_the_single_ones(spark):
+    rows = spark.range(2_000_000).selectExpr("id % 1950000 AS value", "unhex(sha2(string(value), 256)) AS digest")
+    may_repeat = repeat_filter(rows.select("digest"), 0)
+    flagged = rows.select((F.col("value") < 50_000).alias("repeats"), may_repeat("digest").cast("int").alias("flag"))
+    shares = dict(flagged.groupBy("repeats").avg("flag").collect())
+    assert shares[True] == 1 and 0 < shares[False] < 0.01
+
+
+def test_more_repeats_than_the_filter_has_room_for_change_no_result(spark):
+    rows = spark.range(600_000).selectExpr("id AS doc_id", "string(id % 400000) AS text")
+    wrong = "keep_id != doc_id % 400000 OR group_size != if(keep_id < 200000, 2, 1) OR kept != (doc_id < 400000)"
+    assert rows_of(find_copies(rows, 0).selectExpr("count(*)", f"count_if({wrong})")) == [(600_000, 0)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert find_copies(table(spark, [])).count() == drop_copies(table(spark, [])).count() == 0
 
