@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsflow.llm.sparse_join import sparse_join
 from newsflow.llm.warc import base32_sha1
-from newsflow.operators.joins import lookup, salted_join
+from newsflow.operators.joins import salted_join
 from newsflow.runtime import materialize
 
 # The standard's name for revisits whose payload equals an earlier one.
@@ -123,7 +124,7 @@ def page_records(pages: DataFrame, date: str, min_revisit_bytes: int = 0) -> Dat
         "payload": F.concat(F.lit(_PAGE_ID_FIELD), F.col("page_id").cast("string"), F.lit("\r\n")).cast("binary"),
     }
     both = (F.struct(*(value.alias(name) for name, value in record.items())) for record in (response, metadata))
-    return lookup(fetched, originals, "content", "record_id").select(
+    return sparse_join(fetched, originals, "content", "left", spread_by="record_id").select(
         F.lit(date).alias("date"), "target_uri", F.inline(F.array(*both))
     )
 

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from newsflow.arrays import to_lists
 from newsflow.llm.batches import expand, slices, text_slices
 from newsflow.llm.rows import document_key, for_tasks, unwrap, whole_text, wrap
+from newsflow.llm.sparse_join import sparse_join
 from newsflow.llm.words import ALPHANUMERIC, Words
-from newsflow.runtime import lookup_side, materialize
+from newsflow.runtime import materialize
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SPAN_FIELDS = ("first_word", "n_words", "first_byte", "end_byte")
@@ -106,7 +107,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
     found = _scan(rows.selectExpr("*", f"cast(NULL AS {_SPANS}) AS spans", "NULL AS item_ids"), next(sets))
     for windows in sets:
         so_far = found.where("n_hit > 0").select("document", "spans", "item_ids").distinct()
-        found = _scan(rows.join(lookup_side(so_far), "document", "left"), windows)
+        found = _scan(sparse_join(rows, so_far, "document", "left"), windows)
     return found
 
 

@@ -24,8 +24,9 @@ from newsflow.llm.chosen_path import JaccardJoin, blocks_needed, leaf_buckets
 from newsflow.llm.components import component_roots
 from newsflow.llm.crowds import core_links, crowd_cores
 from newsflow.llm.rows import document_key, first_of_each, for_tasks, unwrap, whole_text, wrap
+from newsflow.llm.sparse_join import sparse_join
 from newsflow.operators.joins import lookup, salted_join
-from newsflow.runtime import lookup_side, materialize, task_count
+from newsflow.runtime import materialize, task_count
 
 # A tile is the unit of brute force: a small bucket, or two blocks of a large one.
 _TILE = ("bucket", "low_block", "high_block")
@@ -49,7 +50,7 @@ def near_copy_classes(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -
 def drop_near_copies(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """One row of each class, that with the smallest ``doc_id``, with all its columns, whatever their names."""
     grouped = _classes(documents, join).where("class_size > 1").select("document", "root").distinct()
-    rows = wrap(documents, document_key()).join(lookup_side(grouped), "document", "left")
+    rows = sparse_join(wrap(documents, document_key()), grouped, "document", "left")
     return unwrap(rows.where("root IS NULL").select("row").union(first_of_each(rows.where("root IS NOT NULL"), "root")))
 
 
@@ -73,8 +74,8 @@ def _classes(documents: DataFrame, join: JaccardJoin) -> DataFrame:
     )
 
     def with_texts(chosen: DataFrame) -> DataFrame:
-        wanted = lookup_side(sets.select("set_id", "document", "copies").join(chosen, "set_id"))
-        return texts.join(wanted, "document").drop("document").dropDuplicates(["set_id"])
+        wanted = sets.select("set_id", "document", "copies").join(chosen, "set_id")
+        return sparse_join(texts, wanted, "document", "inner").drop("document").dropDuplicates(["set_id"])
 
     buckets = materialize(leaf_buckets(sets.where("size > 0"), join))
     cores = crowd_cores(buckets, with_texts, join)

@@ -68,6 +68,11 @@ def test_odd_rows(spark):
     assert rows_of(drop_near_copies(documents)) == kept
 
 
+def test_the_same_rows_stay_when_the_classes_are_too_many_to_broadcast(spark, no_broadcasts):
+    kept = drop_near_copies(table(spark, ODD_ROWS).selectExpr("*", "'mine' AS root"))
+    assert rows_of(kept) == [(*ODD_ROWS[place], "mine") for place in (0, 3, 5, 6, 9, 11)]
+
+
 def test_crowds_are_split_and_compared_in_blocks_without_losing_or_doubling_a_link(spark, no_broadcasts):
     story, passage = prose(3, 150), prose(4, 60)
     texts = [edited(story, seed, seed % 4) for seed in range(120)]
