@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from newsflow.llm.chosen_path import JaccardJoin
 from newsflow.llm.components import component_roots
 from newsflow.llm.shingles import shingle_sets
+from newsflow.llm.sparse_join import sparse_join
 from newsflow.operators.joins import lookup, salted_join
 from newsflow.runtime import materialize, measured
 
@@ -47,8 +48,9 @@ def crowd_cores(buckets: DataFrame, with_texts: Callable[[DataFrame], DataFrame]
     crowds = component_roots(crowded.selectExpr("node", "explode(buckets) AS other"))
     members = lookup(crowded, crowds, "node", "set_id").selectExpr("set_id", "coalesce(root, node) AS core")
     members = materialize(with_texts(members))
-    turn = "row_number() OVER (PARTITION BY core ORDER BY xxhash64(text)) AS turn"
-    voters = members.selectExpr("*", turn).where(f"turn <= {_VOTERS}")
+    seats = members.selectExpr("*", "xxhash64(text) AS draw").groupBy("core", F.pmod("draw", F.lit(_VOTERS)))
+    drawn = seats.agg(F.expr("min_by(set_id, draw) AS set_id")).select("set_id")
+    voters = sparse_join(members, drawn, "set_id", "inner")
     centres = materialize(voters.groupBy("core").agg(majority(F.collect_list("text")).alias("centre")))
     close = salted_join(members, centres, "core", "set_id", "inner").withColumn("close", is_close("text", "centre"))
     return materialize(close.select("set_id", "copies", "core", "close")).where("close").drop("close")
