@@ -23,7 +23,7 @@ from newsflow.runtime import broadcast_if_small, materialize
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _SLOT_COLUMNS = ("length", "times", "first_offset", "first_sequence", "first_rank", "end_rank")
 _PIECES_PER_BUCKET = 100_000
-_LEAST_BUCKETS = 64
+_LEAST_BUCKETS = 4096
 
 
 class Pattern(NamedTuple):
@@ -80,10 +80,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have a length between 1 and {capacity}.")
     slots = _slots(shortest_pack_first(histogram, capacity))
-    plan = broadcast_if_small(pieces.sparkSession.createDataFrame(slots), slots.num_rows)
     placed = (
-        _ranked(stored, max(_LEAST_BUCKETS, sum(histogram.values()) // _PIECES_PER_BUCKET))
-        .join(plan, "length")
+        _with_nearby_slots(_in_buckets(stored, histogram), slots)
         .where("rank >= first_rank AND rank < end_rank")
         .selectExpr(
             "row",
@@ -149,14 +147,27 @@ def _slots(patterns: list[Pattern]) -> pa.Table:
     return pa.table(list(np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T), _SLOT_COLUMNS)
 
 
-def _ranked(pieces: DataFrame, buckets: int) -> DataFrame:
-    """Add ``rank``, from 0 within each length. Hash buckets are ranked apart, so no length fills one task."""
-    dealt = pieces.selectExpr("*", f"pmod(xxhash64(doc_id, start), {buckets}) AS bucket")
-    earlier = (
-        dealt.groupBy("length", "bucket")
+def _in_buckets(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Add ``bucket``. Each length gets as many as its pieces need, so no length fills one task."""
+    lengths, counts = np.array(list(histogram.items()), np.int64).reshape(-1, 2).T
+    size = np.clip(counts.sum() // _LEAST_BUCKETS, 1, _PIECES_PER_BUCKET)
+    needed = pieces.sparkSession.createDataFrame(pa.table({"length": lengths, "buckets": -(-counts // size)}))
+    counted = pieces.join(broadcast_if_small(needed, len(lengths)), "length")
+    return counted.selectExpr("* EXCEPT (buckets)", "pmod(xxhash64(doc_id, start), buckets) AS bucket")
+
+
+def _with_nearby_slots(pieces: DataFrame, slots: pa.Table) -> DataFrame:
+    """Each piece with its ``rank``, from 0 within its length, and the slots that share a rank with its bucket.
+
+    A short length can have a slot in thousands of patterns, but a bucket's run of ranks reaches only a few.
+    """
+    plan = broadcast_if_small(pieces.sparkSession.createDataFrame(slots), slots.num_rows)
+    nearby = (
+        pieces.groupBy("length", "bucket")
         .count()
-        .selectExpr("length", "bucket", "sum(count) OVER (PARTITION BY length ORDER BY bucket) - count AS earlier")
-    )
-    return dealt.join(earlier, ["length", "bucket"]).selectExpr(
-        "row", "length", "earlier + row_number() OVER (PARTITION BY length, bucket ORDER BY doc_id, start) - 1 AS rank"
+        .selectExpr("*", "sum(count) OVER (PARTITION BY length ORDER BY bucket) - count AS earlier")
+        .join(plan, "length")
+        .where("first_rank < earlier + count AND end_rank > earlier")
     )
+    place = "row_number() OVER (PARTITION BY length, bucket ORDER BY doc_id, start) - 1 AS place"
+    return pieces.selectExpr("*", place).join(nearby, ["length", "bucket"]).selectExpr("*", "earlier + place AS rank")
