@@ -10,6 +10,7 @@ import pytest
 
 from newsflow import plans
 from newsflow.operators.identity import with_stable_ids
+from newsflow.sources import ticker_folders
 from newsflow.sources.csv import MISSING_TEXTS, read_csv, read_matrices, write_csv, write_matrices
 from newsflow.sources.keyed_table import KeyedTable
 from newsflow.sources.tables import read_closes
@@ -90,6 +91,14 @@ def test_a_snapshot_with_a_later_article_returns_each_article_once(spark, tables
     assert rows_of(plans.snapshot_raw_news(spark, tables(news=news), out_dir), "news_id") == [(1,), (2,), (3,)]
 
 
+def test_only_a_large_snapshot_is_cut_into_several_files(spark, tables, out_dir, monkeypatch):
+    monkeypatch.setattr(ticker_folders, "_ROWS_PER_FILE", 20)
+    news = [(number, "HOT" if number >= 30 else f"T{number % 3}") for number in range(230)]
+    assert rows_of(plans.snapshot_raw_news(spark, tables(news=news), out_dir), "news_id", "ticker") == news
+    parts = {folder.name: len(list(folder.glob("*.csv"))) for folder in Path(out_dir, "raw").glob("dataset_name=*")}
+    assert parts.pop("dataset_name=HOT_") > 3 and list(parts.values()) == [1, 1, 1]
+
+
 def test_ids_depend_only_on_content_and_copy_number(spark):
     def ids(rows, partitions):
         articles = spark.createDataFrame(rows, "ticker string, time timestamp, title string, body string")
