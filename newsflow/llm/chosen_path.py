@@ -2,8 +2,9 @@
 
 A run starts with all sets in one bucket. A bucket samples one place of the MinHash embedding and splits by the
 token that its sets have there, and crowded parts split again. Two sets of similarity ``s`` stay together through
-``d`` splits with chance ``s ** d``. Each set takes part in run after run, until the chance that it has missed a
-partner at the threshold is within the target; sets that share much with many others go deeper and need more runs.
+``d`` splits with chance ``s ** d``. Each set takes part in as many runs as its deepest path calls for, so sets that
+share much with many others need more. Its shallower paths prove nothing: beside a crowd, a path ends early exactly
+when the set has split off from its partners.
 """
 
 from __future__ import annotations
@@ -49,8 +50,12 @@ class JaccardJoin:
         return min(self.threshold - math.sqrt(self.threshold * (1 - self.threshold) / TOKENS), 0.99)
 
     def runs_for(self, depth: int) -> int:
-        """How many runs reach the recall for a set whose paths are all ``depth`` splits long."""
-        return math.floor(math.log1p(-self.recall) / math.log1p(-(self.survival**depth))) + 1
+        """How many runs reach the recall for a set whose deepest path is ``depth`` splits long.
+
+        A set may stop too soon at any depth, so the depths share the allowed misses, in parts that add up to one.
+        """
+        allowed = (1 - self.recall) / (depth * (depth + 1))
+        return math.floor(math.log(allowed) / math.log1p(-(self.survival**depth))) + 1
 
 
 def leaf_buckets(sets: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -62,7 +67,6 @@ def leaf_buckets(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     pending = sets.selectExpr("set_id", "tokens", f"ceil(size / {_SHINGLES_PER_LOAD}) AS load")
     crowd = max((pending.selectExpr("sum(load)").first()[0] or 0) / join.bucket_limit, 1)
     max_depth = max(math.ceil(math.log(crowd, 1 / _BACKGROUND_SIMILARITY)), 1)
-    log_miss, log_allowed = f"log1p(-pow({join.survival!r}D, depth))", f"{math.log1p(-join.recall)!r}D"
 
     waves, done, covered_depth = [], 0, 2
     while True:
@@ -71,16 +75,18 @@ def leaf_buckets(sets: DataFrame, join: JaccardJoin) -> DataFrame:
         leaves = reduce(DataFrame.unionByName, waves)
         if covered_depth >= max_depth:
             break
-        unsure = leaves.groupBy("set_id").agg(F.expr(f"sum({log_miss}) > {log_allowed} AS unsure")).where("unsure")
+        unsure = leaves.groupBy("set_id").agg(F.expr(f"max(depth) > {covered_depth} AS unsure")).where("unsure")
         pending, [left] = measured(pending.join(unsure, "set_id", "semi"), "count(*)")
         if not left:
             break
         covered_depth *= 3
 
     before = "OVER (PARTITION BY set_id ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    runs_by_depth = ", ".join(str(join.runs_for(depth + 1)) for depth in range(max_depth))
+    needed = f"element_at(array({runs_by_depth}), max(depth) OVER (PARTITION BY set_id))"
     return (
-        leaves.selectExpr("*", f"sum({log_miss}) {before} AS missed", f"collect_list(bucket) {before} AS earlier")
-        .where(f"coalesce(missed, 0) > {log_allowed}")
+        leaves.selectExpr("*", f"{needed} AS needed", f"collect_list(bucket) {before} AS earlier")
+        .where("run < needed")
         .select("set_id", "load", "bucket", "earlier", "blocks")
     )
 

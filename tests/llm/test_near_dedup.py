@@ -102,6 +102,25 @@ def test_pairs_right_at_the_threshold_are_found_with_the_promised_recall(spark,
     assert sum(links[:2000]) / 2000 >= recall - 0.002 and not any(links[2000:])
 
 
+def test_texts_on_the_edge_of_a_crowd_are_linked_to_all_of_it(spark):
+    texts = []
+    for crowd in range(40):
+        story = prose(crowd, 104)
+        texts += [" ".join([*story, f"ending{member}"]) for member in range(10)]
+        # With 17 to 24 more words, a text's similarity to each member is 0.85 to 0.80.
+        texts += [" ".join(story + prose(100 * (crowd + 1) + edge, 17 + edge % 8)) for edge in range(20)]
+    rows = list(enumerate(texts))
+    # At 300 times the bucket limit, paths are up to five splits long.
+    classes = near_copy_classes(table(spark, rows), JaccardJoin(bucket_limit=4))
+    assert rows_of(classes.drop("class_size")) == brute_force(rows)
+
+
+@pytest.mark.parametrize("recall", [0.9, 0.999])
+def test_the_misses_of_all_depths_together_stay_within_the_recall(recall):
+    join = JaccardJoin(recall=recall)
+    assert sum((1 - join.survival**depth) ** join.runs_for(depth) for depth in range(1, 13)) <= 1 - recall
+
+
 def test_components_of_a_long_chain_and_a_hot_star(spark):
     chain = random.Random(0).sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(100, 1100)), (7000, 7000)]
