@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Container, Iterable
 from dataclasses import dataclass, field
@@ -100,8 +101,7 @@ class Outline:
             for kind in ("article", "main", "h1")
         )
         if articles:
-            titled = [tree for tree in articles if any(map(tree.holds, headlines[:2]))]
-            kept = self._within(kept, titled or articles)
+            kept = self._within(kept, _titled(articles, headlines) or articles)
             own = self._text(self._without(kept, (tree for tree in self.subtrees if tree.digest in fixed)))
             whole = self._text(kept) if fixed else own
             return own if 2 * len(own) > len(whole) else whole
@@ -185,6 +185,16 @@ class Outline:
         return " ".join("".join(compress(self.runs, kept)).split())
 
 
+def _titled(articles: list[Subtree], headlines: list[Subtree]) -> list[Subtree]:
+    """The articles that hold any of ``headlines``, which come in the order of their ends.
+
+    Of the headlines that end no later than an article, only the one that starts last has to be tried.
+    """
+    ends = [tree.end for tree in headlines]
+    last_starts = [-1, *accumulate((tree.first for tree in headlines), max)]
+    return [tree for tree in articles if tree.first <= last_starts[bisect_right(ends, tree.end)]]
+
+
 @lru_cache(maxsize=1024)
 def _described(tag: str, written: str) -> tuple[str | None, bytes]:
     """An element's role, and its tag with the words of its class, role and id. A heading's id only repeats its text."""

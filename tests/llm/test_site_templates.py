@@ -44,6 +44,14 @@ def test_a_single_page(markup, text):
     assert Outline(markup).main_text() == text
 
 
+@pytest.mark.parametrize("header", ["", "<header><h1>Site</h1></header>"])
+@pytest.mark.parametrize("parts", [3, 5_000])
+def test_every_titled_article_of_a_page_is_kept(header, parts):
+    articles = "".join(f"<article><h1>Part {n}</h1><p>text {n}</p></article>" for n in range(parts))
+    page = Outline(f"{header}<article>a teaser</article>{articles}<article>a reader's reply</article>")
+    assert page.main_text() == " ".join(f"Part {n} text {n}" for n in range(parts))
+
+
 def test_unmarked_templates_go_by_recurrence_on_their_own_host(spark, no_broadcasts):
     def page(number: int) -> str:
         quote = "<p>A saying.</p>" if number % 5 == 0 else ""
