@@ -48,6 +48,13 @@ def cut_bytes(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def unpacked(values: pa.Array, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """``(items, bounds)`` of a column of packed ``"<u4"`` numbers, of which every ``width`` are one item."""
+    content, bounds = bytes_of(values)
+    numbers = content.view("<u4")
+    return numbers.reshape(-1, width) if width > 1 else numbers, bounds // (width * numbers.itemsize)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of the given ``sizes`` begin, followed by where the last one ends."""
     return np.cumulative_sum(sizes, dtype=np.int64, include_initial=True)

@@ -28,6 +28,9 @@ _WHOLE_TEXTS, _AT_SPACES, _AT_STOPS = range(3)
 # The pieces that rule out each kind of cut. Byte-level vocabularies spell the bytes up to the space as Ā to Ġ.
 _SPANNING = {_AT_SPACES: re.compile("[^ ▁Ā-Ġ][ ▁Ġ]"), _AT_STOPS: re.compile("[^ ▁Ā-Ġ][\nĊ]|[a-z][.,]")}
 _PROBE = "Two  words,\n then\tmore … x \n y ▁ z\u00a0 é \u0301 12 34's in the end.\nNext,'s a.b\n\nc...d,  e\n f "
+_BYTE_PIECE = re.compile("<0x[0-9A-F]{2}>")
+# Byte-level vocabularies spell the bytes that Latin-1 cannot show as the letters from Ā on, in order.
+_BYTE_LEVEL = dict(enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD], start=ord("Ā")))
 _TEXTS_PER_CALL = 256
 _WORDS_PER_TEXT = 64
 
@@ -36,16 +39,37 @@ class Tokenizer:
     """A ``tokenizers`` JSON file or a SentencePiece ``.model``, without special tokens, truncation or padding.
 
     A bare file name is looked up in the folder ``$TOKENIZER_DIR``. The file is read here, and travels to the
-    executors inside this object.
+    executors inside this object. With ``plain_specials``, the string of a special token inside a text is ordinary
+    text, as it always is for SentencePiece.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain_specials: bool = False):
         folder = "" if os.path.dirname(path) else os.environ.get("TOKENIZER_DIR", "")
         self._content = Path(folder, path).read_bytes()
         self._is_sentencepiece = path.endswith(".model")
+        self._plain_specials = plain_specials
 
     def __getstate__(self) -> dict:
-        return {"_content": self._content, "_is_sentencepiece": self._is_sentencepiece}
+        return {name: getattr(self, name) for name in ("_content", "_is_sentencepiece", "_plain_specials")}
+
+    @property
+    def adds_space(self) -> bool:
+        """Whether the tokens of a text spell a space before it."""
+        return self._is_sentencepiece
+
+    @cached_property
+    def token_bytes(self) -> pa.Array:
+        """The bytes that each id stands for, in a SentencePiece or byte-level vocabulary."""
+        if self._is_sentencepiece:
+            pieces = map(self._model.id_to_piece, range(len(self._model)))
+            spelled = (
+                bytes.fromhex(piece[3:5]) if _BYTE_PIECE.fullmatch(piece) else piece.replace("▁", " ").encode()
+                for piece in pieces
+            )
+        else:
+            entries = (self._model.id_to_token(number) or "" for number in range(self._model.get_vocab_size()))
+            spelled = (entry.translate(_BYTE_LEVEL).encode("latin-1", "replace") for entry in entries)
+        return pa.array(spelled, pa.large_binary())
 
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pre-tokens of non-null texts as one binary column, and the bounds of each text's run in it."""
@@ -55,11 +79,13 @@ class Tokenizer:
         """How many ids each pre-token has."""
         return pa.array(np.fromiter(map(len, self._encode(pre_tokens)), np.int32))
 
-    def encode_texts(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """``(ids, bounds)``: the ids of all texts in a row, each text followed by ``end_id``."""
+    def encode_texts(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """``(ids, bounds)``: the ids of all texts in a row, each text followed by ``end_id`` if one is given."""
         pre_tokens, bounds = self.pre_tokens(texts)
         encoded = self._remembered(pre_tokens)
         bounds = encoded.offsets.to_numpy()[bounds]
+        if end_id is None:
+            return encoded.values.to_numpy(), bounds
         return np.insert(encoded.values.to_numpy(), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     @cached_property
@@ -70,6 +96,7 @@ class Tokenizer:
         model = tokenizers.Tokenizer.from_buffer(self._content)
         model.no_truncation()
         model.no_padding()
+        model.encode_special_tokens = self._plain_specials
         return model
 
     @cached_property
