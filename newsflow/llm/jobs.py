@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsflow.llm.alignment import align_tokens, spelled_groups
 from newsflow.llm.captures import assemble_captures, page_records, resolve_revisits, stated_page_id
 from newsflow.llm.chosen_path import JaccardJoin
 from newsflow.llm.decontamination import Matching, find_leaks
 from newsflow.llm.exact_dedup import MAX_FILTER_BYTES, find_copies
+from newsflow.llm.link_counts import with_link_counts
+from newsflow.llm.mixing import cyclic_weights, draw_copies, source_sizes, source_targets, word_count
 from newsflow.llm.near_dedup import near_copy_classes
 from newsflow.llm.packing import cut_pieces, pack_pieces
 from newsflow.llm.segmentation import count_words
@@ -22,8 +26,10 @@ from newsflow.llm.token_records import read_token_records, write_token_records
 from newsflow.llm.tokenization import Tokenizer
 from newsflow.llm.toxicity import ToxicityModel, Training, fit_toxicity, score_toxicity
 from newsflow.llm.urls import Rule, host_of, judge_urls, spells_out
+from newsflow.llm.vector_codes import Quantisation, compress_vectors
 from newsflow.llm.warc import base32_sha1, read_warc, write_warc
-from newsflow.runtime import output_folder
+from newsflow.operators.joins import lookup
+from newsflow.runtime import materialize, output_folder
 
 __all__ = [
     "archive_pages",
@@ -33,9 +39,12 @@ __all__ = [
     "main_texts",
     "near_copies",
     "packed_pieces",
+    "source_mix",
+    "token_alignment",
     "token_counts",
     "toxicity_scores",
     "url_verdicts",
+    "vector_codes",
 ]
 
 TRAINING_TOKENIZER = "word_bpe_49k.json"
@@ -224,5 +233,58 @@ def near_copies(spark: SparkSession, data_dir: str, *, join: JaccardJoin = Jacca
     return classes.selectExpr("doc_id", "class_id", "n_links", "doc_id <=> class_id AS kept")
 
 
+def token_alignment(
+    spark: SparkSession, data_dir: str, *, a: str = "byte_bpe_50k.json", b: str = "piece_bpe_32k.model"
+) -> DataFrame:
+    """Align every document's tokens under two tokenizers, and measure how usual its links are in the corpus.
+
+    Returns ``doc_id``, ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``n_best``, ``count_sum`` and ``groups_sha256``,
+    the digest of the spelled groups, which is empty for a document without tokens.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    aligned = align_tokens(documents, Tokenizer(a, plain_specials=True), Tokenizer(b, plain_specials=True))
+    digest = F.when(F.col("n_groups") > 0, F.sha2(spelled_groups(), 256)).otherwise("")
+    sizes = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    counted = with_link_counts(aligned.select(*sizes, digest.alias("groups_sha256"), "id_pairs"))
+    return counted.select(*sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def vector_codes(spark: SparkSession, data_dir: str, *, quantisation: Quantisation = Quantisation()) -> DataFrame:
+    """Compress every usable vector of ``embeddings`` to one byte per part, and measure what that loses.
+
+    Returns ``vec_id``, ``code`` (in hex), ``error``, ``label_error`` (summed over the rows with the same label, or
+    with none) and ``codebooks_sha256``, the digest of all entries' components joined by commas.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", F.struct("label").alias("kind"))
+    codes, codebooks = compress_vectors(vectors, quantisation)
+    codes = materialize(codes)
+    totals = codes.groupBy("kind").agg(F.expr("sum(error) AS label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    return lookup(codes, totals, "kind", "vec_id").selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256"
+    )
+
+
+def source_mix(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    weights: Sequence[float] = (1, 2, 3),
+    share: float = 1.0,
+    max_repeats: int = 3,
+    seed: int = 0,
+) -> DataFrame:
+    """Plan a mix of ``share`` of the corpus's words, in which the sources, by name, take the ``weights`` in turn.
+
+    Where a source's target is no whole number of passes over it, the odds of a further copy grow with the logarithm
+    of a document's length, so that fragments are repeated least. Returns ``doc_id``, ``size``, ``source_size``,
+    ``target`` and ``taken``, all in words, and the number of ``copies``.
+    """
+    sized = materialize(read_table(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("size")))
+    targets = source_targets(cyclic_weights(source_sizes(sized), weights), share, max_repeats)
+    mixed = draw_copies(sized, targets, F.log2(F.col("size") + 1), seed)
+    return mixed.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "copies")
+
+
 def _held_out() -> Column:
     return F.expr("coalesce(crc32(binary(string(doc_id))) % 5 = 0, false)")

@@ -1,7 +1,8 @@
 """The corpus tables.
 
-``documents(doc_id, text, ...)``, ``labels(doc_id, toxic)``, ``benchmark(item_id, text)`` and
-``pages(page_id, url, html)``. Further columns are welcome, and filters pass them on.
+``documents(doc_id, text, source)``, ``labels(doc_id, toxic)``, ``benchmark(item_id, text)``,
+``pages(page_id, url, html)`` and ``embeddings(vec_id, embedding, label)``.
+Further columns are welcome, and filters pass them on.
 """
 
 from __future__ import annotations
