@@ -7,7 +7,7 @@ are the links, and a link whose tokens end on the same byte closes a group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
 
@@ -15,17 +15,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.llm.batches import bounds_of, bytes_of, cut_bytes, row_slices, unpacked
+from newsflow.llm.batches import bounds_of, bytes_of, cut_bytes, row_slices
 from newsflow.llm.rows import for_tasks, whole_text
 from newsflow.llm.tokenization import Tokenizer
 
-_ALIGNED = (
-    "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, "
-    "a_ids binary, b_ids binary, group_ends binary, links binary, id_pairs binary"
-)
+DETAILS = ("a_ids", "b_ids", "links", "groups", "id_pairs")
+
+_SIZES = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint"
+# Aligning takes about a hundred bytes for each byte of text.
+_TEXT_BYTES_AT_ONCE = 256 << 10
 # An id pair and its document's number in the batch are sorted as one 64-bit key.
 _ID_BITS = 21
 # What follows an id in spelled groups: within a side, after the A side, after a group, and at the very end.
@@ -44,38 +45,30 @@ class _Tokens(NamedTuple):
         return pd.DataFrame({"document": document, "start": self.edges[:-1]}, copy=False)
 
 
-def align_tokens(documents: DataFrame, a: Tokenizer, b: Tokenizer) -> DataFrame:
+def align_tokens(documents: DataFrame, a: Tokenizer, b: Tokenizer, details: Sequence[str] = DETAILS) -> DataFrame:
     """Encode a space and each text of ``documents(doc_id, text)`` by ``a`` and by ``b``, and align the tokens.
 
-    Returns ``doc_id``, the numbers ``n_a``, ``n_b``, ``n_groups`` and ``n_links``, and, packed as numpy's ``"<u4"``:
+    Returns ``doc_id``, the numbers ``n_a``, ``n_b``, ``n_groups`` and ``n_links``, and the chosen ``details``. All but
+    ``groups`` are packed as numpy's ``"<u4"``:
 
     - ``a_ids`` and ``b_ids``;
-    - ``group_ends``: for each smallest run of bytes that both sides cut out, the numbers of A and B tokens so far;
     - ``links``: the positions of every A and B token whose bytes overlap, in order;
+    - ``groups``: the ids of each smallest run of bytes that both sides cut out, spelled like ``a1,a2|b1;a3|b2,b3``;
     - ``id_pairs``: each linked A id and B id once, in order, with how many links they have.
 
-    A null or empty text has no tokens, and neither has one that a side does not spell back exactly. No text is cut,
-    and nothing is shuffled. Repeated rows and null ids each keep their row, other columns are left out, and an empty
-    table stays empty.
+    A null or empty text has no tokens, and neither has one that a side does not spell back exactly. No text is cut.
+    Repeated rows and null ids each keep their row, other columns are left out, and an empty table stays empty.
     """
     shared = documents.sparkSession.sparkContext.broadcast((a, b))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in row_slices(batches):
-            yield pa.record_batch({"doc_id": rows["doc_id"], **_aligned(*_encoded(rows["text"], *shared.value))})
+        for rows in row_slices(batches, _TEXT_BYTES_AT_ONCE):
+            columns = _aligned(*_encoded(rows["text"], *shared.value), details)
+            yield pa.record_batch({"doc_id": rows["doc_id"], **columns})
 
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text())
-    return for_tasks(texts, "doc_id").mapInArrow(align, _ALIGNED)
-
-
-def spelled_groups() -> Column:
-    """The groups of a row of :func:`align_tokens` as text, like ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
-
-    @F.arrow_udf("binary")
-    def spell(a_ids: pa.Array, b_ids: pa.Array, group_ends: pa.Array) -> pa.Array:
-        return _spelled(*unpacked(a_ids), *unpacked(b_ids), *unpacked(group_ends, 2))
-
-    return spell("a_ids", "b_ids", "group_ends").cast("string")
+    schema = ", ".join([_SIZES, *(f"{name} {'string' if name == 'groups' else 'binary'}" for name in details)])
+    return for_tasks(texts, "doc_id").mapInArrow(align, schema)
 
 
 def _encoded(texts: pa.Array, *tokenizers: Tokenizer) -> list[_Tokens]:
@@ -105,7 +98,7 @@ def _covering(starts: pd.DataFrame, others: pd.DataFrame) -> np.ndarray:
     return pd.merge_asof(starts, numbered, on="start", by="document")["token"].to_numpy(np.int64)
 
 
-def _aligned(a: _Tokens, b: _Tokens) -> dict[str, pa.Array | np.ndarray]:
+def _aligned(a: _Tokens, b: _Tokens, details: Sequence[str]) -> dict[str, pa.Array | np.ndarray]:
     a_starts, b_starts = a.starts(), b.starts()
     over_a, over_b = _covering(a_starts, b_starts), _covering(b_starts, a_starts)
     # Tokens that start together find each other from both sides, and count once.
@@ -115,51 +108,42 @@ def _aligned(a: _Tokens, b: _Tokens) -> dict[str, pa.Array | np.ndarray]:
     left, right = left[order], right[order]
 
     document, link_bounds = a_starts["document"].to_numpy()[left], np.searchsorted(left, a.bounds)
-    places = np.stack([left - a.bounds[document], right - b.bounds[document]], axis=1, dtype="<u4", casting="unsafe")
     closing = np.flatnonzero(a.edges[1:][left] == b.edges[1:][right])
-    group_bounds = np.searchsorted(closing, link_bounds)
-    return {
-        "n_a": np.diff(a.bounds).astype(np.int64),
-        "n_b": np.diff(b.bounds).astype(np.int64),
-        "n_groups": np.diff(group_bounds),
-        "n_links": np.diff(link_bounds),
-        "a_ids": cut_bytes(a.ids, a.bounds),
-        "b_ids": cut_bytes(b.ids, b.bounds),
-        "group_ends": cut_bytes(places.take(closing, axis=0).ravel() + 1, 2 * group_bounds),
-        "links": cut_bytes(places.ravel(), 2 * link_bounds),
-        "id_pairs": _id_pairs(document, a.ids[left], b.ids[right], len(a.bounds)),
+    n_groups = np.diff(np.searchsorted(closing, link_bounds))
+    sizes = {"n_a": np.diff(a.bounds), "n_b": np.diff(b.bounds), "n_groups": n_groups, "n_links": np.diff(link_bounds)}
+    makers = {
+        "a_ids": lambda: _packed(a.bounds, a.ids),
+        "b_ids": lambda: _packed(b.bounds, b.ids),
+        "links": lambda: _packed(link_bounds, left - a.bounds[document], right - b.bounds[document]),
+        "groups": lambda: _spelled(a, b, np.stack([left[closing], right[closing]], axis=1), n_groups > 0),
+        "id_pairs": lambda: _id_pairs(document, a.ids[left], b.ids[right], len(a.bounds)),
     }
+    return {name: size.astype(np.int64) for name, size in sizes.items()} | {name: makers[name]() for name in details}
+
+
+def _packed(bounds: np.ndarray, *columns: np.ndarray) -> pa.Array:
+    return cut_bytes(np.stack(columns, axis=1, dtype="<u4", casting="unsafe").ravel(), len(columns) * bounds)
 
 
 def _id_pairs(document: np.ndarray, a_ids: np.ndarray, b_ids: np.ndarray, n_bounds: int) -> pa.Array:
     keys, times = np.unique((document << _ID_BITS | a_ids) << _ID_BITS | b_ids, return_counts=True)
-    mask = (1 << _ID_BITS) - 1
-    triples = np.stack([keys >> _ID_BITS & mask, keys & mask, times], axis=1, dtype="<u4", casting="unsafe")
-    return cut_bytes(triples.ravel(), 3 * np.searchsorted(keys, np.arange(n_bounds) << 2 * _ID_BITS))
-
-
-def _spelled(
-    a_ids: np.ndarray,
-    a_bounds: np.ndarray,
-    b_ids: np.ndarray,
-    b_bounds: np.ndarray,
-    ends: np.ndarray,
-    group_bounds: np.ndarray,
-) -> pa.Array:
-    groups = np.diff(group_bounds)
-    a_ends, b_ends = ends[:, 0] + a_bounds[:-1].repeat(groups), ends[:, 1] + b_bounds[:-1].repeat(groups)
-    side_sizes = np.diff(np.stack([a_ends, b_ends], axis=1), axis=0, prepend=0).ravel()
-    is_b = np.tile([False, True], len(ends)).repeat(side_sizes)
-
-    ids = np.empty(len(is_b), np.int32)
-    ids[np.flatnonzero(~is_b)], ids[np.flatnonzero(is_b)] = a_ids, b_ids
-    last_of_side = side_sizes.cumsum() - 1
-    spellings = ids * len(_MARKS)
+    bounds, mask = np.searchsorted(keys, np.arange(n_bounds) << 2 * _ID_BITS), (1 << _ID_BITS) - 1
+    return _packed(bounds, keys >> _ID_BITS & mask, keys & mask, times)
+
+
+def _spelled(a: _Tokens, b: _Tokens, last_tokens: np.ndarray, has_tokens: np.ndarray) -> pa.Array:
+    """The text of each document's groups, from each group's ``last_tokens`` on the two sides."""
+    side_sizes = np.diff(last_tokens, axis=0, prepend=-1).ravel()
+    is_b = np.tile([False, True], len(last_tokens)).repeat(side_sizes)
+    ids, bounds = np.empty(len(is_b), np.int32), a.bounds + b.bounds
+    ids[np.flatnonzero(~is_b)], ids[np.flatnonzero(is_b)] = a.ids, b.ids
+
+    spellings, last_of_side = ids * len(_MARKS), side_sizes.cumsum() - 1
     spellings[last_of_side[0::2]] += _MARKS.index(b"|")
     spellings[last_of_side[1::2]] += _MARKS.index(b";")
-    spellings[(a_bounds + b_bounds)[1:][groups > 0] - 1] += _MARKS.index(b"") - _MARKS.index(b";")
+    spellings[bounds[1:][has_tokens] - 1] += _MARKS.index(b"") - _MARKS.index(b";")
     content, edges = bytes_of(_marked_numbers(int(ids.max(initial=0)).bit_length()).take(spellings))
-    return cut_bytes(content, edges[a_bounds + b_bounds])
+    return cut_bytes(content, edges[bounds]).view(pa.string())
 
 
 @cache

@@ -14,9 +14,9 @@ _MEMO_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 120
 
 
-def slices(sizes: np.ndarray) -> Iterator[slice]:
-    """Cut items of the given ``sizes`` in bytes into consecutive runs of a few megabytes."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // _SLICE_BYTES)) + 1
+def slices(sizes: np.ndarray, run_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Cut items of the given ``sizes`` in bytes into consecutive runs, by default of a few megabytes."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // run_bytes)) + 1
     yield from (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(sizes)]))
     # A worker outlives its task, and Arrow would keep its peak of memory for good.
     pa.default_memory_pool().release_unused()
@@ -28,9 +28,9 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[run] for run in slices(pc.binary_length(texts).to_numpy()))
 
 
-def row_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in order, in runs that hold a few megabytes of the non-null column ``text``."""
-    return (batch[run] for batch in batches for run in slices(pc.binary_length(batch["text"]).to_numpy()))
+def row_slices(batches: Iterable[pa.RecordBatch], run_bytes: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in order, in runs that hold about ``run_bytes`` of the non-null column ``text``."""
+    return (batch[run] for batch in batches for run in slices(pc.binary_length(batch["text"]).to_numpy(), run_bytes))
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.llm.alignment import align_tokens, spelled_groups
+from newsflow.llm.alignment import align_tokens
 from newsflow.llm.captures import assemble_captures, page_records, resolve_revisits, stated_page_id
 from newsflow.llm.chosen_path import JaccardJoin
 from newsflow.llm.decontamination import Matching, find_leaks
@@ -241,9 +241,9 @@ def token_alignment(
     Returns ``doc_id``, ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``n_best``, ``count_sum`` and ``groups_sha256``,
     the digest of the spelled groups, which is empty for a document without tokens.
     """
-    documents = read_table(spark, data_dir, "documents")
-    aligned = align_tokens(documents, Tokenizer(a, plain_specials=True), Tokenizer(b, plain_specials=True))
-    digest = F.when(F.col("n_groups") > 0, F.sha2(spelled_groups(), 256)).otherwise("")
+    sides = (Tokenizer(name, plain_specials=True) for name in (a, b))
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), *sides, details=["groups", "id_pairs"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     sizes = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
     counted = with_link_counts(aligned.select(*sizes, digest.alias("groups_sha256"), "id_pairs"))
     return counted.select(*sizes, "n_best", "count_sum", "groups_sha256")

@@ -11,7 +11,7 @@ import sentencepiece
 import tokenizers
 
 from newsflow.llm import jobs
-from newsflow.llm.alignment import align_tokens, spelled_groups
+from newsflow.llm.alignment import align_tokens
 from newsflow.llm.link_counts import count_id_pairs, with_link_counts
 from newsflow.llm.tokenization import Tokenizer
 from tests.llm.support import ODD_DOCUMENTS, run_sql, table
@@ -30,8 +30,8 @@ def libraries():
     return first, sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], B))
 
 
-def plain_alignment(text: str | None) -> tuple[list[int], list[int], list[tuple], list[tuple]]:
-    """The ids, group ends and links of a whole text, from the token that each single byte belongs to."""
+def plain_alignment(text: str | None) -> tuple[list[int], list[int], str, list[tuple]]:
+    """The ids, spelled groups and links of a whole text, from the token that each single byte belongs to."""
     first, second = libraries()
     a, b = first.encode(f" {text}", add_special_tokens=False), second.encode(text or "")
     a_bytes = [bytes(BYTE_OF[letter] for letter in token) for token in a.tokens]
@@ -40,11 +40,15 @@ def plain_alignment(text: str | None) -> tuple[list[int], list[int], list[tuple]
         for piece in map(second.id_to_piece, b)
     ]
     if not text or not b"".join(a_bytes) == b"".join(b_bytes) == f" {text}".encode():
-        return [], [], [], []
+        return [], [], "", []
     a_owners, b_owners = ([n for n, token in enumerate(side) for _ in token] for side in (a_bytes, b_bytes))
     shared_ends = sorted(set(accumulate(map(len, a_bytes))) & set(accumulate(map(len, b_bytes))))
     ends = [(a_owners[end - 1] + 1, b_owners[end - 1] + 1) for end in shared_ends]
-    return a.ids, b, ends, sorted(set(zip(a_owners, b_owners)))
+    spelled = ";".join(
+        ",".join(map(str, a.ids[start[0] : end[0]])) + "|" + ",".join(map(str, b[start[1] : end[1]]))
+        for start, end in pairwise([(0, 0), *ends])
+    )
+    return a.ids, b, spelled, sorted(set(zip(a_owners, b_owners)))
 
 
 def plain_report(rows: list[tuple]) -> list[tuple]:
@@ -54,14 +58,10 @@ def plain_report(rows: list[tuple]) -> list[tuple]:
     for (a_id, _), count in counts.items():
         highest[a_id] = max(highest[a_id], count)
     report = []
-    for (doc_id, _), (a, b, ends, _), pairs in zip(rows, aligned, linked):
-        spelled = ";".join(
-            ",".join(map(str, a[start[0] : end[0]])) + "|" + ",".join(map(str, b[start[1] : end[1]]))
-            for start, end in pairwise([(0, 0), *ends])
-        )
+    for (doc_id, _), (a, b, spelled, _), pairs in zip(rows, aligned, linked):
         digest = spelled and hashlib.sha256(spelled.encode()).hexdigest()
         best, total = sum(counts[pair] == highest[pair[0]] for pair in pairs), sum(counts[pair] for pair in pairs)
-        report.append((doc_id, len(a), len(b), len(ends), len(pairs), best, total, digest))
+        report.append((doc_id, len(a), len(b), spelled.count("|"), len(pairs), best, total, digest))
     return report
 
 
@@ -71,15 +71,15 @@ def aligned(documents):
 
 def test_ids_groups_and_links_of_odd_texts(spark):
     documents = table(spark, ODD_DOCUMENTS).selectExpr("*", "'mine' AS links", "1 AS start")
-    found = rows_of(aligned(documents), "doc_id", "a_ids", "b_ids", "group_ends", "links")
-    for (doc_id, *packed), (expected_id, text) in zip(found, ODD_DOCUMENTS, strict=True):
-        expected = [np.ravel(values).tolist() for values in plain_alignment(text)]
-        assert (doc_id, [np.frombuffer(values, "<u4").tolist() for values in packed]) == (expected_id, expected)
+    found = rows_of(aligned(documents), "doc_id", "groups", "a_ids", "b_ids", "links")
+    for (_, groups, *packed), (_, text) in zip(found, ODD_DOCUMENTS, strict=True):
+        a_ids, b_ids, links = (np.frombuffer(values, "<u4").tolist() for values in packed)
+        assert (a_ids, b_ids, groups, list(zip(links[::2], links[1::2]))) == plain_alignment(text)
 
 
 def test_groups_are_spelled_in_order(spark):
     rows = [(1, "Hello tokenization 2024"), (2, None), (3, "a ▁ b")]
-    texts = [text for _, text in rows_of(aligned(table(spark, rows)).select("doc_id", spelled_groups()))]
+    texts = [text for _, text in rows_of(aligned(table(spark, rows)), "doc_id", "groups")]
     assert re.fullmatch(r"\d+\|\d+;\d+\|\d+;\d+\|\d+;\d+\|\d+(,\d+){4}", texts[0]) and texts[1:] == ["", ""]
 
 
@@ -99,7 +99,7 @@ def test_a_pair_counts_once_per_document_and_ties_are_all_best(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no_rows", "no_tokens"])
 def test_a_corpus_without_tokens(spark, rows):
-    counted = with_link_counts(aligned(table(spark, rows)).select("doc_id", spelled_groups().alias("g"), "id_pairs"))
+    counted = with_link_counts(aligned(table(spark, rows)).select("doc_id", "groups", "id_pairs"))
     assert rows_of(counted) == [(doc_id, "", 0, 0) for doc_id, _ in rows]
 
 
