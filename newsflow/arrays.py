@@ -42,6 +42,11 @@ def to_lists(sizes: np.ndarray, items: np.ndarray | pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.cumulative_sum(sizes, dtype=np.int32, include_initial=True), items)
 
 
+def places_in_runs(labels: np.ndarray) -> np.ndarray:
+    """For ascending ``labels``, how many equal ones come before each."""
+    return np.arange(len(labels)) - np.searchsorted(labels, labels)
+
+
 def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``(first, which)``: ``matrix[first]`` holds each row once, and ``matrix[first][which]`` is ``matrix``.
 

@@ -45,6 +45,9 @@ class Summary(Protocol):
         """The output values for the group, once all its rows are in."""
 
 
+Summarise = Callable[[pa.Table, pa.Table | None], Summary]
+
+
 @dataclass(frozen=True)
 class Groups:
     """The measured groups of a DataFrame. Keys must not be null, and ``row_id`` is unique within a group."""
@@ -156,11 +159,7 @@ class Groups:
         return cogrouped(left, right, kernel, schema)
 
     def aggregate(
-        self,
-        rows: DataFrame,
-        summarise: Callable[[pa.Table, pa.Table | None], Summary],
-        result: str,
-        models: DataFrame | None = None,
+        self, rows: DataFrame, summarise: Summarise, result: str, models: DataFrame | None = None
     ) -> DataFrame:
         """Summarise blocks, merge each group's summaries in a tree, and return its keys and ``result`` columns."""
         keys = self.keys
@@ -184,6 +183,20 @@ class Groups:
             summaries = merged(level, [*keys, "part"], lambda summary: {"summary": pickle.dumps(summary)}, partial)
         return merged(summaries, keys, lambda summary: summary.result(), output_schema(rows, keys, result))
 
+    def iterate(self, rows: DataFrame, summarise: Summarise, result: str) -> DataFrame:
+        """:meth:`aggregate` repeatedly, with each group's last ``result`` as its model, until it is ``settled``."""
+        fitted, [unsettled] = measured(self.aggregate(rows, summarise, result), "count_if(NOT settled)")
+        while unsettled:
+            moving = fitted.where("NOT settled")
+            if unsettled == self.count:
+                fitted = self.aggregate(rows, summarise, result, moving)
+            else:
+                members = self.attach(rows, moving.select(*self.keys), "semi")
+                improved = self.aggregate(members, summarise, result, moving)
+                fitted = fitted.where("settled").union(improved).repartition(*self.keys)
+            fitted, [unsettled] = measured(fitted, "count_if(NOT settled)")
+        return fitted
+
     def _summaries(
         self, rows: DataFrame, summarise: Callable, models: DataFrame | None, schema: StructType
     ) -> DataFrame:
@@ -225,9 +238,10 @@ def by_size(
     groups: Groups,
     small: Callable[[DataFrame, Groups], DataFrame],
     large: Callable[[DataFrame, Groups], DataFrame],
+    limit: int | None = None,
 ) -> DataFrame:
-    """Apply ``small`` to the rows of the groups that fit in one block, and ``large`` to all others."""
-    limit = block_rows(rows.sparkSession)
+    """Apply ``small`` to the rows of the groups of up to ``limit``, by default a block, and ``large`` to all others."""
+    limit = limit or block_rows(rows.sparkSession)
     if groups.largest <= limit:
         return small(rows, groups)
     if groups.smallest > limit:
@@ -294,6 +308,14 @@ def gathered(rows: DataFrame, keys: Sequence[str], blocks: int = 0) -> GroupedDa
     return rows.toDF(*rows.columns).repartition(task_count(rows.sparkSession, blocks), *keys).groupBy(*keys)
 
 
+def grouped(
+    rows: DataFrame, keys: Sequence[str], kernel: Callable[[pa.Table], Columns], schema: StructType, blocks: int = 0
+) -> DataFrame:
+    """Call ``kernel`` for every group of ``keys``, of which there are about ``blocks``. They must be bounded."""
+    layout = to_arrow_schema(schema)
+    return gathered(rows, keys, blocks).applyInArrow(lambda block: _as_table(kernel(block), layout), schema)
+
+
 def cogrouped(
     left: GroupedData, right: GroupedData, kernel: Callable[[pa.Table, pa.Table], Columns], schema: StructType
 ) -> DataFrame:

@@ -25,21 +25,35 @@ def lookup(
     return salted_join(rows, table, key, spread_by, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str, how: str = "left") -> DataFrame:
-    """Join on ``key``, dealing the rows of frequent keys over several tasks by the value of ``spread_by``.
+def frequent_keys(rows: DataFrame, key: str, frequency: str = "count(*)") -> DataFrame:
+    """Hashes of the 20,000 most frequent keys, with their numbers of salts. No other holds a 20,000th of the rows.
 
-    The keys of ``rows`` are read twice. Only hashes of the 20,000 most frequent keys are broadcast, and no
-    other key can hold more than a 20,000th of the rows.
+    For rows that are tallies already, ``frequency`` is the aggregate that adds them up.
     """
     most_salts = 4 * task_count(rows.sparkSession)
-    frequent = (
+    return (
         rows.groupBy(F.xxhash64(key).alias("_key"))
-        .count()
+        .agg(F.expr(f"{frequency} AS count"))
         .where(f"count > {_ROWS_PER_SALT}")
         .orderBy(F.desc("count"), "_key")
         .limit(_SALTED_KEYS)
         .selectExpr("_key", f"least(ceil(count / {_ROWS_PER_SALT}), {most_salts}) AS _salts")
     )
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Column | str,
+    how: str = "left",
+    frequent: DataFrame | None = None,
+) -> DataFrame:
+    """Join on ``key``, dealing the rows of frequent keys over several tasks by the value of ``spread_by``.
+
+    Only the :func:`frequent_keys` are broadcast. Unless they are given, the keys of ``rows`` are read twice.
+    """
+    frequent = frequent_keys(rows, key) if frequent is None else frequent
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

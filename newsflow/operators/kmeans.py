@@ -3,13 +3,16 @@
 One Spark job per Lloyd iteration would read everything up to 300 times. Here a pass condenses each group to
 a bounded, weighted sketch, and the iterations run on that:
 
-1. The first pass draws a sample by a hash of the row ids. The best of several fits to it gives the start.
+1. Seeding is k-means|| (Bahmani et al., VLDB 2012). It starts from a few rows that are drawn by a hash of their ids.
+   Each further pass draws more from all rows, in proportion to their squared distance from the earlier ones, so a
+   rare but distant subject is found. A last pass sums up the rows around each candidate, and the best of several
+   fits to those sums gives the start.
 2. Later passes keep the points nearest to a cluster border as they are, and sum up the others per cluster.
    While the centres have moved less than half the smallest margin of a summed point, no such point can have
    changed sides. So the iterations up to there are exactly those of Lloyd's algorithm on all rows.
 
-The partitioning therefore decides only how many passes a fit takes, and not its result. A group that is its own
-sample is done after one pass.
+The partitioning therefore decides only how many passes a fit takes, and not its result. If the first pass can hold
+a whole group, all the others are made on that copy.
 """
 
 from __future__ import annotations
@@ -23,8 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.arrays import distinct_rows, first_occurrences, squared_distances, squared_lengths, to_matrix
-from newsflow.operators.groups import Columns, Groups, columns_of, group_setting, output_schema
-from newsflow.runtime import measured
+from newsflow.operators.groups import Columns, Groups, Summary, columns_of, group_setting, output_schema
 from newsflow.session import block_rows
 
 MAX_ITERATIONS = 300
@@ -32,10 +34,13 @@ MAX_ITERATIONS = 300
 _STARTS = 4
 # A fit has also converged when no centre moves by more than this share of the points' spread.
 _TOLERANCE = 1e-4
-# The start is fitted to at most this many rows, and to fewer if they would hold more than this many numbers.
+# The first pass holds at most this many rows, and fewer if they would be more than this many numbers.
 _SAMPLE_ROWS = 16_384
 _SAMPLE_VALUES = 1 << 20
-_PROGRESS = "centres array<array<double>>, tolerance double, iterations int, settled boolean"
+# Candidates per cluster: those drawn evenly, and those that each of the rounds draws by distance.
+_FIRST_CANDIDATES, _FURTHER_CANDIDATES = 32, 8
+_SEEDING_ROUNDS = 2
+_PROGRESS = "centres array<array<double>>, seeding int, tolerance double, iterations int, settled boolean"
 
 
 def fit_kmeans(points: DataFrame, groups: Groups, column: str, n_clusters: int | str, seed: int = 0) -> DataFrame:
@@ -45,26 +50,24 @@ def fit_kmeans(points: DataFrame, groups: Groups, column: str, n_clusters: int |
     """
     rows = block_rows(points.sparkSession)
 
-    def summarise(block: pa.Table, model: pa.Table | None) -> _Sample | _Sketch:
-        coordinates, k = to_matrix(block[column]).astype(np.float64), group_setting(n_clusters, block)
+    def summarise(block: pa.Table, model: pa.Table | None) -> Summary:
+        coordinates, draws = to_matrix(block[column]).astype(np.float64), block["draw"].to_numpy()
+        k = group_setting(n_clusters, block)
         if model is None:
-            return _Sample(coordinates, block["draw"].to_numpy(), len(block), k, seed).thinned()
+            return _Sample(coordinates, draws, len(block), k, seed).thinned()
         centres, *others = (model[name][0].as_py() for name in _Progress._fields)
+        so_far = _Progress(np.array(centres), *others)
+        if so_far.seeding:
+            return _Seeding.of(coordinates, draws, so_far, k, seed)
         capacity = max(min(2 * rows, 128 * rows // coordinates.shape[1]), 16 * k)
-        return _Sketch(coordinates, np.ones(len(block)), capacity, _Progress(np.array(centres), *others)).condensed()
+        return _Sketch(coordinates, np.ones(len(block)), capacity, so_far).condensed()
 
     points = points.select(*groups.keys, groups.row_id, column, draw_of(groups.row_id, seed))
-    fitted, [unsettled] = measured(groups.aggregate(points, summarise, _PROGRESS), "count_if(NOT settled)")
-    while unsettled:
-        moving = fitted.where("NOT settled")
-        members = groups.attach(points, moving.select(*groups.keys), "semi")
-        improved = fitted.where("settled").union(groups.aggregate(members, summarise, _PROGRESS, moving))
-        fitted, [unsettled] = measured(improved.repartition(*groups.keys), "count_if(NOT settled)")
-    return fitted.select(*groups.keys, "centres")
+    return groups.iterate(points, summarise, _PROGRESS).select(*groups.keys, "centres")
 
 
 def draw_of(row_id: str, seed: int) -> Column:
-    """``draw``: the rows with the lowest draws are the sample that a fit starts from."""
+    """``draw``: a row's source of chance in the seeding."""
     return F.xxhash64(row_id, F.lit(seed)).alias("draw")
 
 
@@ -104,8 +107,8 @@ def cluster(points: DataFrame, groups: Groups, column: str, n_clusters: int | st
 
 def block_clusters(points: np.ndarray, draws: np.ndarray, n_clusters: int, seed: int) -> np.ndarray:
     """:func:`cluster` for a group that is one block: each point's cluster number."""
-    start = _Sample(points, draws, len(points), n_clusters, seed).thinned().start()
-    centres = start.advanced(points, np.ones(len(points)), np.inf).centres
+    order = draws.argsort()
+    centres = _Sample(points[order], draws[order], len(points), n_clusters, seed).progress().centres
     return np.argmin([squared_lengths(points - centre) for centre in centres], axis=0)
 
 
@@ -125,21 +128,24 @@ def block_centres(
 
 
 class _Progress(NamedTuple):
+    """A fit so far. While passes of ``seeding`` remain, its ``centres`` are the candidates."""
+
     centres: np.ndarray
-    tolerance: float
-    iterations: int
-    settled: bool
+    seeding: int = 0
+    tolerance: float = 0.0
+    iterations: int = 0
+    settled: bool = False
 
     def advanced(self, points: np.ndarray, weights: np.ndarray, margin: float) -> _Progress:
         """Iterate until the fit settles, or a centre is half of ``margin`` away from where it is now."""
-        centres, tolerance, iterations, settled = self
+        centres, _, tolerance, iterations, settled = self
         while not settled:
             previous, (centres, _) = centres, _lloyd(points, weights, centres, 1)
             iterations += 1
             settled = bool(squared_lengths(centres - previous).max() <= tolerance**2) or iterations == MAX_ITERATIONS
             if 4 * squared_lengths(centres - self.centres).max() >= margin**2:
                 break
-        return _Progress(centres[np.lexsort(centres.T[::-1])] if settled else centres, tolerance, iterations, settled)
+        return _Progress(centres[np.lexsort(centres.T[::-1])] if settled else centres, 0, tolerance, iterations, settled)
 
     def columns(self) -> Columns:
         return self._replace(centres=self.centres.tolist())._asdict()
@@ -165,14 +171,67 @@ class _Sample:
         points, draws = np.vstack([self.points, other.points]), np.hstack([self.draws, other.draws])
         return replace(self, points=points, draws=draws, rows_seen=self.rows_seen + other.rows_seen).thinned()
 
-    def start(self) -> _Progress:
+    def progress(self) -> _Progress:
         first, which = first_occurrences(self.points)
-        centres, _ = block_centres(self.points[first], np.bincount(which), self.n_clusters, self.seed)
-        tolerance = _TOLERANCE * float(np.sqrt(self.points.var(axis=0).sum()))
-        return _Progress(centres, tolerance, 0, self.rows_seen == len(self.points))
+        candidates = self.points[first[: _FIRST_CANDIDATES * self.n_clusters]]
+        spread = float(np.sqrt(self.points[:_SAMPLE_ROWS].var(axis=0).sum()))
+        fit = _Progress(candidates, _SEEDING_ROUNDS + 1, _TOLERANCE * spread)
+        if self.rows_seen > len(self.points):
+            return fit
+        if len(candidates) == len(first):
+            # Every point is a candidate, so there is nothing left to draw or to sum up.
+            return _Progress(block_centres(candidates, np.bincount(which), self.n_clusters, self.seed)[0], settled=True)
+        while fit.seeding:
+            fit = _Seeding.of(self.points, self.draws, fit, self.n_clusters, self.seed).progress()
+        return fit.advanced(self.points, np.ones(len(self.points)), np.inf)
+
+    def result(self) -> Columns:
+        return self.progress().columns()
+
+
+@dataclass(frozen=True)
+class _Seeding:
+    """One pass of k-means||: the count and sum of the rows nearest to each candidate, and the rows that it draws.
+
+    Each row waits for an exponential time at the rate of its squared distance, and the first to finish are drawn. So
+    the total of the distances need not be known beforehand, and the draws of two blocks merge exactly.
+    """
+
+    so_far: _Progress
+    n_clusters: int
+    seed: int
+    totals: np.ndarray
+    drawn: np.ndarray
+    waits: np.ndarray
+
+    @classmethod
+    def of(cls, points: np.ndarray, draws: np.ndarray, so_far: _Progress, n_clusters: int, seed: int) -> _Seeding:
+        candidates = so_far.centres
+        nearest = _nearest(points - candidates[0], candidates - candidates[0])
+        totals = np.zeros((len(candidates), 1 + points.shape[1]))
+        np.add.at(totals, nearest, np.column_stack([np.ones(len(points)), points]))
+        squares = squared_lengths(points - candidates[nearest])
+        waits = -np.log(_uniform(draws, so_far.seeding))[squares > 0] / squares[squares > 0]
+        return cls(so_far, n_clusters, seed, totals, points[squares > 0], waits).thinned()
+
+    def thinned(self) -> _Seeding:
+        first = self.waits.argsort()[: _FURTHER_CANDIDATES * self.n_clusters]
+        return replace(self, drawn=self.drawn[first], waits=self.waits[first])
+
+    def merge(self, other: _Seeding) -> _Seeding:
+        drawn, waits = np.vstack([self.drawn, other.drawn]), np.hstack([self.waits, other.waits])
+        return replace(self, totals=self.totals + other.totals, drawn=drawn, waits=waits).thinned()
+
+    def progress(self) -> _Progress:
+        if self.so_far.seeding > 1:
+            centres = np.vstack([self.so_far.centres, self.drawn])
+        else:
+            totals = self.totals[self.totals[:, 0] > 0]
+            centres, _ = block_centres(totals[:, 1:] / totals[:, :1], totals[:, 0], self.n_clusters, self.seed)
+        return self.so_far._replace(centres=centres[first_occurrences(centres)[0]], seeding=self.so_far.seeding - 1)
 
     def result(self) -> Columns:
-        return self.start().columns()
+        return self.progress().columns()
 
 
 @dataclass(frozen=True)
@@ -207,6 +266,20 @@ class _Sketch:
         return self.so_far.advanced(self.points, self.weights, self.margin).columns()
 
 
+def _uniform(draws: np.ndarray, turn: int) -> np.ndarray:
+    """A number between 0 and 1 for each draw and ``turn``, by the mixing function of SplitMix64."""
+    bits = draws.astype(np.uint64) + np.uint64(turn * 0x9E3779B97F4A7C15 % 2**64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits = (bits ^ bits >> np.uint64(shift)) * np.uint64(factor)
+    return ((bits >> np.uint64(12)) + 0.5) / 2**52
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    scores = points @ (-2 * centres.T)
+    scores += squared_lengths(centres)
+    return scores.argmin(axis=1)
+
+
 def _spread_seeds(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     """k-means++: each seed is drawn in proportion to its weight and squared distance from the earlier ones."""
     chosen, odds, nearest = [], weights, np.inf
@@ -223,7 +296,7 @@ def _lloyd(
 ) -> tuple[np.ndarray, np.ndarray]:
     labels = np.full(len(points), -1)
     for _ in range(iterations):
-        nearest = (squared_lengths(centres) - 2 * (points @ centres.T)).argmin(axis=1)
+        nearest = _nearest(points, centres)
         for empty in np.flatnonzero(np.bincount(nearest, minlength=len(centres)) == 0):
             has_company = np.bincount(nearest)[nearest] > 1
             nearest[np.where(has_company, squared_lengths(points - centres[nearest]), -1).argmax()] = empty

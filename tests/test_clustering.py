@@ -58,6 +58,17 @@ def test_groups_beyond_the_sample_get_the_same_clusters_in_any_partitioning(spar
     assert (all_distances(means, points).argmin(axis=0) == expected).mean() > 0.999
 
 
+def test_a_distant_subject_with_a_thousandth_of_a_percent_gets_a_centre_in_any_partitioning(spark):
+    x, y = (f"xxhash64(id, {axis}) / pow(2, 63)" for axis in range(2))
+    point = f"array({x} + 3 * (id % 3) + if(id % 100000 = 77, 5000, 0), {y}) AS point"
+    fits = []
+    for partitions in (2, 9):
+        frame = spark.range(400_000, numPartitions=partitions).selectExpr("0 AS family", "id AS news_id", point)
+        fits.append(kmeans.fit_kmeans(frame, Groups.of(frame, ["family"]), "point", 4).first()["centres"])
+    np.testing.assert_allclose(fits[0], fits[1], atol=1e-9)
+    np.testing.assert_allclose(np.array(fits[0])[:, 0], [0, 3, 6, 5003], atol=0.05, rtol=1e-3)
+
+
 def test_rare_points_among_a_crowd_of_copies_each_get_a_cluster(spark):
     frame = spark.range(200_000).selectExpr("0 AS family", "id AS news_id", "array(double(least(id, 3))) AS point")
     clustered = kmeans.cluster(frame, Groups.of(frame, ["family"]), "point", 4)
