@@ -1,12 +1,15 @@
-"""Exact principal components, fitted separately for any number of groups in one pass.
+"""Principal components, fitted separately for any number of groups; by default exactly, in one pass.
 
 Vectors are centred and not scaled. Blocks are reduced to their mean and scatter matrix, which merge exactly,
 so the work after the scan does not depend on the number of rows. MLlib's PCA fits one group per job.
+
+The scatter matrix grows with the square of the width. For thousands of dimensions, a :class:`RangeFinder` keeps only
+its product with a few directions, and improves those in further passes.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +26,18 @@ _MODEL = "mean array<double>, components array<array<double>>, variances array<d
 _NEGLIGIBLE_SHARE = 1e-13
 
 
+@dataclass(frozen=True)
+class RangeFinder:
+    """Randomised subspace iteration (Halko, Martinsson and Tropp, arXiv:0909.4061) with ``oversampling`` spare axes.
+
+    It ends when the matrix maps every component to a multiple of itself, within the share ``tolerance``.
+    """
+
+    oversampling: int = 10
+    tolerance: float = 2e-3
+    seed: int = 0
+
+
 class Projection(NamedTuple):
     """The rows with their scores, and one model per group that reproduces those scores."""
 
@@ -42,6 +57,21 @@ def fit_pca(vectors: DataFrame, groups: Groups, n_components: int | str) -> Data
     return groups.aggregate(vectors.select(*groups.keys, groups.row_id, "embedding"), summarise, _MODEL)
 
 
+def fit_randomised_pca(vectors: DataFrame, groups: Groups, n_components: int | str, method: RangeFinder) -> DataFrame:
+    """:func:`fit_pca` in several passes, whose state is linear in the width. The result is stored."""
+
+    def summarise(block: pa.Table, model: pa.Table | None) -> _Range:
+        rows, count = to_matrix(block["embedding"]), group_setting(n_components, block)
+        if model is not None:
+            return _Range.of(rows, to_matrix(model["basis"][0].values), count, method.tolerance)
+        drawn = np.random.default_rng(method.seed).normal(size=(rows.shape[1], count + method.oversampling))
+        return _Range.of(rows, np.linalg.qr(drawn).Q.T, count, method.tolerance)
+
+    vectors = vectors.select(*groups.keys, groups.row_id, "embedding")
+    fitted = groups.iterate(vectors, summarise, f"{_MODEL}, basis array<array<double>>, settled boolean")
+    return fitted.drop("basis", "settled")
+
+
 def project(vectors: DataFrame, groups: Groups, models: DataFrame) -> DataFrame:
     """Replace ``embedding`` by its scores ``pc`` and by ``residual``, its distance from their reconstruction."""
 
@@ -58,17 +88,16 @@ def project(vectors: DataFrame, groups: Groups, models: DataFrame) -> DataFrame:
     return groups.map(vectors, models, apply, output_schema(vectors, kept, "pc array<double>, residual double"))
 
 
-def principal_scores(vectors: DataFrame, groups: Groups, n_components: int | str = 2) -> Projection:
+def principal_scores(
+    vectors: DataFrame, groups: Groups, n_components: int | str = 2, method: RangeFinder | None = None
+) -> Projection:
     """Fit and project, turning each component so that the group's score of largest magnitude is positive."""
-    models = materialize(fit_pca(vectors, groups, n_components))
+    if method is None:
+        models = materialize(fit_pca(vectors, groups, n_components))
+    else:
+        models = fit_randomised_pca(vectors, groups, n_components, method)
     scores = materialize(project(vectors, groups, models))
-    signs = materialize(
-        scores.selectExpr(*groups.keys, "posexplode(pc) AS (axis, score)")
-        .groupBy(*groups.keys, "axis")
-        .agg(F.expr("if(max(score) >= -min(score), 1D, -1D) AS turn"))
-        .groupBy(*groups.keys)
-        .agg(F.expr("array_sort(collect_list(struct(axis, turn))).turn AS turns"))
-    )
+    signs = positive_turns(scores, groups)
     turned_scores = F.expr("zip_with(pc, turns, (score, turn) -> score * turn)")
     turned_components = F.expr("zip_with(components, turns, (axis, turn) -> transform(axis, x -> x * turn))")
     return Projection(
@@ -77,6 +106,17 @@ def principal_scores(vectors: DataFrame, groups: Groups, n_components: int | str
     )
 
 
+def positive_turns(scores: DataFrame, groups: Groups) -> DataFrame:
+    """Per group, the stored ``turns``: the factor of 1 or -1 that makes each axis's most extreme ``pc`` positive."""
+    return materialize(
+        scores.selectExpr(*groups.keys, "posexplode(pc) AS (axis, score)")
+        .groupBy(*groups.keys, "axis")
+        .agg(F.expr("if(max(score) >= -min(score), 1D, -1D) AS turn"))
+        .groupBy(*groups.keys)
+        .agg(F.expr("array_sort(collect_list(struct(axis, turn))).turn AS turns"))
+    )
+
+
 def block_scores(vectors: np.ndarray, n_components: int) -> tuple[np.ndarray, np.ndarray, float]:
     """:func:`principal_scores` for a group that is one block: scores, their variances, the total variance."""
     centred = vectors - vectors.mean(axis=0, dtype=np.float64)
@@ -121,6 +161,46 @@ class _Moments:
         }
 
 
+@dataclass(frozen=True)
+class _Range:
+    """:class:`_Moments` with only the ``image`` of the rows of ``basis`` under the scatter matrix, and its trace."""
+
+    n_components: int
+    tolerance: float
+    basis: np.ndarray
+    count: int
+    mean: np.ndarray
+    image: np.ndarray
+    trace: float
+
+    @classmethod
+    def of(cls, vectors: np.ndarray, basis: np.ndarray, n_components: int, tolerance: float) -> _Range:
+        mean = vectors.mean(axis=0, dtype=np.float64)
+        centred = vectors - mean
+        image, trace = (basis @ centred.T) @ centred, squared_lengths(centred).sum()
+        return cls(n_components, tolerance, basis, len(vectors), mean, image, trace)
+
+    def merge(self, other: _Range) -> _Range:
+        count, shift = self.count + other.count, other.mean - self.mean
+        between = shift * (self.count * other.count / count)
+        image = self.image + other.image + np.outer(self.basis @ shift, between)
+        mean, trace = self.mean + shift * (other.count / count), self.trace + other.trace + shift @ between
+        return replace(self, count=count, mean=mean, image=image, trace=trace)
+
+    def result(self) -> Columns:
+        spreads, mixtures = _leading_axes(self.image @ self.basis.T, self.n_components)
+        images, divisor = mixtures @ self.image, max(self.count - 1, 1)
+        residuals = np.sqrt(squared_lengths(images - spreads[:, None] * (mixtures @ self.basis)))
+        return {
+            "mean": self.mean,
+            "components": (mixtures @ self.basis).tolist(),
+            "variances": spreads / divisor,
+            "total_variance": self.trace / divisor,
+            "basis": np.linalg.qr(self.image.T).Q.T.tolist(),
+            "settled": bool((residuals <= self.tolerance * spreads + _NEGLIGIBLE_SHARE * self.trace).all()),
+        }
+
+
 def _leading_axes(symmetric: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``count`` largest eigenvalues and their eigenvectors as rows, filled up with zeros."""
     values, vectors = np.linalg.eigh(symmetric)
