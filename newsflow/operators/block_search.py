@@ -7,8 +7,10 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from newsflow.arrays import distinct_rows, squared_lengths
+from newsflow.arrays import distinct_rows, places_in_runs, squared_lengths
 
 # Sizes, in array cells, that keep the arithmetic within the processor's caches.
 _PRODUCT_CELLS = 1 << 21
@@ -60,6 +62,14 @@ class Side(NamedTuple):
     ids: np.ndarray
     stamps: np.ndarray
 
+    @classmethod
+    def of_blocks(cls, visitors: pa.Table, own: np.ndarray, members: pa.Table, theirs: np.ndarray) -> tuple[Side, Side]:
+        """Visitors with their ``own`` vectors as queries, and members, which are in id order, as candidates."""
+        # A visitor that is also a member goes by its row among the members, so it cannot match itself.
+        known_as = pc.index_in(visitors["id"], members["id"]).fill_null(-1).to_numpy()
+        queries = cls(own, known_as, visitors["stamp"].to_numpy())
+        return queries, cls(theirs, np.arange(len(members)), members["stamp"].to_numpy())
+
     def take(self, rows: np.ndarray | slice) -> Side:
         return Side(self.vectors[rows], self.ids[rows], self.stamps[rows])
 
@@ -85,16 +95,11 @@ def match_blocks(queries: Side, candidates: Side, reach: np.ndarray, search: Sea
     if search.k:
         candidates = candidates.take(useful_copies(candidates.vectors, candidates.stamps, search))
         crowds = _crowds(candidates.vectors, search.k) if search.lag else []
-    scaled = -2 * candidates.vectors.astype(np.float32)
-    lengths = squared_lengths(candidates.vectors).astype(np.float32)
-
-    stripe = max(_PRODUCT_CELLS // len(lengths), 1)
-    for start in range(0, len(queries.ids), stripe):
-        some, limits = queries.take(slice(start, start + stripe)), reach[start : start + stripe]
-        shortlist = _shortlist(some, candidates, scaled, lengths, limits, search)
+    for stripe, shortlist in pairs_within(queries, candidates, reach, search):
+        some, limits = queries.take(stripe), reach[stripe]
         for copies in crowds:
             shortlist[:, copies] &= shortlist[:, copies].cumsum(axis=1, dtype=np.int32) <= search.k
-        rows, columns = np.divmod(np.flatnonzero(shortlist), len(lengths))
+        rows, columns = np.divmod(np.flatnonzero(shortlist), len(candidates.ids))
         squares = _pair_squares(some.vectors, rows, candidates.vectors, columns)
         distances = np.sqrt(squares)
         closeness = distances if search.cosine_decimals is None else np.round(squares / 2, search.cosine_decimals)
@@ -103,10 +108,22 @@ def match_blocks(queries: Side, candidates: Side, reach: np.ndarray, search: Sea
         ranks = np.zeros_like(chosen)
         if search.k:
             chosen = chosen[np.lexsort((closeness[chosen], rows[chosen]))]
-            ranks = np.arange(len(chosen)) - np.searchsorted(rows[chosen], rows[chosen]) + 1
+            ranks = places_in_runs(rows[chosen]) + 1
             chosen, ranks = chosen[ranks <= search.k], ranks[ranks <= search.k]
         others = candidates.ids[columns[chosen]]
-        yield Matches(start + rows[chosen], others, distances[chosen], closeness[chosen], ranks)
+        yield Matches(stripe.start + rows[chosen], others, distances[chosen], closeness[chosen], ranks)
+
+
+def pairs_within(
+    queries: Side, candidates: Side, reach: np.ndarray, search: Search
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """For each stripe of queries, a mark for every candidate that may match. No true match is left unmarked."""
+    scaled = -2 * candidates.vectors.astype(np.float32)
+    lengths = squared_lengths(candidates.vectors).astype(np.float32)
+    height = max(_PRODUCT_CELLS // len(lengths), 1)
+    for start in range(0, len(queries.ids), height):
+        stripe = slice(start, start + height)
+        yield stripe, _shortlist(queries.take(stripe), candidates, scaled, lengths, reach[stripe], search)
 
 
 def block_neighbours(vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -10,11 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from newsflow.arrays import distinct_rows, squared_distances, squared_lengths, to_lists, to_matrix, to_vectors
 from newsflow.operators.block_search import Lag
@@ -24,6 +26,7 @@ from newsflow.runtime import materialize
 from newsflow.session import block_rows
 
 _MAX_BRANCHES = 256
+_LEAST_BRANCHES = 8
 _SAMPLE_PER_PIVOT = 32
 _PIVOT_ITERATIONS = 8
 _EXTENTS = (
@@ -32,6 +35,17 @@ _EXTENTS = (
 )
 
 
+class CellSizes(NamedTuple):
+    """Cells of more than ``split_above`` rows are split into cells of about ``target`` rows.
+
+    With ``always_above``, even a small group is split into a few cells, though no more than one for so many rows.
+    """
+
+    split_above: int
+    target: int
+    always_above: int | None = None
+
+
 class _Level(NamedTuple):
     """One step of splitting: the ``members`` before it, the ``parents`` that it splits, and their ``pivots``."""
 
@@ -45,7 +59,7 @@ class _Level(NamedTuple):
         def in_order(block: pa.Table, pivots: pa.Table | None) -> Columns:
             return kernel(block, pivots and pivots.sort_by("child"))
 
-        return materialize(groups.map(rows, self.pivots, in_order, output_schema(rows, rows.columns, added)))
+        return groups.map(rows, self.pivots, in_order, output_schema(rows, rows.columns, added))
 
     def with_extents(self) -> _Level:
         """Add each child's :class:`_Extents` to its pivot, in one pass over the members."""
@@ -98,22 +112,25 @@ class CellIndex:
     """Vectors (``id``, ``embedding``) with their ``cell``, and the pivots that lead to each cell."""
 
     members: DataFrame
+    groups: Groups
     cells: Groups
     levels: list[_Level]
+    sizes: CellSizes
 
     @classmethod
     def build(
         cls,
         vectors: DataFrame,
         groups: Groups,
-        split_above: int,
-        target_rows: int,
+        sizes: CellSizes,
         thin: Callable[[pa.Table], pa.Table] | None = None,
+        store: bool = True,
     ) -> CellIndex:
-        """Split cells of more than ``split_above`` rows into cells of about ``target_rows``.
+        """Split the groups until the cells have the given ``sizes``.
 
         Equal vectors always share a cell, so a cell can stay too large and callers must still work through
         it in blocks. ``thin`` may remove rows that the caller has no use for from the blocks of such cells.
+        A caller that needs only the pivots and the counts need not ``store`` the members of each level.
         """
         keys = [*groups.keys, "cell"]
         members = vectors.selectExpr("*", "0L AS cell")
@@ -127,14 +144,25 @@ class CellIndex:
             return columns_of(block, cell=pivots["child"].take(_to_pivots(block, pivots).argmin(axis=1)))
 
         levels = []
-        for _ in range(math.ceil(math.log(max(cells.largest / target_rows, 1), branches)) + 1):
-            if cells.largest <= split_above:
+        for _ in range(math.ceil(math.log(max(cells.largest / sizes.target, 1), branches)) + 1):
+            limit, wanted = sizes.split_above, f"ceil(group_rows / {sizes.target})"
+            if sizes.always_above and not levels:
+                limit = sizes.always_above
+                wanted = f"greatest({wanted}, least(ceil(group_rows / {limit}), {_LEAST_BRANCHES}))"
+            if cells.largest <= limit:
                 break
-            parents = cells.larger_than(split_above)
-            levels.append(_Level(members, parents, _choose_pivots(members, parents, target_rows, branches)))
+            parents = cells.larger_than(limit)
+            pivots = _choose_pivots(members, parents, f"least({wanted}, {branches})", sizes.target)
+            levels.append(_Level(members, parents, pivots))
             members = levels[-1].apply(members, descend)
+            members = materialize(members) if store else members
             cells = Groups.of(members, keys, "id")
-        return cls(members, cells, levels)
+        return cls(members, groups, cells, levels, sizes)
+
+    @property
+    def keys(self) -> list[str]:
+        """The keys of the groups that were cut."""
+        return self.groups.keys
 
     def nearest_cells(self, queries: DataFrame, probes: int) -> DataFrame:
         """Repeat each query for every cell that it can reach with a ``detour`` of at most ``probes``.
@@ -142,16 +170,16 @@ class CellIndex:
         The detour is 1 for the query's own cell, 2 for the next nearest and so on; over several levels, those
         numbers multiply.
         """
+        return _each_step(self._routes(queries, partial(_detours, probes=probes)))
 
-        def detours(block: pa.Table, pivots: pa.Table) -> np.ndarray:
-            squares = _to_pivots(block, pivots)
-            nearest = squares.argsort(axis=1)[:, :probes]
-            total = block["detour"].to_numpy()[:, None] * np.arange(1, nearest.shape[1] + 1)
-            chosen = np.zeros(squares.shape, np.int64)
-            np.put_along_axis(chosen, nearest, total * (total <= probes), axis=1)
-            return chosen
-
-        return self._visits(queries, detours)
+    def ranked_cells(self, queries: DataFrame, probes: int) -> DataFrame:
+        """Add ``cells``: the list of each query's :meth:`nearest_cells`, its own first."""
+        routes = self._routes(queries, partial(_detours, probes=probes))
+        if len(self.levels) > 1:
+            others = (F.first(name).alias(name) for name in queries.drop(*self.keys, "id").columns)
+            routes = routes.groupBy(*self.keys, "id").agg(*others, F.expr("flatten(collect_list(steps)) AS steps"))
+        in_order = "sort_array(transform(steps, step -> struct(step.detour AS detour, step.cell AS cell))).cell"
+        return routes.selectExpr(*queries.columns, f"{in_order} AS cells")
 
     @property
     def longest_detour(self) -> int:
@@ -180,10 +208,11 @@ class CellIndex:
                     reachable &= pivots["latest"].to_numpy() >= stamps - lag.most
             return reachable
 
-        return replace(self, levels=[level.with_extents() for level in self.levels])._visits(queries, choose)
+        measured = replace(self, levels=[level.with_extents() for level in self.levels])
+        return _each_step(measured._routes(queries, choose))
 
-    def _visits(self, queries: DataFrame, choose: Callable) -> DataFrame:
-        """Walk down the levels. ``choose`` gives each query's detour to each pivot, or 0 to leave it out."""
+    def _routes(self, queries: DataFrame, choose: Callable) -> DataFrame:
+        """Walk down to the ``steps`` into the last level. ``choose`` gives the detour to each pivot, or 0 for none."""
 
         def branch(block: pa.Table, pivots: pa.Table | None) -> Columns:
             if pivots is None:
@@ -195,17 +224,30 @@ class CellIndex:
             steps = pa.StructArray.from_arrays([cells, detours.astype(np.int64)], ["cell", "detour"])
             return columns_of(block, steps=to_lists(np.bincount(rows, minlength=len(block)), steps))
 
-        visits = queries.drop("cell").selectExpr("*", "0L AS cell", "1L AS detour")
+        routes = queries.drop("cell").selectExpr("*", "array(struct(0L AS cell, 1L AS detour)) AS steps")
         for level in self.levels:
-            branched = level.apply(visits, branch, "steps array<struct<cell: bigint, detour: bigint>>")
-            visits = branched.selectExpr("* EXCEPT (cell, detour, steps)", "inline(steps)")
-        return visits
+            branched = level.apply(_each_step(routes), branch, "steps array<struct<cell: bigint, detour: bigint>>")
+            routes = materialize(branched.drop("cell", "detour"))
+        return routes
+
+
+def _each_step(routes: DataFrame) -> DataFrame:
+    return routes.selectExpr("* EXCEPT (steps)", "inline(steps)")
+
+
+def _detours(block: pa.Table, pivots: pa.Table, probes: int) -> np.ndarray:
+    squares = _to_pivots(block, pivots)
+    nearest = squares.argsort(axis=1, kind="stable")[:, :probes]
+    total = block["detour"].to_numpy()[:, None] * np.arange(1, nearest.shape[1] + 1)
+    chosen = np.zeros(squares.shape, np.int64)
+    np.put_along_axis(chosen, nearest, total * (total <= probes), axis=1)
+    return chosen
 
 
-def _choose_pivots(members: DataFrame, parents: Groups, target_rows: int, branches: int) -> DataFrame:
+def _choose_pivots(members: DataFrame, parents: Groups, wanted: str, target_rows: int) -> DataFrame:
     """Rough k-means centres of a bounded sample of each parent cell, as ``child`` and ``pivot``."""
     keys = parents.keys
-    plan = parents.sizes.selectExpr("*", f"least(ceil(group_rows / {target_rows}), {branches}) AS wanted")
+    plan = parents.sizes.selectExpr("*", f"{wanted} AS wanted")
     sample = parents.attach(members.select(*keys, "id", "embedding"), plan).where(
         f"pmod(xxhash64(id, cell), group_rows) < wanted * {_SAMPLE_PER_PIVOT}"
     )

@@ -1,33 +1,36 @@
 """Nearest-neighbour and radius search within groups of vectors.
 
 Pairs never become rows: a task compares one block of queries with one block of candidates by a matrix
-product and returns only the matches. Small groups are a single block. Large groups are cut into
-:mod:`cells <newsflow.operators.cells>`. An exact search then looks in each query's own cell to bound its
-distance, and afterwards in every cell within that bound; an approximate one looks in the nearest few cells,
-as many as a trial shows to be needed. Lists are always complete, and distances always exact.
+product and returns only the matches. Groups are cut into :mod:`cells <newsflow.operators.cells>`.
+
+An exact search looks in each query's own cell to bound its distance, and then filters and refines. Only a short
+:mod:`sketch <newsflow.operators.sketches>` of the query goes to the cells within that bound, and meets the sketches of
+their members. Full vectors are fetched for just those queries and members that the sketches cannot rule out.
+An approximate search looks in the nearest few cells, as many as a trial shows to be needed. Lists are always
+complete, and distances always exact. For the neighbours of all points at once, see :mod:`newsflow.operators.descent`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsflow.arrays import to_lists, to_matrix
+from newsflow.operators import sketches
 from newsflow.operators.block_search import Matches, Search, Side, match_blocks, useful_copies
-from newsflow.operators.cells import CellIndex
+from newsflow.operators.cells import CellIndex, CellSizes
 from newsflow.operators.groups import Columns, Groups, by_size, columns_of, map_small_groups, output_schema, packed
-from newsflow.runtime import materialize, measured
+from newsflow.runtime import broadcast_if_small, materialize, measured
 from newsflow.session import block_rows
 
-DEFAULT_RECALL = 0.96
-
+_LEAST_CELL_ROWS = 64
 # About this many queries per group take part in the trial.
 _TRIAL_QUERIES = 256
 _WIDENING = 16
@@ -39,16 +42,22 @@ def find_neighbours(points: DataFrame, keys: Sequence[str], search: Search) -> D
 
     ``points`` has the ``keys``, an ``id`` and an ``embedding``, and a whole-number ``stamp`` if the search
     has a lag. Optional flags ``seeks`` and ``offered`` limit which rows are queries and which candidates.
-    ``rank`` counts from 1; a radius search has none.
+    ``rank`` counts from 1; a radius search has none. Every group is searched across the cluster.
     """
-    defaults = {"seeks": "true", "offered": "true", "stamp": "0L"}
-    optional = (name if name in points.columns else f"{value} AS {name}" for name, value in defaults.items())
-    points = points.selectExpr(*keys, "id", "embedding", *optional)
+    points = _with_roles(points, keys)
+    return _search_large(points, Groups.of(points, keys, "id"), search, always_split=True)
+
+
+def find_neighbours_in_each(points: DataFrame, keys: Sequence[str], search: Search) -> DataFrame:
+    """An exact :func:`find_neighbours` for very many groups. Those that fit in a block take one shuffle in all."""
+    if not search.is_exact:
+        raise ValueError("Small groups are searched exactly, so the large ones among them must be too.")
+    points = _with_roles(points, keys)
     groups = Groups.of(points, keys, "id")
     return by_size(points, groups, partial(_search_small, search=search), partial(_search_large, search=search))
 
 
-def build_index(candidates: DataFrame, groups: Groups, search: Search) -> CellIndex:
+def build_index(candidates: DataFrame, groups: Groups, search: Search, always_split: bool = False) -> CellIndex:
     """Cells of a size that suits ``search``. Comparing a few blocks outright is cheaper than pruning exactly."""
     rows = block_rows(candidates.sparkSession)
     split_above, target = (4 * rows, rows // 2) if search.is_exact else (rows, rows // 8)
@@ -57,7 +66,8 @@ def build_index(candidates: DataFrame, groups: Groups, search: Search) -> CellIn
         block = block.sort_by("id")
         return block.take(useful_copies(to_matrix(block["embedding"]), block["stamp"].to_numpy(), search))
 
-    return CellIndex.build(candidates, groups, split_above, max(target, 1), thin if search.k else None)
+    sizes = CellSizes(split_above, max(target, 1), _LEAST_CELL_ROWS if always_split else None)
+    return CellIndex.build(candidates, groups, sizes, thin if search.k else None)
 
 
 def search_index(index: CellIndex, queries: DataFrame, askers: Groups, search: Search) -> DataFrame:
@@ -65,31 +75,60 @@ def search_index(index: CellIndex, queries: DataFrame, askers: Groups, search: S
     keys = askers.keys
     limit = float("inf") if search.radius is None else float(search.radius)
     queries = queries.select(*keys, "id", "embedding", "stamp", F.lit(limit).alias("reach"))
-    if not (search.k and index.levels):
-        return _best_matches(_search_cells(index, index.reachable_cells(queries, search.lag), search), keys, search)
+    if not index.levels:
+        return _best_matches(_search_cells(index, index.nearest_cells(queries, 1), search), keys, search)
+    if not search.k:
+        return _best_matches(_filter_and_refine(index, queries.selectExpr("*", "-1L AS home"), search), keys, search)
     if search.is_exact:
         return _search_exactly(index, queries, search)
     return _search_nearby(index, queries, search, search.probes or _probes_needed(index, queries, askers, search))
 
 
+def _with_roles(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    defaults = {"seeks": "true", "offered": "true", "stamp": "0L"}
+    optional = (name if name in points.columns else f"{value} AS {name}" for name, value in defaults.items())
+    return points.selectExpr(*keys, "id", "embedding", *optional)
+
+
 def _search_exactly(index: CellIndex, queries: DataFrame, search: Search) -> DataFrame:
     """The matches in a query's own cell bound its distance; only other cells within that bound are visited."""
-    keys = index.cells.keys[:-1]
+    keys = index.keys
     homes = index.nearest_cells(queries, 1)
     at_home = materialize(_search_cells(index, homes, search))
     slack = 0 if search.cosine_decimals is None else 4 * 10.0**-search.cosine_decimals
     last_matches = _best_matches(at_home, keys, search).where(f"rank = {search.k}")
     bounds = last_matches.selectExpr(*keys, "id", f"greatest(distance, sqrt(distance * distance + {slack})) AS bound")
-    bounded = homes.join(bounds, [*keys, "id"], "left").selectExpr(
+    bounded = homes.join(broadcast_if_small(bounds, index.groups.rows), [*keys, "id"], "left").selectExpr(
         "* EXCEPT (reach, bound, cell, detour)", "coalesce(bound, reach) AS reach", "cell AS home"
     )
-    abroad = _search_cells(index, index.reachable_cells(bounded, search.lag).where("cell != home"), search)
-    return _best_matches(at_home.unionByName(abroad), keys, search)
+    return _best_matches(at_home.unionByName(_filter_and_refine(index, bounded, search)), keys, search)
+
+
+def _filter_and_refine(index: CellIndex, queries: DataFrame, search: Search) -> DataFrame:
+    """The lists of matches within each query's ``reach``, in all cells but its ``home``."""
+    keys, groups = index.keys, index.groups
+    axes, labels = sketches.fit_axes(index.members, groups), [*keys, "cell", "id"]
+    visits = index.reachable_cells(sketches.with_sketches(queries, groups, axes), search.lag).where("cell != home")
+    visits = visits.select(*labels, "sketch", "stamp", "reach")
+    members = sketches.with_sketches(index.members, groups, axes).select(*labels, "sketch", "stamp")
+
+    def sift(visitors: pa.Table, hosts: pa.Table) -> Columns:
+        hosts = hosts.sort_by("id")
+        asks, answers = sketches.surviving(visitors, hosts, search) if len(hosts) else ([], [])
+        sides = [visitors.take(np.flatnonzero(asks)), hosts.take(np.flatnonzero(answers))]
+        return columns_of(pa.concat_tables(sides, promote_options="default"))
+
+    schema = output_schema(visits, [*labels, "reach"])
+    sifted = Groups.of(visits, index.cells.keys, "id").meet(visits, members, sift, schema, index.cells)
+    left, [asking, answering] = measured(sifted.distinct(), "count(reach)", "count_if(reach IS NULL)")
+    fetched = queries.drop("reach").join(broadcast_if_small(left.where("reach IS NOT NULL"), asking), [*keys, "id"])
+    hosts = index.members.join(broadcast_if_small(left.where("reach IS NULL"), answering), [*keys, "id"], "semi")
+    return _search_cells(replace(index, members=hosts), materialize(fetched), search)
 
 
 def _search_nearby(index: CellIndex, queries: DataFrame, search: Search, probes: int) -> DataFrame:
     """Look in the nearest cells. Queries that find fewer than ``k`` matches there look again, further afield."""
-    keys = index.cells.keys[:-1]
+    keys = index.keys
     lists = _search_cells(index, index.nearest_cells(queries, probes), search)
     everyone = lists.unionByName(queries.select(*keys, "id"), allowMissingColumns=True)
     merged, [short] = measured(_merged_lists(everyone, keys, search), f"count_if(size(matches) < {search.k})")
@@ -130,7 +169,7 @@ def _search_small(points: DataFrame, groups: Groups, search: Search) -> DataFram
     return map_small_groups(points, keys, within_groups, schema, groups.rows, order=["id"])
 
 
-def _search_large(points: DataFrame, groups: Groups, search: Search) -> DataFrame:
+def _search_large(points: DataFrame, groups: Groups, search: Search, always_split: bool = False) -> DataFrame:
     points = packed(points)
     if search.lag and search.lag.most:
         # All admissible candidates lie in the query's own period or in the one before.
@@ -138,7 +177,7 @@ def _search_large(points: DataFrame, groups: Groups, search: Search) -> DataFram
         points = points.selectExpr("*", f"explode(array({period}, {period} + 1)) AS period")
         points = points.withColumn("seeks", F.expr(f"seeks AND period = {period}"))
         groups = Groups.of(points, [*groups.keys, "period"], "id")
-    index = build_index(points.where("offered").drop("seeks", "offered"), groups, search)
+    index = build_index(points.where("offered").drop("seeks", "offered"), groups, search, always_split)
     queries = points.where("seeks")
     askers = groups if search.is_exact else Groups.of(queries, groups.keys, "id")
     return search_index(index, queries, askers, search).drop("period", "cell")
@@ -146,7 +185,7 @@ def _search_large(points: DataFrame, groups: Groups, search: Search) -> DataFram
 
 def _search_cells(index: CellIndex, visits: DataFrame, search: Search) -> DataFrame:
     """One list of ``matches`` for each visit, and block of the visited cell, that has any."""
-    keys = index.cells.keys[:-1]
+    keys = index.keys
     # Every pair of a tile may lie within a radius, so those tiles are smaller.
     tile_rows = None if search.k else max(block_rows(visits.sparkSession) // 4, 1)
     visitors = Groups.of(visits, index.cells.keys, "id")
@@ -179,10 +218,8 @@ def _probes_needed(index: CellIndex, queries: DataFrame, askers: Groups, search:
 def _compare_blocks(visitors: pa.Table, members: pa.Table, search: Search) -> Columns:
     """The visitors that have any ``matches`` among the members, each with the list of them."""
     members = members.sort_by("id")
-    # A visitor that is also a member goes by its row among the members, so it cannot match itself.
-    known_as = pc.index_in(visitors["id"], members["id"]).fill_null(-1).to_numpy()
-    queries = Side(to_matrix(visitors["embedding"]), known_as, visitors["stamp"].to_numpy())
-    candidates = Side(to_matrix(members["embedding"]), np.arange(len(members)), members["stamp"].to_numpy())
+    own, theirs = to_matrix(visitors["embedding"]), to_matrix(members["embedding"])
+    queries, candidates = Side.of_blocks(visitors, own, members, theirs)
     found = Matches.joined(list(match_blocks(queries, candidates, visitors["reach"].to_numpy(), search)))
 
     neighbour, cell = (members[name].take(found.candidates).combine_chunks() for name in ("id", "cell"))

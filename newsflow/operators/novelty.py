@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsflow.functions.vectors import vector_digest
 from newsflow.operators.block_search import Lag, Search
 from newsflow.operators.groups import Groups
-from newsflow.operators.neighbours import find_neighbours
+from newsflow.operators.neighbours import find_neighbours_in_each
 from newsflow.operators.ranking import running_minimum, running_total
 from newsflow.runtime import materialize
 from newsflow.session import block_rows
@@ -24,13 +24,13 @@ def novelty(stories: DataFrame, memory: int) -> DataFrame:
     stories = stories.withColumn("story", vector_digest("embedding"))
     copies, crowd = Groups.of(stories, ["ticker", "story"], "id"), block_rows(stories.sparkSession) // 4
     if copies.largest <= crowd:
-        nearest = find_neighbours(stories, ["ticker"], search)
+        nearest = find_neighbours_in_each(stories, ["ticker"], search)
     else:
         # The copies of a much repeated story would all be compared with each other, only to find distance 0.
         crowds = copies.larger_than(crowd)
         repeats = materialize(_recent_copies(crowds.attach(stories, crowds.sizes, "semi"), memory))
         others = stories.join(repeats, ["ticker", "id"], "left").selectExpr("*", "neighbour IS NULL AS seeks")
-        nearest = find_neighbours(others, ["ticker"], search).unionByName(repeats, allowMissingColumns=True)
+        nearest = find_neighbours_in_each(others, ["ticker"], search).unionByName(repeats, allowMissingColumns=True)
     return _predecessor_counts(stories, memory).join(nearest.drop("rank"), ["ticker", "id"], "left")
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from newsflow.arrays import first_occurrences, to_matrix, to_vectors
 from newsflow.functions.vectors import vector_digest
 from newsflow.operators import kmeans, pca, umap
+from newsflow.operators.descent import Descent, distinct_points
 from newsflow.operators.groups import (
     Columns,
     Groups,
@@ -32,19 +33,23 @@ from newsflow.runtime import materialize, run_together
 class Reduction:
     """What to fit. A count is a number, or the name of a key column that holds each group's own.
 
-    ``n_clusters=None`` leaves out the clusters, and ``with_umap=False`` the layout. The layout rests on at least
-    the share ``recall`` of the true neighbours, as measured in a trial; with 1 its graph is exact at every size.
+    ``n_clusters=None`` leaves out the clusters, and ``with_umap=False`` the layout. ``descent`` tunes the search
+    for the neighbours in :func:`reduce_vectors`; with ``None`` it is exact. With ``spectral_start``, its maps
+    start from the spectrum of their graphs instead of from the principal components alone.
     """
 
     n_components: int | str = 2
     n_clusters: int | str | None = 4
     with_umap: bool = True
     seed: int = 0
-    recall: float = umap.DEFAULT_RECALL
+    descent: Descent | None = Descent()
+    spectral_start: bool = False
 
     def __post_init__(self) -> None:
         if any(isinstance(count, int) and count < 1 for count in (self.n_components, self.n_clusters)):
             raise ValueError("The numbers of components and of clusters must be positive.")
+        if self.spectral_start and not isinstance(self.n_components, int):
+            raise ValueError("A spectral start needs one number of components for all groups.")
 
     @property
     def projections(self) -> list[str]:
@@ -63,32 +68,51 @@ class Reduction:
         return dict.fromkeys(self.projections, "array<double>") | clusters | {"explained": "double"}
 
 
-def reduce_vectors(vectors: DataFrame, keys: Sequence[str], fit: Reduction, least_distinct: int | str = 1) -> DataFrame:
+def reduce_vectors(vectors: DataFrame, keys: Sequence[str], fit: Reduction) -> DataFrame:
     """Replace ``embedding`` by the arrays ``pc`` and ``umap``, and by ``cluster_pc`` and ``cluster_umap``.
 
-    Rows are identified by ``news_id`` within each group of ``keys``. They also get their group's number of
-    ``points``, and ``explained``, the share of its variance that ``pc`` holds. A group with fewer distinct
-    vectors than ``least_distinct``, a number or SQL over the keys, keeps its rows but gets nulls.
+    Rows are identified by ``news_id`` within each group of ``keys``. Every group is fitted across the cluster, by
+    the same method at every size, which suits a few groups such as the fields.
+    """
+    vectors = packed(vectors)
+    return _reduce_across(vectors, Groups.of(vectors, keys), fit)[0].drop("story")
+
+
+def reduce_each(vectors: DataFrame, keys: Sequence[str], fit: Reduction, least_distinct: int | str = 1) -> DataFrame:
+    """:func:`reduce_vectors` for very many groups, such as tickers. Every map rests on the exact neighbours.
 
-    The many small groups take one shuffle in all; large ones are fitted across the cluster.
+    Rows also get their group's number of ``points``, and ``explained``, the share of its variance that ``pc`` holds.
+    A group with fewer distinct vectors than ``least_distinct``, a number or SQL over the keys, keeps its rows but
+    gets nulls. The small groups take one shuffle in all; large ones are fitted across the cluster.
     """
+    if fit.spectral_start:
+        raise ValueError("The maps of very many groups start from their principal components.")
     vectors = vectors.selectExpr("*", f"bigint({least_distinct}) AS least_distinct")
-    draw = kmeans.draw_of("news_id", fit.seed)
     added = ", ".join(f"{name} {kind}" for name, kind in fit.outputs.items()) + ", points bigint"
     schema = output_schema(vectors, vectors.drop("embedding", "least_distinct").columns, added)
-    kernel = partial(_reduce_blocks, fit=fit)
-    return by_size(
-        vectors,
-        Groups.of(vectors, keys),
-        lambda rows, groups: map_small_groups(rows.select("*", draw), keys, kernel, schema, groups.rows, ["news_id"]),
-        lambda rows, groups: _reduce_large(rows, groups, fit).select(*schema.names),
-    )
 
+    def small(rows: DataFrame, groups: Groups) -> DataFrame:
+        drawn = rows.select("*", kmeans.draw_of("news_id", fit.seed))
+        return map_small_groups(drawn, keys, partial(_reduce_blocks, fit=fit), schema, groups.rows, ["news_id"])
+
+    def large(rows: DataFrame, groups: Groups) -> DataFrame:
+        rows, models = _reduce_across(packed(rows), groups, replace(fit, descent=None))
+        counts = rows.groupBy(*keys).agg(F.expr("count(*) AS points"), F.expr("count(DISTINCT story) AS stories"))
+        held = "aggregate(variances, 0D, (total, variance) -> total + variance) / total_variance"
+        shares = models.selectExpr(*keys, f"if(total_variance > 0, least({held}, 1D), NULL) AS explained")
+        only_if_enough = {name: F.expr(f"if(stories >= least_distinct, {name}, NULL)") for name in fit.outputs}
+        return groups.attach(groups.attach(rows, shares), counts).withColumns(only_if_enough).select(*schema.names)
+
+    return by_size(vectors, Groups.of(vectors, keys), small, large)
 
-def _reduce_large(vectors: DataFrame, groups: Groups, fit: Reduction) -> DataFrame:
-    """Components and their clusters are fitted while the neighbours are found; the layout then needs both."""
+
+def _reduce_across(vectors: DataFrame, groups: Groups, fit: Reduction) -> tuple[DataFrame, DataFrame]:
+    """The fitted rows, each with its ``story``, and the PCA models.
+
+    Components and their clusters are fitted while the neighbours are found; the layout then needs both.
+    """
     keys, centres = groups.keys, {}
-    vectors = packed(vectors).withColumn("story", vector_digest("embedding"))
+    vectors = vectors.withColumn("story", vector_digest("embedding"))
 
     def fit_centres(points: DataFrame, name: str) -> None:
         if name in fit.clustered:
@@ -99,32 +123,28 @@ def _reduce_large(vectors: DataFrame, groups: Groups, fit: Reduction) -> DataFra
         fit_centres(projection.scores, "pc")
         return projection
 
-    def link_stories() -> tuple[DataFrame, DataFrame] | None:
+    def link_stories() -> tuple[umap.LargeGraph, DataFrame] | None:
         if not fit.with_umap:
             return None
-        figures = ("min(news_id) AS id", "count(*) AS copies", "first(embedding) AS embedding")
-        distinct = materialize(vectors.groupBy(*keys, "story").agg(*map(F.expr, figures)))
-        graph = umap.link_points(distinct, keys, fit.recall)
-        return graph.homes, umap.patch_plans(graph, groups)
+        stories = distinct_points(vectors, keys, "news_id")
+        graph = umap.link_points(stories, Groups.of(stories, keys, "id"), fit.descent)
+        return graph, umap.patch_plans(graph, groups)
 
     (scores, models), linked = run_together(vectors.sparkSession, fit_components, link_stories)
     rows = scores
     if linked:
-        homes, plans = linked
-        firsts = homes.join(scores.selectExpr(*keys, "news_id AS id", "story", "pc"), [*keys, "id"])
+        graph, plans = linked
+        firsts = graph.homes.join(scores.selectExpr(*keys, "news_id AS id", "story", "pc"), [*keys, "id"])
         starts = materialize(groups.attach(firsts, models.select(*keys, "variances")))
+        if fit.spectral_start:
+            starts = umap.unfolded(starts, graph, keys, fit.n_components, fit.seed)
         positions = umap.lay_out(plans, starts, groups, fit.seed).join(starts, [*keys, "id"])
         rows = materialize(scores.join(positions.selectExpr(*keys, "story", "position AS umap"), [*keys, "story"]))
         fit_centres(rows, "umap")
 
     for name, model in centres.items():
         rows = kmeans.assign_clusters(rows, groups, model, name).selectExpr(*rows.columns, f"cluster AS cluster_{name}")
-
-    counts = scores.groupBy(*keys).agg(F.expr("count(*) AS points"), F.expr("count(DISTINCT story) AS stories"))
-    held = "aggregate(variances, 0D, (total, variance) -> total + variance)"
-    shares = models.selectExpr(*keys, f"if(total_variance > 0, least({held} / total_variance, 1D), NULL) AS explained")
-    only_if_enough = {name: F.expr(f"if(stories >= least_distinct, {name}, NULL)") for name in fit.outputs}
-    return groups.attach(groups.attach(rows, shares), counts).withColumns(only_if_enough)
+    return rows.drop("residual"), models
 
 
 class _Block(NamedTuple):

@@ -4,7 +4,7 @@ Linked points attract and random points repel each other, starting from the prin
 the fuzzy graph of all rows: copies fill each other's neighbour slots, and every link pulls on both its ends.
 Equal vectors move as one point, under the mean of the forces on them, and repel as strongly as all together.
 
-A large group is laid out in patches, which are the cells of its neighbour search, so most links stay within a
+A group is laid out in patches, which are the cells of its neighbour search, so most links stay within a
 task. Every few epochs, the patches tell each other where the far ends of their links now are.
 """
 
@@ -22,13 +22,16 @@ from pyspark.sql import functions as F
 
 from newsflow.arrays import to_lists, to_matrix, to_vectors
 from newsflow.operators.block_search import Search, block_neighbours
+from newsflow.operators.descent import Descent, descend
 from newsflow.operators.fuzzy_graph import NEIGHBOURS, links_with_copies, weight_among_copies, weighted_links
 from newsflow.operators.groups import Columns, Groups, cogrouped, columns_of, gathered, output_schema
+from newsflow.operators.joins import lookup
 from newsflow.operators.neighbours import build_index, find_neighbours, search_index
+from newsflow.operators.spectral import LEAST_WEIGHT, spectral_coordinates
 from newsflow.runtime import materialize
 from newsflow.session import block_rows
 
-# The share of the true neighbours that a large group's search must find in a trial; 1 asks for an exact search.
+# The share of the newcomers' true neighbours that must be found in a trial; 1 asks for an exact search.
 DEFAULT_RECALL = 0.99
 
 # Similarity on the map is 1 / (1 + a * distance^(2b)); these a and b give a minimum distance of 0.1.
@@ -89,11 +92,8 @@ def link_block(vectors: np.ndarray, copies: np.ndarray) -> Links:
     return Links(heads, tails, copies[heads] * chosen + copies[tails] * returned - chosen * returned, returned > 0)
 
 
-def link_points(vectors: DataFrame, keys: Sequence[str], recall: float) -> LargeGraph:
-    """:func:`link_block` for groups of any size.
-
-    ``vectors`` is stored, with each distinct ``embedding`` of a group once, its smallest ``id`` and its ``copies``.
-    """
+def link_points(points: DataFrame, groups: Groups, descent: Descent | None = None) -> LargeGraph:
+    """:func:`link_block` for the ``distinct_points`` of groups of any size; by a ``descent``, or else exactly."""
 
     @F.arrow_udf("array<double>")
     def choose(copies: pa.Array, their_copies: pa.Array, distances: pa.Array) -> pa.Array:
@@ -101,20 +101,10 @@ def link_points(vectors: DataFrame, keys: Sequence[str], recall: float) -> Large
         chosen = links_with_copies(copies.to_numpy(), pc.list_parent_indices(distances).to_numpy(), theirs, lengths)
         return to_lists(pc.list_value_length(distances).to_numpy(), chosen)
 
-    groups, search = Groups.of(vectors, keys, "id"), Search(k=NEIGHBOURS, recall=recall)
-    index = build_index(vectors.selectExpr("*", "0L AS stamp"), groups, search)
-    # A cell that is still too large for a task becomes several patches.
-    homes = index.cells.attach(index.members, index.cells.block_counts("blocks"))
-    homes = materialize(homes.selectExpr(*keys, "id", "copies", "xxhash64(cell, pmod(xxhash64(id), blocks)) AS patch"))
-    others = homes.selectExpr(*keys, "id AS neighbour", "copies AS their_copies", "patch AS their_patch")
+    keys, lists = groups.keys, descend(points, groups, NEIGHBOURS, descent) if descent else _exact_lists(points, groups)
     pair = f"OVER (PARTITION BY {', '.join(keys)}, least(id, neighbour), greatest(id, neighbour))"
     links = (
-        search_index(index, index.members, groups, search)
-        .join(others, [*keys, "neighbour"])
-        .groupBy(*keys, "id")
-        .agg(F.expr("sort_array(collect_list(struct(rank, neighbour, their_patch, their_copies, distance))) AS near"))
-        .join(homes, [*keys, "id"])
-        .withColumn("chosen", choose("copies", "near.their_copies", "near.distance"))
+        lists.withColumn("chosen", choose("copies", "near.their_copies", "near.distance"))
         .selectExpr(*keys, "patch", "id", "copies", "inline(arrays_zip(near, chosen))")
         .where("chosen > 0")
         .select("*", "near.neighbour", "near.their_patch")
@@ -122,7 +112,7 @@ def link_points(vectors: DataFrame, keys: Sequence[str], recall: float) -> Large
         .withColumn("weight", F.expr(f"sum(copies * chosen) {pair} - if(mutual, twice, 0)"))
         .select(*keys, "patch", "id", "neighbour", "their_patch", "weight", "mutual")
     )
-    return LargeGraph(homes, links)
+    return LargeGraph(lists.drop("near"), links)
 
 
 def patch_plans(graph: LargeGraph, groups: Groups) -> DataFrame:
@@ -148,6 +138,22 @@ def patch_plans(graph: LargeGraph, groups: Groups) -> DataFrame:
     return materialize(entries.agg(*map(F.expr, lists)))
 
 
+def unfolded(starts: DataFrame, graph: LargeGraph, keys: Sequence[str], count: int, seed: int) -> DataFrame:
+    """Store the ``starts`` of :func:`lay_out` with spectral coordinates in place of their ``count`` scores.
+
+    Each connected part keeps the centre and the spread that its scores have, so that the parts start apart. Parts
+    that are too small for a spectrum keep their scores.
+    """
+    once = graph.links.where(f"weight >= {LEAST_WEIGHT} AND (id < neighbour OR NOT mutual)")
+    spectra = spectral_coordinates(once.withColumnsRenamed({"id": "id_a", "neighbour": "id_b"}), keys, count, seed)
+    placed = materialize(starts.join(spectra, [*keys, "id"], "left").withColumn("part", F.struct(*keys, "component")))
+    extents = ", ".join(f"struct(avg(pc[{axis}]) AS centre, stddev_pop(pc[{axis}]) AS spread)" for axis in range(count))
+    frames = placed.groupBy("part").agg(F.expr(f"array({extents}) AS frame"))
+    scaled = "zip_with(spectral, frame, (item, axis) -> axis.centre + axis.spread * item * sqrt(points))"
+    moved = lookup(placed, frames, "part", "id").withColumn("pc", F.expr(f"coalesce({scaled}, pc)"))
+    return materialize(moved.select(*starts.columns))
+
+
 def lay_out(plans: DataFrame, starts: DataFrame, groups: Groups, seed: int) -> DataFrame:
     """The ``position`` of every ``id`` in :func:`patch_plans`, for groups that need not fit in a task.
 
@@ -213,6 +219,23 @@ def place_on_map(
     return weighted_links(neighbours, keys, carry=["anchor"]).select(*keys, "id", position.alias("position"))
 
 
+def _exact_lists(points: DataFrame, groups: Groups) -> DataFrame:
+    """What :func:`newsflow.operators.descent.descend` returns, with the true neighbours."""
+    keys, search = groups.keys, Search(k=NEIGHBOURS)
+    index = build_index(points.selectExpr("*", "0L AS stamp"), groups, search, always_split=True)
+    # A cell that is still too large for a task becomes several patches.
+    homes = index.cells.attach(index.members, index.cells.block_counts("blocks"))
+    homes = homes.selectExpr(*keys, "id", "copies", "xxhash64(cell, pmod(xxhash64(id), blocks)) AS patch")
+    others = homes.selectExpr(*keys, "id AS neighbour", "copies AS their_copies", "patch AS their_patch")
+    lists = (
+        search_index(index, index.members, groups, search)
+        .join(others, [*keys, "neighbour"])
+        .groupBy(*keys, "id")
+        .agg(F.expr("sort_array(collect_list(struct(distance, neighbour, their_patch, their_copies))) AS near"))
+    )
+    return materialize(homes.join(lists, [*keys, "id"], "left").withColumn("near", F.expr("coalesce(near, array())")))
+
+
 def _pulls(links: Links, copies: np.ndarray) -> tuple[np.ndarray, ...]:
     """``(pulled, towards, weight per row)`` for the first points, whose ``copies`` are given."""
     back, repeated = ~links.mutual & (links.tails < len(copies)), np.flatnonzero(copies > 1)

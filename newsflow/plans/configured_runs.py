@@ -18,7 +18,7 @@ from newsflow.models.token_tables import TokenClassifier
 from newsflow.operators import cleaning, inference
 from newsflow.operators.joins import lookup
 from newsflow.operators.market import MarketWindow, with_market_change
-from newsflow.operators.reduction import Reduction, reduce_vectors
+from newsflow.operators.reduction import Reduction, reduce_each
 from newsflow.plans.inputs import load_encoder, read_sessions
 from newsflow.plans.updates import merge_into
 from newsflow.runtime import distinct_values, lookup_side, materialize, output_folder, run_together, spread
@@ -146,7 +146,7 @@ def _sentiments_per_model(texts: DataFrame, weights: DataFrame) -> DataFrame:
 def _coordinates_per_run(embeddings: DataFrame, runs: DataFrame, seed: int) -> DataFrame:
     """Fit each run and field on its own, and put the two fields of an article side by side."""
     vectors = embeddings.drop("n_tokens", "content").join(runs.select("run_id", "nb_comp", "nb_clust"), "run_id")
-    reduced = reduce_vectors(
+    reduced = reduce_each(
         vectors,
         ["run_id", "nb_comp", "nb_clust", "field"],
         Reduction(n_components="nb_comp", n_clusters="nb_clust", seed=seed),

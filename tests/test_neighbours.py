@@ -7,10 +7,11 @@ import pandas as pd
 import pytest
 
 from newsflow import plans
+from newsflow.operators import neighbours, sketches
 from newsflow.operators.block_search import Lag, Search
 from newsflow.operators.fuzzy_graph import link_strengths
 from newsflow.operators.groups import Groups
-from newsflow.operators.neighbours import build_index, find_neighbours
+from newsflow.operators.neighbours import build_index, find_neighbours, find_neighbours_in_each
 from tests.support import all_distances, as_pandas, assert_same_rows, matrix, rows_of, saved_vectors, stated, utc
 
 
@@ -60,7 +61,7 @@ def brute_force(points: pd.DataFrame, search: Search) -> list[tuple]:
 )
 def test_search_is_exact_despite_ties_and_copies(spark, any_blocks, search):
     points = scattered_points()
-    found = find_neighbours(spark.createDataFrame(points), ["family"], search)
+    found = find_neighbours_in_each(spark.createDataFrame(points), ["family"], search)
     assert rows_of(found, "id", "distance", "neighbour") == brute_force(points, search)
 
 
@@ -91,6 +92,31 @@ def test_exact_search_skips_most_cells(spark, small_blocks):
     assert visits.count() < 0.25 * points.count() * index.cells.count
 
 
+@pytest.mark.parametrize(("width", "scale"), [(3, 1e-6), (100, 1.0), (384, 1e6)])
+def test_sketches_never_overstate_a_distance(width, scale):
+    random = np.random.default_rng(width)
+    vectors = scale * random.standard_cauchy((150, width)) * (random.random((150, 1)) < 0.9)
+    axes = np.vstack([np.linalg.qr(random.normal(size=(width, width))).Q, np.zeros((192, width))])
+    points, errors = sketches.unpacked(sketches.sketch(vectors, axes[:192]))
+    bounds = all_distances(points.astype(float)) - errors - errors[:, None]
+    assert (bounds <= all_distances(vectors) * (1 + 1e-9)).all()
+
+
+def test_few_visits_outlast_the_sketches_and_no_pair_is_lost(spark, data_dir, monkeypatch):
+    points = saved_vectors(data_dir).rename(columns={"news_id": "id", "field": "family"})
+    points, refined, refine = points.assign(stamp=points["id"], seeks=True, offered=True), [], neighbours._search_cells
+
+    def counted(index, visits, search):
+        refined.extend([visits.count(), index.members.count()])
+        return refine(index, visits, search)
+
+    monkeypatch.setattr(neighbours, "_search_cells", counted)
+    search = Search(radius=0.4, lag=Lag(least=1))
+    found = rows_of(find_neighbours(spark.createDataFrame(points), ["family"], search), "id", "neighbour")
+    assert found == sorted((own, other) for own, _, other in brute_force(points, search))
+    assert 0 < max(refined) < 0.2 * len(points)
+
+
 def test_a_search_needs_either_k_or_a_radius():
     with pytest.raises(ValueError, match="either"):
         Search(k=1, radius=1.0)
@@ -133,10 +159,10 @@ def test_approximate_neighbours_are_mostly_the_true_ones(spark, any_blocks, requ
     for field, vectors in saved_vectors(folder).sort_values("news_id").groupby("field"):
         rows, distances = found[found["field"] == field], all_distances(matrix(vectors["embedding"]))
         assert rows["rank"].tolist() == list(range(1, 15)) * len(vectors)
-        neighbours = np.searchsorted(vectors["news_id"], rows["neighbour_id"]).reshape(-1, 14)
+        chosen = np.searchsorted(vectors["news_id"], rows["neighbour_id"]).reshape(-1, 14)
         reported = rows["distance"].to_numpy().reshape(-1, 14)
-        assert all(len({own, *others}) == 15 for own, others in enumerate(neighbours))
-        np.testing.assert_allclose(reported, np.take_along_axis(distances, neighbours, axis=1))
+        assert all(len({own, *others}) == 15 for own, others in enumerate(chosen))
+        np.testing.assert_allclose(reported, np.take_along_axis(distances, chosen, axis=1))
         assert (np.diff(reported) >= 0).all()
         assert (reported <= np.sort(distances)[:, [14]] + 1e-12).mean() >= 0.9
 
@@ -177,8 +203,8 @@ def test_link_strengths_at_their_edge_cases(distances):
 
 def test_fuzzy_graph_unites_both_directions(spark, any_blocks, awkward_dir):
     absent: dict[tuple, float] = {}
-    neighbours = stated(awkward_dir, "nearest_neighbours").to_pandas()
-    for (news_id, field), rows in neighbours.groupby(["news_id", "field"]):
+    nearest = stated(awkward_dir, "nearest_neighbours").to_pandas()
+    for (news_id, field), rows in nearest.groupby(["news_id", "field"]):
         for other, strength in zip(rows["neighbour_id"], slow_strengths(rows["distance"].to_numpy())):
             pair = (field, min(news_id, other), max(news_id, other))
             absent[pair] = absent.get(pair, 1.0) * (1 - strength)

@@ -7,7 +7,9 @@ import pytest
 from newsflow import plans
 from newsflow.arrays import first_occurrences
 from newsflow.operators import umap
-from newsflow.operators.reduction import Reduction, reduce_vectors
+from newsflow.operators.descent import Descent
+from newsflow.operators.groups import Groups
+from newsflow.operators.reduction import Reduction, reduce_each, reduce_vectors
 from newsflow.session import BLOCK_ROWS
 from newsflow.sources.tables import read_table
 from tests.support import (
@@ -65,7 +67,8 @@ def stories_with_copies() -> np.ndarray:
     return random.permutation(stories.astype(np.float32).repeat([200, *(2 + np.arange(30) % 15), *[1] * 369], axis=0))
 
 
-def test_the_graph_is_that_of_all_rows_at_every_block_size(spark, tables):
+@pytest.mark.parametrize("descent", [None, Descent()], ids=["by_ticker", "by_field"])
+def test_the_graph_is_that_of_all_rows_at_every_block_size(spark, tables, descent):
     vectors = stories_with_copies()
     first, which = first_occurrences(vectors)
     folder = tables(saved_embeddings=[(n, "X", "body", vector) for n, vector in enumerate(vectors)])
@@ -79,7 +82,8 @@ def test_the_graph_is_that_of_all_rows_at_every_block_size(spark, tables):
     distinct = {"field": "body", "id": first, "copies": np.bincount(which), "embedding": list(vectors[first])}
     for rows_per_block in (8192, 48):
         with session_settings(spark, {BLOCK_ROWS: rows_per_block}):
-            graph = umap.link_points(spark.createDataFrame(pd.DataFrame(distinct)), ["field"], recall=1)
+            points = spark.createDataFrame(pd.DataFrame(distinct))
+            graph = umap.link_points(points, Groups.of(points, ["field"], "id"), descent)
             links = rows_of(graph.links, "id", "neighbour", "weight")
         assert {frozenset(pair): weight for *pair, weight in links} == pytest.approx(expected)
 
@@ -100,12 +104,13 @@ def test_a_large_group_of_few_different_vectors(spark, any_blocks, tables, disti
     assert result["cluster_pc"].nunique() == result["cluster_umap"].nunique() == min(distinct, 4)
 
 
-def test_planted_clusters_become_islands_in_each_groups_own_number_of_dimensions(spark, any_blocks):
+@pytest.mark.parametrize("reduce", [reduce_vectors, reduce_each])
+def test_planted_clusters_become_islands_in_each_groups_own_number_of_dimensions(spark, any_blocks, reduce):
     planted = np.arange(400) % 4
     vectors = (np.eye(16)[planted] + np.random.default_rng(42).normal(0, 0.05, (400, 16))).astype(np.float32)
     points = pd.DataFrame({"news_id": range(400), "planted": planted, "embedding": list(vectors)})
     trials = spark.createDataFrame(points).selectExpr("*", "explode(array(2, 3)) AS width")
-    for width, rows in as_pandas(reduce_vectors(trials, ["width"], Reduction(n_components="width"))).groupby("width"):
+    for width, rows in as_pandas(reduce(trials, ["width"], Reduction(n_components="width"))).groupby("width"):
         assert matrix(rows["pc"]).shape == matrix(rows["umap"]).shape == (400, width)
         assert pd.crosstab(rows["planted"], rows["cluster_umap"]).max().sum() / 400 >= 0.95
 
@@ -127,7 +132,7 @@ def test_every_ticker_gets_a_trustworthy_map(spark, any_blocks, data_dir):
 
 def test_a_map_depends_on_its_seed_but_not_on_other_groups_or_batching(spark, tiny_dir):
     def busiest(vectors, seed):
-        reduced = reduce_vectors(vectors, ["ticker", "field"], Reduction(seed=seed))
+        reduced = reduce_each(vectors, ["ticker", "field"], Reduction(seed=seed))
         return rows_of(reduced.where("ticker = 'ZUVIQ'"), "news_id", "field", "umap", "cluster_umap")
 
     vectors = read_table(spark, tiny_dir, "saved_embeddings")
