@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from newsflow.functions.times import parse_time
+from newsflow.runtime import measured
 from newsflow.sources import files
+from newsflow.sources.csv_records import CsvRecords, fields_of
 
 # The texts that pandas reads as a missing value, besides the empty one.
 MISSING_TEXTS = (
@@ -66,53 +66,59 @@ def write_csv(frame: DataFrame, path: str, partition_by: str | None = None) -> N
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str | None = None,
-    missing_in: Sequence[str] | None = None,
-    line_end: str | None = "\n",
+    spark: SparkSession, path: str, schema: StructType | str, missing_in: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read headed CSV whose texts may span lines.
+    """Read the many files of :func:`write_csv` back, one task for each.
 
     Empty fields are null. So are the :data:`MISSING_TEXTS` in the text columns ``missing_in``, or in all text
-    columns by default. Without a ``schema``, a column is a number or a timestamp if all its values are.
-    Pass ``line_end=None`` for files whose records end in CR LF; line breaks within texts then become LF.
+    columns by default.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True)
-    if schema is None:
-        return _with_inferred_types(without_placeholders(reader.csv(path, lineSep=line_end), missing_in))
-
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     nested = {field.name: field.dataType for field in fields if isinstance(field.dataType, _NESTED)}
     stored = StructType()
     for field in fields:
         stored.add(field.name, StringType() if field.name in nested else field.dataType)
-    frame = reader.csv(path, stored, lineSep=line_end, mode="FAILFAST", enforceSchema=False)
-    frame = without_placeholders(frame, missing_in)
+    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n", mode="FAILFAST", enforceSchema=False)
+    frame = without_placeholders(reader.csv(path, stored), missing_in)
     return frame.withColumns({name: F.from_json(f"`{name}`", kind) for name, kind in nested.items()})
 
 
-def read_by_header(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The named ``columns`` as text, and the ``file`` of each row, from CSV files with any columns in any order.
+def read_by_header(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The named ``columns`` as text, from CSV files of any size, with any line endings and any columns in any order.
+
+    Each row also has its ``file`` and its ``position`` there, from 0. A file whose header lacks one of the columns
+    raises ``ValueError``, and a record with more or fewer fields than its header fails the job.
+    """
+    rows = _fields_by_name(CsvRecords(spark, paths), columns)
+    return rows.select(*(rows["values"][place].alias(name) for place, name in enumerate(columns)), "file", "position")
+
+
+def read_untyped_csv(spark: SparkSession, path: str) -> DataFrame:
+    """All columns of headed CSV from elsewhere. Each is a number or a timestamp if all its present values are."""
+    records = CsvRecords(spark, [path])
+    names = records.headers().agg(F.min_by("fields", "file")).first()[0] or []
+    texts = _fields_by_name(records, names).selectExpr(*(f"values[{place}]" for place in range(len(names))))
+    return _with_inferred_types(without_placeholders(texts.toDF(*names), None))
 
-    Values are read as by :func:`read_csv`. A file whose header lacks one of the columns raises ``ValueError``.
+
+def read_keyless_matrix(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
+    """Store the ``embedding`` on each line of one headerless file with its ``position``, and count the lines.
+
+    Raises ``ValueError`` if the lines differ in width or hold anything but finite numbers.
     """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
-    numbered = lines.selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS serial")
-    headers = numbered.groupBy("file").agg(F.expr("min_by(value, serial) AS header"))
-    layouts = headers.groupBy("header").agg(F.collect_list("file")).collect()
-
-    parts = [spark.createDataFrame([], ", ".join(f"`{name}` string" for name in [*columns, "file"]))]
-    for header, own_files in layouts:
-        names = next(csv.reader([header.lstrip("\ufeff")]), [])
-        if lacking := [name for name in columns if name not in names]:
-            raise ValueError(f"{min(own_files)} lacks the column {lacking[0]!r}.")
-        reader = spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True, mode="FAILFAST")
-        schema = ", ".join(f"field_{place} string" for place in range(len(names)))
-        rows = reader.csv(path, schema, lineSep=None if header.endswith("\r") else "\n")
-        rows = rows.where(F.col("_metadata.file_path").isin(own_files)) if len(layouts) > 1 else rows
-        parts.append(rows.select(*(f"field_{names.index(name)}" for name in columns), "_metadata.file_path"))
-    return without_placeholders(reduce(DataFrame.union, parts), columns)
+    numbers = "try_cast(split(record, ',') AS array<float>) AS embedding"
+    is_sound = "forall(embedding, x -> abs(x) < float('inf'))"
+    rows, [lines, last, narrowest, widest, sound] = measured(
+        CsvRecords(spark, [path]).records().selectExpr("position", numbers),
+        *("count(*)", "max(position + 1)", "min(size(embedding))", "max(size(embedding))", f"count_if({is_sound})"),
+    )
+    if lines != last:
+        raise ValueError(f"{path} must be a single file, or its lines would have no order.")
+    if narrowest != widest:
+        raise ValueError(f"The lines of {path} differ in width: they hold from {narrowest} to {widest} values.")
+    if sound < lines:
+        raise ValueError(f"{lines - sound} lines of {path} hold values that are not finite numbers.")
+    return rows, lines
 
 
 def write_matrices(vectors: DataFrame, path: str) -> None:
@@ -141,6 +147,20 @@ def without_placeholders(frame: DataFrame, columns: Sequence[str] | None) -> Dat
     return frame.withColumns({name: F.expr(f"if(`{name}` IN ({listed}), NULL, `{name}`)") for name in columns})
 
 
+def _fields_by_name(records: CsvRecords, columns: Sequence[str]) -> DataFrame:
+    """``file``, ``position`` and the list of ``values`` under the named columns."""
+    places = F.array(*(F.array_position("fields", name).cast("int") for name in columns)).cast("array<int>")
+    layouts = records.headers().select("file", F.size("fields").alias("width"), places.alias("places"))
+    layouts, [lacking] = measured(layouts, "count_if(array_contains(places, 0))")
+    if lacking:
+        file, _, found = layouts.where("array_contains(places, 0)").orderBy("file").first()
+        raise ValueError(f"{file} lacks the column {columns[found.index(0)]!r}.")
+    complaint = "raise_error('Record ' || position || ' of ' || file || ' does not have ' || width || ' fields.')"
+    values = f"if(size(fields) = width, transform(places, place -> fields[place - 1]), {complaint}) AS values"
+    rows = records.records(layouts).where("position > 0").withColumn("fields", fields_of("record"))
+    return rows.selectExpr("file", values, "position - 1 AS position")
+
+
 def _with_inferred_types(texts: DataFrame) -> DataFrame:
     # Spark's own inference would take a numeric column with one "NA" for text.
     def converted(name: str, kind: str):

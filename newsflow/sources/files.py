@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -29,6 +30,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def hidden_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The sub-folders that Spark would skip for their names, but for those in which it keeps unfinished output."""
+    system, location = _locate(spark, folder)
+    hidden = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")("[._]*")
+    names = (entry.getPath().getName() for entry in system.listStatus(location, hidden) if entry.isDirectory())
+    return [f"{folder}/{name}" for name in sorted(names) if not name.startswith(("_temporary", ".spark-staging"))]
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str], **options: object) -> DataFrame:
+    """The text of all files at or under ``paths``, which are taken literally, whatever signs their names hold."""
+    return spark.read.options(__globPaths__=False, recursiveFileLookup=True).text(list(paths), **options)
+
+
 def describe_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
     """The path, size and modification time of every file under ``folder``."""
     system, location = _locate(spark, folder)

@@ -11,10 +11,10 @@ import pytest
 from newsflow import plans
 from newsflow.operators.identity import with_stable_ids
 from newsflow.sources import ticker_folders
-from newsflow.sources.csv import MISSING_TEXTS, read_csv, read_matrices, write_csv, write_matrices
+from newsflow.sources.csv import MISSING_TEXTS, read_csv, read_matrices, read_untyped_csv, write_csv, write_matrices
 from newsflow.sources.keyed_table import KeyedTable
 from newsflow.sources.tables import read_closes
-from newsflow.sources.ticker_folders import read_article_files, read_documents, read_snapshots
+from newsflow.sources.ticker_folders import read_article_files, read_collections, read_documents, read_snapshots
 from tests.awkward_tables import ODD_TEXTS
 from tests.support import bar, rows_of, run_sql, utc
 
@@ -54,9 +54,9 @@ def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
 def test_types_are_inferred_after_placeholders_are_removed(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_bytes(b'n,x.y,time,text\r\n1,NA,2024-01-02 18:11:00+00:00,"a\r\nb"\r\nnull,2.5,N/A,7\r\n')
-    frame = read_csv(spark, str(path), line_end=None)
+    frame = read_untyped_csv(spark, str(path))
     assert frame.dtypes == [("n", "bigint"), ("x.y", "double"), ("time", "timestamp"), ("text", "string")]
-    assert rows_of(frame) == [(1, None, utc("2024-01-02 18:11:00"), "a\nb"), (None, 2.5, None, "7")]
+    assert rows_of(frame) == [(1, None, utc("2024-01-02 18:11:00"), "a\r\nb"), (None, 2.5, None, "7")]
 
 
 def test_matrices_keep_every_bit(spark, out_dir):
@@ -129,6 +129,30 @@ def test_article_files_are_read_by_header_name_and_refused_without_one(spark, tm
         read_article_files(spark, str(tmp_path))
 
 
+def test_the_first_folder_names_the_ticker_and_texts_keep_their_line_ends(spark, tmp_path):
+    for name in ("A/2024/x.csv", ".B/x.csv", "_C/x.csv", "NYSE:D[1]/x.csv", "_temporary/x.csv"):
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_bytes(b'time,title,body\r\n,"a\r\nb",c\r\n')
+    loaded = rows_of(read_article_files(spark, str(tmp_path)), "ticker", "title")
+    assert loaded == [(ticker, "a\r\nb") for ticker in (".B", "A", "NYSE:D[1]", "_C")]
+    named = {"P": str(tmp_path / "A"), "Q": str(tmp_path / "A/2024/x.csv"), "R": str(tmp_path / "NYSE:D[1]")}
+    assert rows_of(read_article_files(spark, named), "ticker") == [("P",), ("Q",), ("R",)]
+
+    (tmp_path / "loose.csv").write_text("time,title,body\n,a,b\n")
+    with pytest.raises(Exception, match="loose.csv lies in no ticker's folder"):
+        read_article_files(spark, str(tmp_path)).collect()
+
+
+def test_collections_of_any_name_load_and_an_absent_one_is_empty(spark, tmp_path, caplog):
+    names = sorted(["NYSE:B", ".hidden", "_x", "a*[b]{c}", "k=v", "100%", "é+ü"])
+    for folder in (*(f"{name}/raw_data" for name in names), "NYSE:B/other"):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "1.json").write_text("{}")
+    for tickers, found in ((None, names), ([*names, "ABSENT"], names), ("ABSENT", [])):
+        assert rows_of(read_collections(spark, str(tmp_path), tickers), "ticker") == list(zip(found))
+    assert "ABSENT" in caplog.text
+
+
 def test_documents_are_quarantined_raw_and_readable_by_ticker(spark, awkward_dir, out_dir):
     ingested = plans.ingest_news_documents(spark, awkward_dir, out_dir)
     raw = dict(zip(*run_sql(awkward_dir, "SELECT delivery_id, document FROM news_feed").to_pydict().values()))
