@@ -9,7 +9,8 @@ from newsflow.functions.text import tokens
 from newsflow.operators import returns, sentiment
 from newsflow.operators.backtest import backtest
 from newsflow.operators.cleaning import LengthCap, complete, within_cap
-from newsflow.operators.market import MarketWindow, day_figures, news_days, with_market_change
+from newsflow.operators.market import MarketWindow, day_figures, news_days, with_market_change, with_news_date
+from newsflow.operators.panel import two_way_slopes
 from newsflow.operators.prices import DEFAULT_BENCHMARK
 from newsflow.plans.inputs import DEFAULT_SAVED_MODEL, read_dated, read_labelled, read_saved_predictions, read_sessions
 from newsflow.runtime import materialize
@@ -136,6 +137,20 @@ def sentiment_backtest(spark: SparkSession, data_dir: str, *, benchmark: str = D
     return backtest(_dated_polarities(spark, data_dir), read_sessions(spark, data_dir), benchmark)
 
 
+def sentiment_panel_regression(
+    spark: SparkSession, data_dir: str, *, window: MarketWindow = MarketWindow(), cap: LengthCap = LengthCap()
+) -> DataFrame:
+    """Per model and field, the market change that goes with one step of polarity, and its standard error.
+
+    Every stock's own level and every day's market are removed first, so that a model gets no credit for liking dear
+    stocks or good days. The error allows for any dependence between the articles about one stock.
+    """
+    labelled = with_news_date(read_labelled(spark, data_dir, window, cap).where("market_change IS NOT NULL"))
+    predictions = sentiment.field_predictions(read_saved_predictions(spark, data_dir))
+    rows = sentiment.with_polarity(predictions, read_table(spark, data_dir, "model_labels")).join(labelled, "news_id")
+    return two_way_slopes(rows, ["model", "field"], "polarity", "market_change")
+
+
 def _dated_polarities(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     bodies = sentiment.body_predictions(read_saved_predictions(spark, data_dir, model))
     dates = read_dated(spark, data_dir).select("news_id", "ticker", "news_date")
