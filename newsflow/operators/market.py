@@ -29,6 +29,8 @@ from newsflow.runtime import splittable
 # Market changes beyond this size, in either direction, are marked as strong moves in the reports.
 STRONG_MOVE = 200
 WEIGHTINGS = ("flat", "ramp", "ramp_mean")
+# The columns of prepared sessions on which days are joined to them.
+SESSION_KEYS = ("ticker", "session_bucket")
 
 _BUCKET_DAYS = 32
 
@@ -72,6 +74,15 @@ def news_days(dated: DataFrame) -> DataFrame:
     return dated.where("news_date IS NOT NULL").selectExpr("ticker", "news_date").distinct()
 
 
+def prepared_sessions(sessions: DataFrame, benchmark: str) -> DataFrame:
+    """Sessions with all that depends on the prices alone: their numbers, the benchmark's close and their bucket.
+
+    Every function here takes these in place of plain sessions, for windows with the same benchmark. Stored in buckets
+    of the :data:`SESSION_KEYS`, they are never shuffled again.
+    """
+    return _in_buckets(_priced(sessions, benchmark))
+
+
 def sessions_around(
     days: DataFrame, sessions: DataFrame, first: int | str, end: int | str, how: str = "inner"
 ) -> DataFrame:
@@ -86,11 +97,7 @@ def sessions_around(
         return f"floor((bigint(unix_date(news_date)) + ({offset})) / {_BUCKET_DAYS})"
 
     probes = days.selectExpr("*", f"explode(sequence({bucket(first)}, {bucket(f'{end} - 1')})) AS bucket")
-    bucketed = sessions.selectExpr(
-        "* EXCEPT (ticker)",
-        "ticker AS session_ticker",
-        f"floor(unix_date(date) / {_BUCKET_DAYS}) AS session_bucket",
-    )
+    bucketed = _in_buckets(sessions).withColumnRenamed("ticker", "session_ticker")
     in_range = F.expr(
         f"""ticker = session_ticker AND bucket = session_bucket
             AND datediff(date, news_date) >= ({first}) AND datediff(date, news_date) < ({end})"""
@@ -180,7 +187,7 @@ def lookback_trend(days: DataFrame, sessions: DataFrame, window: MarketWindow) -
 def residuals(days: DataFrame, sessions: DataFrame, window: MarketWindow) -> DataFrame:
     """The sessions behind each day's market change: ``step`` from 1, both closes and the ``residual``."""
     slopes = day_figures(days, sessions, window, "inner").selectExpr("ticker", "news_date", "slope")
-    shared = with_benchmark_close(sessions, window.benchmark)
+    shared = _priced(sessions, window.benchmark).where("benchmark_close IS NOT NULL")
     return sessions_around(slopes, shared, 0, window.horizon_days).selectExpr(
         "ticker",
         "news_date",
@@ -220,7 +227,14 @@ def _day_keys(rows: DataFrame) -> list[str]:
     return ["ticker", "news_date", "horizon_days"] if "horizon_days" in rows.columns else ["ticker", "news_date"]
 
 
+def _in_buckets(sessions: DataFrame) -> DataFrame:
+    bucket = f"floor(unix_date(date) / {_BUCKET_DAYS}) AS session_bucket"
+    return sessions if "session_bucket" in sessions.columns else sessions.selectExpr("*", bucket)
+
+
 def _priced(sessions: DataFrame, benchmark: str) -> DataFrame:
+    if "shared_number" in sessions.columns:
+        return sessions
     priced = with_benchmark_close(number_sessions(sessions), benchmark, "left")
     return priced.selectExpr("*", "count(benchmark_close) OVER (PARTITION BY ticker ORDER BY date) AS shared_number")
 

@@ -11,9 +11,11 @@ from newsflow.models.checkpoints import CheckpointClassifier, CheckpointEncoder
 from newsflow.models.token_tables import TokenClassifier, TokenEncoder
 from newsflow.operators.cleaning import LengthCap
 from newsflow.operators.labelling import label_articles
-from newsflow.operators.market import MarketWindow, day_lookup, with_news_date
+from newsflow.operators.market import SESSION_KEYS, MarketWindow, day_lookup, prepared_sessions, with_news_date
 from newsflow.operators.prices import trading_sessions
 from newsflow.runtime import lookup_side
+from newsflow.sources import files
+from newsflow.sources.stages import Stages
 from newsflow.sources.tables import read_articles, read_table
 
 DEFAULT_MODEL = "local/fin-base"
@@ -21,6 +23,8 @@ DEFAULT_MODEL = "local/fin-base"
 DEFAULT_SAVED_MODEL = "ext/fin-large"
 
 _CHECKPOINT_PREFIX = "checkpoint:"
+_BYTES_PER_BUCKET = 128 << 20
+_LEAST_BUCKETS, _MOST_BUCKETS = 8, 100_000
 
 
 def read_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +32,21 @@ def read_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading_sessions(read_table(spark, data_dir, "prices"))
 
 
+def read_price_table(spark: SparkSession, data_dir: str, folder: str, benchmark: str) -> DataFrame:
+    """Prepared sessions from the bucketed table ``sessions`` in ``folder``, which joins by day without a shuffle.
+
+    The table is built on first use, and again when the price files or the ``benchmark`` have changed. Otherwise the
+    prices are only listed, and not read.
+    """
+    listing = files.describe_files(spark, f"{data_dir}/prices.parquet")
+    buckets = min(_LEAST_BUCKETS + sum(size for _, size, _ in listing) // _BYTES_PER_BUCKET, _MOST_BUCKETS)
+
+    def build() -> DataFrame:
+        return prepared_sessions(read_sessions(spark, data_dir), benchmark)
+
+    return Stages(spark, folder).bucketed("sessions", (listing, benchmark), build, SESSION_KEYS, buckets)
+
+
 def read_dated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that have a time, with their ``news_date``."""
     return with_news_date(read_articles(spark, data_dir).where("time IS NOT NULL"))

@@ -9,13 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.functions.text import Names
+from newsflow.functions.text import Names, is_among
 from newsflow.functions.times import exchange_date, utc_date
 from newsflow.operators import market
 from newsflow.operators.cleaning import LengthCap, missing_values
 from newsflow.operators.labelling import Labelled, label_articles
 from newsflow.operators.market import MarketWindow
-from newsflow.plans.inputs import read_dated, read_sessions
+from newsflow.plans.inputs import read_dated, read_price_table, read_sessions
 from newsflow.runtime import distinct_values, lookup_side, output_folder, run_together
 from newsflow.sources import files
 from newsflow.sources.csv import write_csv
@@ -69,10 +69,25 @@ def long_text_log(
 
 def article_market_change(spark: SparkSession, data_dir: str, *, window: MarketWindow = MarketWindow()) -> DataFrame:
     """Every article's market change, with the numbers of sessions behind and ahead that it rests on."""
-    dated = market.with_news_date(read_articles(spark, data_dir)).select("news_id", "ticker", "news_date")
-    counts = ["n_lookback", "n_forward"]
-    figures = market.with_market_change(dated, read_sessions(spark, data_dir), window, *counts)
-    return figures.fillna(0, counts).drop("sign")
+    return _changes_with_counts(read_articles(spark, data_dir), read_sessions(spark, data_dir), window)
+
+
+def label_from_price_table(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    tickers: Names = None,
+    window: MarketWindow = MarketWindow(),
+) -> DataFrame:
+    """:func:`article_market_change` for news that is labelled again and again against the same prices.
+
+    The prices are cleaned, numbered and paired with the benchmark once, into the bucketed and sorted table
+    ``sessions``. Later runs, with other news, tickers or windows, shuffle only the news days to it.
+    """
+    sessions = read_price_table(spark, data_dir, output_folder(spark, out_dir), window.benchmark)
+    articles = read_articles(spark, data_dir, tickers)
+    return _changes_with_counts(articles, sessions.where(is_among("ticker", tickers)), window)
 
 
 def trend_slopes(spark: SparkSession, data_dir: str, *, window: MarketWindow = MarketWindow()) -> DataFrame:
@@ -194,5 +209,11 @@ def _labelled(spark: SparkSession, data_dir: str, tickers: Names, window: Market
     return label_articles(articles, changes, cap)
 
 
+def _changes_with_counts(articles: DataFrame, sessions: DataFrame, window: MarketWindow) -> DataFrame:
+    dated = market.with_news_date(articles).select("news_id", "ticker", "news_date")
+    counts = ["n_lookback", "n_forward"]
+    return market.with_market_change(dated, sessions, window, *counts).fillna(0, counts).drop("sign")
+
+
 def _news_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.news_days(read_dated(spark, data_dir))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -52,6 +54,32 @@ class Stages:
         """Save ``build()`` as one numeric CSV matrix per field unless the stage is up to date."""
         self._run(name, depends_on, build, write_matrices)
 
+    def bucketed(
+        self, name: str, depends_on: object, build: Callable[[], DataFrame], keys: Sequence[str], buckets: int
+    ) -> DataFrame:
+        """:meth:`table` in ``buckets`` sorted files by a hash of ``keys``, so that a join on those does not shuffle it.
+
+        Spark learns of buckets only through its catalog, so the folder is entered there for a moment.
+        """
+        spark, entry = self._spark, f"newsflow_{uuid.uuid4().hex}"
+        path = unquote(files.full_uri(spark, f"{self._folder}/{name}"))
+
+        def write(rows: DataFrame, _: str) -> None:
+            writer = files.replacing(rows.repartition(buckets, *keys), path).option("path", path)
+            writer.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(entry, "parquet")
+
+        try:
+            self._run(name, (depends_on, list(keys), buckets), build, write)
+            spark.sql(
+                f"""CREATE TABLE IF NOT EXISTS {entry} ({self._schema(name).toNullable().toDDL()}) USING parquet
+                    CLUSTERED BY ({", ".join(keys)}) SORTED BY ({", ".join(keys)}) INTO {buckets:d} BUCKETS
+                    LOCATION {{path}}""",
+                path=path,
+            )
+            return spark.table(entry)
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {entry}")
+
     def notes(self, name: str) -> Any:
         """The notes of a finished stage."""
         return self._finished_marker(name)["notes"]

@@ -14,8 +14,9 @@ import pytest
 from newsflow import plans, runtime
 from newsflow.operators.groups import Groups, by_size, map_small_groups, output_schema
 from newsflow.operators.joins import lookup
-from newsflow.operators.market import MarketWindow, with_market_change
-from tests.support import assert_same_rows, rows_of, session_settings, stated
+from newsflow.operators.market import MarketWindow, lookback_trend, news_days, residuals, with_market_change
+from newsflow.plans.inputs import read_dated, read_price_table
+from tests.support import assert_same_rows, bar, file_times, rows_of, session_settings, stated, utc
 
 RELATIONAL_JOBS = [
     "abnormal_news_volume",
@@ -60,6 +61,31 @@ def test_the_market_change_reads_no_text_and_broadcasts_only_the_benchmark(spark
     assert len(re.findall(r"\) BroadcastExchange", plan)) == 1
 
 
+def test_stored_prices_are_joined_without_a_shuffle(spark, no_broadcasts, awkward_dir, out_dir, plan_of):
+    sessions, days = read_price_table(spark, awkward_dir, out_dir, "SPY"), news_days(read_dated(spark, awkward_dir))
+    results = {
+        "article_market_change": plans.label_from_price_table(spark, awkward_dir, out_dir),
+        "lookback_sessions": lookback_trend(days, sessions, MarketWindow()),
+        "forward_residuals": residuals(days, sessions, MarketWindow()),
+    }
+    for job, rows in results.items():
+        shuffled = " ".join(re.findall(r"Exchange\nInput (.*)", plan := plan_of(rows)))
+        assert "Bucketed: true" in plan and "Bucketed: false" not in plan and "session_bucket" not in shuffled
+        assert_same_rows(rows, stated(awkward_dir, job))
+
+
+def test_the_price_table_is_rebuilt_only_for_other_prices(spark, tables, out_dir):
+    def change(folder: str) -> list[tuple]:
+        return rows_of(plans.label_from_price_table(spark, folder, f"{out_dir} 1%"), "market_change")
+
+    news, days = [(1, "X", utc("2024-01-08 12:00:00"))], [("X", 5), ("X", 8), ("SPY", 8)]
+    old, new = (tables(news=news, prices=[bar(t, date(2024, 1, day), close) for t, day in days]) for close in (1, 2))
+    assert change(old) == [(4,)]
+    written = file_times(f"{out_dir} 1%")
+    assert change(old) == [(4,)] and written and file_times(f"{out_dir} 1%") == written
+    assert change(new) == [(8,)] and not spark.catalog.listTables(pattern="newsflow_*")
+
+
 @pytest.mark.parametrize("job", ["weekly_embedding_drift", "title_body_consistency", "news_novelty"])
 def test_vectors_are_not_broadcast_even_when_their_file_is_small(spark, tiny_dir, plan_of, job):
     plan = plan_of(getattr(plans, job)(spark, tiny_dir))
