@@ -36,6 +36,7 @@ from newsflow.plans.ingestion import (
 from newsflow.plans.labelling import (
     article_market_change,
     forward_residuals,
+    label_from_price_table,
     label_news,
     long_text_log,
     lookback_sessions,
@@ -53,6 +54,7 @@ from newsflow.plans.market_studies import (
     daily_sentiment_index,
     sentiment_backtest,
     sentiment_event_study,
+    sentiment_panel_regression,
     sentiment_return_lags,
     title_word_market_link,
     top_market_moves,
@@ -62,8 +64,10 @@ from newsflow.plans.projections import (
     pca_per_ticker,
     pca_projection,
     projection_fidelity,
+    spectral_layout,
     umap_per_ticker,
     umap_place_new_articles,
+    word_space_projection,
 )
 from newsflow.plans.refresh import refresh_enrichment
 from newsflow.plans.reports import (
@@ -72,6 +76,7 @@ from newsflow.plans.reports import (
     clustering_report,
     dataset_report,
     density_by_sign,
+    density_contours,
     density_report,
     labelling_report,
     market_timeline,
@@ -79,6 +84,7 @@ from newsflow.plans.reports import (
     scatter_sample,
     ticker_length_histograms,
 )
+from newsflow.plans.saved_datasets import reanalyse_saved_dataset
 from newsflow.plans.sentiment import (
     classify_multi_model,
     classify_news,
@@ -127,6 +133,7 @@ __all__ = [
     "dataset_catalog",
     "dataset_report",
     "density_by_sign",
+    "density_contours",
     "density_report",
     "embed_news",
     "embed_with_checkpoint",
@@ -143,6 +150,7 @@ __all__ = [
     "kmeans_full_embeddings",
     "kmeans_per_ticker",
     "label_codes",
+    "label_from_price_table",
     "label_news",
     "label_sign_crosstab",
     "labelling_report",
@@ -169,6 +177,7 @@ __all__ = [
     "projection_change_grid",
     "projection_fidelity",
     "ramp_weighted_change",
+    "reanalyse_saved_dataset",
     "reclassify_changed_news",
     "reduce_and_cluster",
     "refresh_enrichment",
@@ -179,9 +188,11 @@ __all__ = [
     "scatter_sample",
     "sentiment_backtest",
     "sentiment_event_study",
+    "sentiment_panel_regression",
     "sentiment_return_lags",
     "similar_news_outcomes",
     "snapshot_raw_news",
+    "spectral_layout",
     "split_saved_predictions",
     "ticker_length_histograms",
     "ticker_peers",
@@ -196,4 +207,5 @@ __all__ = [
     "upsert_prices",
     "weekly_embedding_drift",
     "window_sweep",
+    "word_space_projection",
 ]
