@@ -1,15 +1,15 @@
-"""One web page as runs of text, and the element subtrees that cover them."""
+"""One web page as runs of text, the element subtrees that cover them, and what is left without its template."""
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Container, Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from itertools import accumulate, compress
+from typing import NamedTuple
 
 import xxhash
 
@@ -22,6 +22,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_TITLE = re.compile(r"<title[^<>]*>([^<]*)", re.IGNORECASE)
 _SELF_CLOSING = (" /", '"/', "'/")
 
 # HTML elements by what they mean for the text.
@@ -42,11 +43,43 @@ _CUES = frozenset(
     "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice popup promo "
     "related share sidebar social sponsor sponsored subscribe widget".split()
 )
+# Beside one of these words, such a mark may well describe the article or a wrapper around it.
+_CONTENT_WORDS = frozenset("article content entry layout main page post story wrap wrapper".split())
+_REPLY_WORDS = frozenset(("comment", "comments"))
 # Names such as "has-sidebar" or "tag-social" describe the article, and give no words.
 _CUE_WORD = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
 # A menu is mostly links, and has at most a caption of other text.
 _LINK_SHARE_OF_MENUS = 0.8
 _CAPTION_SIZE = 40
+# When parts of a page compete to be its content, a character counts so many times for each of these signs.
+_UNDER_HEADLINE, _MARKED_AS_CONTENT, _MARKED_AS_FURNITURE = 4, 2, 1 / 16
+
+
+@dataclass(slots=True, eq=False)
+class _Zone:
+    """An article or a piece of furniture, without the others of its kind that lie inside it."""
+
+    outer: _Zone | None
+    role: str | None
+
+
+class _Setting(NamedTuple):
+    """Where a run of text stands: in which ``furniture`` and ``article``, and inside which other elements."""
+
+    furniture: _Zone | None = None
+    article: _Zone | None = None
+    in_main: bool = False
+    in_headline: bool = False
+    in_link: bool = False
+
+    def inside(self, tag: str, role: str | None) -> _Setting:
+        furniture, article, in_main, in_headline, in_link = self
+        if role in ("furniture", "form", "wrapper") or role == "header" and not (article or in_main):
+            furniture = _Zone(furniture, role)
+        article = _Zone(article, role) if tag == "article" else article
+        if role == "main":
+            furniture, in_main = None, True
+        return _Setting(furniture, article, in_main, in_headline or tag == "h1", in_link or tag == "a")
 
 
 @dataclass(slots=True)
@@ -58,14 +91,12 @@ class Subtree:
 
     tag: str
     role: str | None
+    setting: _Setting
     slot: int
     first: int
+    parts: list[str]
     end: int = 0
     digest: int = 0
-    parts: list[str] = field(default_factory=list)
-
-    def holds(self, other: Subtree) -> bool:
-        return self.first <= other.first and other.end <= self.end
 
 
 class Outline:
@@ -74,9 +105,10 @@ class Outline:
     def __init__(self, html: str | None):
         self.runs: list[str] = []
         self.subtrees: list[Subtree] = []
-        self._open, self._open_tags = [Subtree("", None, 0, 0)], defaultdict(int)
-        self._invisible, self._link_sizes = 0, {}
-        pieces = iter(_MARKUP.split(html or ""))
+        self._settings: list[_Setting] = []
+        self._open, self._open_tags = [Subtree("", None, _Setting(), 0, 0, [])], defaultdict(int)
+        self._invisible, self._html = 0, html or ""
+        pieces = iter(_MARKUP.split(self._html))
         self._add_text(unescape(next(pieces)))
         for _, is_end, tag, attributes, text in zip(*[pieces] * 5):
             if tag and not is_end:
@@ -89,32 +121,29 @@ class Outline:
             self._close()
 
     def main_text(self, template: Container[int] = (), fixed: Container[int] = ()) -> str:
-        """The text that is left without furniture and without the subtrees whose digest is in ``template``.
+        """The page's content, once the subtrees whose digest is in ``template`` are deleted.
 
-        Where the page marks its article, only that is read. Articles quote each other, so there only ``fixed``
-        subtrees are deleted, and none if they make up most of it: then the page is a near copy of the others.
+        Articles quote each other, so inside an ``<article>`` only ``fixed`` subtrees are deleted. Markup then tells
+        what recurrence cannot, but never against the text: furniture stays if it holds the most of what does not
+        recur, and ``<article>`` elements stand for the page only if they outweigh the rest of it.
         """
-        sizes = [0, *accumulate(len(run.strip()) for run in self.runs)]
-        kept = self._without([True] * len(self.runs), self._furniture(sizes))
-        articles, mains, headlines = (
-            [tree for tree in self.subtrees if kind in (tree.role, tree.tag) and kept[tree.first]]
-            for kind in ("article", "main", "h1")
-        )
-        if articles:
-            kept = self._within(kept, _titled(articles, headlines) or articles)
-            own = self._text(self._without(kept, (tree for tree in self.subtrees if tree.digest in fixed)))
-            whole = self._text(kept) if fixed else own
-            return own if 2 * len(own) > len(whole) else whole
-
-        links = [0, *accumulate(self._link_sizes.get(run, 0) for run in range(len(self.runs)))]
-
-        def is_dropped(tree: Subtree) -> bool:
-            linked, size = links[tree.end] - links[tree.first], sizes[tree.end] - sizes[tree.first]
-            is_menu = tree.tag not in _PROSE and linked >= _LINK_SHARE_OF_MENUS * size and size - linked < _CAPTION_SIZE
-            return is_menu or tree.digest in template or tree.role == "header" and not mains
-
-        kept = self._within(kept, mains) if mains else kept
-        return self._text(self._without(kept, filter(is_dropped, self.subtrees)))
+        sizes, recurring = [len(run.strip()) for run in self.runs], self._covered(self._among(template))
+        gone = self._covered([*self._among(fixed), *self._menus(sizes)])
+        weights = Counter()
+        for run, setting in enumerate(self._settings):
+            gone[run] = gone[run] or recurring[run] and not setting.article
+            if sizes[run] and not gone[run]:
+                weights[setting] += 1 if recurring[run] else sizes[run]
+        content = _articles_or_rest(_outside_furniture(weights))
+        kept = (not size or setting in content and not out for size, setting, out in zip(sizes, self._settings, gone))
+        return " ".join("".join(compress(self.runs, kept)).split())
+
+    def identity(self) -> str:
+        """What the versions of one story have in common: its headline if the page is named for it, else its text."""
+        own = (setting.in_headline and setting.article and not setting.furniture for setting in self._settings)
+        headline, title = " ".join("".join(compress(self.runs, own)).split()), _TITLE.search(self._html)
+        is_named = headline and title and " ".join(unescape(title[1]).split()).startswith(headline)
+        return title[1] if is_named else self.main_text()
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _EMPTY:
@@ -125,9 +154,12 @@ class Outline:
                     self._end("p")
                 while self._open[-1].tag in _ENDS.get(tag, ()):
                     self._close()
-            role, signature = _described(tag, attributes)
-            slot = xxhash.xxh32_intdigest(signature, self._open[-1].slot) >> 1
-            self._open.append(Subtree(tag, role, slot, len(self.runs)))
+            (role, signature), parent = _described(tag, attributes), self._open[-1]
+            setting = parent.setting.inside(tag, role) if role or tag in ("a", "article", "h1") else parent.setting
+            # An inline element is no subtree of its own, and adds its text to the block around it.
+            parts = [] if role or tag in _BLOCKS else parent.parts
+            slot = xxhash.xxh32_intdigest(signature, parent.slot) >> 1
+            self._open.append(Subtree(tag, role, setting, slot, len(self.runs), parts))
             self._open_tags[tag] += 1
             self._invisible += role == "invisible"
 
@@ -140,59 +172,99 @@ class Outline:
 
     def _add_text(self, text: str) -> None:
         if not self._invisible:
-            if self._open_tags["a"]:
-                self._link_sizes[len(self.runs)] = len(text.strip())
             self.runs.append(text)
+            self._settings.append(self._open[-1].setting)
             self._open[-1].parts.append(text)
 
     def _close(self) -> str:
         tree = self._open.pop()
         self._open_tags[tree.tag] -= 1
         self._invisible -= tree.role == "invisible"
-        if tree.tag not in _BLOCKS and not tree.role:
-            self._open[-1].parts.append("".join(tree.parts))
-        elif content := " ".join("".join(tree.parts).split()):
+        if tree.parts is not self._open[-1].parts and (content := " ".join("".join(tree.parts).split())):
             tree.end = len(self.runs)
             tree.digest = xxhash.xxh3_64_intdigest(f"<{tree.tag}>{content}".encode(errors="replace")) >> 1
             self.subtrees.append(tree)
             self._open[-1].parts.append(f"<{tree.digest}>")
-        if tree.tag in _BLOCKS:
+        if tree.tag in _BLOCKS or tree.tag == "form":
             self._add_text(" ")
         return tree.tag
 
-    def _furniture(self, sizes: list[int]) -> Iterable[Subtree]:
-        """Subtrees that their markup gives away, but for wrappers around the page's main part."""
-        mains = [tree for tree in self.subtrees if tree.role == "main"][:1]
-        headlines = [tree for tree in self.subtrees if tree.tag == "h1"][:1]
+    def _among(self, digests: Container[int]) -> Iterable[Subtree]:
+        return (tree for tree in self.subtrees if tree.digest in digests)
+
+    def _menus(self, sizes: list[int]) -> Iterable[Subtree]:
+        links = [0, *accumulate(size * setting.in_link for size, setting in zip(sizes, self._settings))]
+        marked = [0, *accumulate(setting.article is not None for setting in self._settings)]
+        totals = [0, *accumulate(sizes)]
         for tree in self.subtrees:
-            if tree.role == "furniture":
-                is_large = 2 * (sizes[tree.end] - sizes[tree.first]) > sizes[-1]
-                if not any(map(tree.holds, mains + headlines * is_large)):
+            if tree.tag not in _PROSE and marked[tree.end] == marked[tree.first]:
+                linked, size = links[tree.end] - links[tree.first], totals[tree.end] - totals[tree.first]
+                if linked >= _LINK_SHARE_OF_MENUS * size and size - linked < _CAPTION_SIZE:
                     yield tree
 
-    def _without(self, kept: list[bool], trees: Iterable[Subtree]) -> list[bool]:
-        changes = [0] * (len(kept) + 1)
+    def _covered(self, trees: Iterable[Subtree]) -> list[int]:
+        """For each run, how many of ``trees`` it lies in."""
+        changes = [0] * (len(self.runs) + 1)
         for tree in trees:
             changes[tree.first] += 1
             changes[tree.end] -= 1
-        return [keep and not depth for keep, depth in zip(kept, accumulate(changes))]
+        return list(accumulate(changes))
 
-    def _within(self, kept: list[bool], trees: Iterable[Subtree]) -> list[bool]:
-        outside = self._without(kept, trees)
-        return [keep and (not out or run == " ") for keep, out, run in zip(kept, outside, self.runs)]
 
-    def _text(self, kept: list[bool]) -> str:
-        return " ".join("".join(compress(self.runs, kept)).split())
+def _strength(weights: dict[_Setting, int]) -> float:
+    """How much speaks for some part of a page being its content."""
+    text = sum(size * (_MARKED_AS_CONTENT if at.article or at.in_main else 1) for at, size in weights.items())
+    return text * (_UNDER_HEADLINE if _is_titled(weights) else 1)
+
+
+def _is_titled(settings: Iterable[_Setting]) -> bool:
+    return any(setting.in_headline for setting in settings)
+
+
+def _outside_furniture(weights: dict[_Setting, int]) -> dict[_Setting, int]:
+    """Leave out all furniture but that which holds the strongest text of the page, and whatever lies around that."""
+    zones = defaultdict(dict)
+    for setting, size in weights.items():
+        zones[setting.furniture][setting] = size
+
+    def claim(zone: _Zone | None) -> float:
+        own = zones[zone]
+        if zone is None or zone.role == "wrapper" and _is_titled(own):
+            return _strength(own)
+        is_headed = _is_titled(own) and not all(setting.in_headline for setting in own)
+        return _strength(own) * _MARKED_AS_FURNITURE * (is_headed or zone.role in ("form", "wrapper"))
+
+    spared, zone = {None}, max([None, *zones], key=claim)
+    while zone:
+        spared.add(zone)
+        zone = zone.outer
+    return {setting: size for setting, size in weights.items() if setting.furniture in spared}
 
 
-def _titled(articles: list[Subtree], headlines: list[Subtree]) -> list[Subtree]:
-    """The articles that hold any of ``headlines``, which come in the order of their ends.
+def _articles_or_rest(weights: dict[_Setting, int]) -> dict[_Setting, int]:
+    """The articles, without teasers and replies, or else what is stronger than they are.
 
-    Of the headlines that end no later than an article, only the one that starts last has to be tried.
+    An article with a headline is never given up, and neither is a headline in ``<main>`` that the articles lack.
     """
-    ends = [tree.end for tree in headlines]
-    last_starts = [-1, *accumulate((tree.first for tree in headlines), max)]
-    return [tree for tree in articles if tree.first <= last_starts[bisect_right(ends, tree.end)]]
+    titled = {setting.article for setting in weights if setting.in_headline} - {None}
+    with_prose = {setting.article for setting in weights if not setting.in_headline} - {None}
+    has_main = any(setting.in_main for setting in weights)
+
+    def tells_story(article: _Zone) -> bool:
+        if article.outer:
+            return article in titled or article.outer not in with_prose
+        return article in titled or not titled
+
+    articles, rest = {}, {}
+    for setting, size in weights.items():
+        if setting.in_main or not has_main or setting.article in titled:
+            if setting.article is None:
+                rest[setting] = size
+            elif tells_story(setting.article):
+                articles[setting] = size
+    if _strength(rest) > _strength(articles):
+        return rest | articles if titled else rest
+    return rest | articles if has_main and _is_titled(rest) and not titled else articles
 
 
 @lru_cache(maxsize=1024)
@@ -209,8 +281,9 @@ def _role(tag: str, attributes: dict[str, str], cues: list[str]) -> str | None:
         return "invisible"
     if tag == "main" or attributes.get("role") == "main":
         return "main"
-    if tag in _FURNITURE or not _CUES.isdisjoint(cues):
-        return "furniture"
-    if tag == "header" or "header" in cues:
-        return "header"
-    return "article" if tag == "article" else None
+    if tag in _FURNITURE:
+        return "form" if tag == "form" else "furniture"
+    may_be_content = (tag == "article" or not _CONTENT_WORDS.isdisjoint(cues)) and _REPLY_WORDS.isdisjoint(cues)
+    if not _CUES.isdisjoint(cues):
+        return "wrapper" if may_be_content else "furniture"
+    return "header" if tag == "header" or "header" in cues else None

@@ -40,8 +40,9 @@ class Recurrence:
 def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
     """Per ``host`` of ``pages(page_id, url, html)``, the digests of its ``template`` and ``fixed`` subtrees.
 
-    Pages with the same main text count once, so a much-copied article is not taken for a template. The shares
-    bound the length of a host's lists, however many pages it has. Pages without a host have no template.
+    Pages that have the same main text, or are named for the same headline, count once, so a much-copied article is
+    not taken for a template. The shares bound the length of a host's lists, however many pages it has. Pages without
+    a host have no template.
     """
 
     @F.arrow_udf("content binary, subtrees array<struct<slot: int, digest: bigint>>")
@@ -77,8 +78,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     The templates are learned from ``pages`` unless they are given. What changes from page to page, or lies on a
     host with few pages, cannot be told by recurrence; so scripts, forms, menus, adverts, notices and comments
-    also go where their markup gives them away. Character references are decoded, and all white space and block
-    boundaries become single spaces.
+    also go where their markup gives them away, unless they hold the page's content. Character references are
+    decoded, and all white space and block boundaries become single spaces.
 
     Whole pages are read; null or empty markup gives the empty text. Every row is kept, repeated ones too; columns
     that bear the two names are replaced, and an empty table stays empty.
@@ -96,7 +97,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
 
 def _summary(page: Outline) -> tuple[bytes, list[tuple[int, int]]]:
-    content = xxhash.xxh3_128_digest(page.main_text().encode(errors="replace"))
+    content = xxhash.xxh3_128_digest(page.identity().encode(errors="replace"))
     return content, sorted({(tree.slot, tree.digest) for tree in page.subtrees})
 
 

@@ -1,11 +1,13 @@
 import html
 import re
+import time
+from collections import Counter, defaultdict
 
 import pytest
 
 from newsflow.llm import jobs
 from newsflow.llm.page_outline import Outline
-from newsflow.llm.site_templates import extract_main_text
+from newsflow.llm.site_templates import extract_main_text, site_templates
 from tests.llm.support import PAGES, prose, run_sql, table
 from tests.support import rows_of
 
@@ -44,6 +46,43 @@ def test_a_single_page(markup, text):
     assert Outline(markup).main_text() == text
 
 
+@pytest.mark.parametrize("header", ["", "<header><h1>Site</h1><p>All the news that there is</p></header>"])
+@pytest.mark.parametrize("words", [6, 300])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class='content-sidebar-wrap'><article>STORY</article><aside>OTHER</aside></div>",
+        "<div class='content-sidebar-wrap'>STORY<div class=sidebar>OTHER</div></div>",
+        "<div class=ad-supported><main>STORY</main></div><main hidden>OTHER</main>",
+        "<main>STORY</main><article>OTHER</article>",
+        "<main>STORY<article><h2>Next</h2><p>A teaser for another story</p></article></main>",
+        "<div>STORY</div><article><h2>Next</h2><p>A teaser for another story</p></article>",
+        "<article class='post social-media'>STORY</article><div class=social>OTHER</div>",
+        "<form><div>STORY</div><form>Search</form></form>",
+        "<article>STORY<article>OTHER</article></article>",
+        "<div>STORY</div><div id=comments><article>OTHER</article></div>",
+        "<article>STORY</article><aside><article><h1>Also</h1>OTHER</article></aside>",
+    ],
+)
+def test_a_story_of_any_length_survives_its_layout(header, words, layout):
+    text, other = " ".join(prose(1, words)), " ".join(prose(2, 60))
+    body = layout.replace("STORY", f"<h1>Title</h1><p>{text}</p>").replace("OTHER", other)
+    assert Outline(f"{header}{body}<footer>{other}</footer>").main_text() == f"Title {text}"
+
+
+def test_furniture_does_not_stand_in_for_a_missing_article():
+    assert Outline("<div class=ad>Buy</div><article><h1></h1></article><footer>Us</footer>").main_text() == ""
+
+
+def test_unclosed_inline_tags_take_linear_time():
+    def seconds(tags: int) -> float:
+        start = time.process_time()
+        assert len(Outline(("<b>" + "x" * 50) * tags).main_text()) == 50 * tags
+        return time.process_time() - start
+
+    assert seconds(80_000) < 30 * seconds(10_000)
+
+
 @pytest.mark.parametrize("header", ["", "<header><h1>Site</h1></header>"])
 @pytest.mark.parametrize("parts", [3, 5_000])
 def test_every_titled_article_of_a_page_is_kept(header, parts):
@@ -72,8 +111,14 @@ def test_inside_an_article_only_what_is_on_nearly_all_pages_goes(spark):
 def test_copies_and_near_copies_keep_their_text(spark):
     numbers = [0] * 20 + [1, 2]
     assert texts_of(spark, [f"<p>{story(number)}</p>" for number in numbers]) == list(map(story, numbers))
-    near = [f"<article><p>{story(0)}</p><p>{number}</p></article>" for number in range(10)]
-    assert texts_of(spark, near) == [f"{story(0)} {number}" for number in range(10)]
+    near = [f"<title>T | Site</title><article><h1>T</h1><p>{story(0)}</p><p>{n}</p></article>" for n in range(10)]
+    assert texts_of(spark, near) == [f"T {story(0)} {number}" for number in range(10)]
+
+
+def test_the_template_goes_from_short_and_long_stories_alike(spark):
+    stories = [" ".join(prose(number, 1 + number**3)) for number in range(8)]
+    markup = [f"<article><p>{text}</p><p>Follow us on all our channels today</p></article>" for text in stories]
+    assert texts_of(spark, markup) == stories
 
 
 def test_odd_rows(spark):
@@ -90,6 +135,35 @@ def test_odd_rows(spark):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
 
 
+def test_recurrence_alone_cleans_sample_pages_without_telling_markup(spark, larger_dir):
+    def plain(markup: str) -> str:
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
+
+    sample, hosts = run_sql(larger_dir, "SELECT html FROM pages ORDER BY page_id")["html"].to_pylist(), defaultdict(set)
+    regions = "<nav>(.*)</nav>.*?<div class=\"ad\">(.*?)</div><article>(.*)</article><footer>.*&middot;(.*)</footer>"
+    found = (tuple(map(plain, re.search(regions, markup, re.DOTALL).groups())) for markup in sample)
+    pages, rows = list({parts[2]: parts for parts in found}.values()), []
+    for number, parts in enumerate(pages):
+        hosts[number % 7].add(parts)
+        blocks = (f"<div class={name}>{html.escape(part)}</div>" for name, part in zip("abcd", parts))
+        rows.append((number, f"http://{number % 7}.test/", "".join(blocks)))
+
+    def recurring(own: set[tuple]) -> set[str]:
+        """Count each text at each of the four places of a host's pages."""
+        found = set()
+        for counts in map(Counter, zip(*own)):
+            least = 0.005 if sum(count for count in counts.values() if count > 1) >= 0.8 * len(own) else 0.5
+            found |= {text for text, count in counts.items() if count >= max(3, least * len(own))}
+        return found
+
+    frame, expected = table(spark, rows, PAGES), {host: recurring(own) for host, own in hosts.items()}
+    templates = site_templates(frame).checkpoint()
+    assert rows_of(templates.selectExpr("host", "size(template)")) == [(f"{n}.test", len(expected[n])) for n in range(7)]
+    texts = [text for _, text in rows_of(extract_main_text(frame, templates), "page_id", "text")]
+    assert texts == [" ".join(p for p in parts if p and p not in expected[n % 7]) for n, parts in enumerate(pages)]
+    assert sum(text == parts[2] for text, parts in zip(texts, pages)) > 0.95 * len(pages)
+
+
 def test_the_job_returns_the_articles_of_the_sample_pages(spark, larger_dir):
     extracted = jobs.main_texts(spark, larger_dir).checkpoint()
     expected = []
