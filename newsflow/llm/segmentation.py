@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from newsflow.operators.joins import salted_join
 from newsflow.runtime import materialize, ship_package
 
-_LONGEST_WORD = 24
+# Words are looked up by so many of their first letters.
+_STEM_LETTERS = 24
 # An unknown word is as likely as one seen once, divided by 30 for each of its letters.
 _UNKNOWN_LETTER_COST = math.log(30)
 
@@ -29,8 +30,8 @@ def count_words(texts: DataFrame) -> DataFrame:
 def segment(names: DataFrame, unigrams: DataFrame) -> DataFrame:
     """For each distinct, non-empty ``name``, its most probable ``words`` under ``unigrams(word, count)``.
 
-    A name is joined to the counts of its substrings, so the model may have any size. Letters that no known word
-    explains form words of their own, and the words always add up to the name.
+    A name is joined to the counts of its substrings, so the model may have any size. Names and words may have any
+    length. Letters that no known word explains form words of their own, and the words always add up to the name.
     """
     ship_package(names.sparkSession)
     unigrams = materialize(unigrams)
@@ -42,12 +43,13 @@ def segment(names: DataFrame, unigrams: DataFrame) -> DataFrame:
         return pa.array([viterbi(name, dict(counts), log_total) for name, counts in pairs], pa.list_(pa.string()))
 
     distinct = materialize(names.select("name").where("name != ''").distinct().withColumn("key", F.md5("name")))
-    from_place = f"at -> transform(sequence(1, {_LONGEST_WORD}), size -> array_join(slice(letters, at, size), ''))"
+    from_place = f"at -> transform(sequence(1, {_STEM_LETTERS}), size -> array_join(slice(letters, at, size), ''))"
     substrings = distinct.selectExpr("key", "regexp_extract_all(name, '(?s).', 0) AS letters").selectExpr(
-        "key", f"explode(array_distinct(flatten(transform(sequence(1, size(letters)), {from_place})))) AS word"
+        "key", f"explode(array_distinct(flatten(transform(sequence(1, size(letters)), {from_place})))) AS stem"
     )
+    stemmed = unigrams.selectExpr("*", f"left(word, {_STEM_LETTERS}) AS stem")
     known = (
-        salted_join(substrings, unigrams, "word", "key", "inner")
+        salted_join(substrings, stemmed, "stem", "key", "inner")
         .groupBy("key")
         .agg(F.expr("map_from_entries(collect_list(struct(word, count))) AS known"))
     )
@@ -57,14 +59,13 @@ def segment(names: DataFrame, unigrams: DataFrame) -> DataFrame:
 
 def viterbi(name: str, counts: dict[str, int], log_total: float) -> list[str]:
     """The split of ``name`` with the least cost, which is the negative logarithm of its words' probabilities."""
-
-    def cost(word: str) -> float:
-        return log_total + (-math.log(counts[word]) if word in counts else _UNKNOWN_LETTER_COST * len(word))
-
-    best = [(0.0, 0)]
+    best, sizes, unknown = [(0.0, 0)], set(map(len, counts)), (math.inf, 0)
     for end in range(1, len(name) + 1):
-        starts = range(max(end - _LONGEST_WORD, 0), end)
-        best.append(min((best[start][0] + cost(name[start:end]), start) for start in starts))
+        cost, start = min(unknown, (best[-1][0] + log_total, end - 1))
+        unknown = (cost + _UNKNOWN_LETTER_COST, start)
+        starts = (end - size for size in sizes if size <= end and name[end - size : end] in counts)
+        known = ((best[start][0] + log_total - math.log(counts[name[start:end]]), start) for start in starts)
+        best.append(min([unknown, *known]))
     words, end = [], len(name)
     while end:
         words.append(name[best[end][1] : end])

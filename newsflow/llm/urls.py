@@ -57,8 +57,8 @@ def judge_urls(
     the verdict is ``block`` for positive log odds and else ``allow``.
 
     A null or malformed URL has no words and gets the odds of the classes. Unless both classes have examples, the
-    log odds are 0. Every row is judged, repeated ones too; columns that bear the six names are replaced, and an
-    empty table stays empty.
+    log odds are 0. URLs and words of any length are read whole. Every row is judged, repeated ones too; columns that
+    bear the six names are replaced, and an empty table stays empty.
     """
     host, path = host_of("url").alias("host"), path_of("url").alias("path")
     rows = wrap(pages, "page_id", host, path, unwanted.alias("unwanted"))

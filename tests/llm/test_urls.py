@@ -1,4 +1,6 @@
 import math
+import random
+from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from newsflow.llm import jobs
 from newsflow.llm.segmentation import segment, viterbi
 from newsflow.llm.urls import Rule, judge_urls, spells_out
-from tests.llm.support import table
+from tests.llm.support import PAGES, table
 from tests.support import as_pandas, rows_of
 
 URLS = "page_id bigint, url string"
@@ -39,6 +41,26 @@ def test_names_are_split_by_joined_counts(spark, unigrams):
     ]
 
 
+def test_words_of_any_length_are_found_whole(spark):
+    long = "supercalifragilisticexpialidocious"
+    counts = table(spark, [(long, 2), (f"{long}ly", 1), ("tips", 6)], "word string, count bigint")
+    names = table(spark, [(f"tips{long}tips",), ("q" * 60,)], "name string")
+    assert rows_of(segment(names, counts), "words") == [(["q" * 60],), (["tips", long, "tips"],)]
+
+
+def test_log_odds_match_counting_word_by_word(spark, unigrams):
+    choices = random.Random(0)
+    words = [[*choices.choices(["cheap", "casino", "garden", "tips"], k=3), "test"] for _ in range(200)]
+    urls = table(spark, [(n, f"http://{a}{b}.{last}/{c}/{n}") for n, (a, b, c, last) in enumerate(words)], URLS)
+    bad, good = (Counter(word for own in side for word in own) for side in (words[:50], words[50:]))
+
+    def weight(word: str) -> float:
+        return math.log((bad[word] + 0.1) / (bad.total() + 0.5) * (good.total() + 0.5) / (good[word] + 0.1))
+
+    judged = rows_of(judge_urls(urls, unigrams, F.col("page_id") < 50), "page_id", "log_odds")
+    assert dict(judged) == pytest.approx({n: math.log(1 / 3) + sum(map(weight, own)) for n, own in enumerate(words)})
+
+
 def test_naive_bayes_judges_run_together_names(spark, unigrams, no_broadcasts):
     # Made-up hosts under a reserved name.
     urls = ["http://cheap-casino.test/1"] * 2 + [f"http://garden-tips.test/{number}" for number in range(600)]
@@ -81,3 +103,13 @@ def test_the_job_blocks_unwanted_sites_that_no_rule_covers(spark, data_dir):
     judged = as_pandas(jobs.url_verdicts(spark, data_dir).where("rule IS NULL"))
     unwanted = judged["host"].str.contains("|".join(jobs.UNWANTED_WORDS))
     assert unwanted.any() and ((judged["verdict"] == "block") == unwanted).all()
+
+
+def test_the_job_judges_unlabelled_run_together_hosts_that_the_word_list_gets_wrong(spark, tmp_path):
+    # Made-up hosts. Looking for listed words within names would block the first two, and for whole words, none.
+    unseen = {"roadsbridges": "allow", "alphabetsschool": "allow", "luckycasino": "block", "betsbonus": "block"}
+    seen = ["lucky-casino", "bets-bonus", "old-bridges", "town-school"] * 10
+    rows = [(n, f"http://{host}.test/", "<title>roads alphabets</title>") for n, host in enumerate([*unseen, *seen])]
+    table(spark, rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    assert rows_of(table(spark, rows[:4], PAGES).select(spells_out("url", jobs.UNWANTED_WORDS))) == [(None,)] * 4
+    assert rows_of(jobs.url_verdicts(spark, str(tmp_path)), "page_id", "verdict")[:4] == [*enumerate(unseen.values())]
