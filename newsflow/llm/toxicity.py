@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,9 @@ from newsflow.runtime import materialize, ship_package
 _MARGIN = bytes(range(1, 9))
 _LEVEL = 9
 _DICTIONARY_BYTES = 1 << 16
-_DICTIONARY_WINDOWS = 20_000
 _LEAST_TRAINING_WINDOWS = 4_000
 _WINDOWS_PER_SAMPLE = 64
-_LONGEST_TRAINING_WINDOW = 512
+_FOLDS = 4
 _STRONGEST_WINDOWS = 2
 _MODEL = "toxic binary, ordinary binary, window_words bigint, ceiling bigint, threshold double, slope double"
 
@@ -83,6 +83,8 @@ class ToxicityModel:
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Train and calibrate on the ``documents(doc_id, text)`` that ``labels(doc_id, toxic)`` marks 0 or 1.
 
+    The thresholds are calibrated fold by fold, on texts that the dictionaries of that fold have not seen.
+
     Null labels are ignored, an id with both labels is toxic, and equal texts count once. If nothing sets the
     toxic examples apart, or there are none, the model gives every text the same score below 0.5.
     """
@@ -163,29 +165,34 @@ def _evidence(savings: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _fit(texts: pa.Array, is_toxic: np.ndarray, totals: dict[bool, int], window_words: int) -> ToxicityModel:
-    if is_toxic.all() or not is_toxic.any():
-        return ToxicityModel()
     distinct, codes, sizes = _coded_windows(texts, window_words)
     held = [np.unique(own) for own in np.split(codes, bounds_of(sizes)[1:-1])]
-    in_ordinary = np.concatenate([own for own, toxic in zip(held, is_toxic) if not toxic])
-    ordinary_counts = np.bincount(in_ordinary, minlength=len(distinct))
-    blame = _blame([own for own, toxic in zip(held, is_toxic) if toxic], ordinary_counts)
-    usable = pc.binary_length(distinct).to_numpy() <= _LONGEST_TRAINING_WINDOW
-    telling = usable & (blame > 0)
-    if not telling.any():
-        return ToxicityModel()
-    model = ToxicityModel(
-        _train_dictionary(distinct, blame * telling),
-        _train_dictionary(distinct, ordinary_counts * (usable & ~telling)),
-        window_words,
-    )
 
-    toxic_lengths, ordinary_lengths = model.lengths(distinct)
+    def trained(chosen: np.ndarray) -> tuple[ToxicityModel, np.ndarray]:
+        toxic, ordinary = (list(compress(held, chosen & side)) for side in (is_toxic, ~is_toxic))
+        if toxic and ordinary:
+            counts = np.bincount(np.concatenate(ordinary), minlength=len(distinct))
+            if (telling := _blame(toxic, counts) > 0).any():
+                repeats = (telling.astype(int), np.sqrt(counts * ~telling).astype(int))
+                return ToxicityModel(*(_train_dictionary(distinct, own) for own in repeats), window_words), telling
+        return ToxicityModel(), np.zeros(len(distinct), bool)
+
+    model, telling = trained(np.ones(len(texts), bool))
+    if not telling.any():
+        return model
+    folds = np.where(is_toxic, is_toxic.cumsum(), (~is_toxic).cumsum()) % _FOLDS
+    unseen_lengths = np.empty((2, len(codes)), np.int32)
+    for fold in np.unique(folds):
+        own = np.repeat(folds == fold, sizes)
+        windows, which = np.unique(codes[own], return_inverse=True)
+        unseen_lengths[:, own] = np.array(trained(folds != fold)[0].lengths(distinct.take(windows)))[:, which]
+
+    toxic_lengths, ordinary_lengths = model.lengths(distinct.filter(telling))
     weights = np.where(is_toxic, totals[True] / is_toxic.sum(), totals[False] / (~is_toxic).sum())
-    ceilings = np.linspace(toxic_lengths[telling].min() + 1, np.median(ordinary_lengths[telling]), 8)
+    ceilings = np.linspace(toxic_lengths.min() + 1, np.median(ordinary_lengths), 8)
     trials = []
     for ceiling in np.unique(ceilings.astype(int)).tolist():
-        evidence = _evidence(_savings(toxic_lengths, ordinary_lengths, ceiling)[codes], bounds_of(sizes))
+        evidence = _evidence(_savings(*unseen_lengths, ceiling), bounds_of(sizes))
         trials.append((*_calibrate(evidence, is_toxic, weights), ceiling))
     *_, threshold, slope, ceiling = min(trials)
     return replace(model, ceiling=ceiling, threshold=threshold, slope=slope)
@@ -233,9 +240,9 @@ def _may_be_luck(toxic_counts: np.ndarray, ordinary_counts: np.ndarray) -> np.nd
     return (counts * np.log(ratios)).sum(axis=0) < np.log1p(len(toxic_counts))
 
 
-def _train_dictionary(windows: pa.Array, weights: np.ndarray) -> bytes:
-    """A dictionary of the windows with the highest positive weights. Few are repeated, in changing orders."""
-    chosen = np.argsort(-weights, kind="stable")[: min(np.count_nonzero(weights), _DICTIONARY_WINDOWS)]
+def _train_dictionary(windows: pa.Array, repeats: np.ndarray) -> bytes:
+    """A dictionary trained on every window as often as ``repeats`` says. Few are shown again, in changing orders."""
+    chosen = np.repeat(np.arange(len(windows)), repeats)
     if not len(chosen):
         return b""
     random = np.random.default_rng(0)
@@ -249,10 +256,7 @@ def _train_dictionary(windows: pa.Array, weights: np.ndarray) -> bytes:
 
 
 def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float, float, float]:
-    """``(errors, log loss, threshold, slope)`` at the highest of the thresholds with the fewest errors.
-
-    The highest, because new ordinary texts hold telling windows more often than those that they were told from.
-    """
+    """``(errors, log loss, threshold, slope)`` at the highest of the thresholds with the fewest errors."""
     toxic, ordinary = (np.bincount(evidence.astype(int), weights * side) for side in (is_toxic, ~is_toxic))
     errors = np.round(toxic.cumsum() + ordinary.sum() - ordinary.cumsum(), 6)
     threshold = np.flatnonzero(errors == errors.min())[-1] + 0.5

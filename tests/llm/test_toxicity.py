@@ -1,12 +1,14 @@
 import random
+import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import zstandard
 
-from newsflow.llm import jobs
+from newsflow.llm import jobs, toxicity
 from newsflow.llm.tables import read_table
 from newsflow.llm.toxicity import Training, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import prose, run_sql, table
@@ -44,6 +46,29 @@ def test_unseen_documents_are_judged_rightly(examples, training):
     assert ((scores >= 0.5) == (unseen % 5 == 0)).all()
 
 
+def test_scores_match_compressing_window_by_window(model):
+    def size(window: str, dictionary: bytes) -> int:
+        known, margin = zstandard.ZstdCompressionDict(dictionary), bytes(range(1, 9))
+        compressor = zstandard.ZstdCompressor(9, known, write_content_size=False, write_dict_id=False)
+        return len(compressor.compress(margin + window.encode() + margin))
+
+    texts, expected = [document(number) for number in range(2000, 2011)], []
+    for text in texts:
+        windows = re.findall(r"\w+", text.lower())
+        savings = [max(min(size(w, model.ordinary), model.ceiling) - size(w, model.toxic), 0) for w in windows]
+        expected.append(1 / (1 + np.exp(-model.slope * (sum(sorted(savings)[-2:]) - model.threshold))))
+    np.testing.assert_allclose(model.scores(pa.array(texts)), expected, atol=1e-12)
+
+
+def test_calibration_sees_what_a_new_text_would_show(monkeypatch):
+    # Two toxic texts share words that no other has. Dictionaries that saw both would find them in each.
+    texts, shown, calibrate = [document(number) for number in range(200)], [], toxicity._calibrate
+    texts[0] = texts[5] = f"{document(1)} zorblat quenchik"
+    monkeypatch.setattr(toxicity, "_calibrate", lambda *own: shown.append(own[0]) or calibrate(*own))
+    toxicity._fit(pa.array(texts), np.arange(200) % 5 == 0, {True: 40, False: 160}, 1)
+    assert all(evidence[[0, 5]].max() < evidence[10::5].min() for evidence in shown)
+
+
 def test_longer_windows_find_phrases_of_harmless_words(spark):
     def text(number: int) -> str:
         return " ".join(prose(number, 20)) + (" big cheese big cheese" if number % 2 else " cheese and big")
