@@ -43,8 +43,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its place in a sequence and its ``ids``; ``assemble_sequences`` joins them."""
     pieces = cut_pieces(docs, Tokenizer(jobs.TRAINING_TOKENIZER), jobs.END_ID, jobs.SEQUENCE_TOKENS)
-    packed = pack_pieces(jobs.with_checksums(pieces), jobs.SEQUENCE_TOKENS)
-    return packed.select(*packed.drop("ids").columns, "ids")
+    return jobs.with_checksums(pack_pieces(pieces, jobs.SEQUENCE_TOKENS))
 
 
 STAGES = [

@@ -133,12 +133,14 @@ def packed_pieces(
     Returns ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and ``offset``.
     """
     pieces = cut_pieces(read_table(spark, data_dir, "documents"), Tokenizer(tokenizer), end_id, capacity)
-    return pack_pieces(with_checksums(pieces).drop("ids"), capacity)
+    return with_checksums(pack_pieces(pieces, capacity)).drop("ids")
 
 
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Pieces with ``ids_crc32``, the checksum of their packed ids."""
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "ids")
+def with_checksums(packed: DataFrame) -> DataFrame:
+    """Packed pieces with ``ids_crc32``, the checksum of their ids."""
+    return packed.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 def exact_copies(spark: SparkSession, data_dir: str, *, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:

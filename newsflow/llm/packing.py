@@ -2,11 +2,15 @@
 
 The method is that of Krell, Kosec, Perez and Fitzgibbon, arXiv:2107.02027. It plans with counts of lengths and of
 packing patterns, never with documents, so the plan's size depends on the sequence length alone.
+
+That method needs short documents to fill its gaps. Here only as many sequences are opened as the tokens need, and a
+piece that fits in none is cut: its head closes the emptiest, and its tail goes back into the histogram.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -21,17 +25,22 @@ from newsflow.llm.tokenization import Tokenizer
 from newsflow.runtime import broadcast_if_small, materialize
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-_SLOT_COLUMNS = ("length", "times", "first_offset", "first_sequence", "first_rank", "end_rank")
+# No piece is cut for a gap of less than this share of a sequence, which thereby bounds the padding.
+_LEAST_GAP = 1 / 64
 _PIECES_PER_BUCKET = 100_000
 _LEAST_BUCKETS = 4096
 
 
 class Pattern(NamedTuple):
-    """``count`` sequences of ``used`` tokens, which each hold ``times`` pieces for every ``(length, times)``."""
+    """``count`` sequences of ``used`` tokens, which each hold ``times`` pieces for every ``(length, times)``.
+
+    If ``cut`` is a length, the rest of each is filled with the head of such a piece.
+    """
 
     used: int
     parts: tuple[tuple[int, int], ...]
     count: int
+    cut: int = 0
 
     def extended(self, length: int, count: int) -> Pattern:
         """``count`` of these sequences with one more piece, which is no longer than those before it."""
@@ -40,11 +49,29 @@ class Pattern(NamedTuple):
         return Pattern(self.used + length, (*self.parts, (length, 1)), count)
 
 
+class _Slot(NamedTuple):
+    """The pieces of one ``length`` in a range of ranks give ``size`` tokens each, after the first ``skipped``.
+
+    These take the places from ``first_place`` on, of which each sequence of a pattern has ``times`` in a row.
+    """
+
+    length: int
+    first_rank: int
+    end_rank: int
+    skipped: int
+    size: int
+    first_place: int
+    times: int
+    first_sequence: int
+    first_offset: int
+
+
 def cut_pieces(documents: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: int) -> DataFrame:
     """Encode ``documents(doc_id, text)`` and cut those that exceed ``capacity`` into full pieces and a rest.
 
     Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` (packed, as numpy's ``"<u4"``). Every
-    row is encoded, repeated ones and null ids too; a null or empty text is just ``end_id``.
+    row is encoded, repeated ones and null ids too; a null or empty text is just ``end_id``. Other columns are left
+    out, and an empty table stays empty.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -70,23 +97,28 @@ def cut_pieces(documents: DataFrame, tokenizer: Tokenizer, end_id: int, capacity
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` (from 0, without gaps) and ``offset`` to ``pieces(doc_id, start, length, ...)``.
 
-    Pieces of one length are ranked, and each rank has its slot in the plan. Every row gets a slot of its own,
-    repeated rows too. Columns that bear the two names are replaced, and an empty table stays empty. A length
-    that is null or not between 1 and ``capacity`` raises ``ValueError``.
+    Pieces of one length are ranked, and each rank has its slot in the plan. A piece that the plan cuts becomes several
+    rows, each with its own ``start``, ``length`` and, if there is such a column, packed ``ids``. Apart from one
+    sequence's worth, the padding is under 1.6% for any lengths.
+
+    Every row gets slots of its own, repeated rows too. Columns that bear the two names are replaced, and an empty
+    table stays empty. A length that is null or not between 1 and ``capacity`` raises ``ValueError``.
     """
     stored = materialize(wrap(pieces, "doc_id", "start", "length"))
     packable = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(packable).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have a length between 1 and {capacity}.")
-    slots = _slots(shortest_pack_first(histogram, capacity))
+    slots = _slots(shortest_pack_first(histogram, capacity), histogram, capacity)
+    part = F.col("row").withField("start", F.expr("start + skipped")).withField("length", F.col("size"))
+    if "ids" in pieces.columns:
+        part = part.withField("ids", F.expr("substring(row.ids, 4 * skipped + 1, 4 * size)"))
     placed = (
         _with_nearby_slots(_in_buckets(stored, histogram), slots)
         .where("rank >= first_rank AND rank < end_rank")
+        .withColumns({"row": part, "place": F.expr("first_place + rank - first_rank")})
         .selectExpr(
-            "row",
-            "first_sequence + (rank - first_rank) DIV times AS sequence_id",
-            "first_offset + (rank - first_rank) % times * length AS offset",
+            "row", "first_sequence + place DIV times AS sequence_id", "first_offset + place % times * size AS offset"
         )
     )
     return unwrap(placed, "sequence_id", "offset")
@@ -95,7 +127,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
     """One row per sequence: ``sequence_id``, its pieces' ``doc_ids`` and ``lengths``, and all ``ids``.
 
-    The ids are padded to ``capacity``, unless their number is a power of two.
+    The ids are padded to ``capacity``, unless their number is a power of two. ``packed`` comes from
+    :func:`pack_pieces`; null ids of documents stay in the list, other columns are left out, and an empty table stays
+    empty.
     """
     pieces = F.expr("array_sort(collect_list(struct(offset, doc_id, length, ids))) AS pieces")
     missing = f"int(if(bit_count(used) = 1, 0, {capacity:d} - used))"
@@ -115,36 +149,53 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> Dat
 def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Place the lengths, longest first, always into the emptiest sequences; the fullest patterns come first.
 
-    A length opens at most one pattern and splits at most one, so there are at most ``2 * capacity``.
+    Each step uses up a length or a pattern, and a length splits at most one pattern, so there are only a few for
+    each token of the ``capacity``.
     """
-    patterns: list[Pattern] = []
-    for length, left in sorted(histogram.items(), reverse=True):
-        while left:
-            if patterns and patterns[0].used + length <= capacity:
-                shortest = heapq.heappop(patterns)
-            else:
-                # Only as many new sequences as this length needs: a crowd of equal pieces shares them.
-                shortest = Pattern(0, (), -(-left // (capacity // length)))
-            moved = min(shortest.count, left)
-            heapq.heappush(patterns, shortest.extended(length, moved))
+    waiting, tokens = Counter(histogram), sum(length * count for length, count in histogram.items())
+    patterns, closed = [], []
+    for length in range(max(waiting, default=0), 0, -1):
+        while waiting[length]:
+            if not patterns or capacity - patterns[0].used < min(length, _LEAST_GAP * capacity):
+                heapq.heappush(patterns, Pattern(0, (), -(-tokens // capacity)))
+            shortest = heapq.heappop(patterns)
+            moved, size = min(shortest.count, waiting[length]), min(length, capacity - shortest.used)
             if moved < shortest.count:
                 heapq.heappush(patterns, shortest._replace(count=shortest.count - moved))
-            left -= moved
-    return sorted(patterns, reverse=True)
+            if size == length:
+                heapq.heappush(patterns, shortest.extended(length, moved))
+            else:
+                closed.append(shortest._replace(count=moved, cut=length))
+                waiting[length - size] += moved
+            waiting[length] -= moved
+            tokens -= moved * size
+    return sorted(closed, reverse=True) + sorted(patterns, reverse=True)
 
 
-def _slots(patterns: list[Pattern]) -> pa.Table:
-    """For each length in each pattern, the range of ranks that goes there."""
-    slots, taken, sequence = [], {}, 0
+def _slots(patterns: list[Pattern], histogram: Mapping[int, int], capacity: int) -> pa.Table:
+    """Deal out each length's ranks, and the tails that are as long, to the places that the patterns have for it."""
+    places, sequence = defaultdict(list), 0
     for pattern in patterns:
         offset = 0
-        for length, times in pattern.parts:
-            first_rank = taken.get(length, 0)
-            taken[length] = first_rank + times * pattern.count
-            slots.append((length, times, offset, sequence, first_rank, taken[length]))
+        for length, times in (*pattern.parts, *[(pattern.cut, 1)] * bool(pattern.cut)):
+            places[length].append((pattern.count * times, min(length, capacity - offset), (times, sequence, offset)))
             offset += length * times
         sequence += pattern.count
-    return pa.table(list(np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T), _SLOT_COLUMNS)
+
+    slots, supply = [], defaultdict(list, {length: [(length, 0, count, 0)] for length, count in histogram.items()})
+    for length in sorted(places, reverse=True):
+        for needed, size, where in places[length]:
+            filled = 0
+            while filled < needed:
+                origin, first, end, skipped = supply[length].pop()
+                stop = min(end, first + needed - filled)
+                slots.append(_Slot(origin, first, stop, skipped, size, filled, *where))
+                filled += stop - first
+                if stop < end:
+                    supply[length].append((origin, stop, end, skipped))
+                if size < length:
+                    supply[length - size].append((origin, first, stop, skipped + size))
+    return pa.table(list(np.array(slots, np.int64).reshape(-1, len(_Slot._fields)).T), _Slot._fields)
 
 
 def _in_buckets(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
