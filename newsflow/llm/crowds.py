@@ -1,49 +1,60 @@
-"""Linking the core of a large group of near copies without comparing its members with each other.
+"""Linking the core of a large group of near copies without comparing the texts of its members with each other.
 
 Chosen paths cannot split such a crowd, and brute force on it would be quadratic. But if two sets each lack only a
 few of the shingles that most of the crowd has, they must share all the rest. The sets close enough to that centre
 are therefore all linked to each other, which takes one comparison per set to establish.
+
+Around them lies a ring of sets that are similar to the centre, but perhaps not to each other. Each is reduced to its
+small difference from the centre, and only those differences are compared: once, and not again in every run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from newsflow.llm.chosen_path import JaccardJoin
-from newsflow.llm.components import component_roots
-from newsflow.llm.shingles import shingle_sets
+from newsflow.llm.batches import bytes_of
+from newsflow.llm.chosen_path import JaccardJoin, blocks_needed
+from newsflow.llm.shingles import least_connected, overlaps, shingle_sets
 from newsflow.llm.sparse_join import sparse_join
+from newsflow.operators.components import component_roots
+from newsflow.operators.groups import Columns, grouped
 from newsflow.operators.joins import lookup, salted_join
 from newsflow.runtime import materialize, measured
 
 # The centre only decides how much work is saved, so a few members are enough to find it.
 _VOTERS = 15
+_DIFFERENCE = pa.struct({"in_ring": pa.bool_(), "surplus": pa.float64(), "difference": pa.binary()})
+# A difference of this many bytes counts as one set towards the limit of a block, and a smaller one as half a set.
+_BYTES_PER_LOAD = 16_000
 
 
 def crowd_cores(buckets: DataFrame, with_texts: Callable[[DataFrame], DataFrame], join: JaccardJoin) -> DataFrame:
-    """``set_id``, ``copies`` and ``core`` of the sets that are certainly linked to all others of the same ``core``.
+    """``set_id``, ``copies`` and ``core`` of the sets whose links within that ``core`` are :func:`core_links`.
 
     A crowd is made of the crowded ``buckets`` that share members. ``with_texts`` adds ``copies`` and ``text`` to sets.
     """
     crowded = buckets.where("blocks > 1").groupBy("set_id").agg(F.expr("sort_array(collect_list(bucket)) AS buckets"))
     crowded, [size] = measured(crowded.selectExpr("*", "buckets[0] AS node"), "count(*)")
     if not size:
-        return buckets.sparkSession.range(1).where("false").selectExpr("id AS set_id", "id AS copies", "id AS core")
+        names = ("id AS set_id", "id AS copies", "id AS core", "true AS in_ring", "0D AS surplus", "X'' AS difference")
+        return buckets.sparkSession.range(1).where("false").selectExpr(*names)
 
     @F.arrow_udf("binary")
     def majority(votes: pa.Array) -> pa.Array:
         return pa.array([_majority(texts.values, join).tobytes() for texts in votes], pa.binary())
 
-    @F.arrow_udf("boolean")
-    def is_close(texts: pa.Array, centres: pa.Array) -> pa.Array:
+    @F.arrow_udf("in_ring boolean, surplus double, difference binary")
+    def compare(texts: pa.Array, centres: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, join.shingle_words)
         pairs = zip(sets, (np.frombuffer(centre.as_py(), np.uint64) for centre in centres))
-        return pa.array([_is_close(own, centre, join.threshold) for own, centre in pairs], pa.bool_())
+        return pa.array([_difference(own, centre, join.threshold) for own, centre in pairs], _DIFFERENCE)
 
     crowds = component_roots(crowded.selectExpr("node", "explode(buckets) AS other"))
     members = lookup(crowded, crowds, "node", "set_id").selectExpr("set_id", "coalesce(root, node) AS core")
@@ -52,14 +63,30 @@ def crowd_cores(buckets: DataFrame, with_texts: Callable[[DataFrame], DataFrame]
     drawn = seats.agg(F.expr("min_by(set_id, draw) AS set_id")).select("set_id")
     voters = sparse_join(members, drawn, "set_id", "inner")
     centres = materialize(voters.groupBy("core").agg(majority(F.collect_list("text")).alias("centre")))
-    close = salted_join(members, centres, "core", "set_id", "inner").withColumn("close", is_close("text", "centre"))
-    return materialize(close.select("set_id", "copies", "core", "close")).where("close").drop("close")
-
-
-def core_links(cores: DataFrame) -> DataFrame:
-    """Per set of a core: ``node``, the number of rows that it ``links`` to there, and ``other``, the core's first."""
-    totals = cores.groupBy("core").agg(F.expr("min(set_id) AS other"), F.expr("sum(copies) AS rows"))
-    return salted_join(cores, totals, "core", "set_id").selectExpr("set_id AS node", "other", "rows - copies AS links")
+    compared = salted_join(members, centres, "core", "set_id", "inner").withColumn("found", compare("text", "centre"))
+    return materialize(compared.select("set_id", "copies", "core", "found.*")).where("difference IS NOT NULL")
+
+
+def core_links(cores: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Rows for the sets of the cores: ``node``, a number of rows that it ``links`` to, and a connected ``other``."""
+    inner = cores.where("NOT in_ring").select("set_id", "copies", "core")
+    totals = inner.groupBy("core").agg(F.expr("min(set_id) AS other"), F.expr("sum(copies) AS rows"))
+    links = salted_join(inner, totals, "core", "set_id").selectExpr("set_id AS node", "other", "rows - copies AS links")
+
+    loads = cores.selectExpr("core", "in_ring", f"greatest(length(difference) / {_BYTES_PER_LOAD}, 0.5D) AS load")
+    parts = loads.groupBy("core", "in_ring").agg(blocks_needed(join).alias("needed")).groupBy("core")
+    layouts = parts.agg(F.expr("max(if(in_ring, needed, 0)) AS ring_blocks"), F.expr("sum(needed) AS blocks"))
+    layouts, [tiles] = measured(layouts.where("ring_blocks > 0"), "sum(ring_blocks * blocks)")
+    if not tiles:
+        return links
+    block = "if(in_ring, 0, ring_blocks) + pmod(xxhash64(set_id), if(in_ring, ring_blocks, blocks - ring_blocks))"
+    dealt = (
+        lookup(cores, layouts, "core", "set_id", "inner")
+        .selectExpr("*", f"{block} AS block", "explode(sequence(0, if(in_ring, blocks, ring_blocks) - 1)) AS partner")
+        .selectExpr(*cores.columns, "block", "least(block, partner) AS low", "greatest(block, partner) AS high")
+    )
+    compare, schema = partial(_ring_links, join=join), StructType.fromDDL("node bigint, other bigint, links bigint")
+    return links.union(grouped(dealt, ["core", "low", "high"], compare, schema, tiles))
 
 
 def _majority(texts: pa.Array, join: JaccardJoin) -> np.ndarray:
@@ -67,10 +94,26 @@ def _majority(texts: pa.Array, join: JaccardJoin) -> np.ndarray:
     return shingles[2 * counts > len(texts)]
 
 
-def _is_close(own: np.ndarray, centre: np.ndarray, threshold: float) -> bool:
-    """Two sets are linked if they share ``threshold / (1 + threshold)`` of their summed sizes.
+def _difference(own: np.ndarray, centre: np.ndarray, threshold: float) -> tuple[bool, float, bytes | None]:
+    """``(in_ring, surplus, difference)`` of a set; without a difference if it is not similar to the centre.
 
-    They share at least the centre less what either lacks of it, so each may use up half of the centre.
+    Two sets are linked if they share ``threshold / (1 + threshold)`` of their summed sizes. They share the centre
+    less what either lacks of it, plus what their differences have in common. So each may use up half of the centre,
+    and they are linked if the surpluses of their halves and their common differences add up to 0 or more.
     """
-    lacking = len(centre) - len(np.intersect1d(own, centre, assume_unique=True))
-    return lacking + len(own) * threshold / (1 + threshold) <= len(centre) / 2
+    difference = np.setxor1d(own, centre, assume_unique=True)
+    shared = (len(own) + len(centre) - len(difference)) // 2
+    surplus = shared - len(centre) / 2 - len(own) * threshold / (1 + threshold)
+    is_similar = surplus >= 0 or shared >= threshold * (shared + len(difference))
+    return surplus < 0, surplus, difference.tobytes() if is_similar else None
+
+
+def _ring_links(tile: pa.Table, join: JaccardJoin) -> Columns:
+    """The links within a block of the ring, or between it and another block."""
+    ids, copies, surplus, blocks = (tile[name].to_numpy() for name in ("set_id", "copies", "surplus", "block"))
+    content, bounds = bytes_of(tile["difference"].combine_chunks())
+    common = overlaps(np.split(content.view(np.uint64), bounds[1:-1] // 8))
+    order = ids if tile["low"][0] == tile["high"][0] else blocks
+    left, right = np.nonzero((order[:, None] < order) & (common + surplus[:, None] + surplus >= -1e-9))
+    links = np.bincount(np.append(left, right), copies[np.append(right, left)], len(ids)).astype(np.int64)
+    return {"node": ids[links > 0], "other": least_connected(ids, left, right)[links > 0], "links": links[links > 0]}

@@ -21,10 +21,10 @@ from newsflow.arrays import to_lists
 from newsflow.llm import shingles
 from newsflow.llm.batches import bounds_of
 from newsflow.llm.chosen_path import JaccardJoin, blocks_needed, leaf_buckets
-from newsflow.llm.components import component_roots
 from newsflow.llm.crowds import core_links, crowd_cores
 from newsflow.llm.rows import document_key, first_of_each, for_tasks, unwrap, whole_text, wrap
 from newsflow.llm.sparse_join import sparse_join
+from newsflow.operators.components import component_roots
 from newsflow.operators.joins import lookup, salted_join
 from newsflow.runtime import materialize, task_count
 
@@ -79,10 +79,10 @@ def _classes(documents: DataFrame, join: JaccardJoin) -> DataFrame:
 
     buckets = materialize(leaf_buckets(sets.where("size > 0"), join))
     cores = crowd_cores(buckets, with_texts, join)
-    sketches = sets.select("set_id", "size", "sketch").join(cores.drop("copies"), "set_id", "left")
+    sketches = sets.select("set_id", "size", "sketch").join(cores.select("set_id", "core"), "set_id", "left")
     candidates = materialize(_screened(_dealt(buckets, sketches, join), join))
     compared = _verified(candidates.join(with_texts(candidates.select("set_id").distinct()), "set_id"), join)
-    links = materialize(compared.unionByName(core_links(cores)))
+    links = materialize(compared.unionByName(core_links(cores, join)))
 
     placed = materialize(
         sets.select("set_id", "fingerprint", "copies", "least_id")
@@ -169,7 +169,7 @@ def _verified(members: DataFrame, join: JaccardJoin) -> DataFrame:
             left, right = batch.own_pairs(tile, shared >= join.threshold * (sizes[:, None] + sizes - shared) - 1e-9)
             np.add.at(links[tile], left, copies[tile][right])
             np.add.at(links[tile], right, copies[tile][left])
-            roots[tile] = _least_connected(ids[tile], left, right)
+            roots[tile] = shingles.least_connected(ids[tile], left, right)
         return to_lists(batch.counts, pa.StructArray.from_arrays([ids, roots, links], ["node", "other", "links"]))
 
     return _tiles(members).select(F.inline(compare("members"))).where("links > 0")
@@ -203,15 +203,6 @@ class _TileBatch:
         return left, right
 
 
-def _least_connected(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``ids``, the smallest that the given pairs of places connect it with."""
-    least = ids.copy()
-    while (least[left] != least[right]).any():
-        np.minimum.at(least, left, least[right])
-        np.minimum.at(least, right, least[left])
-    return least
-
-
 def _allowed_differences(join: JaccardJoin) -> int:
     """In how many tokens the sketches of a pair at the threshold differ at most, but for a negligible chance."""
     tokens, differ = shingles.TOKENS, (1 - join.threshold) * (1 - 0.5**shingles.SKETCH_BITS)

@@ -93,3 +93,12 @@ def overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
         held[owner[run], column[run] - first] = 1
         counts += held @ held.T
     return counts
+
+
+def least_connected(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``ids``, the smallest that the given pairs of places connect it with."""
+    least = ids.copy()
+    while (least[left] != least[right]).any():
+        np.minimum.at(least, left, least[right])
+        np.minimum.at(least, right, least[left])
+    return least

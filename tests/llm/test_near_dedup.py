@@ -5,8 +5,8 @@ import pytest
 
 from newsflow.llm import jobs, near_dedup
 from newsflow.llm.chosen_path import JaccardJoin
-from newsflow.llm.components import component_roots
 from newsflow.llm.near_dedup import drop_near_copies, near_copy_classes
+from newsflow.operators.components import component_roots
 from tests.llm.support import prose, run_sql, table
 from tests.support import rows_of
 
@@ -92,6 +92,14 @@ def test_a_third_of_all_rows_as_near_copies_is_linked_without_comparing_them(spa
     assert sizes[0] < 8 * len(rows)
 
 
+def test_a_loose_crowd_is_linked_by_its_differences_and_hardly_any_text_reaches_a_tile(spark, monkeypatch):
+    story, verified, texts = prose(6, 300), near_dedup._verified, []
+    rows = [(number, edited(story, number, 4 if number % 5 else 1)) for number in range(700)]
+    monkeypatch.setattr(near_dedup, "_verified", lambda *inputs: texts.append(inputs[0].count()) or verified(*inputs))
+    classes = near_copy_classes(table(spark, rows), JaccardJoin(bucket_limit=64))
+    assert rows_of(classes.drop("class_size")) == brute_force(rows) and texts[0] < len(rows) / 10
+
+
 @pytest.mark.parametrize("recall", [0.9, 0.999])
 def test_pairs_right_at_the_threshold_are_found_with_the_promised_recall(spark, recall):
     rows = []
