@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsflow.llm.rows import unwrap, wrap
 from newsflow.llm.sparse_join import sparse_join
 from newsflow.llm.warc import base32_sha1
 from newsflow.operators.joins import salted_join
@@ -64,12 +65,13 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Add ``original``: for a revisit, the ``response`` and ``metadata`` of the capture that it refers to.
 
-    It is null for other captures, and where that capture is not among ``captures``.
+    It is null for other captures, and where that capture is not among ``captures``. Other columns are kept, whatever
+    their names, but an earlier ``original`` is replaced. An empty table stays empty.
     """
-    captures = materialize(captures.selectExpr("*", "response.refers_to AS target"))
-    originals = captures.selectExpr("capture_id AS target", "struct(response, metadata) AS original")
-    revisits = salted_join(captures.where("target IS NOT NULL"), originals, "target", "capture_id")
-    return captures.where("target IS NULL").unionByName(revisits, allowMissingColumns=True).drop("target")
+    rows = materialize(wrap(captures, F.expr("response.refers_to AS target")))
+    originals = rows.selectExpr("row.capture_id AS target", "struct(row.response, row.metadata) AS original")
+    revisits = salted_join(rows.where("target IS NOT NULL"), originals, "target", "row.capture_id")
+    return unwrap(rows.where("target IS NULL").unionByName(revisits, allowMissingColumns=True), "original")
 
 
 def page_record_id(record_type: str) -> Column:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.llm.bloom import MAX_FILTER_BYTES, repeat_filter
-from newsflow.llm.rows import first_of_each, unwrap, whole_text, wrap
+from newsflow.llm.rows import document_key, first_of_each, unwrap, whole_text, wrap
+from newsflow.llm.sparse_join import sparse_join
 from newsflow.operators.joins import salted_join
 from newsflow.runtime import materialize
 
@@ -38,10 +39,12 @@ def find_copies(documents: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
 
 
 def drop_copies(documents: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
-    """The rows of ``documents`` that stay, with all their columns, whatever their names."""
-    may_repeat = repeat_filter(documents.select(_digest()), max_filter_bytes)("digest")
-    rows = wrap(documents, _digest())
-    return unwrap(rows.where(~may_repeat).select("row").union(first_of_each(rows.where(may_repeat), "digest")))
+    """The rows of ``documents`` that stay, with all their columns, whatever their names. Texts are hashed once."""
+    hashed = materialize(documents.select(document_key(), _digest()))
+    suspects = hashed.where(repeat_filter(hashed.select("digest"), max_filter_bytes)("digest")).distinct()
+    rows = sparse_join(wrap(documents, document_key()), suspects, "document", "left")
+    firsts = first_of_each(rows.where("digest IS NOT NULL"), "digest")
+    return unwrap(rows.where("digest IS NULL").select("row").union(firsts))
 
 
 def _digest() -> Column:

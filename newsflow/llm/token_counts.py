@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from newsflow.arrays import to_lists
 from newsflow.llm.batches import bounds_of, text_slices
 from newsflow.llm.rows import for_tasks, whole_text
 from newsflow.llm.tokenization import Tokenizer
+from newsflow.operators.joins import frequent_keys, salted_join
 from newsflow.runtime import materialize, output_folder, task_count
 
 _FREQUENCIES = "common_pieces bigint, rare array<struct<pre_token: binary, frequency: int>>"
@@ -24,7 +25,8 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer, broadcast_bytes: in
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` for every row of ``documents(doc_id, text)``.
 
     The join is split by frequency. The most common pre-tokens, up to ``broadcast_bytes`` of them, would be its
-    hot keys; their counts are joined inside the scan. Only the frequencies of the others are shuffled.
+    hot keys; their counts are joined inside the scan. Only the frequencies of the others are shuffled, and the
+    more frequent among those are salted.
 
     Null and empty texts count 0, and no text is cut. Repeated rows and null ids each keep their own row, other
     columns are ignored, and an empty table stays empty.
@@ -36,7 +38,10 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer, broadcast_bytes: in
     def pieces(pre_tokens: pa.Array) -> pa.Array:
         return shared.value.count_pieces(pre_tokens)
 
-    common = context.broadcast(_most_common(_recurring(texts, shared), pieces, broadcast_bytes))
+    recurring = materialize(_recurring(texts, shared))
+    is_common = F.col("tier").isin(_highest_tiers(recurring, broadcast_bytes))
+    chosen = recurring.where(is_common).repartition(task_count(spark), "pre_token")
+    common = context.broadcast(chosen.withColumn("pieces", pieces("pre_token")).drop("tier").toArrow().combine_chunks())
 
     @F.arrow_udf(_FREQUENCIES)
     def frequencies(batch: pa.Array) -> pa.Array:
@@ -48,8 +53,10 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer, broadcast_bytes: in
     numbered.select("serial", "doc_id", "n_bytes", "found.*").write.parquet(path, compression="zstd")
     counted = spark.read.parquet(path)
     rare = counted.selectExpr("serial", "inline(rare)")
+    table = rare.select("pre_token").distinct().withColumn("pieces", pieces("pre_token"))
+    frequent = frequent_keys(recurring.where(~is_common), "pre_token", "sum(pow(2, tier / 4))")
     rare_pieces = (
-        rare.join(rare.select("pre_token").distinct().withColumn("pieces", pieces("pre_token")), "pre_token")
+        salted_join(rare, table, "pre_token", "serial", "inner", frequent)
         .groupBy("serial")
         .agg(F.expr("sum(bigint(frequency) * pieces) AS rare_pieces"))
     )
@@ -73,16 +80,14 @@ def _recurring(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
     return tallies.groupBy(F.col("values").alias("pre_token")).agg(F.expr("int(4 * log2(sum(counts))) AS tier"))
 
 
-def _most_common(recurring: DataFrame, pieces: Callable, budget: int) -> pa.Table:
-    """``pre_token`` and ``pieces`` of the highest tiers that together take no more than ``budget`` bytes."""
-    recurring = materialize(recurring)
+def _highest_tiers(recurring: DataFrame, budget: int) -> list[int]:
+    """The highest tiers whose pre-tokens and counts together take no more than ``budget`` bytes."""
     sizes = recurring.groupBy("tier").agg(F.expr("sum(length(pre_token) + 8)")).collect()
     tiers = []
     for tier, size in sorted(sizes, reverse=True):
         if (budget := budget - size) >= 0:
             tiers.append(tier)
-    chosen = recurring.where(F.col("tier").isin(tiers)).repartition(task_count(recurring.sparkSession), "pre_token")
-    return chosen.select("pre_token", pieces("pre_token").alias("pieces")).toArrow().combine_chunks()
+    return tiers
 
 
 def _frequencies(texts: pa.Array, tokenizer: Tokenizer, common: pa.Table) -> pa.Array:

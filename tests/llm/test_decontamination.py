@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -78,3 +80,16 @@ def test_the_job_matches_its_statement(spark, data_dir):
     expected = run_sql(data_dir, BENCHMARK_LEAKS_SQL)
     assert any(expected["contaminated"].to_pylist())
     assert_same_rows(jobs.benchmark_leaks(spark, data_dir), expected)
+
+
+def test_random_texts_match_sliding_every_window_along_every_document(spark):
+    choices, expected = random.Random(0), []
+    items, texts = ([choices.choices("ab", k=choices.randint(7, most)) for _ in range(25)] for most in (13, 90))
+    for doc_id, words in enumerate(texts):
+        windows = ((n, item[at : at + 10]) for n, item in enumerate(items) for at in range(max(len(item) - 9, 1)))
+        hits = [(n, at, at + len(w)) for n, w in windows for at in range(len(words)) if words[at : at + len(w)] == w]
+        covered = {place for _, start, end in hits for place in range(start, end)}
+        expected.append((doc_id, len(covered), sorted({str(n) for n, *_ in hits})))
+    documents, benchmark = (list(enumerate(map(" ".join, side))) for side in (texts, items))
+    found = find_leaks(table(spark, documents), table(spark, benchmark, BENCHMARK))
+    assert rows_of(found, "doc_id", "n_hit", "item_ids") == expected

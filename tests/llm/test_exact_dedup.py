@@ -1,4 +1,7 @@
 import hashlib
+import random
+import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,3 +87,13 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_job_matches_its_statement(spark, data_dir):
     assert_same_rows(jobs.exact_copies(spark, data_dir), run_sql(data_dir, EXACT_COPIES_SQL))
+
+
+def test_random_texts_match_grouping_in_a_dictionary(spark):
+    choices, groups = random.Random(0), defaultdict(list)
+    rows = [(number, "".join(choices.choices("aB \t\n\u00a0", k=choices.randint(0, 7)))) for number in range(2000)]
+    for number, text in rows:
+        groups[re.sub(r"[\x20\x09-\x0D]+", " ", text)].append(number)
+    expected = sorted((number, ids[0], len(ids)) for ids in groups.values() for number in ids)
+    assert rows_of(find_copies(table(spark, rows)), "doc_id", "keep_id", "group_size") == expected
+    assert rows_of(drop_copies(table(spark, rows))) == [rows[ids[0]] for ids in groups.values()]
