@@ -20,9 +20,8 @@ from newsflow.operators.joins import lookup
 from newsflow.operators.market import MarketWindow, with_market_change
 from newsflow.operators.reduction import Reduction, reduce_each
 from newsflow.plans.inputs import load_encoder, read_sessions
-from newsflow.plans.updates import merge_into
 from newsflow.runtime import distinct_values, lookup_side, materialize, output_folder, run_together, spread
-from newsflow.sources.keyed_table import KeyedTable
+from newsflow.sources.editions import read_published, upsert
 from newsflow.sources.tables import read_articles, read_table
 
 _FITTED = {"pc": "pc", "umap": "umap", "cluster_labels_pc": "cluster_pc", "cluster_labels_umap": "cluster_umap"}
@@ -71,14 +70,10 @@ def enrich_configured_runs(
     runs = requested.where("problems IS NULL").drop("problems").withColumnRenamed("period", "horizon_days")
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
-        table = KeyedTable(spark, f"{out_dir}/{name}", ["run_id"], rows.schema)
-        merge_into(table, rows.sortWithinPartitions("run_id"), remove=requested if table.exists() else None)
-        return table.read().join(requested, "run_id", "semi")
+        return upsert(rows, f"{out_dir}/{name}", ["run_id"], remove=requested).join(requested, "run_id", "semi")
 
     def share(name: str, rows: DataFrame) -> DataFrame:
-        table = KeyedTable(spark, f"{out_dir}/{name}", ["content"], rows.schema)
-        merge_into(table, rows)
-        return table.read()
+        return upsert(rows, f"{out_dir}/{name}", ["content"])
 
     # Changed text or another encoder gives another key, so a rerun cannot alter what other runs refer to.
     encoder = load_encoder(spark, data_dir, encoder)
@@ -113,10 +108,10 @@ def enrich_configured_runs(
 
 def read_run_output(spark: SparkSession, out_dir: str, name: str, run_id: int) -> DataFrame:
     """One run's rows of a table that :func:`enrich_configured_runs` wrote, with their texts or vectors."""
-    rows = KeyedTable(spark, f"{out_dir}/{name}", ["run_id"]).read().where(F.col("run_id") == run_id)
+    rows = read_published(spark, f"{out_dir}/{name}").where(F.col("run_id") == run_id)
     if name not in _SHARED_TABLES:
         return rows
-    shared = KeyedTable(spark, f"{out_dir}/{_SHARED_TABLES[name]}", ["content"]).read()
+    shared = read_published(spark, f"{out_dir}/{_SHARED_TABLES[name]}")
     return lookup_side(rows).join(shared, "content").drop("content")
 
 

@@ -96,6 +96,11 @@ class Stages:
         """Whether the stage has been completed, for whatever input."""
         return bool(self._marker(name))
 
+    def series(self) -> list[str]:
+        """The finished stages of a folder whose stages are made one after another, in the order of their names."""
+        names = [name for name in files.list_names(self._spark, self._folder) if not name.startswith((".", "_"))]
+        return names if not names or self.finished(names[-1]) else names[:-1]
+
     def read_csv(self, name: str, missing_in: Sequence[str] = ()) -> DataFrame:
         """Read a finished CSV stage. Raises ``FileNotFoundError`` rather than expose half-written files."""
         return read_csv(self._spark, f"{self._folder}/{name}", self._schema(name), missing_in)

@@ -7,28 +7,45 @@ from pyspark.sql import functions as F
 
 from newsflow.operators.bursts import BURST_SCHEMA, burst_pieces, join_pieces
 from newsflow.runtime import materialize, output_folder
-from newsflow.sources.keyed_table import KeyedTable
-from newsflow.streaming.flows import DEFAULT_BATCHES, Flow, earliest, maintain, replay
+from newsflow.streaming.flows import (
+    DEFAULT_BATCHES,
+    Flow,
+    earliest,
+    for_each_batch,
+    latest,
+    read_batches,
+    replay,
+    save_batch,
+)
 
 
 def news_bursts(news: DataFrame, out_dir: str, gap_minutes: int = 60, least_articles: int = 2) -> Flow:
     """Keep the table ``bursts``. An article counts however late it is, and may unite two bursts.
 
-    Spark's session windows cannot do this without a watermark, so the table itself is the state. It also
-    holds the bursts below ``least_articles``, which may yet grow; the result leaves them out.
+    Spark's session windows cannot do this without a watermark, so each batch appends the bursts that it revises. One
+    that is absorbed is left with no articles. The table also holds the bursts below ``least_articles``, which may yet
+    grow; the result leaves both out.
     """
-    table = KeyedTable(news.sparkSession, f"{out_dir}/bursts", ["first_time", "ticker"], BURST_SCHEMA)
+    spark, path, keys = news.sparkSession, f"{out_dir}/bursts", ["ticker", "first_time"]
 
-    def revise(batch: DataFrame, number: int) -> None:
+    def revised(batch: DataFrame) -> DataFrame:
         pieces = materialize(burst_pieces(batch, gap_minutes))
         limits = pieces.groupBy("ticker").agg(F.expr(f"min(first_time) - INTERVAL {gap_minutes:d} MINUTES AS reach"))
-        stored = table.read(before=number).where(F.col("last_time") >= earliest(limits, "reach")).join(limits, "ticker")
-        earlier = materialize(stored.where("last_time >= reach").drop("reach"))
+        # A burst's end never moves back, so this filter cannot hide a later revision, and lets the scan skip old ones.
+        recent = read_batches(spark, path, BURST_SCHEMA).where(F.col("last_time") >= earliest(limits, "reach"))
+        stored = latest(recent, keys).join(limits, "ticker")
+        earlier = materialize(stored.where("articles > 0 AND last_time >= reach").drop("reach"))
         current = materialize(join_pieces(earlier.unionByName(pieces), gap_minutes))
-        superseded = earlier.join(current, ["ticker", "first_time"], "anti")
-        table.merge(current.join(earlier, current.columns, "anti"), remove=superseded, version=number)
+        absorbed = earlier.join(current, keys, "anti").withColumn("articles", F.lit(0))
+        return current.join(earlier, current.columns, "anti").unionByName(absorbed)
 
-    return Flow([maintain(table, news, revise)], lambda: table.read().where(f"articles >= {least_articles}"))
+    def save(batch: DataFrame, number: int) -> None:
+        save_batch(spark, path, number, lambda: revised(batch))
+
+    def result() -> DataFrame:
+        return latest(read_batches(spark, path, BURST_SCHEMA), keys).where(F.col("articles") >= max(least_articles, 1))
+
+    return Flow([for_each_batch(news, path, save)], result)
 
 
 def stream_news_bursts(

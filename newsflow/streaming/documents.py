@@ -10,11 +10,20 @@ from newsflow.models import Encoder
 from newsflow.operators import changes, kmeans, pca
 from newsflow.operators.groups import Groups, packed
 from newsflow.plans.inputs import load_encoder
-from newsflow.runtime import output_folder, spread
-from newsflow.sources.keyed_table import KeyedTable
+from newsflow.runtime import materialize, output_folder, spread
 from newsflow.sources.stages import Stages
 from newsflow.sources.tables import read_articles
-from newsflow.streaming.flows import DEFAULT_BATCHES, Flow, append_batches, append_to, replay, upsert_into
+from newsflow.streaming.flows import (
+    DEFAULT_BATCHES,
+    Flow,
+    append_batches,
+    append_to,
+    for_each_batch,
+    latest,
+    read_batches,
+    replay,
+    save_batch,
+)
 
 
 def current_documents(feed: DataFrame, out_dir: str) -> Flow:
@@ -27,16 +36,22 @@ def current_documents(feed: DataFrame, out_dir: str) -> Flow:
     spark, path = feed.sparkSession, f"{out_dir}/versions"
     deliveries = changes.readable_deliveries(feed).dropDuplicates(["delivery_id"])
     versions = changes.document_states(deliveries)
-    latest = deliveries.groupBy("news_id").agg(
+    pointers = deliveries.groupBy("news_id").agg(
         F.expr("max(struct(changed_at, delivery_id)).delivery_id AS delivery_id"), F.expr("count(*) AS versions")
     )
-    table = KeyedTable(spark, f"{out_dir}/documents", ["news_id"], latest.schema)
+
+    def save(changed: DataFrame, number: int) -> None:
+        # The aggregate's state must see the batch, also if its folder was finished before a restart.
+        stored = materialize(changed)
+        save_batch(spark, f"{out_dir}/documents", number, lambda: stored)
 
     def result() -> DataFrame:
-        return spark.read.schema(versions.schema).parquet(path).join(table.read(), ["news_id", "delivery_id"])
+        current = latest(read_batches(spark, f"{out_dir}/documents", pointers.schema), ["news_id"])
+        return spark.read.schema(versions.schema).parquet(path).join(current, ["news_id", "delivery_id"])
 
+    documents = for_each_batch(pointers, f"{out_dir}/documents", save).outputMode("update")
     quarantine = append_to(changes.malformed_deliveries(feed), f"{out_dir}/quarantine")
-    return Flow([append_to(versions, path), upsert_into(latest, table), quarantine], result)
+    return Flow([append_to(versions, path), documents, quarantine], result)
 
 
 def fit_headline_clusters(articles: DataFrame, encoder: Encoder, n_clusters: int = 4, seed: int = 0) -> DataFrame:

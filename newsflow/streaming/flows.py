@@ -10,16 +10,14 @@ from itertools import zip_longest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from newsflow.runtime import materialize, run_together
 from newsflow.sources import files
-from newsflow.sources.keyed_table import KeyedTable
 from newsflow.sources.stages import Stages
 from newsflow.sources.tables import SCHEMAS, read_table
 
 DEFAULT_BATCHES = 3
-# A stream's table is compacted after this many batches, so that reading it does not get slower for ever.
-COMPACT_AFTER = 50
 
 # The order in which the rows of a stored table once arrived.
 _ARRIVAL = {"news": "unix_seconds(stored_at)", "news_feed": "delivery_id", "prices": "unix_date(date)"}
@@ -91,43 +89,45 @@ def append_batches(
     Every batch has a sub-folder, which counts once it is complete.
     """
     spark = rows.sparkSession
-    batches = Stages(spark, path)
 
     def save(batch: DataFrame, number: int) -> None:
         # The stream's state must see the batch exactly once, also if its folder was finished before a restart.
         stored = materialize(batch)
-        batches.table(f"batch={number}", (), lambda: transform(stored), partition_by)
+        save_batch(spark, path, number, lambda: transform(stored), partition_by)
 
     def result() -> DataFrame:
-        finished = [name for name in files.list_names(spark, path) if batches.finished(name)]
-        if not finished:
+        batches = Stages(spark, path)
+        if not (finished := batches.series()):
             return transform(spark.createDataFrame([], rows.schema))
-        schema = batches.read_table(finished[0]).schema
-        stored = spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/{name}" for name in finished))
-        return stored.drop("batch")
+        return read_batches(spark, path, batches.read_table(finished[0]).schema).drop("batch")
 
-    return Flow([_checkpointed(rows, path).foreachBatch(save)], result)
+    return Flow([for_each_batch(rows, path, save)], result)
 
 
-def upsert_into(updates: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Keep ``table`` equal to a streaming aggregate, writing only the rows that each batch changes."""
+def for_each_batch(rows: DataFrame, path: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Let ``handle`` write each batch to the table at ``path``. After a restart it may be given the last one again."""
+    return _checkpointed(rows, path).foreachBatch(handle)
 
-    def merge(batch: DataFrame, number: int) -> None:
-        if not table.merge(batch, version=number):
-            # The table had this batch before the restart, but the aggregate's state has yet to see it.
-            batch.write.format("noop").mode("overwrite").save()
 
-    return maintain(table, updates, merge).outputMode("update")
+def save_batch(
+    spark: SparkSession, path: str, number: int, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
+) -> None:
+    """Append ``build()`` to a table, unless it has that batch. So ``build`` only ever reads the earlier batches."""
+    Stages(spark, path).table(f"batch={number:010d}", (), build, partition_by)
 
 
-def maintain(table: KeyedTable, rows: DataFrame, revise: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Let ``revise`` merge each batch into ``table``. After a restart it may be given the last one again."""
+def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows of all complete batches of a table, each with the number of its ``batch``."""
+    fields = StructType(list(StructType.fromDDL(schema) if isinstance(schema, str) else schema)).add("batch", "long")
+    if not (finished := Stages(spark, path).series()):
+        return spark.read.schema(fields).parquet()
+    return spark.read.schema(fields).option("basePath", path).parquet(*(f"{path}/{name}" for name in finished))
 
-    def handle(batch: DataFrame, number: int) -> None:
-        revise(batch, number)
-        table.compact(COMPACT_AFTER)
 
-    return _checkpointed(rows, table.path).foreachBatch(handle)
+def latest(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of :func:`read_batches`, the row that the last batch gave each value of ``keys``."""
+    columns = revisions.drop("batch").columns
+    return revisions.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch").alias("row")).select("row.*")
 
 
 def earliest(batch: DataFrame, time: str) -> Column:

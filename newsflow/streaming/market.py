@@ -9,10 +9,19 @@ from newsflow.operators import market
 from newsflow.operators.market import MarketWindow
 from newsflow.operators.prices import sessions_of, usable_bars
 from newsflow.runtime import materialize, output_folder, splittable
-from newsflow.sources.keyed_table import KeyedTable
-from newsflow.streaming.flows import COMPACT_AFTER, DEFAULT_BATCHES, Flow, append_to, maintain, replay
+from newsflow.streaming.flows import (
+    DEFAULT_BATCHES,
+    Flow,
+    append_to,
+    for_each_batch,
+    latest,
+    read_batches,
+    replay,
+    save_batch,
+)
 
 _DAY = ["ticker", "news_date"]
+_CLOSE_SCHEMA = "ticker string, date date, close double"
 _LABEL_SCHEMA = "ticker string, news_date date, status string, market_change double, sign int"
 
 
@@ -20,33 +29,38 @@ def market_labels(news: DataFrame, prices: DataFrame, out_dir: str, window: Mark
     """Keep each article ``pending`` until the benchmark has traded past its horizon, then ``ready`` with a label.
 
     Articles are only appended, to ``articles``. The label is kept once per ticker and day in ``day_labels``,
-    so a late price revises a few rows there and never the articles, however many share the day. Both tables
-    are compacted in date order, and a batch skips the dates before those that it concerns.
+    so a late price revises a few rows there and never the articles, however many share the day. A batch appends
+    the labels that it revises, and skips the dates before those that it concerns.
     """
-    spark, articles_path = news.sparkSession, f"{out_dir}/articles"
-    closes = KeyedTable(spark, f"{out_dir}/closes", ["date", "ticker"], "ticker string, date date, close double")
-    labels = KeyedTable(spark, f"{out_dir}/day_labels", _DAY[::-1], _LABEL_SCHEMA)
+    spark = news.sparkSession
+    articles_path, closes_path, labels_path = (f"{out_dir}/{name}" for name in ("articles", "closes", "day_labels"))
     articles = market.with_news_date(news.where("time IS NOT NULL")).select("news_id", *_DAY)
 
-    def revise(batch: DataFrame, number: int) -> None:
+    def revised(new_days: DataFrame, number: int) -> DataFrame:
+        closes = read_batches(spark, closes_path, _CLOSE_SCHEMA)
+        new_sessions, earlier = closes.where(F.col("batch") == number), closes.where(F.col("batch") < number)
+        # The days still pending lie within a horizon of the benchmark's last session so far.
+        known_until = sessions_of(earlier, window.benchmark).agg(F.max("date")).first()[0]
+        open_days = read_batches(spark, labels_path, _LABEL_SCHEMA)
+        if known_until is not None:
+            reached = F.date_sub(F.least(F.lit(known_until), _first_date(new_sessions, "date")), window.horizon_days)
+            open_days = open_days.where(F.col("news_date") >= reached)
+        known = market.touched_by(latest(open_days, _DAY), new_sessions, window)
+        return _revised_labels(known, new_days, closes.drop("batch").distinct(), window)
+
+    def save(batch: DataFrame, number: int) -> None:
         arrived = materialize(batch.distinct())
-        new_sessions = arrived.where("close IS NOT NULL")
         new_days = arrived.where("close IS NULL").selectExpr("ticker", "date AS news_date")
-        closes.merge(new_sessions, version=number)
-        closes.compact(COMPACT_AFTER)
-        reached = F.date_sub(_first_date(new_sessions, "date"), window.horizon_days)
-        open_days = labels.read(before=number).where((F.col("status") == "pending") | (F.col("news_date") >= reached))
-        known = market.touched_by(open_days, new_sessions, window)
-        labels.merge(_revised_labels(known, new_days, closes.read(), window), version=number)
+        save_batch(spark, closes_path, number, lambda: arrived.where("close IS NOT NULL"))
+        save_batch(spark, labels_path, number, lambda: revised(new_days, number))
 
     def result() -> DataFrame:
-        stored = spark.read.schema(articles.schema).parquet(articles_path)
-        return stored.join(splittable(labels.read(), _DAY), _DAY, "left").selectExpr(
-            "news_id", "ticker", "coalesce(status, 'pending') AS status", "market_change", "sign"
-        )
+        labels = splittable(latest(read_batches(spark, labels_path, _LABEL_SCHEMA), _DAY), _DAY)
+        stored = spark.read.schema(articles.schema).parquet(articles_path).join(labels, _DAY, "left")
+        return stored.selectExpr("news_id", "ticker", "coalesce(status, 'pending') AS status", "market_change", "sign")
 
     arrivals = usable_bars(prices).select("ticker", "date", "close").union(articles.selectExpr(*_DAY, "NULL"))
-    return Flow([append_to(articles, articles_path), maintain(labels, arrivals, revise)], result)
+    return Flow([append_to(articles, articles_path), for_each_batch(arrivals, labels_path, save)], result)
 
 
 def stream_market_change(

@@ -10,14 +10,9 @@ from newsflow.models import Classifier
 from newsflow.operators.cleaning import LengthCap, route
 from newsflow.operators.inference import split_predictions
 from newsflow.plans.inputs import DEFAULT_MODEL, load_classifier
-from newsflow.runtime import materialize, output_folder
-from newsflow.sources.keyed_table import KeyedTable
+from newsflow.runtime import output_folder
 from newsflow.sources.tables import read_table
-from newsflow.streaming.flows import DEFAULT_BATCHES, Flow, append_batches, earliest, maintain, replay
-
-_WINDOW_SCHEMA = (
-    "ticker string, window_start timestamp, articles bigint, positive bigint, negative bigint, total_score double"
-)
+from newsflow.streaming.flows import DEFAULT_BATCHES, Flow, append_batches, replay
 
 
 def routed_articles(news: DataFrame, classifier: Classifier, out_dir: str, cap: LengthCap = LengthCap()) -> Flow:
@@ -47,17 +42,15 @@ def sentiment_windows(
 ) -> Flow:
     """Keep the table ``windows``: each ticker's headline sentiment over sliding windows of publication time.
 
-    There is no watermark, so an article that is months late still revises its windows. The table itself is the
-    state: one small row per ticker and window, of which a batch reads those from its earliest window on.
+    There is no watermark, so an article that is months late still revises its windows. Each batch appends its own
+    sums per ticker and window, and the result adds them up, so the stream needs no state at all.
     """
     polarities = model_labels.where(F.col("model") == classifier.name).select("label", "polarity")
-    keys, sums = ["window_start", "ticker"], ["articles", "positive", "negative", "total_score"]
-    table = KeyedTable(news.sparkSession, f"{out_dir}/windows", keys, _WINDOW_SCHEMA)
+    keys, sums = ["ticker", "window_start"], ["articles", "positive", "negative", "total_score"]
 
-    def revise(batch: DataFrame, number: int) -> None:
-        titles = batch.where("time IS NOT NULL AND title IS NOT NULL").select("ticker", "time", "title")
-        added = materialize(
-            classifier.classify(titles, "title", "prediction")
+    def summed(batch: DataFrame) -> DataFrame:
+        return (
+            classifier.classify(batch, "title", "prediction")
             .select("ticker", F.window("time", length, slide)["start"].alias("window_start"), "prediction.*")
             .join(polarities, "label", "left")
             .groupBy(*keys)
@@ -68,14 +61,15 @@ def sentiment_windows(
                 F.expr("sum(score) AS total_score"),
             )
         )
-        earlier = table.read(before=number).where(F.col("window_start") >= earliest(added, "window_start"))
-        both = earlier.join(added, keys, "semi").unionByName(added)
-        table.merge(both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums)), version=number)
+
+    titles = news.where("time IS NOT NULL AND title IS NOT NULL").select("ticker", "time", "title")
+    parts = append_batches(titles, f"{out_dir}/windows", summed)
 
     def result() -> DataFrame:
-        return table.read().selectExpr("* EXCEPT (total_score)", "total_score / articles AS mean_score")
+        totals = parts.result().groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))
+        return totals.selectExpr("* EXCEPT (total_score)", "total_score / articles AS mean_score")
 
-    return Flow([maintain(table, news, revise)], result)
+    return Flow(parts.writers, result)
 
 
 def stream_classify_news(

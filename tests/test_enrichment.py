@@ -16,7 +16,7 @@ from newsflow.plans.configured_runs import read_run_output
 from newsflow.plans.enrichment import Enrichment, read_processed
 from newsflow.plans.inputs import DEFAULT_MODEL, load_classifier, load_encoder, read_sessions
 from newsflow.sources.csv import read_csv, read_matrices, write_csv
-from newsflow.sources.keyed_table import KeyedTable
+from newsflow.sources.editions import read_published
 from newsflow.sources.stages import Stages
 from newsflow.sources.tables import read_articles
 from tests.support import (
@@ -218,4 +218,4 @@ def test_rerunning_one_run_replaces_only_its_own_output(spark, tables, out_dir):
     rerun = plans.enrich_configured_runs(spark, with_cap(8), out_dir, run_ids=[2])
     assert rows_of(rerun, "run_id", "news_id") == [(2, 1), (2, 2)]
     assert (counts("processed"), counts("long_text_log"), counts("embeddings")) == ([1, 2], [1, 0], [2, 4])
-    assert KeyedTable(spark, f"{out_dir}/vectors", ["content"]).read().count() == 4
+    assert read_published(spark, f"{out_dir}/vectors").count() == 4

@@ -12,7 +12,7 @@ from newsflow import plans
 from newsflow.operators.identity import with_stable_ids
 from newsflow.sources import ticker_folders
 from newsflow.sources.csv import MISSING_TEXTS, read_csv, read_matrices, read_untyped_csv, write_csv, write_matrices
-from newsflow.sources.keyed_table import KeyedTable
+from newsflow.sources.editions import publish, read_published, upsert
 from newsflow.sources.tables import read_closes
 from newsflow.sources.ticker_folders import read_article_files, read_collections, read_documents, read_snapshots
 from tests.awkward_tables import ODD_TEXTS
@@ -198,39 +198,26 @@ def test_contradictory_or_incomplete_prices_are_refused(spark, tables, out_dir,
     assert not Path(out_dir).exists()
 
 
-class TestKeyedTable:
-    SCHEMA = "key int, value string"
-
+class TestEditions:
     @pytest.fixture
     def rows(self, spark):
-        return lambda *rows: spark.createDataFrame(rows, self.SCHEMA)
+        return lambda *rows: spark.createDataFrame(rows, "key int, value string")
 
     @pytest.fixture
-    def table(self, spark, out_dir, rows):
-        table = KeyedTable(spark, out_dir, ["key"], self.SCHEMA)
-        assert not table.exists() and rows_of(table.read()) == []
-        table.replace(rows((1, "a"), (1, "b"), (2, "c"), (3, "d")))
-        return table
-
-    def test_a_merge_replaces_inserts_and_deletes_by_key(self, table, rows):
-        table.merge(rows((1, None), (4, "e")), remove=rows((1, ""), (2, ""), (9, "")))
-        assert rows_of(table.read()) == [(1, None), (3, "d"), (4, "e")]
-        table.merge(rows((2, "back")))
-        assert rows_of(table.read()) == [(1, None), (2, "back"), (3, "d"), (4, "e")]
-        assert rows_of(table.read(before=1)) == [(1, "a"), (1, "b"), (2, "c"), (3, "d")]
-
-    def test_a_stopped_merge_is_invisible_and_can_be_repeated(self, table, rows, monkeypatch):
-        before = rows_of(table.read())
+    def first(self, spark, out_dir, rows):
+        with pytest.raises(FileNotFoundError):
+            read_published(spark, out_dir)
+        return publish(rows((1, "a"), (1, "b"), (2, "c"), (3, "d")), out_dir)
+
+    def test_a_merge_replaces_inserts_and_deletes_by_key(self, first, rows, out_dir):
+        merged = upsert(rows((1, None), (4, "e")), out_dir, ["key"], remove=rows((1, ""), (2, ""), (9, "")))
+        assert rows_of(merged) == [(1, None), (3, "d"), (4, "e")]
+        assert rows_of(upsert(rows((2, "back")), out_dir, ["key"])) == [(1, None), (2, "back"), (3, "d"), (4, "e")]
+        assert rows_of(first) == [(1, "a"), (1, "b"), (2, "c"), (3, "d")]
+
+    def test_a_stopped_merge_is_invisible_and_can_be_repeated(self, spark, first, rows, out_dir, monkeypatch):
         with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
             patch.setattr("newsflow.sources.files.write_bytes", lambda *_: 1 / 0)
-            table.merge(rows((2, "lost"), (7, "lost")))
-        assert rows_of(table.read()) == before
-        table.merge(rows((2, "new")))
-        assert rows_of(table.read()) == [(1, "a"), (1, "b"), (2, "new"), (3, "d")]
-
-    def test_a_version_is_applied_once_and_compacting_changes_nothing(self, spark, table, rows):
-        assert table.merge(rows((2, "first")), remove=rows((1, "")), version=1)
-        table.compact()
-        assert not table.merge(rows((2, "again")), version=1)
-        assert table.merge(rows((3, "next")), version=2)
-        assert rows_of(KeyedTable(spark, table.path, ["key"]).read()) == [(2, "first"), (3, "next")]
+            upsert(rows((2, "lost"), (7, "lost")), out_dir, ["key"])
+        assert rows_of(read_published(spark, out_dir)) == rows_of(first)
+        assert rows_of(upsert(rows((2, "new")), out_dir, ["key"])) == [(1, "a"), (1, "b"), (2, "new"), (3, "d")]

@@ -14,7 +14,6 @@ from newsflow import streaming
 from newsflow.plans.inputs import DEFAULT_MODEL, load_classifier
 from newsflow.session import BROADCAST_ROWS
 from newsflow.sources import files
-from newsflow.sources.keyed_table import KeyedTable
 from newsflow.sources.tables import read_table
 from newsflow.streaming.bursts import news_bursts
 from newsflow.streaming.documents import current_documents
@@ -75,28 +74,26 @@ def flows(spark, awkward_dir, inbox, out_dir):
 
 def crash_after_the_last_write(flow, monkeypatch) -> None:
     """The worst moment to stop: the table has the batch, but the stream has not noted that."""
-    merge = KeyedTable.merge
+    write_bytes = files.write_bytes
 
-    def merge_and_crash(table, *arguments, **options):
-        written = merge(table, *arguments, **options)
-        if Path(f"{table.path}.checkpoint").exists():
+    def finish_and_crash(spark, path, content=b""):
+        write_bytes(spark, path, content)
+        if Path(f"{Path(path).parents[1]}.checkpoint").exists():
             raise ConnectionError("made-up failure")
-        return written
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
-        patch.setattr(KeyedTable, "merge", merge_and_crash)
+        patch.setattr(files, "write_bytes", finish_and_crash)
         flow.catch_up()
 
 
 @pytest.mark.parametrize("job", sorted(set(streaming.__all__) - {"stream_assign_clusters"}))
 def test_rows_in_random_order_with_a_crash(awkward_dir, flows, inbox, monkeypatch, job):
-    monkeypatch.setattr("newsflow.streaming.flows.COMPACT_AFTER", 0)
     flow = flows[job]()
     for part in range(3):
         for table in inbox.tables:
             rows = pq.read_table(f"{awkward_dir}/{table}.parquet")
             inbox.deliver(table, rows.take(np.random.default_rng(0).permutation(len(rows))[part::3]))
-        if part == 1 and job != "stream_classify_news":
+        if part == 1:
             crash_after_the_last_write(flow, monkeypatch)
         flow.catch_up()
     assert_same_rows(flow.result().select(*stated(awkward_dir, job).column_names), stated(awkward_dir, job))
