@@ -20,7 +20,7 @@ from newsflow.functions.predictions import PREDICTION_TYPE
 from newsflow.functions.text import tokens
 from newsflow.functions.vectors import ENCODING_TYPE, mean_pool, norm, unit_vector
 from newsflow.operators.joins import lookup, salted_join
-from newsflow.runtime import collect_if_small, content_digest, ship_package, splittable
+from newsflow.runtime import collect_if_small, content_digest, ship_package
 
 # Every text holds this token once, so its weight is a label's bias.
 BIAS_TOKEN = "[CLS]"
@@ -203,4 +203,5 @@ def _distinct_texts(rows: DataFrame, text: str) -> DataFrame:
 
 def _join_by_text(rows: DataFrame, text: str, results: DataFrame) -> DataFrame:
     marked = rows.withColumn("_digest", F.sha2(text, 256))
-    return marked.join(splittable(results, ["_digest"]), "_digest", "left").drop("_digest")
+    others = F.xxhash64(F.to_json(F.struct("*")))
+    return salted_join(marked.withColumn("_row", others), results, "_digest", "_row").drop("_digest", "_row")

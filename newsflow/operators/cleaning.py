@@ -66,14 +66,15 @@ def with_lengths(articles: DataFrame) -> DataFrame:
     return articles.selectExpr("*", "length(body) AS body_length", "length(title) AS title_length")
 
 
-def with_dataset_name(articles: DataFrame) -> DataFrame:
-    """Add ``dataset_name``, which names a ticker's articles by the time range that they cover."""
-    return lookup(articles, dataset_names(articles), "ticker", "news_id").select(*articles.columns, "dataset_name")
+def with_dataset_name(articles: DataFrame, names: DataFrame) -> DataFrame:
+    """Add each ticker's ``dataset_name`` from :func:`dataset_names`."""
+    return lookup(articles, names, "ticker", "news_id").select(*articles.columns, "dataset_name")
 
 
 def dataset_names(articles: DataFrame) -> DataFrame:
-    """Each ``ticker`` with its ``dataset_name``."""
-    return articles.groupBy("ticker").agg(dataset_name("min(time)", "max(time)").alias("dataset_name"))
+    """Each ``ticker`` with the ``count`` of its articles and their ``dataset_name``, which states their time range."""
+    name = dataset_name("min(time)", "max(time)").alias("dataset_name")
+    return articles.groupBy("ticker").agg(name, F.expr("count(*) AS count"))
 
 
 def _missing_tests(rows: DataFrame, required: Sequence[str]) -> dict[str, str]:

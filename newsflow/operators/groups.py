@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from newsflow import workers
 from newsflow.arrays import to_matrix, to_packed
 from newsflow.runtime import broadcast_if_small, materialize, measured, ship_package, task_count
 from newsflow.session import block_rows
@@ -346,6 +347,8 @@ def group_setting(setting: int | str, table: pa.Table, row: int = 0) -> int:
 
 
 def _as_table(columns: Columns, layout: pa.Schema) -> pa.Table:
+    """What a kernel hands back to Spark. By now it has imported all that it needs."""
+    workers.settle()
     return pa.table([columns[name] for name in layout.names], schema=layout)
 
 

@@ -20,6 +20,13 @@ def lookup(
     ``row_weight`` is an expression for how many ordinary rows a wide row of ``table`` counts as.
     """
     table, [size] = measured(table, f"sum({row_weight})")
+    return counted_lookup(rows, table, size, key, spread_by, how)
+
+
+def counted_lookup(
+    rows: DataFrame, table: DataFrame, size: int, key: str, spread_by: Column | str, how: str = "left"
+) -> DataFrame:
+    """:func:`lookup` in a stored ``table`` whose ``size`` is known."""
     if size <= broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(table), key, how)
     return salted_join(rows, table, key, spread_by, how)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.functions.text import Names
+from newsflow.functions.text import Names, is_among
 from newsflow.functions.times import dataset_name
 from newsflow.operators.changes import parse_documents
-from newsflow.operators.cleaning import REQUIRED_FIELDS, LengthCap, dataset_names, route, with_dataset_name
+from newsflow.operators.cleaning import REQUIRED_FIELDS, LengthCap, route, with_dataset_name
 from newsflow.operators.identity import with_stable_ids
 from newsflow.operators.prices import (
     DEFAULT_BENCHMARK,
@@ -19,7 +19,8 @@ from newsflow.operators.prices import (
     validate_sessions,
 )
 from newsflow.plans.inputs import read_sessions
-from newsflow.runtime import lookup_side, materialize, output_folder, run_together
+from newsflow.runtime import collect_if_small, materialize, output_folder, run_together
+from newsflow.sources import files
 from newsflow.sources.tables import read_articles, read_table, save_closes, save_table
 from newsflow.sources.ticker_folders import (
     land_documents,
@@ -60,11 +61,11 @@ def ingest_document_folders(
     """
     out_dir = output_folder(spark, out_dir)
     readable, malformed = _parsed(read_collections(spark, data_dir, tickers, whole_files))
-    named = with_dataset_name(with_stable_ids(readable))
-    articles, *_ = run_together(
+    numbered = with_stable_ids(readable)
+    named = with_dataset_name(numbered, write_snapshots(numbered, f"{out_dir}/raw"))
+    articles, _ = run_together(
         spark,
         lambda: save_table(named.orderBy("ticker", "news_id"), f"{out_dir}/news.parquet"),
-        lambda: write_snapshots(named, f"{out_dir}/raw"),
         lambda: save_table(malformed, f"{out_dir}/quarantine"),
     )
     return articles.select("news_id", "ticker", "dataset_name", *REQUIRED_FIELDS, "copy_number", "status")
@@ -79,9 +80,13 @@ def snapshot_raw_news(
     snapshots of other names stay in the folder, but are not returned.
     """
     path = f"{output_folder(spark, out_dir)}/raw"
-    articles = read_articles(spark, data_dir, tickers)
-    write_snapshots(with_dataset_name(articles), path)
-    written = read_snapshots(spark, path).join(lookup_side(dataset_names(articles)), "dataset_name", "semi")
+    has_others = files.exists(spark, path)
+    names = write_snapshots(read_articles(spark, data_dir, tickers), path).select("dataset_name")
+    written = read_snapshots(spark, path)
+    if has_others and (listed := collect_if_small(names)) is not None:
+        written = written.where(is_among("dataset_name", listed["dataset_name"].to_pylist()))
+    elif has_others:
+        written = written.join(names, "dataset_name", "semi")
     return written.select("news_id", "ticker", "dataset_name", *REQUIRED_FIELDS)
 
 

@@ -45,6 +45,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX"
+# The parser takes a new buffer for each file, by default of a million characters.
+_BUFFER_CHARS = 1 << 15
 _NESTED = (ArrayType, MapType, StructType)
 _INFERRED_TYPES = ("bigint", "double", "timestamp")
 
@@ -79,7 +81,7 @@ def read_csv(
     for field in fields:
         stored.add(field.name, StringType() if field.name in nested else field.dataType)
     reader = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n", mode="FAILFAST", enforceSchema=False)
-    frame = without_placeholders(reader.csv(path, stored), missing_in)
+    frame = without_placeholders(reader.option("inputBufferSize", _BUFFER_CHARS).csv(path, stored), missing_in)
     return frame.withColumns({name: F.from_json(f"`{name}`", kind) for name, kind in nested.items()})
 
 

@@ -8,6 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _WRITTEN_BY_SPARK = re.compile(r"part-|_|\.spark-staging|\w+=")
+# On a local disk, Hadoop would put a hidden checksum file beside each one, which doubles the cost of a small file
+# and makes it unreadable once another tool has edited it.
+_PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -83,8 +86,8 @@ def replacing(frame: DataFrame, path: str, only_own_partitions: bool = False) ->
         foreign = [name for name in list_names(spark, path) if not _WRITTEN_BY_SPARK.match(name)]
         if foreign:
             raise FileExistsError(f"{path} holds {foreign[0]!r}, so it is not a table that may be replaced.")
-    scope = "dynamic" if only_own_partitions else "static"
-    return frame.write.mode("overwrite").option("partitionOverwriteMode", scope)
+    scope = "dynamic" if only_own_partitions and exists(spark, path) else "static"
+    return frame.write.mode("overwrite").options(partitionOverwriteMode=scope, **_PLAIN_LOCAL_FILES)
 
 
 def _locate(spark: SparkSession, path: str):
