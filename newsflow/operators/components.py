@@ -26,7 +26,8 @@ def connected_parts(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     groups, size = Groups.of(edges, keys, "id_a"), _EDGES_PER_VECTOR * block_rows(edges.sparkSession)
     dealt = groups.attach(edges, groups.block_counts("blocks", size))
     dealt = dealt.selectExpr(*keys, "id_a", "id_b", "pmod(xxhash64(id_a, id_b), blocks) AS block")
-    stars = grouped(dealt, [*keys, "block"], _shrink, output_schema(dealt, [*keys, "id_a", "id_b"]), groups.rows // size)
+    schema = output_schema(dealt, [*keys, "id_a", "id_b"])
+    stars = grouped(dealt, [*keys, "block"], _shrink, schema, groups.rows // size)
     links = stars.select(*(F.struct(*keys, F.col(end).alias("id")) for end in ("id_a", "id_b"))).toDF("node", "other")
     return component_roots(links).selectExpr("node.*", "root.id AS component")
 

@@ -20,7 +20,12 @@ LEVELS = 9
 _WIDEST_SHARE = 0.95
 _LINES = pa.list_(pa.list_(pa.list_(pa.float64())))
 # The sides of a cell, counterclockwise from the bottom: their two corners, and the axis along which they run.
-_SIDES = (("low.here", "high.here", 0), ("high.here", "high.up", 1), ("low.up", "high.up", 0), ("low.here", "low.up", 1))
+_SIDES = (
+    ("low.here", "high.here", 0),
+    ("high.here", "high.up", 1),
+    ("low.up", "high.up", 0),
+    ("low.here", "low.up", 1),
+)
 
 
 def contour_levels(grids: DataFrame, picture: Sequence[str], levels: int = LEVELS) -> DataFrame:

@@ -145,7 +145,8 @@ class _Progress(NamedTuple):
             settled = bool(squared_lengths(centres - previous).max() <= tolerance**2) or iterations == MAX_ITERATIONS
             if 4 * squared_lengths(centres - self.centres).max() >= margin**2:
                 break
-        return _Progress(centres[np.lexsort(centres.T[::-1])] if settled else centres, 0, tolerance, iterations, settled)
+        centres = centres[np.lexsort(centres.T[::-1])] if settled else centres
+        return _Progress(centres, 0, tolerance, iterations, settled)
 
     def columns(self) -> Columns:
         return self._replace(centres=self.centres.tolist())._asdict()

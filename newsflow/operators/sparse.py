@@ -37,11 +37,12 @@ class SparseMatrix:
         is_small = columns <= broadcast_rows(entries.sparkSession)
         self._frequent = None if is_small else materialize(frequent_keys(self._entries, "column"))
 
-    def times(self, vectors: DataFrame, factor: str = "value") -> DataFrame:
+    def times(self, vectors: DataFrame, factor: str = "value", plus: DataFrame | None = None) -> DataFrame:
         """The product with ``vectors(keys, id, block)``. Further columns, constant in a group, are passed on.
 
-        ``factor`` is SQL for an entry, and may also use those columns, ``row`` and ``id``. Columns with very many
-        entries, such as the commonest words, are dealt over several tasks.
+        ``factor`` is SQL for an entry, and may also use those columns, ``row`` and ``id``. The vectors in ``plus``
+        are added, each times its ``factor``. Columns with very many entries, such as the commonest words, are dealt
+        over several tasks.
         """
         keyed = vectors.select("*", self._key("id"))
         if self._frequent is None:
@@ -51,6 +52,7 @@ class SparseMatrix:
         sums = ", ".join(f"sum(factor * block[{place}])" for place in range(self._width))
         constants = [name for name in vectors.columns if name not in ("id", "block")]
         weighted = terms.selectExpr(*constants, "row AS id", "block", f"{factor} AS factor")
+        weighted = weighted if plus is None else weighted.unionByName(plus)
         return weighted.groupBy(*constants, "id").agg(F.expr(f"array({sums}) AS block"))
 
     def _key(self, name: str) -> Column:
@@ -77,6 +79,15 @@ def random_block(row_id: str, width: int, seed: int) -> str:
     return f"transform(sequence(1, {width:d}), place -> xxhash64({row_id}, place, {seed:d}L) / pow(2, 63))"
 
 
+def chebyshev_roots(degree: int) -> np.ndarray:
+    """The roots, between 0 and 1, of the polynomial that is smallest there and grows fastest beyond.
+
+    Neighbouring roots are kept apart, so that no partial product grows large.
+    """
+    places = np.argsort(np.arange(degree) * (np.sqrt(5) - 1) / 2 % 1)
+    return (1 + np.cos(np.pi * (places + 0.5) / degree)) / 2
+
+
 def leading_eigenvectors(
     start: DataFrame,
     groups: Groups,
@@ -87,12 +98,13 @@ def leading_eigenvectors(
     """Per row of ``start(keys, id, block)``: its items of the unit eigenvectors, ``vectors``, and their ``values``.
 
     ``multiply`` applies each group's symmetric matrix, and ``sharpen`` a polynomial of it that favours the largest
-    eigenvalues. The latter also gets the estimates so far as ``values``, in falling order. A group leaves the
-    iteration once it has settled.
+    eigenvalues. After the first time, the latter also gets the block's ``image`` and the estimated ``values``, in
+    falling order. A group leaves the iteration once it has settled.
     """
     keys, finished = groups.keys, []
-    state = start.selectExpr(*keys, "id", "block", "CAST(array() AS array<double>) AS values")
-    schema = output_schema(state, [*keys, "id"], "block array<double>, values array<double>, settled boolean")
+    unknown = (f"CAST(NULL AS array<double>) AS {name}" for name in ("image", "values"))
+    state = start.selectExpr(*keys, "id", "block", *unknown)
+    schema = output_schema(state, [*keys, "id", "image", "values"], "block array<double>, settled boolean")
     for iteration in range(_MAX_ITERATIONS):
 
         def summarise(rows: pa.Table, _: None, is_first: bool = not iteration) -> _Products:
@@ -152,6 +164,7 @@ class _Products:
 
 def _recombine(rows: pa.Table, ritz: pa.Table) -> Columns:
     # Unlike a BLAS product, einsum sums every row in the same order, so equal rows stay equal.
-    block = np.einsum("ij,jk->ik", to_matrix(rows["block"]), to_matrix(ritz["mixing"][0].values))
+    mixing = to_matrix(ritz["mixing"][0].values)
+    mixed = {name: to_vectors(np.einsum("ij,jk->ik", to_matrix(rows[name]), mixing)) for name in ("block", "image")}
     each = ritz.select(["values", "settled"]).take(np.zeros(len(rows), np.intp))
-    return columns_of(rows, block=to_vectors(block), **columns_of(each))
+    return columns_of(rows, **mixed, **columns_of(each))

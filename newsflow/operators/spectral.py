@@ -19,7 +19,7 @@ from newsflow.arrays import to_vectors
 from newsflow.operators.components import connected_parts
 from newsflow.operators.groups import Columns, Groups, by_size, columns_of, map_small_groups, output_schema
 from newsflow.operators.joins import lookup
-from newsflow.operators.sparse import SparseMatrix, Wanted, leading_eigenvectors, random_block
+from newsflow.operators.sparse import SparseMatrix, Wanted, chebyshev_roots, leading_eigenvectors, random_block
 from newsflow.runtime import materialize
 from newsflow.session import block_rows
 
@@ -28,9 +28,7 @@ LEAST_WEIGHT = 0.002
 
 _RESIDUAL = 4e-4
 _SPARE_COLUMNS = 5
-# The roots of the Chebyshev polynomial of degree 12, on 0 to 1. Neighbouring roots are kept apart, so that no
-# partial product grows large.
-_ROOTS = (1 + np.cos(np.pi * (np.arange(12) * 5 % 12 + 0.5) / 12)) / 2
+_DEGREE = 12
 # Eigenvalues from -1 up to a cut are damped. It starts here, stays this far below the wanted ones, and ends there.
 _FIRST_CUT, _LEAST_GAP, _LOWEST_CUT = 0.8, 0.005, -0.2
 
@@ -98,13 +96,14 @@ def _solve_parts(entries: pa.Table, spans: list[slice], count: int) -> Iterator[
 
 def _iterate(entries: DataFrame, nodes: DataFrame, parts: Groups, count: int, seed: int) -> DataFrame:
     diagonal = nodes.selectExpr(*parts.keys, "id AS row", "id AS column", "0D AS value")
-    matrix = SparseMatrix(materialize(entries.unionByName(diagonal)), parts.keys, parts.rows, count + 1 + _SPARE_COLUMNS)
+    entries = materialize(entries.unionByName(diagonal).hint("rebalance"))
+    matrix = SparseMatrix(entries, parts.keys, parts.rows, count + 1 + _SPARE_COLUMNS)
     below_wanted = f"least(array_min(values), get(values, {count - 1}) - {_LEAST_GAP}D)"
     cut = f"greatest(coalesce({below_wanted}, {_FIRST_CUT}D), {_LOWEST_CUT}D) AS cut"
 
     def sharpen(state: DataFrame) -> DataFrame:
         state = state.selectExpr("* EXCEPT (values)", cut)
-        for root in _ROOTS:
+        for root in chebyshev_roots(_DEGREE):
             state = matrix.times(state, f"if(row = id, 1 - (1 + cut) * {root}D, value)")
         return state
 

@@ -16,10 +16,13 @@ from newsflow.functions.text import tokens
 from newsflow.operators.groups import Groups
 from newsflow.operators.joins import lookup
 from newsflow.operators.pca import RangeFinder, positive_turns
-from newsflow.operators.sparse import SparseMatrix, Wanted, leading_eigenvectors, random_block
+from newsflow.operators.sparse import SparseMatrix, Wanted, chebyshev_roots, leading_eigenvectors, random_block
 from newsflow.runtime import materialize
 
 _NEGLIGIBLE_VARIANCE = 1e-12
+_DEGREE = 3
+# Damping ends at this share of the smallest wanted eigenvalue, if not before.
+_HIGHEST_CUT = 0.95
 
 
 def word_scores(
@@ -50,12 +53,23 @@ def word_scores(
     to_words = SparseMatrix(inwards, keys, groups.rows, width)
     to_texts = SparseMatrix(outwards, keys, vocabulary.rows + groups.count, width)
 
-    def multiply(block: DataFrame) -> DataFrame:
-        return to_texts.times(to_words.times(block.select(*keys, "id", "block")))
+    def multiply(block: DataFrame, plus: DataFrame | None = None) -> DataFrame:
+        return to_texts.times(to_words.times(block), plus=plus)
+
+    def sharpen(state: DataFrame) -> DataFrame:
+        """Damp the eigenvalues below the block's own. While those are not all known, these are plain powers."""
+        lowest = f"least(get(values, {width - 1}), {_HIGHEST_CUT}D * get(values, {n_components - 1}))"
+        first, *others = chebyshev_roots(_DEGREE)
+        block = f"coalesce(zip_with(image, block, (product, x) -> product - cut * {first}D * x), block) AS block"
+        state = state.selectExpr("*", f"if(size(values) = {width}, {lowest}, 0D) AS cut")
+        state = state.selectExpr(*keys, "id", "cut", block)
+        for root in others:
+            state = multiply(state, state.selectExpr("*", f"-cut * {root}D AS factor"))
+        return state
 
     start = worded.selectExpr(*keys, "id", f"{random_block('id', width, method.seed)} AS block")
     wanted = Wanted(n_components, relative=method.tolerance, negligible=_NEGLIGIBLE_VARIANCE)
-    found = leading_eigenvectors(start, groups, multiply, lambda block: multiply(multiply(block)), wanted)
+    found = leading_eigenvectors(start, groups, multiply, sharpen, wanted)
     scaled = "zip_with(vectors, values, (item, value) -> item * sqrt(value)) AS pc"
     scores = materialize(found.selectExpr(*keys, "id AS news_id", scaled))
     return groups.attach(groups.attach(scores, positive_turns(scores, groups)), vocabulary.sizes, "left").selectExpr(

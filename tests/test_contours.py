@@ -23,7 +23,8 @@ def assert_traced(contours: pd.DataFrame, grids: pd.DataFrame) -> None:
     assert len(contours) == 9 * grids["sign"].nunique()
     for row in contours.itertuples():
         assert row.share == pytest.approx(0.95 * (1 - row.level / 9))
-        assert row.threshold == pytest.approx(falling[np.searchsorted(falling.cumsum(), row.share * falling.sum())], 1e-3)
+        enclosed = np.searchsorted(falling.cumsum(), row.share * falling.sum())
+        assert row.threshold == pytest.approx(falling[enclosed], rel=1e-3)
         table = grids[grids["sign"] == row.sign].pivot(index="x", columns="y", values="density")
         points, heights = np.stack(np.meshgrid(table.index, table.columns, indexing="ij"), axis=2), table.to_numpy()
         threshold, expected = falling[np.abs(falling - row.threshold).argmin()], []

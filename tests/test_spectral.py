@@ -43,7 +43,8 @@ def test_rings_stars_and_weak_bridges_in_one_disconnected_graph(spark, any_block
     star = [(100, n, 0.5) for n in range(101, 400)]
     two_stars = [(500, 501, 0.002), *((500 + n % 2, n, 1.0) for n in range(502, 560))]
     clique = [(a, b, 1.0) for a in range(600, 618) for b in range(600, a)]
-    edges = [*ring, *star, *two_stars, *clique, (-1, -2, 1.0), (-3, -2, 0.1), *((n, n + 1, 1.0) for n in (700, 701, 702))]
+    paths = [(-1, -2, 1.0), (-3, -2, 0.1), *((n, n + 1, 1.0) for n in (700, 701, 702))]
+    edges = [*ring, *star, *two_stars, *clique, *paths]
     rows = [*((0, *edge) for edge in edges), (1, 0, 100, 1.0)]
     points = as_pandas(spectral_coordinates(spark.createDataFrame(rows, EDGES), ["family"]))
     assert_spectra(points[points["family"] == 0], edges)
@@ -69,5 +70,6 @@ def test_the_job_lays_out_every_tickers_graph(spark, data_dir):
 
 
 def test_a_map_may_start_from_the_spectrum(spark, tiny_dir):
-    for _, rows in with_vectors(plans.reduce_and_cluster(spark, tiny_dir, spectral_start=True), tiny_dir).groupby("field"):
+    mapped = with_vectors(plans.reduce_and_cluster(spark, tiny_dir, spectral_start=True), tiny_dir)
+    for _, rows in mapped.groupby("field"):
         assert trustworthiness(matrix(rows["embedding"]), rows[["umap0", "umap1"]].to_numpy(), k=5) >= 0.9

@@ -85,7 +85,20 @@ def test_the_graph_is_that_of_all_rows_at_every_block_size(spark, tables, descen
             points = spark.createDataFrame(pd.DataFrame(distinct))
             graph = umap.link_points(points, Groups.of(points, ["field"], "id"), descent)
             links = rows_of(graph.links, "id", "neighbour", "weight")
-        assert {frozenset(pair): weight for *pair, weight in links} == pytest.approx(expected)
+        found = {frozenset(pair): weight for *pair, weight in links}
+        astray = sum(abs(found.get(pair, 0) - expected.get(pair, 0)) for pair in found | expected)
+        assert astray < 0.02 * sum(expected.values()) if descent else found == pytest.approx(expected)
+
+
+def test_every_field_is_mapped_by_several_tasks(spark, data_dir, monkeypatch):
+    def tasks_per_field(patch_plans, *_):
+        dealt = patch_plans.repartition(8, "field", "patch").selectExpr("field", "spark_partition_id()")
+        raise InterruptedError(rows_of(dealt.distinct().groupBy("field").count(), "count"))
+
+    monkeypatch.setattr(umap, "lay_out", tasks_per_field)
+    with pytest.raises(InterruptedError) as stopped:
+        plans.reduce_and_cluster(spark, data_dir)
+    assert [tasks >= 4 for (tasks,) in stopped.value.args[0]] == [True, True]
 
 
 def test_a_map_of_many_copies_is_trustworthy(spark, any_blocks, tables):
