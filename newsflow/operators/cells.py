@@ -130,7 +130,7 @@ class CellIndex:
 
         Equal vectors always share a cell, so a cell can stay too large and callers must still work through
         it in blocks. ``thin`` may remove rows that the caller has no use for from the blocks of such cells.
-        A caller that needs only the pivots and the counts need not ``store`` the members of each level.
+        A caller that needs only the pivots and the counts need not ``store`` the levels that take no shuffle.
         """
         keys = [*groups.keys, "cell"]
         members = vectors.selectExpr("*", "0L AS cell")
@@ -155,7 +155,7 @@ class CellIndex:
             pivots = _choose_pivots(members, parents, f"least({wanted}, {branches})", sizes.target)
             levels.append(_Level(members, parents, pivots))
             members = levels[-1].apply(members, descend)
-            members = materialize(members) if store else members
+            members = materialize(members) if store or not parents.few else members
             cells = Groups.of(members, keys, "id")
         return cls(members, groups, cells, levels, sizes)
 

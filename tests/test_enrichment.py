@@ -15,7 +15,7 @@ from newsflow.operators.reduction import Reduction
 from newsflow.plans.configured_runs import read_run_output
 from newsflow.plans.enrichment import Enrichment, read_processed
 from newsflow.plans.inputs import DEFAULT_MODEL, load_classifier, load_encoder, read_sessions
-from newsflow.sources.csv import read_csv, read_matrices, write_csv
+from newsflow.sources.csv import read_matrices, read_untyped_csv, write_csv
 from newsflow.sources.editions import read_published
 from newsflow.sources.stages import Stages
 from newsflow.sources.tables import read_articles
@@ -50,7 +50,8 @@ def test_the_processed_table_agrees_with_the_single_steps(spark, request, folder
         shared = [name for name in step.column_names if name in rows]
         assert_same_rows(processed.select(shared), step.select(shared))
 
-    logs = [set(rows_of(read_csv(spark, f"{out_dir}/{log}"), "news_id")) for log in ("null_log", "long_text_log")]
+    rejected = (read_untyped_csv(spark, f"{out_dir}/{log}") for log in ("null_log", "long_text_log"))
+    logs = [set(rows_of(log, "news_id")) for log in rejected]
     assert sorted([*zip(rows["news_id"]), *logs[0], *logs[1]]) == rows_of(read_articles(spark, folder), "news_id")
 
     embeddings = stated(folder, "embed_news").to_pandas().set_index(["field", "news_id"])["embedding"]

@@ -9,7 +9,7 @@ import pytest
 from newsflow import plans
 from newsflow.operators.cleaning import LengthCap, complete, missing_values
 from newsflow.operators.market import MarketWindow, market_band, market_sign
-from newsflow.sources.csv import read_csv
+from newsflow.sources.csv import read_untyped_csv
 from tests.support import bar, rows_of, utc
 
 SESSIONS = [date(2024, 1, day) for day in (2, 3, 4, 5, 8, 9, 10, 11, 12, 15)]
@@ -79,8 +79,8 @@ def test_every_article_is_kept_or_logged(spark, tables, out_dir):
     ]
     kept = plans.label_news(spark, tables(prices=PRICES, news=news), out_dir, cap=LengthCap(4, "title"))
     assert rows_of(kept, "news_id", "title_length") == [(1, 4), (2, 0)]
-    assert rows_of(read_csv(spark, f"{out_dir}/long_text_log"), "news_id", "market_change") == [(3, 208)]
-    missing = rows_of(read_csv(spark, f"{out_dir}/null_log"), "news_id", "null_column")
+    assert rows_of(read_untyped_csv(spark, f"{out_dir}/long_text_log"), "news_id", "market_change") == [(3, 208)]
+    missing = rows_of(read_untyped_csv(spark, f"{out_dir}/null_log"), "news_id", "null_column")
     assert missing == [(4, "title"), (5, "body"), (5, "time")]
 
 
