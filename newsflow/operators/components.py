@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from newsflow.operators.groups import Columns, Groups, columns_of, grouped, output_schema
 from newsflow.operators.joins import salted_join
-from newsflow.runtime import materialize
+from newsflow.runtime import as_files, materialize
 from newsflow.session import block_rows
 
 # A task takes this many times as many edges as it would take vectors.
@@ -69,4 +69,4 @@ def _large_stars(edges: DataFrame) -> DataFrame:
 def _small_stars(edges: DataFrame) -> DataFrame:
     """Every node hands itself and its smaller neighbours to its smallest one."""
     handed = salted_join(edges, edges.groupBy("node").agg(F.expr("min(root) AS lowest")), "node", "root")
-    return materialize(handed.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct())
+    return as_files(handed.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct())

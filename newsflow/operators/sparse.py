@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from newsflow.arrays import to_matrix, to_vectors
 from newsflow.operators.groups import Columns, Groups, columns_of, output_schema
 from newsflow.operators.joins import frequent_keys, salted_join
-from newsflow.runtime import materialize, measured
+from newsflow.runtime import as_files, materialize, measured
 from newsflow.session import broadcast_rows
 
 _MAX_ITERATIONS = 200
@@ -111,7 +111,7 @@ def leading_eigenvectors(
             both = np.hstack([to_matrix(rows["block"]), to_matrix(rows["image"])])
             return _Products(both.T @ both, len(both), wanted, is_first)
 
-        block = materialize(sharpen(state).select(*keys, "id", "block"))
+        block = as_files(sharpen(state).select(*keys, "id", "block"))
         pairs = materialize(block.join(multiply(block).toDF(*keys, "id", "image"), [*keys, "id"]))
         ritz, [unsettled] = measured(groups.aggregate(pairs, summarise, _RITZ), "count_if(NOT settled)")
         state = groups.map(pairs, ritz, _recombine, schema)

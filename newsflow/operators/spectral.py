@@ -20,7 +20,7 @@ from newsflow.operators.components import connected_parts
 from newsflow.operators.groups import Columns, Groups, by_size, columns_of, map_small_groups, output_schema
 from newsflow.operators.joins import lookup
 from newsflow.operators.sparse import SparseMatrix, Wanted, chebyshev_roots, leading_eigenvectors, random_block
-from newsflow.runtime import materialize
+from newsflow.runtime import as_files, materialize
 from newsflow.session import block_rows
 
 # A layout of 500 epochs never uses a weaker link.
@@ -29,8 +29,10 @@ LEAST_WEIGHT = 0.002
 _RESIDUAL = 4e-4
 _SPARE_COLUMNS = 5
 _DEGREE = 12
+# Spark plans a query again after each of its stages, so long chains are cut.
+_PRODUCTS_PER_PLAN = 3
 # Eigenvalues from -1 up to a cut are damped. It starts here, stays this far below the wanted ones, and ends there.
-_FIRST_CUT, _LEAST_GAP, _LOWEST_CUT = 0.8, 0.005, -0.2
+_FIRST_CUT, _LEAST_GAP, _LOWEST_CUT = 0.5, 0.005, -0.2
 
 
 def spectral_coordinates(edges: DataFrame, keys: Sequence[str], count: int = 2, seed: int = 0) -> DataFrame:
@@ -41,7 +43,7 @@ def spectral_coordinates(edges: DataFrame, keys: Sequence[str], count: int = 2,
     on. Both are null in parts of fewer than ``count + 2`` points. Residuals are at most 0.0004.
     """
     group, part = ", ".join(keys), [*keys, "component"]
-    edges = materialize(edges.select(*keys, "id_a", "id_b", "weight"))
+    edges = as_files(edges.select(*keys, "id_a", "id_b", "weight"))
     links = edges.selectExpr(*keys, "stack(2, id_a, id_b, id_b, id_a) AS (id, other)", "weight")
     nodes = materialize(
         links.groupBy(*keys, "id")
@@ -96,14 +98,15 @@ def _solve_parts(entries: pa.Table, spans: list[slice], count: int) -> Iterator[
 
 def _iterate(entries: DataFrame, nodes: DataFrame, parts: Groups, count: int, seed: int) -> DataFrame:
     diagonal = nodes.selectExpr(*parts.keys, "id AS row", "id AS column", "0D AS value")
-    entries = materialize(entries.unionByName(diagonal).hint("rebalance"))
+    entries = as_files(entries.unionByName(diagonal).hint("rebalance"))
     matrix = SparseMatrix(entries, parts.keys, parts.rows, count + 1 + _SPARE_COLUMNS)
     below_wanted = f"least(array_min(values), get(values, {count - 1}) - {_LEAST_GAP}D)"
     cut = f"greatest(coalesce({below_wanted}, {_FIRST_CUT}D), {_LOWEST_CUT}D) AS cut"
 
     def sharpen(state: DataFrame) -> DataFrame:
         state = state.selectExpr("* EXCEPT (values)", cut)
-        for root in chebyshev_roots(_DEGREE):
+        for step, root in enumerate(chebyshev_roots(_DEGREE)):
+            state = state if step % _PRODUCTS_PER_PLAN else as_files(state)
             state = matrix.times(state, f"if(row = id, 1 - (1 + cut) * {root}D, value)")
         return state
 

@@ -53,6 +53,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def as_files(frame: DataFrame) -> DataFrame:
+    """:func:`materialize` as Parquet files, for the state of a loop with joins.
+
+    A checkpoint keeps Spark's estimate of its size, which every join multiplies. After a few passes that number has
+    millions of digits, and planning takes longer than the work. Files have their true size.
+    """
+    path = output_folder(frame.sparkSession, None)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def measured(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, list[int]]:
     """:func:`materialize`, and whole-number SQL ``aggregates`` that are taken on the way; 0 without rows."""
     figures = Observation()
