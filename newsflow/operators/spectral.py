@@ -104,7 +104,7 @@ def _iterate(entries: DataFrame, nodes: DataFrame, parts: Groups, count: int, se
     cut = f"greatest(coalesce({below_wanted}, {_FIRST_CUT}D), {_LOWEST_CUT}D) AS cut"
 
     def sharpen(state: DataFrame) -> DataFrame:
-        state = state.selectExpr("* EXCEPT (values)", cut)
+        state = state.selectExpr(*parts.keys, "id", "block", cut)
         for step, root in enumerate(chebyshev_roots(_DEGREE)):
             state = state if step % _PRODUCTS_PER_PLAN else as_files(state)
             state = matrix.times(state, f"if(row = id, 1 - (1 + cut) * {root}D, value)")
