@@ -43,7 +43,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its place in a sequence and its ``ids``; ``assemble_sequences`` joins them."""
     pieces = cut_pieces(docs, Tokenizer(jobs.TRAINING_TOKENIZER), jobs.END_ID, jobs.SEQUENCE_TOKENS)
-    return jobs.with_checksums(pack_pieces(pieces, jobs.SEQUENCE_TOKENS))
+    return pack_pieces(pieces, jobs.SEQUENCE_TOKENS).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 STAGES = [

@@ -17,7 +17,7 @@ from newsflow.llm.exact_dedup import MAX_FILTER_BYTES, find_copies
 from newsflow.llm.link_counts import with_link_counts
 from newsflow.llm.mixing import cyclic_weights, draw_copies, source_sizes, source_targets, word_count
 from newsflow.llm.near_dedup import near_copy_classes
-from newsflow.llm.packing import cut_pieces, pack_pieces
+from newsflow.llm.packing import plan_sequences
 from newsflow.llm.segmentation import count_words
 from newsflow.llm.site_templates import extract_main_text
 from newsflow.llm.tables import read_table
@@ -132,15 +132,7 @@ def packed_pieces(
 
     Returns ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and ``offset``.
     """
-    pieces = cut_pieces(read_table(spark, data_dir, "documents"), Tokenizer(tokenizer), end_id, capacity)
-    return with_checksums(pack_pieces(pieces, capacity)).drop("ids")
-
-
-def with_checksums(packed: DataFrame) -> DataFrame:
-    """Packed pieces with ``ids_crc32``, the checksum of their ids."""
-    return packed.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
-    )
+    return plan_sequences(read_table(spark, data_dir, "documents"), Tokenizer(tokenizer), end_id, capacity)
 
 
 def exact_copies(spark: SparkSession, data_dir: str, *, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from newsflow.llm.batches import bounds_of, cut_bytes, expand, row_slices
 from newsflow.llm.rows import for_tasks, unwrap, whole_text, wrap
+from newsflow.llm.sparse_join import sparse_join
 from newsflow.llm.tokenization import Tokenizer
-from newsflow.runtime import broadcast_if_small, materialize
+from newsflow.runtime import broadcast_if_small, materialize, measured
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 # No piece is cut for a gap of less than this share of a sequence, which thereby bounds the padding.
@@ -104,15 +105,17 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Every row gets slots of its own, repeated rows too. Columns that bear the two names are replaced, and an empty
     table stays empty. A length that is null or not between 1 and ``capacity`` raises ``ValueError``.
     """
-    stored = materialize(wrap(pieces, "doc_id", "start", "length"))
+    carried = [name for name in pieces.columns if name == "ids"]
+    stored = wrap(pieces, "doc_id", "start", "length", *carried)
+    stored = materialize(stored.withColumn("row", F.col("row").dropFields("ids")))
     packable = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(packable).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have a length between 1 and {capacity}.")
     slots = _slots(shortest_pack_first(histogram, capacity), histogram, capacity)
     part = F.col("row").withField("start", F.expr("start + skipped")).withField("length", F.col("size"))
-    if "ids" in pieces.columns:
-        part = part.withField("ids", F.expr("substring(row.ids, 4 * skipped + 1, 4 * size)"))
+    if carried:
+        part = part.withField("ids", F.expr("substring(ids, 4 * skipped + 1, 4 * size)"))
     placed = (
         _with_nearby_slots(_in_buckets(stored, histogram), slots)
         .where("rank >= first_rank AND rank < end_rank")
@@ -124,6 +127,29 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     return unwrap(placed, "sequence_id", "offset")
 
 
+def plan_sequences(documents: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: int) -> DataFrame:
+    """:func:`cut_pieces` and :func:`pack_pieces`, with the checksum ``ids_crc32`` in place of the ids.
+
+    No ids are stored or shuffled for that, but those of the documents that the plan cuts, which are encoded again.
+    """
+
+    def described(chosen: DataFrame) -> DataFrame:
+        pieces = cut_pieces(chosen, tokenizer, end_id, capacity)
+        return pieces.selectExpr("*", "struct(doc_id, start, length, crc32(ids) AS checksum) AS whole")
+
+    packed = pack_pieces(described(documents).drop("ids"), capacity)
+    packed, [cuts] = measured(packed, "count_if(length < whole.length)")
+    placed = packed.where("length = whole.length").selectExpr("*", "whole.checksum AS ids_crc32")
+    if cuts:
+        parts, owner = packed.where("length < whole.length"), "struct(bigint(doc_id) AS doc_id) AS owner"
+        texts = documents.selectExpr("doc_id", "text", owner)
+        again = described(sparse_join(texts, parts.selectExpr(owner).distinct(), "owner", "inner"))
+        known = parts.join(again.select("whole", "ids").dropDuplicates(["whole"]), "whole")
+        own_ids = "substring(ids, 4 * (start - whole.start) + 1, 4 * length)"
+        placed = placed.unionByName(known.selectExpr("* EXCEPT (ids)", f"crc32({own_ids}) AS ids_crc32"))
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
     """One row per sequence: ``sequence_id``, its pieces' ``doc_ids`` and ``lengths``, and all ``ids``.
 
@@ -153,11 +179,16 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pat
     each token of the ``capacity``.
     """
     waiting, tokens = Counter(histogram), sum(length * count for length, count in histogram.items())
-    patterns, closed = [], []
+    patterns, closed, unopened = [], [], 0
     for length in range(max(waiting, default=0), 0, -1):
         while waiting[length]:
-            if not patterns or capacity - patterns[0].used < min(length, _LEAST_GAP * capacity):
-                heapq.heappush(patterns, Pattern(0, (), -(-tokens // capacity)))
+            gap = capacity - patterns[0].used if patterns else 0
+            if gap < length and (unopened or gap < _LEAST_GAP * capacity):
+                unopened = unopened or -(-tokens // capacity)
+                # Only as many new sequences as this length needs: a crowd of equal pieces shares them.
+                opened = min(unopened, -(-waiting[length] // (capacity // length)))
+                heapq.heappush(patterns, Pattern(0, (), opened))
+                unopened -= opened
             shortest = heapq.heappop(patterns)
             moved, size = min(shortest.count, waiting[length]), min(length, capacity - shortest.used)
             if moved < shortest.count:
