@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from newsflow import workers
+
 _SLICE_BYTES = 2 << 20
 _MEMO_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 120
@@ -20,6 +22,7 @@ def slices(sizes: np.ndarray, run_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     yield from (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(sizes)]))
     # A worker outlives its task, and Arrow would keep its peak of memory for good.
     pa.default_memory_pool().release_unused()
+    workers.settle()
 
 
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:

@@ -158,7 +158,8 @@ def test_recurrence_alone_cleans_sample_pages_without_telling_markup(spark, larg
 
     frame, expected = table(spark, rows, PAGES), {host: recurring(own) for host, own in hosts.items()}
     templates = site_templates(frame).checkpoint()
-    assert rows_of(templates.selectExpr("host", "size(template)")) == [(f"{n}.test", len(expected[n])) for n in range(7)]
+    sizes = rows_of(templates.selectExpr("host", "size(template)"))
+    assert sizes == [(f"{n}.test", len(expected[n])) for n in range(7)]
     texts = [text for _, text in rows_of(extract_main_text(frame, templates), "page_id", "text")]
     assert texts == [" ".join(p for p in parts if p and p not in expected[n % 7]) for n, parts in enumerate(pages)]
     assert sum(text == parts[2] for text, parts in zip(texts, pages)) > 0.95 * len(pages)
