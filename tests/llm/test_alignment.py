@@ -33,8 +33,8 @@ def libraries():
 def plain_alignment(text: str | None) -> tuple[list[int], list[int], str, list[tuple]]:
     """The ids, spelled groups and links of a whole text, from the token that each single byte belongs to."""
     first, second = libraries()
-    a, b = first.encode(f" {text}", add_special_tokens=False), second.encode(text or "")
-    a_bytes = [bytes(BYTE_OF[letter] for letter in token) for token in a.tokens]
+    a, b = first.encode(f" {text}", add_special_tokens=False).ids, second.encode(text or "")
+    a_bytes = [bytes(BYTE_OF[letter] for letter in token) for token in map(first.id_to_token, a)]
     b_bytes = [
         bytes([int(piece[3:5], 16)]) if re.fullmatch("<0x..>", piece) else piece.replace("▁", " ").encode()
         for piece in map(second.id_to_piece, b)
@@ -45,10 +45,10 @@ def plain_alignment(text: str | None) -> tuple[list[int], list[int], str, list[t
     shared_ends = sorted(set(accumulate(map(len, a_bytes))) & set(accumulate(map(len, b_bytes))))
     ends = [(a_owners[end - 1] + 1, b_owners[end - 1] + 1) for end in shared_ends]
     spelled = ";".join(
-        ",".join(map(str, a.ids[start[0] : end[0]])) + "|" + ",".join(map(str, b[start[1] : end[1]]))
+        ",".join(map(str, a[start[0] : end[0]])) + "|" + ",".join(map(str, b[start[1] : end[1]]))
         for start, end in pairwise([(0, 0), *ends])
     )
-    return a.ids, b, spelled, sorted(set(zip(a_owners, b_owners)))
+    return a, b, spelled, sorted(set(zip(a_owners, b_owners)))
 
 
 def plain_report(rows: list[tuple]) -> list[tuple]:
