@@ -2,11 +2,13 @@
 
 A sketch holds a vector's scores on the leading principal axes of its group, one byte each, and the length of what
 those axes leave out. Two vectors are at least as far apart as their sketches, less the two rounding errors, which the
-sketches hold too. For 384 dimensions a sketch takes a seventh of the bytes.
+sketches hold too. For 384 dimensions a sketch takes little more than a fifth of the bytes.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +19,9 @@ from newsflow.operators.groups import Columns, Groups, columns_of, output_schema
 from newsflow.operators.pca import fit_pca
 from newsflow.runtime import materialize
 
-_MOST_AXES = 192
+# Close neighbours differ about equally along all axes, so a sketch on fewer of them rules out too little.
+_SHARE_OF_AXES = 0.75
+_MOST_AXES = 288
 # This many axes share a scale. The first have far larger scores than the later ones.
 _AXES_PER_SCALE = 32
 _LARGEST_CODE = 127
@@ -41,8 +45,8 @@ def with_sketches(vectors: DataFrame, groups: Groups, axes: DataFrame) -> DataFr
 
 
 def sketch(centred: np.ndarray, axes: np.ndarray) -> pa.Array:
-    """The sketches on the first of the orthonormal ``axes``: about half as many as the vectors have dimensions."""
-    scales = min(-(-centred.shape[1] // (2 * _AXES_PER_SCALE)), len(axes) // _AXES_PER_SCALE)
+    """The sketches on the first of the orthonormal ``axes``: about three for every four dimensions."""
+    scales = min(math.ceil(_SHARE_OF_AXES * centred.shape[1] / _AXES_PER_SCALE), len(axes) // _AXES_PER_SCALE)
     axes, records = axes[: scales * _AXES_PER_SCALE], np.empty(len(centred), _layout(scales))
     scores = centred @ axes.T
     rest = np.sqrt(squared_lengths(centred - scores @ axes))
