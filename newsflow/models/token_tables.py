@@ -6,6 +6,7 @@ shuffle. A larger table is joined to the exploded tokens instead, with the frequ
 
 from __future__ import annotations
 
+import hashlib
 import string
 from typing import NamedTuple
 
@@ -43,7 +44,7 @@ class TokenClassifier:
         self.name = name
         self._weights = weights.where(F.col("model") == name).select("label", "token", "weight")
         self._batch_scorer = None
-        table = collect_if_small(self._weights)
+        self._table = table = collect_if_small(self._weights)
         if table is not None:
             if table.num_rows == 0:
                 raise ValueError(f"There is no model named {name!r} in the classifier weights.")
@@ -65,7 +66,7 @@ class TokenClassifier:
 
     def fingerprint(self) -> str:
         """A text that changes whenever the weights do."""
-        return content_digest(self._weights)
+        return _digest(self._weights, self._table)
 
 
 class TokenEncoder:
@@ -82,7 +83,7 @@ class TokenEncoder:
         if fallback is None:
             raise ValueError(f"The encoder's vocabulary lacks the token {UNKNOWN_TOKEN}.")
         self._unknown = np.array(fallback["vector"], np.float32)
-        table = collect_if_small(self._vocabulary, row_weight=1 + len(self._unknown) // 100)
+        self._table = table = collect_if_small(self._vocabulary, row_weight=1 + len(self._unknown) // 100)
         if table is not None:
             ship_package(vocabulary.sparkSession)
             shared = vocabulary.sparkSession.sparkContext.broadcast(_Vocabulary.from_table(table))
@@ -112,7 +113,7 @@ class TokenEncoder:
 
     def fingerprint(self) -> str:
         """A text that changes whenever the vectors or the context length do."""
-        return f"{content_digest(self._vocabulary)}:{self._max_tokens}"
+        return f"{_digest(self._vocabulary, self._table)}:{self._max_tokens}"
 
 
 def ranked_labels(texts: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:
@@ -127,6 +128,16 @@ def ranked_labels(texts: DataFrame, keys: list[str], weights: DataFrame) -> Data
     )
 
 
+def _digest(model: DataFrame, collected: pa.Table | None) -> str:
+    """A digest of a model's rows in any order. One that has been ``collected`` is not read a second time."""
+    if collected is None:
+        return content_digest(model)
+    *names, values = collected.column_names
+    rows = collected.sort_by([(name, "ascending") for name in names])
+    numbers = pc.list_flatten(rows[values]) if pa.types.is_nested(rows[values].type) else rows[values]
+    return hashlib.sha256(repr(rows.select(names).to_pydict()).encode() + numbers.to_numpy().tobytes()).hexdigest()
+
+
 class _Weights(NamedTuple):
     labels: pa.Array
     tokens: pa.Array

@@ -46,7 +46,7 @@ class CellSizes(NamedTuple):
     always_above: int | None = None
 
 
-class _Level(NamedTuple):
+class Level(NamedTuple):
     """One step of splitting: the ``members`` before it, the ``parents`` that it splits, and their ``pivots``."""
 
     members: DataFrame
@@ -61,7 +61,7 @@ class _Level(NamedTuple):
 
         return groups.map(rows, self.pivots, in_order, output_schema(rows, rows.columns, added))
 
-    def with_extents(self) -> _Level:
+    def with_extents(self) -> Level:
         """Add each child's :class:`_Extents` to its pivot, in one pass over the members."""
         split = self.parents.attach(self.members, self.parents.sizes, "semi")
         found = self.parents.aggregate(split, _Extents.of, _EXTENTS, self.pivots)
@@ -114,7 +114,7 @@ class CellIndex:
     members: DataFrame
     groups: Groups
     cells: Groups
-    levels: list[_Level]
+    levels: list[Level]
     sizes: CellSizes
 
     @classmethod
@@ -153,10 +153,13 @@ class CellIndex:
                 break
             parents = cells.larger_than(limit)
             pivots = _choose_pivots(members, parents, f"least({wanted}, {branches})", sizes.target)
-            levels.append(_Level(members, parents, pivots))
+            levels.append(Level(members, parents, pivots))
             members = levels[-1].apply(members, descend)
-            members = materialize(members) if store or not parents.few else members
-            cells = Groups.of(members, keys, "id")
+            if parents.few:
+                members, cells = Groups.in_passing(members, keys, "id", store)
+            else:
+                members = materialize(members)
+                cells = Groups.of(members, keys, "id")
         return cls(members, groups, cells, levels, sizes)
 
     @property
@@ -173,8 +176,8 @@ class CellIndex:
         return _each_step(self._routes(queries, partial(_detours, probes=probes)))
 
     def ranked_cells(self, queries: DataFrame, probes: int) -> DataFrame:
-        """Add ``cells``: the list of each query's :meth:`nearest_cells`, its own first."""
-        routes = self._routes(queries, partial(_detours, probes=probes))
+        """Add ``cells``: the list of each query's :meth:`nearest_cells`, its own first. The result is not stored."""
+        routes = self._routes(queries, partial(_detours, probes=probes), store=False)
         if len(self.levels) > 1:
             others = (F.first(name).alias(name) for name in queries.drop(*self.keys, "id").columns)
             routes = routes.groupBy(*self.keys, "id").agg(*others, F.expr("flatten(collect_list(steps)) AS steps"))
@@ -211,7 +214,7 @@ class CellIndex:
         measured = replace(self, levels=[level.with_extents() for level in self.levels])
         return _each_step(measured._routes(queries, choose))
 
-    def _routes(self, queries: DataFrame, choose: Callable) -> DataFrame:
+    def _routes(self, queries: DataFrame, choose: Callable, store: bool = True) -> DataFrame:
         """Walk down to the ``steps`` into the last level. ``choose`` gives the detour to each pivot, or 0 for none."""
 
         def branch(block: pa.Table, pivots: pa.Table | None) -> Columns:
@@ -227,7 +230,8 @@ class CellIndex:
         routes = queries.drop("cell").selectExpr("*", "array(struct(0L AS cell, 1L AS detour)) AS steps")
         for level in self.levels:
             branched = level.apply(_each_step(routes), branch, "steps array<struct<cell: bigint, detour: bigint>>")
-            routes = materialize(branched.drop("cell", "detour"))
+            routes = branched.drop("cell", "detour")
+            routes = materialize(routes) if store or not level.parents.few else routes
         return routes
 
 
@@ -264,7 +268,7 @@ def _choose_pivots(members: DataFrame, parents: Groups, wanted: str, target_rows
             yield columns_of(block[: len(pivots)], child=children, pivot=to_vectors(pivots))
 
     schema = output_schema(members, keys, "child bigint, pivot array<double>")
-    return materialize(map_small_groups(sample, keys, fit, schema, parents.rows * _SAMPLE_PER_PIVOT // target_rows))
+    return parents.keep(map_small_groups(sample, keys, fit, schema, parents.rows * _SAMPLE_PER_PIVOT // target_rows))
 
 
 def _to_pivots(block: pa.Table, pivots: pa.Table) -> np.ndarray:

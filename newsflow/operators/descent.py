@@ -33,7 +33,7 @@ from newsflow.operators.block_search import Matches, Search, Side, match_blocks
 from newsflow.operators.cells import CellIndex, CellSizes
 from newsflow.operators.groups import Columns, Groups, columns_of, grouped, output_schema, packed
 from newsflow.operators.joins import lookup
-from newsflow.runtime import materialize, measured
+from newsflow.runtime import measured
 from newsflow.session import block_rows
 
 _NEAR = "array<struct<distance: double, neighbour: bigint, their_patch: bigint, their_copies: bigint, found_in: int>>"
@@ -68,10 +68,10 @@ class _Links(NamedTuple):
         return _Links(*(column[rows] for column in self))
 
 
-def distinct_points(vectors: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """Store each ``story`` of a group once, with its ``embedding``, its smallest ``id`` and its ``copies``."""
+def distinct_points(vectors: DataFrame, keys: Sequence[str], row_id: str) -> tuple[DataFrame, Groups]:
+    """Store and count each group's stories: a ``story`` with its ``embedding``, smallest ``id`` and ``copies``."""
     figures = (f"min({row_id}) AS id", "count(*) AS copies", "first(embedding) AS embedding")
-    return materialize(vectors.groupBy(*keys, "story").agg(*map(F.expr, figures)))
+    return Groups.in_passing(vectors.groupBy(*keys, "story").agg(*map(F.expr, figures)), keys, "id")
 
 
 def descend(points: DataFrame, groups: Groups, k: int, descent: Descent = Descent()) -> DataFrame:
@@ -104,8 +104,8 @@ def approximate_neighbours(points: DataFrame, keys: Sequence[str], k: int, desce
     Equal vectors are searched for once, and are each other's first neighbours.
     """
     rows = packed(points.select(*keys, "id", "embedding")).withColumn("story", vector_digest("embedding"))
-    stories, group = distinct_points(rows, keys, "id"), ", ".join(keys)
-    lists = descend(stories, Groups.of(stories, keys, "id"), k, descent)
+    (stories, groups), group = distinct_points(rows, keys, "id"), ", ".join(keys)
+    lists = descend(stories, groups, k, descent)
 
     def point(name: str) -> str:
         return f"struct({group}, {name} AS id) AS point"

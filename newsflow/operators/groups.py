@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any, Protocol
 
@@ -25,11 +25,14 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from newsflow import workers
 from newsflow.arrays import to_matrix, to_packed
-from newsflow.runtime import broadcast_if_small, materialize, measured, ship_package, task_count
+from newsflow.runtime import broadcast_if_small, materialize, measured, observed, ship_package, task_count
 from newsflow.session import block_rows
+from newsflow.small_tables import as_arrow, hold, is_held, join_as_constants
 
 # Up to this many groups, their models are broadcast and the rows are not shuffled at all.
 _FEW_GROUPS = 32
+# Up to this many groups can be counted in passing.
+_TALLIED_GROUPS = 1000
 # How many summaries of one group a task merges.
 _FAN_IN = 64
 
@@ -65,10 +68,31 @@ class Groups:
     def of(cls, rows: DataFrame, keys: Sequence[str], row_id: str = "news_id") -> Groups:
         """Count the rows of each group."""
         sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS group_rows"))
-        return cls._from_sizes(list(keys), row_id, sizes)
+        return cls.from_sizes(list(keys), row_id, sizes)
 
     @classmethod
-    def _from_sizes(cls, keys: list[str], row_id: str, sizes: DataFrame) -> Groups:
+    def in_passing(
+        cls, rows: DataFrame, keys: Sequence[str], row_id: str = "news_id", store: bool = True
+    ) -> tuple[DataFrame, Groups]:
+        """Count groups with text or number keys in the pass that may ``store`` their rows; very many take another.
+
+        The tally is a frequent-items sketch with room to spare. It is exact until it overflows, and after that its
+        counts no longer add up to the number of rows.
+        """
+        tally = f"approx_top_k(to_json(struct({', '.join(keys)})), {_TALLIED_GROUPS}, {3 * _TALLIED_GROUPS})"
+        rows, [found, total] = observed(rows, [tally, "count(*)"], store)
+        if not found or sum(size for _, size in found) != total:
+            return rows, cls.of(rows, keys, row_id)
+        sizes = rows.sparkSession.createDataFrame(pa.table(list(zip(*sorted(found))), ["label", "group_rows"]))
+        sizes = sizes.withColumn("label", F.from_json("label", rows.select(*keys).schema))
+        return rows, cls.from_sizes(list(keys), row_id, sizes.select("label.*", "group_rows"))
+
+    @classmethod
+    def from_sizes(cls, keys: list[str], row_id: str, sizes: DataFrame) -> Groups:
+        """The groups whose ``keys`` and ``group_rows`` are listed in ``sizes``."""
+        if is_held(sizes):
+            counts = [size for (size,) in sizes.select("group_rows").collect()]
+            return cls(keys, row_id, sizes, len(counts), sum(counts), min(counts, default=0), max(counts, default=0))
         stored, figures = measured(sizes, "count(*)", "sum(group_rows)", "min(group_rows)", "max(group_rows)")
         return cls(keys, row_id, stored, *figures)
 
@@ -81,13 +105,24 @@ class Groups:
         """The groups with more than ``limit`` rows."""
         if self.smallest > limit:
             return self
-        return self._from_sizes(self.keys, self.row_id, self.sizes.where(f"group_rows > {limit}"))
+        return self.from_sizes(self.keys, self.row_id, self.sizes.where(f"group_rows > {limit}"))
+
+    def repeated(self, key: str, values: Sequence[str]) -> Groups:
+        """The groups of a frame that holds every row once for each of the ``values`` of a further ``key``."""
+        sizes, times = self.sizes.withColumn(key, F.explode(F.lit(list(values)))), len(values)
+        return replace(self, keys=[*self.keys, key], sizes=sizes, count=times * self.count, rows=times * self.rows)
+
+    def keep(self, models: DataFrame) -> DataFrame:
+        """Compute these groups' models once. Those of few groups stay in the plan, and all others are stored."""
+        return hold(models) if self.few else materialize(models)
 
     def attach(self, rows: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to a frame that has at most one row for each of these groups.
 
         A count of rows says little about the size of arrays, so those are broadcast only for few groups.
         """
+        if self.few and is_held(per_group):
+            return join_as_constants(rows, per_group, self.keys, how)
         if self.few or not any(isinstance(field.dataType, ArrayType) for field in per_group.schema):
             per_group = broadcast_if_small(per_group, self.count)
         return rows.join(per_group, self.keys, how)
@@ -186,7 +221,14 @@ class Groups:
 
     def iterate(self, rows: DataFrame, summarise: Summarise, result: str) -> DataFrame:
         """:meth:`aggregate` repeatedly, with each group's last ``result`` as its model, until it is ``settled``."""
-        fitted, [unsettled] = measured(self.aggregate(rows, summarise, result), "count_if(NOT settled)")
+
+        def kept(models: DataFrame) -> tuple[DataFrame, list[int]]:
+            if not self.few:
+                return measured(models, "count_if(NOT settled)")
+            models = hold(models)
+            return models, [sum(not settled for (settled,) in models.select("settled").collect())]
+
+        fitted, [unsettled] = kept(self.aggregate(rows, summarise, result))
         while unsettled:
             moving = fitted.where("NOT settled")
             if unsettled == self.count:
@@ -195,7 +237,7 @@ class Groups:
                 members = self.attach(rows, moving.select(*self.keys), "semi")
                 improved = self.aggregate(members, summarise, result, moving)
                 fitted = fitted.where("settled").union(improved).repartition(*self.keys)
-            fitted, [unsettled] = measured(fitted, "count_if(NOT settled)")
+            fitted, [unsettled] = kept(fitted)
         return fitted
 
     def _summaries(
@@ -231,7 +273,7 @@ class Groups:
     def _broadcast(self, models: DataFrame | None):
         spark = self.sizes.sparkSession
         ship_package(spark)
-        return spark.sparkContext.broadcast({} if models is None else _split_by_key(models.toArrow(), self.keys))
+        return spark.sparkContext.broadcast({} if models is None else _split_by_key(as_arrow(models), self.keys))
 
 
 def by_size(
@@ -290,7 +332,12 @@ def map_small_groups(
 
 
 def packed(vectors: DataFrame) -> DataFrame:
-    """Store rows for several passes, with a single-precision ``embedding`` turned into raw bytes.
+    """Store rows for several passes, :func:`with_raw_vectors`."""
+    return materialize(with_raw_vectors(vectors))
+
+
+def with_raw_vectors(vectors: DataFrame) -> DataFrame:
+    """Turn a single-precision ``embedding`` into raw bytes.
 
     Spark copies an array item by item whenever it changes format, and bytes in one piece. That makes every
     later pass and shuffle several times cheaper.
@@ -299,7 +346,7 @@ def packed(vectors: DataFrame) -> DataFrame:
         ship_package(vectors.sparkSession)
         pack = F.arrow_udf(lambda column: to_packed(to_matrix(column)), "binary")
         vectors = vectors.withColumn("embedding", pack("embedding"))
-    return materialize(vectors)
+    return vectors
 
 
 def gathered(rows: DataFrame, keys: Sequence[str], blocks: int = 0) -> GroupedData:

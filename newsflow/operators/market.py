@@ -154,10 +154,15 @@ def day_lookup(rows: DataFrame, sessions: DataFrame, window: MarketWindow, *more
 
     A row's day is its ``news_date`` if it has one, and else the UTC date of its ``time``.
     """
+    return splittable(day_table(rows, sessions, window, *more_figures), _day_keys(rows))
+
+
+def day_table(rows: DataFrame, sessions: DataFrame, window: MarketWindow, *more_figures: str) -> DataFrame:
+    """A :func:`day_lookup` that is to be saved before it is joined, which takes one shuffle less."""
     keys = _day_keys(rows)
     days = _dated(rows).where("news_date IS NOT NULL").selectExpr(*keys).distinct()
     figures = day_figures(days, sessions, window, "inner").selectExpr(*keys, *more_figures, "market_change")
-    return splittable(figures.withColumn("sign", market_sign()), keys)
+    return figures.withColumn("sign", market_sign())
 
 
 def look_up(rows: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -93,11 +93,11 @@ def principal_scores(
 ) -> Projection:
     """Fit and project, turning each component so that the group's score of largest magnitude is positive."""
     if method is None:
-        models = materialize(fit_pca(vectors, groups, n_components))
+        models = groups.keep(fit_pca(vectors, groups, n_components))
     else:
         models = fit_randomised_pca(vectors, groups, n_components, method)
     scores = materialize(project(vectors, groups, models))
-    signs = positive_turns(scores, groups)
+    signs = positive_turns(scores, groups, n_components if isinstance(n_components, int) else None)
     turned_scores = F.expr("zip_with(pc, turns, (score, turn) -> score * turn)")
     turned_components = F.expr("zip_with(components, turns, (axis, turn) -> transform(axis, x -> x * turn))")
     return Projection(
@@ -106,9 +106,15 @@ def principal_scores(
     )
 
 
-def positive_turns(scores: DataFrame, groups: Groups) -> DataFrame:
-    """Per group, the stored ``turns``: the factor of 1 or -1 that makes each axis's most extreme ``pc`` positive."""
-    return materialize(
+def positive_turns(scores: DataFrame, groups: Groups, width: int | None = None) -> DataFrame:
+    """Per group, the kept ``turns``: the factor of 1 or -1 that makes each axis's most extreme ``pc`` positive.
+
+    Knowing the ``width`` that all scores share saves a shuffle.
+    """
+    if width:
+        turns = ", ".join(f"if(max(pc[{axis}]) >= -min(pc[{axis}]), 1D, -1D)" for axis in range(width))
+        return groups.keep(scores.groupBy(*groups.keys).agg(F.expr(f"array({turns}) AS turns")))
+    return groups.keep(
         scores.selectExpr(*groups.keys, "posexplode(pc) AS (axis, score)")
         .groupBy(*groups.keys, "axis")
         .agg(F.expr("if(max(score) >= -min(score), 1D, -1D) AS turn"))

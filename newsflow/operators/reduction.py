@@ -25,8 +25,9 @@ from newsflow.operators.groups import (
     map_small_groups,
     output_schema,
     packed,
+    with_raw_vectors,
 )
-from newsflow.runtime import materialize, run_together
+from newsflow.runtime import broadcast_if_small, materialize, run_together
 
 
 @dataclass(frozen=True)
@@ -74,8 +75,7 @@ def reduce_vectors(vectors: DataFrame, keys: Sequence[str], fit: Reduction) -> D
     Rows are identified by ``news_id`` within each group of ``keys``. Every group is fitted across the cluster, by
     the same method at every size, which suits a few groups such as the fields.
     """
-    vectors = packed(vectors)
-    return _reduce_across(vectors, Groups.of(vectors, keys), fit)[0].drop("story")
+    return _reduce_across(*Groups.in_passing(with_raw_vectors(vectors), keys), fit)[0].drop("story")
 
 
 def reduce_each(vectors: DataFrame, keys: Sequence[str], fit: Reduction, least_distinct: int | str = 1) -> DataFrame:
@@ -109,42 +109,41 @@ def reduce_each(vectors: DataFrame, keys: Sequence[str], fit: Reduction, least_d
 def _reduce_across(vectors: DataFrame, groups: Groups, fit: Reduction) -> tuple[DataFrame, DataFrame]:
     """The fitted rows, each with its ``story``, and the PCA models.
 
-    Components and their clusters are fitted while the neighbours are found; the layout then needs both.
+    Components are fitted while the neighbours are found; the layout then needs both.
     """
-    keys, centres = groups.keys, {}
-    vectors = vectors.withColumn("story", vector_digest("embedding"))
-
-    def fit_centres(points: DataFrame, name: str) -> None:
-        if name in fit.clustered:
-            centres[name] = kmeans.fit_kmeans(points, groups, name, fit.n_clusters, fit.seed)
-
-    def fit_components() -> pca.Projection:
-        projection = pca.principal_scores(vectors, groups, fit.n_components)
-        fit_centres(projection.scores, "pc")
-        return projection
-
-    def link_stories() -> tuple[umap.LargeGraph, DataFrame] | None:
-        if not fit.with_umap:
-            return None
-        stories = distinct_points(vectors, keys, "news_id")
-        graph = umap.link_points(stories, Groups.of(stories, keys, "id"), fit.descent)
+    keys, vectors = groups.keys, vectors.withColumn("story", vector_digest("embedding"))
+    fit_components = partial(pca.principal_scores, vectors, groups, fit.n_components)
+    if not fit.with_umap:
+        scores, models = fit_components()
+        return _with_clusters(scores.drop("residual"), groups, fit), models
+
+    def link_stories() -> tuple[umap.LargeGraph, DataFrame]:
+        graph = umap.link_points(*distinct_points(vectors, keys, "news_id"), fit.descent)
         return graph, umap.patch_plans(graph, groups)
 
-    (scores, models), linked = run_together(vectors.sparkSession, fit_components, link_stories)
-    rows = scores
-    if linked:
-        graph, plans = linked
-        firsts = graph.homes.join(scores.selectExpr(*keys, "news_id AS id", "story", "pc"), [*keys, "id"])
-        starts = materialize(groups.attach(firsts, models.select(*keys, "variances")))
-        if fit.spectral_start:
-            starts = umap.unfolded(starts, graph, keys, fit.n_components, fit.seed)
-        positions = umap.lay_out(plans, starts, groups, fit.seed).join(starts, [*keys, "id"])
-        rows = materialize(scores.join(positions.selectExpr(*keys, "story", "position AS umap"), [*keys, "story"]))
-        fit_centres(rows, "umap")
-
-    for name, model in centres.items():
+    (scores, models), (graph, plans) = run_together(vectors.sparkSession, fit_components, link_stories)
+    points, narrow = scores.withColumnRenamed("news_id", "id"), partial(broadcast_if_small, rows=groups.rows)
+    firsts = points.select(*keys, "id", "pc").join(narrow(graph.homes), [*keys, "id"])
+    starts = groups.attach(firsts, models.select(*keys, "variances"))
+    if fit.spectral_start:
+        starts = umap.unfolded(starts, graph, keys, fit.n_components, fit.seed)
+    stories = narrow(points.select(*keys, "id", "story"))
+    positions = umap.lay_out(plans, starts, groups, fit.seed).join(stories, [*keys, "id"])
+    rows = scores.join(narrow(positions.selectExpr(*keys, "story", "position AS umap")), [*keys, "story"])
+    return _with_clusters(materialize(rows.drop("residual")), groups, fit), models
+
+
+def _with_clusters(rows: DataFrame, groups: Groups, fit: Reduction) -> DataFrame:
+    """Add the clusters of each projection. The fits are independent, but share their passes over the rows."""
+    if not fit.clustered:
+        return rows
+    pairs = ", ".join(f"'{name}', {name}" for name in fit.clustered)
+    points = rows.selectExpr(*groups.keys, groups.row_id, f"explode(map({pairs})) AS (projection, point)")
+    centres = kmeans.fit_kmeans(points, groups.repeated("projection", fit.clustered), "point", fit.n_clusters, fit.seed)
+    for name in fit.clustered:
+        model = centres.where(f"projection = '{name}'").drop("projection")
         rows = kmeans.assign_clusters(rows, groups, model, name).selectExpr(*rows.columns, f"cluster AS cluster_{name}")
-    return rows.drop("residual"), models
+    return rows
 
 
 class _Block(NamedTuple):

@@ -10,6 +10,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from pathlib import Path
 from typing import Any
 
@@ -66,10 +67,18 @@ def as_files(frame: DataFrame) -> DataFrame:
 
 def measured(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, list[int]]:
     """:func:`materialize`, and whole-number SQL ``aggregates`` that are taken on the way; 0 without rows."""
+    return observed(frame, [f"bigint(coalesce({sql}, 0))" for sql in aggregates])
+
+
+def observed(frame: DataFrame, aggregates: Sequence[str], store: bool = True) -> tuple[DataFrame, list]:
+    """Take SQL ``aggregates`` of bounded size in one pass without a shuffle, which may also ``store`` the frame."""
     figures = Observation()
-    named = (F.expr(f"bigint(coalesce({sql}, 0)) AS figure_{number}") for number, sql in enumerate(aggregates))
-    stored = materialize(frame.observe(figures, *named))
-    return stored, list(figures.get.values())
+    watched = frame.observe(figures, *(F.expr(f"{sql} AS figure_{number}") for number, sql in enumerate(aggregates)))
+    if store:
+        frame = materialize(watched)
+    else:
+        watched.write.format("noop").mode("append").save()
+    return frame, list(figures.get.values())
 
 
 def collect_if_small(frame: DataFrame, row_weight: int = 1) -> pa.Table | None:
@@ -109,9 +118,19 @@ def splittable(aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def content_digest(frame: DataFrame) -> str:
     """A text that changes whenever the rows of ``frame`` do, whatever their order or partitioning."""
-    nulls = ", ".join(f"isnull(`{name}`)" for name in frame.columns)
-    rows, total = frame.selectExpr("count(*)", f"sum(CAST(xxhash64(*, {nulls}) AS decimal(28, 0)))").first()
-    return f"{rows}:{total}"
+    return content_digests(frame)[0]
+
+
+def content_digests(*frames: DataFrame) -> list[str]:
+    """The :func:`content_digest` of each frame, from one pass over them all."""
+
+    def hashes(number: int, frame: DataFrame) -> DataFrame:
+        nulls = ", ".join(f"isnull(`{name}`)" for name in frame.columns)
+        return frame.selectExpr(f"{number} AS origin", f"CAST(xxhash64(*, {nulls}) AS decimal(28, 0)) AS hash")
+
+    numbers = range(len(frames))
+    totals = [f"concat_ws(':', count_if(origin = {n}), sum(if(origin = {n}, hash, NULL)))" for n in numbers]
+    return observed(reduce(DataFrame.union, map(hashes, numbers, frames)), totals, store=False)[1]
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
