@@ -26,7 +26,16 @@ from newsflow.arrays import to_lists, to_matrix
 from newsflow.operators import sketches
 from newsflow.operators.block_search import Matches, Search, Side, match_blocks, useful_copies
 from newsflow.operators.cells import CellIndex, CellSizes
-from newsflow.operators.groups import Columns, Groups, by_size, columns_of, map_small_groups, output_schema, packed
+from newsflow.operators.groups import (
+    Columns,
+    Groups,
+    by_size,
+    columns_of,
+    map_small_groups,
+    output_schema,
+    packed,
+    with_raw_vectors,
+)
 from newsflow.runtime import broadcast_if_small, materialize, measured
 from newsflow.session import block_rows
 
@@ -57,6 +66,16 @@ def find_neighbours_in_each(points: DataFrame, keys: Sequence[str], search: Sear
     return by_size(points, groups, partial(_search_small, search=search), partial(_search_large, search=search))
 
 
+def index_points(points: DataFrame, keys: Sequence[str], search: Search) -> CellIndex:
+    """An index of ``points`` for any number of calls of :func:`find_in_index`. Further columns stay on its members."""
+    return build_index(*_stored(points, keys), search, always_split=True)
+
+
+def find_in_index(index: CellIndex, queries: DataFrame, search: Search) -> DataFrame:
+    """:func:`find_neighbours` for ``queries`` among the :func:`index_points` for the same ``search``."""
+    return search_index(index, *_stored(_with_roles(queries, index.keys), index.keys), search).drop("cell")
+
+
 def build_index(candidates: DataFrame, groups: Groups, search: Search, always_split: bool = False) -> CellIndex:
     """Cells of a size that suits ``search``. Comparing a few blocks outright is cheaper than pruning exactly."""
     rows = block_rows(candidates.sparkSession)
@@ -90,6 +109,11 @@ def _with_roles(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     return points.selectExpr(*keys, "id", "embedding", *optional)
 
 
+def _stored(points: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Groups]:
+    stamped = points if "stamp" in points.columns else points.selectExpr("*", "0L AS stamp")
+    return Groups.in_passing(with_raw_vectors(stamped), keys, "id")
+
+
 def _search_exactly(index: CellIndex, queries: DataFrame, search: Search) -> DataFrame:
     """The matches in a query's own cell bound its distance; only other cells within that bound are visited."""
     keys = index.keys

@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 
 from newsflow.arrays import to_lists, to_matrix, to_vectors
 from newsflow.operators.block_search import Search, block_neighbours
+from newsflow.operators.cells import CellIndex
 from newsflow.operators.descent import Descent, descend
 from newsflow.operators.fuzzy_graph import NEIGHBOURS, links_with_copies, weight_among_copies, weighted_links
 from newsflow.operators.groups import Columns, Groups, cogrouped, columns_of, gathered, output_schema
 from newsflow.operators.joins import lookup
-from newsflow.operators.neighbours import build_index, find_neighbours, search_index
+from newsflow.operators.neighbours import build_index, find_in_index, index_points, search_index
 from newsflow.operators.spectral import LEAST_WEIGHT, spectral_coordinates
 from newsflow.runtime import materialize
 from newsflow.session import block_rows
@@ -200,20 +201,21 @@ def lay_out_blocks(maps: Sequence[SmallMap], seed: int) -> list[np.ndarray]:
     return np.split(_optimise(np.vstack(starts), len(phase), edges, draw_repellers, range(_EPOCHS)), firsts[1:])
 
 
-def place_on_map(
-    newcomers: DataFrame, mapped: DataFrame, keys: Sequence[str], recall: float = DEFAULT_RECALL
-) -> DataFrame:
+def index_map(mapped: DataFrame, keys: Sequence[str], recall: float = DEFAULT_RECALL) -> CellIndex:
+    """Prepare a map for :func:`place_on_map`, from its ``keys``, ``id``, ``embedding`` and ``position``."""
+    return index_points(mapped.select(*keys, "id", "embedding", "position"), keys, Search(k=NEIGHBOURS, recall=recall))
+
+
+def place_on_map(newcomers: DataFrame, index: CellIndex, recall: float = DEFAULT_RECALL) -> DataFrame:
     """The ``position`` of each newcomer's ``id`` on the map of its group, which stays as it is.
 
-    Both frames have the ``keys``, ``id`` and ``embedding``, and ``mapped`` also has ``position``. A newcomer
+    Newcomers have the keys of the :func:`index_map`, an ``id`` that is not on the map, and an ``embedding``. Each
     starts at the weighted mean of its nearest mapped points and is then drawn towards them, so that it does
     not stay in the void between two islands. A copy of a mapped vector lands exactly on it.
     """
-    roles = newcomers.selectExpr(*keys, "id", "embedding", "true AS seeks", "false AS offered").union(
-        mapped.selectExpr(*keys, "id", "embedding", "false", "true")
-    )
-    anchors = mapped.selectExpr(*keys, "id AS neighbour", "position AS anchor")
-    neighbours = find_neighbours(roles, keys, Search(k=NEIGHBOURS, recall=recall)).join(anchors, [*keys, "neighbour"])
+    keys, search = index.keys, Search(k=NEIGHBOURS, recall=recall)
+    anchors = index.members.selectExpr(*keys, "id AS neighbour", "position AS anchor")
+    neighbours = find_in_index(index, newcomers, search).join(anchors, [*keys, "neighbour"])
     settle = F.arrow_udf(lambda points, strengths: _settle(points, strengths), "array<double>")
     position = F.when(F.expr("distance[0] = 0"), F.expr("anchor[0]")).otherwise(settle("anchor", "strength"))
     return weighted_links(neighbours, keys, carry=["anchor"]).select(*keys, "id", position.alias("position"))

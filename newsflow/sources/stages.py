@@ -80,6 +80,12 @@ class Stages:
         finally:
             spark.sql(f"DROP TABLE IF EXISTS {entry}")
 
+    def value(self, name: str, depends_on: object, compute: Callable[[], object]) -> Any:
+        """A stage that is one small JSON value: ``compute()``, or the saved one if it is up to date."""
+        if self._marker(name).get("digest") != _digest(depends_on):
+            self._run(name, depends_on, lambda: self._spark.range(0), save_table, compute())
+        return self.notes(name)
+
     def notes(self, name: str) -> Any:
         """The notes of a finished stage."""
         return self._finished_marker(name)["notes"]
@@ -106,7 +112,7 @@ class Stages:
         return read_csv(self._spark, f"{self._folder}/{name}", self._schema(name), missing_in)
 
     def _run(self, name: str, depends_on: object, build: Callable, write: Callable, notes: object = None) -> None:
-        digest = hashlib.sha256(repr(depends_on).encode()).hexdigest()
+        digest = _digest(depends_on)
         if self._marker(name).get("digest") == digest:
             _log.info("Stage %s is up to date.", name)
             return
@@ -135,6 +141,10 @@ class Stages:
             return {}
 
 
+def _digest(depends_on: object) -> str:
+    return hashlib.sha256(repr(depends_on).encode()).hexdigest()
+
+
 def _fail_in_mid_write(rows: DataFrame, path: str, write: Callable) -> None:
     """Let every task write its first row and then fail."""
     try:
