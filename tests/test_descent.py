@@ -6,11 +6,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from newsflow import runtime
 from newsflow.arrays import squared_distances
-from newsflow.operators.descent import Descent, descend
+from newsflow.operators.block_search import close_pairs
+from newsflow.operators.cells import CellIndex, CellSizes
+from newsflow.operators.descent import Descent, descend, distinct_points
 from newsflow.operators.groups import Groups, packed
-from newsflow.session import BLOCK_ROWS
-from tests.support import as_pandas, session_settings
+from newsflow.session import BLOCK_ROWS, BROADCAST_ROWS
+from newsflow.sources import files
+from tests.support import all_distances, as_pandas, rows_of, session_settings
 
 K = 10
 
@@ -64,3 +68,42 @@ def test_lists_are_filled_for_outliers_whose_nearest_patches_are_tiny(spark):
 def test_a_descent_needs_visits():
     with pytest.raises(ValueError, match="at least one"):
         Descent(visits=0)
+
+
+def test_a_round_in_waves_finds_the_same_and_leaves_no_scratch_files(spark, monkeypatch):
+    vectors, released = np.random.default_rng(4).normal(size=(300, 4)), []
+    at_once = searched(spark, vectors)
+    monkeypatch.setattr(runtime, "_WAVE_BLOCKS", 0)
+    monkeypatch.setattr(runtime, "release_shuffles", released.append)
+    assert (np.stack(searched(spark, vectors)["neighbour"]) == np.stack(at_once["neighbour"])).all()
+    assert len(released) > 4
+    assert not any(name.startswith("scratch-") for name in files.list_names(spark, runtime.shared_folder(spark)))
+
+
+def test_many_distinct_points_are_joined_without_moving_their_vectors(spark, small_blocks):
+    rows = spark.range(400).selectExpr("0 AS family", "id", "id % 150 AS story", "array(float(id % 150)) AS embedding")
+    points, groups = distinct_points(rows.union(rows.where("id = 0")), Groups.of(rows, ["family"], "id"))
+    assert rows_of(points, "id", "copies") == [(n, 2 + (n < 100) + (n == 0)) for n in range(150)]
+    joined = points.join(rows.select("family", "id").distinct().checkpoint().hint("shuffle_hash"), ["family", "id"])
+    assert groups.rows == 150 and joined._jdf.queryExecution().executedPlan().toString().count("Exchange") <= 1
+
+
+def test_cells_of_several_levels_are_ranked_without_a_shuffle(spark, small_blocks):
+    vectors = np.random.default_rng(5).normal(size=(400, 5)).astype(np.float32)
+    points = packed(spark.createDataFrame(pd.DataFrame({"family": 0, "id": range(400), "embedding": list(vectors)})))
+    index = CellIndex.build(points, Groups.of(points, ["family"], "id"), CellSizes(3, 2))
+    ranked = index.ranked_cells(points, 4)
+    assert not all(level.parents.few for level in index.levels)
+    assert "Exchange" not in ranked._jdf.queryExecution().executedPlan().toString()
+    with session_settings(spark, {BROADCAST_ROWS: 5}):
+        assert rows_of(index.ranked_cells(points, 4), "id", "cells") == rows_of(ranked, "id", "cells")
+
+
+@pytest.mark.parametrize("offset", [0, 50_000])
+def test_one_product_finds_the_nearest_of_both_sides(offset):
+    left, right = np.split((np.random.default_rng(6).normal(size=(900, 8)) * 4 + offset).astype(np.float32), [500])
+    rows, columns, distances = close_pairs(left, right, np.full(500, np.inf), np.full(400, np.inf), K)
+    true, found = all_distances(left.astype(float), right.astype(float)), np.full((500, 400), np.inf)
+    found[rows, columns] = distances
+    for own, expected in ((found, true), (found.T, true.T)):
+        np.testing.assert_allclose(np.sort(own)[:, :K], np.sort(expected)[:, :K])
