@@ -3,26 +3,43 @@
 This is the randomised range finder (Halko, Martinsson and Tropp, arXiv:0909.4061) on the sparse matrix of texts and
 words. Its state is a few numbers for each text and each word, and both stay in tables. Centring would make the matrix
 dense, so it is carried by one more word that every text holds.
+
+The matrix is stored once, in tiles of a bounded number of texts, and never moves again. In a product, each tile sums
+up its texts per word and sends those sums to the shards of the vocabulary, which answer with the totals. So a word
+costs one item per tile, however many texts hold it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsflow.arrays import to_lists, to_matrix, to_vectors
 from newsflow.functions.text import tokens
-from newsflow.operators.groups import Groups
-from newsflow.operators.joins import lookup
+from newsflow.operators.groups import Columns, Groups, cogrouped, columns_of, grouped, output_schema
 from newsflow.operators.pca import RangeFinder, positive_turns
-from newsflow.operators.sparse import SparseMatrix, Wanted, chebyshev_roots, leading_eigenvectors, random_block
-from newsflow.runtime import materialize
+from newsflow.operators.sparse import Wanted, chebyshev_roots, leading_eigenvectors, random_block
+from newsflow.runtime import as_files, materialize, task_count
+from newsflow.session import block_rows
+from newsflow.sources.stages import in_buckets
 
 _NEGLIGIBLE_VARIANCE = 1e-12
 _DEGREE = 3
 # Damping ends at this share of the smallest wanted eigenvalue, if not before.
 _HIGHEST_CUT = 0.95
+_BLOCKS_PER_TILE, _LEAST_TILES, _TILES_PER_SHARD = 2, 4, 2
+# No token is empty.
+_CENTRING_WORD = ""
+_TILE = "group_rows bigint, words array<string>, shards array<bigint>, sizes binary, columns binary, values binary"
+_SUMS = "cut double, shard bigint, words array<string>, numbers binary"
 
 
 def word_scores(
@@ -34,27 +51,18 @@ def word_scores(
     word weighs anything. Scores are centred and turned as in :func:`newsflow.operators.pca.principal_scores`.
     """
     keys, width = list(keys), n_components + method.oversampling
-    worded = materialize(texts.select(*keys, F.col("news_id").alias("id"), tokens("text").alias("words")))
-    groups = Groups.of(worded, keys, "id")
-    weights, vocabulary = _unit_weights(worded, groups)
-
-    # A text's entry for the centring word is minus its product with the mean vector on the way in, and 1 back.
-    sums = groups.attach(weights.groupBy(*keys, "word").agg(F.expr("sum(value) AS total")), groups.sizes)
-    overlaps = lookup(weights, sums.selectExpr("word", "total / group_rows AS mean"), "word", "id")
-    centring = (
-        overlaps.selectExpr(*keys, "id", "value * mean AS value")
-        .union(worded.selectExpr(*keys, "id", "0D"))
-        .groupBy(*keys, "id")
-        .agg(F.expr("-1L AS word"), F.expr("-sum(value) AS value"))
-    )
-    entries = weights.unionByName(materialize(centring))
-    inwards = entries.selectExpr(*keys, "word AS row", "id AS column", "value")
-    outwards = entries.selectExpr(*keys, "id AS row", "word AS column", "if(word < 0, 1D, value) AS value")
-    to_words = SparseMatrix(inwards, keys, groups.rows, width)
-    to_texts = SparseMatrix(outwards, keys, vocabulary.rows + groups.count, width)
+    texts = as_files(texts.select(*keys, F.col("news_id").alias("id"), "text"))
+    groups = Groups.of(texts, keys, "id")
+    matrix, vocabulary = _unit_weights(texts, groups)
+    product = f"id {dict(texts.dtypes)['id']}, cut double, block array<double>"
+
+    def shifted(state: DataFrame, root: float) -> DataFrame:
+        """The product with the texts' centred inner products, less ``root`` times ``cut`` times the block itself."""
+        totals = matrix.totals(matrix.meet(_in_tiles(state, groups), partial(_inwards, root=root), _SUMS))
+        return matrix.meet(totals, _outwards, product).drop("tile")
 
-    def multiply(block: DataFrame, plus: DataFrame | None = None) -> DataFrame:
-        return to_texts.times(to_words.times(block), plus=plus)
+    def multiply(block: DataFrame) -> DataFrame:
+        return shifted(block.selectExpr("*", "0D AS cut"), 0.0).drop("cut")
 
     def sharpen(state: DataFrame) -> DataFrame:
         """Damp the eigenvalues below the block's own. While those are not all known, these are plain powers."""
@@ -64,31 +72,173 @@ def word_scores(
         state = state.selectExpr("*", f"if(size(values) = {width}, {lowest}, 0D) AS cut")
         state = state.selectExpr(*keys, "id", "cut", block)
         for root in others:
-            state = multiply(state, state.selectExpr("*", f"-cut * {root}D AS factor"))
+            state = shifted(state, root)
         return state
 
-    start = worded.selectExpr(*keys, "id", f"{random_block('id', width, method.seed)} AS block")
+    start = texts.selectExpr(*keys, "id", f"{random_block('id', width, method.seed)} AS block")
     wanted = Wanted(n_components, relative=method.tolerance, negligible=_NEGLIGIBLE_VARIANCE)
     found = leading_eigenvectors(start, groups, multiply, sharpen, wanted)
     scaled = "zip_with(vectors, values, (item, value) -> item * sqrt(value)) AS pc"
     scores = materialize(found.selectExpr(*keys, "id AS news_id", scaled))
-    return groups.attach(groups.attach(scores, positive_turns(scores, groups)), vocabulary.sizes, "left").selectExpr(
-        *keys, "news_id", "coalesce(group_rows, 0) AS dimensions", "zip_with(pc, turns, (x, turn) -> x * turn) AS pc"
+    return groups.attach(groups.attach(scores, positive_turns(scores, groups)), vocabulary, "left").selectExpr(
+        *keys, "news_id", "dimensions", "zip_with(pc, turns, (x, turn) -> x * turn) AS pc"
     )
 
 
-def _unit_weights(worded: DataFrame, groups: Groups) -> tuple[DataFrame, Groups]:
-    """The stored ``value`` of each numbered ``word`` in each text, and the words of each group, counted."""
-    keys, group = groups.keys, ", ".join(groups.keys)
-    counts = worded.selectExpr(*keys, "id", "explode(words) AS token").groupBy(*keys, "id", "token").count()
-    holders = counts.groupBy(*keys, "token").agg(F.expr("count(*) AS holders"))
-    words = materialize(
-        groups.attach(holders, groups.sizes).selectExpr(
-            *keys, "token", "monotonically_increasing_id() AS word", "ln(group_rows / holders) AS rarity"
-        )
+class _Tiles(NamedTuple):
+    """One stored row for each ``tile`` of each group, in ``buckets``."""
+
+    rows: DataFrame
+    keys: list[str]
+    buckets: int
+
+    @classmethod
+    def stored(cls, rows: DataFrame, keys: list[str], buckets: int) -> _Tiles:
+        return cls(in_buckets(rows, [*keys, "tile"], buckets), keys, buckets)
+
+    def meet(self, others: DataFrame, kernel: Callable[[pa.Table, pa.Table], Columns], result: str) -> DataFrame:
+        """Call ``kernel`` for each tile that has rows in ``others``, with those. Only they are shuffled."""
+        tile = [*self.keys, "tile"]
+        dealt = others.toDF(*others.columns).repartition(self.buckets, *tile).groupBy(*tile)
+        own = self.rows.toDF(*self.rows.columns).groupBy(*tile)
+        return cogrouped(dealt, own, lambda rows, stored: kernel(stored, rows), output_schema(self.rows, tile, result))
+
+    def totals(self, sums: DataFrame) -> DataFrame:
+        """Answer each tile's ``sums`` with those of all tiles, for the same words."""
+        schema = output_schema(sums, sums.drop("words").columns)
+        return grouped(sums, [*self.keys, "shard"], _add_up, schema, self.buckets)
+
+
+class _Entries(NamedTuple):
+    """A tile's part of the matrix, text by text. ``rows`` index its ``ids``, and ``columns`` its ``words``."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    is_centring: np.ndarray
+
+    @classmethod
+    def of(cls, tile: pa.Table) -> _Entries:
+        sizes, columns = (np.frombuffer(tile[name][0].as_buffer(), np.int32) for name in ("sizes", "columns"))
+        is_centring = columns == pc.index(tile["words"][0].values, _CENTRING_WORD).as_py()
+        values = np.frombuffer(tile["values"][0].as_buffer())
+        return cls(np.arange(len(sizes)).repeat(sizes), columns.astype(np.intp), values, is_centring)
+
+
+def _in_tiles(rows: DataFrame, groups: Groups) -> DataFrame:
+    """Add each text's ``tile``, and its group's number of ``tiles`` and ``group_rows``."""
+    size = _BLOCKS_PER_TILE * block_rows(rows.sparkSession)
+    plan = groups.sizes.selectExpr("*", f"greatest(ceil(group_rows / {size}), {_LEAST_TILES}) AS tiles")
+    return groups.attach(rows, plan).selectExpr("*", "pmod(xxhash64(id), tiles) AS tile")
+
+
+def _unit_weights(texts: DataFrame, groups: Groups) -> tuple[_Tiles, DataFrame]:
+    """The stored weights of the words in the texts, and the ``dimensions`` of each group."""
+    spark, keys, tile = texts.sparkSession, groups.keys, [*groups.keys, "tile"]
+    buckets = max(task_count(spark), groups.rows // (_BLOCKS_PER_TILE * block_rows(spark)))
+    layout = f"ids array<{dict(texts.dtypes)['id']}>, {_TILE}"
+    worded = _in_tiles(texts, groups).withColumn("text", F.array_join(tokens("text"), " "))
+    counts = _Tiles.stored(grouped(worded, tile, _count, output_schema(worded, tile, layout), buckets), keys, buckets)
+
+    holders = materialize(counts.meet(counts.rows.select(*tile), _holders, _SUMS))
+    words = holders.selectExpr(*keys, "explode(words) AS word")
+    vocabulary = materialize(words.groupBy(*keys).agg(F.expr("count(DISTINCT word) - 1 AS dimensions")))
+    sums = counts.totals(counts.meet(counts.totals(holders), _holders_and_weights, _SUMS))
+    return _Tiles.stored(counts.meet(sums, _weighed, layout), keys, buckets), vocabulary
+
+
+def _count(texts: pa.Table) -> Columns:
+    """A tile of word counts. Words are in one order in all tiles, so that equal texts give equal sums."""
+    ids, pieces = pc.unique(texts["id"]).sort(), pc.split_pattern(texts["text"], " ").combine_chunks()
+    occurrences, shards = pc.list_flatten(pieces), texts["tiles"][0].as_py() // _TILES_PER_SHARD
+    known = {_CENTRING_WORD, *pc.unique(occurrences).to_pylist()}
+    homes, words = zip(*sorted((zlib.crc32(word.encode()) % shards, word) for word in known))
+    rows = pc.index_in(texts["id"], ids).to_numpy().astype(np.int64)[pc.list_parent_indices(pieces)]
+    cells = rows * len(words) + pc.index_in(occurrences, pa.array(words)).to_numpy()
+    centring = np.arange(len(ids)) * len(words) + words.index(_CENTRING_WORD)
+    cells, counts = np.unique(np.append(cells, centring), return_counts=True)
+    rows, columns = np.divmod(cells, len(words))
+    return columns_of(
+        texts[:1],
+        ids=to_lists(np.array([len(ids)]), ids),
+        words=[words],
+        shards=[homes],
+        sizes=[np.bincount(rows).astype(np.int32).tobytes()],
+        columns=[columns.astype(np.int32).tobytes()],
+        values=[counts.astype(np.float64).tobytes()],
     )
-    term = f"struct({group}, token) AS term"
-    weighed = lookup(counts.selectExpr("*", term), words.selectExpr(term, "word", "rarity"), "term", "id")
-    length = f"sqrt(sum(pow(count * rarity, 2)) OVER (PARTITION BY {group}, id))"
-    weights = weighed.where("rarity > 0").selectExpr(*keys, "id", "word", f"count * rarity / {length} AS value")
-    return materialize(weights), Groups.of(words, keys, "word")
+
+
+def _holders(tile: pa.Table, _: pa.Table) -> Columns:
+    return _to_shards(tile, np.bincount(_Entries.of(tile).columns)[:, None].astype(np.float64))
+
+
+def _unit_entries(tile: pa.Table, holders: np.ndarray) -> _Entries:
+    """The weights for a tile of counts, from the number of texts that hold each word. The centring word has none."""
+    entries = _Entries.of(tile)
+    weights = entries.values * np.log(tile["group_rows"][0].as_py() / holders)[entries.columns] * ~entries.is_centring
+    lengths = np.sqrt(np.bincount(entries.rows, weights**2))
+    return entries._replace(values=weights / np.where(lengths > 0, lengths, 1)[entries.rows])
+
+
+def _holders_and_weights(tile: pa.Table, answers: pa.Table) -> Columns:
+    _, columns, values, _ = _unit_entries(tile, _from_shards(tile, answers)[0])
+    return _to_shards(tile, np.column_stack([np.bincount(columns), np.bincount(columns, values)]))
+
+
+def _weighed(tile: pa.Table, answers: pa.Table) -> Columns:
+    """A text's entry for the centring word is minus its product with the mean vector on the way in, and 1 back."""
+    holders, totals = _from_shards(tile, answers)
+    rows, columns, values, is_centring = _unit_entries(tile, holders)
+    values[is_centring] = -np.bincount(rows, values * (totals / tile["group_rows"][0].as_py())[columns])
+    return columns_of(tile, values=[values.tobytes()])
+
+
+def _inwards(tile: pa.Table, state: pa.Table, root: float) -> Columns:
+    """The tile's sums per word. What is to be added to its product goes along, under a negative shard of its own."""
+    (rows, columns, values, _), ids, cut = _Entries.of(tile), tile["ids"][0].values, state["cut"][0].as_py()
+    places = pc.index_in(state["id"], ids).to_numpy()
+    axes = np.stack([np.bincount(places, axis, len(ids)) for axis in to_matrix(state["block"]).T])
+    sums = _to_shards(tile, np.column_stack([np.bincount(columns, values * axis.take(rows)) for axis in axes]), cut)
+    if not cut * root:
+        return sums
+    sent = pa.table(sums)
+    own = columns_of(sent[:1], shard=[-1 - tile["tile"][0].as_py()], numbers=[(-cut * root * axes).tobytes()])
+    return columns_of(pa.concat_tables([sent, pa.table(own)]))
+
+
+def _outwards(tile: pa.Table, answers: pa.Table) -> Columns:
+    (rows, columns, values, is_centring), ids = _Entries.of(tile), tile["ids"][0].values
+    values = np.where(is_centring, 1, values)
+    axes = np.stack([np.bincount(rows, values * axis.take(columns)) for axis in _from_shards(tile, answers)])
+    for addend in answers.filter(pc.field("shard") < 0)["numbers"]:
+        axes += np.frombuffer(addend.as_py()).reshape(axes.shape)
+    labels = answers.drop_columns("numbers").take(np.zeros(len(ids), np.intp))
+    return columns_of(labels, id=ids, block=to_vectors(axes.T))
+
+
+def _to_shards(tile: pa.Table, sums: np.ndarray, cut: float = 0.0) -> Columns:
+    """From a row of ``sums`` for each of the tile's words, one message for each shard."""
+    shards, firsts, sizes = np.unique(tile["shards"][0].values, return_index=True, return_counts=True)
+    labels = tile.select(range(tile.column_names.index("tile") + 1)).take(np.zeros(len(shards), np.intp))
+    words, numbers = to_lists(sizes, tile["words"][0].values), [part.tobytes() for part in np.split(sums, firsts[1:])]
+    return columns_of(labels, cut=np.full(len(shards), cut), shard=shards, words=words, numbers=numbers)
+
+
+def _add_up(messages: pa.Table) -> Columns:
+    if messages["shard"][0].as_py() < 0:
+        return columns_of(messages)
+    messages = messages.sort_by("tile")
+    words = pc.list_flatten(messages["words"]).combine_chunks().dictionary_encode().indices.to_numpy()
+    totals = np.column_stack([np.bincount(words, axis) for axis in _joined(messages, len(words))])
+    asked = np.split(words, pc.list_value_length(messages["words"]).to_numpy().cumsum()[:-1])
+    return columns_of(messages, numbers=[totals[own].tobytes() for own in asked])
+
+
+def _from_shards(tile: pa.Table, answers: pa.Table) -> np.ndarray:
+    """The totals of the tile's words, one row for each column of the sums."""
+    return _joined(answers.filter(pc.field("shard") >= 0).sort_by("shard"), len(tile["words"][0]))
+
+
+def _joined(messages: pa.Table, words: int) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(b"".join(messages["numbers"].to_pylist())).reshape(words, -1).T)
