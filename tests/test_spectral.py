@@ -7,6 +7,8 @@ import pandas as pd
 
 from newsflow import plans
 from newsflow.operators.components import connected_parts
+from newsflow.operators.groups import Groups
+from newsflow.operators.sparse import SparseMatrix
 from newsflow.operators.spectral import LEAST_WEIGHT, spectral_coordinates
 from tests.support import as_pandas, matrix, rows_of, saved_vectors, trustworthiness, with_vectors
 
@@ -51,6 +53,18 @@ def test_rings_stars_and_weak_bridges_in_one_disconnected_graph(spark, any_block
     assert_spectra(points[points["family"] == 1], [(0, 100, 1.0)])
 
 
+def test_a_product_over_several_tiles_shuffles_only_vectors_and_sums(spark, small_blocks):
+    random = np.random.default_rng(0)
+    dense, block = random.random((900, 900)) * (random.random((900, 900)) < 0.01), random.normal(size=(900, 3))
+    dense[:, 7] = dense[np.diag_indices(900)] = 0.5
+    rows, columns = np.nonzero(dense)
+    entries = pd.DataFrame({"family": 0, "row": rows, "column": columns, "value": dense[rows, columns]})
+    vectors = spark.createDataFrame(pd.DataFrame({"family": 0, "id": range(900), "block": list(block)}))
+    product = SparseMatrix(spark.createDataFrame(entries), Groups.of(vectors, ["family"], "id")).times(vectors, "2D")
+    assert product._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    np.testing.assert_allclose(matrix(as_pandas(product).sort_values("id")["block"]), dense @ block + 2 * block)
+
+
 def test_parts_whose_edges_lie_in_many_tasks(spark, small_blocks):
     order = np.random.default_rng(0).permutation(3200).tolist()
     edges = [(0, order[n], order[n + 2], 1.0) for n in range(3198)] + [(0, order[0], n, 1.0) for n in order[4::4]]
