@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from newsflow import plans
+from newsflow import plans, runtime
 from newsflow.operators import neighbours, sketches
 from newsflow.operators.block_search import Lag, Search
 from newsflow.operators.fuzzy_graph import link_strengths
@@ -84,6 +84,16 @@ def test_search_is_exact_for_many_large_groups_without_broadcasts(spark, small_b
     assert rows_of(found, "id", "distance", "neighbour") == brute_force(points, Search(k=2))
 
 
+def test_search_is_exact_when_the_cells_are_visited_in_waves(spark, monkeypatch):
+    points, released = scattered_points(groups=1, size=400), []
+    points["embedding"] = list(np.random.default_rng(0).integers(9, size=(400, 20)).astype(np.float32))
+    monkeypatch.setattr(runtime, "_WAVE_BLOCKS", 0)
+    monkeypatch.setattr(runtime, "release_shuffles", released.append)
+    found = find_neighbours(spark.createDataFrame(points), ["family"], Search(k=4))
+    assert rows_of(found, "id", "distance", "neighbour") == brute_force(points, Search(k=4))
+    assert len(released) > 1
+
+
 def test_exact_search_skips_most_cells(spark, small_blocks):
     points = spark.createDataFrame(scattered_points(groups=1))
     index = build_index(points, Groups.of(points, ["family"], "id"), Search(k=3, probes=1))
