@@ -107,3 +107,12 @@ def test_one_product_finds_the_nearest_of_both_sides(offset):
     found[rows, columns] = distances
     for own, expected in ((found, true), (found.T, true.T)):
         np.testing.assert_allclose(np.sort(own)[:, :K], np.sort(expected)[:, :K])
+
+
+def test_cells_that_are_not_stored_take_one_python_step_for_all_levels(spark, small_blocks):
+    vectors = np.random.default_rng(7).normal(size=(150, 5)).astype(np.float32)
+    points = packed(spark.createDataFrame(pd.DataFrame({"family": 0, "id": range(150), "embedding": list(vectors)})))
+    groups = Groups.of(points, ["family"], "id")
+    lazy, stored = (CellIndex.build(points, groups, CellSizes(24, 12), store=store) for store in (False, True))
+    assert len(lazy.levels) > 1 and rows_of(lazy.members, "id", "cell") == rows_of(stored.members, "id", "cell")
+    assert lazy.members._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
