@@ -16,7 +16,7 @@ from newsflow.functions.text import TEXT_FIELDS, side_by_side
 from newsflow.models import Encoder
 from newsflow.models.token_tables import TokenClassifier
 from newsflow.operators import cleaning, inference
-from newsflow.operators.joins import lookup
+from newsflow.operators.joins import join_to_vectors, lookup
 from newsflow.operators.market import MarketWindow, with_market_change
 from newsflow.operators.reduction import Reduction, reduce_each
 from newsflow.plans.inputs import load_encoder, read_sessions
@@ -90,7 +90,7 @@ def enrich_configured_runs(
     def fit_runs() -> DataFrame:
         vectors = share("vectors", inference.embed_articles(needed_texts, encoder, ["content"]))
         members = publish("embeddings", kept.select("run_id", "news_id", "content"))
-        return materialize(_coordinates_per_run(vectors.join(lookup_side(members), "content"), runs, seed))
+        return materialize(_coordinates_per_run(vectors, members, runs, seed))
 
     coordinates, sentiments, *_ = run_together(
         spark,
@@ -138,11 +138,12 @@ def _sentiments_per_model(texts: DataFrame, weights: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, map(scored_by, distinct_values(weights, "model"))).drop("models", *TEXT_FIELDS)
 
 
-def _coordinates_per_run(embeddings: DataFrame, runs: DataFrame, seed: int) -> DataFrame:
+def _coordinates_per_run(embeddings: DataFrame, members: DataFrame, runs: DataFrame, seed: int) -> DataFrame:
     """Fit each run and field on its own, and put the two fields of an article side by side."""
-    vectors = embeddings.drop("n_tokens", "content").join(runs.select("run_id", "nb_comp", "nb_clust"), "run_id")
+    # The settings are joined to the narrow side first, since a join by run would shuffle every vector once more.
+    members = members.join(runs.select("run_id", "nb_comp", "nb_clust"), "run_id")
     reduced = reduce_each(
-        vectors,
+        join_to_vectors(embeddings.drop("n_tokens"), members, "content").drop("content"),
         ["run_id", "nb_comp", "nb_clust", "field"],
         Reduction(n_components="nb_comp", n_clusters="nb_clust", seed=seed),
         least_distinct="greatest(nb_comp, nb_clust) + 1L",
