@@ -127,6 +127,11 @@ def test_few_visits_outlast_the_sketches_and_no_pair_is_lost(spark, data_dir, mo
     assert 0 < max(refined) < 0.2 * len(points)
 
 
+def test_an_approximate_index_of_a_large_group_has_larger_cells(spark, small_blocks):
+    points = spark.createDataFrame(scattered_points(groups=1, size=2400))
+    assert build_index(points, Groups.of(points, ["family"], "id"), Search(k=3, recall=0.99)).sizes.target == 24
+
+
 def test_a_search_needs_either_k_or_a_radius():
     with pytest.raises(ValueError, match="either"):
         Search(k=1, radius=1.0)
