@@ -95,7 +95,7 @@ def learn_change_from_embeddings(
     Without any earlier example there is no model, and every prediction is 0.
     """
     out_dir = output_folder(spark, out_dir)
-    vectors = read_labelled_vectors(spark, data_dir, window, cap, "time", "market_change").where("field = 'body'")
+    vectors = read_labelled_vectors(spark, data_dir, window, cap, "time", "market_change", field="body")
     earlier, later = _split(with_news_date(vectors), score_from, window.horizon_days)
     model = learning.fit_vector_regression(earlier.where("market_change IS NOT NULL"), "market_change", clipped_share)
     if model is None:
