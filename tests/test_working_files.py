@@ -8,6 +8,7 @@ from newsflow import runtime
 from newsflow.operators.reduction import Reduction, reduce_vectors
 from newsflow.plans.inputs import read_vectors
 from newsflow.sources import files
+from newsflow.sources.csv import read_keyless_matrix
 from tests.support import rows_of
 
 
@@ -31,3 +32,10 @@ def test_stored_vectors_are_fitted_alike_without_a_working_copy(spark, tables, m
     expected = rows_of(reduce_vectors(vectors, ["field"], fit))
     monkeypatch.delattr(runtime, "_as_parquet")
     assert rows_of(reduce_vectors(vectors, ["field"], fit, is_stored=True)) == expected
+
+
+def test_a_loaded_matrix_is_kept_in_compressed_files(spark, tmp_path):
+    (tmp_path / "matrix.csv").write_text("".join(f"{n}{',0.25' * 200}\n" for n in range(300)))
+    rows, _ = read_keyless_matrix(spark, str(tmp_path / "matrix.csv"))
+    assert rows_of(rows) == [(n, [n, *[0.25] * 200]) for n in range(300)]
+    assert 0 < sum(len(files.read_bytes(spark, path)) for path in rows.inputFiles()) < 300 * 200
