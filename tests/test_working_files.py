@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from newsflow import runtime
+from newsflow import plans, runtime
 from newsflow.operators.reduction import Reduction, reduce_vectors
+from newsflow.plans import enrichment
 from newsflow.plans.inputs import read_vectors
 from newsflow.sources import files
 from newsflow.sources.csv import read_keyless_matrix
@@ -39,3 +41,16 @@ def test_a_loaded_matrix_is_kept_in_compressed_files(spark, tmp_path):
     rows, _ = read_keyless_matrix(spark, str(tmp_path / "matrix.csv"))
     assert rows_of(rows) == [(n, [n, *[0.25] * 200]) for n in range(300)]
     assert 0 < sum(len(files.read_bytes(spark, path)) for path in rows.inputFiles()) < 300 * 200
+
+
+def test_a_second_attempt_lets_earlier_shuffles_go_before_it_fits(spark, tiny_dir, monkeypatch):
+    released = []
+
+    def stop(*_, **__):
+        raise TimeoutError
+
+    monkeypatch.setattr(enrichment, "release_shuffles", released.append)
+    monkeypatch.setattr(enrichment, "reduce_vectors", stop)
+    with pytest.raises(TimeoutError):
+        plans.resume_enrichment(spark, tiny_dir)
+    assert released == [spark]
