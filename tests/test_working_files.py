@@ -8,9 +8,11 @@ import pytest
 from newsflow import plans, runtime
 from newsflow.operators.reduction import Reduction, reduce_vectors
 from newsflow.plans import enrichment
-from newsflow.plans.inputs import read_vectors
+from newsflow.plans.inputs import DEFAULT_MODEL, load_classifier, load_encoder, read_sessions, read_vectors
 from newsflow.sources import files
 from newsflow.sources.csv import read_keyless_matrix
+from newsflow.sources.stages import Stages
+from newsflow.sources.tables import read_articles
 from tests.support import rows_of
 
 
@@ -54,3 +56,12 @@ def test_a_second_attempt_lets_earlier_shuffles_go_before_it_fits(spark, tiny_di
     with pytest.raises(TimeoutError):
         plans.resume_enrichment(spark, tiny_dir)
     assert released == [spark]
+
+
+def test_matrices_are_written_after_the_fits_and_before_the_table_is_published(spark, tiny_dir, out_dir):
+    models = load_classifier(spark, tiny_dir, DEFAULT_MODEL), load_encoder(spark, tiny_dir, None)
+    job = enrichment.Enrichment(*models, fit=Reduction(with_umap=False), csv_matrices=True)
+    stages = Stages(spark, out_dir, stop_during="matrices")
+    with pytest.raises(InterruptedError):
+        job.run(read_articles(spark, tiny_dir), read_sessions(spark, tiny_dir), stages)
+    assert stages.finished("coordinates") and not stages.finished("processed")
