@@ -6,11 +6,14 @@ import numpy as np
 import pytest
 
 from newsflow import plans, runtime
+from newsflow.operators.block_search import Search
+from newsflow.operators.neighbours import index_points
 from newsflow.operators.reduction import Reduction, reduce_vectors
 from newsflow.plans import enrichment
 from newsflow.plans.inputs import DEFAULT_MODEL, load_classifier, load_encoder, read_sessions, read_vectors
 from newsflow.sources import files
 from newsflow.sources.csv import read_keyless_matrix
+from newsflow.sources.editions import upsert
 from newsflow.sources.stages import Stages
 from newsflow.sources.tables import read_articles
 from tests.support import rows_of
@@ -65,3 +68,17 @@ def test_matrices_are_written_after_the_fits_and_before_the_table_is_published(s
     with pytest.raises(InterruptedError):
         job.run(read_articles(spark, tiny_dir), read_sessions(spark, tiny_dir), stages)
     assert stages.finished("coordinates") and not stages.finished("processed")
+
+
+def test_an_index_can_be_built_with_only_its_last_level_on_disk(spark, tables):
+    points = read_vectors(spark, tables(saved_embeddings=some_vectors(200))).withColumnRenamed("news_id", "id")
+    with runtime.latest_files(spark) as store:
+        index = index_points(points, ["field"], Search(k=3, probes=2), store)
+        assert index.levels and not any(files.exists(spark, level.members.inputFiles()[0]) for level in index.levels)
+        assert rows_of(index.members, "id") == [(n,) for n in range(200)]
+
+
+def test_initial_rows_are_changed_without_being_published_first(spark, out_dir):
+    merged = upsert(spark.range(3, 6), out_dir, ["id"], remove=spark.range(1), initial=spark.range(4))
+    assert rows_of(merged) == [(n,) for n in range(1, 6)] and len(Stages(spark, out_dir).series()) == 1
+    assert rows_of(upsert(spark.range(0), out_dir, ["id"], initial=spark.range(4))) == rows_of(merged)
