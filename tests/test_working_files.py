@@ -82,3 +82,9 @@ def test_initial_rows_are_changed_without_being_published_first(spark, out_dir):
     merged = upsert(spark.range(3, 6), out_dir, ["id"], remove=spark.range(1), initial=spark.range(4))
     assert rows_of(merged) == [(n,) for n in range(1, 6)] and len(Stages(spark, out_dir).series()) == 1
     assert rows_of(upsert(spark.range(0), out_dir, ["id"], initial=spark.range(4))) == rows_of(merged)
+
+
+def test_approximate_neighbours_keep_no_vectors_after_the_search(spark, tables):
+    found = plans.approx_neighbours(spark, tables(saved_embeddings=some_vectors(20)), k=3)
+    assert "embedding" not in found._jdf.queryExecution().analyzed().toString()
+    assert rows_of(found, "news_id", "rank") == [(n, rank) for n in range(20) for rank in (1, 2, 3)]
