@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from newsflow import runtime
-from newsflow.arrays import squared_distances
+from newsflow.arrays import order_in_runs, squared_distances
 from newsflow.operators.block_search import close_pairs
 from newsflow.operators.cells import CellIndex, CellSizes
 from newsflow.operators.descent import Descent, descend, distinct_points
@@ -116,3 +116,18 @@ def test_cells_that_are_not_stored_take_one_python_step_for_all_levels(spark, sm
     lazy, stored = (CellIndex.build(points, groups, CellSizes(24, 12), store=store) for store in (False, True))
     assert len(lazy.levels) > 1 and rows_of(lazy.members, "id", "cell") == rows_of(stored.members, "id", "cell")
     assert lazy.members._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
+def test_many_visitors_cost_few_distances_beyond_the_nearest(monkeypatch):
+    monkeypatch.setattr("newsflow.operators.block_search._PRODUCT_CELLS", 5000)
+    left, right = np.split(np.random.default_rng(8).normal(size=(4050, 8)).astype(np.float32), [4000])
+    rows, columns, _ = close_pairs(left, right, np.zeros(4000), np.full(50, np.inf), K)
+    nearest = all_distances(left.astype(float), right.astype(float)).argsort(axis=0)[:K]
+    assert set(zip(nearest.ravel(), np.tile(np.arange(50), K))) <= set(zip(rows, columns))
+    assert len(rows) <= 50 * (K + 1)
+
+
+@pytest.mark.parametrize("size", [0, 1, 3000])
+def test_links_are_ordered_by_all_their_keys(size):
+    keys = np.random.default_rng(9).integers([[300], [8], [3], [3]], size=(4, size))
+    assert (keys[:, order_in_runs(keys[0], keys[1] / 2, *keys[2:])] == keys[:, np.lexsort(keys[::-1])]).all()
