@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
+from newsflow import plans
 from newsflow.plans.inputs import read_vectors_of
-from tests.support import rows_of
+from tests.support import rows_of, utc
 
 
 def plan_of(frame) -> str:
@@ -16,3 +19,17 @@ def test_vectors_of_too_many_articles_to_broadcast_are_not_shuffled_by_every_pas
     found = read_vectors_of(articles, folder, "body")
     assert "Exchange" not in plan_of(found)
     assert rows_of(found) == [(n, "body", [n, 1]) for n in (20, *range(20, 30))]
+
+
+@pytest.mark.parametrize("job", [plans.labelling_report])
+def test_vectors_are_chosen_for_a_map_without_being_sorted(spark, no_broadcasts, tables, monkeypatch, job):
+    def stop(vectors, *_):
+        raise InterruptedError(vectors)
+
+    news = [(n, "X", utc("2024-01-02 00:00:00"), "title", "body") for n in (10, *range(10, 40))]
+    folder = tables(news=news, saved_embeddings=[(n, "X", "body", [n, 1]) for n in range(30)])
+    monkeypatch.setattr(f"{job.__module__}.reduce_vectors", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        job(spark, folder)
+    [vectors] = stopped.value.args
+    assert "Sort" not in plan_of(vectors) and rows_of(vectors, "news_id") == [(n,) for n in range(10, 30)]
