@@ -21,7 +21,7 @@ def test_vectors_of_too_many_articles_to_broadcast_are_not_shuffled_by_every_pas
     assert rows_of(found) == [(n, "body", [n, 1]) for n in (20, *range(20, 30))]
 
 
-@pytest.mark.parametrize("job", [plans.labelling_report])
+@pytest.mark.parametrize("job", [plans.labelling_report, plans.export_chosen_clusters])
 def test_vectors_are_chosen_for_a_map_without_being_sorted(spark, no_broadcasts, tables, monkeypatch, job):
     def stop(vectors, *_):
         raise InterruptedError(vectors)
