@@ -7,9 +7,10 @@ from pathlib import Path
 
 import pytest
 
+from newsflow import plans
 from newsflow.sources.csv import write_csv, write_csv_folders
 from tests.awkward_tables import ODD_TEXTS
-from tests.support import utc
+from tests.support import rows_of, utc
 
 
 def contents(table: Path) -> dict[str, bytes]:
@@ -34,3 +35,10 @@ def test_a_failed_write_leaves_nothing(spark, tmp_path):
     with pytest.raises(Exception, match="stop"):
         write_csv_folders(frame.coalesce(1), str(tmp_path / "table"), "name")
     assert not list(tmp_path.iterdir())
+
+
+def test_new_snapshots_of_many_tickers_are_written_by_the_tasks(spark, tables, out_dir, monkeypatch):
+    monkeypatch.delattr("pyspark.sql.DataFrameWriter.csv")
+    news = [(number, f"T/{number % 25}") for number in range(100)]
+    assert rows_of(plans.snapshot_raw_news(spark, tables(news=news), out_dir), "news_id", "ticker") == news
+    assert len(contents(Path(out_dir, "raw"))) == 25
