@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from newsflow import plans, runtime
+from newsflow.operators import descent
 from newsflow.operators.block_search import Search
+from newsflow.operators.groups import Groups, grouped
 from newsflow.operators.neighbours import index_points
 from newsflow.operators.reduction import Reduction, reduce_vectors
 from newsflow.plans import enrichment
@@ -16,7 +20,7 @@ from newsflow.sources.csv import read_keyless_matrix
 from newsflow.sources.editions import upsert
 from newsflow.sources.stages import Stages
 from newsflow.sources.tables import read_articles
-from tests.support import rows_of
+from tests.support import rows_of, session_settings
 
 
 def some_vectors(count: int) -> list[tuple]:
@@ -88,3 +92,43 @@ def test_approximate_neighbours_keep_no_vectors_after_the_search(spark, tables):
     found = plans.approx_neighbours(spark, tables(saved_embeddings=some_vectors(20)), k=3)
     assert "embedding" not in found._jdf.queryExecution().analyzed().toString()
     assert rows_of(found, "news_id", "rank") == [(n, rank) for n in range(20) for rank in (1, 2, 3)]
+
+
+def test_distinct_vectors_are_stored_in_waves_and_still_join_in_place(spark, small_blocks, out_dir, monkeypatch):
+    monkeypatch.setattr(runtime, "_WAVE_BLOCKS", 0)
+    rows = spark.range(400).selectExpr("0 AS family", "id", "id % 150 AS story", "array(float(id % 150)) AS embedding")
+    points, _ = descent.distinct_points(rows, Groups.of(rows, ["family"], "id"), out_dir)
+    assert rows_of(points, "id", "copies", "embedding") == [(n, 2 + (n < 100), [n]) for n in range(150)]
+    assert len(list(Path(out_dir).glob("*/*.parquet"))) > 2 * runtime.task_count(spark)
+    joined = points.join(rows.select("family", "id").checkpoint().hint("shuffle_hash"), ["family", "id"])
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") <= 1
+
+
+def test_no_wave_of_a_search_shuffles_nearly_all_vectors(spark, tables, monkeypatch):
+    shuffled = []
+
+    def counted(rows, *rest):
+        if "embedding" not in rows.columns:
+            raise TimeoutError
+        shuffled.append(rows.count())
+        return grouped(rows.limit(0), *rest)
+
+    points = read_vectors(spark, tables(saved_embeddings=some_vectors(300)))
+    points = points.selectExpr("field", "news_id AS id", "1L AS copies", "embedding")
+    monkeypatch.setattr(runtime, "_WAVE_BLOCKS", 0)
+    monkeypatch.setattr(descent, "grouped", counted)
+    with pytest.raises(TimeoutError):
+        descent.descend(points, Groups.of(points, ["field"], "id"), 5, descent.Descent(visits=1))
+    assert sum(shuffled) == 300 and len(shuffled) == 3 and max(shuffled) < 240
+
+
+def test_the_labels_of_all_models_get_their_coordinates_without_a_shuffle(spark, tiny_dir, out_dir):
+    report = plans.enrich_multi_model(spark, tiny_dir, out_dir)
+    processed = enrichment.read_processed(spark, out_dir)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = enrichment._label_points(processed, out_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan
+    for field in ("title", "body"):
+        found = report.where(f"field = '{field}'").select("news_id", "pc1", "umap0", "cluster_umap").distinct()
+        stored = (f"{name}_{field}" for name in ("pc1", "umap0", "cluster_labels_umap"))
+        assert rows_of(found) == rows_of(processed, "news_id", *stored)
