@@ -54,7 +54,9 @@ def contour_lines(grids: DataFrame, keys: Sequence[str], levels: int = LEVELS) -
 
     @F.arrow_udf("array<array<array<double>>>")
     def trace(segments: pa.Array) -> pa.Array:
-        return pa.array([_chained(listed or []) for listed in segments.to_pylist()], _LINES)
+        # As Python objects, segments take many times their size in Arrow, so only one level is converted at a time.
+        traced = (pa.array([_chained(listed.as_py() or [])], _LINES) for listed in segments)
+        return pa.chunked_array(traced, _LINES).combine_chunks()
 
     pieces = _segments(_cells(grids, keys).join(thresholds, picture)).groupBy(*keys, "level")
     wanted = grids.select(*keys).distinct().join(thresholds, picture)

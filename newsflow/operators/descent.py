@@ -65,6 +65,8 @@ _VISITOR_BLOCKS = 2
 _BUCKET_BLOCKS = 4
 # Shuffling every vector of a large table once takes this many waves.
 _WAVES_PER_COPY = 3
+# The votes of this many guests are counted at a time. Each casts about twice the square of its list's length.
+_VOTERS = 1024
 
 
 @dataclass(frozen=True)
@@ -297,7 +299,7 @@ def _in_shards(guests: DataFrame, groups: Groups, block: int) -> DataFrame:
 def _meet(guests: pa.Table, k: int, visits: int, number: int) -> Columns:
     """One patch's round. Members report their whole lists, and visitors what they found, if anything."""
     order = pc.sort_indices(guests["id"])
-    vectors = to_matrix(guests["embedding"].take(order))
+    vectors = to_matrix(guests["embedding"])[order.to_numpy()]
     guests = guests.drop_columns("embedding").take(order).combine_chunks()
     ids, homes, copies = (guests[name].to_numpy() for name in ("id", "home", "copies"))
     is_member, parts = homes == guests["patch"].to_numpy(), [_Links.of(guests["near"])]
@@ -317,6 +319,7 @@ def _meet(guests: pa.Table, k: int, visits: int, number: int) -> Columns:
     rows, columns, distances = close_pairs(vectors[visitors], hosts.vectors, reach[visitors], reach[members], k)
     offer(visitors[rows], members[columns], distances)
     offer(members[columns], visitors[rows], distances)
+    del vectors, hosts
 
     links = _Links(*map(np.concatenate, zip(*parts))).best(k)
     found = {"near": links.lists(len(ids)), "leads": _leads(guests, links, k, visits)}
@@ -353,15 +356,22 @@ def _leads(guests: pa.Table, links: _Links, k: int, visits: int) -> pa.Array:
 
     tails = pc.index_in(links.neighbour, guests["id"]).fill_null(-1).to_numpy()
     heads, tails, itself = links.guest[tails >= 0], tails[tails >= 0], np.arange(size)
-    voters, ballots = np.hstack([heads, tails, itself]).astype(codes.dtype), around[np.hstack([tails, heads, itself])]
+    voters, advisers = np.hstack([heads, tails, itself]), np.hstack([tails, heads, itself])
     is_here = patches == guests["patch"][0].as_py()
-    pairs, votes = np.unique((voters[:, None] * len(patches) + ballots)[~is_here[ballots]], return_counts=True)
-
     been = pc.index_in(pc.list_flatten(guests["visited"]), pa.array(patches)).fill_null(-1).to_numpy()
-    is_new = ~np.isin(pairs, (pc.list_parent_indices(guests["visited"]).to_numpy() * len(patches) + been)[been >= 0])
-    (guest, code), votes = np.divmod(pairs[is_new].astype(np.intp), len(patches)), votes[is_new]
-    best = np.lexsort((-votes, guest))[places_in_runs(guest) < visits]
-    return _lists_by_guest(guest[best], size, votes=votes[best], patch=patches[code[best]])
+    visited = (pc.list_parent_indices(guests["visited"]).to_numpy() * len(patches) + been)[been >= 0]
+
+    def tally(start: int) -> tuple[np.ndarray, ...]:
+        is_due = (voters >= start) & (voters < start + _VOTERS)
+        ballots, rows = around[advisers[is_due]], voters[is_due, None].astype(codes.dtype)
+        pairs, votes = np.unique((rows * len(patches) + ballots)[~is_here[ballots]], return_counts=True)
+        is_new = ~np.isin(pairs, visited[visited // (_VOTERS * len(patches)) == start // _VOTERS])
+        (guest, code), votes = np.divmod(pairs[is_new].astype(np.intp), len(patches)), votes[is_new]
+        best = np.lexsort((-votes, guest))[places_in_runs(guest) < visits]
+        return guest[best], votes[best], patches[code[best]]
+
+    guest, votes, chosen = map(np.concatenate, zip(*map(tally, range(0, size, _VOTERS))))
+    return _lists_by_guest(guest, size, votes=votes, patch=chosen)
 
 
 def _lists_by_guest(guest: np.ndarray, size: int, **fields: np.ndarray) -> pa.Array:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from newsflow import runtime
 from newsflow.arrays import order_in_runs, squared_distances
 from newsflow.operators.block_search import close_pairs
 from newsflow.operators.cells import CellIndex, CellSizes
-from newsflow.operators.descent import Descent, descend, distinct_points
+from newsflow.operators.descent import Descent, _leads, _Links, descend, distinct_points
 from newsflow.operators.groups import Groups, packed
 from newsflow.session import BLOCK_ROWS, BROADCAST_ROWS
 from newsflow.sources import files
@@ -131,3 +134,23 @@ def test_many_visitors_cost_few_distances_beyond_the_nearest(monkeypatch):
 def test_links_are_ordered_by_all_their_keys(size):
     keys = np.random.default_rng(9).integers([[300], [8], [3], [3]], size=(4, size))
     assert (keys[:, order_in_runs(keys[0], keys[1] / 2, *keys[2:])] == keys[:, np.lexsort(keys[::-1])]).all()
+
+
+def test_the_votes_of_a_crowded_patch_are_counted_in_little_memory():
+    size, k, random = 24_000, 14, np.random.default_rng(10)
+    heads, tails = np.arange(size).repeat(k), random.integers(size, size=size * k)
+    homes = random.integers(300, size=size)
+    guests = pa.table({"id": range(size), "home": homes, "patch": [0] * size, "visited": homes[:, None].tolist()})
+    links = _Links(heads, np.zeros(size * k), tails, homes[tails], np.ones_like(tails), np.ones_like(tails))
+    tracemalloc.start()
+    try:
+        leads, (_, peak) = _leads(guests, links, k, 4), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 64 << 20
+    for guest in (0, 1023, 1024, 12_345, size - 1):
+        advisers = [guest, *tails[heads == guest], *heads[tails == guest]]
+        votes = np.bincount(homes[np.append(tails.reshape(size, k)[advisers], advisers)], minlength=300)
+        votes[[0, homes[guest]]] = 0
+        best = np.argsort(-votes, kind="stable")[:4]
+        assert leads[guest].as_py() == [{"votes": votes[patch], "patch": patch} for patch in best]
