@@ -9,6 +9,7 @@ import pytest
 
 from newsflow import plans
 from newsflow.sources.csv import write_csv, write_csv_folders
+from newsflow.sources.ticker_folders import read_snapshots
 from tests.awkward_tables import ODD_TEXTS
 from tests.support import rows_of, utc
 
@@ -42,3 +43,30 @@ def test_new_snapshots_of_many_tickers_are_written_by_the_tasks(spark, tables, o
     news = [(number, f"T/{number % 25}") for number in range(100)]
     assert rows_of(plans.snapshot_raw_news(spark, tables(news=news), out_dir), "news_id", "ticker") == news
     assert len(contents(Path(out_dir, "raw"))) == 25
+
+
+def test_many_small_snapshots_are_listed_and_read_in_few_tasks(spark, tables, out_dir):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    news = [(number, f"T{number}") for number in range(200 * context.defaultParallelism)]
+    plans.snapshot_raw_news(spark, tables(news=news), out_dir)
+    settings = spark.conf.getAll
+    context.setLocalProperty("spark.jobGroup.id", out_dir)
+    try:
+        stored = read_snapshots(spark, f"{out_dir}/raw")
+        assert rows_of(stored, "news_id", "ticker") == news
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = [stage for job in tracker.getJobIdsForGroup(out_dir) for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) <= 6 * context.defaultParallelism
+    assert stored.sparkSession is spark and spark.conf.getAll == settings
+
+
+def test_a_snapshot_of_any_name_is_selected_without_opening_the_others(spark, tables, out_dir):
+    # Made-up tickers, of the signs that paths treat specially.
+    news = list(enumerate(["", "_A", "%41", "a+b c", *(f"A{chr(code)}b" for code in range(1, 128))]))
+    named = [(number, f"{ticker}_") for number, ticker in news]
+    assert rows_of(plans.snapshot_raw_news(spark, tables(news=news), out_dir), "news_id", "dataset_name") == named
+    # Made-up damage, which fails any task that opens the file.
+    next(Path(out_dir, "raw", "dataset_name=AAb_").glob("*.csv")).write_text("broken\nfile\n")
+    assert rows_of(read_snapshots(spark, f"{out_dir}/raw", ["%41_", "a+b c_"]), "news_id", "ticker") == news[2:4]
